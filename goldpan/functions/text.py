@@ -1,7 +1,5 @@
 """Splitting text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,23 +9,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x09-\x0D ]+"), 0)
 
 
-def bag_of(words: Column) -> Column:
-    """``array<struct<term, n>>``: the distinct words, ascending, with their counts. Needs no grouping or shuffle."""
-
-    def runs(ordered: Column) -> Column:
-        positions = F.transform(ordered, lambda _, position: position)
-        last_of_each = F.filter(positions, lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
-
-        def entries(ends: Column) -> Column:
-            def entry(end: Column, number: Column) -> Column:
-                n = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-                return F.struct(ordered[end].alias("term"), n.cast("bigint").alias("n"))
-
-            return F.transform(ends, entry)
-
-        return _once(last_of_each, entries)
+def bag_of(words: str) -> Column:
+    """``array<struct<term, n>>``: the distinct entries of an array column, ascending, with their counts.
 
-    return _once(F.sort_array(words), runs)
+    They are read off the runs in the sorted array, so no grouping or shuffle is needed.
+    """
+    ends = "filter(transform(ordered, (word, i) -> i), i -> NOT ordered[i] <=> get(ordered, i + 1))"
+    entries = "transform(ends, (last, i) -> struct(ordered[last] AS term, last - coalesce(get(ends, i - 1), -1L) AS n))"
+    return F.expr(_let("ordered", f"sort_array(`{words}`)", _let("ends", ends, entries)))
 
 
 def choices(answer: Column, separator: str = ";") -> Column:
@@ -36,6 +25,6 @@ def choices(answer: Column, separator: str = ";") -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once. Inside a lambda, Spark would evaluate it for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` bound to ``value``, which inside a lambda would be evaluated for every element."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.operators.clustering.centroids import Centroids, Step
+from goldpan.operators.clustering.centroids import Centroids
 from goldpan.operators.clustering.documents import document_vectors
 from goldpan.operators.clustering.kmeans import (
     Vectors,
@@ -17,10 +18,11 @@ from goldpan.operators.clustering.kmeans import (
     kmeans_parallel,
     leaf_members,
     seed_documents,
+    traced_steps,
 )
 from goldpan.operators.clustering.summaries import cluster_report, tree_report
 from goldpan.operators.text import TFIDF, Vectorizer, check_feature
-from goldpan.plans.parallelism import spread
+from goldpan.plans.parallelism import prefetched, spread
 from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_corpus
 from goldpan.sources.store import Appended, Replaced, Store
@@ -79,24 +81,15 @@ class KMeansRun:
 
     def run(self, vectors: Vectors, k: int, iterations: int) -> Centroids:
         """Do the iterations that are still missing and return the last centres."""
-        finished = max(self.store.batches(), default=0)
+        spark, finished = self.store.spark, max(self.store.batches(), default=0)
         centroids = self._centroids_after(finished, vectors, k)
         before = self._centroids_after(finished - 1, vectors, k) if finished else None
-        step = None if vectors.rows else Step(centroids, wsse=0.0, n_moved=0)
+        missing = islice(traced_steps(vectors, centroids, before), max(0, iterations - finished))
         with vectors.cached():
-            for number in range(finished + 1, iterations + 1):
-                # Once nothing moves, every later iteration is the same.
-                if step is None or step.n_moved != 0:
-                    step = centroids.step(vectors.frame, vectors.partitions, before)
-                    before, centroids = centroids, step.centroids
-                trace = one_row(
-                    self.store.spark,
-                    round_no=number,
-                    wsse=step.wsse,
-                    n_moved=vectors.rows if step.n_moved is None else step.n_moved,
-                    sizes=centroids.sizes,
-                    origins=centroids.origins,
-                )
+            for number, step in enumerate(prefetched(spark, missing), finished + 1):
+                centroids = step.centroids
+                shape = {"sizes": centroids.sizes, "origins": centroids.origins}
+                trace = one_row(spark, round_no=number, wsse=step.wsse, n_moved=step.n_moved, **shape)
                 self.store.commit(number, centres=centroids.table(), trace=trace)
         return centroids
 

@@ -6,6 +6,7 @@ An upload never changes under its name, so a file that is already listed is skip
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,19 @@ from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import spread
 from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import measure
+from goldpan.sources.readers import read_lines
 from goldpan.sources.schemas import BASKET_FILE, CORPUS, SURVEY_FILE
 from goldpan.sources.store import Appended, Store
 
 
+@dataclass(frozen=True)
+class LoadSummary:
+    """The lines that one load accepted and set aside."""
+
+    records: int
+    quarantined: int
+
+
 class Loader(ABC):
     """Loads one format. Subclasses declare the fields of a record and say which lines are good."""
 
@@ -38,19 +48,19 @@ class Loader(ABC):
     def classify(self, lines: DataFrame) -> DataFrame:
         """The lines with the fields of a record and a ``status``, which is 'ok' for the good ones."""
 
-    def load(self, lines: DataFrame) -> int:
-        """Load the files that are new and return their number of lines."""
+    def load(self, lines: DataFrame) -> LoadSummary:
+        """Load the files that are new."""
         batch = self.store.next_batch()
         lines = spread(lines.select(*LINE))
         if batch > 0:
             lines = Lookup.of(self.store.read("files"), matches="n_lines").attach_to(lines, "file_name", "anti")
-        judged, totals = measure(self.classify(lines), lines=F.count("*"))
-        if totals["lines"]:
-            good = F.col("status") == "ok"
+        good = F.col("status") == "ok"
+        judged, totals = measure(self.classify(lines), records=F.count_if(good), quarantined=F.count_if(~good))
+        if any(totals.values()):
             files = judged.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count_if(good).alias("n_records"))
             rejected = judged.where(~good).select(*LINE, F.col("status").alias("reason"))
             self.store.commit(batch, records=judged.where(good), quarantine=rejected, files=files)
-        return totals["lines"]
+        return LoadSummary(**totals)
 
     def records(self) -> DataFrame:
         return self.store.read("records")
@@ -106,3 +116,16 @@ class CorpusLoader(Loader):
         text = F.col("raw_line")
         documents = number_rows(lines, LINE_KEY, "doc_id", start=loaded)
         return documents.withColumns({"status": F.lit("ok"), "text": text, "n_tokens": F.size(tokens(text))})
+
+
+LOADERS: dict[str, type[Loader]] = {
+    "survey": SurveyLoader,
+    "ratings": RatingLoader,
+    "baskets": BasketLoader,
+    "reviews": CorpusLoader,
+}
+
+
+def run_ingest(spark: SparkSession, dataset: str, input_path: str, store_path: str) -> LoadSummary:
+    """Load the uploaded files that the store does not have yet, setting bad lines aside."""
+    return LOADERS[dataset](spark, store_path).load(read_lines(spark, input_path))

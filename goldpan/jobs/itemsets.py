@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from goldpan.operators.itemsets.analysis import itemsets_by_size
 from goldpan.operators.itemsets.baskets import MinSupport, complete_pairs, itemset_support
 from goldpan.operators.itemsets.mining import Miner, frequent_itemsets
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import concurrently, prefetched
 from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_basket_pairs
 from goldpan.sources.schemas import BASKET_FILE
@@ -48,7 +48,8 @@ class LevelwiseRun:
         """Mine the sizes that are still missing, up to ``max_size`` if one is given."""
         miner, finished = Miner(pairs, min_support), max(self.store.batches(), default=0)
         last = miner.restore_level(finished, self.itemsets().where(F.col("size") == finished)) if finished else None
-        for level in islice(miner.levels(last), None if max_size is None else max(0, max_size - finished)):
+        missing = islice(miner.levels(last), None if max_size is None else max(0, max_size - finished))
+        for level in prefetched(self.store.spark, missing):
             n_candidates = level.n_candidates or complete_pairs(pairs).select("item").distinct().count()
             summary = one_row(
                 self.store.spark,

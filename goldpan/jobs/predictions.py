@@ -2,20 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.operators.ratings import ITEM, USER
-from goldpan.operators.ratings.evaluation import BAND_LABELS, BANDS, band_counts, rmse
+from goldpan.operators.ratings.evaluation import BAND_LABELS, BANDS, band_counts, join_truth, rmse
 from goldpan.operators.ratings.factorization import fit_als
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.validation import row_class, valid_ratings
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import measure
 from goldpan.sources.filesystem import Location
-from goldpan.sources.readers import read_ratings
+from goldpan.sources.readers import read_predictions, read_ratings
 from goldpan.sources.writers import write_predictions
 
 
@@ -40,37 +41,51 @@ PREDICTORS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class PredictionRun:
-    """The scored test rows, the rejected rows of each file, and the error. ``str`` gives the printed report."""
+    """The scored test rows, the rejected rows of each input, and the error. ``str`` gives the printed report."""
 
     scored: DataFrame
-    rejected_train: int
-    rejected_test: int
+    rejected: dict[str, int]
     error_bands: dict[str, int]
     rmse: float | None
 
+    @classmethod
+    def of(cls, scored: DataFrame, **rejected: int) -> Self:
+        scored, errors = measure(scored, rmse=rmse(), **dict(zip(BANDS, band_counts())))
+        return cls(scored, rejected, {label: errors[band] for label, band in zip(BAND_LABELS, BANDS)}, errors["rmse"])
+
     def __str__(self) -> str:
-        rejected = f"Rejected rows: {self.rejected_train} training, {self.rejected_test} test"
-        return "\n".join([rejected, *(f"{band}: {n}" for band, n in self.error_bands.items()), f"RMSE: {self.rmse}"])
+        rejected = [f"Rejected {name} rows: {n}" for name, n in self.rejected.items()]
+        bands = [f"{band}: {n}" for band, n in self.error_bands.items()]
+        return "\n".join([*rejected, *bands, f"RMSE: {self.rmse}"])
 
 
 def run_predictions(
     spark: SparkSession, model: str, train_path: str, test_path: str, output_path: str, multiline: bool = False
 ) -> PredictionRun:
-    """Fit one of the ``PREDICTORS``, and write a prediction for every valid test row.
+    """Fit a model, write a prediction for every valid test row, and report the error.
 
     The report is also kept with the predictions, as ``_report.txt``.
     """
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
-
-    def read(path: str) -> tuple[DataFrame, int]:
-        raw, totals = measure(read_ratings(spark, path, multiline), rejected=F.count_if(row_class() != "valid"))
-        return valid_ratings(raw), totals["rejected"]
-
-    (train, rejected_train), (test, rejected_test) = concurrently(spark, [lambda: read(train_path), lambda: read(test_path)])
-    scored, errors = measure(PREDICTORS[model](train, test), rmse=rmse(), **dict(zip(BANDS, band_counts())))
-    write_predictions(scored, output_path)
-    bands = {label: errors[band] for label, band in zip(BAND_LABELS, BANDS)}
-    run = PredictionRun(scored, rejected_train, rejected_test, bands, errors["rmse"])
+    (train, rejected_train), (test, rejected_test) = map_concurrently(
+        spark, lambda path: _validated(read_ratings(spark, path, multiline)), [train_path, test_path]
+    )
+    run = PredictionRun.of(PREDICTORS[model](train, test), training=rejected_train, test=rejected_test)
+    write_predictions(run.scored, output_path)
     Location(spark, f"{output_path}/_report.txt").create(f"{run}\n")
     return run
+
+
+def run_evaluation(
+    spark: SparkSession, test_path: str, predictions_path: str, multiline: bool = False
+) -> PredictionRun:
+    """Report the error of written predictions on the rows of a rating file that they cover."""
+    test, rejected = _validated(read_ratings(spark, test_path, multiline))
+    return PredictionRun.of(join_truth(test, read_predictions(spark, predictions_path, multiline)), test=rejected)
+
+
+def _validated(raw: DataFrame) -> tuple[DataFrame, int]:
+    """The valid ratings, parsed from the file only once, and the number of other rows."""
+    raw, totals = measure(raw, rejected=F.count_if(row_class() != "valid"))
+    return valid_ratings(raw), totals["rejected"]

@@ -96,7 +96,7 @@ class Centroids(ABC):
 
 def per_cluster(values: Sequence[float], kind: str = "bigint") -> Column:
     """The one of ``values`` that belongs to a row's ``cluster_id``."""
-    return F.element_at(F.lit(list(values)).cast(f"array<{kind}>"), F.col("cluster_id"))
+    return F.get(F.lit(list(values)).cast(f"array<{kind}>"), F.col("cluster_id") - 1)
 
 
 def fits_dense(spark: SparkSession, k: int, dimension: int) -> bool:
@@ -126,7 +126,7 @@ class DenseCentroids(Centroids):
     def table(self) -> DataFrame:
         place, dim = np.nonzero(self.matrix)
         entries = {"cluster_id": (place + 1).astype(np.int32), "dim": dim, "weight": self.matrix[place, dim]}
-        return self._spark.createDataFrame(pa.table(entries))
+        return self._spark.createDataFrame(pa.table(entries)).coalesce(1)
 
     def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
         nearest = self._nearest

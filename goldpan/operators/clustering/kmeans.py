@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import repeat
 from typing import Self
 
 import numpy as np
@@ -13,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from goldpan.operators.clustering.centroids import ENTRIES, Centroids, DenseCentroids, fits_dense, update_centroids
+from goldpan.operators.clustering.centroids import (
+    ENTRIES,
+    Centroids,
+    DenseCentroids,
+    Step,
+    fits_dense,
+    update_centroids,
+)
 from goldpan.plans.parallelism import concurrently, partitions_for
 from goldpan.plans.workspace import measure
 
@@ -82,6 +90,18 @@ def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids
     return centroids
 
 
+def traced_steps(vectors: Vectors, centroids: Centroids, before: Centroids | None = None) -> Iterator[Step]:
+    """Lloyd's iterations without end, each with its ``n_moved``. With no iteration ``before``, all vectors move."""
+    step = Step(centroids, wsse=0.0, n_moved=vectors.rows)
+    while step.n_moved:
+        step = centroids.step(vectors.frame, vectors.partitions, before)
+        if before is None:
+            step = replace(step, n_moved=vectors.rows)
+        before, centroids = centroids, step.centroids
+        yield step
+    yield from repeat(step)
+
+
 def kmeans_lloyd(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> Centroids:
     """Lloyd's algorithm from ``k`` seed documents."""
     return refine(vectors, init_centroids(vectors, seed_documents(vectors.frame, k, seed)), iterations)
@@ -95,7 +115,8 @@ def kmeans_parallel(vectors: Vectors, k: int, iterations: int, seed: int = DEFAU
     _check_counts(k, iterations)
     spark = vectors.frame.sparkSession
     if 1 < k <= vectors.rows and vectors.dimension and fits_dense(spark, k, vectors.dimension):
-        model = KMeans(k=k, maxIter=iterations, seed=seed).fit(_library_vectors(vectors))
+        # The block solver fails where seeding finds fewer than k centres.
+        model = KMeans(k=k, maxIter=iterations, seed=seed, solver="row").fit(_library_vectors(vectors))
         centres = model.clusterCenters()
         if len(centres) == k:
             return DenseCentroids(spark, np.array(centres), model.summary.clusterSizes)

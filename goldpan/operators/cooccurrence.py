@@ -96,7 +96,7 @@ class Incidence:
         """
         if not self.has_crowds or n_common <= 1:
             return self.all_pairs().where(F.col("n_common") >= n_common)
-        skipped = Lookup.of(self._most_crowded(n_common - 1), most=F.max("rank"))
+        skipped = Lookup.of(self.most_crowded(n_common - 1), most=F.max("rank"))
         promising = F.col("n_common") + skipped.totals["most"] >= n_common
         return self._pairs_beyond(skipped, promising).where(F.col("n_common") >= n_common)
 
@@ -109,7 +109,7 @@ class Incidence:
         if not self.has_crowds:
             return self.all_pairs().where(reached)
         length = F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("member").orderBy("rank")))
-        skipped = self._most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
+        skipped = self.most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
         skipped = Lookup.of(skipped.where(F.col("length") < dot - EPSILON))
         return self._pairs_beyond(skipped, F.col("dot") > 0).where(reached)
 
@@ -140,29 +140,33 @@ class Incidence:
             return found
         return unsettled.attach_to(found, "member", "anti").unionByName(_best(self.all_pairs(unsettled), k, unsettled))
 
+    def meetings(self, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+        """``member, value, partner, partner_value`` for each ``left`` cell and each cell of its group in ``right``.
+
+        A large group is hashed into slices, and each two slices form a tile with a join key of its own.
+        """
+        spark = left.sparkSession
+        slices = f"ceil(size / {max(1, self._limit // 4)})"
+        own, each = f"pmod(xxhash64(member), {slices})", f"explode(sequence(0, {slices} - 1))"
+        left = left.selectExpr("group", f"{own} AS row", f"{each} AS col", "member", "value")
+        right = (self.cells if right is None else right).selectExpr(f"{each} AS row", f"{own} AS col", "*")
+        right = right.withColumnsRenamed({"member": "partner", "value": "partner_value"})
+        # The join's output dwarfs its input, so adaptive execution must not size the tasks by the input.
+        partitions = min(partitions_for(spark, self.pairings), 8 * spark.sparkContext.defaultParallelism)
+        tile = ["group", "row", "col"]
+        return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), tile)
+
     def products(self, cells: DataFrame, focus: Lookup | None = None) -> DataFrame:
         """One pair row for every two of ``cells`` in the same group.
 
-        A large group is hashed into slices, and each two slices form a tile with a join key of its own. In place of
-        a ``focus``, single cells can be marked by an ``in_focus`` column.
+        In place of a ``focus``, single cells can be marked by an ``in_focus`` column.
         """
-        spark = cells.sparkSession
         if focus is not None:
             cells = focus.select("member", in_focus="member").attach_to(cells, "member", "left")
             cells = cells.withColumn("in_focus", F.col("in_focus").isNotNull())
         elif "in_focus" not in cells.columns:
             cells = cells.withColumn("in_focus", F.lit(True))
-        slices = f"ceil(size / {max(1, self._limit // 4)})"
-        own, each = f"pmod(xxhash64(member), {slices})", f"explode(sequence(0, {slices} - 1))"
-        left = cells.where("in_focus").selectExpr("group", f"{own} AS row", f"{each} AS col", "member", "value")
-        right = cells.selectExpr(
-            "group", f"{each} AS row", f"{own} AS col", "member AS partner", "value AS partner_value", "in_focus"
-        )
-        # The join's output dwarfs its input, so adaptive execution must not size the tasks by the input.
-        partitions = min(partitions_for(spark, self.pairings), 8 * spark.sparkContext.defaultParallelism)
-        tile = ["group", "row", "col"]
-        tiles = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), tile)
-        return _as_products(tiles.where("member < partner OR NOT in_focus"))
+        return _as_products(self.meetings(cells.where("in_focus"), cells).where("member < partner OR NOT in_focus"))
 
     def crowded_products(self, pairs: DataFrame) -> DataFrame:
         """One pair row for every crowded group that one of ``pairs`` (``a, b``) shares.
@@ -175,6 +179,10 @@ class Incidence:
         oriented = pairs.selectExpr("if(n_a <= n_b, a, b) AS member", "if(n_a <= n_b, b, a) AS partner").distinct()
         return _as_products(self._shared(oriented, self.crowded))
 
+    def most_crowded(self, n: int) -> DataFrame:
+        """Each member's ``n`` most crowded cells. All members rank the groups alike, which the searches rely on."""
+        return top_k(self.crowded.frame, ["member"], [F.desc("size"), "group"], n)
+
     @property
     def _limit(self) -> int:
         return GROUP_MEMBERS.of(self.cells.sparkSession)
@@ -183,10 +191,6 @@ class Incidence:
     def _crowded_per_member(self) -> Lookup:
         return Lookup.of(count_by_key(self.crowded.frame, "member"))
 
-    def _most_crowded(self, n: int) -> DataFrame:
-        """Each member's ``n`` most crowded cells. All members rank the groups alike, which the searches rely on."""
-        return top_k(self.crowded.frame, ["member"], [F.desc("size"), "group"], n)
-
     def _shared(self, directed: DataFrame, cells: Lookup) -> DataFrame:
         """For each ``member, partner``: those of the member's crowded ``cells`` whose group has the partner too."""
         of_member = cells.select("member", "group", "value").attach_to(directed, "member")

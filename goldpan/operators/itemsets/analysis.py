@@ -12,10 +12,7 @@ from goldpan.plans.ranking import number_rows
 
 def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
     """Add each set's ``position``, from 1, among the sets of its size, compared item by item."""
-    numbered = number_rows(itemsets, ["size", "itemset"], "place")
-    # A set of size k has 2**k frequent subsets, so there are a few dozen sizes at most.
-    firsts = F.broadcast(numbered.groupBy("size").agg(F.min("place").alias("first_place")))
-    return numbered.join(firsts, "size").select(*itemsets.columns, F.expr("place - first_place + 1 AS position"))
+    return number_rows(itemsets, ["itemset"], "position", start=1, by=["size"])
 
 
 def rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:

@@ -34,6 +34,7 @@ from goldpan.operators.itemsets.baskets import (
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.lookup import Lookup
+from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize, measure
 
@@ -134,6 +135,7 @@ class Miner:
         return item_catalog(
             items.withColumn("blocks", F.expr(f"greatest({fewest}, least({cores}, {most}))")),
             self._by,
+            rows=F.sum("n"),
             lowest_support=F.coalesce(F.min("min_support"), F.lit(1)),
             diluted=F.expr(f"count_if(blocks > greatest(1, {most}))"),
         )
@@ -151,9 +153,9 @@ class Miner:
             *self._by, "pmod(xxhash64(basket_id), blocks) AS block", "min_support / blocks AS local_support", "codes"
         )
         too_many = MOST_BITMAP_CANDIDATES + 1
-        local = blocks.groupBy(*self._by, "block").applyInArrow(
-            lambda block: locally_frequent(block, too_many), "codes array<bigint>"
-        )
+        key, partitions = [*self._by, "block"], partitions_for(self._spark, self._catalog.totals["rows"] or 0)
+        blocks = blocks.repartition(partitions, *key).groupBy(*key)
+        local = blocks.applyInArrow(lambda block: locally_frequent(block, too_many), "codes array<bigint>")
         candidates = self.baskets.listed(local.distinct())
         if candidates.rows >= too_many:
             return self._apriori()

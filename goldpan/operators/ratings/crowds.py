@@ -1,0 +1,129 @@
+"""Neighbours within crowded groups, such as the raters of an item that holds a third of all ratings.
+
+Listing such a group for each prediction would cost its size squared. But a target meets most of these neighbours
+only in its own largest group, its *crowd*, so their similarity is the target's value there times theirs. They rank
+alike for every target, and can be summed up once, in *segments* of consecutive ranks. A prediction then needs just
+the segment sums, the *near* members that share some other group with the target, and the members of the few
+segments in which its neighbourhood ends.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from goldpan.functions.numeric import EPSILON
+from goldpan.operators.cooccurrence import Incidence
+from goldpan.plans.ranking import number_rows
+from goldpan.plans.workspace import materialize
+
+REQUEST = ["group", "target"]
+
+# A neighbour row with ``stands_for`` above 1 pools that many: its ``sim`` is their mean, and its ``deviation``
+# their similarity-weighted mean.
+NEIGHBOR = [*REQUEST, "member", "deviation", "sim", "stands_for"]
+
+# Each segment is about 6% as long as its rank, so even a billion members make only 300 segments.
+SEGMENT_GROWTH = 1 / 16
+
+# The members of a request's group that have one sign in a crowd.
+_STRATUM = ["group", "crowd", "positive"]
+
+
+class CrowdNeighbors:
+    """The neighbours of distinct ``group, target`` requests whose groups are crowded."""
+
+    def __init__(self, incidence: Incidence, requests: DataFrame):
+        self._incidence = incidence
+        crowds = incidence.most_crowded(1).selectExpr("member AS target", "group AS crowd", "value AS pull")
+        requests = requests.select(*REQUEST).join(crowds, "target", "left")
+        requests = materialize(requests.withColumn("positive", F.col("pull") > 0))
+        self._members = self._segmented_members(requests)
+        self._near = materialize(self._near_members(requests))
+        self._segments = materialize(self._segments_of(requests))
+
+    def exact_up_to(self, sizes: Sequence[int]) -> DataFrame:
+        """Neighbour rows of which none straddles the end of a neighbourhood of any of ``sizes``."""
+        return self._rows(reduce(or_, [_may_reach(k) & _may_miss(k) for k in sizes]) | (F.col("low") <= EPSILON))
+
+    def singly(self, k: int) -> DataFrame:
+        """Neighbour rows of which the first ``k`` are all single members."""
+        return self._rows(_may_reach(k))
+
+    def pooled(self) -> DataFrame:
+        """Neighbour rows with every segment left whole."""
+        return self._rows(F.lit(False))
+
+    def _segmented_members(self, requests: DataFrame) -> DataFrame:
+        """``_STRATUM, member, deviation, value, rank, segment`` for the groups and crowds of the requests."""
+        crowded = self._incidence.crowded
+        members = crowded.frame.select("group", "member", "deviation")
+        members = crowded.select("member", "value", crowd="group").attach_to(members, "member")
+        members = members.join(requests, ["group", "crowd"], "semi").where(F.abs("value") > EPSILON)
+        members = members.withColumn("positive", F.col("value") > 0)
+        ranked = number_rows(members, [F.abs("value").desc(), "member"], "rank", start=1, by=_STRATUM)
+        return ranked.withColumn("segment", F.floor(F.log("rank") / SEGMENT_GROWTH))
+
+    def _near_members(self, requests: DataFrame) -> DataFrame:
+        """The near members with their whole ``sim``; one that a ``segment`` counts too has its ``share`` there."""
+        incidence = self._incidence
+        targets = requests.selectExpr("target AS member", "crowd").distinct()
+        meetings = incidence.meetings(incidence.cells.join(targets, "member").where("NOT group <=> crowd"))
+        near = meetings.groupBy("member", "partner").agg(F.expr("sum(value * partner_value)"))
+        near = near.toDF("target", "member", "dot").join(requests, "target")
+        near = incidence.crowded.select("group", "member", "deviation").attach_to(near, ["group", "member"])
+        near = incidence.crowded.select("member", "value", crowd="group").attach_to(near, ["crowd", "member"], "left")
+        near = near.join(self._members.select(*_STRATUM, "member", "segment"), [*_STRATUM, "member"], "left")
+        near = near.withColumn("share", F.expr("coalesce(pull * value, 0D)"))
+        return near.selectExpr(*REQUEST, "member", "deviation", "dot + share AS sim", "segment", "share")
+
+    def _segments_of(self, requests: DataFrame) -> DataFrame:
+        """Each request's segments with their range of ranks and of similarities, and their sums."""
+        segments = self._members.groupBy(*_STRATUM, "segment").agg(
+            F.min("rank").alias("first_rank"),
+            F.max("rank").alias("last_rank"),
+            F.expr("min(abs(value)) AS low"),
+            F.expr("max(abs(value)) AS high"),
+            F.expr("sum(abs(value)) AS weight"),
+            F.expr("sum(abs(value) * deviation) AS moment"),
+        )
+        shifts = self._near.groupBy(*REQUEST).agg(
+            F.count_if(F.col("sim") > EPSILON).alias("n_added"), F.count("segment").alias("n_removed")
+        )
+        segments = requests.join(shifts, REQUEST, "left").fillna(0, ["n_added", "n_removed"]).join(segments, _STRATUM)
+        return segments.withColumns({name: F.abs("pull") * F.col(name) for name in ("low", "high", "weight", "moment")})
+
+    def _rows(self, expand: Column) -> DataFrame:
+        segments = self._segments.withColumn("expand", expand).where(F.col("high") > EPSILON)
+        listed = segments.where("expand").join(self._members, [*_STRATUM, "segment"])
+        listed = listed.join(self._near, [*REQUEST, "member"], "anti").withColumn("sim", F.expr("pull * value"))
+        single = listed.unionByName(self._near, allowMissingColumns=True).where(F.col("sim") > EPSILON)
+
+        key = [*REQUEST, "segment"]
+        taken = self._near.dropna(subset="segment").groupBy(*key)
+        taken = taken.agg(F.count("*").alias("n"), F.sum("share").alias("w"), F.expr("sum(share * deviation) AS m"))
+        pooled = (
+            segments.where("NOT expand")
+            .join(taken, key, "left")
+            .fillna(0)
+            .withColumn("stands_for", F.expr("last_rank - first_rank + 1 - n"))
+            .where("stands_for > 0")
+            .selectExpr(*REQUEST, "NULL", "(moment - m) / (weight - w)", "(weight - w) / stands_for", "stands_for")
+        )
+        return single.withColumn("stands_for", F.lit(1)).select(*NEIGHBOR).union(pooled)
+
+
+def _may_reach(k: int) -> Column:
+    """Whether a segment may hold one of the first ``k`` neighbours, even if every near member has left the ranks."""
+    floor = F.max(F.expr(f"if(last_rank >= {k} + n_removed, low, 0D)")).over(Window.partitionBy(*REQUEST))
+    return F.col("high") >= floor - 2 * EPSILON
+
+
+def _may_miss(k: int) -> Column:
+    """Whether a segment may hold a neighbour beyond the first ``k``, even if every near member comes before it."""
+    request = Window.partitionBy(*REQUEST)
+    ceiling = F.min(F.expr(f"if(first_rank <= {k} - n_added, high, 2D)")).over(request)
+    is_cut = F.max("last_rank").over(request) + F.expr("n_added - n_removed") > k
+    return is_cut & (F.col("low") <= ceiling + 2 * EPSILON)

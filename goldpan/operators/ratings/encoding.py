@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from goldpan.operators.ratings import PAIR, SIDES
 from goldpan.operators.ratings.validation import stack_splits
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.ranking import number_rows
 from goldpan.sources.tables import save_tables
 
@@ -46,7 +45,7 @@ class IdEncoding:
         def measured(column: str) -> Lookup:
             return Lookup.of(dictionary(column), matches="n", most_rows=F.max("n"))
 
-        return cls(dict(zip(PAIR, concurrently(spark, [partial(measured, column) for column in PAIR]))))
+        return cls(dict(zip(PAIR, map_concurrently(spark, measured, PAIR))))
 
     def save(self, path: str) -> None:
         save_tables(path, **{f"{SIDES[column]}s": ids.frame for column, ids in self.dictionaries.items()})

@@ -8,7 +8,7 @@ from goldpan.operators.cooccurrence import Incidence, size_totals
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.means import MeanModel, pooled_mean
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.ranking import with_ordered_codes
 from goldpan.plans.workspace import materialize
 
@@ -39,8 +39,7 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         self._entries = materialize(matrix_entries(ratings))
-        sides = concurrently(ratings.sparkSession, [lambda by=by: self._side(by) for by in PAIR])
-        self.sides = dict(zip(PAIR, sides))
+        self.sides = dict(zip(PAIR, map_concurrently(ratings.sparkSession, self._side, PAIR)))
         self.means = MeanModel(self.sides[USER], self.sides[ITEM], self.sides[USER].totals["overall"])
 
     def centered(self, by: str) -> Incidence:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from goldpan.functions.numeric import mean_of_present
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 
 
 def global_mean(ratings: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class MeanModel:
         def means(by: str) -> Lookup:
             return Lookup.of(entity_means(ratings, by), matches="n", overall=pooled_mean())
 
-        users, items = concurrently(ratings.sparkSession, [lambda by=by: means(by) for by in PAIR])
+        users, items = map_concurrently(ratings.sparkSession, means, PAIR)
         return cls(users, items, users.totals["overall"])
 
     def predict(self, pairs: DataFrame) -> DataFrame:

@@ -15,17 +15,18 @@ from goldpan.kernels.factors import best_unrated
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.operators.ratings.factorization import FactorModel
 from goldpan.plans.lookup import Lookup
+from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.ranking import number_rows, top_k
 from goldpan.plans.workspace import materialize
 
 # A task scores about this many users against one block at a time.
-USERS_PER_TILE = 2048
+USERS_PER_TILE = 1024
 
 # Users find their further blocks by an equi-join on this many bands of vector length.
 LENGTH_BANDS = 100
 
 
-def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_items: int = 1024) -> DataFrame:
+def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_items: int = 512) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's ``n`` highest dot products with items not in their ``ratings``."""
     length = F.sqrt(dot("factors", "factors", model.settings.rank)).alias("length")
     users = model.factors[USER].frame.select(F.col("id").alias(USER), "factors", length)
@@ -36,14 +37,16 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     rated = items.select(ITEM, "block", "slot").attach_to(ratings.select(*PAIR), ITEM)
     rated = rated.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
     shards = max(1, math.ceil(model.factors[USER].rows / USERS_PER_TILE))
+    partitions = partitions_for(users.sparkSession, n * model.factors[USER].rows)
 
     def score(requests: DataFrame) -> DataFrame:
         requests = requests.withColumn("shard", F.pmod(F.xxhash64(USER), F.lit(shards)))
         requests = materialize(requests.join(rated, [USER, "block"], "left"))
         tiles = items.frame.join(requests.select("block", "shard").distinct(), "block")
         tiles = tiles.selectExpr("block AS tile_block", "shard AS tile_shard", ITEM, "slot", "factors")
-        cogrouped = requests.groupBy("block", "shard").cogroup(tiles.groupBy("tile_block", "tile_shard"))
-        return cogrouped.applyInArrow(
+        tiles = tiles.repartition(partitions, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
+        requests = requests.repartition(partitions, "block", "shard").groupBy("block", "shard")
+        return requests.cogroup(tiles).applyInArrow(
             lambda left, right: best_unrated(left, right, n), "user_id string, rank int, item_id string, score double"
         )
 

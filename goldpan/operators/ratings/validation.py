@@ -7,7 +7,7 @@ from goldpan.functions.parsing import parse_rating
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.operators.tabular import count_by_key, equals_row, stack
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import materialize
 
 HEADER = [USER, ITEM, "rating"]
@@ -65,9 +65,7 @@ def audit_split(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
 def classify_cold_start(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """For each distinct pair: whether training knows its user, its item and the pair, and their distinct partners."""
     known = materialize(train.select(*PAIR).distinct())
-    users, items = concurrently(
-        train.sparkSession, [lambda side=side: Lookup.of(count_by_key(known, side), matches="n") for side in PAIR]
-    )
+    users, items = map_concurrently(train.sparkSession, lambda by: Lookup.of(count_by_key(known, by), "n"), PAIR)
     classes = pairs.select(*PAIR).distinct().join(known.withColumn("pair_known", F.lit(True)), PAIR, "left")
     classes = users.select(USER, n_user_items="n").attach_to(classes, USER, "left")
     classes = items.select(ITEM, n_item_users="n").attach_to(classes, ITEM, "left")

@@ -32,7 +32,7 @@ def term_counts(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     A document without tokens gives no row or, with ``keep_empty``, one with a null term.
     """
     carried = documents.drop("text").columns
-    entries = (F.inline_outer if keep_empty else F.inline)(bag_of(F.col("tokens")))
+    entries = (F.inline_outer if keep_empty else F.inline)(bag_of("tokens"))
     counts = tokenize(documents).select(*carried, F.size("tokens").alias("n_tokens"), entries)
     return counts.select(*carried, "term", "n", F.expr("n / n_tokens AS tf"))
 

@@ -1,8 +1,10 @@
 """Keeping every core busy: partition counts that follow the data, and independent jobs run side by side."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goldpan.plans.limits import TASK_ROWS
 from goldpan.sources.filesystem import Location
 
+Input = TypeVar("Input")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
@@ -41,3 +44,18 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def map_concurrently(spark: SparkSession, job: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
+    """Run ``job`` on all ``inputs`` at the same time."""
+    return concurrently(spark, [partial(job, value) for value in inputs])
+
+
+def prefetched(spark: SparkSession, steps: Iterator[Result]) -> Iterator[Result]:
+    """Yield from ``steps``, computing each next one while the caller is still busy storing the last."""
+    advance = inheritable_thread_target(spark)(lambda: list(islice(steps, 1)))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(advance)
+        while ready := upcoming.result():
+            upcoming = pool.submit(advance)
+            yield from ready

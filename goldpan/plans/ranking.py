@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldpan.plans.lookup import Lookup
 from goldpan.plans.workspace import materialize
 
 # The parts into which a group is split when Spark cannot cut it down before the shuffle.
@@ -40,12 +41,15 @@ def with_ordered_codes(frame: DataFrame, order: Sequence[Column | str], name: st
     return frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number the rows without gaps in the given total order.
+def number_rows(
+    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows without gaps in the given total order, anew for each group of the non-null columns ``by``.
 
-    The rows are range-sorted and numbered within each partition. Only one count per partition is collected.
+    The rows are range-sorted and numbered within each partition, so a large group spans many tasks. Only one count
+    per partition is collected.
     """
-    coded = materialize(with_ordered_codes(frame, order, "_code").withColumn("_part", F.spark_partition_id()))
+    coded = materialize(with_ordered_codes(frame, [*by, *order], "_code").withColumn("_part", F.spark_partition_id()))
     parts = sorted(coded.groupBy("_part").agg(F.min("_code").alias("lowest"), F.count("*").alias("n")).collect())
     starts = accumulate((part.n for part in parts), initial=start)
     shifts = pa.table(
@@ -54,5 +58,10 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, star
             "_shift": pa.array([first - part.lowest for part, first in zip(parts, starts)], pa.int64()),
         }
     )
-    shifted = coded.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_part")
-    return shifted.select(*frame.columns, (F.col("_code") + F.col("_shift")).alias(name))
+    numbered = coded.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_part")
+    numbered = numbered.withColumn(name, F.expr("_code + _shift"))
+    if by:
+        groups = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
+        numbered = Lookup.of(groups, matches="_size").attach_to(numbered, by)
+        numbered = numbered.withColumn(name, F.col(name) - F.col("_first") + start)
+    return numbered.select(*frame.columns, name)

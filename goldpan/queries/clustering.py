@@ -11,7 +11,7 @@ from goldpan.operators.clustering.kmeans import Vectors, init_centroids, kmeans_
 from goldpan.operators.clustering.summaries import cluster_balance, exemplars
 from goldpan.operators.tabular import count_by_key, stack
 from goldpan.operators.text import TFIDF, WORD_COUNTS, Vectorizer
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import new_folder
 from goldpan.queries.inputs import reviews
 from goldpan.sources.tables import load_table
@@ -81,13 +81,13 @@ def cluster_feature_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count clusters against the TF-IDF clusters, to see what the choice of feature changes."""
     documents = reviews(spark, data_dir)
     vectorizer = Vectorizer.fit(documents)
+    names = {WORD_COUNTS: "count_cluster", TFIDF: "tfidf_cluster"}
 
-    def labels(feature: str, name: str) -> DataFrame:
+    def labels(feature: str) -> DataFrame:
         assigned = _clustered(document_vectors(documents, vectorizer, feature), SEEDED_CLUSTERS)
-        return assigned.selectExpr("doc_id", f"cluster_id AS {name}")
+        return assigned.selectExpr("doc_id", f"cluster_id AS {names[feature]}")
 
-    names = {WORD_COUNTS: "count_cluster", TFIDF: "tfidf_cluster"}
-    by_count, by_tfidf = concurrently(spark, [partial(labels, *labelled) for labelled in names.items()])
+    by_count, by_tfidf = map_concurrently(spark, labels, names)
     return count_by_key(by_count.join(by_tfidf, "doc_id"), *names.values())
 
 
@@ -95,7 +95,7 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and balance of the TF-IDF clustering for several cluster counts, to choose one."""
     vectors = _vectors(spark, data_dir, TFIDF)
     with vectors.cached():
-        runs = concurrently(spark, [partial(_clustered, vectors, k) for k in SWEPT_CLUSTER_COUNTS])
+        runs = map_concurrently(spark, partial(_clustered, vectors), SWEPT_CLUSTER_COUNTS)
     return stack("k", dict(zip(SWEPT_CLUSTER_COUNTS, map(cluster_balance, runs))))
 
 

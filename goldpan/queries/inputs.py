@@ -1,11 +1,9 @@
 """The tables as several analyses need them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from goldpan.operators.ratings.validation import valid_ratings
-from goldpan.plans.parallelism import concurrently, spread
+from goldpan.plans.parallelism import map_concurrently, spread
 from goldpan.plans.workspace import new_folder
 from goldpan.sources.tables import load_table
 from goldpan.sources.writers import write_csv
@@ -31,7 +29,7 @@ def rating_files(spark: SparkSession, data_dir: str) -> list[str]:
         write_csv(load_table(spark, data_dir, table), path, header=True)
         return path
 
-    return concurrently(spark, [partial(export, table) for table in ("ratings_train", "ratings_test")])
+    return map_concurrently(spark, export, ["ratings_train", "ratings_test"])
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.jobs.ingest import BasketLoader, CorpusLoader, Loader, RatingLoader, SurveyLoader
+from goldpan.jobs.ingest import LOADERS, Loader
 from goldpan.operators.profiling import key_skew
 from goldpan.operators.ratings.validation import audit_split
 from goldpan.plans.workspace import new_folder
@@ -21,23 +21,23 @@ GROUPING_KEYS = {
 
 def survey_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each uploaded survey line, after checking its file's header and its own shape."""
-    loader = _loaded(spark, data_dir, SurveyLoader, "survey")
+    loader = _loaded(spark, data_dir, "survey")
     return loader.outcomes("respondent", "country", "salary", "salary_type", "n_answered")
 
 
 def rating_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each uploaded rating line: a typed rating, a header copy, or a reject."""
-    return _loaded(spark, data_dir, RatingLoader, "ratings").outcomes("user_id", "item_id", "rating")
+    return _loaded(spark, data_dir, "ratings").outcomes("user_id", "item_id", "rating")
 
 
 def basket_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each uploaded basket line: a new pair, a repeat, or a reject."""
-    return _loaded(spark, data_dir, BasketLoader, "baskets").outcomes("basket_id", "item")
+    return _loaded(spark, data_dir, "baskets").outcomes("basket_id", "item")
 
 
 def corpus_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded reviews as a corpus, numbered by file and position."""
-    records = _loaded(spark, data_dir, CorpusLoader, "reviews").records()
+    records = _loaded(spark, data_dir, "reviews").records()
     return records.select("doc_id", "file_name", "line_no", "text", "n_tokens")
 
 
@@ -51,7 +51,7 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_skew({key: load_table(spark, data_dir, table) for key, table in GROUPING_KEYS.items()})
 
 
-def _loaded(spark: SparkSession, data_dir: str, kind: type[Loader], dataset: str) -> Loader:
-    loader = kind(spark, new_folder(spark, dataset))
+def _loaded(spark: SparkSession, data_dir: str, dataset: str) -> Loader:
+    loader = LOADERS[dataset](spark, new_folder(spark, dataset))
     loader.load(load_table(spark, data_dir, "upload_lines").where(F.col("dataset") == dataset))
     return loader

@@ -16,7 +16,7 @@ from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.operators.ratings.validation import classify_cold_start
 from goldpan.operators.tabular import stack
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import new_folder
 from goldpan.queries.inputs import feed_ratings, held_out_ratings, rating_files, training_ratings
 from goldpan.sources.tables import load_table
@@ -43,7 +43,7 @@ def rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense index for every user and item of the training and test sets."""
     train, test = training_ratings(spark, data_dir), held_out_ratings(spark, data_dir)
-    dictionaries = concurrently(spark, [partial(id_dictionary, train, test, column) for column in SIDES])
+    dictionaries = map_concurrently(spark, partial(id_dictionary, train, test), SIDES)
     return stack("side", dict(zip(SIDES.values(), dictionaries))).select("side", "id", "idx", "in_train", "in_test")
 
 
@@ -120,7 +120,7 @@ def cf_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def cf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of the item-based, the user-based and the two mean-only predictors."""
     ratings, test = _matrix(spark, data_dir), held_out_ratings(spark, data_dir)
-    by_item, by_user = concurrently(spark, [lambda by=by: NeighborhoodModel(ratings, by).predict(test) for by in (ITEM, USER)])
+    by_item, by_user = map_concurrently(spark, lambda by: NeighborhoodModel(ratings, by).predict(test), [ITEM, USER])
     scored = {
         "item_cf": by_item,
         "user_cf": by_user,

@@ -1,9 +1,10 @@
 """Readers for the four input formats. Each takes a file, a folder or a glob.
 
-``multiline=True`` allows line breaks inside quoted CSV fields, at the price of one task per file.
+``multiline=True`` allows line breaks inside quoted CSV fields. Each file is then read by a single task, and its
+records must end in a plain line feed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldpan.operators.tabular import drop_header_rows
@@ -12,25 +13,28 @@ from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize
 from goldpan.sources.schemas import BASKET_FILE, RATING_FILE, SURVEY_FILE
 
-# Inner quotes are doubled. With a null marker that no text uses, an empty field reads as null and "" as empty text.
-_CSV_OPTIONS = {"escape": '"', "nullValue": "\0null\0"}
-
 
 def read_survey(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Survey responses as 129 text columns. Fields are taken by position, whatever the header calls them."""
-    return spark.read.csv(path, SURVEY_FILE, header=True, multiLine=multiline, **_CSV_OPTIONS)
+    return _csv(spark, multiline).csv(path, SURVEY_FILE, header=True)
 
 
 def read_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """``user_id, item_id, rating`` as text. The first line is the header, and every copy of it is dropped."""
-    lines = spark.read.csv(path, RATING_FILE, multiLine=multiline, **_CSV_OPTIONS)
+    lines = _csv(spark, multiline).csv(path, RATING_FILE)
     header = lines.first()
     return lines if header is None else drop_header_rows(lines, header)
 
 
+def read_predictions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """``user_id, item_id, prediction`` as ``writers.write_predictions`` wrote them. A broken line is an error."""
+    schema = "user_id string, item_id string, prediction double"
+    return _csv(spark, multiline).csv(path, schema, mode="FAILFAST")
+
+
 def read_basket_pairs(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Headerless ``basket_id, item`` lines. Later fields are ignored and missing ones are null."""
-    return spark.read.csv(path, BASKET_FILE, multiLine=multiline, **_CSV_OPTIONS)
+    return _csv(spark, multiline).csv(path, BASKET_FILE)
 
 
 def read_corpus(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -63,3 +67,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = Lookup.of(splits.select("file_name", "split", (last_line_no - F.col("last")).alias("shift")))
     shifted = shifts.attach_to(lines, ["file_name", "split"])
     return shifted.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line")
+
+
+def _csv(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    # Inner quotes are doubled. With a null marker that no text uses, an empty field is null and "" is empty text.
+    reader = spark.read.options(escape='"', nullValue="\0null\0")
+    # Left to guess the record end, the parser would take it from a line break inside a field.
+    return reader.options(multiLine=True, lineSep="\n") if multiline else reader

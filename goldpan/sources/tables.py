@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.sources.schemas import TABLES
 from goldpan.sources.writers import replacing
 
@@ -29,4 +29,4 @@ def save_table(frame: DataFrame, path: str, reader: SparkSession | None = None)
 def save_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """Write each table to ``<folder>/<name>`` and return the written tables in the same order."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, [lambda name=name: save_table(tables[name], f"{folder}/{name}") for name in tables])
+    return map_concurrently(spark, lambda name: save_table(tables[name], f"{folder}/{name}"), tables)

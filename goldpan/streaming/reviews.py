@@ -1,5 +1,6 @@
 """Streaming jobs over the review feed: ``event_id, doc_id, text, posted_at, logged_at``."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from goldpan.operators.clustering.documents import ClusterModel
 from goldpan.operators.clustering.kmeans import seed_documents, with_seed_numbers
 from goldpan.operators.events import split_late, superseding_events
 from goldpan.operators.text import WORD_COUNTS, Vectorizer, inverse_document_frequency, term_counts
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import prefetched
 from goldpan.plans.ranking import number_rows, top_k
-from goldpan.plans.workspace import materialize, new_folder
+from goldpan.plans.workspace import new_folder
 from goldpan.sources.schemas import CORPUS, TABLES
 from goldpan.sources.store import Appended, Summed, Upserted
 from goldpan.streaming.job import StreamJob
@@ -122,26 +123,11 @@ class OnlineKMeans(StreamJob):
         if not committed:
             raise RuntimeError("There are no centres yet: call initialize first")
         # An event that comes out of order counts toward the day that is open.
-        open_day = committed[-1] % self._DAYS
-        ordinal = F.greatest(F.unix_date("day") + date(1970, 1, 1).toordinal(), F.lit(open_day))
+        ordinal = F.greatest(F.unix_date("day") + date(1970, 1, 1).toordinal(), F.lit(committed[-1] % self._DAYS))
         rows = rows.withColumn("number", ordinal.cast("bigint") + batch * self._DAYS)
-        rows = rows.where(F.col("number") > committed[-1])
-        numbers = sorted(row.number for row in rows.select("number").distinct().collect())
-        if not numbers:
-            return
-
-        vectorizer = self._vectorizer(rows)
-        by_day = new_folder(self.spark, "days")
-        vectors = vectorizer.transform(rows.selectExpr("*", "text AS original"), WORD_COUNTS)
-        vectors = vectors.selectExpr("number", "event_id AS doc_id", "day", "original AS text", "dims", "weights")
-        vectors.write.partitionBy("number").parquet(by_day)
-
-        so_far = yesterday = self._centroids(vectorizer, committed[-1])
-        if numbers[0] % self._DAYS == open_day:
-            yesterday = self._centroids(vectorizer, max(n for n in committed if n % self._DAYS < open_day))
-        for number in numbers:
-            day = self.spark.read.schema(vectors.drop("number").schema).parquet(f"{by_day}/number={number}")
-            so_far = yesterday = so_far.pooled_with(self._commit_day(number, day, yesterday))
+        days = self._assigned_days(rows.where(F.col("number") > committed[-1]), committed)
+        for number, changes in prefetched(self.spark, days):
+            self.store.commit(number, **changes)
 
     def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
         """For rows that have their ``cluster_id``."""
@@ -152,15 +138,25 @@ class OnlineKMeans(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read("assignments")
 
-    def _commit_day(self, number: int, vectors: DataFrame, centroids: Centroids) -> Centroids:
-        """Store one day's assignments and totals, and return the means of what each centre received."""
-
-        def commit() -> None:
-            assigned = materialize(centroids.assign(vectors).withColumnRenamed("doc_id", "event_id"))
-            self.store.commit(number, **self.changes(assigned))
+    def _assigned_days(self, rows: DataFrame, committed: list[int]) -> Iterator[tuple[int, dict[str, DataFrame]]]:
+        """Each day's batch number and changes, in order."""
+        numbers = sorted(row.number for row in rows.select("number").distinct().collect())
+        if not numbers:
+            return
+        vectorizer, by_day = self._vectorizer(rows), new_folder(self.spark, "days")
+        vectors = vectorizer.transform(rows.selectExpr("*", "text AS original"), WORD_COUNTS)
+        vectors = vectors.selectExpr("number", "event_id AS doc_id", "day", "original AS text", "dims", "weights")
+        vectors.write.partitionBy("number").parquet(by_day)
 
-        step, _ = concurrently(self.spark, [lambda: centroids.step(vectors, vectors.rdd.getNumPartitions()), commit])
-        return step.centroids
+        so_far = yesterday = self._centroids(vectorizer, committed[-1])
+        earlier_days = [number for number in committed if number % self._DAYS < numbers[0] % self._DAYS]
+        if earlier_days != committed:
+            yesterday = self._centroids(vectorizer, earlier_days[-1])
+        reader = self.spark.read.schema(vectors.drop("number").schema)
+        for number in numbers:
+            day = reader.parquet(f"{by_day}/number={number}")
+            yield number, self.changes(yesterday.assign(day).withColumnRenamed("doc_id", "event_id"))
+            so_far = yesterday = so_far.pooled_with(yesterday.step(day, day.rdd.getNumPartitions()).centroids)
 
     def _vectorizer(self, rows: DataFrame) -> Vectorizer:
         """Dimensions for the terms of the centres and of this batch."""

@@ -19,10 +19,13 @@ def parse_amount(text: Column) -> Column:
     return F.when(bare.rlike(_AMOUNT), bare.try_cast("double"))
 
 
+def is_rating(text: Column) -> Column:
+    """Whether ``text`` is a star rating from 1 to 5, written as digits with an optional fraction."""
+    return text.rlike(_RATING) & text.try_cast("double").between(MIN_RATING, MAX_RATING)
+
+
 def parse_rating(text: Column) -> Column:
-    """A star rating from 1 to 5, written as digits with an optional fraction."""
-    stars = text.try_cast("double")
-    return F.when(text.rlike(_RATING) & stars.between(MIN_RATING, MAX_RATING), stars)
+    return F.when(is_rating(text), text.try_cast("double"))
 
 
 def csv_fields(line: Column) -> Column:

@@ -42,7 +42,13 @@ class ClusteringRun:
 
 
 def run_kmeans_report(
-    spark: SparkSession, input_path: str, feature: str, k: int, iterations: int, output_path: str, numbered: bool = False
+    spark: SparkSession,
+    input_path: str,
+    feature: str,
+    k: int,
+    iterations: int,
+    output_path: str,
+    numbered: bool = False,
 ) -> ClusteringRun:
     """Cluster on word counts (W) or TF-IDF (T) by Lloyd's algorithm from seed documents, and write the report."""
     check_feature(feature)
@@ -51,7 +57,13 @@ def run_kmeans_report(
 
 
 def run_fitted_report(
-    spark: SparkSession, input_path: str, algorithm: str, k: int, iterations: int, output_path: str, numbered: bool = False
+    spark: SparkSession,
+    input_path: str,
+    algorithm: str,
+    k: int,
+    iterations: int,
+    output_path: str,
+    numbered: bool = False,
 ) -> ClusteringRun:
     """Cluster on TF-IDF by k-means from spread-out seeds (K) or by bisecting (B), and write the report."""
     if algorithm not in ALGORITHMS:
@@ -77,7 +89,8 @@ class KMeansRun:
 
     def __init__(self, spark: SparkSession, path: str):
         trace = Appended("round_no int, wsse double, n_moved bigint, sizes array<bigint>, origins array<int>")
-        self.store = Store(spark, path, {"centres": Replaced("cluster_id int, dim bigint, weight double"), "trace": trace})
+        centres = Replaced("cluster_id int, dim bigint, weight double")
+        self.store = Store(spark, path, {"centres": centres, "trace": trace})
 
     def run(self, vectors: Vectors, k: int, iterations: int) -> Centroids:
         """Do the iterations that are still missing and return the last centres."""

@@ -78,7 +78,7 @@ class BasketStore:
     def merge(self, pairs: DataFrame) -> int:
         """Add the pairs that are new, which may extend stored baskets, and return the batch that is now current."""
         batch, stored = self.store.next_batch(), self.store.read("pairs")
-        fresh = materialize(complete_pairs(pairs).select(stored.columns).distinct().join(stored, stored.columns, "anti"))
+        fresh = materialize(complete_pairs(pairs).select(stored.columns).subtract(stored))
         if batch > 0 and fresh.isEmpty():
             return batch - 1
         self.store.commit(batch, pairs=fresh, itemsets=frequent_itemsets(stored.union(fresh), self.min_support))
@@ -101,4 +101,4 @@ class BasketStore:
             self.store.spark, [lambda: supports("before", batch, None), lambda: supports("after", None, batch)]
         )
         change = F.expr("CASE WHEN before AND after THEN 'stayed' WHEN after THEN 'entered' ELSE 'left' END")
-        return before.join(after, "itemset").select("itemset", "support_before", "support_after", change.alias("change"))
+        return before.join(after, "itemset").withColumn("change", change).drop("before", "after")

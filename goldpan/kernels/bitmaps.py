@@ -1,36 +1,45 @@
 """Counting itemsets in a block of baskets: one bit per basket and item, so a support is an AND and a bit count."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
 
 from goldpan.kernels.arrays import flatten
 
-# These two bound the working memory of a count.
+# These two keep the working memory of a count within the CPU cache.
 BASKETS_AT_ONCE = 16_384
-CANDIDATES_AT_ONCE = 1024
+CANDIDATES_AT_ONCE = 96
 
 
 def count_candidates(batches: Iterable[pa.RecordBatch], candidates: pa.Table) -> Iterator[pa.RecordBatch]:
     """``candidate, support`` for each non-empty candidate that some basket holds. Both have a ``codes`` column."""
     owner, codes = flatten(candidates["codes"])
     items, slots = np.unique(codes, return_inverse=True)
-    starts = np.searchsorted(owner, np.arange(len(candidates) + 1))
+    starts, sizes = np.unique(owner, return_index=True, return_counts=True)[1:]
     support = np.zeros(len(candidates), np.int64)
+    chunks = []
+    for size in np.unique(sizes):
+        of_size = np.flatnonzero(sizes == size)
+        for chunk in np.array_split(of_size, len(of_size) // CANDIDATES_AT_ONCE + 1):
+            chunks.append((chunk, [slots[starts[chunk] + position] for position in range(size)]))
+
     for batch in batches:
         for offset in range(0, len(batch), BASKETS_AT_ONCE):
             bits = _bitmaps(batch["codes"].slice(offset, BASKETS_AT_ONCE), items)
-            for first in range(0, len(support), CANDIDATES_AT_ONCE):
-                edges = starts[first : first + CANDIDATES_AT_ONCE + 1]
-                together = np.bitwise_and.reduceat(bits[slots[edges[0] : edges[-1]]], edges[:-1] - edges[0])
-                support[first : first + CANDIDATES_AT_ONCE] += _count(together)
+            for chunk, positions in chunks:
+                support[chunk] += _count(reduce(iand, (bits[rows] for rows in positions)))
     yield from pa.table({"candidate": candidates["candidate"], "support": support}).filter(support > 0).to_batches()
 
 
 def locally_frequent(block: pa.Table, most: int) -> pa.Table:
-    """The ``codes`` of the sets that reach the block's ``local_support``. Stops at ``most``, for the caller to detect."""
+    """The ``codes`` of the sets that reach the block's ``local_support``.
+
+    It gives up at ``most`` sets, which tells the caller to mine another way.
+    """
     threshold = block["local_support"][0].as_py()
 
     def extend(suffix: list[int], items: np.ndarray, bits: np.ndarray) -> Iterator[list[int]]:

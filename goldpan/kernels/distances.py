@@ -1,6 +1,6 @@
 """Sparse vectors (``dims`` and ``weights`` lists) against a dense matrix with one centre per row."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,8 @@ from goldpan.kernels.arrays import flatten
 class NearestCentre:
     """Finds the nearest centre; among those within ``tolerance`` of the nearest, the first."""
 
-    def __init__(self, centres: np.ndarray, tolerance: float):
-        self.centres, self.tolerance = centres, tolerance
+    def __init__(self, centres: np.ndarray, origins: Sequence[int], tolerance: float):
+        self.centres, self.origins, self.tolerance = centres, np.array(origins, np.int64), tolerance
         self.norms = np.square(centres).sum(axis=1)
 
     def find(self, dims: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,23 +32,26 @@ class NearestCentre:
 
 
 def member_totals(
-    batches: Iterable[pa.RecordBatch], nearest: NearestCentre, before: NearestCentre | None, came_from: np.ndarray
+    batches: Iterable[pa.RecordBatch], nearest: NearestCentre, before: NearestCentre | None
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of an iteration, as the non-zero ``slot, total`` entries of a flat array.
 
-    The array holds each centre's vector sum, then the centres' sizes, the summed squared distances, and the number of
-    vectors whose centre is not the successor of the one they had ``before``.
+    The array holds each centre's vector sum, the centres' sizes, the summed squared distances, a checksum of which
+    hashed ``tag`` went where, and the number of vectors that had another centre ``before``.
     """
     k, dimension = nearest.centres.shape
-    totals = np.zeros(k * dimension + k + 2)
+    totals = np.zeros(k * dimension + k + 3)
     for batch in batches:
         dims, weights = batch["dims"], batch["weights"]
         place, distance = nearest.find(dims, weights)
         row, dim = flatten(dims)
         np.add.at(totals, place[row] * dimension + dim, weights.flatten().to_numpy())
-        totals[k * dimension : -2] += np.bincount(place, minlength=k)
-        totals[-2] += distance.sum()
-        if before is not None:
-            totals[-1] += np.count_nonzero(came_from[place] != before.find(dims, weights)[0])
+        totals[k * dimension : -3] += np.bincount(place, minlength=k)
+
+        origin = nearest.origins[place]
+        # Signed 32-bit terms, so that even their sum over trillions of vectors is exact in a double.
+        digest = ((batch["tag"].to_numpy() * (2 * origin + 1)) >> 32).sum()
+        moved = np.count_nonzero(origin != before.origins[before.find(dims, weights)[0]]) if before else 0
+        totals[-3:] += distance.sum(), digest, moved
     slots = np.flatnonzero(totals)
     yield pa.record_batch({"slot": slots, "total": totals[slots]})

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 
 
 def common_terms(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
-    """``term, n`` for the terms above a share of ``error`` of each batch's tokens, and its token count under a null term."""
+    """``term, n`` for each batch's terms above a share of ``error``, and its token count under a null term."""
     for batch in batches:
         words = pc.list_flatten(pc.ascii_split_whitespace(batch["text"]))
         words = words.filter(pc.not_equal(words, ""))

@@ -7,6 +7,7 @@ vectors, and an iteration is one scan that shuffles no vector. Beyond it they ar
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,24 @@ from goldpan.plans.limits import BROADCAST_BYTES
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.workspace import measure
 
-ENTRIES = "inline(CAST(arrays_zip(dims, weights) AS array<struct<dim: bigint, weight: double>>))"
+_ZIPPED = "CAST(arrays_zip(dims, weights) AS array<struct<dim: bigint, weight: double>>)"
+
+# SQL that turns a vector into its ``dim, weight`` rows.
+ENTRIES = f"inline({_ZIPPED})"
 
 
 @dataclass(frozen=True)
 class Step:
-    """One iteration: the moved centres, the summed squared distances before the move, and the reassigned vectors."""
+    """One iteration: the moved centres, and its assignment's squared distances, checksum and reassigned vectors."""
 
     centroids: "Centroids"
     wsse: float
-    n_moved: int | None
+    digest: int
+    n_moved: int | None = None
+
+    def repeats(self, earlier: "Step") -> bool:
+        """Whether every centre has the same members again, so that no later iteration changes anything."""
+        return self.digest == earlier.digest and self.centroids.sizes == earlier.centroids.sizes
 
 
 class Centroids(ABC):
@@ -64,12 +73,22 @@ class Centroids(ABC):
     def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
         """Add the nearest ``cluster_id`` (ties within 1e-9: the lowest) and the squared distance ``sq_dist`` to it."""
 
-    @abstractmethod
-    def step(self, vectors: DataFrame, partitions: int, before: "Centroids | None" = None) -> Step:
+    def labels(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Only ``key, cluster_id, sq_dist`` of the assignment."""
+        return self.assign(vectors, key).select(key, "cluster_id", "sq_dist")
+
+    def step(self, vectors: DataFrame, before: "Centroids | None" = None) -> Step:
         """Assign, then move each centre to its members' mean and drop emptied ones.
 
         ``n_moved`` is counted only if the centres of the iteration ``before`` are given.
         """
+        labels = self.labels(vectors).withColumn("has", per_cluster(self.origins))
+        totals = {"wsse": F.sum("sq_dist"), "digest": F.bit_xor(F.xxhash64("doc_id", "has"))}
+        if before is not None:
+            had = before.labels(vectors).select("doc_id", per_cluster(before.origins).alias("had"))
+            labels, totals["n_moved"] = labels.join(had, "doc_id"), F.expr("count_if(had <> has)")
+        labels, measured = measure(labels, **totals)
+        return Step(update_centroids(vectors.join(labels, "doc_id"), self.dimension, self.origins), **measured)
 
     def pooled_with(self, more: "Centroids") -> "Centroids":
         """Each centre as the mean of its members and those of the centre in ``more`` that has the same origin."""
@@ -83,10 +102,6 @@ class Centroids(ABC):
         entries = shares(self, range(self.k)).union(shares(more, places)).groupBy("cluster_id", "dim")
         return Centroids.from_table(entries.agg(F.sum("weight").alias("weight")), self.dimension, sizes, self.origins)
 
-    def same_as(self, other: "Centroids") -> bool:
-        """Whether the centres are known to be where ``other`` had them."""
-        return False
-
     def _pooled_sizes(self, more: "Centroids") -> tuple[list[int], list[int]]:
         """The places, from 0, that the centres of ``more`` have here, and the sizes of both together."""
         added = dict(zip(more.origins, more.sizes))
@@ -107,7 +122,8 @@ def update_centroids(assigned: DataFrame, dimension: int, origins: Sequence[int]
     """The mean vector of each ``cluster_id`` that has members, renumbered from 1 in the same order."""
     counts = sorted(count_by_key(assigned, "cluster_id").collect())
     kept, sizes = [row.cluster_id for row in counts], [row.n for row in counts]
-    sums = assigned.selectExpr("cluster_id", ENTRIES).groupBy("cluster_id", "dim").agg(F.sum("weight").alias("total"))
+    sums = assigned.selectExpr("cluster_id", ENTRIES).groupBy("cluster_id", "dim")
+    sums = sums.agg(F.sum("weight").alias("total"), F.count("*").alias("uses"))
     place = F.array_position(F.lit(kept).cast("array<int>"), F.col("cluster_id")).cast("int")
     means = sums.withColumn("cluster_id", place).withColumn("weight", F.col("total") / per_cluster(sizes))
     return Centroids.from_table(means, dimension, sizes, origins and [origins[number - 1] for number in kept])
@@ -121,7 +137,7 @@ class DenseCentroids(Centroids):
     ):
         super().__init__(matrix.shape[1], sizes, origins)
         self._spark, self.matrix = spark, matrix
-        self._nearest = NearestCentre(matrix, EPSILON)
+        self._nearest = NearestCentre(matrix, self.origins, EPSILON)
 
     def table(self) -> DataFrame:
         place, dim = np.nonzero(self.matrix)
@@ -137,25 +153,21 @@ class DenseCentroids(Centroids):
 
         return vectors.withColumn("nearest", nearest_centre("dims", "weights")).select(*vectors.columns, "nearest.*")
 
-    def step(self, vectors: DataFrame, partitions: int, before: Centroids | None = None) -> Step:
+    def step(self, vectors: DataFrame, before: Centroids | None = None) -> Step:
         if isinstance(before, JoinedCentroids):
-            return _step_by_grouping(self, vectors, before)
+            return super().step(vectors, before)
         nearest, earlier = self._nearest, before and before._nearest
-        came_from = np.searchsorted(before.origins if before else [], self.origins)
-        shares = vectors.select("dims", "weights").mapInArrow(
-            lambda batches: member_totals(batches, nearest, earlier, came_from), "slot bigint, total double"
+        shares = vectors.selectExpr("xxhash64(doc_id) AS tag", "dims", "weights").mapInArrow(
+            lambda batches: member_totals(batches, nearest, earlier), "slot bigint, total double"
         )
-        # The tasks' shares are collected as they are only if together they fit the limit.
-        if not fits_dense(self._spark, 2 * partitions * self.k, self.dimension + 3):
-            shares = shares.groupBy("slot").agg(F.sum("total"))
-        slot, total = (part.to_numpy() for part in shares.toArrow())
-        totals = np.bincount(slot, total, self.matrix.size + self.k + 2)
-        sums, sizes, (wsse, n_moved) = np.split(totals, [self.matrix.size, -2])
+        slot, total = (part.to_numpy() for part in shares.groupBy("slot").sum("total").toArrow())
+        totals = np.bincount(slot, total, self.matrix.size + self.k + 3)
+        sums, sizes, (wsse, digest, n_moved) = np.split(totals, [self.matrix.size, -3])
 
         kept = np.flatnonzero(sizes)
         means = sums.reshape(self.matrix.shape)[kept] / sizes[kept, None]
         moved = DenseCentroids(self._spark, means, sizes[kept].astype(int).tolist(), [self.origins[i] for i in kept])
-        return Step(moved, float(wsse), before and int(n_moved))
+        return Step(moved, float(wsse), int(digest), before and int(n_moved))
 
     def pooled_with(self, more: Centroids) -> Centroids:
         if not isinstance(more, DenseCentroids):
@@ -165,55 +177,48 @@ class DenseCentroids(Centroids):
         sums[places] += more.matrix * np.c_[more.sizes]
         return DenseCentroids(self._spark, sums / np.c_[sizes], sizes, self.origins)
 
-    def same_as(self, other: Centroids) -> bool:
-        return (
-            isinstance(other, DenseCentroids)
-            and self.sizes == other.sizes
-            and np.allclose(self.matrix, other.matrix, rtol=1e-13, atol=0)
-        )
-
 
 class JoinedCentroids(Centroids):
-    """Centres of any size: one row per dimension, with a weight column for each centre."""
+    """Centres of any size: one row per dimension, with a weight column for each centre.
+
+    The most used dimensions, as many as fit the limit, are still broadcast. They hold most entries of the vectors
+    and all of the skew, so only the long tail is shuffled.
+    """
 
     def __init__(self, entries: DataFrame, dimension: int, sizes: Sequence[int], origins: Sequence[int] | None):
         super().__init__(dimension, sizes, origins)
         self._columns = [f"centre_{number}" for number in range(1, self.k + 1)]
-        wide = entries.groupBy("dim").agg(
-            *(F.expr(f"sum(if(cluster_id = {n}, weight, 0D)) AS {column}") for n, column in enumerate(self._columns, 1))
-        )
-        self._weights = Lookup.of(wide, **{column: F.sum(F.pow(column, 2)) for column in self._columns})
+        weights = [F.expr(f"sum(if(cluster_id = {n}, weight, 0D)) AS centre_{n}") for n in range(1, self.k + 1)]
+        uses = F.sum("uses") if "uses" in entries.columns else F.sum(F.abs("weight") * per_cluster(sizes))
+        norms = {column: F.sum(F.pow(column, 2)) for column in self._columns}
+        self._weights = Lookup.of(entries.groupBy("dim").agg(uses.alias("uses"), *weights), uses=F.sum("uses"), **norms)
 
     def table(self) -> DataFrame:
         weights = self._weights.frame.select("dim", F.posexplode(F.array(*self._columns)).alias("place", "weight"))
         return weights.where("weight <> 0").selectExpr("place + 1 AS cluster_id", "dim", "weight")
 
     def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
-        # Adaptive execution splits the partitions of the most common dimensions.
-        products = self._weights.attach_to(vectors.selectExpr(key, ENTRIES), "dim")
-        dots = products.groupBy(key).agg(*(F.expr(f"sum(weight * {column}) AS {column}") for column in self._columns))
+        return vectors.join(self.labels(vectors, key), key).select(*vectors.columns, "cluster_id", "sq_dist")
+
+    def labels(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
+        entries = self._with_weights(vectors.selectExpr(key, f"inline_outer({_ZIPPED})"))
         norms = self._weights.totals
-        excess = F.array(*((norms[column] or 0.0) - 2 * F.coalesce(column, F.lit(0.0)) for column in self._columns))
-        tied = f"transform(excess, e -> e <= array_min(excess) + {EPSILON})"
-        distance = "aggregate(weights, 0D, (total, w) -> total + w * w) + element_at(excess, cluster_id)"
-        return (
-            vectors.join(dots, key, "left")
-            .withColumn("excess", excess)
-            .withColumn("cluster_id", F.expr(f"CAST(array_position({tied}, true) AS int)"))
-            .withColumn("sq_dist", F.expr(distance))
-            .selectExpr(*vectors.columns, "cluster_id", f"if(sq_dist < {EPSILON}, 0D, sq_dist) AS sq_dist")
+        excess = [F.expr(f"{norms[c] or 0}D - 2 * coalesce(sum(weight * {c}), 0D)") for c in self._columns]
+        scored = entries.groupBy(key).agg(F.array(*excess).alias("excess"), F.expr("sum(weight * weight) AS norm"))
+        first_tied = f"array_position(transform(excess, e -> e <= array_min(excess) + {EPSILON}), true)"
+        distance = "coalesce(norm, 0D) + element_at(excess, cluster_id)"
+        return scored.withColumn("cluster_id", F.expr(first_tied).cast("int")).selectExpr(
+            key, "cluster_id", f"if({distance} < {EPSILON}, 0D, {distance}) AS sq_dist"
         )
 
-    def step(self, vectors: DataFrame, partitions: int, before: Centroids | None = None) -> Step:
-        return _step_by_grouping(self, vectors, before)
-
-
-def _step_by_grouping(centroids: Centroids, vectors: DataFrame, before: Centroids | None) -> Step:
-    columns = ["doc_id", "dims", "weights"]
-    vectors, totals = vectors.select(*columns), {"wsse": F.sum("sq_dist")}
-    if before is not None:
-        vectors = before.assign(vectors).select(*columns, per_cluster(before.origins).alias("had"))
-        totals["n_moved"] = F.count_if(F.col("had") != per_cluster(centroids.origins))
-    assigned, measured = measure(centroids.assign(vectors), **totals)
-    moved = update_centroids(assigned, centroids.dimension, centroids.origins)
-    return Step(moved, measured["wsse"], measured.get("n_moved"))
+    @cached_property
+    def _most_used(self) -> Lookup:
+        """No more than ``room`` dimensions can each have over a ``room``-th of all uses."""
+        room = max(1, BROADCAST_BYTES.of(self._weights.frame.sparkSession) // (8 * self.k + 32))
+        return Lookup.of(self._weights.frame.where(F.col("uses") > self._weights.totals["uses"] / room))
+
+    def _with_weights(self, entries: DataFrame) -> DataFrame:
+        if self._weights.is_small:
+            return self._weights.attach_to(entries, "dim", "left")
+        tail = self._most_used.attach_to(entries, "dim", "anti")
+        return self._most_used.attach_to(entries, "dim").union(self._weights.attach_to(tail, "dim", "left"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from goldpan.operators.clustering.centroids import Centroids, per_cluster
 from goldpan.operators.clustering.kmeans import DEFAULT_SEED, Vectors, kmeans_lloyd
 from goldpan.operators.text import Vectorizer
+from goldpan.plans.workspace import materialize
 from goldpan.sources.tables import one_row, save_tables
 
 
@@ -33,8 +34,8 @@ class ClusterModel:
 
     def assign(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
         """Replace ``text`` by the nearest ``cluster_id`` and the ``sq_dist`` to it."""
-        assigned = self.centroids.assign(self.vectorizer.transform(documents, self.feature), key)
-        return assigned.drop("dims", "counts", "weights")
+        vectors = materialize(self.vectorizer.transform(documents, self.feature).drop("counts"))
+        return self.centroids.assign(vectors, key).drop("dims", "weights")
 
     def centres(self) -> DataFrame:
         """``cluster_id, term, weight, size`` for the non-zero weights."""

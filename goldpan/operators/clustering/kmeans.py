@@ -1,5 +1,6 @@
 """Fitting centres: Lloyd's iterations from repeatable seeds, k-means with spread-out seeds, and top-down splitting."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -82,19 +83,21 @@ def init_centroids(vectors: Vectors, doc_ids: Sequence[int]) -> Centroids:
 def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids:
     """The centres after that many of Lloyd's iterations. Those left once nothing moves would change nothing."""
     _check_counts(iterations=iterations)
+    step = None
     with vectors.cached():
         for _ in range(iterations if vectors.rows else 0):
-            before, centroids = centroids, centroids.step(vectors.frame, vectors.partitions).centroids
-            if centroids.same_as(before):
+            earlier, step = step, centroids.step(vectors.frame)
+            centroids = step.centroids
+            if earlier and step.repeats(earlier):
                 break
     return centroids
 
 
 def traced_steps(vectors: Vectors, centroids: Centroids, before: Centroids | None = None) -> Iterator[Step]:
     """Lloyd's iterations without end, each with its ``n_moved``. With no iteration ``before``, all vectors move."""
-    step = Step(centroids, wsse=0.0, n_moved=vectors.rows)
+    step = Step(centroids, wsse=0.0, digest=0, n_moved=vectors.rows)
     while step.n_moved:
-        step = centroids.step(vectors.frame, vectors.partitions, before)
+        step = centroids.step(vectors.frame, before)
         if before is None:
             step = replace(step, n_moved=vectors.rows)
         before, centroids = centroids, step.centroids
@@ -163,9 +166,14 @@ def kmeans_bisecting(vectors: Vectors, k: int, iterations: int, seed: int = DEFA
 def _halves(vectors: Vectors, iterations: int, seed: int) -> list[Vectors]:
     assigned = kmeans_parallel(vectors, 2, iterations, seed).assign(vectors.frame)
     assigned, sizes = measure(assigned, **{side: F.expr(f"count_if(cluster_id = {side})") for side in "12"})
-    partitions = (vectors.partitions + 1) // 2
-    members = {side: assigned.where(f"cluster_id = {side}").select(vectors.frame.columns) for side in "12"}
-    return [Vectors(members[side].coalesce(partitions), vectors.dimension, sizes[side], partitions) for side in "12"]
+
+    def half(side: str) -> Vectors:
+        # At least two partitions, because Spark runs a union of single partitions as one task.
+        partitions = max(2, math.ceil(vectors.partitions * sizes[side] / vectors.rows))
+        members = assigned.where(f"cluster_id = {side}").select(vectors.frame.columns)
+        return Vectors(members.coalesce(partitions), vectors.dimension, sizes[side], partitions)
+
+    return [half("1"), half("2")]
 
 
 def _spread_documents(vectors: Vectors, k: int, seed: int) -> list[int]:

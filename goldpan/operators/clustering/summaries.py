@@ -43,7 +43,7 @@ def cluster_balance(assigned: DataFrame) -> DataFrame:
 
 
 def exemplars(assigned: DataFrame, n: int) -> DataFrame:
-    """``cluster_id, kind, rank, doc_id, sq_dist``: each cluster's ``n`` nearest and farthest members that have terms."""
+    """``cluster_id, kind, rank, doc_id, sq_dist``: each cluster's ``n`` nearest and farthest non-empty members."""
     members = assigned.where("size(dims) > 0").select("cluster_id", "doc_id", "sq_dist")
     members = members.withColumn("kind", F.explode(F.lit(["nearest", "farthest"])))
     closeness = nine_places(F.col("sq_dist")) * F.expr("if(kind = 'nearest', 1, -1)")
@@ -52,7 +52,7 @@ def exemplars(assigned: DataFrame, n: int) -> DataFrame:
 
 
 def tree_report(members: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """``path, is_leaf, size, error, terms`` for every node of a tree, given the vectors with the ``path`` of their leaf."""
+    """``path, is_leaf, size, error, terms`` for every tree node, given vectors with their leaf's ``path``."""
     nodes = members.withColumnRenamed("path", "leaf").withColumn(
         "path", F.expr("explode(transform(sequence(1, length(leaf)), depth -> left(leaf, depth)))")
     )

@@ -1,9 +1,10 @@
 """Pairs of members that share groups: items with common raters, users with common items, items in common baskets.
 
 Pairing up the members of a group costs its size squared. That is fine for *ordinary* groups, whose size is bounded
-by ``GROUP_MEMBERS``, but not for *crowded* ones. So each search here first proves which pairs can matter, and then
-looks only those up in the crowded groups. Where a crowded group must be paired up after all, because the result
-lists its pairs, it is cut into tiles that spread over the cluster. Every result is exact.
+by ``GROUP_MEMBERS``. Larger groups count as *crowded* as soon as they would make up most of that cost. Each search
+here then first proves which pairs can matter, and looks only those up in the crowded groups. Where a large group is
+paired up after all, as when the result lists its pairs, it is cut into tiles that spread over the cluster. Every
+result is exact.
 
 Pair tables have the columns ``a, b, n_common, dot`` with ``a < b``.
 """
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON, nine_places
@@ -30,9 +31,15 @@ MOST_SKIPPED_GROUPS = 256
 LEADERS_PER_PARTNER = 4
 
 
-def size_totals(size: str) -> dict[str, Column]:
+def size_totals(spark: SparkSession, size: str) -> dict[str, Column]:
     """The aggregates over the group sizes that an ``Incidence`` needs."""
-    return {"largest": F.coalesce(F.max(size), F.lit(0)), "pairings": F.coalesce(F.sum(F.pow(size, 2)), F.lit(0.0))}
+    limit = GROUP_MEMBERS.of(spark)
+    pairings = f"coalesce(sum(pow({size}, 2)), 0D)"
+    return {
+        "largest": F.expr(f"coalesce(max({size}), 0L)"),
+        "pairings": F.expr(pairings),
+        "has_crowds": F.expr(f"coalesce(sum(if({size} > {limit}, pow({size}, 2), 0D)), 0D) > {pairings} / 2"),
+    }
 
 
 def summed(*pairs: DataFrame) -> DataFrame:
@@ -62,20 +69,17 @@ class Incidence:
     cells: DataFrame
     largest: int
     pairings: float
+    has_crowds: bool
 
     @classmethod
     def of(cls, cells: DataFrame) -> Self:
         """Measure the groups of a materialized ``group, member, value`` table."""
-        sizes = Lookup.of(count_by_key(cells, "group"), matches="n", **size_totals("n"))
+        sizes = Lookup.of(count_by_key(cells, "group"), matches="n", **size_totals(cells.sparkSession, "n"))
         return cls(sizes.select("group", size="n").attach_to(cells, "group"), **sizes.totals)
 
-    @property
-    def has_crowds(self) -> bool:
-        return self.largest > self._limit
-
     @property
     def is_crowded(self) -> Column:
-        return F.col("size") > self._limit
+        return F.col("size") > self._limit if self.has_crowds else F.lit(False)
 
     @property
     def ordinary(self) -> DataFrame:
@@ -96,8 +100,8 @@ class Incidence:
         """
         if not self.has_crowds or n_common <= 1:
             return self.all_pairs().where(F.col("n_common") >= n_common)
-        skipped = Lookup.of(self.most_crowded(n_common - 1), most=F.max("rank"))
-        promising = F.col("n_common") + skipped.totals["most"] >= n_common
+        skipped = Lookup.of(self.most_crowded(n_common - 1))
+        promising = F.expr("n_common + least(n_a, n_b)") >= n_common
         return self._pairs_beyond(skipped, promising).where(F.col("n_common") >= n_common)
 
     def pairs_reaching(self, dot: float) -> DataFrame:
@@ -111,7 +115,7 @@ class Incidence:
         length = F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("member").orderBy("rank")))
         skipped = self.most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
         skipped = Lookup.of(skipped.where(F.col("length") < dot - EPSILON))
-        return self._pairs_beyond(skipped, F.col("dot") > 0).where(reached)
+        return self._pairs_beyond(skipped, F.expr("dot + length_a * length_b") >= dot - EPSILON).where(reached)
 
     def top_partners(self, k: int, focus: Lookup | None = None) -> DataFrame:
         """``member, partner, n_common, dot, rank``: the ``k`` largest positive dot products of each member.
@@ -132,7 +136,8 @@ class Incidence:
         tried = met.where("member <> leader").withColumns(as_pair("member", "leader")).select("a", "b")
         found = materialize(_best(summed(near, self.crowded_products(near.select("a", "b").union(tried))), k, focus))
 
-        bounds = met.where(F.col("rank") == n_leaders).groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
+        weakest = met.where(F.col("rank") == n_leaders)
+        bounds = weakest.groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
         last = found.where(F.col("rank") == k).select("member", "dot")
         open_ended = F.col("dot").isNull() | (F.col("dot") < F.col("bound") + 2 * EPSILON)
         unsettled = Lookup.of(bounds.join(last, "member", "left").where(open_ended).select("member"))
@@ -173,9 +178,7 @@ class Incidence:
 
         The groups of the member that has fewer are looked up for the other.
         """
-        depth = self._crowded_per_member
-        for end in ("a", "b"):
-            pairs = depth.select(**{end: "member", f"n_{end}": "n"}).attach_to(pairs, end)
+        pairs = self._with_crowded_parts(pairs, "inner")
         oriented = pairs.selectExpr("if(n_a <= n_b, a, b) AS member", "if(n_a <= n_b, b, a) AS partner").distinct()
         return _as_products(self._shared(oriented, self.crowded))
 
@@ -188,8 +191,16 @@ class Incidence:
         return GROUP_MEMBERS.of(self.cells.sparkSession)
 
     @cached_property
-    def _crowded_per_member(self) -> Lookup:
-        return Lookup.of(count_by_key(self.crowded.frame, "member"))
+    def _crowded_parts(self) -> Lookup:
+        members = self.crowded.frame.groupBy("member")
+        return Lookup.of(members.agg(F.count("*").alias("n"), F.expr("sqrt(sum(value * value)) AS length")))
+
+    def _with_crowded_parts(self, pairs: DataFrame, how: str) -> DataFrame:
+        """Add ``n_a, n_b, length_a, length_b``: each member's number of crowded cells, and their length as a vector."""
+        for end in ("a", "b"):
+            part = self._crowded_parts.select(**{end: "member", f"n_{end}": "n", f"length_{end}": "length"})
+            pairs = part.attach_to(pairs, end, how)
+        return pairs.fillna(0, ["n_a", "n_b", "length_a", "length_b"])
 
     def _shared(self, directed: DataFrame, cells: Lookup) -> DataFrame:
         """For each ``member, partner``: those of the member's crowded ``cells`` whose group has the partner too."""
@@ -200,7 +211,8 @@ class Incidence:
     def _pairs_beyond(self, skipped: Lookup, promising: Column) -> DataFrame:
         """The ``promising`` pairs found without the ``skipped`` cells, with the share of those cells added back."""
         kept = skipped.select("group", "member").attach_to(self.cells, ["group", "member"], "anti")
-        partial = materialize(summed(self.products(kept)).where(promising))
+        partial = summed(self.products(kept))
+        partial = materialize(self._with_crowded_parts(partial, "left").where(promising).select(partial.columns))
         missed = self._shared(both_ways(partial).select("member", "partner"), skipped)
         # A group that both members skipped is found from either side.
         missed = _as_products(missed, "group").dropDuplicates(["a", "b", "group"])

@@ -16,10 +16,10 @@ def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
 
 
 def rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """``antecedent, consequent, support, confidence, lift`` for the rules that predict one item. Needs ``n_baskets``."""
+    """``antecedent, consequent, support, confidence, lift`` for rules that predict one item. Needs ``n_baskets``."""
     supports = Lookup.of(itemsets)
     found = supports.frame.where("size >= 2").withColumn("consequent", F.explode("itemset"))
-    found = found.withColumns({"antecedent": F.expr("array_remove(itemset, consequent)"), "alone": F.array("consequent")})
+    found = found.selectExpr("*", "array_remove(itemset, consequent) AS antecedent", "array(consequent) AS alone")
     found = supports.select(antecedent="itemset", antecedent_support="support").attach_to(found, "antecedent")
     found = found.withColumn("confidence", F.expr("support / antecedent_support"))
     found = supports.select(alone="itemset", consequent_support="support").attach_to(found, "alone")
@@ -34,7 +34,7 @@ def closed(itemsets: DataFrame) -> DataFrame:
     Supports only fall as sets grow, so it is enough that each set reports to its subsets of one item fewer.
     """
     own = "array(struct(itemset, support AS own, CAST(NULL AS bigint) AS above))"
-    to_subsets = "transform(itemset, item -> struct(array_remove(itemset, item) AS itemset, 0L AS own, support AS above))"
+    to_subsets = "transform(itemset, i -> struct(array_remove(itemset, i) AS itemset, 0L AS own, support AS above))"
     reports = itemsets.selectExpr(f"inline(concat({own}, {to_subsets}))").where("size(itemset) > 0")
     merged = reports.groupBy("itemset").agg(F.max("own").alias("support"), F.max("above").alias("above"))
     return merged.where("above IS NULL OR above < support").selectExpr(

@@ -137,12 +137,13 @@ def as_itemset(members: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(members, F.array()))))
 
 
-def estimate_item_support(pairs: DataFrame, precision: int = 13) -> DataFrame:
-    """``item, n_rows, support_estimate`` from HyperLogLog sketches, so that the pairs are never shuffled.
+def sketched_baskets(precision: int) -> Column:
+    """The HyperLogLog aggregate for the distinct baskets, with a relative error of about ``2 ** (-precision / 2)``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("basket_id"), precision))
 
-    The standard error is about ``2 ** (-precision / 2)``. A rare item's sketch takes only a few bytes.
-    """
-    sketch = F.hll_sketch_agg(F.xxhash64("basket_id"), precision)
+
+def estimate_item_support(pairs: DataFrame, precision: int = 13) -> DataFrame:
+    """``item, n_rows, support_estimate``. Only sketches are shuffled, and a rare item's takes a few bytes."""
     n_rows = F.count("*")
-    estimate = F.least(F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)), n_rows)
+    estimate = F.least(F.greatest(sketched_baskets(precision), F.lit(1)), n_rows)
     return complete_pairs(pairs).groupBy("item").agg(n_rows.alias("n_rows"), estimate.alias("support_estimate"))

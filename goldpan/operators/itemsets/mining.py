@@ -30,6 +30,7 @@ from goldpan.operators.itemsets.baskets import (
     count_baskets,
     item_catalog,
     itemset_support,
+    sketched_baskets,
 )
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
@@ -98,7 +99,7 @@ class Miner:
         return decoded.withColumn("is_frequent", F.expr("support >= min_support")).drop("min_support")
 
     def levels(self, after: Level | None = None) -> Iterator[Level]:
-        """Apriori's levels, from size 1 or from the one ``after`` a finished level, for as long as there are candidates."""
+        """Apriori's levels, from size 1 or ``after`` a finished level, for as long as there are candidates."""
         level = after
         if level is None:
             yield (level := self._level(1, self._item_supports().withColumn("codes", F.array("code"))))
@@ -240,7 +241,7 @@ def estimate_frequent_itemsets(pairs: DataFrame, min_support: MinSupport, sample
     The sample is just large enough for a set at the threshold to occur ``sample_support`` times, so its size does not
     grow with the data, and supports have a relative standard error of at most ``sample_support ** -0.5`` (3.5%).
     """
-    threshold = min_support.of(count_baskets(pairs))
+    threshold = min_support.of(complete_pairs(pairs).agg(sketched_baskets(precision=16)).first()[0])
     rate = min(1.0, sample_support / threshold)
     sample = pairs.where(F.shiftrightunsigned(F.xxhash64("basket_id", F.lit("sample")), 11) < rate * 2**53)
     found = frequent_itemsets(sample, min(threshold, sample_support))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from goldpan.operators.tabular import count_by_key
 
+# Spark generates no code for very wide rows, so a wide table is scanned as several narrow ones.
+COLUMNS_PER_SCAN = 16
+
 
 def count_in_partitions(frame: DataFrame, key: str) -> DataFrame:
     """``partition, key, n``: the rows per key in each physical partition of ``frame``."""
@@ -76,9 +79,14 @@ def key_skew(keys: Mapping[str, DataFrame]) -> DataFrame:
 def answer_profile(frame: DataFrame, columns: Sequence[str], missing: str) -> DataFrame:
     """One row for each text column: its missing, given and distinct answers, and the most common answer.
 
-    A value is missing if it is null or equals ``missing``. All columns are profiled in one scan.
+    A value is missing if it is null or equals ``missing``. Each column of a columnar file is read once.
     """
-    answers = frame.select(F.posexplode(F.array(*columns)).alias("position", "answer"))
+
+    def unpivoted(first: int) -> DataFrame:
+        names = ", ".join(f"`{name}`" for name in columns[first : first + COLUMNS_PER_SCAN])
+        return frame.selectExpr(f"posexplode(array({names}))").selectExpr(f"pos + {first} AS position", "col AS answer")
+
+    answers = reduce(DataFrame.union, map(unpivoted, range(0, len(columns), COLUMNS_PER_SCAN)))
     counts = count_by_key(answers, "position", F.nullif("answer", F.lit(missing)).alias("answer"))
     given = F.when(F.col("answer").isNotNull(), F.col("n"))
     profile = counts.groupBy("position").agg(

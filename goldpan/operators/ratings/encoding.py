@@ -51,7 +51,7 @@ class IdEncoding:
         save_tables(path, **{f"{SIDES[column]}s": ids.frame for column, ids in self.dictionaries.items()})
 
     def encode(self, frame: DataFrame) -> DataFrame:
-        """Replace ``user_id`` and ``item_id``, where present, by ``user_idx`` and ``item_idx``. Unknown ids give null."""
+        """Replace any ``user_id`` and ``item_id`` by ``user_idx`` and ``item_idx``. Unknown ids give null."""
         for column, side in SIDES.items():
             frame = self._translate(frame, column, source=column, target=f"{side}_idx")
         return frame

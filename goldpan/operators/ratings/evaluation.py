@@ -33,8 +33,8 @@ def band_counts(where: Column | bool = True) -> list[Column]:
 
 
 def error_summary(scored: DataFrame) -> DataFrame:
-    """One row: ``n``, ``mse``, ``rmse`` and the band counts."""
-    return scored.agg(F.count("*").alias("n"), F.avg(squared_error()).alias("mse"), rmse().alias("rmse"), *band_counts())
+    """One row: ``n``, ``mse`` and ``rmse``."""
+    return scored.agg(F.count("*").alias("n"), F.avg(squared_error()).alias("mse"), rmse().alias("rmse"))
 
 
 def error_histogram(scored: DataFrame, flag: str) -> DataFrame:

@@ -59,7 +59,8 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     bars = users.join(first.where(F.col("rank") == n).select(USER, "score"), USER, "left")
     needed = F.coalesce(F.try_divide("score", "length") - EPSILON, F.lit(0.0))
     unsettled = bars.select(USER, "factors", needed.alias("needed")).where(F.col("needed") <= longest)
-    unsettled = unsettled.withColumn("band", F.explode(F.sequence(_band(F.col("needed"), longest), F.lit(LENGTH_BANDS))))
+    bands = F.sequence(_band(F.col("needed"), longest), F.lit(LENGTH_BANDS))
+    unsettled = unsettled.withColumn("band", F.explode(bands))
     blocks = items.frame.where("block > 0 AND slot = 0")
     blocks = blocks.select("block", F.col("length").alias("reach"), _band(F.col("length"), longest).alias("band"))
     further = Lookup.of(blocks).attach_to(unsettled, "band").where("reach >= needed").select(USER, "factors", "block")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldpan.functions.parsing import parse_rating
+from goldpan.functions.parsing import is_rating, parse_rating
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.operators.tabular import count_by_key, equals_row, stack
 from goldpan.plans.lookup import Lookup
@@ -16,7 +16,9 @@ ROW_CLASSES = ("header", "null_id", "bad_rating", "valid")
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
     """The rows with both ids and a readable rating, which becomes a number. Works on streams too."""
-    return raw.withColumn("rating", parse_rating(F.col("rating"))).where(" AND ".join(f"{c} IS NOT NULL" for c in HEADER))
+    rating = F.col("rating")
+    valid = raw.where("user_id IS NOT NULL AND item_id IS NOT NULL").where(is_rating(rating))
+    return valid.withColumn("rating", rating.try_cast("double"))
 
 
 def row_class() -> Column:

@@ -78,7 +78,7 @@ def group_to_sets(frame: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def minmax_rescale(frame: DataFrame, column: str, output: str, scale: float = 5.0, offset: float = 1.0) -> DataFrame:
-    """Add ``output``: ``column`` stretched linearly to span ``offset`` to ``offset + scale``. A constant stays as is."""
+    """Add ``output``: ``column`` stretched linearly to span ``offset`` to ``offset + scale``. A constant is kept."""
     frame, extremes = measure(frame, low=F.min(column), high=F.max(column))
     low, high, value = extremes["low"], extremes["high"], F.col(column)
     return frame.withColumn(output, value if low == high else (value - low) / (high - low) * scale + offset)

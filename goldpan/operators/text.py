@@ -54,7 +54,10 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def idf_table(documents: DataFrame) -> Lookup:
-    return Lookup.of(term_statistics(documents).drop("n"), matches="df")
+    """``term, df, idf``, which is cheaper than the full statistics."""
+    terms = documents.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
+    terms = terms.groupBy("term").agg(F.count("*").alias("df"))
+    return Lookup.of(terms.select("*", inverse_document_frequency(documents.count())), matches="df")
 
 
 def tfidf(documents: DataFrame, idf: Lookup) -> DataFrame:

@@ -36,7 +36,8 @@ CLUSTER_EXEMPLARS = f"""{_BY_TFIDF},
     ends AS (
         SELECT *, unnest(['nearest', 'farthest']) AS kind, unnest([1, -1]) * round(sq_dist, 9) AS place
         FROM run_final SEMI JOIN counts USING (doc_id))
-    SELECT cluster_id, kind, CAST(row_number() OVER (PARTITION BY cluster_id, kind ORDER BY place, doc_id) AS INTEGER) AS rank,
+    SELECT cluster_id, kind,
+        CAST(row_number() OVER (PARTITION BY cluster_id, kind ORDER BY place, doc_id) AS INTEGER) AS rank,
         doc_id, sq_dist
     FROM ends QUALIFY rank <= 5"""
 
@@ -46,7 +47,8 @@ CLUSTER_FEATURE_AGREEMENT = f"""{_BY_TFIDF}, {lloyd("counted", "review_texts", _
 
 CLUSTER_COUNT_SWEEP = " UNION ALL ".join(
     f"""({_REVIEWS}, {lloyd("run", "review_texts", "tfidf", k)}
-    SELECT {k} AS k, CAST(count(*) AS INTEGER) AS n_clusters, min(size) AS min_size, max(size) AS max_size, sum(error) AS wsse
+    SELECT {k} AS k, CAST(count(*) AS INTEGER) AS n_clusters,
+        min(size) AS min_size, max(size) AS max_size, sum(error) AS wsse
     FROM (SELECT count(*) AS size, sum(sq_dist) AS error FROM run_final GROUP BY cluster_id) HAVING count(*) > 0)"""
     for k in (2, 5, 8, 12)
 )
@@ -54,7 +56,8 @@ CLUSTER_COUNT_SWEEP = " UNION ALL ".join(
 STREAM_REVIEW_CLUSTERS = f"""{_BY_TFIDF},
     events AS (SELECT DISTINCT event_id, doc_id, text FROM review_feed),
     arrived AS MATERIALIZED (
-        SELECT event_id AS doc_id, term, tf * idf AS weight FROM ({term_counts("events", "event_id")}) JOIN terms USING (term)
+        SELECT event_id AS doc_id, term, tf * idf AS weight
+            FROM ({term_counts("events", "event_id")}) JOIN terms USING (term)
         UNION ALL SELECT event_id, '', 0 FROM events)
     SELECT event_id, events.doc_id, cluster_id, sq_dist
     FROM ({nearest("arrived", "run_c20")}) routed JOIN run_ids USING (centre) JOIN events ON event_id = routed.doc_id"""

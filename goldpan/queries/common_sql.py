@@ -8,7 +8,8 @@ def valid_ratings(table: str) -> str:
 
 
 def is_rating(text: str) -> str:
-    return rf"coalesce(regexp_full_match({text}, '[0-9]+(\.[0-9]+)?') AND TRY_CAST({text} AS DOUBLE) BETWEEN 1 AND 5, false)"
+    written_plainly = rf"regexp_full_match({text}, '[0-9]+(\.[0-9]+)?')"
+    return f"coalesce({written_plainly} AND TRY_CAST({text} AS DOUBLE) BETWEEN 1 AND 5, false)"
 
 
 def tokens(text: str = "text") -> str:
@@ -38,7 +39,7 @@ def uploaded_lines(dataset: str) -> str:
 
 
 def mined(pairs: str, threshold: str) -> str:
-    """Opens a WITH clause for ``pairs`` (scope, basket, item) that defines ``frequent`` (scope, itemset, size, support).
+    """A WITH clause for ``pairs`` (scope, basket, item) that defines ``frequent`` (scope, itemset, size, support).
 
     Also defined: the distinct ``members``, and per scope the ``limits``: its ``n_baskets`` and its threshold ``s``.
     """
@@ -61,11 +62,12 @@ def mined(pairs: str, threshold: str) -> str:
 
 
 def weighted_terms(documents: str) -> str:
-    """CTEs over a table of ``doc_id, text``: ``counts`` (doc_id, term, n, tf), ``terms`` (term, n, df, idf), ``tfidf``."""
+    """CTEs over ``doc_id, text``: ``counts`` (doc_id, term, n, tf), ``terms`` (term, n, df, idf), ``tfidf``."""
     return f"""
     counts AS MATERIALIZED ({term_counts(documents, "doc_id")}),
     terms AS MATERIALIZED (
-        SELECT term, CAST(sum(n) AS BIGINT) AS n, count(*) AS df, ln((SELECT count(*) FROM {documents}) / count(*)) AS idf
+        SELECT term, CAST(sum(n) AS BIGINT) AS n, count(*) AS df,
+            ln((SELECT count(*) FROM {documents}) / count(*)) AS idf
         FROM counts GROUP BY term),
     tfidf AS MATERIALIZED (SELECT doc_id, term, tf * idf AS weight FROM counts JOIN terms USING (term))"""
 

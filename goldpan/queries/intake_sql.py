@@ -30,7 +30,8 @@ BASKET_FILE_INGEST = f"""
         FROM {uploaded_lines("baskets")})
     SELECT file_name, line_no,
         CASE WHEN pair IS NULL THEN 'malformed'
-            WHEN row_number() OVER (PARTITION BY pair ORDER BY file_name, line_no) > 1 THEN 'repeat' ELSE 'ok' END AS status,
+            WHEN row_number() OVER (PARTITION BY pair ORDER BY file_name, line_no) > 1 THEN 'repeat'
+                ELSE 'ok' END AS status,
         pair[1] AS basket_id, pair[2] AS item
     FROM parsed"""
 

@@ -1,16 +1,16 @@
-"""Analyses of what occurs together. Unless one says otherwise, frequent means in 0.5% of the baskets and at least 20."""
+"""Analyses of what occurs together. By default, frequent means in 0.5% of the baskets and at least 20."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.functions.text import tokens
 from goldpan.jobs.itemsets import BasketStore, LevelwiseRun, run_itemset_report
 from goldpan.operators.itemsets import analysis
 from goldpan.operators.itemsets.baskets import MinSupport, as_itemset, estimate_item_support, itemset_support
 from goldpan.operators.itemsets.mining import Miner, estimate_frequent_itemsets, frequent_itemsets, son_candidates
 from goldpan.operators.tabular import group_to_sets
+from goldpan.operators.text import tokenize
 from goldpan.operators.uploads import parse_basket_lines
 from goldpan.plans.parallelism import spread
 from goldpan.plans.workspace import new_folder
@@ -41,7 +41,7 @@ def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frequent itemset with its place in the written report."""
     path = new_folder(spark, "basket-file")
-    write_csv(_pairs(spark, data_dir), path, header=False)
+    write_csv(spread(_pairs(spark, data_dir), "basket_id"), path, header=False)
     return run_itemset_report(spark, path, FREQUENT, new_folder(spark, "itemsets"), multiline=True)
 
 
@@ -65,7 +65,8 @@ def chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support of each set on the analysts' list, frequent or not."""
     watched = load_table(spark, data_dir, "watched_itemsets")
-    return itemset_support(_pairs(spark, data_dir), watched.select("set_id", as_itemset(F.col("members")).alias("itemset")))
+    itemsets = watched.select("set_id", as_itemset(F.col("members")).alias("itemset"))
+    return itemset_support(_pairs(spark, data_dir), itemsets)
 
 
 def itemset_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def liked_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_word_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of words that occur together in a tenth of all reviews, and in at least 20."""
     texts = reviews(spark, data_dir)
-    words = texts.select(F.col("doc_id").alias("basket_id"), F.explode(F.array_distinct(tokens(F.col("text")))).alias("item"))
+    words = tokenize(texts).selectExpr("doc_id AS basket_id", "explode(array_distinct(tokens)) AS item")
     return frequent_itemsets(words, MinSupport(20, Fraction(1, 10)).of(texts.count()))
 
 
@@ -122,4 +123,4 @@ def stream_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "basket_pairs"), "basket_id")
+    return load_table(spark, data_dir, "basket_pairs")

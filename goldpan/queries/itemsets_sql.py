@@ -26,7 +26,8 @@ BASKET_SETS = """
 FREQUENT_ITEMSETS = f"{_FREQUENT} SELECT itemset, size, support FROM frequent"
 
 FREQUENT_ITEMS = f"""{_FREQUENT}
-    SELECT item, count(*) AS support, count(*) / {_N_BASKETS} AS share, row_number() OVER (ORDER BY count(*) DESC, item) AS rank
+    SELECT item, count(*) AS support, count(*) / {_N_BASKETS} AS share,
+        row_number() OVER (ORDER BY count(*) DESC, item) AS rank
     FROM common GROUP BY item"""
 
 FREQUENT_PAIRS = f"""{mined(_PAIRS, "40")},
@@ -49,7 +50,8 @@ _CANDIDATES = """
 ITEMSET_LEVELS = f"""{_FREQUENT}, {_CANDIDATES}
     SELECT CAST(len(itemset) AS INTEGER) AS size, count(*) AS n_candidates, count(support) AS n_frequent,
         CAST(coalesce(sum(support), 0) AS BIGINT) AS total_support
-    FROM (SELECT itemset FROM candidates UNION SELECT [item] FROM members) LEFT JOIN frequent USING (itemset) GROUP BY 1"""
+    FROM (SELECT itemset FROM candidates UNION SELECT [item] FROM members)
+        LEFT JOIN frequent USING (itemset) GROUP BY 1"""
 
 ITEMSET_CANDIDATES = f"""{_FREQUENT}, {_CANDIDATES}
     SELECT itemset, CAST(len(itemset) AS INTEGER) AS size, support, support >= (SELECT s FROM limits) AS is_frequent
@@ -103,7 +105,8 @@ _STATES = f"""
 
 ITEMSET_REFRESH = f"""{mined(_STATES, _THRESHOLD.format("n_baskets"))}
     SELECT itemset, earlier.support AS support_before, later.support AS support_after, change
-    FROM (SELECT itemset, CASE WHEN count(*) = 2 THEN 'stayed' WHEN min(scope) = 'after' THEN 'entered' ELSE 'left' END AS change
+    FROM (SELECT itemset,
+        CASE WHEN count(*) = 2 THEN 'stayed' WHEN min(scope) = 'after' THEN 'entered' ELSE 'left' END AS change
           FROM frequent GROUP BY itemset)
     JOIN {_supports("frequent", "(SELECT * FROM members WHERE scope = 'before')")} earlier USING (itemset)
     JOIN {_supports("frequent", "(SELECT * FROM members WHERE scope = 'after')")} later USING (itemset)"""

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.jobs.predictions import run_predictions
+from goldpan.jobs.predictions import PREDICTORS, run_predictions
 from goldpan.jobs.ratings import SimilarItemLists, store_encoded_ratings
 from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, matrix
 from goldpan.operators.ratings.encoding import id_dictionary
-from goldpan.operators.ratings.evaluation import BANDS, error_histogram, error_summary, rmse
+from goldpan.operators.ratings.evaluation import band_counts, error_histogram, error_summary, join_truth, rmse
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.means import MeanModel, entity_means, global_mean
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
@@ -19,7 +19,9 @@ from goldpan.operators.tabular import stack
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import new_folder
 from goldpan.queries.inputs import feed_ratings, held_out_ratings, rating_files, training_ratings
+from goldpan.sources.readers import read_predictions
 from goldpan.sources.tables import load_table
+from goldpan.sources.writers import write_predictions
 from goldpan.streaming.job import StreamJob
 from goldpan.streaming.ratings import DailyPredictionError, ItemMeans, RatingMatrixUpsert, RatingPredictions
 from goldpan.streaming.replay import replay
@@ -127,7 +129,19 @@ def cf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "baseline": ratings.means.predict(test),
         "global_mean": test.withColumn("prediction", F.lit(ratings.means.global_mean)),
     }
-    return stack("model", {name: error_summary(rows) for name, rows in scored.items()}).drop(*BANDS)
+    return stack("model", {name: error_summary(rows) for name, rows in scored.items()})
+
+
+def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and error bands of the item-based, user-based and factor predictions, as read back from their files."""
+    train, test = training_ratings(spark, data_dir), held_out_ratings(spark, data_dir)
+
+    def errors(model: str) -> DataFrame:
+        write_predictions(PREDICTORS[model](train, test), path := new_folder(spark, "predictions"))
+        scored = join_truth(test, read_predictions(spark, path, multiline=True))
+        return scored.agg(F.count("*").alias("n"), rmse().alias("rmse"), *band_counts())
+
+    return stack("model", dict(zip(PREDICTORS, map_concurrently(spark, errors, PREDICTORS))))
 
 
 def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

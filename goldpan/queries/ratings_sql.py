@@ -11,7 +11,7 @@ _INPUTS = f"""
 
 
 def _similarities(name: str, by: str, via: str, ratings: str = "train") -> str:
-    """``<name>_cells`` (id, via, cell) and ``<name>_sims`` (a, b, n_common, dot, sim), in both orders and with a = b."""
+    """``<name>_cells`` (id, via, cell) and ``<name>_sims`` (a, b, n_common, dot, sim), in both orders and a = b."""
     return f"""
     {name}_cells AS MATERIALIZED (
         SELECT {by} AS id, {via} AS via, avg(rating) - any_value(mean) AS cell
@@ -88,7 +88,8 @@ ENCODED_RATINGS = f"""{_INPUTS}, {_DICTIONARY}
     JOIN dictionary u ON u.side = 'user' AND u.id = user_id JOIN dictionary i ON i.side = 'item' AND i.id = item_id"""
 
 COLD_START_CLASSES = f"""{_INPUTS}
-    SELECT user_id, item_id, u.n IS NOT NULL AS user_known, i.n IS NOT NULL AS item_known, rating IS NOT NULL AS pair_known,
+    SELECT user_id, item_id, u.n IS NOT NULL AS user_known, i.n IS NOT NULL AS item_known,
+        rating IS NOT NULL AS pair_known,
         coalesce(u.n, 0) AS n_user_items, coalesce(i.n, 0) AS n_item_users
     FROM (SELECT DISTINCT user_id, item_id FROM test) LEFT JOIN entries USING (user_id, item_id)
     LEFT JOIN (SELECT user_id, count(*) AS n FROM entries GROUP BY 1) u USING (user_id)
@@ -96,7 +97,8 @@ COLD_START_CLASSES = f"""{_INPUTS}
 
 BASELINE_PREDICTIONS = f"""{_INPUTS}
     SELECT user_id, item_id, rating,
-        CASE WHEN user_id_mean IS NOT NULL AND item_id_mean IS NOT NULL THEN 'both' WHEN user_id_mean IS NOT NULL THEN 'user'
+        CASE WHEN user_id_mean IS NOT NULL AND item_id_mean IS NOT NULL THEN 'both'
+            WHEN user_id_mean IS NOT NULL THEN 'user'
             WHEN item_id_mean IS NOT NULL THEN 'item' ELSE 'neither' END AS basis,
         baseline AS prediction
     FROM {_baseline("test")}"""
@@ -129,7 +131,8 @@ ITEM_CF_RECOMMENDATIONS = f"""{_ITEM_MODEL},
     scored AS (
         SELECT *, mean + shift AS score FROM candidates ANTI JOIN entries USING (user_id, item_id)
         JOIN (SELECT item_id, avg(rating) AS mean FROM train GROUP BY 1) USING (item_id))
-    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank,
+    SELECT user_id,
+        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank,
         item_id, score, n_links
     FROM scored QUALIFY rank <= 10"""
 
@@ -138,7 +141,8 @@ CF_ERROR_HISTOGRAM = f"""{_ITEM_MODEL},
         SELECT n_neighbors IS NOT NULL AS has_neighbors, {_BAND} AS band, count(*) AS n
         FROM {_predicted(*_BY_ITEM)} WHERE prediction IS NOT NULL GROUP BY 1, 2)
     SELECT has_neighbors, CAST(band AS INTEGER) AS band, coalesce(n, 0) AS n
-    FROM (SELECT i < 5 AS has_neighbors, i % 5 AS band FROM range(10) r(i)) LEFT JOIN counted USING (has_neighbors, band)"""
+    FROM (SELECT i < 5 AS has_neighbors, i % 5 AS band FROM range(10) r(i))
+        LEFT JOIN counted USING (has_neighbors, band)"""
 
 _ERRORS = "count(*) AS n, avg(pow(rating - {0}, 2)) AS mse, sqrt(mse) AS rmse"
 

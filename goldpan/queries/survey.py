@@ -53,7 +53,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_question_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question: how many answered it, how varied the answers are, and the most common one."""
-    profile = answer_profile(spread(_responses(spark, data_dir)), SURVEY_FIELDS[1:], missing=NO_ANSWER)
+    profile = answer_profile(_responses(spark, data_dir), SURVEY_FIELDS[1:], missing=NO_ANSWER)
     described = profile.join(load_table(spark, data_dir, "survey_questions"), "column_name", "left")
     return described.select("column_name", "question_text", *profile.columns[1:])
 
@@ -84,5 +84,5 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _survey_file(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "survey-file")
-    write_csv(spread(_responses(spark, data_dir)), path, header=True)
+    write_csv(spread(_responses(spark, data_dir), "respondent"), path, header=True)
     return path

@@ -20,10 +20,12 @@ _STATS = "count(*) AS n, min(amount) AS min_salary, max(amount) AS max_salary, a
 
 SURVEY_COUNT_REPORT = """
     WITH answers AS (
-        SELECT coalesce(country, 'NA') AS country FROM survey_responses WHERE salary IS NULL OR salary NOT IN ('NA', '0'))
+        SELECT coalesce(country, 'NA') AS country FROM survey_responses
+            WHERE salary IS NULL OR salary NOT IN ('NA', '0'))
     SELECT CAST(1 AS BIGINT) AS line_no, NULL AS country, count(*) AS n, 'Total,' || count(*) AS line FROM answers
     UNION ALL
-    SELECT 1 + row_number() OVER (ORDER BY country), country, count(*), '"' || replace(country, '"', '""') || '",' || count(*)
+    SELECT 1 + row_number() OVER (ORDER BY country), country, count(*),
+        '"' || replace(country, '"', '""') || '",' || count(*)
     FROM answers GROUP BY country"""
 
 SURVEY_SALARY_REPORT = f"""{_CLEANED}

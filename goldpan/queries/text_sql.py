@@ -12,17 +12,20 @@ TFIDF_WEIGHTS = f"{_REVIEWS} SELECT * FROM tfidf"
 
 DOCUMENT_KEYWORDS = f"""
     WITH {weighted_terms("documents")}
-    SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term) AS INTEGER) AS rank,
+    SELECT doc_id,
+        CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term) AS INTEGER) AS rank,
         term, weight
     FROM tfidf QUALIFY rank <= 10"""
 
 VOCABULARY_UPSERT = f"""
     WITH winners AS {winning_events("review_feed", "doc_id", "posted_at")},
     corpus AS (
-        SELECT doc_id, text FROM review_texts ANTI JOIN winners USING (doc_id) UNION ALL SELECT doc_id, text FROM winners),
+        SELECT doc_id, text FROM review_texts ANTI JOIN winners USING (doc_id)
+            UNION ALL SELECT doc_id, text FROM winners),
     {weighted_terms("corpus")}
     SELECT term, coalesce(df_before, 0) AS df_before, coalesce(df, 0) AS df, coalesce(n, 0) AS n, idf
-    FROM terms FULL JOIN (SELECT term, count(*) AS df_before FROM ({term_counts("review_texts", "doc_id")}) GROUP BY term)
+    FROM terms
+        FULL JOIN (SELECT term, count(*) AS df_before FROM ({term_counts("review_texts", "doc_id")}) GROUP BY term)
     USING (term)"""
 
 STREAM_DAILY_TOP_TERMS = f"""

@@ -20,10 +20,10 @@ def one_row(spark: SparkSession, **values: Any) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
-def save_table(frame: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` in place of any earlier table at ``path`` and return the written table."""
     replacing(frame, path).parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def save_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:

@@ -40,11 +40,11 @@ class FrequentPairs(StreamJob):
     def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of(rows.select("basket_id").distinct())
         earlier = self.store.read("memberships", matching=touched)
-        fresh, continued, n_before = concurrently(
-            self.spark,
-            [lambda: materialize(rows.subtract(earlier)), earlier.select("basket_id").distinct().count, self._n_baskets],
+        continued = earlier.select("basket_id").distinct()
+        fresh, n_continued, n_before = concurrently(
+            self.spark, [lambda: materialize(rows.subtract(earlier)), continued.count, self._n_baskets]
         )
-        n_new = touched.rows - continued
+        n_new = touched.rows - n_continued
         items = fresh.groupBy("item").agg(F.count("*").alias("support"))
         tracked = self._tracked(items, self.min_support.of(n_before + n_new))
         return {
@@ -79,4 +79,5 @@ class FrequentPairs(StreamJob):
             "basket_id AS group", "item AS member", "1D AS value", "is_fresh OR is_new AS in_focus"
         )
         incidence = Incidence.of(materialize(cells))
-        return summed(incidence.products(incidence.cells)).selectExpr("a AS item_a", "b AS item_b", "n_common AS support")
+        pairs = summed(incidence.products(incidence.cells))
+        return pairs.selectExpr("a AS item_a", "b AS item_b", "n_common AS support")

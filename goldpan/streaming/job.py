@@ -7,9 +7,8 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from goldpan.plans.workspace import new_folder
+from goldpan.plans.workspace import materialize
 from goldpan.sources.store import Store, Table
-from goldpan.sources.tables import save_table
 
 
 class StreamJob(ABC):
@@ -56,5 +55,7 @@ class StreamJob(ABC):
         """The job's answer over everything applied so far."""
 
     def _on_micro_batch(self, rows: DataFrame, number: int) -> None:
-        # Spooling runs the stateful plan exactly once, and hands the rows to a session with adaptive execution.
-        self.apply(save_table(rows, new_folder(self.spark, "micro-batch"), self.spark), number + 1)
+        # A stateful plan must run exactly once, even for a batch that is skipped. Its session has adaptive execution
+        # turned off, so the union hands the rows over to the job's own.
+        rows = self.spark.range(0).select().unionByName(materialize(rows), allowMissingColumns=True)
+        self.apply(rows, number + 1)

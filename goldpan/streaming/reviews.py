@@ -156,7 +156,7 @@ class OnlineKMeans(StreamJob):
         for number in numbers:
             day = reader.parquet(f"{by_day}/number={number}")
             yield number, self.changes(yesterday.assign(day).withColumnRenamed("doc_id", "event_id"))
-            so_far = yesterday = so_far.pooled_with(yesterday.step(day, day.rdd.getNumPartitions()).centroids)
+            so_far = yesterday = so_far.pooled_with(yesterday.step(day).centroids)
 
     def _vectorizer(self, rows: DataFrame) -> Vectorizer:
         """Dimensions for the terms of the centres and of this batch."""

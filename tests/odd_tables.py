@@ -19,6 +19,7 @@ SALARIES = [
     *("NaN", "Infinity", "70f", "52 000", "0x10", "1e999", "9" * 100, "٣", "\t7", "-1e12", "60000", "85000.125"),
 ]
 RATING_TEXTS = [None, "", "five", "0", "5.5", "4.", ".5", "+4", " 4", "4\n", "4e0", "NaN", "4,5", "04", "4.50"]
+WATCHED = [None, [], [None], ["b", "a", "a"], ["a", "b"], ["a", "gone"], AWKWARD[:3]]
 
 
 def write_tables(folder: Path) -> None:
@@ -31,7 +32,7 @@ def write_tables(folder: Path) -> None:
         "ratings_test": _raw_ratings(rng, seed=2),
         "rating_feed": _feed(rng, _raw_ratings(rng, seed=3)),
         "basket_pairs": _basket_pairs(rng),
-        "watched_itemsets": list(enumerate([None, [], [None], ["b", "a", "a"], ["a", "b"], ["a", "gone"], AWKWARD[:3]])),
+        "watched_itemsets": list(enumerate(WATCHED)),
         "review_texts": texts,
         "review_feed": _feed(rng, [(rng.randrange(40), text) for _, text in topical_texts(2)] + [(2, "unseen tea0")]),
         "documents": texts,
@@ -87,12 +88,12 @@ def _uploads():
     header, answers = ",".join(SURVEY_FIELDS), ["1", '"a, ""b"""', "", "NA", *["x"] * 125]
     broken = ["", "a", '"open,b,3', 'a"b,c,3', '"a"b,c,3', ' "a",b,3', "a;b;3"]
     files = {
-        ("survey", "good"): [header, ",".join(answers), header, ",".join(answers[1:]), ",".join([*answers, ""]), *broken],
+        ("survey", "good"): [header, *map(",".join, [answers, answers[1:], [*answers, ""]]), header, *broken],
         ("survey", "quoted"): [",".join(f'"{name}"' for name in SURVEY_FIELDS), header, "," * 128],
         ("survey", "renamed"): [header.replace(",country,", ",Country,"), header],
         ("survey", "broken"): ['"', header],
-        ("ratings", "plain"): ["u,i,r", "a,b,4", "u,i,r", '"a,1", b,"4.0",x', ",b,3", 'a,"",9', "a,b,", "a,b,6", *broken],
-        ("ratings", "headless"): ["a,b,4", "a,b,4", "a,c,4", "u,i,r"],
+        ("ratings", "plain"): ["u,i,r", "a,b,4", "u,i,r", '"a,1", b,"4.0",x', ",b,3", 'a,"",9', *broken],
+        ("ratings", "headless"): ["a,b,4", "a,b,4", "a,c,4", "u,i,r", "a,b,", "a,b,6"],
         ("baskets", "\U0001f600"): ["n,a", '"n","a",extra', "n, a", "n,", 'n,a,"', *broken],
         ("baskets", "￮"): ["n,a", "100,a", "n,null", *(f"{n},{item}" for n in range(240, 280) for item in "az")],
         ("reviews", "b"): ["", " ", 'one\xa0two "three",\x0bfour', "same", "same"],

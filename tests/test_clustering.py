@@ -1,5 +1,7 @@
 """K-means against NumPy, with the centres as a matrix and as a table."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -13,7 +15,7 @@ from goldpan.queries.clustering import bisecting_kmeans_report, fitted_kmeans_re
 from goldpan.sources.schemas import CORPUS
 from goldpan.sources.tables import load_table
 from tests import brute_force
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, plan_of, settings, table
 
 ROWS = brute_force.topical_texts(1)
 IDS, TEXTS = map(list, zip(*ROWS))
@@ -21,7 +23,7 @@ IDS, TEXTS = map(list, zip(*ROWS))
 
 @pytest.fixture(params=[DenseCentroids, JoinedCentroids])
 def form(request, spark):
-    with settings(spark, {BROADCAST_BYTES: 0} if request.param is JoinedCentroids else {}):
+    with settings(spark, {BROADCAST_BYTES: 250} if request.param is JoinedCentroids else {}):
         yield request.param
 
 
@@ -62,6 +64,16 @@ def test_lloyd_with_equal_and_zero_seeds(spark, form, feature):
     assert not vectors.frame.is_cached
 
 
+def test_only_the_long_tail_of_a_large_vocabulary_is_shuffled(spark):
+    rows = [(doc_id, f"{text} " + " ".join(f"rare{doc_id}.{n}" for n in range(8))) for doc_id, text in ROWS]
+    vectors = vectors_of(spark, [*rows, (999, None)], WORD_COUNTS)
+    expected = assignments(kmeans.kmeans_lloyd(vectors, 3, 20), vectors)
+    with settings(spark, {BROADCAST_BYTES: 8000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = assignments(kmeans.kmeans_lloyd(vectors, 3, 20), vectors)
+        assert re.search(r"BroadcastHashJoin \[dim.*LeftAnti", plan_of(joined))
+        assert_rows(joined, expected)
+
+
 def test_a_stopped_run_resumes_with_the_same_trace(spark, form, tmp_path):
     dense, vectors = brute_force.dense_vectors(TEXTS, WORD_COUNTS), vectors_of(spark, ROWS, WORD_COUNTS)
     _, trace = brute_force.lloyd(dense, dense[brute_force.seed_order(IDS)[:6]], iterations=7)

@@ -140,7 +140,8 @@ def test_cluster_report_is_valid_json(file, out, job, letter, name):
     assert list(report) == ["algorithm", "WSSE", "clusters"] and report["algorithm"] == name
     assert [list(cluster) for cluster in report["clusters"]] == [["id", "size", "error", "terms"]] * 2
     assert [cluster["id"] for cluster in report["clusters"]] == [1, 2]
-    assert sorted((c["size"], c["terms"]) for c in report["clusters"]) == [(2, ["tea", '"milk"']), (3, ["fish", "rice\\"])]
+    described = sorted((cluster["size"], cluster["terms"]) for cluster in report["clusters"])
+    assert described == [(2, ["tea", '"milk"']), (3, ["fish", "rice\\"])]
     assert report["WSSE"] == pytest.approx(sum(cluster["error"] for cluster in report["clusters"]))
 
 

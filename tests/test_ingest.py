@@ -34,8 +34,8 @@ def test_survey_lines_are_stored_whole_or_quarantined(spark, tmp_path):
     loader = SurveyLoader(spark, str(tmp_path))
     assert loader.load(lines) == LoadSummary(records=0, quarantined=0)
     assert_rows(loader.records(), [("good", 2, *values, 129)])
-    rejected = [("good", 1, header, "header"), ("good", 3, "cut,short", "malformed"), ("bad", 1, "no header", "bad_file")]
-    assert_rows(loader.quarantine(), rejected)
+    rejected = [("good", 1, header, "header"), ("good", 3, "cut,short", "malformed")]
+    assert_rows(loader.quarantine(), [*rejected, ("bad", 1, "no header", "bad_file")])
 
 
 def test_basket_pairs_stay_distinct_across_loads(spark, tmp_path, any_limits):

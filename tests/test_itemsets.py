@@ -63,13 +63,14 @@ def test_too_many_local_candidates_hand_over_without_loss(pairs, monkeypatch):
 
 @pytest.mark.parametrize("method", METHODS)
 def test_groups_have_their_own_thresholds(spark, method):
-    rows = [("small" if basket.endswith("7") else "large", basket, item) for basket, item in PAIRS if basket is not None]
+    rows = [("small" if str(basket).endswith("7") else "large", basket, item) for basket, item in PAIRS]
     threshold, expected = MinSupport(5, Fraction(1, 5)), []
     for group, members in brute_force.grouped((row[0], row[1:]) for row in rows).items():
         baskets = brute_force.baskets_of(members)
         found = brute_force.frequent_itemsets(baskets, threshold.of(len(baskets)))
         expected += [(group, *row, len(baskets)) for row in found]
-    assert_rows(Miner(table(spark, rows, f"shop string, {BASKET_FILE}"), threshold, ["shop"]).itemsets(method), expected)
+    miner = Miner(table(spark, rows, f"shop string, {BASKET_FILE}"), threshold, by=["shop"])
+    assert_rows(miner.itemsets(method), expected)
 
 
 def test_a_basket_with_a_third_of_the_rows_is_not_paired_up(spark):
@@ -119,7 +120,7 @@ def test_sampled_itemsets_are_close(many_pairs):
     threshold = 3000
     exact = {tuple(row.itemset): row.support for row in frequent_itemsets(many_pairs, threshold * 3 // 4).collect()}
     found = {tuple(row[0]): row[2] for row in estimate_frequent_itemsets(many_pairs, MinSupport(threshold)).collect()}
-    assert {itemset for itemset, support in exact.items() if support >= 1.25 * threshold} <= found.keys() <= exact.keys()
+    assert {itemset for itemset, n in exact.items() if n >= 1.25 * threshold} <= found.keys() <= exact.keys()
     errors = sorted(abs(estimate / exact[itemset] - 1) for itemset, estimate in found.items())
     assert 0 < errors[-1] <= 0.25 and errors[len(errors) * 9 // 10] <= 0.1
 

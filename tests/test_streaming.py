@@ -177,5 +177,6 @@ def test_continued_training_follows_the_feed(spark, path, run_with_crashes):
 
     silent = {row.user_id for row in matrix} - {row[0] for row in ratings}
     held_out = table(spark, [(u, *row) for u in silent for row in [("i5", 1.0), ("fresh", 5.0)]], brute_force.RATINGS)
-    before, after = (m.predict(held_out).selectExpr("avg(abs(rating - prediction))").first()[0] for m in (stale, job.model()))
+    error = "avg(abs(rating - prediction))"
+    before, after = (model.predict(held_out).selectExpr(error).first()[0] for model in (stale, job.model()))
     assert after < 0.7 * before

@@ -12,6 +12,7 @@ from goldpan.jobs.predictions import PREDICTORS, run_evaluation, run_predictions
 from goldpan.jobs.survey import run_count_report, run_partition_report, run_salary_report
 from goldpan.operators.itemsets.mining import METHODS
 from goldpan.operators.text import TFIDF, WORD_COUNTS
+from goldpan.queries.catalog import ANALYSES, run_analysis
 from goldpan.session import get_session
 
 # A job's parameters after the session become its arguments; those with a default become options.
@@ -25,6 +26,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "kmeans": run_kmeans_report,
     "cluster": run_fitted_report,
     "ingest": run_ingest,
+    "analyze": run_analysis,
 }
 
 # The jobs whose result is a short summary worth printing.
@@ -32,6 +34,7 @@ PRINTED = {"predict", "evaluate", "ingest"}
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "algorithm": {"choices": list(ALGORITHMS), "help": "k-means or bisecting k-means"},
+    "analysis": {"choices": list(ANALYSES), "metavar": "analysis", "help": "one of: %(choices)s"},
     "dataset": {"choices": list(LOADERS)},
     "feature": {"choices": [WORD_COUNTS, TFIDF], "help": "word counts or TF-IDF"},
     "iterations": {"type": int},

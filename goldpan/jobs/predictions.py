@@ -15,7 +15,6 @@ from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.validation import row_class, valid_ratings
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import measure
-from goldpan.sources.filesystem import Location
 from goldpan.sources.readers import read_predictions, read_ratings
 from goldpan.sources.writers import write_predictions
 
@@ -64,7 +63,7 @@ def run_predictions(
 ) -> PredictionRun:
     """Fit a model, write a prediction for every valid test row, and report the error.
 
-    The report is also kept with the predictions, as ``_report.txt``.
+    The report is also kept with the predictions, as ``_summary.txt``.
     """
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
@@ -72,8 +71,7 @@ def run_predictions(
         spark, lambda path: _validated(read_ratings(spark, path, multiline)), [train_path, test_path]
     )
     run = PredictionRun.of(PREDICTORS[model](train, test), training=rejected_train, test=rejected_test)
-    write_predictions(run.scored, output_path)
-    Location(spark, f"{output_path}/_report.txt").create(f"{run}\n")
+    write_predictions(run.scored, output_path, summary=f"{run}\n")
     return run
 
 

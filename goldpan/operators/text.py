@@ -53,11 +53,15 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     return number_rows(term_statistics(documents), ["term"], "term_id").select("term", "term_id", "n", "df", "idf")
 
 
+def document_frequency(documents: DataFrame) -> DataFrame:
+    """``term, df``: the documents that hold each term. Cheaper than the full statistics."""
+    terms = tokenize(documents).select(F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("df"))
+
+
 def idf_table(documents: DataFrame) -> Lookup:
-    """``term, df, idf``, which is cheaper than the full statistics."""
-    terms = documents.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
-    terms = terms.groupBy("term").agg(F.count("*").alias("df"))
-    return Lookup.of(terms.select("*", inverse_document_frequency(documents.count())), matches="df")
+    """``term, df, idf``."""
+    return Lookup.of(document_frequency(documents).select("*", inverse_document_frequency(documents.count())), "df")
 
 
 def tfidf(documents: DataFrame, idf: Lookup) -> DataFrame:

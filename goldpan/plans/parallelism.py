@@ -11,7 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from goldpan.plans.limits import TASK_ROWS
-from goldpan.sources.filesystem import Location
 
 Input = TypeVar("Input")
 Result = TypeVar("Result")
@@ -29,14 +28,10 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition a file scan that is too small to occupy every core. Larger inputs are not shuffled."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
-    if not 0 < len(files) < cores:
-        return frame
-    if sum(Location.from_uri(spark, file).size() for file in files) >= cores * ROW_GROUP_BYTES:
-        return frame
-    return frame.repartition(cores, *keys)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    # Asked of the JVM object, because the Python method would copy the name of every file.
+    files, size = len(frame._jdf.inputFiles()), frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return frame.repartition(cores, *keys) if 0 < files < cores and size < cores * ROW_GROUP_BYTES else frame
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

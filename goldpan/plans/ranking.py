@@ -1,9 +1,8 @@
 """Ranks and row numbers that never put a whole table, or a whole hot group, through one task."""
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,15 +50,12 @@ def number_rows(
     """
     coded = materialize(with_ordered_codes(frame, [*by, *order], "_code").withColumn("_part", F.spark_partition_id()))
     parts = sorted(coded.groupBy("_part").agg(F.min("_code").alias("lowest"), F.count("*").alias("n")).collect())
-    starts = accumulate((part.n for part in parts), initial=start)
-    shifts = pa.table(
-        {
-            "_part": pa.array([part["_part"] for part in parts], pa.int32()),
-            "_shift": pa.array([first - part.lowest for part, first in zip(parts, starts)], pa.int64()),
-        }
-    )
-    numbered = coded.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_part")
-    numbered = numbered.withColumn(name, F.expr("_code + _shift"))
+    shifts, first = [0] * (parts[-1]["_part"] + 1 if parts else 0), start
+    for part, lowest, n in parts:
+        shifts[part], first = first - lowest, first + n
+    # As one JSON literal, because a list literal is sent to the JVM number by number.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
+    numbered = coded.withColumn(name, F.col("_code") + shift)
     if by:
         groups = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
         numbered = Lookup.of(groups, matches="_size").attach_to(numbered, by)

@@ -1,7 +1,5 @@
 """Folder listings and marker files on whichever Hadoop file system a path names."""
 
-from typing import Self
-
 from pyspark.sql import SparkSession
 
 
@@ -12,17 +10,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> Self:
-        """The location of a percent-encoded URI, such as ``DataFrame.inputFiles`` returns."""
-        return cls(spark, spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString())
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """The entries of a folder, the own name of a file, or nothing for a missing path."""
         if not self.exists():

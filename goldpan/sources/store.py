@@ -1,22 +1,21 @@
 """Parquet tables that incremental jobs update one numbered batch at a time.
 
-A batch writes only its own changes, to ``<table>/batch-<number>``, and counts once its marker is in ``_commits``.
-So its tables change together or not at all, an interrupted batch is simply written again, and a repeated one is
-skipped. Readers combine the batches; now and then they are folded into a snapshot so that reading stays cheap.
+A batch writes only its own changes, to a new folder under each table, and counts once a marker in ``_commits`` names
+that folder. So its tables change together or not at all, an interrupted batch is simply written again, and a
+repeated one is skipped. Readers combine the batches; now and then they are folded into a snapshot to keep that cheap.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.sources.filesystem import Location
-from goldpan.sources.writers import replacing
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -65,7 +64,7 @@ Table = Appended | Replaced | Keyed
 
 
 class Store:
-    """A folder of tables with one writer at a time. Nothing in it is ever deleted."""
+    """A folder of tables with one writer at a time. Nothing in it is ever overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
         self.spark = spark
@@ -74,7 +73,7 @@ class Store:
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
-        return self._finished("batch")
+        return list(self._folders("batch"))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -99,35 +98,36 @@ class Store:
         ``matching`` holds key values. Other rows are dropped at the scan, before the batches are combined.
         """
         table = self.tables[name]
-        batches = [batch for batch in self.batches() if as_of is None or batch <= as_of]
-        folders = [f"batch-{batch}" for batch in batches]
-        if isinstance(table, Replaced):
-            folders = folders[-1:]
-        elif isinstance(table, Keyed):
-            snapshot = max(set(self._finished("snapshot")) & set(batches), default=None)
-            if snapshot is not None:
-                folders[: batches.index(snapshot) + 1] = [f"snapshot-{snapshot}"]
-        rows = self._scan(name, folders)
+        paths = [f"{self.path}/{name}/{folder}" for folder in self._current_folders(table, as_of)]
+        rows = self.spark.read.schema(f"{table.schema}, batch bigint").parquet(*paths)
         columns = rows.drop("batch").columns
         if matching is not None:
             rows = matching.attach_to(rows, matching.frame.columns, "semi")
-        if len(folders) > 1 and isinstance(table, Keyed):
+        if len(paths) > 1 and isinstance(table, Keyed):
             rows = table.fold(rows)
         return rows.select(*columns)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.tables[name].schema}, batch bigint")
-        return reader.parquet(*(f"{self.path}/{name}/{folder}" for folder in folders))
+    def _current_folders(self, table: Table, as_of: int | None) -> list[str]:
+        batches = self._folders("batch", as_of)
+        if isinstance(table, Replaced):
+            return list(batches.values())[-1:]
+        if isinstance(table, Keyed) and (snapshots := self._folders("snapshot", as_of)):
+            latest = max(snapshots)
+            return [snapshots[latest], *(folder for batch, folder in batches.items() if batch > latest)]
+        return list(batches.values())
+
+    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
+        """The committed folders of one kind, in order, by their batch number."""
+        markers = Location(self.spark, f"{self.path}/_commits/{kind}").names()
+        numbered = sorted((int(folder.split("-")[1]), folder) for folder in markers if folder.startswith(kind))
+        return {batch: folder for batch, folder in numbered if as_of is None or batch <= as_of}
 
     def _write(self, frames: Mapping[str, DataFrame], kind: str, batch: int) -> None:
-        writes = []
-        for name, frame in frames.items():
-            path = f"{self.path}/{name}/{kind}-{batch}"
-            rows = frame.to(StructType.fromDDL(self.tables[name].schema)).withColumn("batch", F.expr(f"{batch}L"))
-            writes.append(partial(replacing(rows, path).parquet, path))
-        concurrently(self.spark, writes)
-        Location(self.spark, f"{self.path}/_commits/{kind}/{batch}").create()
-
-    def _finished(self, kind: str) -> list[int]:
-        markers = Location(self.spark, f"{self.path}/_commits/{kind}").names()
-        return sorted(int(name) for name in markers if name.isdigit())
+        folder = f"{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+
+        def write(name: str) -> None:
+            rows = frames[name].to(StructType.fromDDL(self.tables[name].schema))
+            rows.selectExpr("*", f"{batch}L AS batch").write.parquet(f"{self.path}/{name}/{folder}")
+
+        map_concurrently(self.spark, write, frames)
+        Location(self.spark, f"{self.path}/_commits/{kind}/{folder}").create()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.sources.schemas import TABLES
-from goldpan.sources.writers import replacing
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,8 +20,8 @@ def one_row(spark: SparkSession, **values: Any) -> DataFrame:
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` in place of any earlier table at ``path`` and return the written table."""
-    replacing(frame, path).parquet(path)
+    """Write ``frame`` to a new path and return the written table."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1,8 +1,12 @@
 """Writers for the reports, and for the four input formats.
 
-Every output is a folder of part files which, taken in name order, make up the text.
+Every output is a folder of part files which, taken in name order, make up the text. A report replaces an earlier
+report at its path, and nothing else.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -11,21 +15,17 @@ from goldpan.functions.parsing import csv_quoted
 from goldpan.plans.limits import TASK_ROWS
 from goldpan.sources.filesystem import Location
 
-# What a job leaves in an output folder, finished or interrupted.
-_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_report.txt")
-
+# Marks a folder as a report, and holds the job's summary if it has one.
+SUMMARY_FILE = "_summary.txt"
 
-def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, and refuses a path that holds anything else."""
-    foreign = [name for name in Location(frame.sparkSession, path).names() if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output and was left alone: found {foreign[0]}")
-    return frame.write.mode("overwrite")
+# The readers read this back unchanged: inner quotes are doubled, spaces stay, and empty text differs from null.
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_count_report(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column in ``line_no`` order."""
-    replacing(lines.orderBy("line_no").select("line"), path).text(path)
+    with _report(lines.orderBy("line_no").select("line"), path) as writer:
+        writer.text(path)
 
 
 def write_stats_report(stats: DataFrame, path: str) -> None:
@@ -35,18 +35,22 @@ def write_stats_report(stats: DataFrame, path: str) -> None:
     """
     key, n, low, high, mean = map(F.col, stats.columns)
     line = F.format_string("%s,%d,%d,%d,%.2f", csv_quoted(key), n, saturated_int(low), saturated_int(high), mean)
-    replacing(stats.orderBy(key).select(line), path).text(path)
+    with _report(stats.orderBy(key).select(line), path) as writer:
+        writer.text(path)
 
 
 def write_partition_report(layouts: DataFrame, path: str) -> None:
     """Write each layout's label and its rows per partition, 'standard' first."""
     line = F.concat_ws(",", "layout", F.col("partition_rows").cast("array<string>"))
-    replacing(layouts.orderBy(F.col("layout") != "standard").select(line), path).text(path)
+    with _report(layouts.orderBy(F.col("layout") != "standard").select(line), path) as writer:
+        writer.text(path)
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
+def write_predictions(predictions: DataFrame, path: str, summary: str = "") -> None:
     """Write headerless ``user,item,prediction`` lines sorted by user, then item."""
-    write_csv(predictions.select("user_id", "item_id", "prediction").orderBy("user_id", "item_id"), path, header=False)
+    lines = predictions.select("user_id", "item_id", "prediction").orderBy("user_id", "item_id")
+    with _report(lines, path, summary) as writer:
+        writer.csv(path, **_CSV_OPTIONS)
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
@@ -56,14 +60,15 @@ def write_itemsets(itemsets: DataFrame, path: str) -> None:
     longest_line = itemsets.agg(F.max("position")).first()[0] or 0
     if longest_line <= TASK_ROWS.of(spark):
         in_order = F.sort_array(F.collect_list(F.struct("position", opened.alias("text"))))
-        lines = itemsets.groupBy("size").agg(F.concat(F.array_join(in_order["text"], "), "), F.lit(")")).alias("line"))
-        replacing(lines.orderBy("size").select("line"), path).text(path, lineSep="\n\n")
+        lines = itemsets.groupBy("size").agg(F.array_join(in_order["text"], "), ").alias("line"))
+        with _report(lines.orderBy("size").select("line"), path) as writer:
+            writer.text(path, lineSep=")\n\n")
     else:
         # A line too long for one task is written set by set, with the closing bracket as the record terminator.
         separator = F.when(F.col("position") > 1, ", ").when(F.col("size") > 1, "\n\n").otherwise("")
-        pieces = itemsets.orderBy("size", "position").select(F.concat(separator, opened))
-        replacing(pieces, path).text(path, lineSep=")")
-        Location(spark, f"{path}/part-last.txt").create("\n\n")
+        with _report(itemsets.orderBy("size", "position").select(F.concat(separator, opened)), path) as writer:
+            writer.text(path, lineSep=")")
+            Location(spark, f"{path}/part-last.txt").create("\n\n")
 
 
 def write_cluster_report(clusters: DataFrame, algorithm: str, path: str) -> None:
@@ -74,17 +79,27 @@ def write_cluster_report(clusters: DataFrame, algorithm: str, path: str) -> None
         F.coalesce(F.sum("error"), F.lit(0.0)).alias("WSSE"),
         F.sort_array(F.collect_list(cluster)).alias("clusters"),
     )
-    replacing(report, path).json(path)
+    with _report(report, path) as writer:
+        writer.json(path)
 
 
 def write_csv(frame: DataFrame, path: str, header: bool) -> None:
-    """Write CSV that the readers read back unchanged: spaces stay, and empty text differs from null."""
-    replacing(frame, path).csv(
-        path, header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Export survey responses, ratings or basket pairs to a new path."""
+    frame.write.csv(path, header=header, **_CSV_OPTIONS)
 
 
 def write_corpus(documents: DataFrame, path: str) -> None:
-    """Write one numbered line per document: id, tab, text. Line breaks become spaces, which changes no token."""
+    """Export one numbered line per document: id, tab, text. Line breaks become spaces, which changes no token."""
     line = F.concat_ws("\t", F.col("doc_id").cast("string"), F.regexp_replace("text", r"[\r\n]", " "))
-    replacing(documents.select(line), path).text(path)
+    documents.select(line).write.text(path)
+
+
+@contextmanager
+def _report(frame: DataFrame, path: str, summary: str = "") -> Iterator[DataFrameWriter]:
+    """A writer that may replace an earlier report. Any other content is refused, so a mistyped path loses nothing."""
+    spark = frame.sparkSession
+    found = set(Location(spark, path).names()) - {"_temporary"}
+    if found and {name for name in found if not name.startswith("part-")} - {"_SUCCESS"} != {SUMMARY_FILE}:
+        raise FileExistsError(f"{path} holds something other than an earlier report and was left alone")
+    yield frame.write.mode("overwrite")
+    Location(spark, f"{path}/{SUMMARY_FILE}").create(summary)

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "3g",
+            # Many tiny jobs: quick compilation pays, thorough optimization does not.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

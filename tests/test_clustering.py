@@ -111,8 +111,9 @@ def test_fitted_clusters_of_the_sample_table(spark, data_dir, query):
 
 
 def test_every_tree_node_describes_the_documents_below_it(spark, tmp_path):
-    nodes = store_topic_tree(table(spark, ROWS, CORPUS), leaves=5, iterations=10, output_path=str(tmp_path))
-    leaf_of, dense = dict(spark.read.parquet(str(tmp_path)).collect()), brute_force.dense_vectors(TEXTS, TFIDF)
+    output = str(tmp_path / "leaves")
+    nodes = store_topic_tree(table(spark, ROWS, CORPUS), leaves=5, iterations=10, output_path=output)
+    leaf_of, dense = dict(spark.read.parquet(output).collect()), brute_force.dense_vectors(TEXTS, TFIDF)
     leaves = set(leaf_of.values())
     paths = {leaf[:depth] for leaf in leaves for depth in range(1, len(leaf) + 1)}
     assert len(leaves) == 5 and all({path + "0", path + "1"} <= paths for path in paths - leaves)

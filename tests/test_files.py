@@ -88,11 +88,20 @@ def test_partition_report(spark, survey_file, out):
     assert sum(map(int, as_read)) == sum(map(int, hashed)) == 8
 
 
-def test_a_path_with_other_content_is_not_replaced(spark, survey_file, tmp_path):
-    for path in (survey_file, str(tmp_path)):
+def test_only_a_report_is_ever_replaced(spark, survey_file, out, file, tmp_path):
+    spark.range(3).write.csv(other_output := str(tmp_path / "other"))
+    main(["survey-salaries", survey_file, out])
+    file("out/notes.txt", ["added by hand"])
+    before = sorted(tmp_path.rglob("*"))
+    for path in (survey_file, str(tmp_path), other_output, out):
         with pytest.raises(FileExistsError):
             main(["survey-salaries", survey_file, path])
-    assert (tmp_path / "survey.csv").is_file()
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_an_analysis_runs_by_name(spark, data_dir, out):
+    main(["analyze", "rating_split_audit", data_dir, out])
+    assert_rows(spark.read.parquet(out).select("split"), [("train",), ("test",)])
 
 
 @pytest.mark.parametrize(
@@ -157,8 +166,8 @@ def test_csv_keeps_every_value(spark, out):
     assert_rows(readers.read_basket_pairs(spark, out, multiline=True), pairs)
 
     ratings = [(*pair, "4") for pair in pairs]
-    writers.write_csv(table(spark, ratings, RATING_FILE), out, header=True)
-    assert_rows(readers.read_ratings(spark, out, multiline=True), ratings)
+    writers.write_csv(table(spark, ratings, RATING_FILE), f"{out}-ratings", header=True)
+    assert_rows(readers.read_ratings(spark, f"{out}-ratings", multiline=True), ratings)
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, file, tmp_path):

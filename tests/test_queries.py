@@ -1,23 +1,21 @@
 """Every analysis whose result SQL can state is compared with that SQL, on the sample tables and on awkward ones."""
 
-import inspect
 import re
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from goldpan.queries.catalog import ANALYSES
 from tests.odd_tables import write_tables
 from tests.support import assert_same_table, connect, plan_of
 
-FAMILIES = ["survey", "intake", "ratings", "itemsets", "text", "clustering"]
-
 
 def stated_queries():
-    for family in FAMILIES:
-        queries, statements = (import_module(f"goldpan.queries.{family}{suffix}") for suffix in ("", "_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()) and name[0] != "_":
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in ANALYSES.items():
+        statements = f"{query.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])

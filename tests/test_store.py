@@ -39,7 +39,7 @@ def test_batches_combine_by_the_kind_of_table(store, monkeypatch, batches_per_sn
     assert_rows(store.read("sums"), [("a", 11), ("b", 20), (None, 102)])
     assert_rows(store.read("sums", as_of=2), [("a", 1), (None, 2)])
     assert_rows(store.read("latest", matching=Lookup.of(table(store.spark, [("a",)], "key string"))), [("a", 10)])
-    assert any("/snapshot-9/" in file for file in store.read("sums").inputFiles()) == (batches_per_snapshot == 2)
+    assert any("/snapshot-9-" in file for file in store.read("sums").inputFiles()) == (batches_per_snapshot == 2)
 
 
 def test_a_repeated_batch_is_skipped_and_an_earlier_one_refused(store):

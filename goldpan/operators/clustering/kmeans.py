@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from itertools import repeat
 from typing import Self
 
@@ -23,7 +23,7 @@ from goldpan.operators.clustering.centroids import (
     fits_dense,
     update_centroids,
 )
-from goldpan.plans.parallelism import concurrently, partitions_for
+from goldpan.plans.parallelism import map_concurrently, partitions_for
 from goldpan.plans.workspace import measure
 
 DEFAULT_SEED = 42
@@ -129,23 +129,24 @@ def kmeans_parallel(vectors: Vectors, k: int, iterations: int, seed: int = DEFAU
 def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> dict[str, Vectors]:
     """Split clusters in two by k-means until there are ``k`` or none splits, and return the members of each leaf.
 
-    A leaf's path is 'r' for the root, then '0' or '1' for each split. All leaves are split at the same time, the
-    largest first where that would give too many.
+    A leaf's path is 'r' for the root, then '0' or '1' for each split. The leaf with the largest error is split
+    next, at the same time as any whose error is over half of that.
     """
     _check_counts(k, iterations)
-    leaves, indivisible = {"r": vectors}, set()
-    while len(leaves) < k:
-        divisible = [path for path, leaf in leaves.items() if leaf.rows > 1 and path not in indivisible]
-        chosen = sorted(divisible, key=lambda path: (-leaves[path].rows, path))[: k - len(leaves)]
-        if not chosen:
-            break
-        splits = [partial(_halves, leaves[path], iterations, seed) for path in chosen]
-        for path, halves in zip(chosen, concurrently(vectors.frame.sparkSession, splits)):
-            if all(half.rows for half in halves):
-                del leaves[path]
-                leaves[path + "0"], leaves[path + "1"] = halves
-            else:
-                indivisible.add(path)
+    leaves = {"r": vectors}
+    # The errors of the leaves that may still split. The root has no rival, so its own does not matter.
+    errors = {"r": 1.0} if vectors.rows else {}
+    while errors and len(leaves) < k:
+        worst = sorted(errors, key=lambda path: (-round(errors[path], 9), path))[: k - len(leaves)]
+        chosen = [path for path in worst if errors[path] > errors[worst[0]] / 2]
+        split = map_concurrently(vectors.frame.sparkSession, lambda at: _halves(leaves[at], iterations, seed), chosen)
+        for path, halves in zip(chosen, split):
+            del errors[path]
+            for side, (half, error) in enumerate(halves):
+                leaves.pop(path, None)
+                leaves[f"{path}{side}"] = half
+                if error > 0:
+                    errors[f"{path}{side}"] = error
     return dict(sorted(leaves.items()))
 
 
@@ -163,17 +164,23 @@ def kmeans_bisecting(vectors: Vectors, k: int, iterations: int, seed: int = DEFA
     return update_centroids(leaf_members(bisect(vectors, k, iterations, seed)), vectors.dimension)
 
 
-def _halves(vectors: Vectors, iterations: int, seed: int) -> list[Vectors]:
-    assigned = kmeans_parallel(vectors, 2, iterations, seed).assign(vectors.frame)
-    assigned, sizes = measure(assigned, **{side: F.expr(f"count_if(cluster_id = {side})") for side in "12"})
-
-    def half(side: str) -> Vectors:
+def _halves(vectors: Vectors, iterations: int, seed: int) -> list[tuple[Vectors, float]]:
+    """Both parts of a split with their errors, or nothing if the vectors do not split."""
+    totals = {}
+    for side in (1, 2):
+        totals[f"rows_{side}"] = F.expr(f"count_if(cluster_id = {side})")
+        totals[f"error_{side}"] = F.expr(f"sum(if(cluster_id = {side}, sq_dist, 0D))")
+    assigned, totals = measure(kmeans_parallel(vectors, 2, iterations, seed).assign(vectors.frame), **totals)
+    halves = []
+    for side in (1, 2):
+        rows, error = totals[f"rows_{side}"], totals[f"error_{side}"]
+        if not rows:
+            return []
         # At least two partitions, because Spark runs a union of single partitions as one task.
-        partitions = max(2, math.ceil(vectors.partitions * sizes[side] / vectors.rows))
-        members = assigned.where(f"cluster_id = {side}").select(vectors.frame.columns)
-        return Vectors(members.coalesce(partitions), vectors.dimension, sizes[side], partitions)
-
-    return [half("1"), half("2")]
+        partitions = max(2, math.ceil(vectors.partitions * rows / vectors.rows))
+        members = assigned.where(f"cluster_id = {side}").select(vectors.frame.columns).coalesce(partitions)
+        halves.append((Vectors(members, vectors.dimension, rows, partitions), error))
+    return halves
 
 
 def _spread_documents(vectors: Vectors, k: int, seed: int) -> list[int]:

@@ -48,12 +48,6 @@ def summed(*pairs: DataFrame) -> DataFrame:
     return together.groupBy("a", "b").agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """``member, partner, n_common, dot``: each pair as seen from either side."""
-    ends = "inline(array(struct(a AS member, b AS partner), struct(b AS member, a AS partner)))"
-    return pairs.selectExpr(ends, "n_common", "dot")
-
-
 def as_pair(first: str, second: str) -> dict[str, Column]:
     """The columns ``a`` and ``b`` for two members in either order."""
     return {"a": F.least(first, second), "b": F.greatest(first, second)}
@@ -213,15 +207,15 @@ class Incidence:
         kept = skipped.select("group", "member").attach_to(self.cells, ["group", "member"], "anti")
         partial = summed(self.products(kept))
         partial = materialize(self._with_crowded_parts(partial, "left").where(promising).select(partial.columns))
-        missed = self._shared(both_ways(partial).select("member", "partner"), skipped)
-        # A group that both members skipped is found from either side.
-        missed = _as_products(missed, "group").dropDuplicates(["a", "b", "group"])
-        return summed(partial, missed.drop("group"))
+        by_a = self._shared(partial.selectExpr("a AS member", "b AS partner"), skipped)
+        by_b = self._shared(partial.selectExpr("b AS member", "a AS partner"), skipped)
+        by_b_alone = skipped.select("group", partner="member").attach_to(by_b, ["partner", "group"], "anti")
+        return summed(partial, _as_products(by_a), _as_products(by_b_alone))
 
 
-def _as_products(meetings: DataFrame, *kept: str) -> DataFrame:
+def _as_products(meetings: DataFrame) -> DataFrame:
     pairs = meetings.withColumns(as_pair("member", "partner"))
-    return pairs.selectExpr("a", "b", "1L AS n_common", "value * partner_value AS dot", *kept)
+    return pairs.selectExpr("a", "b", "1L AS n_common", "value * partner_value AS dot")
 
 
 def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
@@ -229,5 +223,6 @@ def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
 
 
 def _best(pairs: DataFrame, k: int, focus: Lookup | None) -> DataFrame:
-    directed = _within(both_ways(pairs.where(F.col("dot") > EPSILON)), focus)
+    both_ways = "inline(array(struct(a AS member, b AS partner), struct(b AS member, a AS partner)))"
+    directed = _within(pairs.where(F.col("dot") > EPSILON).selectExpr(both_ways, "n_common", "dot"), focus)
     return top_k(directed, ["member"], [nine_places(F.col("dot")).desc(), "partner"], k)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
 from goldpan.operators.cooccurrence import Incidence
+from goldpan.operators.tabular import count_by_key
+from goldpan.plans.lookup import Lookup
+from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize
 
@@ -25,8 +28,11 @@ REQUEST = ["group", "target"]
 # their similarity-weighted mean.
 NEIGHBOR = [*REQUEST, "member", "deviation", "sim", "stands_for"]
 
-# Each segment is about 6% as long as its rank, so even a billion members make only 300 segments.
-SEGMENT_GROWTH = 1 / 16
+# Each segment is about 3% as long as its rank, so even a billion members make under 600 segments.
+SEGMENT_GROWTH = 1 / 32
+
+# About how many rows a request grows into.
+ROWS_PER_REQUEST = 1000
 
 # The members of a request's group that have one sign in a crowd.
 _STRATUM = ["group", "crowd", "positive"]
@@ -35,14 +41,15 @@ _STRATUM = ["group", "crowd", "positive"]
 class CrowdNeighbors:
     """The neighbours of distinct ``group, target`` requests whose groups are crowded."""
 
-    def __init__(self, incidence: Incidence, requests: DataFrame):
+    def __init__(self, incidence: Incidence, requests: DataFrame, n_requests: int):
         self._incidence = incidence
+        self._partitions = partitions_for(requests.sparkSession, n_requests * ROWS_PER_REQUEST)
         crowds = incidence.most_crowded(1).selectExpr("member AS target", "group AS crowd", "value AS pull")
         requests = requests.select(*REQUEST).join(crowds, "target", "left")
         requests = materialize(requests.withColumn("positive", F.col("pull") > 0))
         self._members = self._segmented_members(requests)
         self._near = materialize(self._near_members(requests))
-        self._segments = materialize(self._segments_of(requests))
+        self._segments = self._segments_of(requests)
 
     def exact_up_to(self, sizes: Sequence[int]) -> DataFrame:
         """Neighbour rows of which none straddles the end of a neighbourhood of any of ``sizes``."""
@@ -92,12 +99,17 @@ class CrowdNeighbors:
         shifts = self._near.groupBy(*REQUEST).agg(
             F.count_if(F.col("sim") > EPSILON).alias("n_added"), F.count("segment").alias("n_removed")
         )
-        segments = requests.join(shifts, REQUEST, "left").fillna(0, ["n_added", "n_removed"]).join(segments, _STRATUM)
+        shifted = requests.join(shifts, REQUEST, "left").fillna(0, ["n_added", "n_removed"])
+        segments = Lookup.of(segments.join(count_by_key(requests, *_STRATUM), _STRATUM), matches="n")
+        segments = segments.attach_to(shifted.repartition(self._partitions, *REQUEST), _STRATUM).drop("n")
         return segments.withColumns({name: F.abs("pull") * F.col(name) for name in ("low", "high", "weight", "moment")})
 
     def _rows(self, expand: Column) -> DataFrame:
-        segments = self._segments.withColumn("expand", expand).where(F.col("high") > EPSILON)
-        listed = segments.where("expand").join(self._members, [*_STRATUM, "segment"])
+        """The near members, the members of the segments to ``expand``, and one row for each other segment."""
+        segments = materialize(self._segments.withColumn("expand", expand).where(F.col("high") > EPSILON))
+        expanded, segment = segments.where("expand"), [*_STRATUM, "segment"]
+        members = Lookup.of(self._members.join(count_by_key(expanded, *segment), segment), matches="n")
+        listed = members.attach_to(expanded, segment)
         listed = listed.join(self._near, [*REQUEST, "member"], "anti").withColumn("sim", F.expr("pull * value"))
         single = listed.unionByName(self._near, allowMissingColumns=True).where(F.col("sim") > EPSILON)
 

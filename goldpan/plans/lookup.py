@@ -6,7 +6,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from goldpan.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from goldpan.plans.workspace import measure
@@ -56,18 +56,26 @@ class Lookup:
         if self._hot_rows is None:
             return facts.join(self.frame, keys, how)
 
-        hot_keys = F.broadcast(self._hot_rows.select(*keys, "_salts"))
+        hot_keys = F.broadcast(self._hot_rows.groupBy(*keys).agg(F.max("_salts").alias("_salts")))
         salts = F.coalesce("_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-        # Salting by row content, not at random, sends a row to the same place when its task is retried.
-        scattered = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+        scattered = salted(facts, row_salt(facts, salts))
         copied = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def row_salt(frame: DataFrame, salts: Column | int) -> Column:
+    """A number below ``salts`` that a row gets again when its task is retried, or it could be lost or doubled.
+
+    So it is a hash of the row's texts and integers: a recomputed sum of doubles may differ in its last bits.
+    """
+    exact = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    return F.pmod(F.xxhash64(F.lit("salt"), *exact), F.lit(salts))
+
+
 def _bytes_sql(value: str, kind: DataType) -> str:
     """SQL for the approximate bytes that ``value`` takes in a row."""
     if isinstance(kind, (StringType, BinaryType)):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldpan.plans.lookup import Lookup
+from goldpan.plans.lookup import Lookup, row_salt
 from goldpan.plans.workspace import materialize
 
 # The parts into which a group is split when Spark cannot cut it down before the shuffle.
@@ -28,7 +28,7 @@ def top_k(
 
     trimmed_by_spark = k <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not trimmed_by_spark and (largest_group is None or largest_group > k * TOP_K_SALTS):
-        frame = first_rows(frame, [*by, F.pmod(F.xxhash64(*frame.columns), F.lit(TOP_K_SALTS))])
+        frame = first_rows(frame, [*by, row_salt(frame, TOP_K_SALTS)])
     return first_rows(frame, by)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldpan.plans.limits import BROADCAST_BYTES, TASK_ROWS
-from goldpan.plans.lookup import Lookup
+from goldpan.plans.lookup import Lookup, row_salt
 from goldpan.plans.parallelism import map_concurrently, spread
 from goldpan.plans.ranking import number_rows, top_k
 from goldpan.plans.workspace import measure, new_folder, shared_folder
@@ -42,7 +42,7 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, tiny_limits, how):
     keys = ["hot"] * 60 + ["cold", "unknown", None]
     facts = table(spark, [(key, at % 50) for at, key in enumerate(keys)], "key string, x int")
-    sizes = table(spark, [("hot", 60), ("cold", 1), ("unused", 99)], "id string, n int")
+    sizes = table(spark, [("hot", 60), ("hot", 30), ("cold", 1), ("unused", 99)], "id string, n int")
     salted = Lookup.of(sizes, matches="n").select("n", key="id").attach_to(facts, "key", how)
     assert_rows(salted, facts.join(sizes.toDF("key", "n"), "key", how))
 
@@ -55,6 +55,19 @@ def test_a_hot_key_is_spread_over_tasks(spark):
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1300
 
 
+def test_a_salt_survives_the_noise_of_a_recomputed_sum(spark):
+    rows = spark.range(200).selectExpr("id div 2 AS key", "1 + id % 2 * 1e-15 AS total")
+    salts = rows.select("key", row_salt(rows, 64).alias("salt")).distinct()
+    assert salts.count() == 100 and salts.select("salt").distinct().count() > 30
+
+
+def test_groups_are_numbered_across_partitions(spark, any_limits):
+    rows = spark.range(300).selectExpr("if(id < 250, 0, id div 20) AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = number_rows(rows, [F.desc("id")], "n", start=1, by=["key"])
+    assert_rows(numbered, rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id DESC)"))
+
+
 def test_rows_are_numbered_in_code_point_order_across_partitions(spark):
     words = [*map(str, range(200)), "", "Z", "a", "￮", "\U0001f600"]
     random.Random(1).shuffle(words)

@@ -12,6 +12,7 @@ from goldpan.operators.clustering.documents import document_vectors
 from goldpan.operators.clustering.kmeans import (
     Vectors,
     bisect,
+    check_counts,
     init_centroids,
     kmeans_bisecting,
     kmeans_lloyd,
@@ -27,7 +28,7 @@ from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_corpus
 from goldpan.sources.store import Appended, Replaced, Store
 from goldpan.sources.tables import one_row, save_table
-from goldpan.sources.writers import write_cluster_report
+from goldpan.sources.writers import check_report_path, write_cluster_report
 
 # The algorithm letters, each with the name that the report gives it.
 ALGORITHMS = {"K": ("K-Means", kmeans_parallel), "B": ("Bisecting K-Means", kmeans_bisecting)}
@@ -53,7 +54,7 @@ def run_kmeans_report(
     """Cluster on word counts (W) or TF-IDF (T) by Lloyd's algorithm from seed documents, and write the report."""
     check_feature(feature)
     documents = read_corpus(spark, input_path, numbered)
-    return _report(documents, feature, lambda vectors: kmeans_lloyd(vectors, k, iterations), "K-Means", output_path)
+    return _report(documents, feature, kmeans_lloyd, k, iterations, "K-Means", output_path)
 
 
 def run_fitted_report(
@@ -70,7 +71,7 @@ def run_fitted_report(
         raise ValueError(f"Unknown algorithm {algorithm!r}; expected K (k-means) or B (bisecting k-means)")
     name, fit = ALGORITHMS[algorithm]
     documents = read_corpus(spark, input_path, numbered)
-    return _report(documents, TFIDF, lambda vectors: fit(vectors, k, iterations), name, output_path)
+    return _report(documents, TFIDF, fit, k, iterations, name, output_path)
 
 
 def store_topic_tree(documents: DataFrame, leaves: int, iterations: int, output_path: str) -> DataFrame:
@@ -118,12 +119,20 @@ class KMeansRun:
 
 
 def _report(
-    documents: DataFrame, feature: str, fit: Callable[[Vectors], Centroids], algorithm: str, output_path: str
+    documents: DataFrame,
+    feature: str,
+    fit: Callable[[Vectors, int, int], Centroids],
+    k: int,
+    iterations: int,
+    algorithm: str,
+    output_path: str,
 ) -> ClusteringRun:
+    check_counts(k, iterations)
+    check_report_path(documents.sparkSession, output_path)
     documents = spread(documents)
     vectorizer = Vectorizer.fit(documents)
     vectors = document_vectors(documents, vectorizer, feature)
-    assigned = materialize(fit(vectors).assign(vectors.frame).drop("weights"))
+    assigned = materialize(fit(vectors, k, iterations).assign(vectors.frame).drop("weights"))
     clusters = cluster_report(assigned, vectorizer)
     write_cluster_report(clusters, algorithm, output_path)
     return ClusteringRun(assigned.select("doc_id", "cluster_id", "sq_dist"), clusters)

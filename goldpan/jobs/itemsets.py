@@ -14,7 +14,7 @@ from goldpan.sources.readers import read_basket_pairs
 from goldpan.sources.schemas import BASKET_FILE
 from goldpan.sources.store import Appended, Replaced, Store
 from goldpan.sources.tables import one_row
-from goldpan.sources.writers import write_itemsets
+from goldpan.sources.writers import check_report_path, write_itemsets
 
 ITEMSETS_SCHEMA = "itemset array<string>, size int, support bigint"
 
@@ -28,6 +28,7 @@ def run_itemset_report(
     multiline: bool = False,
 ) -> DataFrame:
     """Write every set of items that at least ``support`` baskets hold, one line per size, and return those sets."""
+    check_report_path(spark, output_path)
     pairs = materialize(read_basket_pairs(spark, input_path, multiline))
     itemsets = itemsets_by_size(frequent_itemsets(pairs, support, method))
     write_itemsets(itemsets, output_path)

@@ -16,7 +16,7 @@ from goldpan.operators.ratings.validation import row_class, valid_ratings
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import measure
 from goldpan.sources.readers import read_predictions, read_ratings
-from goldpan.sources.writers import write_predictions
+from goldpan.sources.writers import check_report_path, write_predictions
 
 
 def predict_item_based(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def run_predictions(
     """
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
+    check_report_path(spark, output_path)
     (train, rejected_train), (test, rejected_test) = map_concurrently(
         spark, lambda path: _validated(read_ratings(spark, path, multiline)), [train_path, test_path]
     )

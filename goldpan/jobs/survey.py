@@ -9,11 +9,12 @@ from goldpan.operators.tabular import select_fields
 from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_survey
 from goldpan.sources.tables import save_tables
-from goldpan.sources.writers import write_count_report, write_partition_report, write_stats_report
+from goldpan.sources.writers import check_report_path, write_count_report, write_partition_report, write_stats_report
 
 
 def run_count_report(spark: SparkSession, input_path: str, output_path: str, multiline: bool = False) -> DataFrame:
     """Report the number of salary answers, in total and per country."""
+    check_report_path(spark, output_path)
     lines = survey.count_report(_salary_fields(spark, input_path, multiline))
     write_count_report(lines, output_path)
     return lines
@@ -21,6 +22,7 @@ def run_count_report(spark: SparkSession, input_path: str, output_path: str, mul
 
 def run_partition_report(spark: SparkSession, input_path: str, output_path: str, multiline: bool = False) -> DataFrame:
     """Report the salary answers per partition, as read and when partitioned by country."""
+    check_report_path(spark, output_path)
     layouts = materialize(survey.compare_layouts(_salary_fields(spark, input_path, multiline)))
     write_partition_report(layouts, output_path)
     return layouts
@@ -28,6 +30,7 @@ def run_partition_report(spark: SparkSession, input_path: str, output_path: str,
 
 def run_salary_report(spark: SparkSession, input_path: str, output_path: str, multiline: bool = False) -> DataFrame:
     """Report the count, minimum, maximum and mean of the annual salaries per country."""
+    check_report_path(spark, output_path)
     stats = materialize(survey.salary_stats(_salary_fields(spark, input_path, multiline)))
     write_stats_report(stats, output_path)
     return stats.withColumns({extreme: saturated_int(F.col(extreme)) for extreme in ("min_salary", "max_salary")})

@@ -61,9 +61,16 @@ class Vectors:
             self.frame.unpersist()
 
 
+def check_counts(k: int = 1, iterations: int = 0) -> None:
+    if k < 1:
+        raise ValueError(f"Need at least one cluster, got {k}")
+    if iterations < 0:
+        raise ValueError(f"The number of iterations cannot be negative, got {iterations}")
+
+
 def seed_documents(documents: DataFrame, k: int, seed: int = DEFAULT_SEED) -> list[int]:
     """The ``k`` ids with the lowest MD5 of ``<seed>:<doc_id>``: a random choice that any system can repeat."""
-    _check_counts(k)
+    check_counts(k)
     lowest = documents.select("doc_id").orderBy(F.expr(f"md5(concat('{seed}:', doc_id))"), "doc_id").limit(k)
     return [row.doc_id for row in lowest.collect()]
 
@@ -82,7 +89,7 @@ def init_centroids(vectors: Vectors, doc_ids: Sequence[int]) -> Centroids:
 
 def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids:
     """The centres after that many of Lloyd's iterations. Those left once nothing moves would change nothing."""
-    _check_counts(iterations=iterations)
+    check_counts(iterations=iterations)
     step = None
     with vectors.cached():
         for _ in range(iterations if vectors.rows else 0):
@@ -115,7 +122,7 @@ def kmeans_parallel(vectors: Vectors, k: int, iterations: int, seed: int = DEFAU
 
     This is Spark's k-means|| where its dense centres fit and it finds ``k`` seeds, and k-means++ otherwise.
     """
-    _check_counts(k, iterations)
+    check_counts(k, iterations)
     spark = vectors.frame.sparkSession
     if 1 < k <= vectors.rows and vectors.dimension and fits_dense(spark, k, vectors.dimension):
         # The block solver fails where seeding finds fewer than k centres.
@@ -132,7 +139,7 @@ def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED)
     A leaf's path is 'r' for the root, then '0' or '1' for each split. The leaf with the largest error is split
     next, at the same time as any whose error is over half of that.
     """
-    _check_counts(k, iterations)
+    check_counts(k, iterations)
     leaves = {"r": vectors}
     # The errors of the leaves that may still split. The root has no rival, so its own does not matter.
     errors = {"r": 1.0} if vectors.rows else {}
@@ -202,8 +209,3 @@ def _library_vectors(vectors: Vectors) -> DataFrame:
     return vectors.frame.selectExpr(f"{layout} AS features").mapInArrow(
         lambda batches: batches, StructType().add("features", VectorUDT())
     )
-
-
-def _check_counts(k: int = 1, iterations: int = 0) -> None:
-    if k < 1 or iterations < 0:
-        raise ValueError(f"Need at least one cluster and no negative iterations, got {k} and {iterations}")

@@ -4,6 +4,8 @@
 records must end in a plain line feed.
 """
 
+import csv
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from goldpan.operators.tabular import drop_header_rows
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize
-from goldpan.sources.schemas import BASKET_FILE, RATING_FILE, SURVEY_FILE
+from goldpan.sources.schemas import BASKET_FILE, RATING_FILE, SURVEY_FIELDS, SURVEY_FILE
 
 
 def read_survey(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Survey responses as 129 text columns. Fields are taken by position, whatever the header calls them."""
+    header = spark.read.text(path).first()
+    if header is not None and (width := len(next(csv.reader([header.value])))) != len(SURVEY_FIELDS):
+        raise ValueError(f"{path} is not a survey file: its header has {width} fields, not {len(SURVEY_FIELDS)}")
     return _csv(spark, multiline).csv(path, SURVEY_FILE, header=True)
 
 

@@ -7,7 +7,7 @@ report at its path, and nothing else.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import saturated_int
@@ -94,12 +94,18 @@ def write_corpus(documents: DataFrame, path: str) -> None:
     documents.select(line).write.text(path)
 
 
-@contextmanager
-def _report(frame: DataFrame, path: str, summary: str = "") -> Iterator[DataFrameWriter]:
-    """A writer that may replace an earlier report. Any other content is refused, so a mistyped path loses nothing."""
-    spark = frame.sparkSession
+def check_report_path(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier report, so that a mistyped one loses nothing.
+
+    Jobs also call this before they start, so that they do not fail only after all their work.
+    """
     found = set(Location(spark, path).names()) - {"_temporary"}
     if found and {name for name in found if not name.startswith("part-")} - {"_SUCCESS"} != {SUMMARY_FILE}:
         raise FileExistsError(f"{path} holds something other than an earlier report and was left alone")
+
+
+@contextmanager
+def _report(frame: DataFrame, path: str, summary: str = "") -> Iterator[DataFrameWriter]:
+    check_report_path(frame.sparkSession, path)
     yield frame.write.mode("overwrite")
-    Location(spark, f"{path}/{SUMMARY_FILE}").create(summary)
+    Location(frame.sparkSession, f"{path}/{SUMMARY_FILE}").create(summary)

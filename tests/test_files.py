@@ -99,6 +99,11 @@ def test_only_a_report_is_ever_replaced(spark, survey_file, out, file, tmp_path)
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_file_of_another_format_is_not_taken_for_a_survey(rating_files, out):
+    with pytest.raises(ValueError, match="3 fields"):
+        main(["survey-counts", rating_files[0], out])
+
+
 def test_an_analysis_runs_by_name(spark, data_dir, out):
     main(["analyze", "rating_split_audit", data_dir, out])
     assert_rows(spark.read.parquet(out).select("split"), [("train",), ("test",)])

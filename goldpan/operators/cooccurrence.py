@@ -30,6 +30,9 @@ MOST_SKIPPED_GROUPS = 256
 # A search for k partners first tries this many times k of the strongest members of each crowded group.
 LEADERS_PER_PARTNER = 4
 
+# Ties can extend those leaders up to this many.
+MOST_LEADERS = 1000
+
 
 def size_totals(spark: SparkSession, size: str) -> dict[str, Column]:
     """The aggregates over the group sizes that an ``Incidence`` needs."""
@@ -121,17 +124,13 @@ class Incidence:
         if not self.has_crowds:
             return _best(self.all_pairs(focus), k, focus)
 
-        n_leaders = LEADERS_PER_PARTNER * k
         signed = self.crowded.frame.where("value <> 0").withColumn("positive", F.col("value") > 0)
-        leaders = Lookup.of(top_k(signed, ["group", "positive"], [F.abs("value").desc(), "member"], n_leaders))
-        leaders = leaders.select("group", "positive", "rank", leader="member", leader_value="value")
-        met = leaders.attach_to(_within(signed, focus), ["group", "positive"])
+        met = _leaders(signed, LEADERS_PER_PARTNER * k).attach_to(_within(signed, focus), ["group", "positive"])
         near = materialize(summed(self.products(self.ordinary, focus)))
         tried = met.where("member <> leader").withColumns(as_pair("member", "leader")).select("a", "b")
         found = materialize(_best(summed(near, self.crowded_products(near.select("a", "b").union(tried))), k, focus))
 
-        weakest = met.where(F.col("rank") == n_leaders)
-        bounds = weakest.groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
+        bounds = met.where("is_weakest").groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
         last = found.where(F.col("rank") == k).select("member", "dot")
         open_ended = F.col("dot").isNull() | (F.col("dot") < F.col("bound") + 2 * EPSILON)
         unsettled = Lookup.of(bounds.join(last, "member", "left").where(open_ended).select("member"))
@@ -139,16 +138,23 @@ class Incidence:
             return found
         return unsettled.attach_to(found, "member", "anti").unionByName(_best(self.all_pairs(unsettled), k, unsettled))
 
-    def meetings(self, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """``member, value, partner, partner_value`` for each ``left`` cell and each cell of its group in ``right``.
 
-        A large group is hashed into slices, and each two slices form a tile with a join key of its own.
+        A large group is hashed into slices. Each slice on the left (a row) and each on the right (a column) form a
+        tile with a join key of its own.
         """
         spark = left.sparkSession
         slices = f"ceil(size / {max(1, self._limit // 4)})"
         own, each = f"pmod(xxhash64(member), {slices})", f"explode(sequence(0, {slices} - 1))"
+        if self.largest <= self._limit:
+            right = right.selectExpr("*", f"{each} AS row")
+        else:
+            # Copying a huge group to rows that the left side leaves empty would cost its size squared again.
+            rows = left.where(f"{slices} > 1").selectExpr("group", "size", f"{own} AS row").distinct()
+            right = Lookup.of(rows, matches="size").select("group", "row").attach_to(right, "group", "left")
         left = left.selectExpr("group", f"{own} AS row", f"{each} AS col", "member", "value")
-        right = (self.cells if right is None else right).selectExpr(f"{each} AS row", f"{own} AS col", "*")
+        right = right.fillna(0, "row").withColumn("col", F.expr(own))
         right = right.withColumnsRenamed({"member": "partner", "value": "partner_value"})
         # The join's output dwarfs its input, so adaptive execution must not size the tasks by the input.
         partitions = min(partitions_for(spark, self.pairings), 8 * spark.sparkContext.defaultParallelism)
@@ -218,6 +224,23 @@ def _as_products(meetings: DataFrame) -> DataFrame:
     return pairs.selectExpr("a", "b", "1L AS n_common", "value * partner_value AS dot")
 
 
+def _leaders(signed: DataFrame, n: int) -> Lookup:
+    """The ``n`` strongest cells of each group and sign, any that tie with the last of them, and one more.
+
+    Star ratings make many equal values, and a list could never beat the bound set by one that it ties with.
+    """
+    side, strength, most = ["group", "positive"], F.abs("value"), max(n, MOST_LEADERS)
+    pool = top_k(signed, side, [strength.desc(), "member"], most)
+    same_side = Window.partitionBy(*side)
+    tied_rank = F.rank().over(same_side.orderBy(nine_places(strength).desc()))
+    pool = pool.withColumn("is_strong", tied_rank <= n)
+    pool = pool.withColumn("last_rank", F.least(F.count_if("is_strong").over(same_side) + 1, F.lit(most)))
+    leaders = pool.where("rank <= last_rank")
+    return Lookup.of(
+        leaders.selectExpr(*side, "member AS leader", "value AS leader_value", "rank = last_rank AS is_weakest")
+    )
+
+
 def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
     return rows if focus is None else focus.attach_to(rows, "member", "semi")
 

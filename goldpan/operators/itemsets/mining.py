@@ -169,7 +169,7 @@ class Miner:
         lowest = self._catalog.totals["lowest_support"]
         if not self.baskets.fits_lists or (n_lists := self.baskets.lists.count()) < lowest:
             return self._apriori()
-        # Spark takes a share and rounds up; half a basket less keeps rounding error from raising the threshold.
+        # Spark takes the ceiling of a share; half a basket less keeps rounding error from raising the threshold.
         model = FPGrowth(itemsCol="codes", minSupport=(lowest - 0.5) / n_lists).fit(self.baskets.lists)
         return self._frequent(model.freqItemsets.selectExpr("sort_array(items) AS codes", "freq AS support"))
 

@@ -77,7 +77,8 @@ class CrowdNeighbors:
         """The near members with their whole ``sim``; one that a ``segment`` counts too has its ``share`` there."""
         incidence = self._incidence
         targets = requests.selectExpr("target AS member", "crowd").distinct()
-        meetings = incidence.meetings(incidence.cells.join(targets, "member").where("NOT group <=> crowd"))
+        other_cells = incidence.cells.join(targets, "member").where("NOT group <=> crowd")
+        meetings = incidence.meetings(other_cells, incidence.cells)
         near = meetings.groupBy("member", "partner").agg(F.expr("sum(value * partner_value)"))
         near = near.toDF("target", "member", "dot").join(requests, "target")
         near = incidence.crowded.select("group", "member", "deviation").attach_to(near, ["group", "member"])

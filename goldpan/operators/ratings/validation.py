@@ -67,7 +67,8 @@ def audit_split(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
 def classify_cold_start(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """For each distinct pair: whether training knows its user, its item and the pair, and their distinct partners."""
     known = materialize(train.select(*PAIR).distinct())
-    users, items = map_concurrently(train.sparkSession, lambda by: Lookup.of(count_by_key(known, by), "n"), PAIR)
+    degrees = [count_by_key(known, by) for by in PAIR]
+    users, items = map_concurrently(train.sparkSession, lambda counts: Lookup.of(counts, matches="n"), degrees)
     classes = pairs.select(*PAIR).distinct().join(known.withColumn("pair_known", F.lit(True)), PAIR, "left")
     classes = users.select(USER, n_user_items="n").attach_to(classes, USER, "left")
     classes = items.select(ITEM, n_item_users="n").attach_to(classes, ITEM, "left")

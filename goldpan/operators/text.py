@@ -61,7 +61,8 @@ def document_frequency(documents: DataFrame) -> DataFrame:
 
 def idf_table(documents: DataFrame) -> Lookup:
     """``term, df, idf``."""
-    return Lookup.of(document_frequency(documents).select("*", inverse_document_frequency(documents.count())), "df")
+    terms = document_frequency(documents).select("*", inverse_document_frequency(documents.count()))
+    return Lookup.of(terms, matches="df")
 
 
 def tfidf(documents: DataFrame, idf: Lookup) -> DataFrame:

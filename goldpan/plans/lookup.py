@@ -26,7 +26,7 @@ class Lookup:
     _hot_rows: DataFrame | None
 
     @classmethod
-    def of(cls, frame: DataFrame, matches: str | None = None, **totals: Column) -> Self:
+    def of(cls, frame: DataFrame, *, matches: str | None = None, **totals: Column) -> Self:
         """Materialize and measure ``frame``, evaluating the aggregates in ``totals`` on the way.
 
         ``matches`` names a column that says how many rows of the other side each row will meet. It decides which

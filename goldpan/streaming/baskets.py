@@ -69,7 +69,8 @@ class FrequentPairs(StreamJob):
         marks = self.store.read("tracked").withColumn("mark", F.lit(1))
         rows = self.store.read("items").union(increments).unionByName(marks, allowMissingColumns=True)
         items = rows.groupBy("item").agg(F.sum("support").alias("support"), F.expr("count(mark) = 0 AS is_new"))
-        return Lookup.of(items.where(f"support >= {threshold} OR NOT is_new"), "support", any_new=F.bool_or("is_new"))
+        tracked = items.where(f"support >= {threshold} OR NOT is_new")
+        return Lookup.of(tracked, matches="support", any_new=F.bool_or("is_new"))
 
     def _new_pairs(self, fresh: DataFrame, earlier: DataFrame, tracked: Lookup) -> DataFrame:
         """The pairs of tracked items not counted yet: those with a fresh row or a newly tracked item."""

@@ -9,6 +9,7 @@ from goldpan.jobs.clustering import KMeansRun, store_topic_tree
 from goldpan.operators.clustering import kmeans
 from goldpan.operators.clustering.centroids import DenseCentroids, JoinedCentroids
 from goldpan.operators.clustering.documents import ClusterModel, document_vectors
+from goldpan.operators.clustering.summaries import cluster_report
 from goldpan.operators.text import TFIDF, WORD_COUNTS, Vectorizer
 from goldpan.plans.limits import BROADCAST_BYTES
 from goldpan.queries.clustering import bisecting_kmeans_report, fitted_kmeans_report
@@ -64,6 +65,19 @@ def test_lloyd_with_equal_and_zero_seeds(spark, form, feature):
     assert not vectors.frame.is_cached
 
 
+@pytest.mark.parametrize(("feature", "errors"), [(WORD_COUNTS, [2.0, 0.5]), (TFIDF, [0.074692, 0.006539])])
+def test_a_worked_example_in_which_the_last_document_starts_tied(spark, feature, errors):
+    texts = ["tea tea milk the", "tea milk the", "fish rice the", "fish fish rice the", "tea fish the"]
+    documents = table(spark, enumerate(texts), CORPUS)
+    vectorizer = Vectorizer.fit(documents)
+    vectors = document_vectors(documents, vectorizer, feature)
+    centroids = kmeans.refine(vectors, kmeans.init_centroids(vectors, [0, 3]), iterations=3)
+    tea, fish = sorted(cluster_report(centroids.assign(vectors.frame), vectorizer).collect())
+    assert (tea.size, tea.terms) == (3, ["tea", "the", "milk", "fish"])
+    assert (fish.size, fish.terms) == (2, ["fish", "rice", "the"])
+    assert [tea.error, fish.error, tea.wsse] == pytest.approx([*errors, sum(errors)], abs=2e-6)
+
+
 def test_only_the_long_tail_of_a_large_vocabulary_is_shuffled(spark):
     rows = [(doc_id, f"{text} " + " ".join(f"rare{doc_id}.{n}" for n in range(8))) for doc_id, text in ROWS]
     vectors = vectors_of(spark, [*rows, (999, None)], WORD_COUNTS)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from goldpan.operators.clustering.centroids import Centroids
 from goldpan.operators.clustering.documents import document_vectors
 from goldpan.operators.clustering.kmeans import (
-    Vectors,
     bisect,
     check_counts,
     init_centroids,
@@ -22,6 +21,7 @@ from goldpan.operators.clustering.kmeans import (
     traced_steps,
 )
 from goldpan.operators.clustering.summaries import cluster_report, tree_report
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.text import TFIDF, Vectorizer, check_feature
 from goldpan.plans.parallelism import prefetched, spread
 from goldpan.plans.workspace import materialize

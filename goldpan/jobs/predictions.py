@@ -12,7 +12,7 @@ from goldpan.operators.ratings.evaluation import BAND_LABELS, BANDS, band_counts
 from goldpan.operators.ratings.factorization import fit_als
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
-from goldpan.operators.ratings.validation import row_class, valid_ratings
+from goldpan.operators.ratings.validation import row_class
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import measure
 from goldpan.sources.readers import read_predictions, read_ratings
@@ -86,5 +86,6 @@ def run_evaluation(
 
 def _validated(raw: DataFrame) -> tuple[DataFrame, int]:
     """The valid ratings, parsed from the file only once, and the number of other rows."""
-    raw, totals = measure(raw, rejected=F.count_if(row_class() != "valid"))
-    return valid_ratings(raw), totals["rejected"]
+    rating = F.when(row_class() == "valid", F.col("rating").try_cast("double"))
+    parsed, totals = measure(raw.withColumn("rating", rating), rejected=F.count_if(F.col("rating").isNull()))
+    return parsed.dropna(subset="rating"), totals["rejected"]

@@ -11,6 +11,12 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(lists).to_numpy()
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of the given spans, after the number of the span that it belongs to."""
+    span = np.repeat(np.arange(len(starts)), lengths)
+    return span, np.arange(len(span)) + (starts + lengths - np.cumsum(lengths))[span]
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

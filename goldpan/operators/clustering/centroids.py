@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
 from goldpan.kernels.distances import NearestCentre, member_totals
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import BROADCAST_BYTES
 from goldpan.plans.lookup import Lookup
@@ -77,18 +78,18 @@ class Centroids(ABC):
         """Only ``key, cluster_id, sq_dist`` of the assignment."""
         return self.assign(vectors, key).select(key, "cluster_id", "sq_dist")
 
-    def step(self, vectors: DataFrame, before: "Centroids | None" = None) -> Step:
+    def step(self, vectors: Vectors, before: "Centroids | None" = None) -> Step:
         """Assign, then move each centre to its members' mean and drop emptied ones.
 
         ``n_moved`` is counted only if the centres of the iteration ``before`` are given.
         """
-        labels = self.labels(vectors).withColumn("has", per_cluster(self.origins))
+        labels = self.labels(vectors.frame).withColumn("has", per_cluster(self.origins))
         totals = {"wsse": F.sum("sq_dist"), "digest": F.bit_xor(F.xxhash64("doc_id", "has"))}
         if before is not None:
-            had = before.labels(vectors).select("doc_id", per_cluster(before.origins).alias("had"))
+            had = before.labels(vectors.frame).select("doc_id", per_cluster(before.origins).alias("had"))
             labels, totals["n_moved"] = labels.join(had, "doc_id"), F.expr("count_if(had <> has)")
         labels, measured = measure(labels, **totals)
-        return Step(update_centroids(vectors.join(labels, "doc_id"), self.dimension, self.origins), **measured)
+        return Step(update_centroids(vectors.frame.join(labels, "doc_id"), self.dimension, self.origins), **measured)
 
     def pooled_with(self, more: "Centroids") -> "Centroids":
         """Each centre as the mean of its members and those of the centre in ``more`` that has the same origin."""
@@ -153,15 +154,19 @@ class DenseCentroids(Centroids):
 
         return vectors.withColumn("nearest", nearest_centre("dims", "weights")).select(*vectors.columns, "nearest.*")
 
-    def step(self, vectors: DataFrame, before: Centroids | None = None) -> Step:
+    def step(self, vectors: Vectors, before: Centroids | None = None) -> Step:
         if isinstance(before, JoinedCentroids):
             return super().step(vectors, before)
         nearest, earlier = self._nearest, before and before._nearest
-        shares = vectors.selectExpr("xxhash64(doc_id) AS tag", "dims", "weights").mapInArrow(
+        shares = vectors.frame.selectExpr("xxhash64(doc_id) AS tag", "dims", "weights").mapInArrow(
             lambda batches: member_totals(batches, nearest, earlier), "slot bigint, total double"
         )
-        slot, total = (part.to_numpy() for part in shares.groupBy("slot").sum("total").toArrow())
-        totals = np.bincount(slot, total, self.matrix.size + self.k + 3)
+        slots = self.matrix.size + self.k + 3
+        # The tasks' shares are added up by a shuffle first, unless all of them together are sure to fit the limit.
+        if 16 * slots * vectors.partitions > BROADCAST_BYTES.of(self._spark):
+            shares = shares.groupBy("slot").sum("total")
+        slot, total = (part.to_numpy() for part in shares.toArrow())
+        totals = np.bincount(slot, total, slots)
         sums, sizes, (wsse, digest, n_moved) = np.split(totals, [self.matrix.size, -3])
 
         kept = np.flatnonzero(sizes)

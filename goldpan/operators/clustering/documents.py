@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.operators.clustering.centroids import Centroids, per_cluster
-from goldpan.operators.clustering.kmeans import DEFAULT_SEED, Vectors, kmeans_lloyd
+from goldpan.operators.clustering.kmeans import DEFAULT_SEED, kmeans_lloyd
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.text import Vectorizer
 from goldpan.plans.workspace import materialize
 from goldpan.sources.tables import one_row, save_tables

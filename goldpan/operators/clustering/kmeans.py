@@ -2,11 +2,9 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 from itertools import repeat
-from typing import Self
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -23,44 +21,13 @@ from goldpan.operators.clustering.centroids import (
     fits_dense,
     update_centroids,
 )
-from goldpan.plans.parallelism import map_concurrently, partitions_for
+from goldpan.operators.clustering.vectors import Vectors
+from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import measure
 
 DEFAULT_SEED = 42
 
 
-@dataclass(frozen=True)
-class Vectors:
-    """Materialized vectors, ready to be scanned many times."""
-
-    frame: DataFrame
-    dimension: int
-    rows: int
-    partitions: int
-
-    @classmethod
-    def of(cls, frame: DataFrame, dimension: int, entries: int = 0) -> Self:
-        """Lay the vectors out by ``doc_id``, so that seeded fits do not depend on how the input was split.
-
-        ``entries`` is about how many weights there are in all; it sizes the partitions.
-        """
-        partitions = partitions_for(frame.sparkSession, entries)
-        frame, totals = measure(frame.repartition(partitions, "doc_id").sortWithinPartitions("doc_id"), n=F.count("*"))
-        return cls(frame, dimension, totals["n"], partitions)
-
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the vectors on the executors for a while. Lost blocks are read again from the checkpoint."""
-        if self.frame.is_cached:
-            yield
-            return
-        self.frame.persist()
-        try:
-            yield
-        finally:
-            self.frame.unpersist()
-
-
 def check_counts(k: int = 1, iterations: int = 0) -> None:
     if k < 1:
         raise ValueError(f"Need at least one cluster, got {k}")
@@ -93,7 +60,7 @@ def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids
     step = None
     with vectors.cached():
         for _ in range(iterations if vectors.rows else 0):
-            earlier, step = step, centroids.step(vectors.frame)
+            earlier, step = step, centroids.step(vectors)
             centroids = step.centroids
             if earlier and step.repeats(earlier):
                 break
@@ -104,7 +71,7 @@ def traced_steps(vectors: Vectors, centroids: Centroids, before: Centroids | Non
     """Lloyd's iterations without end, each with its ``n_moved``. With no iteration ``before``, all vectors move."""
     step = Step(centroids, wsse=0.0, digest=0, n_moved=vectors.rows)
     while step.n_moved:
-        step = centroids.step(vectors.frame, before)
+        step = centroids.step(vectors, before)
         if before is None:
             step = replace(step, n_moved=vectors.rows)
         before, centroids = centroids, step.centroids

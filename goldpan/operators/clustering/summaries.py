@@ -1,11 +1,12 @@
 """Describing clusters. ``assigned`` is vectors with their ``cluster_id`` and ``sq_dist``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import denoised, nine_places
 from goldpan.operators.clustering.centroids import ENTRIES
 from goldpan.operators.text import Vectorizer
+from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import measure
 
@@ -19,11 +20,28 @@ def cluster_errors(assigned: DataFrame) -> DataFrame:
 
 def top_terms(members: DataFrame, by: str, vectorizer: Vectorizer, n: int = REPORTED_TERMS) -> DataFrame:
     """``<by>, rank, term, n``: each group's most frequent terms by raw count, whatever the features were."""
-    counts = members.select(by, F.inline(F.arrays_zip("dims", "counts"))).groupBy(by, F.col("dims").alias("term_id"))
-    best = top_k(counts.agg(F.sum("counts").alias("n")), [by], [F.desc("n"), "term_id"], n)
+    best = top_k(_term_totals(members, by), [by], [F.desc("n"), "term_id"], n)
     return vectorizer.terms.select("term_id", "term").attach_to(best, "term_id").select(by, "rank", "term", "n")
 
 
+def distinctive_terms(assigned: DataFrame, vectorizer: Vectorizer, n: int = REPORTED_TERMS) -> DataFrame:
+    """``cluster_id, rank, term, n, lift, score``: the terms that most set each cluster apart from the corpus.
+
+    ``lift`` is a term's share of the cluster's tokens over its share of all tokens, and only terms with a lift above 1
+    are ranked. ``score`` is the first share times ``ln(lift)``: what the term adds to the Kullback-Leibler divergence.
+    """
+    counts, corpus = measure(_term_totals(assigned, "cluster_id"), tokens=F.sum("n"))
+    clusters = Lookup.of(counts.groupBy("cluster_id").agg(F.sum("n").alias("tokens")))
+    share = F.col("n") / F.col("tokens")
+    # A term has one row per cluster, so this window stays small.
+    lift = share * F.lit(corpus["tokens"]) / F.sum("n").over(Window.partitionBy("term_id"))
+    scored = clusters.attach_to(counts, "cluster_id").withColumns({"lift": lift, "score": share * F.log(lift)})
+    score = nine_places(F.col("score"))
+    best = top_k(scored.where(score > 0), ["cluster_id"], [score.desc(), "term_id"], n)
+    named = vectorizer.terms.select("term_id", "term").attach_to(best, "term_id")
+    return named.select("cluster_id", "rank", "term", "n", "lift", "score")
+
+
 def cluster_report(assigned: DataFrame, vectorizer: Vectorizer) -> DataFrame:
     """``cluster_id, size, error, terms, wsse`` for each non-empty cluster; ``wsse`` is the sum of all errors."""
     clusters = _with_terms(cluster_errors(assigned), assigned, "cluster_id", vectorizer)
@@ -65,6 +83,12 @@ def tree_report(members: DataFrame, vectorizer: Vectorizer) -> DataFrame:
     return _with_terms(summary, nodes, "path", vectorizer)
 
 
+def _term_totals(members: DataFrame, by: str) -> DataFrame:
+    """``<by>, term_id, n``: the tokens of each term in each group."""
+    counts = members.select(by, F.inline(F.arrays_zip("dims", "counts")))
+    return counts.groupBy(by, F.col("dims").alias("term_id")).agg(F.sum("counts").alias("n"))
+
+
 def _with_terms(groups: DataFrame, members: DataFrame, by: str, vectorizer: Vectorizer) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     terms = top_terms(members, by, vectorizer).groupBy(by).agg(in_order.alias("terms"))

@@ -1,24 +1,28 @@
 """Pairs of members that share groups: items with common raters, users with common items, items in common baskets.
 
 Pairing up the members of a group costs its size squared. That is fine for *ordinary* groups, whose size is bounded
-by ``GROUP_MEMBERS``. Larger groups count as *crowded* as soon as they would make up most of that cost. Each search
+(see ``plans.limits``). Larger groups count as *crowded* as soon as they would make up most of that cost. Each search
 here then first proves which pairs can matter, and looks only those up in the crowded groups. Where a large group is
-paired up after all, as when the result lists its pairs, it is cut into tiles that spread over the cluster. Every
-result is exact.
+paired up after all, as when the result lists its pairs, the work is cut into blocks or tiles that spread over the
+cluster. Every result is exact.
 
 Pair tables have the columns ``a, b, n_common, dot`` with ``a < b``.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from typing import Self
+from functools import cached_property, partial, reduce
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON, nine_places
+from goldpan.kernels import overlaps as kernel
+from goldpan.kernels.overlaps import Wanted
+from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.tabular import count_by_key
-from goldpan.plans.limits import GROUP_MEMBERS
+from goldpan.plans.limits import CROWD_MEMBERS, GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.ranking import top_k
@@ -34,14 +38,15 @@ LEADERS_PER_PARTNER = 4
 MOST_LEADERS = 1000
 
 
-def size_totals(spark: SparkSession, size: str) -> dict[str, Column]:
-    """The aggregates over the group sizes that an ``Incidence`` needs."""
-    limit = GROUP_MEMBERS.of(spark)
+def size_totals(spark: SparkSession, size: str, in_blocks: bool) -> dict[str, Column]:
+    """The aggregates over the group sizes that ``Incidence.measured`` needs."""
+    limit = (CROWD_MEMBERS if in_blocks else GROUP_MEMBERS).of(spark)
     pairings = f"coalesce(sum(pow({size}, 2)), 0D)"
     return {
+        "rows": F.expr(f"coalesce(sum({size}), 0L)"),
         "largest": F.expr(f"coalesce(max({size}), 0L)"),
         "pairings": F.expr(pairings),
-        "has_crowds": F.expr(f"coalesce(sum(if({size} > {limit}, pow({size}, 2), 0D)), 0D) > {pairings} / 2"),
+        "crowded_above": F.expr(f"if(sum(if({size} > {limit}, pow({size}, 2), 0D)) > {pairings} / 2, {limit}, NULL)"),
     }
 
 
@@ -61,22 +66,35 @@ class Incidence:
     """A sparse matrix. ``cells`` has one row per ``group`` and ``member``, with a ``value`` and the group's ``size``.
 
     A ``focus`` is a table of distinct ``member``s. It limits a search to the pairs that involve one of them.
+
+    ``in_blocks`` sums the pairs inside tasks (see ``blocks``), which suits many distinct pairs, as in ratings.
+    Otherwise they are joined and then summed on the map side, which suits pairs that recur, as in baskets.
     """
 
     cells: DataFrame
+    in_blocks: bool
+    rows: int
     largest: int
     pairings: float
-    has_crowds: bool
+    crowded_above: int | None
 
     @classmethod
-    def of(cls, cells: DataFrame) -> Self:
+    def of(cls, cells: DataFrame, in_blocks: bool = False) -> Self:
         """Measure the groups of a materialized ``group, member, value`` table."""
-        sizes = Lookup.of(count_by_key(cells, "group"), matches="n", **size_totals(cells.sparkSession, "n"))
-        return cls(sizes.select("group", size="n").attach_to(cells, "group"), **sizes.totals)
+        sizes = Lookup.of(count_by_key(cells, "group"), matches="n", **size_totals(cells.sparkSession, "n", in_blocks))
+        return cls.measured(sizes.select("group", size="n").attach_to(cells, "group"), in_blocks, sizes.totals)
+
+    @classmethod
+    def measured(cls, cells: DataFrame, in_blocks: bool, totals: Mapping[str, Any]) -> Self:
+        return cls(cells, in_blocks, totals["rows"], totals["largest"], totals["pairings"], totals["crowded_above"])
+
+    @property
+    def has_crowds(self) -> bool:
+        return self.crowded_above is not None
 
     @property
     def is_crowded(self) -> Column:
-        return F.col("size") > self._limit if self.has_crowds else F.lit(False)
+        return F.col("size") > self.crowded_above if self.has_crowds else F.lit(False)
 
     @property
     def ordinary(self) -> DataFrame:
@@ -88,7 +106,7 @@ class Incidence:
 
     def all_pairs(self, focus: Lookup | None = None) -> DataFrame:
         """Every pair that shares a group."""
-        return summed(self.products(self.cells, focus))
+        return self._pairs_involving(self.cells, focus)
 
     def pairs_sharing(self, n_common: int) -> DataFrame:
         """The pairs that share at least ``n_common`` groups.
@@ -96,7 +114,7 @@ class Incidence:
         Such a pair still shares one after each member has skipped its ``n_common - 1`` most crowded groups.
         """
         if not self.has_crowds or n_common <= 1:
-            return self.all_pairs().where(F.col("n_common") >= n_common)
+            return self._pairs(self.cells, min_common=n_common)
         skipped = Lookup.of(self.most_crowded(n_common - 1))
         promising = F.expr("n_common + least(n_a, n_b)") >= n_common
         return self._pairs_beyond(skipped, promising).where(F.col("n_common") >= n_common)
@@ -108,7 +126,7 @@ class Incidence:
         """
         reached = nine_places(F.col("dot")) >= dot
         if not self.has_crowds:
-            return self.all_pairs().where(reached)
+            return self._pairs(self.cells, min_dot=dot - EPSILON).where(reached)
         length = F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("member").orderBy("rank")))
         skipped = self.most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
         skipped = Lookup.of(skipped.where(F.col("length") < dot - EPSILON))
@@ -122,13 +140,14 @@ class Incidence:
         final if its last entry beats that bound (Fagin's threshold rule). The other members are searched in full.
         """
         if not self.has_crowds:
-            return _best(self.all_pairs(focus), k, focus)
+            return self._searched_in_full(k, focus)
 
         signed = self.crowded.frame.where("value <> 0").withColumn("positive", F.col("value") > 0)
         met = _leaders(signed, LEADERS_PER_PARTNER * k).attach_to(_within(signed, focus), ["group", "positive"])
-        near = materialize(summed(self.products(self.ordinary, focus)))
+        near = materialize(self._pairs_involving(self.ordinary, focus))
         tried = met.where("member <> leader").withColumns(as_pair("member", "leader")).select("a", "b")
-        found = materialize(_best(summed(near, self.crowded_products(near.select("a", "b").union(tried))), k, focus))
+        pairs = summed(near, self.crowded_products(near.select("a", "b").union(tried)))
+        found = materialize(_best(_within(_both_ways(pairs), focus), k))
 
         bounds = met.where("is_weakest").groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
         last = found.where(F.col("rank") == k).select("member", "dot")
@@ -136,7 +155,32 @@ class Incidence:
         unsettled = Lookup.of(bounds.join(last, "member", "left").where(open_ended).select("member"))
         if not unsettled.rows:
             return found
-        return unsettled.attach_to(found, "member", "anti").unionByName(_best(self.all_pairs(unsettled), k, unsettled))
+        return unsettled.attach_to(found, "member", "anti").unionByName(self._searched_in_full(k, unsettled))
+
+    def overlaps(self, left: DataFrame, right: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
+        """``member, partner, n_common, dot`` over the groups in which ``left`` cells meet ``right`` cells.
+
+        A member meets itself too, and may keep more than its ``wanted.best`` partners.
+        """
+        if not self.in_blocks:
+            return self.joined_overlaps(left, right, wanted)
+        blocks = self.blocks_of(left)
+        schema = "member bigint, partner bigint, n_common bigint, dot double"
+        found = blocks.apply(partial(kernel.overlaps, wanted=wanted), schema, right)
+        if blocks.too_wide is None:
+            return found
+        return found.union(self.joined_overlaps(_within(left, blocks.too_wide), right, wanted))
+
+    def joined_overlaps(self, left: DataFrame, right: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
+        """``overlaps`` by a join and a grouped sum, which spreads even a single member over the cluster."""
+        meetings = self.meetings(left, right).where("member < partner" if wanted.ascending else "true")
+        sums = meetings.groupBy("member", "partner").agg(
+            F.count("*").alias("n_common"), F.expr("sum(value * partner_value) AS dot")
+        )
+        return sums.where((F.col("n_common") >= wanted.min_common) & (F.col("dot") >= wanted.min_dot))
+
+    def blocks_of(self, cells: DataFrame) -> MemberBlocks:
+        return MemberBlocks.of(cells, self.rows, self.pairings)
 
     def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """``member, value, partner, partner_value`` for each ``left`` cell and each cell of its group in ``right``.
@@ -190,6 +234,15 @@ class Incidence:
     def _limit(self) -> int:
         return GROUP_MEMBERS.of(self.cells.sparkSession)
 
+    def _pairs(self, cells: DataFrame, **bounds: float) -> DataFrame:
+        return self.overlaps(cells, cells, Wanted(ascending=True, **bounds)).toDF("a", "b", "n_common", "dot")
+
+    def _pairs_involving(self, cells: DataFrame, focus: Lookup | None) -> DataFrame:
+        return self._pairs(cells) if focus is None else summed(self.products(cells, focus))
+
+    def _searched_in_full(self, k: int, focus: Lookup | None) -> DataFrame:
+        return _best(self.overlaps(_within(self.cells, focus), self.cells, Wanted(min_dot=EPSILON, best=k + 1)), k)
+
     @cached_property
     def _crowded_parts(self) -> Lookup:
         members = self.crowded.frame.groupBy("member")
@@ -211,12 +264,12 @@ class Incidence:
     def _pairs_beyond(self, skipped: Lookup, promising: Column) -> DataFrame:
         """The ``promising`` pairs found without the ``skipped`` cells, with the share of those cells added back."""
         kept = skipped.select("group", "member").attach_to(self.cells, ["group", "member"], "anti")
-        partial = summed(self.products(kept))
-        partial = materialize(self._with_crowded_parts(partial, "left").where(promising).select(partial.columns))
-        by_a = self._shared(partial.selectExpr("a AS member", "b AS partner"), skipped)
-        by_b = self._shared(partial.selectExpr("b AS member", "a AS partner"), skipped)
+        found = self._pairs(kept)
+        found = materialize(self._with_crowded_parts(found, "left").where(promising).select(found.columns))
+        by_a = self._shared(found.selectExpr("a AS member", "b AS partner"), skipped)
+        by_b = self._shared(found.selectExpr("b AS member", "a AS partner"), skipped)
         by_b_alone = skipped.select("group", partner="member").attach_to(by_b, ["partner", "group"], "anti")
-        return summed(partial, _as_products(by_a), _as_products(by_b_alone))
+        return summed(found, _as_products(by_a), _as_products(by_b_alone))
 
 
 def _as_products(meetings: DataFrame) -> DataFrame:
@@ -245,7 +298,11 @@ def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
     return rows if focus is None else focus.attach_to(rows, "member", "semi")
 
 
-def _best(pairs: DataFrame, k: int, focus: Lookup | None) -> DataFrame:
-    both_ways = "inline(array(struct(a AS member, b AS partner), struct(b AS member, a AS partner)))"
-    directed = _within(pairs.where(F.col("dot") > EPSILON).selectExpr(both_ways, "n_common", "dot"), focus)
-    return top_k(directed, ["member"], [nine_places(F.col("dot")).desc(), "partner"], k)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = "inline(array(struct(a AS member, b AS partner), struct(b AS member, a AS partner)))"
+    return pairs.selectExpr(ends, "n_common", "dot")
+
+
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    others = overlaps.where((F.col("dot") > EPSILON) & (F.col("member") != F.col("partner")))
+    return top_k(others, ["member"], [nine_places(F.col("dot")).desc(), "partner"], k)

@@ -154,8 +154,10 @@ class Miner:
             *self._by, "pmod(xxhash64(basket_id), blocks) AS block", "min_support / blocks AS local_support", "codes"
         )
         too_many = MOST_BITMAP_CANDIDATES + 1
-        key, partitions = [*self._by, "block"], partitions_for(self._spark, self._catalog.totals["rows"] or 0)
-        blocks = blocks.repartition(partitions, *key).groupBy(*key)
+        # A group's blocks go to consecutive tasks; hashing so few keys would leave some tasks several and others none.
+        partitions = partitions_for(self._spark, self._catalog.totals["rows"] or 0)
+        task = F.pmod(F.hash(F.lit(0), *self._by) + F.col("block"), F.lit(partitions)).cast("int")
+        blocks = blocks.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", *self._by, "block")
         local = blocks.applyInArrow(lambda block: locally_frequent(block, too_many), "codes array<bigint>")
         candidates = self.baskets.listed(local.distinct())
         if candidates.rows >= too_many:

@@ -78,8 +78,7 @@ class CrowdNeighbors:
         incidence = self._incidence
         targets = requests.selectExpr("target AS member", "crowd").distinct()
         other_cells = incidence.cells.join(targets, "member").where("NOT group <=> crowd")
-        meetings = incidence.meetings(other_cells, incidence.cells)
-        near = meetings.groupBy("member", "partner").agg(F.expr("sum(value * partner_value)"))
+        near = incidence.overlaps(other_cells, incidence.cells).drop("n_common")
         near = near.toDF("target", "member", "dot").join(requests, "target")
         near = incidence.crowded.select("group", "member", "deviation").attach_to(near, ["group", "member"])
         near = incidence.crowded.select("member", "value", crowd="group").attach_to(near, ["crowd", "member"], "left")

@@ -1,10 +1,13 @@
-"""Error measures over scored rows: those with a true ``rating`` and a ``prediction``."""
+"""Error measures over scored rows (those with a true ``rating`` and a ``prediction``), and the quality of lists."""
+
+import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import nine_places
-from goldpan.operators.ratings import PAIR
+from goldpan.operators.ratings import ITEM, PAIR, USER
 
 # The labels of the bands of absolute error, as they are printed.
 BAND_LABELS = (">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4")
@@ -42,3 +45,32 @@ def error_histogram(scored: DataFrame, flag: str) -> DataFrame:
     counts = scored.agg(*(F.array(*band_counts(F.col(flag) == value)).alias(f"if_{value}") for value in (True, False)))
     counts = counts.selectExpr(f"stack(2, true, if_True, false, if_False) AS (`{flag}`, counts)")
     return counts.select(flag, F.posexplode("counts").alias("band", "n"))
+
+
+def discoverable_likes(test: DataFrame, train: DataFrame, min_rating: float) -> DataFrame:
+    """The distinct held-out pairs that a list could hit: rated well, by a training user, and not rated in training."""
+    likes = test.where(F.col("rating") >= min_rating).select(*PAIR).subtract(train.select(*PAIR))
+    return likes.join(train.select(USER).distinct(), USER, "semi")
+
+
+def ranking_quality(lists: DataFrame, likes: DataFrame, n: int) -> DataFrame:
+    """One row on how well ``user_id, rank, item_id`` lists of length ``n`` find the distinct pairs in ``likes``.
+
+    ``n_users`` counts the users with a like and ``n_hits`` their listed likes. ``hit_rate`` (any like listed),
+    ``precision``, ``recall`` and ``ndcg`` are means over those users, with 0 for a user without a list.
+    """
+    best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, n + 1))))
+    users = (
+        likes.join(lists.where(F.col("rank") <= n), PAIR, "left")
+        .groupBy(USER)
+        .agg(F.count("*").alias("liked"), F.count("rank").alias("hits"), F.expr("sum(1 / log2(rank + 1)) AS gain"))
+        .withColumn("best_gain", F.element_at(best_gains, F.least("liked", F.lit(n)).cast("int")))
+    )
+    return users.selectExpr(
+        "count(*) AS n_users",
+        "coalesce(sum(hits), 0) AS n_hits",
+        "avg(if(hits > 0, 1D, 0D)) AS hit_rate",
+        f"avg(hits / {n}) AS precision",
+        "avg(hits / liked) AS recall",
+        "avg(coalesce(gain, 0D) / best_gain) AS ndcg",
+    )

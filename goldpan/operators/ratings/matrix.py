@@ -55,7 +55,7 @@ class RatingMatrix:
         deviation = F.col("mean_rating") - F.col("mean")
         value = F.when(F.col("norm") >= EPSILON, deviation / F.col("norm")).otherwise(0.0)
         cells = materialize(cells.select("group", "size", "member", deviation.alias("deviation"), value.alias("value")))
-        return Incidence(cells, groups.totals["largest"], groups.totals["pairings"], groups.totals["has_crowds"])
+        return Incidence.measured(cells, in_blocks=True, totals=groups.totals)
 
     def _side(self, by: str) -> Lookup:
         # The squared distances from the mean follow from the variance, which Spark computes stably in one pass.
@@ -67,4 +67,5 @@ class RatingMatrix:
             F.sum("n").alias("n"),
         )
         coded = with_ordered_codes(summary, ["id"], "code")
-        return Lookup.of(coded, matches="degree", overall=pooled_mean(), **size_totals(coded.sparkSession, "degree"))
+        sizes = size_totals(coded.sparkSession, "degree", in_blocks=True)
+        return Lookup.of(coded, matches="degree", overall=pooled_mean(), **sizes)

@@ -37,7 +37,7 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     rated = items.select(ITEM, "block", "slot").attach_to(ratings.select(*PAIR), ITEM)
     rated = rated.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
     shards = max(1, math.ceil(model.factors[USER].rows / USERS_PER_TILE))
-    partitions = partitions_for(users.sparkSession, n * model.factors[USER].rows)
+    partitions = partitions_for(users.sparkSession, n * model.settings.rank * model.factors[USER].rows)
 
     def score(requests: DataFrame) -> DataFrame:
         requests = requests.withColumn("shard", F.pmod(F.xxhash64(USER), F.lit(shards)))

@@ -37,6 +37,11 @@ def term_counts(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     return counts.select(*carried, "term", "n", F.expr("n / n_tokens AS tf"))
 
 
+def distinct_terms(documents: DataFrame) -> DataFrame:
+    """``term``, once for each document that holds it."""
+    return tokenize(documents).select(F.explode(F.array_distinct("tokens")).alias("term"))
+
+
 def inverse_document_frequency(n_documents: int) -> Column:
     """``idf`` for the column ``df``; null for a term that no document holds."""
     return F.log(F.try_divide(F.lit(n_documents), "df")).alias("idf")
@@ -54,15 +59,14 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def document_frequency(documents: DataFrame) -> DataFrame:
-    """``term, df``: the documents that hold each term. Cheaper than the full statistics."""
-    terms = tokenize(documents).select(F.explode(F.array_distinct("tokens")).alias("term"))
-    return terms.groupBy("term").agg(F.count("*").alias("df"))
+    """``term, df, idf``: the documents that hold each term. Cheaper than the full statistics."""
+    counted = distinct_terms(documents).groupBy("term").agg(F.count("*").alias("df"))
+    return counted.select("*", inverse_document_frequency(documents.count()))
 
 
 def idf_table(documents: DataFrame) -> Lookup:
-    """``term, df, idf``."""
-    terms = document_frequency(documents).select("*", inverse_document_frequency(documents.count()))
-    return Lookup.of(terms, matches="df")
+    """The document frequencies, ready to be joined with terms."""
+    return Lookup.of(document_frequency(documents), matches="df")
 
 
 def tfidf(documents: DataFrame, idf: Lookup) -> DataFrame:
@@ -105,7 +109,7 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> Self:
-        return cls.of(vocabulary(documents).drop("n"))
+        return cls.of(number_rows(document_frequency(documents), ["term"], "term_id"))
 
     @classmethod
     def of(cls, terms: DataFrame) -> Self:

@@ -22,6 +22,9 @@ BROADCAST_BYTES = Limit("spark.goldpan.broadcastBytes", 64 << 20)
 # The rows that one task should handle. A key with more rows than this is hot and gets split.
 TASK_ROWS = Limit("spark.goldpan.taskRows", 2_000_000)
 
-# A group (a user's items, an item's users, a basket) with more members than this is crowded:
-# its members are not paired up with each other unless the result itself lists those pairs.
+# The members of a group (a user's items, an item's users, a basket) that are handled as one piece. A larger basket is
+# crowded: its members are not paired up with each other unless the result itself lists those pairs.
 GROUP_MEMBERS = Limit("spark.goldpan.groupMembers", 1024)
+
+# The size above which a group of ratings is crowded. It is higher, because their pairs are summed without being rows.
+CROWD_MEMBERS = Limit("spark.goldpan.crowdMembers", 16_384)

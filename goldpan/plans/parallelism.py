@@ -17,13 +17,20 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# With fewer rows than this, a task takes longer to start than to run.
+FEWEST_TASK_ROWS = 75_000
+
 # The usual size of a Parquet row group, which is the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 << 20
 
 
 def partitions_for(spark: SparkSession, rows: float) -> int:
-    """Enough partitions to use every core and to keep ``rows`` rows of work within the per-task limit."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.of(spark)))
+    """Enough partitions to keep ``rows`` rows of work within the per-task limit, and to use the cores that pay off.
+
+    There are at least two, because Spark runs a union of single partitions as one task.
+    """
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+    return max(2, worthwhile, math.ceil(rows / TASK_ROWS.of(spark)))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldpan.plans.lookup import Lookup, row_salt
-from goldpan.plans.workspace import materialize
+from goldpan.plans.workspace import measure
 
 # The parts into which a group is split when Spark cannot cut it down before the shuffle.
 TOP_K_SALTS = 256
@@ -48,16 +48,21 @@ def number_rows(
     The rows are range-sorted and numbered within each partition, so a large group spans many tasks. Only one count
     per partition is collected.
     """
-    coded = materialize(with_ordered_codes(frame, [*by, *order], "_code").withColumn("_part", F.spark_partition_id()))
-    parts = sorted(coded.groupBy("_part").agg(F.min("_code").alias("lowest"), F.count("*").alias("n")).collect())
-    shifts, first = [0] * (parts[-1]["_part"] + 1 if parts else 0), start
-    for part, lowest, n in parts:
-        shifts[part], first = first - lowest, first + n
-    # As one JSON literal, because a list literal is sent to the JVM number by number.
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
-    numbered = coded.withColumn(name, F.col("_code") + shift)
+    coded = with_ordered_codes(frame, [*by, *order], "_code").withColumn("_part", F.spark_partition_id())
+    coded, codes = measure(coded, have_gaps=F.max("_code") >= F.count("*"))
+    numbered = coded.withColumn(name, F.col("_code") - (_gaps_before(coded) if codes["have_gaps"] else 0) + start)
     if by:
         groups = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
         numbered = Lookup.of(groups, matches="_size").attach_to(numbered, by)
         numbered = numbered.withColumn(name, F.col(name) - F.col("_first") + start)
     return numbered.select(*frame.columns, name)
+
+
+def _gaps_before(coded: DataFrame) -> Column:
+    """How many codes are unused below those of a row's partition."""
+    parts = sorted(coded.groupBy("_part").agg(F.min("_code"), F.count("*")).collect())
+    gaps, used = [0] * (parts[-1]["_part"] + 1), 0
+    for part, lowest, n in parts:
+        gaps[part], used = lowest - used, used + n
+    # As one JSON literal, because a list literal is sent to the JVM number by number.
+    return F.from_json(F.lit(json.dumps(gaps)), "array<bigint>")[F.col("_part")]

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from goldpan.jobs.clustering import KMeansRun, run_fitted_report, run_kmeans_report, store_topic_tree
 from goldpan.operators.clustering.centroids import per_cluster
 from goldpan.operators.clustering.documents import ClusterModel, document_vectors
-from goldpan.operators.clustering.kmeans import Vectors, init_centroids, kmeans_lloyd, seed_documents
-from goldpan.operators.clustering.summaries import cluster_balance, exemplars
+from goldpan.operators.clustering.kmeans import init_centroids, kmeans_lloyd, seed_documents
+from goldpan.operators.clustering.summaries import cluster_balance, distinctive_terms, exemplars
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.tabular import count_by_key, stack
 from goldpan.operators.text import TFIDF, WORD_COUNTS, Vectorizer
 from goldpan.plans.parallelism import map_concurrently
@@ -77,6 +78,13 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     return exemplars(_clustered(_vectors(spark, data_dir, TFIDF), SEEDED_CLUSTERS), n=5)
 
 
+def cluster_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten terms to name each TF-IDF cluster by. Its most frequent terms are mostly common to all clusters."""
+    documents = reviews(spark, data_dir)
+    vectorizer = Vectorizer.fit(documents)
+    return distinctive_terms(_clustered(document_vectors(documents, vectorizer, TFIDF), SEEDED_CLUSTERS), vectorizer)
+
+
 def cluster_feature_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count clusters against the TF-IDF clusters, to see what the choice of feature changes."""
     documents = reviews(spark, data_dir)

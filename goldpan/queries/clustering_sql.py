@@ -32,6 +32,17 @@ KMEANS_ROUND_TRACE = f"""{_BY_COUNTS},
         count(*) FILTER (centre IS DISTINCT FROM had) AS n_moved
     FROM (SELECT *, lag(centre) OVER (PARTITION BY doc_id ORDER BY round_no) AS had FROM history) GROUP BY round_no"""
 
+CLUSTER_DISTINCTIVE_TERMS = f"""{_BY_TFIDF},
+    shares AS (
+        SELECT *, n / sum(n) OVER (PARTITION BY cluster_id) AS share,
+            share / (sum(n) OVER (PARTITION BY term) / sum(n) OVER ()) AS lift, share * ln(lift) AS score
+        FROM (SELECT cluster_id, term, CAST(sum(n) AS BIGINT) AS n FROM run_final JOIN counts USING (doc_id)
+              GROUP BY ALL))
+    SELECT cluster_id,
+        CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY round(score, 9) DESC, term) AS INTEGER) AS rank,
+        term, n, lift, score
+    FROM shares WHERE round(score, 9) > 0 QUALIFY rank <= 10"""
+
 CLUSTER_EXEMPLARS = f"""{_BY_TFIDF},
     ends AS (
         SELECT *, unnest(['nearest', 'farthest']) AS kind, unnest([1, -1]) * round(sq_dist, 9) AS place

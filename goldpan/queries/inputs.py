@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldpan.operators.ratings import PAIR
 from goldpan.operators.ratings.validation import valid_ratings
 from goldpan.plans.parallelism import map_concurrently, spread
 from goldpan.plans.workspace import new_folder
@@ -26,7 +27,7 @@ def rating_files(spark: SparkSession, data_dir: str) -> list[str]:
 
     def export(table: str) -> str:
         path = new_folder(spark, table)
-        write_csv(load_table(spark, data_dir, table), path, header=True)
+        write_csv(spread(load_table(spark, data_dir, table), *PAIR), path, header=True)
         return path
 
     return map_concurrently(spark, export, ["ratings_train", "ratings_test"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldpan.jobs.survey import run_count_report, run_partition_report, run_salary_report, store_clean_salaries
 from goldpan.operators import survey
-from goldpan.operators.clustering.kmeans import Vectors, kmeans_lloyd
+from goldpan.operators.clustering.kmeans import kmeans_lloyd
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.itemsets.baskets import MinSupport
 from goldpan.operators.itemsets.mining import Miner
 from goldpan.operators.profiling import answer_profile

@@ -1,13 +1,12 @@
 """Writers for the reports, and for the four input formats.
 
 Every output is a folder of part files which, taken in name order, make up the text. A report replaces an earlier
-report at its path, and nothing else.
+report at its path, and nothing else. Nothing is deleted: the earlier report is kept in ``<path>.earlier``.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import saturated_int
@@ -24,8 +23,7 @@ _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 
 def write_count_report(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column in ``line_no`` order."""
-    with _report(lines.orderBy("line_no").select("line"), path) as writer:
-        writer.text(path)
+    _write_report(lines.orderBy("line_no").select("line"), path, "text")
 
 
 def write_stats_report(stats: DataFrame, path: str) -> None:
@@ -35,40 +33,34 @@ def write_stats_report(stats: DataFrame, path: str) -> None:
     """
     key, n, low, high, mean = map(F.col, stats.columns)
     line = F.format_string("%s,%d,%d,%d,%.2f", csv_quoted(key), n, saturated_int(low), saturated_int(high), mean)
-    with _report(stats.orderBy(key).select(line), path) as writer:
-        writer.text(path)
+    _write_report(stats.orderBy(key).select(line), path, "text")
 
 
 def write_partition_report(layouts: DataFrame, path: str) -> None:
     """Write each layout's label and its rows per partition, 'standard' first."""
     line = F.concat_ws(",", "layout", F.col("partition_rows").cast("array<string>"))
-    with _report(layouts.orderBy(F.col("layout") != "standard").select(line), path) as writer:
-        writer.text(path)
+    _write_report(layouts.orderBy(F.col("layout") != "standard").select(line), path, "text")
 
 
 def write_predictions(predictions: DataFrame, path: str, summary: str = "") -> None:
     """Write headerless ``user,item,prediction`` lines sorted by user, then item."""
     lines = predictions.select("user_id", "item_id", "prediction").orderBy("user_id", "item_id")
-    with _report(lines, path, summary) as writer:
-        writer.csv(path, **_CSV_OPTIONS)
+    _write_report(lines, path, "csv", summary=summary, **_CSV_OPTIONS)
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """Write one line per ``size`` that lists its sets by ``position``, as ``(a, b), (a, c)``, and then a blank line."""
-    spark = itemsets.sparkSession
     opened = F.concat(F.lit("("), F.array_join("itemset", ", "))
     longest_line = itemsets.agg(F.max("position")).first()[0] or 0
-    if longest_line <= TASK_ROWS.of(spark):
+    if longest_line <= TASK_ROWS.of(itemsets.sparkSession):
         in_order = F.sort_array(F.collect_list(F.struct("position", opened.alias("text"))))
         lines = itemsets.groupBy("size").agg(F.array_join(in_order["text"], "), ").alias("line"))
-        with _report(lines.orderBy("size").select("line"), path) as writer:
-            writer.text(path, lineSep=")\n\n")
+        _write_report(lines.orderBy("size").select("line"), path, "text", lineSep=")\n\n")
     else:
         # A line too long for one task is written set by set, with the closing bracket as the record terminator.
         separator = F.when(F.col("position") > 1, ", ").when(F.col("size") > 1, "\n\n").otherwise("")
-        with _report(itemsets.orderBy("size", "position").select(F.concat(separator, opened)), path) as writer:
-            writer.text(path, lineSep=")")
-            Location(spark, f"{path}/part-last.txt").create("\n\n")
+        pieces = itemsets.orderBy("size", "position").select(F.concat(separator, opened))
+        _write_report(pieces, path, "text", ending="\n\n", lineSep=")")
 
 
 def write_cluster_report(clusters: DataFrame, algorithm: str, path: str) -> None:
@@ -79,8 +71,7 @@ def write_cluster_report(clusters: DataFrame, algorithm: str, path: str) -> None
         F.coalesce(F.sum("error"), F.lit(0.0)).alias("WSSE"),
         F.sort_array(F.collect_list(cluster)).alias("clusters"),
     )
-    with _report(report, path) as writer:
-        writer.json(path)
+    _write_report(report, path, "json")
 
 
 def write_csv(frame: DataFrame, path: str, header: bool) -> None:
@@ -95,7 +86,7 @@ def write_corpus(documents: DataFrame, path: str) -> None:
 
 
 def check_report_path(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier report, so that a mistyped one loses nothing.
+    """Refuse a path that holds anything but an earlier report, so that a mistyped one displaces nothing.
 
     Jobs also call this before they start, so that they do not fail only after all their work.
     """
@@ -104,8 +95,18 @@ def check_report_path(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier report and was left alone")
 
 
-@contextmanager
-def _report(frame: DataFrame, path: str, summary: str = "") -> Iterator[DataFrameWriter]:
-    check_report_path(frame.sparkSession, path)
-    yield frame.write.mode("overwrite")
-    Location(frame.sparkSession, f"{path}/{SUMMARY_FILE}").create(summary)
+def _write_report(
+    frame: DataFrame, path: str, file_format: str, *, summary: str = "", ending: str = "", **options: str | bool
+) -> None:
+    """Write a report. Where there is an earlier one, write beside it, and change places only when complete."""
+    spark, path = frame.sparkSession, path.rstrip("/")
+    check_report_path(spark, path)
+    report, stamp = Location(spark, path), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    folder = f"{path}.draft-{stamp}" if report.names() else path
+    frame.write.save(folder, file_format, mode="append", **options)
+    if ending:
+        Location(spark, f"{folder}/part-last.txt").create(ending)
+    Location(spark, f"{folder}/{SUMMARY_FILE}").create(summary)
+    if folder != path:
+        report.move_to(Location(spark, f"{path}.earlier/{stamp}"))
+        Location(spark, folder).move_to(report)

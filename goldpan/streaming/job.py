@@ -46,9 +46,9 @@ class StreamJob(ABC):
         """The part of the job that Spark runs incrementally: validation, de-duplication, running aggregates."""
         return stream
 
-    @abstractmethod
     def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """What one batch of prepared rows changes in each table."""
+        """What one batch of prepared rows changes in each table. By default the rows are stored as they are."""
+        return dict.fromkeys(self.tables, rows)
 
     @abstractmethod
     def result(self) -> DataFrame:

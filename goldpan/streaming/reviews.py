@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from goldpan.operators.clustering.centroids import Centroids, per_cluster
 from goldpan.operators.clustering.documents import ClusterModel
 from goldpan.operators.clustering.kmeans import seed_documents, with_seed_numbers
+from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.events import split_late, superseding_events
-from goldpan.operators.text import WORD_COUNTS, Vectorizer, inverse_document_frequency, term_counts
-from goldpan.plans.parallelism import prefetched
+from goldpan.operators.tabular import count_by_key
+from goldpan.operators.text import WORD_COUNTS, Vectorizer, distinct_terms, inverse_document_frequency, term_counts
+from goldpan.plans.parallelism import partitions_for, prefetched
 from goldpan.plans.ranking import number_rows, top_k
 from goldpan.plans.workspace import new_folder
 from goldpan.sources.schemas import CORPUS, TABLES
@@ -113,7 +115,9 @@ class OnlineKMeans(StreamJob):
     def initialize(self, documents: DataFrame, k: int) -> None:
         """Store ``k`` seed documents as the first centres, unless there are centres."""
         seeds = with_seed_numbers(documents, seed_documents(documents, k))
-        self.store.commit(0, assignments=self.store.read("assignments"), centres=self.changes(seeds)["centres"])
+        centres = term_counts(seeds).selectExpr("cluster_id", "term", "n AS total")
+        centres = centres.union(seeds.selectExpr("cluster_id", "NULL", "1"))
+        self.store.commit(0, assignments=self.store.read("assignments"), centres=centres)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("event_id", "CAST(logged_at AS date) AS day", "text").dropDuplicates(["event_id"])
@@ -129,38 +133,34 @@ class OnlineKMeans(StreamJob):
         for number, changes in prefetched(self.spark, days):
             self.store.commit(number, **changes)
 
-    def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """For rows that have their ``cluster_id``."""
-        terms = term_counts(rows.select("cluster_id", "text")).select("cluster_id", "term", "n")
-        entries = terms.union(rows.selectExpr("cluster_id", "NULL", "1")).groupBy("cluster_id", "term")
-        return {"assignments": rows, "centres": entries.agg(F.sum("n").alias("total"))}
-
     def result(self) -> DataFrame:
         return self.store.read("assignments")
 
     def _assigned_days(self, rows: DataFrame, committed: list[int]) -> Iterator[tuple[int, dict[str, DataFrame]]]:
         """Each day's batch number and changes, in order."""
-        numbers = sorted(row.number for row in rows.select("number").distinct().collect())
-        if not numbers:
+        events = dict(count_by_key(rows, "number").collect())
+        if not events:
             return
         vectorizer, by_day = self._vectorizer(rows), new_folder(self.spark, "days")
-        vectors = vectorizer.transform(rows.selectExpr("*", "text AS original"), WORD_COUNTS)
-        vectors = vectors.selectExpr("number", "event_id AS doc_id", "day", "original AS text", "dims", "weights")
+        vectors = vectorizer.transform(rows, WORD_COUNTS).withColumnRenamed("event_id", "doc_id").drop("counts")
         vectors.write.partitionBy("number").parquet(by_day)
 
         so_far = yesterday = self._centroids(vectorizer, committed[-1])
-        earlier_days = [number for number in committed if number % self._DAYS < numbers[0] % self._DAYS]
+        earlier_days = [number for number in committed if number % self._DAYS < min(events) % self._DAYS]
         if earlier_days != committed:
             yesterday = self._centroids(vectorizer, earlier_days[-1])
         reader = self.spark.read.schema(vectors.drop("number").schema)
-        for number in numbers:
-            day = reader.parquet(f"{by_day}/number={number}")
-            yield number, self.changes(yesterday.assign(day).withColumnRenamed("doc_id", "event_id"))
-            so_far = yesterday = so_far.pooled_with(yesterday.step(day).centroids)
+        for number, n_events in sorted(events.items()):
+            partitions = partitions_for(self.spark, vectorizer.entries * n_events / sum(events.values()))
+            day = reader.parquet(f"{by_day}/number={number}").coalesce(partitions)
+            members = yesterday.step(Vectors(day, vectorizer.dimension, n_events, partitions)).centroids
+            assignments = yesterday.assign(day).withColumnRenamed("doc_id", "event_id")
+            yield number, {"assignments": assignments, "centres": self._totals(vectorizer, members)}
+            so_far = yesterday = so_far.pooled_with(members)
 
     def _vectorizer(self, rows: DataFrame) -> Vectorizer:
         """Dimensions for the terms of the centres and of this batch."""
-        terms = term_counts(rows.select("text")).select("term").union(self.store.read("centres").select("term"))
+        terms = distinct_terms(rows).union(self.store.read("centres").select("term"))
         terms = terms.dropna().groupBy("term").agg(F.count("*").alias("df"))
         return Vectorizer.of(number_rows(terms, ["term"], "term_id"))
 
@@ -171,6 +171,14 @@ class OnlineKMeans(StreamJob):
         entries = entries.withColumn("weight", F.col("total") / per_cluster(sizes))
         return Centroids.from_table(entries, vectorizer.dimension, sizes)
 
+    def _totals(self, vectorizer: Vectorizer, centroids: Centroids) -> DataFrame:
+        """The reverse of ``_centroids``: the stored form of the members that ``centroids`` are the means of."""
+        means = vectorizer.terms.select("term", dim="term_id").attach_to(centroids.table(), "dim")
+        counters = self.spark.range(1, centroids.k + 1, numPartitions=1).selectExpr("CAST(id AS int)", "NULL", "1D")
+        entries = means.select("cluster_id", "term", "weight").union(counters)
+        total = F.rint(F.col("weight") * per_cluster(centroids.sizes)).cast("bigint")
+        return entries.select(per_cluster(centroids.origins, "int").alias("cluster_id"), "term", total.alias("total"))
+
 
 def _term_increments(texts: DataFrame) -> DataFrame:
     """What adding (``sign`` 1) or removing (``sign`` -1) each ``text`` does to the term statistics."""

@@ -20,8 +20,5 @@ class SalaryStats(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return salary_stats(stream)
 
-    def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {"stats": rows}
-
     def result(self) -> DataFrame:
         return self.store.read("stats")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
+from goldpan.plans.limits import BROADCAST_BYTES, CROWD_MEMBERS, GROUP_MEMBERS, TASK_ROWS
 from goldpan.session import get_session
 from tests.support import settings
 
@@ -34,7 +34,7 @@ def data_dir():
 @pytest.fixture
 def tiny_limits(spark):
     """Limits so low that a few rows take the paths meant for huge and skewed tables."""
-    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 8, GROUP_MEMBERS: 8}):
+    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 8, GROUP_MEMBERS: 8, CROWD_MEMBERS: 8}):
         yield
 
 

@@ -16,13 +16,13 @@ def strength(member):
     return (member + 1) / N / 4
 
 
-@pytest.fixture
-def incidence(spark):
+@pytest.fixture(params=["joined", "in_blocks"])
+def incidence(request, spark):
     """Every member is in one crowd, with a rising value, and in a couple with its neighbour."""
     crowd = spark.range(N).selectExpr("-1L AS group", "id AS member", f"(id + 1) / {N} / 4 AS value")
     couples = spark.range(N).selectExpr("id div 2", "id", "0.8D")
-    with settings(spark, {GROUP_MEMBERS: 4}):
-        yield Incidence.of(crowd.union(couples))
+    with settings(spark, {GROUP_MEMBERS: 4} if request.param == "joined" else {}):
+        yield Incidence.of(crowd.union(couples), in_blocks=request.param == "in_blocks")
 
 
 def couples():

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from goldpan.cli import main
@@ -99,6 +100,18 @@ def test_only_a_report_is_ever_replaced(spark, survey_file, out, file, tmp_path)
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_replaced_report_is_kept_and_a_failed_rerun_replaces_nothing(spark, out, tmp_path):
+    def report(line):
+        writers.write_count_report(spark.range(1).selectExpr("id AS line_no", f"{line} AS line"), out)
+
+    report("'first'")
+    report("'second'")
+    with pytest.raises(PySparkException):
+        report("CAST(raise_error('lost') AS string)")
+    assert written_text(out) == "second\n"
+    assert [written_text(folder) for folder in (tmp_path / "out.earlier").iterdir()] == ["first\n"]
+
+
 def test_a_file_of_another_format_is_not_taken_for_a_survey(rating_files, out):
     with pytest.raises(ValueError, match="3 fields"):
         main(["survey-counts", rating_files[0], out])

@@ -21,7 +21,9 @@ def parse_amount(text: Column) -> Column:
 
 def is_rating(text: Column) -> Column:
     """Whether ``text`` is a star rating from 1 to 5, written as digits with an optional fraction."""
-    return text.rlike(_RATING) & text.try_cast("double").between(MIN_RATING, MAX_RATING)
+    in_range = text.rlike(_RATING) & text.try_cast("double").between(MIN_RATING, MAX_RATING)
+    # Most ratings are a single digit, which spares them the pattern.
+    return text.isin("5", "4", "3", "2", "1") | in_range
 
 
 def parse_rating(text: Column) -> Column:

@@ -98,8 +98,8 @@ class KMeansRun:
         spark, finished = self.store.spark, max(self.store.batches(), default=0)
         centroids = self._centroids_after(finished, vectors, k)
         before = self._centroids_after(finished - 1, vectors, k) if finished else None
-        missing = islice(traced_steps(vectors, centroids, before), max(0, iterations - finished))
-        with vectors.cached():
+        with vectors.cached(centroids.joins_vectors) as cached:
+            missing = islice(traced_steps(cached, centroids, before), max(0, iterations - finished))
             for number, step in enumerate(prefetched(spark, missing), finished + 1):
                 centroids = step.centroids
                 shape = {"sizes": centroids.sizes, "origins": centroids.origins}

@@ -4,7 +4,7 @@ A block's rows are its members' cells (``group, member, value``) and, with a nul
 groups (``group, members, values``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,27 +39,40 @@ def overlaps(rows: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
         meeting[pair] = np.arange(len(pair))
         kept = np.flatnonzero((n_common >= wanted.min_common) & (dot >= wanted.min_dot))
         if wanted.best is not None:
-            member = block.member[cell[meeting[kept]]]
-            place = np.arange(len(kept)) - np.searchsorted(member, member)
-            kept = kept[np.lexsort((-np.rint(dot[kept] * 1e9), member))[place < wanted.best]]
+            order, place = _ranked(block.member[cell[meeting[kept]]], dot[kept], kept)
+            kept = kept[order[place < wanted.best]]
         member, partner = block.member[cell[meeting[kept]]], block.partner[entry[meeting[kept]]]
         yield pa.record_batch({"member": member, "partner": partner, "n_common": n_common[kept], "dot": dot[kept]})
 
 
-def overlaps_in_groups(rows: pa.Table, above: float) -> Iterator[pa.RecordBatch]:
-    """``group, member, partner, deviation, dot`` for each cell without a value and the partners in its group.
+def neighbors(rows: pa.Table, above: float, cuts: Sequence[int] = ()) -> Iterator[pa.RecordBatch]:
+    """``group, member, partner, deviation, dot, stands_for`` for each cell without a value and those in its group.
 
-    The lists also need their ``deviations``. Only dot products ``above`` the bound are passed on.
+    The lists also need their ``deviations``. Only dot products ``above`` the bound count. With ascending ``cuts``, the
+    partners ranked between two cuts are pooled into one row: their mean ``dot``, their ``deviation`` weighted by it,
+    and the number of cuts before them as the ``partner``.
     """
     block = _Block(rows)
     asks = block.cells["value"].is_null().to_numpy()
-    group, deviation = block.cells["group"].to_numpy(), flatten(block.lists["deviations"])[1]
+    group, deviations = block.cells["group"].to_numpy(), pc.list_flatten(block.lists["deviations"]).to_numpy()
     for cell, entry in block.meetings():
-        pair, dot = block.dot_products(cell, entry)
-        kept = np.flatnonzero(asks[cell] & (dot > above)[pair])
-        cell, entry = cell[kept], entry[kept]
-        columns = [group[cell], block.member[cell], block.partner[entry], deviation[entry], dot[pair[kept]]]
-        yield pa.record_batch(columns, ["group", "member", "partner", "deviation", "dot"])
+        pair, dots = block.dot_products(cell, entry)
+        kept = np.flatnonzero(asks[cell] & (dots > above)[pair])
+        cell, partner, deviation = cell[kept], block.partner[entry[kept]], deviations[entry[kept]]
+        dot, n = dots[pair[kept]], np.ones(len(kept), np.int64)
+        if cuts:
+            order, place = _ranked(cell, dot, partner)
+            first = np.flatnonzero(np.isin(place, [0, *cuts]))
+            weight, moment, n = (np.add.reduceat(terms[order], first) for terms in (dot, dot * deviation, n))
+            cell, partner = cell[first], np.searchsorted(cuts, place[first], "right")
+            deviation, dot = moment / weight, weight / n
+        columns = [group[cell], block.member[cell], partner, deviation, dot, n]
+        yield pa.record_batch(columns, ["group", "member", "partner", "deviation", "dot", "stands_for"])
+
+
+def _ranked(owner: np.ndarray, dot: np.ndarray, tie_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts the best of each ascending ``owner`` first, and the places, from 0, that they then have."""
+    return np.lexsort((tie_break, -np.rint(dot * 1e9), owner)), np.arange(len(owner)) - np.searchsorted(owner, owner)
 
 
 class _Block:

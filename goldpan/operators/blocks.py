@@ -7,7 +7,7 @@ the unwanted ones before they ever become rows.
 Cells are ``group, size, member, value`` with integer groups and members, as in ``cooccurrence.Incidence``.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import partitions_for
+from goldpan.plans.parallelism import partitions_for, within_cluster
 from goldpan.plans.workspace import measure
 
 
 @dataclass(frozen=True)
 class MemberBlocks:
-    """The ``cells`` of members hashed into ``count`` blocks, one for each task.
+    """The ``cells`` of members hashed into ``count`` blocks, each of which fits a task.
 
     A member whose groups together are more than a task should hold is in no block, and is listed in ``too_wide``.
     """
@@ -60,24 +60,27 @@ class MemberBlocks:
 
         Each ``listed`` column becomes an array under its plural. A long list is cut into slices.
         """
+        spark = partners.sparkSession
+        partitions = within_cluster(spark, self.count)
         block = f"CAST(pmod(xxhash64(member), {self.count}) AS int) AS block"
-        slices = f"ceil(size / {GROUP_MEMBERS.of(partners.sparkSession)})"
+        slices = f"ceil(size / {GROUP_MEMBERS.of(spark)})"
         needs = self.cells.selectExpr("group", f"explode(sequence(0, {slices} - 1)) AS slice", block)
         entry = F.struct(*listed).alias("entry")
         entries = partners.select("group", F.expr(f"pmod(xxhash64(member), {slices}) AS slice"), entry)
         lists = (
             entries.unionByName(needs, allowMissingColumns=True)
-            .repartition(self.count, "group", "slice")
+            .repartition(partitions, "group", "slice")
             .groupBy("group", "slice")
             .agg(F.collect_list("entry").alias("entries"), F.collect_set("block").alias("blocks"))
             .selectExpr("group", *(f"entries.{name} AS `{name}s`" for name in listed), "blocks")
             .withColumn("block", F.explode("blocks"))
             .drop("blocks")
         )
-        rows = self.cells.selectExpr("group", "member", "value", block).unionByName(lists, allowMissingColumns=True)
+        # Cells get empty lists, because Spark takes quadratic time to write a run of null lists to Arrow.
+        cells = self.cells.selectExpr("group", "member", "value", block, *(f"array() AS `{name}s`" for name in listed))
+        rows = cells.unionByName(lists, allowMissingColumns=True)
 
-        def on_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if received := list(batches):
-                yield from kernel(pa.Table.from_batches(received))
+        def on_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from kernel(pa.Table.from_batches(batches))
 
-        return rows.repartitionById(self.count, "block").mapInArrow(on_block, schema)
+        return rows.repartitionById(partitions, "block").groupBy("block").applyInArrow(on_block, schema)

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ class Centroids(ABC):
     the same when emptied centres are dropped.
     """
 
+    joins_vectors: ClassVar[bool] = False
+
     def __init__(self, dimension: int, sizes: Sequence[int], origins: Sequence[int] | None):
         self.dimension, self.sizes, self.k = dimension, list(sizes), len(sizes)
         self.origins = list(origins or range(1, self.k + 1))
@@ -143,7 +146,9 @@ class DenseCentroids(Centroids):
     def table(self) -> DataFrame:
         place, dim = np.nonzero(self.matrix)
         entries = {"cluster_id": (place + 1).astype(np.int32), "dim": dim, "weight": self.matrix[place, dim]}
-        return self._spark.createDataFrame(pa.table(entries)).coalesce(1)
+        # Sent as one row of arrays, because a plan handles local rows one by one.
+        packed = self._spark.createDataFrame(pa.table({name: [values] for name, values in entries.items()}))
+        return packed.selectExpr("inline(arrays_zip(cluster_id, dim, weight))")
 
     def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
         nearest = self._nearest
@@ -190,6 +195,8 @@ class JoinedCentroids(Centroids):
     and all of the skew, so only the long tail is shuffled.
     """
 
+    joins_vectors = True
+
     def __init__(self, entries: DataFrame, dimension: int, sizes: Sequence[int], origins: Sequence[int] | None):
         super().__init__(dimension, sizes, origins)
         self._columns = [f"centre_{number}" for number in range(1, self.k + 1)]

@@ -58,9 +58,9 @@ def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids
     """The centres after that many of Lloyd's iterations. Those left once nothing moves would change nothing."""
     check_counts(iterations=iterations)
     step = None
-    with vectors.cached():
+    with vectors.cached(centroids.joins_vectors) as cached:
         for _ in range(iterations if vectors.rows else 0):
-            earlier, step = step, centroids.step(vectors)
+            earlier, step = step, centroids.step(cached)
             centroids = step.centroids
             if earlier and step.repeats(earlier):
                 break

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -28,17 +28,25 @@ class Vectors:
         ``entries`` is about how many weights there are in all; it sizes the partitions.
         """
         partitions = partitions_for(frame.sparkSession, entries)
-        frame, totals = measure(frame.repartition(partitions, "doc_id").sortWithinPartitions("doc_id"), n=F.count("*"))
+        frame, totals = measure(_by_document(frame, partitions), n=F.count("*"))
         return cls(frame, dimension, totals["n"], partitions)
 
     @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the vectors on the executors for a while. Lost blocks are read again from the checkpoint."""
-        if self.frame.is_cached:
-            yield
+    def cached(self, for_joins: bool = False) -> Iterator[Self]:
+        """Keep the vectors on the executors for a while. Lost blocks are read again from the checkpoint.
+
+        A checkpoint does not tell Spark how it is partitioned. ``for_joins`` lays the vectors out once more, after
+        which joins on ``doc_id`` leave them where they are.
+        """
+        frame = _by_document(self.frame, self.partitions) if for_joins else self.frame
+        if frame.storageLevel.useMemory:
+            yield replace(self, frame=frame)
             return
-        self.frame.persist()
         try:
-            yield
+            yield replace(self, frame=frame.persist())
         finally:
-            self.frame.unpersist()
+            frame.unpersist()
+
+
+def _by_document(frame: DataFrame, partitions: int) -> DataFrame:
+    return frame.repartition(partitions, "doc_id").sortWithinPartitions("doc_id")

@@ -24,7 +24,7 @@ from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import CROWD_MEMBERS, GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import partitions_for
+from goldpan.plans.parallelism import partitions_for, within_cluster
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import materialize
 
@@ -201,7 +201,7 @@ class Incidence:
         right = right.fillna(0, "row").withColumn("col", F.expr(own))
         right = right.withColumnsRenamed({"member": "partner", "value": "partner_value"})
         # The join's output dwarfs its input, so adaptive execution must not size the tasks by the input.
-        partitions = min(partitions_for(spark, self.pairings), 8 * spark.sparkContext.defaultParallelism)
+        partitions = within_cluster(spark, partitions_for(spark, self.pairings))
         tile = ["group", "row", "col"]
         return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), tile)
 

@@ -75,8 +75,8 @@ class CodedBaskets:
 
     @cached_property
     def lists(self) -> DataFrame:
-        """``basket_id, codes``: one row per basket. Only for use if ``fits_lists``."""
-        return materialize(self._pairs.groupBy("basket_id").agg(F.collect_set("code").alias("codes")))
+        """``basket_id, codes``: one row per basket. Only for use where the baskets' length is known to be bounded."""
+        return materialize(self._pairs.groupBy("basket_id").agg(F.sort_array(F.collect_set("code")).alias("codes")))
 
     def support(self, candidates: DataFrame) -> DataFrame:
         """Add the ``support`` to rows with non-empty ``codes``."""

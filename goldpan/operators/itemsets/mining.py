@@ -35,7 +35,7 @@ from goldpan.operators.itemsets.baskets import (
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import partitions_for
+from goldpan.plans.parallelism import partitions_for, within_cluster
 from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize, measure
 
@@ -124,11 +124,11 @@ class Miner:
         """The items with enough rows to be frequent. Row counts bound supports and need no shuffle of the pairs."""
         items = count_by_key(pairs, *self._by, "item")
         baskets = count_by_key(pairs, *self._by, "basket_id").groupBy(*self._by)
-        groups = baskets.agg(F.count("*").alias("n_baskets"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
+        groups = baskets.agg(F.count("*").alias("n_baskets"), F.sum("n").alias("n_rows"), F.max("n").alias("longest"))
         if self._by:
             items = Lookup.of(groups, matches="n_rows").attach_to(items, self._by)
         else:
-            items = items.withColumns({name: F.expr(f"{n}L") for name, n in groups.first().asDict().items()})
+            items = items.withColumns({name: F.expr(f"{n or 0}L") for name, n in groups.first().asDict().items()})
         items = items.withColumn("min_support", threshold.column("n_baskets")).where("n >= min_support")
 
         task_rows, cores = TASK_ROWS.of(self._spark), self._spark.sparkContext.defaultParallelism
@@ -137,6 +137,7 @@ class Miner:
             items.withColumn("blocks", F.expr(f"greatest({fewest}, least({cores}, {most}))")),
             self._by,
             rows=F.sum("n"),
+            longest=F.max("longest"),
             lowest_support=F.coalesce(F.min("min_support"), F.lit(1)),
             diluted=F.expr(f"count_if(blocks > greatest(1, {most}))"),
         )
@@ -155,7 +156,7 @@ class Miner:
         )
         too_many = MOST_BITMAP_CANDIDATES + 1
         # A group's blocks go to consecutive tasks; hashing so few keys would leave some tasks several and others none.
-        partitions = partitions_for(self._spark, self._catalog.totals["rows"] or 0)
+        partitions = within_cluster(self._spark, partitions_for(self._spark, self._catalog.totals["rows"] or 0))
         task = F.pmod(F.hash(F.lit(0), *self._by) + F.col("block"), F.lit(partitions)).cast("int")
         blocks = blocks.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", *self._by, "block")
         local = blocks.applyInArrow(lambda block: locally_frequent(block, too_many), "codes array<bigint>")
@@ -181,12 +182,26 @@ class Miner:
             return True
         return self.baskets.fits_lists and count_by_key(self._catalog.frame, *self._by).where(f"n > {limit}").isEmpty()
 
+    def _has_short_baskets(self) -> bool:
+        """Whether no basket is crowded, so that each can be one list and be paired up without a join."""
+        return min(self._catalog.totals["longest"] or 0, self._catalog.rows) <= GROUP_MEMBERS.of(self._spark)
+
     def _item_supports(self) -> DataFrame:
-        return self.baskets.memberships.groupBy("code").agg(F.count("*").alias("support"))
+        if self._has_short_baskets():
+            held = self.baskets.lists.select(F.explode("codes").alias("code"))
+        else:
+            held = self.baskets.memberships
+        return held.groupBy("code").agg(F.count("*").alias("support"))
 
     def _pair_supports(self) -> DataFrame:
+        """``a, b, n_common`` for the pairs of codes that reach the lowest threshold."""
+        lowest = self._catalog.totals["lowest_support"]
+        if self._has_short_baskets():
+            firsts = self.baskets.lists.select("codes", F.posexplode("codes").alias("place", "a"))
+            pairs = firsts.selectExpr("a", "explode(slice(codes, place + 2, size(codes))) AS b")
+            return pairs.groupBy("a", "b").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= lowest)
         cells = self.baskets.memberships.selectExpr("basket_id AS group", "code AS member", "1D AS value")
-        return Incidence.of(cells).pairs_sharing(self._catalog.totals["lowest_support"])
+        return Incidence.of(cells).pairs_sharing(lowest)
 
     def _frequent(self, counted: DataFrame) -> DataFrame:
         thresholds = self._catalog.select("code", "min_support")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import nine_places
-from goldpan.operators.ratings import ITEM, PAIR, USER
+from goldpan.operators.ratings import PAIR, USER
 
 # The labels of the bands of absolute error, as they are printed.
 BAND_LABELS = (">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4")

@@ -35,13 +35,14 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     items = items.selectExpr("*", f"place div {block_items} AS block", f"place % {block_items} AS slot")
     items = Lookup.of(items, matches="n_ratings", longest_later=F.expr("max(if(block > 0, length, NULL))"))
     rated = items.select(ITEM, "block", "slot").attach_to(ratings.select(*PAIR), ITEM)
-    rated = rated.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
     shards = max(1, math.ceil(model.factors[USER].rows / USERS_PER_TILE))
     partitions = partitions_for(users.sparkSession, n * model.settings.rank * model.factors[USER].rows)
 
-    def score(requests: DataFrame) -> DataFrame:
+    def score(requests: DataFrame, seen: DataFrame) -> DataFrame:
         requests = requests.withColumn("shard", F.pmod(F.xxhash64(USER), F.lit(shards)))
-        requests = materialize(requests.join(rated, [USER, "block"], "left"))
+        seen = seen.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
+        requests = requests.join(seen, [USER, "block"], "left").withColumn("rated", F.coalesce("rated", F.array()))
+        requests = materialize(requests)
         tiles = items.frame.join(requests.select("block", "shard").distinct(), "block")
         tiles = tiles.selectExpr("block AS tile_block", "shard AS tile_shard", ITEM, "slot", "factors")
         tiles = tiles.repartition(partitions, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
@@ -50,7 +51,7 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
             lambda left, right: best_unrated(left, right, n), "user_id string, rank int, item_id string, score double"
         )
 
-    first = score(users.withColumn("block", F.expr("0L")))
+    first = score(users.withColumn("block", F.expr("0L")), rated.where("block = 0"))
     longest = items.totals["longest_later"]
     if longest is None:
         return first
@@ -63,8 +64,12 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     unsettled = unsettled.withColumn("band", F.explode(bands))
     blocks = items.frame.where("block > 0 AND slot = 0")
     blocks = blocks.select("block", F.col("length").alias("reach"), _band(F.col("length"), longest).alias("band"))
-    further = Lookup.of(blocks).attach_to(unsettled, "band").where("reach >= needed").select(USER, "factors", "block")
-    return top_k(first.unionByName(score(further)), [USER], [F.desc("score"), ITEM], n)
+    further = Lookup.of(blocks).attach_to(unsettled, "band").where("reach >= needed")
+    further = Lookup.of(further.select(USER, "factors", "block"))
+    if not further.rows:
+        return first
+    later = score(further.frame, further.select(USER, "block").attach_to(rated, [USER, "block"], "semi"))
+    return top_k(first.unionByName(later), [USER], [F.desc("score"), ITEM], n)
 
 
 def _band(length: Column, longest: float) -> Column:

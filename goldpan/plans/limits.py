@@ -27,4 +27,4 @@ TASK_ROWS = Limit("spark.goldpan.taskRows", 2_000_000)
 GROUP_MEMBERS = Limit("spark.goldpan.groupMembers", 1024)
 
 # The size above which a group of ratings is crowded. It is higher, because their pairs are summed without being rows.
-CROWD_MEMBERS = Limit("spark.goldpan.crowdMembers", 16_384)
+CROWD_MEMBERS = Limit("spark.goldpan.crowdMembers", 32_768)

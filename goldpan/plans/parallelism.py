@@ -33,6 +33,12 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     return max(2, worthwhile, math.ceil(rows / TASK_ROWS.of(spark)))
 
 
+def within_cluster(spark: SparkSession, partitions: int) -> int:
+    """No more ``partitions`` than the cluster is set up to shuffle, for tasks that work piece by piece."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, max(8 * spark.sparkContext.defaultParallelism, configured))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition a file scan that is too small to occupy every core. Larger inputs are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -88,6 +88,24 @@ def test_only_the_long_tail_of_a_large_vocabulary_is_shuffled(spark):
         assert_rows(joined, expected)
 
 
+def test_vectors_cached_for_joins_are_not_shuffled_again(spark):
+    vectors = vectors_of(spark, ROWS, WORD_COUNTS)
+    with vectors.cached(for_joins=True) as cached, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cached.frame.count()
+        joined = cached.frame.join(spark.range(10).toDF("doc_id"), "doc_id")
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+    assert not cached.frame.storageLevel.useMemory
+
+
+def test_shares_too_large_to_collect_are_added_up_first(spark):
+    vectors = vectors_of(spark, ROWS, TFIDF)
+    centroids = kmeans.init_centroids(vectors, IDS[:3])
+    with settings(spark, {BROADCAST_BYTES: 0}):
+        shuffled = centroids.step(vectors)
+    direct = centroids.step(vectors)
+    assert shuffled.repeats(direct) and np.allclose(shuffled.centroids.matrix, direct.centroids.matrix)
+
+
 def test_a_stopped_run_resumes_with_the_same_trace(spark, form, tmp_path):
     dense, vectors = brute_force.dense_vectors(TEXTS, WORD_COUNTS), vectors_of(spark, ROWS, WORD_COUNTS)
     _, trace = brute_force.lloyd(dense, dense[brute_force.seed_order(IDS)[:6]], iterations=7)

@@ -3,11 +3,10 @@
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +30,9 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def row_key() -> Column:
+def row_key(text: str = "text") -> Column:
     """Identifies a document even where ids are null or repeat. Keys sort by id; equal rows share one."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("content"))
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text(text)).alias("content"))
 
 
 def spare_name(label: str) -> str:
@@ -54,51 +53,57 @@ def with_text(docs: DataFrame, changed: Column, text: Column) -> DataFrame:
     return docs
 
 
-def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left", text: str = "text") -> DataFrame:
     """Join narrow ``facts``, at most one per ``key`` (see ``row_key``), to whole documents as the struct ``name``.
 
     While the facts measure small the texts stay where they are. Beyond that they are shuffled once, but not sorted.
     """
     lookup = Lookup.of(facts.select(F.struct(*facts.columns).alias(name)))
     side = F.broadcast(lookup.frame) if lookup.is_small else lookup.frame.hint("shuffle_hash")
-    return docs.join(side, row_key() == F.col(name)["key"], how)
+    return docs.join(side, row_key(text) == F.col(name)["key"], how)
 
 
-def batch_function(spark: SparkSession, result: str, factory: Callable, *arguments: Any) -> Callable[[Column], Column]:
-    """A column function with the type ``result``, computed by ``factory(*arguments)`` on bounded Arrow slices.
+def per_worker(spark: SparkSession, factory: Callable, *arguments: Any) -> Broadcast:
+    """``factory(*arguments)``, built once by each Python worker and kept, with all it has cached, from task to task.
 
-    The arguments are broadcast, so the caller must bound their size. Each Python worker builds the routine once and
-    keeps it, with whatever it has cached, from task to task.
+    The arguments are broadcast, so the caller must bound their size.
     """
-    routine = spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(_Call(factory, *arguments))))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(_Call(factory, *arguments))))
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values):
-                yield routine.value(values[part])
+
+def batch_function(
+    spark: SparkSession, result: str, factory: Callable, *arguments: Any, brief: bool = False
+) -> Callable[[Column], Column]:
+    """A column function with the type ``result``: a routine built ``per_worker`` and run on bounded Arrow slices.
+
+    Results go back slice by slice. If they are ``brief`` they go back by batch, which lets calls share one worker.
+    """
+    routine = per_worker(spark, factory, *arguments)
+
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (routine.value(values[part]) for values in batches for part in slices(values))
+
+    def by_batch(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays(by_slice([values]))
 
     # The routines are deterministic. Saying otherwise keeps the optimizer from running one twice for a filter.
-    return F.arrow_udf(compute, result).asNondeterministic()
+    return F.arrow_udf(by_batch if brief else by_slice, result).asNondeterministic()
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a compressed table in the shared folder, for results too large to checkpoint."""
+    """Compute ``frame`` once into a compressed table in the shared folder, for results too large to checkpoint.
+
+    Spark frees the shuffle files behind it as soon as it is written, not at some later garbage collection.
+    """
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    with transient_shuffles(spark):
-        frame.write.options(**_WIDE_ROWS).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the enclosed actions as each ends, not at some later garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        frame.write.options(**_WIDE_ROWS).parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 class _Call:

@@ -8,10 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from goldpan.llm.kernels.words import Words
-
-# Every ASCII character but letters and digits.
-PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+from goldpan.llm.kernels.words import PUNCTUATION, Words
 
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
 

@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.llm.decontamination import Decontaminator
+from goldpan.llm.html_extraction import extract_main_text
+from goldpan.llm.language_id import LanguageIdentifier
+from goldpan.llm.line_dedup import remove_repeated_runs
+from goldpan.llm.lm_scoring import InterpolatedModel
 from goldpan.llm.secret_scan import find_secrets
 from goldpan.llm.sentence_pieces import PieceCodec
+from goldpan.llm.simhash import SimHash
 from goldpan.llm.tables import PIECE_MODEL, WORD_TOKENIZER, load_table, tokenizer_file
 from goldpan.llm.token_counts import count_tokens
 from goldpan.plans.workspace import new_folder
@@ -13,6 +18,23 @@ from goldpan.plans.workspace import new_folder
 CONTEXT_TOKENS = 2048
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length in code points."""
+    extracted = extract_main_text(load_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model and a unigram baseline, learned from six in seven of them."""
+    return InterpolatedModel(load_table(spark, data_dir, "documents"), held_out=_in_fold(2, of=7)).scores()
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus, and how many lines it lost."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_runs(docs, count_as="n_removed_lines")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and a digest of those items."""
     decontaminator = Decontaminator(load_table(spark, data_dir, "benchmark"))
@@ -57,8 +79,26 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id that it reaches in steps of at most two bits."""
+    groups = SimHash().groups(load_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language under a model that never saw the fifth of them marked ``held_out``."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out), tokenizer_file(PIECE_MODEL)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, counted into a new cache, and whether it is too long for one context."""
     docs = load_table(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_file(WORD_TOKENIZER), new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a checksum of the id falls in the given fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import inf
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -26,17 +27,17 @@ class Lookup:
     _hot_rows: DataFrame | None
 
     @classmethod
-    def of(cls, frame: DataFrame, *, matches: str | None = None, broadcast: bool = True, **totals: Column) -> Self:
+    def of(cls, frame: DataFrame, *, matches: str | None = None, most_bytes: float = inf, **totals: Column) -> Self:
         """Materialize and measure ``frame``, evaluating the aggregates in ``totals`` on the way.
 
         ``matches`` names a column that says how many rows of the other side each row will meet. It decides which
-        keys get salted. Without it, skew is left to adaptive execution. Without ``broadcast``, the table is treated
-        as large whatever its size.
+        keys get salted. Without it, skew is left to adaptive execution. ``most_bytes`` lowers the session's limit
+        for broadcasts; below zero it rules them out.
         """
         spark = frame.sparkSession
         row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
         frame, measured = measure(frame, _rows=F.count("*"), _bytes=F.expr(f"sum(16L + {row_bytes})"), **totals)
-        is_small = broadcast and (measured["_bytes"] or 0) <= BROADCAST_BYTES.of(spark)
+        is_small = (measured["_bytes"] or 0) <= min(most_bytes, BROADCAST_BYTES.of(spark))
         hot_rows = None
         if matches and not is_small:
             salted = frame.withColumn("_salts", F.ceil(F.col(matches) / TASK_ROWS.of(spark)))

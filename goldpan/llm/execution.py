@@ -1,6 +1,7 @@
 """What the corpus operators share: Arrow routines as column functions, row identity, and intermediate tables."""
 
 import pickle
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -9,11 +10,13 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from goldpan.llm.kernels.words import slices
+from goldpan.llm.kernels.words import SLICE_BYTES, slices
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.workspace import new_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parquet options for rows of up to some megabytes: the writer checks its size after each row and flushes early.
@@ -53,12 +56,19 @@ def with_text(docs: DataFrame, changed: Column, text: Column) -> DataFrame:
     return docs
 
 
+def corpus_lookup(frame: DataFrame, matches: str | None = None) -> Lookup:
+    """A table that grows with the corpus. It is broadcast only within the session's own threshold for joins."""
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return Lookup.of(frame, matches=matches, most_bytes=int(number) * 1024 ** " kmgtp".index(unit or " "))
+
+
 def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left", text: str = "text") -> DataFrame:
     """Join narrow ``facts``, at most one per ``key`` (see ``row_key``), to whole documents as the struct ``name``.
 
     While the facts measure small the texts stay where they are. Beyond that they are shuffled once, but not sorted.
     """
-    lookup = Lookup.of(facts.select(F.struct(*facts.columns).alias(name)))
+    lookup = corpus_lookup(facts.select(F.struct(*facts.columns).alias(name)))
     side = F.broadcast(lookup.frame) if lookup.is_small else lookup.frame.hint("shuffle_hash")
     return docs.join(side, row_key(text) == F.col(name)["key"], how)
 
@@ -78,6 +88,7 @@ def batch_function(
 
     Results go back slice by slice. If they are ``brief`` they go back by batch, which lets calls share one worker.
     """
+    _bound_arrow_batches(spark)
     routine = per_worker(spark, factory, *arguments)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,6 +101,12 @@ def batch_function(
     return F.arrow_udf(by_batch if brief else by_slice, result).asNondeterministic()
 
 
+def map_batches(frame: DataFrame, routine: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of bounded size."""
+    _bound_arrow_batches(frame.sparkSession)
+    return frame.mapInArrow(routine, schema)
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a compressed table in the shared folder, for results too large to checkpoint.
 
@@ -106,6 +123,12 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches of texts to one slice: each is buffered often, off the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 7 // 8))
+
+
 class _Call:
     """Unpickles as the result of a call."""
 

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldpan.llm.execution import attach, batch_function, bind, row_key, spare_name, stored, whole_text
+from goldpan.llm.execution import attach, batch_function, bind, map_batches, row_key, spare_name, stored, whole_text
 from goldpan.llm.kernels.signatures import Fingerprinter, Signer, TermLister, count_documents
 from goldpan.plans.lookup import Lookup
 
@@ -42,7 +42,7 @@ class IMatch:
     @classmethod
     def fit(cls, docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, **settings) -> Self:
         """Choose the terms whose ``ln(N / df)`` over all rows is within the band. Null and repeated rows count in N."""
-        counts = docs.select(whole_text().alias("text")).mapInArrow(count_documents, "term long, n long")
+        counts = map_batches(docs.select(whole_text().alias("text")), count_documents, "term long, n long")
         frequencies = counts.groupBy("term").agg(F.sum("n").alias("df"))
         idf = F.log(docs.count() / F.col("df"))
         in_band = frequencies.where(idf.between(idf_band[0] - 1e-9, idf_band[1] + 1e-9))

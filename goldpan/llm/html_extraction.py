@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from goldpan.llm.execution import batch_function, whole_text
+from goldpan.llm.execution import batch_function, map_batches, whole_text
 from goldpan.llm.kernels.wrappers import VOTES, Sampler, extract, vote
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
@@ -46,14 +46,13 @@ def extract_main_text(
     own markup and the weight of its blocks. Pages without a host count as one host. Null and repeated ids are kept,
     other columns are ignored, and an empty table gives no rows.
     """
-    spark = pages.sparkSession
     host = F.regexp_extract(F.lower(F.trim(whole_text("url"))), _HOST, 1)
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
     samples = Lookup.of(_samples(pages, layouts), matches="pages")
-    votes = samples.attach_to(pages, "host").mapInArrow(vote, from_arrow_schema(VOTES))
+    votes = map_batches(samples.attach_to(pages, "host"), vote, from_arrow_schema(VOTES))
     hosts = Lookup.of(samples.frame.join(_wrappers(votes, for_blocks, for_prose), "host", "left"), matches="pages")
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
-    return hosts.attach_to(pages, "host").mapInArrow(extract, schema)
+    return map_batches(hosts.attach_to(pages, "host"), extract, schema)
 
 
 def _samples(pages: DataFrame, layouts: int) -> DataFrame:

@@ -25,13 +25,9 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``text`` to partial document frequencies: ``term`` and ``n``."""
     for batch in batches:
-        found = []
         for part in slices(batch["text"]):
             terms, _, numbers = distinct_terms(batch["text"][part])
-            found.append(pa.table({"term": terms, "n": np.bincount(numbers)}))
-        if found:
-            totals = pa.concat_tables(found).group_by("term", use_threads=False).aggregate([("n", "sum")])
-            yield from totals.rename_columns({"n_sum": "n"}).to_batches()
+            yield pa.record_batch({"term": terms, "n": np.bincount(numbers)})
 
 
 class TermLister:

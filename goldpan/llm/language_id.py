@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldpan.llm.execution import batch_function, per_worker, spare_name, whole_text
+from goldpan.llm.execution import batch_function, map_batches, per_worker, spare_name, whole_text
 from goldpan.llm.kernels.lattice import Identifier, PieceTrie, count_pieces, count_words
 from goldpan.llm.sentence_pieces import read_vocabulary
 from goldpan.plans.workspace import materialize
@@ -54,7 +54,7 @@ class LanguageIdentifier:
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit([size for _, size in sizes]), number))
         sample = labeled.where(draw < sample_size).select(number.alias("language"), "text")
-        words = sample.mapInArrow(count_words, "language int, word string, n long")
+        words = map_batches(sample, count_words, "language int, word string, n long")
         words = words.repartition(spark.sparkContext.defaultParallelism, "language", "word")
         words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")))
         trie = per_worker(spark, PieceTrie, pieces)

@@ -12,9 +12,8 @@ text are one document and get the same result. Null and empty texts stay as they
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldpan.llm.execution import attach, bind, row_key, spare_name, stored, whole_text, with_text
+from goldpan.llm.execution import attach, bind, corpus_lookup, row_key, spare_name, stored, whole_text, with_text
 from goldpan.llm.suffix_array import SuffixArray
-from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import number_rows
 
 
@@ -74,7 +73,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumns({**hashes, "chars": F.length(content) + 1})
     lines = stored(lines.select("key.*", "line", "chars", *hashes), "lines")
     repeated = lines.groupBy(*hashes).count().where("count > 1").withColumn("symbol", F.monotonically_increasing_id())
-    lines = Lookup.of(repeated, matches="count").attach_to(lines, list(hashes))
+    lines = corpus_lookup(repeated, matches="count").attach_to(lines, list(hashes))
     return lines.select(F.struct("doc_id", "content").alias("key"), "line", "chars", "symbol")
 
 
@@ -116,7 +115,7 @@ def _shared_with_earlier(entries: DataFrame) -> DataFrame:
     intervals = ties.groupBy("depth", "interval").agg(
         F.min("lcp").alias("shared"), F.min(F.least("first", "previous")).alias("earliest"), F.count("*").alias("ties")
     )
-    members = Lookup.of(intervals, matches="ties").attach_to(ties, ["depth", "interval"])
+    members = corpus_lookup(intervals, matches="ties").attach_to(ties, ["depth", "interval"])
     members = members.select(F.explode(F.array("first", "previous")).alias("first"), "shared", "earliest")
     return members.where("first > earliest").groupBy("first").agg(F.max("shared").alias("shared"))
 

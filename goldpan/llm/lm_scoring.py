@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from goldpan.llm.execution import stored, whole_text
+from goldpan.llm.execution import map_batches, stored, whole_text
 from goldpan.llm.kernels import ngrams
 from goldpan.llm.kernels.words import SLICE_BYTES
 from goldpan.plans.limits import TASK_ROWS
-from goldpan.plans.workspace import materialize
 
 LONGEST_ORDER = 5
 
@@ -43,7 +42,7 @@ class InterpolatedModel:
 
         rows = docs.select("doc_id", (~F.lit(held_out).eqNullSafe(True)).alias("trains"), whole_text().alias("text"))
         schema = f"ids array<{self._id_type}>, trains array<boolean>, lengths array<long>, words binary, codes binary"
-        blocks = rows.mapInArrow(partial(ngrams.to_blocks, block_bytes), schema)
+        blocks = map_batches(rows, partial(ngrams.to_blocks, block_bytes), schema)
         self._blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
         sizes = self._blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
         sums = sizes.selectExpr("count_if(trains)", "sum(if(trains, lengths, 0))", "sum(lengths)").first()
@@ -82,7 +81,7 @@ class InterpolatedModel:
 
     def _counted(self, order: int) -> DataFrame:
         """The shards' replies for one order. Orders take turns, so only one's requests are on disk at a time."""
-        requests = self._blocks.mapInArrow(partial(ngrams.ask, order, self._shards), f"{_MESSAGE}, keys binary")
+        requests = map_batches(self._blocks, partial(ngrams.ask, order, self._shards), f"{_MESSAGE}, keys binary")
         replies = requests.groupBy("shard").applyInArrow(ngrams.answer, f"{_MESSAGE}, distinct long")
         return stored(replies, "ngram-counts").withColumn("order", F.lit(order))
 

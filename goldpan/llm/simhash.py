@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.llm.components import connected_components
-from goldpan.llm.execution import attach, batch_function, row_key, spare_name, whole_text
+from goldpan.llm.execution import attach, batch_function, corpus_lookup, map_batches, row_key, spare_name, whole_text
 from goldpan.llm.kernels.hamming import SimHasher, build_tree, link_neighbors
-from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import materialize, measure
@@ -66,7 +65,7 @@ class SimHash:
         """Pairs ``a``, ``b`` that connect the ``count`` distinct values of ``fingerprint`` as all close pairs would."""
         members = self._sharded(fingerprints, count)
         sizes = members.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > self.tree_size)
-        crowded = Lookup.of(sizes, matches="size")
+        crowded = corpus_lookup(sizes, matches="size")
         parts = F.coalesce(F.ceil(F.col("size") / self.tree_size), F.lit(1))
         members = crowded.attach_to(members, "shard", "left").select(
             "shard", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), parts.alias("parts"), "fingerprint"
@@ -78,7 +77,7 @@ class SimHash:
         searches = trees.select("nodes", "edges", F.col("nodes").alias("queries"))
         if crowded.rows:
             searches = searches.union(_across_parts(trees.where("parts > 1")))
-        return searches.mapInArrow(partial(link_neighbors, self.max_distance), "a long, b long")
+        return map_batches(searches, partial(link_neighbors, self.max_distance), "a long, b long")
 
     def _sharded(self, fingerprints: DataFrame, count: int) -> DataFrame:
         """A shard is a block's number and as many of its bits as leave an even shard an eighth of a full tree."""
@@ -101,9 +100,9 @@ class SimHash:
         roots = connected_components(self.links(classes, counted["n"])).withColumnRenamed("node", "fingerprint")
         classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         leaders = classes.groupBy("root").agg(F.min("leader").alias("leader"), F.count("*").alias("classes"))
-        leaders = Lookup.of(leaders, matches="classes", broadcast=False)
+        leaders = corpus_lookup(leaders, matches="classes")
         classes = leaders.attach_to(classes.drop("leader"), "root").select("fingerprint", "rows", "leader")
-        return Lookup.of(classes, matches="rows", broadcast=False).attach_to(rows, "fingerprint")
+        return corpus_lookup(classes, matches="rows").attach_to(rows, "fingerprint")
 
 
 def _across_parts(trees: DataFrame) -> DataFrame:
@@ -111,4 +110,4 @@ def _across_parts(trees: DataFrame) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
     askers = trees.where("part > 0").select("shard", earlier, F.col("nodes").alias("queries"))
     askers = askers.repartition(trees.sparkSession.sparkContext.defaultParallelism, "part", F.col("queries")[0])
-    return Lookup.of(trees, matches="parts").attach_to(askers, ["shard", "part"]).select("nodes", "edges", "queries")
+    return corpus_lookup(trees, matches="parts").attach_to(askers, ["shard", "part"]).select("nodes", "edges", "queries")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldpan.plans.lookup import Lookup
+from goldpan.llm.execution import corpus_lookup
 from goldpan.plans.ranking import number_rows, with_ordered_codes
 from goldpan.plans.workspace import materialize, measure
 
@@ -65,6 +65,6 @@ def _doubled(ranked: DataFrame, step: int) -> DataFrame:
     sequence = Window.partitionBy(F.col("at") + F.col("length")).orderBy("at")
     paired = ranked.withColumn("next", F.lead("rank", step, -1).over(sequence))
     codes = with_ordered_codes(paired.groupBy("rank", "next").count(), ["rank", "next"], "code")
-    coded = Lookup.of(codes, matches="count").attach_to(paired, ["rank", "next"])
+    coded = corpus_lookup(codes, matches="count").attach_to(paired, ["rank", "next"])
     order = F.when(F.col("length") > step, F.array_append("order", F.col("code"))).otherwise(F.col("order"))
     return materialize(coded.select("at", "length", "size", F.col("code").alias("rank"), order.alias("order")))

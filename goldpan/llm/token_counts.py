@@ -10,9 +10,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.llm.execution import attach, batch_function, row_key, whole_text
+from goldpan.llm.execution import attach, batch_function, corpus_lookup, row_key, whole_text
 from goldpan.llm.kernels.counting import TokenCounter
-from goldpan.plans.lookup import Lookup
 from goldpan.plans.workspace import materialize, measure
 from goldpan.sources.filesystem import Location
 
@@ -90,7 +89,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         entries.write.mode("append").parquet(f"{cache_path}/tokenizer={tokenizer.digest}")
 
     counts = contents.select("digest", "copies").join(_cached(spark, cache_path, tokenizer), "digest")
-    counted = Lookup.of(counts, matches="copies", broadcast=False).attach_to(rows.drop("key"), "digest")
+    counted = corpus_lookup(counts, matches="copies").attach_to(rows.drop("key"), "digest")
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 

@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
             spark, "long", TokenCounter, tokenizer.library, tokenizer.definition, tokenizer.ignores_spacing
         )
         entries = attach(docs, misses, "miss", "inner").select("miss.digest", count("text").alias("n_tokens"))
-        entries.write.mode("append").parquet(f"{cache_path}/tokenizer={tokenizer.digest}")
+        entries.distinct().write.mode("append").parquet(f"{cache_path}/tokenizer={tokenizer.digest}")
 
     counts = contents.select("digest", "copies").join(_cached(spark, cache_path, tokenizer), "digest")
     counted = corpus_lookup(counts, matches="copies").attach_to(rows.drop("key"), "digest")

@@ -43,7 +43,7 @@ RULES = (
     Rule("passcode", SECRET, rf"(?i)p(?<![a-z]p)((wd|ass|in){_IS}{_VALUE}+|assword{_IS}{_VALUE}{{1,5}}(?!{_VALUE}))"),
     Rule("account", IDENTIFIER, rf"(?i)(?<![a-z])(user(_?name)?|login|uid|(client|account|key)_?id){_IS}[\w.@-]+"),
     Rule("url_password", SECRET, r"://[^\s/:@]*+:[^\s/@]++(?=@)"),
-    Rule("url", ENDPOINT, r"""(?i)\b[a-z][a-z0-9+]{1,15}://(?![^\s/@]*+@)[^\s"'<>]+"""),
+    Rule("url", ENDPOINT, r"""(?i)(?<![a-z])[a-z][a-z0-9+]{1,15}://(?![^\s/@]*+@)[^\s"'<>]+"""),
     Rule("url_host", ENDPOINT, r"@(?<=://[^\s/@]{1,200}@)[\w.-]+(:\d+)?"),
     Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}[\w.-]++(?!://)(?::\d+)?"),
 )

@@ -24,17 +24,17 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 @dataclass(frozen=True)
 class Evidence:
-    """A node is constant if so many other ``pages``, and such a ``share`` of those aligned with it, repeat its text."""
+    """A node is constant if a ``share`` of the aligned pages repeat it, beside so many different ``articles``."""
 
-    pages: int
+    articles: int
     share: float
 
 
 def extract_main_text(
     pages: DataFrame,
     layouts: int = 4,
-    for_blocks: Evidence = Evidence(pages=1, share=0.6),
-    for_prose: Evidence = Evidence(pages=7, share=0.95),
+    for_blocks: Evidence = Evidence(articles=1, share=0.6),
+    for_prose: Evidence = Evidence(articles=7, share=0.95),
 ) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in ``html``, for every row.
 
@@ -67,9 +67,9 @@ def _samples(pages: DataFrame, layouts: int) -> DataFrame:
 def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> DataFrame:
     """Each ``host`` with its ``wrappers``: per ``layout``, the ``template`` nodes and the content ``slot``, if agreed."""
     sums = [F.sum(name).alias(name) for name in ("aligned", "same", "chosen")]
-    nodes = votes.groupBy("host", "layout", "node", "is_prose").agg(*sums)
+    nodes = votes.groupBy("host", "layout", "node", "is_prose").agg(*sums, F.bit_or("witnesses").alias("witnesses"))
     as_prose, as_block = (
-        F.col("same") >= F.greatest(F.lit(evidence.pages), evidence.share * F.col("aligned"))
+        (F.bit_count("witnesses") >= evidence.articles) & (F.col("same") >= evidence.share * F.col("aligned"))
         for evidence in (for_prose, for_blocks)
     )
     is_constant = F.when(F.col("is_prose"), as_prose).otherwise(as_block)

@@ -20,7 +20,7 @@ PROSE = frozenset("#text blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 l
 
 VOTES = pa.schema(
     [("host", pa.string()), ("layout", pa.int32()), ("node", pa.int32()), ("is_prose", pa.bool_())]
-    + [(name, pa.int64()) for name in ("aligned", "same", "chosen")]
+    + [(name, pa.int64()) for name in ("aligned", "same", "chosen", "witnesses")]
 )
 
 
@@ -105,18 +105,21 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each sample node, the pages of a batch that align with it, repeat its text, and have their article in it.
 
     A page with under a tenth of its text different from the sample's is a copy, which says nothing of the template.
+    ``witnesses`` has one bit for each article among the pages that repeat the text, so that copies count once there.
     """
     for batch, pages in _pages(batches):
-        votes = defaultdict(lambda: [0, 0, 0])
+        votes = defaultdict(lambda: [0, 0, 0, 0])
         for host, page in zip(batch["host"].to_pylist(), pages):
             weights = page.weights(page.same)
             if page.partners and 10 * weights[page.root] > page.root.size - page.root.linked:
                 chosen = page.main_block(weights)
+                witness = 1 << int(_digest(" ".join(["", *(node.text for node in chosen.walk())])), 16) % 63
                 for node, number in page.partners.items():
                     tally = votes[host, page.layout, number, node.tag in PROSE]
                     tally[0] += 1
                     tally[1] += node in page.same
                     tally[2] += node is chosen
+                    tally[3] |= witness * (node in page.same)
         if votes:
             yield pa.record_batch([*map(list, zip(*votes)), *map(list, zip(*votes.values()))], VOTES)
 

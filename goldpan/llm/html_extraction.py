@@ -65,7 +65,7 @@ def _samples(pages: DataFrame, layouts: int) -> DataFrame:
 
 
 def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> DataFrame:
-    """Each ``host`` with its ``wrappers``: per ``layout``, the ``template`` nodes and the content ``slot``, if agreed."""
+    """Each ``host`` with its ``wrappers``: per ``layout``, the ``template`` nodes and any agreed ``slot``."""
     sums = [F.sum(name).alias(name) for name in ("aligned", "same", "chosen")]
     nodes = votes.groupBy("host", "layout", "node", "is_prose").agg(*sums, F.bit_or("witnesses").alias("witnesses"))
     as_prose, as_block = (

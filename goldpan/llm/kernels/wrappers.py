@@ -125,7 +125,7 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``page_id``, ``url`` and the ``text`` in the content slot that the host's ``wrappers`` name, less the template."""
+    """``page_id``, ``url`` and the ``text`` in the slot that the host's ``wrappers`` name, less the template."""
     for batch, pages in _pages(batches):
         texts = []
         for wrappers, page in zip(batch["wrappers"], pages):

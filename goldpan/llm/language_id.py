@@ -78,7 +78,8 @@ class LanguageIdentifier:
         if not self.languages:
             return docs.where(_has_letter())
         name = spare_name("prediction")
-        is_wanted = F.col(name)["lang_pred"].isin(sorted(set(self.languages if only is None else only) - {UNDETERMINED}))
+        wanted = set(self.languages if only is None else only) - {UNDETERMINED}
+        is_wanted = F.col(name)["lang_pred"].isin(sorted(wanted))
         predicted = docs.withColumn(name, self._prediction(docs))
         return predicted.where(is_wanted & (F.col(name)["score"] >= min_score)).drop(name)
 

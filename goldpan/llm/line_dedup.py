@@ -55,7 +55,8 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     # A suffix that is not the first of its entry repeats whole. The first repeats as far as its intervals say.
     firsts = entries.select("first").join(_shared_with_earlier(entries), "first", "left")
     firsts = firsts.selectExpr("first AS at", "coalesce(shared, 0) AS shared")
-    runs = starts.join(firsts, "at", "left").selectExpr("key", "line AS start", "line + coalesce(shared, length) AS stop")
+    runs = starts.join(firsts, "at", "left")
+    runs = runs.selectExpr("key", "line AS start", "line + coalesce(shared, length) AS stop")
 
     in_order = Window.partitionBy("key").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

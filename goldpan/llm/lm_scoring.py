@@ -34,7 +34,9 @@ class InterpolatedModel:
     from, all scores are 0; an empty table gives no rows. Other columns are ignored.
     """
 
-    def __init__(self, docs: DataFrame, held_out: Column | bool = False, order: int = 3, block_bytes: int = SLICE_BYTES):
+    def __init__(
+        self, docs: DataFrame, held_out: Column | bool = False, order: int = 3, block_bytes: int = SLICE_BYTES
+    ):
         if not 1 <= order <= LONGEST_ORDER:
             raise ValueError(f"order must be from 1 to {LONGEST_ORDER}")
         self._spark, self._order = docs.sparkSession, order

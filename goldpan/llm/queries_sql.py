@@ -6,10 +6,12 @@ _ALPHANUMERIC_WORDS = _WORDS.format(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SPACED_WORDS = _WORDS.format(r"[^\x20\x09-\x0D]+")
 
 BENCHMARK_OVERLAP = f"""
-WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
 windows AS (
-    SELECT DISTINCT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT DISTINCT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items),
 runs AS (
     SELECT row_no, size, unnest(range(1, len(words) - size + 2)) AS start,
@@ -24,13 +26,14 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
 FROM docs LEFT JOIN found USING (row_no)
 """
 
-# All columns of trigram_scores but the last.
+# All columns of trigram_scores but the last. DuckDB has no CRC-32, so it is spelled out bit by bit.
 UNIGRAM_SCORES = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, list_append({_SPACED_WORDS}, '') AS tokens,
         flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]) AS fed,
-        list_reduce(fed, lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295) AS crc,
-        coalesce(xor(crc, 4294967295) % 7 = 2, false) AS held_out
+        list_reduce(fed, lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295)
+            AS remainder,
+        coalesce(xor(remainder, 4294967295) % 7 = 2, false) AS held_out
     FROM documents),
 tokens AS (SELECT row_no, doc_id, held_out, unnest(tokens) AS token FROM docs),
 counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token)

@@ -110,4 +110,5 @@ def _across_parts(trees: DataFrame) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
     askers = trees.where("part > 0").select("shard", earlier, F.col("nodes").alias("queries"))
     askers = askers.repartition(trees.sparkSession.sparkContext.defaultParallelism, "part", F.col("queries")[0])
-    return corpus_lookup(trees, matches="parts").attach_to(askers, ["shard", "part"]).select("nodes", "edges", "queries")
+    searches = corpus_lookup(trees, matches="parts").attach_to(askers, ["shard", "part"])
+    return searches.select("nodes", "edges", "queries")

@@ -7,6 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldpan.jobs.parameters import pin_parameters
 from goldpan.operators.clustering.centroids import Centroids
 from goldpan.operators.clustering.documents import document_vectors
 from goldpan.operators.clustering.kmeans import (
@@ -16,18 +17,17 @@ from goldpan.operators.clustering.kmeans import (
     kmeans_bisecting,
     kmeans_lloyd,
     kmeans_parallel,
-    leaf_members,
     seed_documents,
     traced_steps,
 )
-from goldpan.operators.clustering.summaries import cluster_report, tree_report
+from goldpan.operators.clustering.summaries import cluster_report, mean_silhouettes, silhouettes, tree_report
 from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.text import TFIDF, Vectorizer, check_feature
 from goldpan.plans.parallelism import prefetched, spread
 from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_corpus
 from goldpan.sources.store import Appended, Replaced, Store
-from goldpan.sources.tables import one_row, save_table
+from goldpan.sources.tables import one_row, save_table, save_tables
 from goldpan.sources.writers import check_report_path, write_cluster_report
 
 # The algorithm letters, each with the name that the report gives it.
@@ -77,15 +77,21 @@ def run_fitted_report(
 def store_topic_tree(documents: DataFrame, leaves: int, iterations: int, output_path: str) -> DataFrame:
     """Bisect on TF-IDF, write each document's leaf ``path``, and return every node's size, error and top terms."""
     vectorizer = Vectorizer.fit(documents)
-    members = leaf_members(bisect(document_vectors(documents, vectorizer, TFIDF), leaves, iterations))
+    members = bisect(document_vectors(documents, vectorizer, TFIDF), leaves, iterations)
     save_table(members.select("doc_id", "path"), output_path)
     return tree_report(members, vectorizer)
 
 
+def store_silhouettes(assigned: DataFrame, dimension: int, output_path: str) -> DataFrame:
+    """Write the silhouette of each of the ``documents`` and their ``means``, and return the first table."""
+    scored = silhouettes(assigned, dimension)
+    return save_tables(output_path, documents=scored, means=mean_silhouettes(scored))[0]
+
+
 class KMeansRun:
     """Lloyd's algorithm that stores the centres after each iteration, and goes on from the last one after a stop.
 
-    A path belongs to one run: resume it with the same vectors and ``k``.
+    A path belongs to one run. Resuming it with another ``k``, or with vectors of another shape, is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,6 +101,7 @@ class KMeansRun:
 
     def run(self, vectors: Vectors, k: int, iterations: int) -> Centroids:
         """Do the iterations that are still missing and return the last centres."""
+        pin_parameters(self.store, k=k, vectors=vectors.rows, dimension=vectors.dimension)
         spark, finished = self.store.spark, max(self.store.batches(), default=0)
         centroids = self._centroids_after(finished, vectors, k)
         before = self._centroids_after(finished - 1, vectors, k) if finished else None

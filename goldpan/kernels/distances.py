@@ -5,7 +5,10 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from goldpan.kernels.arrays import flatten
+from goldpan.kernels.arrays import flatten, from_matrix
+
+# A vector of scope s may only go to a centre whose origin, divided by this, is s.
+SCOPE_SIZE = 1 << 32
 
 
 class NearestCentre:
@@ -15,21 +18,28 @@ class NearestCentre:
         self.centres, self.origins, self.tolerance = centres, np.array(origins, np.int64), tolerance
         self.norms = np.square(centres).sum(axis=1)
 
-    def find(self, dims: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, dims: pa.Array, weights: pa.Array, scopes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's centre, from 0, and its squared distance to it."""
-        n = len(dims)
-        (row, dim), weight = flatten(dims), weights.flatten().to_numpy()
-        dots = np.stack([np.bincount(row, weight * centre[dim], n) for centre in self.centres], axis=1)
-        # The vector's own norm is the same for every centre; leaving it out keeps the comparison precise.
-        excess = self.norms - 2 * dots
+        norm, excess = self._norm_and_excess(dims, weights)
+        excess[scopes.to_numpy()[:, None] != self.origins // SCOPE_SIZE] = np.inf
         place = (excess <= excess.min(axis=1, keepdims=True) + self.tolerance).argmax(axis=1)
-        distance = np.bincount(row, weight * weight, n) + excess[np.arange(n), place]
+        distance = norm + excess[np.arange(len(dims)), place]
         return place, np.where(distance < self.tolerance, 0.0, distance)
 
-    def assign(self, dims: pa.Array, weights: pa.Array) -> pa.Array:
-        place, distance = self.find(dims, weights)
+    def assign(self, dims: pa.Array, weights: pa.Array, scopes: pa.Array) -> pa.Array:
+        place, distance = self.find(dims, weights, scopes)
         return pa.StructArray.from_arrays([(place + 1).astype(np.int32), distance], ["cluster_id", "sq_dist"])
 
+    def distances(self, dims: pa.Array, weights: pa.Array) -> pa.Array:
+        norm, excess = self._norm_and_excess(dims, weights)
+        return from_matrix(norm[:, None] + excess)
+
+    def _norm_and_excess(self, dims: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A vector's own norm is the same for every centre; keeping it apart keeps the comparison precise."""
+        (row, dim), weight = flatten(dims), weights.flatten().to_numpy()
+        dots = np.stack([np.bincount(row, weight * centre[dim], len(dims)) for centre in self.centres], axis=1)
+        return np.bincount(row, weight * weight, len(dims)), self.norms - 2 * dots
+
 
 def member_totals(
     batches: Iterable[pa.RecordBatch], nearest: NearestCentre, before: NearestCentre | None
@@ -42,8 +52,8 @@ def member_totals(
     k, dimension = nearest.centres.shape
     totals = np.zeros(k * dimension + k + 3)
     for batch in batches:
-        dims, weights = batch["dims"], batch["weights"]
-        place, distance = nearest.find(dims, weights)
+        dims, weights, scopes = batch["dims"], batch["weights"], batch["scope"]
+        place, distance = nearest.find(dims, weights, scopes)
         row, dim = flatten(dims)
         np.add.at(totals, place[row] * dimension + dim, weights.flatten().to_numpy())
         totals[k * dimension : -3] += np.bincount(place, minlength=k)
@@ -51,7 +61,7 @@ def member_totals(
         origin = nearest.origins[place]
         # Signed 32-bit terms, so that even their sum over trillions of vectors is exact in a double.
         digest = ((batch["tag"].to_numpy() * (2 * origin + 1)) >> 32).sum()
-        moved = np.count_nonzero(origin != before.origins[before.find(dims, weights)[0]]) if before else 0
+        moved = np.count_nonzero(origin != before.origins[before.find(dims, weights, scopes)[0]]) if before else 0
         totals[-3:] += distance.sum(), digest, moved
     slots = np.flatnonzero(totals)
     yield pa.record_batch({"slot": slots, "total": totals[slots]})

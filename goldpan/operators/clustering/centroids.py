@@ -2,6 +2,8 @@
 
 Centres grow with the vocabulary. While they fit the broadcast limit they are a dense matrix that goes to the
 vectors, and an iteration is one scan that shuffles no vector. Beyond it they are a table joined on the dimension.
+
+Vectors with a ``scope`` column go only to the centres of their scope, so that several fits can share their scans.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
-from goldpan.kernels.distances import NearestCentre, member_totals
+from goldpan.kernels.distances import SCOPE_SIZE, NearestCentre, member_totals
 from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import BROADCAST_BYTES
@@ -77,6 +79,10 @@ class Centroids(ABC):
     def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
         """Add the nearest ``cluster_id`` (ties within 1e-9: the lowest) and the squared distance ``sq_dist`` to it."""
 
+    @abstractmethod
+    def distances(self, vectors: DataFrame, *keys: str) -> DataFrame:
+        """The ``keys`` that identify each vector, and its squared distances to all centres as the list ``sq_dists``."""
+
     def labels(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
         """Only ``key, cluster_id, sq_dist`` of the assignment."""
         return self.assign(vectors, key).select(key, "cluster_id", "sq_dist")
@@ -106,6 +112,28 @@ class Centroids(ABC):
         entries = shares(self, range(self.k)).union(shares(more, places)).groupBy("cluster_id", "dim")
         return Centroids.from_table(entries.agg(F.sum("weight").alias("weight")), self.dimension, sizes, self.origins)
 
+    def merged(self, groups: Sequence[int]) -> "Centroids":
+        """The mean of the members of each group of centres, given each centre's group, from 0 and without gaps."""
+        shares, sizes, origins = self._merged_shape(groups)
+        number = per_cluster([group + 1 for group in groups], "int").alias("merged_id")
+        weight = F.sum(F.col("weight") * per_cluster(shares, "double"))
+        entries = self.table().groupBy(number, "dim").agg(weight).toDF("cluster_id", "dim", "weight")
+        return Centroids.from_table(entries, self.dimension, sizes, origins)
+
+    def inner_products(self) -> np.ndarray:
+        """The dot product of every two centres."""
+        pairs = self.table().toDF("a", "dim", "left").join(self.table().toDF("b", "dim", "right"), "dim")
+        products = np.zeros((self.k, self.k))
+        for a, b, product in pairs.groupBy("a", "b").agg(F.sum(F.col("left") * F.col("right"))).collect():
+            products[a - 1, b - 1] = product
+        return products
+
+    def _merged_shape(self, groups: Sequence[int]) -> tuple[list[float], list[int], list[int]]:
+        """Each centre's share of its group's members, and each group's size and first origin."""
+        sizes = np.bincount(groups, self.sizes).astype(int).tolist()
+        shares = [size / sizes[group] for size, group in zip(self.sizes, groups)]
+        return shares, sizes, [self.origins[groups.index(group)] for group in range(len(sizes))]
+
     def _pooled_sizes(self, more: "Centroids") -> tuple[list[int], list[int]]:
         """The places, from 0, that the centres of ``more`` have here, and the sizes of both together."""
         added = dict(zip(more.origins, more.sizes))
@@ -113,11 +141,15 @@ class Centroids(ABC):
         return [self.origins.index(origin) for origin in more.origins], sizes
 
 
-def per_cluster(values: Sequence[float], kind: str = "bigint") -> Column:
+def per_cluster(values: Sequence[float | str], kind: str = "bigint") -> Column:
     """The one of ``values`` that belongs to a row's ``cluster_id``."""
     return F.get(F.lit(list(values)).cast(f"array<{kind}>"), F.col("cluster_id") - 1)
 
 
+def _scope(vectors: DataFrame) -> Column:
+    return F.col("scope") if "scope" in vectors.columns else F.lit(0).alias("scope")
+
+
 def fits_dense(spark: SparkSession, k: int, dimension: int) -> bool:
     return 8 * k * dimension <= BROADCAST_BYTES.of(spark)
 
@@ -154,18 +186,23 @@ class DenseCentroids(Centroids):
         nearest = self._nearest
 
         @F.arrow_udf("cluster_id int, sq_dist double")
-        def nearest_centre(dims: pa.Array, weights: pa.Array) -> pa.Array:
-            return nearest.assign(dims, weights)
+        def nearest_centre(dims: pa.Array, weights: pa.Array, scopes: pa.Array) -> pa.Array:
+            return nearest.assign(dims, weights, scopes)
+
+        assigned = vectors.withColumn("nearest", nearest_centre("dims", "weights", _scope(vectors)))
+        return assigned.select(*vectors.columns, "nearest.*")
 
-        return vectors.withColumn("nearest", nearest_centre("dims", "weights")).select(*vectors.columns, "nearest.*")
+    def distances(self, vectors: DataFrame, *keys: str) -> DataFrame:
+        nearest = self._nearest
+        to_centres = F.arrow_udf(lambda dims, weights: nearest.distances(dims, weights), "array<double>")
+        return vectors.select(*keys, to_centres("dims", "weights").alias("sq_dists"))
 
     def step(self, vectors: Vectors, before: Centroids | None = None) -> Step:
         if isinstance(before, JoinedCentroids):
             return super().step(vectors, before)
         nearest, earlier = self._nearest, before and before._nearest
-        shares = vectors.frame.selectExpr("xxhash64(doc_id) AS tag", "dims", "weights").mapInArrow(
-            lambda batches: member_totals(batches, nearest, earlier), "slot bigint, total double"
-        )
+        tagged = vectors.frame.select(F.xxhash64("doc_id").alias("tag"), "dims", "weights", _scope(vectors.frame))
+        shares = tagged.mapInArrow(lambda rows: member_totals(rows, nearest, earlier), "slot bigint, total double")
         slots = self.matrix.size + self.k + 3
         # The tasks' shares are added up by a shuffle first, unless all of them together are sure to fit the limit.
         if 16 * slots * vectors.partitions > BROADCAST_BYTES.of(self._spark):
@@ -187,6 +224,15 @@ class DenseCentroids(Centroids):
         sums[places] += more.matrix * np.c_[more.sizes]
         return DenseCentroids(self._spark, sums / np.c_[sizes], sizes, self.origins)
 
+    def merged(self, groups: Sequence[int]) -> Centroids:
+        shares, sizes, origins = self._merged_shape(groups)
+        means = np.zeros((len(sizes), self.dimension))
+        np.add.at(means, groups, self.matrix * np.c_[shares])
+        return DenseCentroids(self._spark, means, sizes, origins)
+
+    def inner_products(self) -> np.ndarray:
+        return self.matrix @ self.matrix.T
+
 
 class JoinedCentroids(Centroids):
     """Centres of any size: one row per dimension, with a weight column for each centre.
@@ -213,16 +259,28 @@ class JoinedCentroids(Centroids):
         return vectors.join(self.labels(vectors, key), key).select(*vectors.columns, "cluster_id", "sq_dist")
 
     def labels(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
-        entries = self._with_weights(vectors.selectExpr(key, f"inline_outer({_ZIPPED})"))
-        norms = self._weights.totals
-        excess = [F.expr(f"{norms[c] or 0}D - 2 * coalesce(sum(weight * {c}), 0D)") for c in self._columns]
-        scored = entries.groupBy(key).agg(F.array(*excess).alias("excess"), F.expr("sum(weight * weight) AS norm"))
+        scored = self._norm_and_excess(vectors.withColumn("scope", _scope(vectors)), key, "scope")
+        in_scope = [
+            F.when(F.col("scope") == origin // SCOPE_SIZE, F.col("excess")[place])
+            for place, origin in enumerate(self.origins)
+        ]
+        scored = scored.withColumn("excess", F.array(*in_scope))
         first_tied = f"array_position(transform(excess, e -> e <= array_min(excess) + {EPSILON}), true)"
-        distance = "coalesce(norm, 0D) + element_at(excess, cluster_id)"
+        distance = "norm + element_at(excess, cluster_id)"
         return scored.withColumn("cluster_id", F.expr(first_tied).cast("int")).selectExpr(
             key, "cluster_id", f"if({distance} < {EPSILON}, 0D, {distance}) AS sq_dist"
         )
 
+    def distances(self, vectors: DataFrame, *keys: str) -> DataFrame:
+        return self._norm_and_excess(vectors, *keys).selectExpr(*keys, "transform(excess, e -> norm + e) AS sq_dists")
+
+    def _norm_and_excess(self, vectors: DataFrame, *keys: str) -> DataFrame:
+        entries = self._with_weights(vectors.selectExpr(*keys, f"inline_outer({_ZIPPED})"))
+        norms = self._weights.totals
+        excess = [F.expr(f"{norms[c] or 0}D - 2 * coalesce(sum(weight * {c}), 0D)") for c in self._columns]
+        norm = F.expr("coalesce(sum(weight * weight), 0D) AS norm")
+        return entries.groupBy(*keys).agg(norm, F.array(*excess).alias("excess"))
+
     @cached_property
     def _most_used(self) -> Lookup:
         """No more than ``room`` dimensions can each have over a ``room``-th of all uses."""

@@ -1,32 +1,31 @@
 """Fitting centres: Lloyd's iterations from repeatable seeds, k-means with spread-out seeds, and top-down splitting."""
 
-import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from goldpan.operators.clustering.centroids import (
-    ENTRIES,
-    Centroids,
-    DenseCentroids,
-    Step,
-    fits_dense,
-    update_centroids,
-)
+
+from goldpan.kernels.distances import SCOPE_SIZE
+from goldpan.operators.clustering.centroids import ENTRIES, Centroids, Step, per_cluster, update_centroids
 from goldpan.operators.clustering.vectors import Vectors
-from goldpan.plans.parallelism import map_concurrently
+from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import measure
 
 DEFAULT_SEED = 42
 
+# The documents drawn by distance for each wanted centre. With this many, even a small topic is rarely missed.
+OVERSAMPLING = 4
+
+# The iterations that turn drawn documents into small clusters, before those are merged into the starting centres.
+SEEDING_ITERATIONS = 2
+
+# A fit from spread-out seeds ends once an iteration lowers the error by less than this share.
+FIT_TOLERANCE = 1e-4
+
 
 def check_counts(k: int = 1, iterations: int = 0) -> None:
     if k < 1:
@@ -48,21 +47,24 @@ def with_seed_numbers(documents: DataFrame, doc_ids: Sequence[int]) -> DataFrame
     return documents.withColumn("cluster_id", number).where("cluster_id > 0")
 
 
-def init_centroids(vectors: Vectors, doc_ids: Sequence[int]) -> Centroids:
+def init_centroids(vectors: Vectors, doc_ids: Sequence[int], origins: Sequence[int] | None = None) -> Centroids:
     """The given documents as centres, in that order."""
     entries = with_seed_numbers(vectors.frame, doc_ids).selectExpr("cluster_id", ENTRIES)
-    return Centroids.from_table(entries, vectors.dimension, [1] * len(doc_ids))
+    return Centroids.from_table(entries, vectors.dimension, [1] * len(doc_ids), origins)
 
 
-def refine(vectors: Vectors, centroids: Centroids, iterations: int) -> Centroids:
-    """The centres after that many of Lloyd's iterations. Those left once nothing moves would change nothing."""
+def refine(vectors: Vectors, centroids: Centroids, iterations: int, tolerance: float = 0.0) -> Centroids:
+    """The centres after that many of Lloyd's iterations, or once the error falls by less than the share ``tolerance``.
+
+    The iterations that are left once nothing moves would change nothing.
+    """
     check_counts(iterations=iterations)
     step = None
     with vectors.cached(centroids.joins_vectors) as cached:
         for _ in range(iterations if vectors.rows else 0):
             earlier, step = step, centroids.step(cached)
             centroids = step.centroids
-            if earlier and step.repeats(earlier):
+            if earlier and (step.repeats(earlier) or abs(earlier.wsse - step.wsse) < tolerance * step.wsse):
                 break
     return centroids
 
@@ -87,92 +89,108 @@ def kmeans_lloyd(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_
 def kmeans_parallel(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> Centroids:
     """K-means from well-spread seeds. There are fewer than ``k`` centres only with fewer distinct vectors.
 
-    This is Spark's k-means|| where its dense centres fit and it finds ``k`` seeds, and k-means++ otherwise.
+    As in k-means|| (Bahmani et al., VLDB 2012), more seeds are drawn than needed, most with a chance in proportion to
+    their squared distance from earlier ones, and their clusters are then merged down to ``k``. Every draw is a hash of
+    the seed and the ``doc_id``, so the result depends neither on the partitioning nor on the cluster.
     """
     check_counts(k, iterations)
-    spark = vectors.frame.sparkSession
-    if 1 < k <= vectors.rows and vectors.dimension and fits_dense(spark, k, vectors.dimension):
-        # The block solver fails where seeding finds fewer than k centres.
-        model = KMeans(k=k, maxIter=iterations, seed=seed, solver="row").fit(_library_vectors(vectors))
-        centres = model.clusterCenters()
-        if len(centres) == k:
-            return DenseCentroids(spark, np.array(centres), model.summary.clusterSizes)
-    return refine(vectors, init_centroids(vectors, _spread_documents(vectors, k, seed)), iterations)
+    if not vectors.rows:
+        return init_centroids(vectors, [])
+    return _fit_scopes(replace(vectors, frame=vectors.frame.withColumn("scope", F.lit(0))), k, iterations, seed)
 
 
-def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> dict[str, Vectors]:
-    """Split clusters in two by k-means until there are ``k`` or none splits, and return the members of each leaf.
+def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split clusters in two by k-means until there are ``k`` or none splits.
 
-    A leaf's path is 'r' for the root, then '0' or '1' for each split. The leaf with the largest error is split
-    next, at the same time as any whose error is over half of that.
+    Returns all vectors with the ``path`` of their leaf, which is 'r' and then '0' or '1' for each split, and its place
+    as ``cluster_id``. The leaf with the largest error is split next, in the same scans as any with over half of that.
     """
     check_counts(k, iterations)
-    leaves = {"r": vectors}
+    members, paths = vectors.frame.withColumn("leaf", F.lit(0)), {0: "r"}
     # The errors of the leaves that may still split. The root has no rival, so its own does not matter.
-    errors = {"r": 1.0} if vectors.rows else {}
-    while errors and len(leaves) < k:
-        worst = sorted(errors, key=lambda path: (-round(errors[path], 9), path))[: k - len(leaves)]
-        chosen = [path for path in worst if errors[path] > errors[worst[0]] / 2]
-        split = map_concurrently(vectors.frame.sparkSession, lambda at: _halves(leaves[at], iterations, seed), chosen)
-        for path, halves in zip(chosen, split):
-            del errors[path]
-            for side, (half, error) in enumerate(halves):
-                leaves.pop(path, None)
-                leaves[f"{path}{side}"] = half
-                if error > 0:
-                    errors[f"{path}{side}"] = error
-    return dict(sorted(leaves.items()))
-
-
-def leaf_members(leaves: dict[str, Vectors]) -> DataFrame:
-    """All vectors, with the ``path`` of their leaf and its place as ``cluster_id``."""
-    labelled = [
-        leaf.frame.withColumns({"path": F.lit(path), "cluster_id": F.lit(number)})
-        for number, (path, leaf) in enumerate(leaves.items(), 1)
-    ]
-    return reduce(DataFrame.union, labelled)
+    errors = {0: 1.0} if vectors.rows else {}
+    while errors and len(paths) < k:
+        worst = sorted(errors, key=lambda leaf: (-round(errors[leaf], 9), paths[leaf]))[: k - len(paths)]
+        chosen = [leaf for leaf in worst if errors[leaf] > errors[worst[0]] / 2]
+        members, parts = _split(replace(vectors, frame=members), chosen, max(paths), iterations, seed)
+        for leaf in chosen:
+            path, _ = paths.pop(leaf), errors.pop(leaf)
+            has_split = len(parts[leaf]) > 1
+            for side, (part, error) in enumerate(parts[leaf].items()):
+                paths[part] = f"{path}{side}" if has_split else path
+                if has_split and error > 0:
+                    errors[part] = error
+    leaves = sorted(paths, key=paths.get)
+    members = members.withColumn("cluster_id", F.array_position(F.lit(leaves), F.col("leaf")).cast("int"))
+    return members.withColumn("path", per_cluster(sorted(paths.values()), "string")).drop("leaf")
 
 
 def kmeans_bisecting(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> Centroids:
     """The means of the leaves of ``bisect``."""
-    return update_centroids(leaf_members(bisect(vectors, k, iterations, seed)), vectors.dimension)
-
-
-def _halves(vectors: Vectors, iterations: int, seed: int) -> list[tuple[Vectors, float]]:
-    """Both parts of a split with their errors, or nothing if the vectors do not split."""
-    totals = {}
-    for side in (1, 2):
-        totals[f"rows_{side}"] = F.expr(f"count_if(cluster_id = {side})")
-        totals[f"error_{side}"] = F.expr(f"sum(if(cluster_id = {side}, sq_dist, 0D))")
-    assigned, totals = measure(kmeans_parallel(vectors, 2, iterations, seed).assign(vectors.frame), **totals)
-    halves = []
-    for side in (1, 2):
-        rows, error = totals[f"rows_{side}"], totals[f"error_{side}"]
-        if not rows:
-            return []
-        # At least two partitions, because Spark runs a union of single partitions as one task.
-        partitions = max(2, math.ceil(vectors.partitions * rows / vectors.rows))
-        members = assigned.where(f"cluster_id = {side}").select(vectors.frame.columns).coalesce(partitions)
-        halves.append((Vectors(members, vectors.dimension, rows, partitions), error))
-    return halves
-
-
-def _spread_documents(vectors: Vectors, k: int, seed: int) -> list[int]:
-    """K-means++ seeds: each is drawn with a chance in proportion to its squared distance from those before it."""
-    chosen = seed_documents(vectors.frame, 1, seed)
-    while 0 < len(chosen) < k:
-        uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.lit(len(chosen))), 11) + 1) / 2**53
-        remote = init_centroids(vectors, chosen).assign(vectors.frame).where("sq_dist > 0")
-        drawn = remote.orderBy(-F.log(uniform) / F.col("sq_dist"), "doc_id").select("doc_id").first()
-        if drawn is None:
+    return update_centroids(bisect(vectors, k, iterations, seed), vectors.dimension)
+
+
+def _split(
+    vectors: Vectors, leaves: Sequence[int], last_leaf: int, iterations: int, seed: int
+) -> tuple[DataFrame, dict[int, dict[int, float]]]:
+    """Move the members of ``leaves`` to new ones after ``last_leaf``. Also returns the errors of each one's parts."""
+    frame, is_chosen = vectors.frame, F.col("leaf").isin(leaves)
+    scoped = frame.where(is_chosen).withColumnRenamed("leaf", "scope")
+    centroids = _fit_scopes(replace(vectors, frame=scoped), 2, iterations, seed)
+    parents = {leaf: origin // SCOPE_SIZE for leaf, origin in enumerate(centroids.origins, last_leaf + 1)}
+    assigned = centroids.assign(scoped).withColumn("leaf", last_leaf + F.col("cluster_id"))
+    together = frame.where(~is_chosen).unionByName(assigned, allowMissingColumns=True).coalesce(vectors.partitions)
+    sums = {f"error_{leaf}": F.expr(f"sum(if(leaf = {leaf}, sq_dist, NULL))") for leaf in parents}
+    members, errors = measure(together, **sums)
+    parts = {leaf: {} for leaf in leaves}
+    for leaf, parent in parents.items():
+        if (error := errors[f"error_{leaf}"]) is not None:
+            parts[parent][leaf] = error
+    return members.select(frame.columns), parts
+
+
+def _fit_scopes(vectors: Vectors, k: int, iterations: int, seed: int) -> Centroids:
+    """Up to ``k`` centres for the vectors of each ``scope``, all fitted in the same scans."""
+    seeds = _draw(vectors.frame, k, F.lit(1.0), seed, 0)
+    small = init_centroids(vectors, list(seeds.values()), list(seeds))
+    # Equal vectors may be drawn together, so this goes on while a scope has too few centres and any vector is left.
+    for turn in count(1):
+        remote = small.assign(vectors.frame).where("sq_dist > 0")
+        drawn = _draw(remote, OVERSAMPLING * k, F.col("sq_dist"), seed, turn)
+        seeds |= drawn
+        small = init_centroids(vectors, list(seeds.values()), list(seeds))
+        clusters = small.step(vectors).centroids
+        sizes = Counter(origin // SCOPE_SIZE for origin in clusters.origins)
+        if all(sizes[origin // SCOPE_SIZE] >= k for origin in drawn):
             break
-        chosen.append(drawn.doc_id)
-    return chosen
-
-
-def _library_vectors(vectors: Vectors) -> DataFrame:
-    """The vectors as Spark ML's sparse type. SQL can build its layout but not cast to it; passing through Arrow can."""
-    layout = f"struct(0Y AS type, {vectors.dimension} AS size, CAST(dims AS array<int>) AS indices, weights AS values)"
-    return vectors.frame.selectExpr(f"{layout} AS features").mapInArrow(
-        lambda batches: batches, StructType().add("features", VectorUDT())
-    )
+    clusters = refine(vectors, clusters, SEEDING_ITERATIONS - 1)
+    centroids = clusters.merged(_cheapest_merges(clusters, k))
+    return refine(vectors, centroids, max(0, iterations - SEEDING_ITERATIONS), FIT_TOLERANCE)
+
+
+def _draw(candidates: DataFrame, n: int, weight: Column, seed: int, turn: int) -> dict[int, int]:
+    """By a new origin, ``n`` documents of each scope, drawn in proportion to ``weight`` by a race of hashed times."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.lit(turn)), 11) + 1) / 2**53
+    times = candidates.select("scope", "doc_id", (-F.log(uniform) / weight).alias("time"))
+    winners = top_k(times, ["scope"], ["time", "doc_id"], n).select("scope", "rank", "doc_id").collect()
+    return {scope * SCOPE_SIZE + turn * n + rank: doc_id for scope, rank, doc_id in sorted(winners)}
+
+
+def _cheapest_merges(clusters: Centroids, k: int) -> list[int]:
+    """For each cluster, its group from 0 after merging those that add least error until no scope has over ``k``."""
+    products, sizes = clusters.inner_products(), np.array(clusters.sizes, float)
+    scopes, groups = np.array(clusters.origins) // SCOPE_SIZE, np.arange(clusters.k)
+    while True:
+        is_left = groups == np.arange(clusters.k)
+        rivals = (scopes[:, None] == scopes) & is_left[:, None] & is_left
+        allowed = np.triu(rivals & (rivals.sum(axis=0) > k), 1)
+        if not allowed.any():
+            return np.unique(groups, return_inverse=True)[1].tolist()
+        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
+        added_error = (distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)).round(9)
+        pair = list(divmod(np.where(allowed, added_error, np.inf).argmin(), clusters.k))
+        shares = sizes[pair] / sizes[pair].sum()
+        products[pair[0]] = shares @ products[pair]
+        products[:, pair[0]] = products[:, pair] @ shares
+        sizes[pair[0]] = sizes[pair].sum()
+        groups[groups == pair[1]] = pair[0]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldpan.functions.numeric import denoised, nine_places
-from goldpan.operators.clustering.centroids import ENTRIES
+from goldpan.functions.numeric import EPSILON, denoised, nine_places
+from goldpan.operators.clustering.centroids import ENTRIES, update_centroids
 from goldpan.operators.text import Vectorizer
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
@@ -69,6 +69,33 @@ def exemplars(assigned: DataFrame, n: int) -> DataFrame:
     return best.select("cluster_id", "kind", "rank", "doc_id", "sq_dist")
 
 
+def silhouettes(assigned: DataFrame, dimension: int) -> DataFrame:
+    """``doc_id, cluster_id, silhouette``: how much nearer a vector is to its own cluster than to the next best.
+
+    Nearness is the mean squared distance to a cluster's other members. That equals the squared distance to its mean
+    plus its variance, so no two vectors are ever compared. A lone member or a lone cluster gets 0, as does a tie.
+    """
+    assigned, totals = measure(assigned.select("doc_id", "cluster_id", "dims", "weights"), last=F.max("cluster_id"))
+    if not totals["last"]:
+        return assigned.select("doc_id", "cluster_id", F.lit(0.0).alias("silhouette"))
+    means = update_centroids(assigned, dimension, list(range(1, totals["last"] + 1)))
+    own = {f"of_{cluster}": F.col("cluster_id") == cluster for cluster in means.origins}
+    to_mean = {name: F.col("sq_dists")[place] for place, name in enumerate(own)}
+    averages = {name: F.avg(F.when(own[name], to_mean[name])) for name in own}
+    measured, variances = measure(means.distances(assigned, "doc_id", "cluster_id"), **averages)
+    to_members = {name: to_mean[name] + variances[name] for name in own}
+    within = [F.when(own[name], F.try_divide(to_members[name] * n, F.lit(n - 1))) for name, n in zip(own, means.sizes)]
+    beside = F.array_min(F.array(*(F.when(~own[name], to_members[name]) for name in own)))
+    scored = measured.withColumns({"a": F.coalesce(*within), "b": beside})
+    silhouette = f"if(abs(b - a) >= {EPSILON}, (b - a) / greatest(a, b), 0D)"
+    return scored.selectExpr("doc_id", "cluster_id", f"{silhouette} AS silhouette")
+
+
+def mean_silhouettes(scored: DataFrame) -> DataFrame:
+    """``cluster_id, size, silhouette`` for each cluster, and with a null id for all vectors."""
+    return scored.rollup("cluster_id").agg(F.count("*").alias("size"), F.avg("silhouette").alias("silhouette"))
+
+
 def tree_report(members: DataFrame, vectorizer: Vectorizer) -> DataFrame:
     """``path, is_leaf, size, error, terms`` for every tree node, given vectors with their leaf's ``path``."""
     nodes = members.withColumnRenamed("path", "leaf").withColumn(

@@ -23,7 +23,7 @@ class Vectors:
 
     @classmethod
     def of(cls, frame: DataFrame, dimension: int, entries: int = 0) -> Self:
-        """Lay the vectors out by ``doc_id``, so that seeded fits do not depend on how the input was split.
+        """Lay the vectors out by ``doc_id``, which spreads them evenly however the input was split.
 
         ``entries`` is about how many weights there are in all; it sizes the partitions.
         """

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldpan.jobs.clustering import KMeansRun, run_fitted_report, run_kmeans_report, store_topic_tree
+from goldpan.jobs.clustering import KMeansRun, run_fitted_report, run_kmeans_report, store_silhouettes, store_topic_tree
 from goldpan.operators.clustering.centroids import per_cluster
 from goldpan.operators.clustering.documents import ClusterModel, document_vectors
 from goldpan.operators.clustering.kmeans import init_centroids, kmeans_lloyd, seed_documents
@@ -78,6 +78,12 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     return exemplars(_clustered(_vectors(spark, data_dir, TFIDF), SEEDED_CLUSTERS), n=5)
 
 
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each review fits its TF-IDF cluster against the next best one. The means are stored beside it."""
+    vectors = _vectors(spark, data_dir, TFIDF)
+    return store_silhouettes(_clustered(vectors, SEEDED_CLUSTERS), vectors.dimension, new_folder(spark, "silhouettes"))
+
+
 def cluster_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten terms to name each TF-IDF cluster by. Its most frequent terms are mostly common to all clusters."""
     documents = reviews(spark, data_dir)

@@ -72,3 +72,18 @@ STREAM_REVIEW_CLUSTERS = f"""{_BY_TFIDF},
         UNION ALL SELECT event_id, '', 0 FROM events)
     SELECT event_id, events.doc_id, cluster_id, sq_dist
     FROM ({nearest("arrived", "run_c20")}) routed JOIN run_ids USING (centre) JOIN events ON event_id = routed.doc_id"""
+
+CLUSTER_SILHOUETTE = f"""{_BY_TFIDF},
+    norms AS (SELECT doc_id, cluster_id, sum(weight * weight) AS norm
+              FROM run_final JOIN run_v USING (doc_id) GROUP BY ALL),
+    sizes AS (SELECT cluster_id AS other, count(*) AS size, sum(norm) AS squares FROM norms GROUP BY ALL),
+    sums AS (SELECT cluster_id AS other, term, sum(weight) AS total
+             FROM run_final JOIN run_v USING (doc_id) GROUP BY ALL),
+    apart AS (
+        SELECT doc_id, cluster_id, cluster_id = other AS is_own, size, size * norm + squares - 2 * dot AS summed
+        FROM (SELECT doc_id, other, sum(weight * total) AS dot FROM run_v JOIN sums USING (term) GROUP BY ALL)
+        JOIN norms USING (doc_id) JOIN sizes USING (other))
+    SELECT doc_id, cluster_id, CASE WHEN abs(b - a) >= 1e-9 THEN (b - a) / greatest(a, b) ELSE 0 END AS silhouette
+    FROM (SELECT doc_id, cluster_id, min(summed / (size - 1)) FILTER (is_own AND size > 1) AS a,
+              min(summed / size) FILTER (NOT is_own) AS b
+          FROM apart GROUP BY ALL)"""

@@ -1,18 +1,20 @@
 """K-means against NumPy, with the centres as a matrix and as a table."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from goldpan.jobs.clustering import KMeansRun, store_topic_tree
+from goldpan.jobs.clustering import KMeansRun, store_silhouettes, store_topic_tree
 from goldpan.operators.clustering import kmeans
 from goldpan.operators.clustering.centroids import DenseCentroids, JoinedCentroids
 from goldpan.operators.clustering.documents import ClusterModel, document_vectors
 from goldpan.operators.clustering.summaries import cluster_report
 from goldpan.operators.text import TFIDF, WORD_COUNTS, Vectorizer
 from goldpan.plans.limits import BROADCAST_BYTES
-from goldpan.queries.clustering import bisecting_kmeans_report, fitted_kmeans_report
+from goldpan.plans.workspace import materialize
+from goldpan.queries.clustering import bisecting_cluster_tree, bisecting_kmeans_report, fitted_kmeans_report
 from goldpan.sources.schemas import CORPUS
 from goldpan.sources.tables import load_table
 from tests import brute_force
@@ -113,6 +115,8 @@ def test_a_stopped_run_resumes_with_the_same_trace(spark, form, tmp_path):
         run = KMeansRun(spark, str(tmp_path))
         run.run(vectors, 6, iterations)
         assert_rows(run.trace(), trace[:iterations])
+    with pytest.raises(ValueError, match="k=6.*k=5"):
+        run.run(vectors, 5, 7)
 
 
 @pytest.mark.parametrize("fit", [kmeans.kmeans_parallel, kmeans.kmeans_bisecting])
@@ -127,6 +131,30 @@ def test_a_fit_does_not_depend_on_the_row_order(spark, fit):
     assert_rows(assignments(fit(first, 3, 5), first), assignments(fit(second, 3, 5), second))
 
 
+@pytest.mark.parametrize(
+    "clusters",
+    [
+        lambda vectors: assignments(kmeans.kmeans_parallel(vectors, 5, 3), vectors),
+        lambda vectors: assignments(kmeans.kmeans_bisecting(vectors, 3, 3), vectors),
+        lambda vectors: kmeans.bisect(vectors, 4, 3).select("doc_id", "path"),
+    ],
+    ids=["fitted", "bisecting", "tree"],
+)
+def test_a_fit_depends_neither_on_the_partitions_nor_on_the_broadcast_limit(spark, clusters):
+    vectors = vectors_of(spark, ROWS, TFIDF)
+    with settings(spark, {BROADCAST_BYTES: 250}):
+        expected = clusters(vectors).collect()
+    for partitions in (2, 4, 7):
+        spread = materialize(vectors.frame.repartition(partitions))
+        assert_rows(clusters(replace(vectors, frame=spread, partitions=partitions)), expected)
+
+
+def test_many_copies_of_few_texts_still_give_every_centre(spark):
+    texts = ["a"] * 300 + ["b " * 99] * 300 + ["c", "d"]
+    vectors = vectors_of(spark, enumerate(texts), WORD_COUNTS)
+    assert sorted(kmeans.kmeans_parallel(vectors, 4, 3).sizes) == [1, 1, 300, 300]
+
+
 @pytest.mark.parametrize("fit", [kmeans.kmeans_lloyd, kmeans.kmeans_parallel, kmeans.kmeans_bisecting])
 @pytest.mark.parametrize(("texts", "distinct"), [([], 0), ([None, " "], 1), (["a b", "b a", "c", "c", "c"], 2)])
 def test_fewer_distinct_vectors_than_clusters(spark, fit, texts, distinct):
@@ -142,6 +170,32 @@ def test_fitted_clusters_of_the_sample_table(spark, data_dir, query):
     assert_good_clusters(query(spark, data_dir), texts, 8)
 
 
+def test_the_sample_tree_lowers_the_error_at_every_split(spark, data_dir):
+    texts = [row.text for row in load_table(spark, data_dir, "review_texts").collect()]
+    nodes = {node.path: node for node in bisecting_cluster_tree(spark, data_dir).collect()}
+    leaves = [node for node in nodes.values() if node.is_leaf]
+    assert nodes["r"][2:4] == pytest.approx((len(texts), scatter(brute_force.dense_vectors(texts, TFIDF))))
+    assert len(leaves) == 8 and sum(leaf.error for leaf in leaves) <= 0.9 * nodes["r"].error
+    for node in (node for node in nodes.values() if not node.is_leaf):
+        left, right = nodes[node.path + "0"], nodes[node.path + "1"]
+        assert left.size + right.size == node.size and left.error + right.error < node.error
+
+
+def test_silhouettes_equal_those_from_all_distances(spark, form, tmp_path):
+    dense, vectors = brute_force.dense_vectors(TEXTS, TFIDF), vectors_of(spark, ROWS, TFIDF)
+    labels = np.array([7, *(1 + len(text or "") % 3 * 2 for text in TEXTS[1:])])
+    distances, expected = np.square(dense[:, None] - dense).sum(axis=2), [0.0]
+    for label, own in zip(labels[1:], distances[1:]):
+        within = own[labels == label].sum() / (np.sum(labels == label) - 1)
+        beside = min(own[labels == other].mean() for other in set(labels) - {label})
+        expected.append(float((beside - within) / max(within, beside)))
+    assigned = vectors.frame.join(table(spark, zip(IDS, labels.tolist()), "doc_id long, cluster_id int"), "doc_id")
+    assert_rows(store_silhouettes(assigned, vectors.dimension, str(tmp_path)), zip(IDS, labels.tolist(), expected))
+    groups = brute_force.grouped(zip(labels.tolist(), expected)) | {None: expected}
+    means = [(label, len(scores), sum(scores) / len(scores)) for label, scores in groups.items()]
+    assert_rows(spark.read.parquet(str(tmp_path / "means")), means)
+
+
 def test_every_tree_node_describes_the_documents_below_it(spark, tmp_path):
     output = str(tmp_path / "leaves")
     nodes = store_topic_tree(table(spark, ROWS, CORPUS), leaves=5, iterations=10, output_path=output)

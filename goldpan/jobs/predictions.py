@@ -9,28 +9,29 @@ from pyspark.sql import functions as F
 
 from goldpan.operators.ratings import ITEM, USER
 from goldpan.operators.ratings.evaluation import BAND_LABELS, BANDS, band_counts, join_truth, rmse
-from goldpan.operators.ratings.factorization import fit_als
-from goldpan.operators.ratings.matrix import RatingMatrix
+from goldpan.operators.ratings.factorization import AlsTrainer
+from goldpan.operators.ratings.matrix import RatingMatrix, matrix_entries
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.validation import row_class
-from goldpan.plans.parallelism import map_concurrently
+from goldpan.plans.parallelism import concurrently
 from goldpan.plans.workspace import measure
 from goldpan.sources.readers import read_predictions, read_ratings
 from goldpan.sources.writers import check_report_path, write_predictions
 
 
-def predict_item_based(train: DataFrame, test: DataFrame) -> DataFrame:
-    return NeighborhoodModel(RatingMatrix(train), ITEM).predict(test).drop("has_neighbors")
+def predict_item_based(entries: DataFrame, test: DataFrame) -> DataFrame:
+    return NeighborhoodModel(RatingMatrix(entries, are_entries=True), ITEM).predict(test).drop("has_neighbors")
 
 
-def predict_user_based(train: DataFrame, test: DataFrame) -> DataFrame:
-    return NeighborhoodModel(RatingMatrix(train), USER).predict(test).drop("has_neighbors")
+def predict_user_based(entries: DataFrame, test: DataFrame) -> DataFrame:
+    return NeighborhoodModel(RatingMatrix(entries, are_entries=True), USER).predict(test).drop("has_neighbors")
 
 
-def predict_als(train: DataFrame, test: DataFrame) -> DataFrame:
-    return fit_als(train).predict_rescaled(test)
+def predict_als(entries: DataFrame, test: DataFrame) -> DataFrame:
+    return AlsTrainer(entries, are_entries=True).fit().predict_rescaled(test)
 
 
+# Each takes the materialized ``matrix_entries`` of the training set, and the test rows.
 PREDICTORS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "item": predict_item_based,
     "user": predict_user_based,
@@ -68,8 +69,9 @@ def run_predictions(
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
     check_report_path(spark, output_path)
-    (train, rejected_train), (test, rejected_test) = map_concurrently(
-        spark, lambda path: _validated(read_ratings(spark, path, multiline)), [train_path, test_path]
+    raw_train, raw_test = (read_ratings(spark, path, multiline) for path in (train_path, test_path))
+    (train, rejected_train), (test, rejected_test) = concurrently(
+        spark, [lambda: _validated_entries(raw_train), lambda: _validated(raw_test)]
     )
     run = PredictionRun.of(PREDICTORS[model](train, test), training=rejected_train, test=rejected_test)
     write_predictions(run.scored, output_path, summary=f"{run}\n")
@@ -86,6 +88,17 @@ def run_evaluation(
 
 def _validated(raw: DataFrame) -> tuple[DataFrame, int]:
     """The valid ratings, parsed from the file only once, and the number of other rows."""
-    rating = F.when(row_class() == "valid", F.col("rating").try_cast("double"))
-    parsed, totals = measure(raw.withColumn("rating", rating), rejected=F.count_if(F.col("rating").isNull()))
+    parsed, totals = measure(_parsed(raw), rejected=F.count_if(F.col("rating").isNull()))
     return parsed.dropna(subset="rating"), totals["rejected"]
+
+
+def _validated_entries(raw: DataFrame) -> tuple[DataFrame, int]:
+    """The matrix entries of the valid ratings, and the number of other rows, which pass as one entry without ids."""
+    ids = {column: F.when(F.col("rating").isNotNull(), F.col(column)) for column in (USER, ITEM)}
+    rejected = F.expr("coalesce(sum(if(mean_rating IS NULL, n, 0)), 0)")
+    entries, totals = measure(matrix_entries(_parsed(raw).withColumns(ids)), rejected=rejected)
+    return entries.dropna(subset="mean_rating"), totals["rejected"]
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("rating", F.when(row_class() == "valid", F.col("rating").try_cast("double")))

@@ -2,6 +2,9 @@
 
 A block's rows are its members' cells (``group, member, value``) and, with a null ``member``, the lists of those
 groups (``group, members, values``).
+
+Every search first lists the pairs that can matter, and then adds a group's share to them from whichever is shorter,
+the group's list or the member's pairs. So a popular group costs a member no more than the pairs that it has anyway.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,31 +20,45 @@ from goldpan.kernels.arrays import flatten, spans
 # Keeps the working memory within the CPU cache.
 PRODUCTS_AT_ONCE = 1 << 15
 
+# A key holds two numbers, the second in the bits below this.
+_HIGH = 1 << 32
+
 
 class Wanted(NamedTuple):
-    """Which overlaps are worth passing on. ``best`` counts per member, by dot product to nine places, then partner."""
+    """Which overlaps are worth passing on. ``best`` counts per member, by dot product to nine places, then partner.
+
+    ``longest`` promises that no partner is longer as a vector, which lets ``min_dot`` rule pairs out unseen.
+    """
 
     ascending: bool = False
     min_common: int = 1
     min_dot: float = -np.inf
     best: int | None = None
+    longest: float = np.inf
 
 
 def overlaps(rows: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     """``member, partner, n_common, dot`` for each member of the block and those that share a group with it."""
     block = _Block(rows)
-    for cell, entry in block.meetings():
+    skipped, led = block.dispensable(wanted)
+    found = block.per_member(block.length * ~skipped) + (wanted.best or 0)
+    leaders = _Leaders(block) if led.any() else None
+    for cells in block.runs(np.minimum(block.length, found)):
+        cell, entry = block.meetings(cells[~skipped[cells]])
         if wanted.ascending:
             ascends = block.member[cell] < block.partner[entry]
             cell, entry = cell[ascends], entry[ascends]
-        pair, dot = block.dot_products(cell, entry)
-        n_common, meeting = np.bincount(pair), np.empty(len(dot), np.int64)
-        meeting[pair] = np.arange(len(pair))
+        keys = block.pair_keys(cell, entry)
+        if leaders:
+            keys = np.concatenate([keys, block.pair_keys(*leaders.meetings(cells[led[cells]], found))])
+        pairs, pair = np.unique(keys, return_inverse=True)
+        met = zip((pair[: len(cell)], cell, entry), block.shared(pairs, cells[skipped[cells]]))
+        n_common, dot = block.sums(len(pairs), *map(np.concatenate, met))
         kept = np.flatnonzero((n_common >= wanted.min_common) & (dot >= wanted.min_dot))
         if wanted.best is not None:
-            order, place = _ranked(block.member[cell[meeting[kept]]], dot[kept], kept)
+            order, place = _ranked(pairs[kept] // _HIGH, dot[kept], kept)
             kept = kept[order[place < wanted.best]]
-        member, partner = block.member[cell[meeting[kept]]], block.partner[entry[meeting[kept]]]
+        member, partner = block.members[pairs[kept] // _HIGH], block.partners[pairs[kept] % _HIGH]
         yield pa.record_batch({"member": member, "partner": partner, "n_common": n_common[kept], "dot": dot[kept]})
 
 
@@ -54,10 +71,12 @@ def neighbors(rows: pa.Table, above: float, cuts: Sequence[int] = ()) -> Iterato
     """
     block = _Block(rows)
     asks = block.cells["value"].is_null().to_numpy()
-    group, deviations = block.cells["group"].to_numpy(), pc.list_flatten(block.lists["deviations"]).to_numpy()
-    for cell, entry in block.meetings():
-        pair, dots = block.dot_products(cell, entry)
-        kept = np.flatnonzero(asks[cell] & (dots > above)[pair])
+    group, deviations = block.cells["group"].to_numpy(), block.listed("deviations")
+    for cells in block.runs(np.minimum(block.length, block.per_member(block.length * asks))):
+        cell, entry = block.meetings(cells[asks[cells]])
+        pairs, pair = np.unique(block.pair_keys(cell, entry), return_inverse=True)
+        _, dots = block.sums(len(pairs), *block.shared(pairs, cells[~asks[cells]]))
+        kept = np.flatnonzero((dots > above)[pair])
         cell, partner, deviation = cell[kept], block.partner[entry[kept]], deviations[entry[kept]]
         dot, n = dots[pair[kept]], np.ones(len(kept), np.int64)
         if cuts:
@@ -75,31 +94,113 @@ def _ranked(owner: np.ndarray, dot: np.ndarray, tie_break: np.ndarray) -> tuple[
     return np.lexsort((tie_break, -np.rint(dot * 1e9), owner)), np.arange(len(owner)) - np.searchsorted(owner, owner)
 
 
+def _find(ascending: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of those ``keys`` that occur, and their places."""
+    places = np.minimum(np.searchsorted(ascending, keys), len(ascending) - 1)
+    hits = np.flatnonzero(ascending[places] == keys)
+    return hits, places[hits]
+
+
 class _Block:
-    """The cells in member order, each with the span of list entries that its group has."""
+    """The cells in member order, each with the ``start`` and ``length`` of its group's entries, in partner order."""
 
     def __init__(self, rows: pa.Table):
         self.cells = rows.select(["group", "member", "value"]).filter(rows["member"].is_valid()).sort_by("member")
-        self.lists = rows.filter(rows["member"].is_null()).sort_by("group")
-        self.member, self._value = self.cells["member"].to_numpy(), self.cells["value"].fill_null(0.0).to_numpy()
-        owner, self.partner = flatten(self.lists["members"])
-        self._partner_value = pc.list_flatten(self.lists["values"]).to_numpy()
-
-        listed, group = self.lists["group"].to_numpy()[owner], self.cells["group"].to_numpy()
-        self._start = np.searchsorted(listed, group)
-        self._length = np.searchsorted(listed, group, "right") - self._start
-        self._first_cells, member_number = np.unique(self.member, return_index=True, return_inverse=True)[1:]
-        self._member_key = member_number << 32
-        self._partner_key = np.unique(self.partner, return_inverse=True)[1]
-
-    def meetings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each cell with each entry of its group, in runs of whole members."""
-        run = (np.cumsum(self._length) - self._length)[self._first_cells] // PRODUCTS_AT_ONCE
+        self.member, self.value = self.cells["member"].to_numpy(), self.cells["value"].fill_null(0.0).to_numpy()
+        self.members, self._first_cells, self._owner = np.unique(self.member, return_index=True, return_inverse=True)
+
+        self._lists = rows.filter(rows["member"].is_null())
+        row, partner = flatten(self._lists["members"])
+        self.partners, numbers = np.unique(partner, return_inverse=True)
+        groups, lists = np.unique(self._lists["group"].to_numpy(), return_inverse=True)
+        keys = lists[row] * _HIGH + numbers
+        self._order = np.argsort(keys)
+        self._entry_keys, self._partner_number = keys[self._order], numbers[self._order]
+        self.partner, self.partner_value = partner[self._order], self.listed("values")
+        self.list_number = self._entry_keys // _HIGH
+
+        listed, group = groups[self.list_number], self.cells["group"].to_numpy()
+        self.start = np.searchsorted(listed, group)
+        self.length = np.searchsorted(listed, group, "right") - self.start
+
+    def listed(self, column: str) -> np.ndarray:
+        return pc.list_flatten(self._lists[column]).to_numpy()[self._order]
+
+    def per_member(self, amounts: np.ndarray) -> np.ndarray:
+        """For each cell, the sum over all cells of its member."""
+        return np.bincount(self._owner, amounts).astype(np.int64)[self._owner]
+
+    def dispensable(self, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
+        """The cells whose lists are not needed to find every wanted pair, and those of them whose leaders are.
+
+        These are each member's largest groups, for as long as they alone could not make a pair wanted.
+        """
+        order, first = np.lexsort((-self.length, self._owner)), self._first_cells[self._owner]
+        squares = np.concatenate([[0.0], np.cumsum(self.value[order] ** 2)])
+        place, norm = np.empty(len(order), np.int64), np.empty(len(order))
+        place[order], norm[order] = np.arange(len(order)) - first, np.sqrt(squares[1:] - squares[first] + 1e-6)
+        skipped = (place < wanted.min_common - 1) | (norm * wanted.longest < wanted.min_dot)
+        if wanted.best is None or wanted.min_dot <= 0 or wanted.ascending or skipped.any():
+            return skipped, np.zeros_like(skipped)
+        led = (place == 0) & (self.length > 2 * (self.per_member(self.length) - self.length + wanted.best))
+        return led, led & (self.value != 0)
+
+    def runs(self, costs: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells in runs of whole members."""
+        run = (np.cumsum(costs) - costs)[self._first_cells] // PRODUCTS_AT_ONCE
         for first, end in pairwise([*self._first_cells[np.unique(run, return_index=True)[1]], len(self.member)]):
-            cell, entry = spans(self._start[first:end], self._length[first:end])
-            yield cell + first, entry
-
-    def dot_products(self, cell: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each meeting's pair, by member and then partner, and the dot product of each pair."""
-        pair = np.unique(self._member_key[cell] | self._partner_key[entry], return_inverse=True)[1]
-        return pair, np.bincount(pair, self._value[cell] * self._partner_value[entry]).astype(float, copy=False)
+            yield np.arange(first, end)
+
+    def meetings(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``cells`` with each entry of its group."""
+        at, entry = spans(self.start[cells], self.length[cells])
+        return cells[at], entry
+
+    def pair_keys(self, cell: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Keys that sort by member and then partner."""
+        return self._owner[cell] * _HIGH + self._partner_number[entry]
+
+    def shared(self, pairs: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pair's number, the cell and the entry of each meeting of ``cells`` that is among the sorted ``pairs``."""
+        first, end = (np.searchsorted(pairs, (self._owner[cells] + after) * _HIGH) for after in (0, 1))
+        is_short = self.length[cells] <= end - first
+        cell, entry = self.meetings(cells[is_short])
+        hits, pair = _find(pairs, self.pair_keys(cell, entry))
+        from_lists = pair, cell[hits], entry[hits]
+
+        at, pair = spans(first[~is_short], (end - first)[~is_short])
+        cell = cells[~is_short][at]
+        hits, entry = _find(self._entry_keys, self.list_number[self.start[cell]] * _HIGH + pairs[pair] % _HIGH)
+        return tuple(map(np.concatenate, zip(from_lists, (pair[hits], cell[hits], entry))))
+
+    def sums(self, n_pairs: int, pair: np.ndarray, cell: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The number of meetings and the dot product of each pair."""
+        products = self.value[cell] * self.partner_value[entry]
+        return np.bincount(pair, minlength=n_pairs), np.bincount(pair, products, n_pairs).astype(float, copy=False)
+
+
+class _Leaders:
+    """The entries of each list and sign, strongest first, with equal values in partner order."""
+
+    def __init__(self, block: _Block):
+        self._block = block
+        self._levels, level = np.unique(-np.abs(block.partner_value).round(13), return_inverse=True)
+        keys = (2 * block.list_number + (block.partner_value < 0)) * _HIGH + level
+        self._order = np.argsort(keys, kind="stable")
+        self._keys = keys[self._order]
+
+    def meetings(self, cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``cells`` with its count of the entries that give it the largest products.
+
+        Where other values could tie with the last of those to nine places, all of them are included.
+        """
+        block, keys = self._block, self._keys
+        side = (2 * block.list_number[block.start[cells]] + (block.value[cells] < 0)) * _HIGH
+        first = np.searchsorted(keys, side)
+        end = np.minimum(first + counts[cells], np.searchsorted(keys, side + _HIGH))
+        weakest, margin = self._levels[keys[end - 1] % _HIGH], 2e-9 / np.abs(block.value[cells])
+        tied_from = np.searchsorted(keys, side + np.searchsorted(self._levels, weakest - margin))
+        tied_to = np.searchsorted(keys, side + np.searchsorted(self._levels, weakest + margin, "right"))
+        end = np.where(keys.take(tied_from, mode="clip") == keys[tied_to - 1], end, tied_to)
+        at, place = spans(first, end - first)
+        return cells[at], self._order[place]

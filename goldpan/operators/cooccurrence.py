@@ -1,16 +1,16 @@
 """Pairs of members that share groups: items with common raters, users with common items, items in common baskets.
 
-Pairing up the members of a group costs its size squared. That is fine for *ordinary* groups, whose size is bounded
-(see ``plans.limits``). Larger groups count as *crowded* as soon as they would make up most of that cost. Each search
-here then first proves which pairs can matter, and looks only those up in the crowded groups. Where a large group is
-paired up after all, as when the result lists its pairs, the work is cut into blocks or tiles that spread over the
-cluster. Every result is exact.
+Pairing up the members of a group costs its size squared. So each search first proves which pairs can matter, and looks
+only those up in the large groups. Inside blocks, that is decided for each member and group by what costs less (see
+``kernels.overlaps``). A group beyond the limit in ``plans.limits`` is *crowded*: its list is not sent to the blocks,
+and the same lookups are joins. Where a large group is paired up after all, as when the result lists its pairs, the
+work is cut into blocks or tiles that spread over the cluster. Every result is exact.
 
 Pair tables have the columns ``a, b, n_common, dot`` with ``a < b``.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import Any, Self
 
@@ -41,12 +41,11 @@ MOST_LEADERS = 1000
 def size_totals(spark: SparkSession, size: str, in_blocks: bool) -> dict[str, Column]:
     """The aggregates over the group sizes that ``Incidence.measured`` needs."""
     limit = (CROWD_MEMBERS if in_blocks else GROUP_MEMBERS).of(spark)
-    pairings = f"coalesce(sum(pow({size}, 2)), 0D)"
     return {
         "rows": F.expr(f"coalesce(sum({size}), 0L)"),
         "largest": F.expr(f"coalesce(max({size}), 0L)"),
-        "pairings": F.expr(pairings),
-        "crowded_above": F.expr(f"if(sum(if({size} > {limit}, pow({size}, 2), 0D)) > {pairings} / 2, {limit}, NULL)"),
+        "pairings": F.expr(f"coalesce(sum(pow({size}, 2)), 0D)"),
+        "crowded_above": F.expr(f"if(max({size}) > {limit}, {limit}, NULL)"),
     }
 
 
@@ -88,6 +87,12 @@ class Incidence:
     def measured(cls, cells: DataFrame, in_blocks: bool, totals: Mapping[str, Any]) -> Self:
         return cls(cells, in_blocks, totals["rows"], totals["largest"], totals["pairings"], totals["crowded_above"])
 
+    def with_crowds_above(self, size: int) -> Self:
+        """The same matrix, in which the groups of more than ``size`` members are crowded too."""
+        if self.largest <= size or self.has_crowds and self.crowded_above <= size:
+            return self
+        return replace(self, crowded_above=size)
+
     @property
     def has_crowds(self) -> bool:
         return self.crowded_above is not None
@@ -108,6 +113,11 @@ class Incidence:
         """Every pair that shares a group."""
         return self._pairs_involving(self.cells, focus)
 
+    def listed_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Add ``n_common`` and ``dot`` to materialized rows ``a, b`` with ``a <= b``. No other pair is ever formed."""
+        found = summed(self.with_crowds_above(0).crowded_products(pairs.select("a", "b")))
+        return pairs.join(found, ["a", "b"], "left").fillna(0, ["n_common", "dot"])
+
     def pairs_sharing(self, n_common: int) -> DataFrame:
         """The pairs that share at least ``n_common`` groups.
 
@@ -126,7 +136,7 @@ class Incidence:
         """
         reached = nine_places(F.col("dot")) >= dot
         if not self.has_crowds:
-            return self._pairs(self.cells, min_dot=dot - EPSILON).where(reached)
+            return self._pairs(self.cells, min_dot=dot - EPSILON, longest=1.0).where(reached)
         length = F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("member").orderBy("rank")))
         skipped = self.most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
         skipped = Lookup.of(skipped.where(F.col("length") < dot - EPSILON))

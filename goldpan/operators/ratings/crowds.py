@@ -39,13 +39,13 @@ _STRATUM = ["group", "crowd", "positive"]
 
 
 class CrowdNeighbors:
-    """The neighbours of distinct ``group, target`` requests whose groups are crowded."""
+    """The neighbours of distinct ``group, target`` requests whose groups, of the given ``size``, are crowded."""
 
     def __init__(self, incidence: Incidence, requests: DataFrame, n_requests: int):
         self._incidence = incidence
         self._partitions = partitions_for(requests.sparkSession, n_requests * ROWS_PER_REQUEST)
         crowds = incidence.most_crowded(1).selectExpr("member AS target", "group AS crowd", "value AS pull")
-        requests = requests.select(*REQUEST).join(crowds, "target", "left")
+        requests = requests.select(*REQUEST, "size").join(crowds, "target", "left")
         requests = materialize(requests.withColumn("positive", F.col("pull") > 0))
         self._members = self._segmented_members(requests)
         self._near = materialize(self._near_members(requests))
@@ -68,7 +68,8 @@ class CrowdNeighbors:
         crowded = self._incidence.crowded
         members = crowded.frame.select("group", "member", "deviation")
         members = crowded.select("member", "value", crowd="group").attach_to(members, "member")
-        members = members.join(requests, ["group", "crowd"], "semi").where(F.abs("value") > EPSILON)
+        strata = Lookup.of(requests.select("group", "crowd", "size").distinct(), matches="size")
+        members = strata.attach_to(members, ["group", "crowd"], "semi").where(F.abs("value") > EPSILON)
         members = members.withColumn("positive", F.col("value") > 0)
         ranked = number_rows(members, [F.abs("value").desc(), "member"], "rank", start=1, by=_STRATUM)
         return ranked.withColumn("segment", F.floor(F.log("rank") / SEGMENT_GROWTH))

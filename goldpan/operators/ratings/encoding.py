@@ -43,7 +43,7 @@ class IdEncoding:
     @classmethod
     def _of(cls, spark: SparkSession, dictionary: Callable[[str], DataFrame]) -> Self:
         def measured(column: str) -> Lookup:
-            return Lookup.of(dictionary(column), matches="n", most_rows=F.max("n"))
+            return Lookup.of(dictionary(column), matches="n")
 
         return cls(dict(zip(PAIR, map_concurrently(spark, measured, PAIR))))
 

@@ -37,8 +37,9 @@ class RatingMatrix:
     in the pair tables, which are far larger than the matrix.
     """
 
-    def __init__(self, ratings: DataFrame):
-        self._entries = materialize(matrix_entries(ratings))
+    def __init__(self, ratings: DataFrame, *, are_entries: bool = False):
+        """With ``are_entries``, the ratings are stored ``matrix_entries`` already, and are not copied again."""
+        self._entries = ratings if are_entries else materialize(matrix_entries(ratings))
         self.sides = dict(zip(PAIR, map_concurrently(ratings.sparkSession, self._side, PAIR)))
         self.means = MeanModel(self.sides[USER], self.sides[ITEM], self.sides[USER].totals["overall"])
 

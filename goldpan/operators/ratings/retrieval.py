@@ -43,9 +43,7 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
         seen = seen.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
         requests = requests.join(seen, [USER, "block"], "left").withColumn("rated", F.coalesce("rated", F.array()))
         requests = materialize(requests)
-        tiles = items.frame.join(requests.select("block", "shard").distinct(), "block")
-        tiles = tiles.selectExpr("block AS tile_block", "shard AS tile_shard", ITEM, "slot", "factors")
-        tiles = tiles.repartition(partitions, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
+        tiles = item_tiles(items.frame, requests, partitions, block_items).groupBy("tile_block", "tile_shard")
         requests = requests.repartition(partitions, "block", "shard").groupBy("block", "shard")
         return requests.cogroup(tiles).applyInArrow(
             lambda left, right: best_unrated(left, right, n), "user_id string, rank int, item_id string, score double"
@@ -72,6 +70,20 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     return top_k(first.unionByName(later), [USER], [F.desc("score"), ITEM], n)
 
 
+def item_tiles(items: DataFrame, requests: DataFrame, partitions: int, block_items: int) -> DataFrame:
+    """For each requested block and shard of users, one row with the block's ``items``.
+
+    The keys are spread over the tasks before the items are attached, so that the copies of a block that every user
+    asks for are made where they are used.
+    """
+    tiles = requests.selectExpr("block AS tile_block", "shard AS tile_shard").distinct()
+    packed = F.collect_list(F.struct(ITEM, "slot", "factors")).alias("items")
+    copied = tiles.groupBy("tile_block").agg((F.count("*") * block_items).alias("copied"))
+    blocks = items.groupBy(F.col("block").alias("tile_block")).agg(packed).join(copied, "tile_block")
+    spread = tiles.repartition(partitions, "tile_block", "tile_shard")
+    return Lookup.of(blocks, matches="copied").attach_to(spread, "tile_block")
+
+
 def _band(length: Column, longest: float) -> Column:
     """The band of a length, from 0 up to ``LENGTH_BANDS`` for the longest."""
     return F.floor(F.greatest(length, F.lit(0.0)) / (longest or 1.0) * LENGTH_BANDS)

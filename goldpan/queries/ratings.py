@@ -17,10 +17,10 @@ from goldpan.operators.ratings.similarity import Similarity
 from goldpan.operators.ratings.validation import classify_cold_start
 from goldpan.operators.tabular import stack
 from goldpan.plans.parallelism import map_concurrently
-from goldpan.plans.workspace import new_folder
+from goldpan.plans.workspace import materialize, new_folder
 from goldpan.queries.inputs import feed_ratings, held_out_ratings, rating_files, training_ratings
 from goldpan.sources.readers import read_predictions
-from goldpan.sources.tables import load_table
+from goldpan.sources.tables import load_table, save_table
 from goldpan.sources.writers import write_predictions
 from goldpan.streaming.job import StreamJob
 from goldpan.streaming.ratings import DailyPredictionError, ItemMeans, RatingMatrixUpsert, RatingPredictions
@@ -104,6 +104,13 @@ def approx_user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighborhoodModel(_matrix(spark, data_dir), USER).estimate(pairs).selectExpr(*PAIR, "prediction AS estimate")
 
 
+def prediction_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored item and user similarities that the held-out predictions need, each once, and no others."""
+    ratings, test = _matrix(spark, data_dir), held_out_ratings(spark, data_dir)
+    needed = map_concurrently(spark, lambda by: Similarity(ratings, by).needed_for(test), SIDES)
+    return save_table(stack("side", dict(zip(SIDES.values(), needed))), new_folder(spark, "similarities"))
+
+
 def prediction_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked neighbours and weights behind each item-based prediction."""
     return _item_model(spark, data_dir).explain(held_out_ratings(spark, data_dir))
@@ -134,7 +141,8 @@ def cf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and error bands of the item-based, user-based and factor predictions, as read back from their files."""
-    train, test = training_ratings(spark, data_dir), held_out_ratings(spark, data_dir)
+    train = materialize(matrix.matrix_entries(training_ratings(spark, data_dir)))
+    test = held_out_ratings(spark, data_dir)
 
     def errors(model: str) -> DataFrame:
         write_predictions(PREDICTORS[model](train, test), path := new_folder(spark, "predictions"))
@@ -153,9 +161,9 @@ def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_items_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists of similar items after the feed's new and changed ratings, with each entry's earlier rank."""
-    train, lists = training_ratings(spark, data_dir), SimilarItemLists(spark, new_folder(spark, "similar-items"))
-    lists.initialize(train)
-    lists.refresh(train, feed_ratings(spark, data_dir))
+    lists = SimilarItemLists(spark, new_folder(spark, "similar-items"))
+    lists.initialize(training_ratings(spark, data_dir))
+    lists.refresh(feed_ratings(spark, data_dir))
     return lists.compared_with(0)
 
 

@@ -185,3 +185,18 @@ STREAM_DAILY_PREDICTION_ERROR = f"""{_INPUTS}
         {", ".join(f"count(*) FILTER ({_BAND} = {band}) AS band_{band}" for band in range(5))}
     FROM (SELECT *, baseline AS prediction FROM {_baseline("feed")})
     WHERE rated_at >= logged_at - INTERVAL 24 HOURS AND prediction IS NOT NULL GROUP BY 1"""
+
+
+def _needed(side: str, via: str) -> str:
+    return f"""
+    SELECT '{side}' AS side, a AS target_id, b AS other_id, n_requests, coalesce(n_common, 0) AS n_common,
+        coalesce({denoised("sim")}, 0) AS sim
+    FROM (SELECT {side}_id AS a, id AS b, count(*) AS n_requests
+          FROM (SELECT DISTINCT user_id, item_id FROM test WHERE {side}_id IN (SELECT {side}_id FROM train))
+          JOIN {side}_cells ON via = {via} GROUP BY ALL)
+    LEFT JOIN {side}_sims USING (a, b)"""
+
+
+PREDICTION_SIMILARITIES = f"""{_INPUTS},
+    {_similarities("item", "item_id", "user_id")}, {_similarities("user", "user_id", "item_id")}
+    {_needed("item", "user_id")} UNION ALL {_needed("user", "item_id")}"""

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from goldpan.kernels import overlaps as kernel
+from goldpan.kernels.arrays import spans
 from goldpan.kernels.overlaps import Wanted
 from goldpan.operators.cooccurrence import Incidence
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
@@ -13,6 +14,7 @@ from tests.support import assert_rows, settings, table
 
 CELLS = "group bigint, member bigint, value double"
 SELECTIONS = [Wanted(), Wanted(ascending=True, min_common=2), Wanted(min_dot=0.5, best=3), Wanted(min_common=999)]
+PRUNED = [Wanted(True, min_common=3), Wanted(True, min_dot=0.5, longest=1.0), Wanted(min_dot=1e-9, best=11)]
 
 
 def random_cells(groups=60, members=40):
@@ -23,6 +25,28 @@ def random_cells(groups=60, members=40):
     return [(int(group), int(member) << 33, float(rng.integers(-2, 3))) for group, member in np.argwhere(held)]
 
 
+def popular_cells(members, popular):
+    """Members of length 1 that are all in the same ``popular`` groups, weakly, and each in three small ones."""
+    rng = np.random.default_rng(6)
+    values = rng.choice([-2.0, -1.0, 1.0, 2.0], (members, popular + 3)) * ([0.3] * popular + [1] * 3)
+    values[::7, 0] = 0
+    small = rng.integers(members // 6, size=(members, 3)) * 3 + [0, 1, 2]
+    groups = np.hstack([np.tile(members + np.arange(popular), (members, 1)), small])
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return list(zip(groups.ravel().tolist(), np.arange(members).repeat(popular + 3).tolist(), values.ravel().tolist()))
+
+
+def as_block(cells, requests=()):
+    own = pa.table(dict(zip(["group", "member", "value"], zip(*cells, *requests))))
+    lists = own.drop_null().group_by("group", use_threads=False).aggregate([("member", "list"), ("value", "list")])
+    lists = lists.rename_columns({"member_list": "members", "value_list": "values"})
+    return pa.concat_tables([lists.append_column("deviations", lists["values"]), own], promote_options="default")
+
+
+def rows_of(batches):
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+
 def expected_overlaps(cells, wanted):
     groups, members, values = zip(*cells)
     ids, column = np.unique(members, return_inverse=True)
@@ -31,7 +55,7 @@ def expected_overlaps(cells, wanted):
     rows = []
     for member, common, dots in zip(ids.tolist(), held.T @ held, dense.T @ dense):
         kept = (common >= wanted.min_common) & (dots >= wanted.min_dot) & ((ids > member) | (not wanted.ascending))
-        best = sorted(np.flatnonzero(kept), key=lambda at: -dots[at])[: wanted.best]
+        best = sorted(np.flatnonzero(kept), key=lambda at: -np.rint(dots[at] * 1e9))[: wanted.best]
         rows += [(member, int(ids[at]), int(common[at]), float(dots[at])) for at in best]
     return rows
 
@@ -41,11 +65,33 @@ def expected_overlaps(cells, wanted):
 def test_the_kernel_gives_the_same_sums_in_runs_of_any_length(monkeypatch, wanted, at_once):
     monkeypatch.setattr(kernel, "PRODUCTS_AT_ONCE", at_once)
     cells = random_cells()
-    own = pa.table(dict(zip(["group", "member", "value"], zip(*cells))))
-    lists = own.group_by("group", use_threads=False).aggregate([("member", "list"), ("value", "list")])
-    lists = lists.rename_columns({"member_list": "members", "value_list": "values"})
-    found = kernel.overlaps(pa.concat_tables([lists, own], promote_options="default"), wanted)
-    assert_rows([tuple(row.values()) for batch in found for row in batch.to_pylist()], expected_overlaps(cells, wanted))
+    assert_rows(rows_of(kernel.overlaps(as_block(cells), wanted)), expected_overlaps(cells, wanted))
+
+
+@pytest.mark.parametrize("wanted", [*PRUNED, Wanted(ascending=True, min_dot=0.3, longest=1.0)])
+@pytest.mark.parametrize("popular", [1, 2])
+def test_pruning_around_popular_groups_loses_no_pair(wanted, popular):
+    cells = popular_cells(300, popular)
+    assert_rows(rows_of(kernel.overlaps(as_block(cells), wanted)), expected_overlaps(cells, wanted))
+
+
+@pytest.mark.parametrize(("wanted", "popular"), [("asked", 2), (PRUNED[0], 2), (PRUNED[1], 2), (PRUNED[2], 1)])
+def test_work_grows_in_proportion_to_a_popular_group(monkeypatch, wanted, popular):
+    def counted(starts, lengths):
+        work[-1] += lengths.sum()
+        return spans(starts, lengths)
+
+    monkeypatch.setattr(kernel, "spans", counted)
+    sizes, work = np.array([8000, 16_000, 30_000, 34_000]), []
+    for members in sizes:
+        work.append(0)
+        cells = popular_cells(members, popular)
+        if wanted == "asked":
+            requests = [(member // 2, member, None) for member in range(0, members, 3)]
+            assert sum(map(len, kernel.neighbors(as_block(cells, requests), above=0.0)))
+        else:
+            assert sum(map(len, kernel.overlaps(as_block(cells), wanted)))
+    assert (work / sizes).max() < min(200, 1.1 * (work / sizes).min())
 
 
 def test_a_member_of_every_group_is_kept_out_of_the_blocks(spark):

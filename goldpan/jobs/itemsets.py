@@ -5,8 +5,9 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldpan.jobs.parameters import pin_parameters
 from goldpan.operators.itemsets.analysis import itemsets_by_size
-from goldpan.operators.itemsets.baskets import MinSupport, complete_pairs, itemset_support
+from goldpan.operators.itemsets.baskets import MinSupport, as_threshold, complete_pairs, itemset_support
 from goldpan.operators.itemsets.mining import Miner, frequent_itemsets
 from goldpan.plans.parallelism import concurrently, prefetched
 from goldpan.plans.workspace import materialize
@@ -38,7 +39,7 @@ def run_itemset_report(
 class LevelwiseRun:
     """Mines one size at a time and stores each, so that a stopped run goes on from the last finished size.
 
-    A path belongs to one run: resume it with the same pairs and threshold.
+    A path belongs to one run. Resuming it with another threshold, or another number of pairs, is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,6 +48,7 @@ class LevelwiseRun:
 
     def run(self, pairs: DataFrame, min_support: int | MinSupport, max_size: int | None = None) -> None:
         """Mine the sizes that are still missing, up to ``max_size`` if one is given."""
+        pin_parameters(self.store, min_support=as_threshold(min_support), pairs=pairs.count())
         miner, finished = Miner(pairs, min_support), max(self.store.batches(), default=0)
         last = miner.restore_level(finished, self.itemsets().where(F.col("size") == finished)) if finished else None
         missing = islice(miner.levels(last), None if max_size is None else max(0, max_size - finished))
@@ -78,6 +80,7 @@ class BasketStore:
 
     def merge(self, pairs: DataFrame) -> int:
         """Add the pairs that are new, which may extend stored baskets, and return the batch that is now current."""
+        pin_parameters(self.store, min_support=as_threshold(self.min_support))
         batch, stored = self.store.next_batch(), self.store.read("pairs")
         fresh = materialize(complete_pairs(pairs).select(stored.columns).subtract(stored))
         if batch > 0 and fresh.isEmpty():

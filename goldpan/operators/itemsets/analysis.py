@@ -19,10 +19,12 @@ def rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """``antecedent, consequent, support, confidence, lift`` for rules that predict one item. Needs ``n_baskets``."""
     supports = Lookup.of(itemsets)
     found = supports.frame.where("size >= 2").withColumn("consequent", F.explode("itemset"))
-    found = found.selectExpr("*", "array_remove(itemset, consequent) AS antecedent", "array(consequent) AS alone")
+    singles = supports.frame.where("size = 1").selectExpr("itemset[0] AS consequent", "support AS consequent_support")
+    consequents = singles.join(found.groupBy("consequent").count(), "consequent")
+    found = found.selectExpr("*", "array_remove(itemset, consequent) AS antecedent")
     found = supports.select(antecedent="itemset", antecedent_support="support").attach_to(found, "antecedent")
     found = found.withColumn("confidence", F.expr("support / antecedent_support"))
-    found = supports.select(alone="itemset", consequent_support="support").attach_to(found, "alone")
+    found = Lookup.of(consequents, matches="count").attach_to(found, "consequent")
     return found.where(F.col("confidence") >= min_confidence).selectExpr(
         "antecedent", "consequent", "support", "confidence", "confidence / (consequent_support / n_baskets) AS lift"
     )

@@ -39,6 +39,10 @@ class MinSupport:
         return F.expr(f"greatest({self.count}L, (`{n_baskets}` * {parts} + {whole - 1}) div {whole})")
 
 
+def as_threshold(min_support: MinSupport | int) -> MinSupport:
+    return MinSupport(min_support) if isinstance(min_support, int) else min_support
+
+
 def complete_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where("basket_id IS NOT NULL AND item IS NOT NULL")
 
@@ -55,13 +59,15 @@ def item_catalog(items: DataFrame, by: Sequence[str] = (), **totals: Column) ->
 class CodedBaskets:
     """Baskets cut down to the items of a catalog, with itemsets as ascending ``codes``, so rarest item first.
 
-    With ``by``, each group of baskets has codes of its own, which keeps the groups apart in every later step.
+    With ``by``, each group has codes and basket ids of its own, which keeps the groups apart in every later step.
     """
 
     def __init__(self, pairs: DataFrame, catalog: Lookup, by: Sequence[str] = ()):
         self.catalog, self.by = catalog, list(by)
         self._spark = pairs.sparkSession
         self._pairs = catalog.attach_to(complete_pairs(pairs).select(*by, "basket_id", "item"), [*by, "item"])
+        if by:
+            self._pairs = self._pairs.withColumn("basket_id", F.to_json(F.struct(*by, "basket_id")))
 
     @cached_property
     def memberships(self) -> DataFrame:
@@ -93,6 +99,20 @@ class CodedBaskets:
         counted = candidates.frame.join(count(candidates.frame.select("candidate", "codes")), "candidate", "left")
         return counted.drop("candidate").fillna(0, "support")
 
+    def holders(self, candidates: DataFrame) -> DataFrame:
+        """``candidate, basket_id`` for each numbered candidate and each basket that holds all its ``codes``.
+
+        A candidate meets the baskets of its rarest item, salted if even that is popular, and then looks up its other
+        items. No basket is ever one row.
+        """
+        rarest = candidates.selectExpr("candidate", "codes", "codes[0] AS code")
+        rarest = Lookup.of(self.catalog.select("code", "n").attach_to(rarest, "code"), matches="n")
+        tried = rarest.attach_to(self.memberships, "code")
+        rest = F.expr("if(size(codes) = 1, codes, slice(codes, 2, size(codes)))")
+        probes = tried.select("candidate", "basket_id", F.size(rest).alias("needed"), F.explode(rest).alias("code"))
+        found = count_by_key(probes.join(self.memberships, ["basket_id", "code"]), "candidate", "basket_id", "needed")
+        return found.where("n = needed").select("candidate", "basket_id")
+
     def encode(self, itemsets: DataFrame) -> DataFrame:
         """Add the ``codes`` to distinct rows with a non-empty ``itemset`` of catalog items."""
         items = itemsets.withColumn("item", F.explode("itemset"))
@@ -114,12 +134,7 @@ class CodedBaskets:
         return partial.groupBy("candidate").agg(F.sum("support").alias("support"))
 
     def _count_by_joins(self, candidates: DataFrame) -> DataFrame:
-        """Meet the baskets of a candidate's rarest item, then look up its other items. No basket is ever one row."""
-        tried = candidates.withColumn("code", F.col("codes")[0]).join(self.memberships, "code")
-        rest = F.expr("if(size(codes) = 1, codes, slice(codes, 2, size(codes)))")
-        probes = tried.select("candidate", "basket_id", F.size(rest).alias("needed"), F.explode(rest).alias("code"))
-        found = count_by_key(probes.join(self.memberships, ["basket_id", "code"]), "candidate", "basket_id", "needed")
-        return found.where("n = needed").groupBy("candidate").agg(F.count("*").alias("support"))
+        return self.holders(candidates).groupBy("candidate").agg(F.count("*").alias("support"))
 
 
 def itemset_support(pairs: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from goldpan.operators.itemsets.baskets import (
     MOST_BITMAP_CANDIDATES,
     CodedBaskets,
     MinSupport,
+    as_threshold,
     complete_pairs,
     count_baskets,
     item_catalog,
@@ -62,8 +63,7 @@ class Miner:
     def __init__(self, pairs: DataFrame, min_support: MinSupport | int, by: Sequence[str] = ()):
         self._spark = pairs.sparkSession
         self._by = list(by)
-        threshold = MinSupport(min_support) if isinstance(min_support, int) else min_support
-        self._catalog = self._possible_items(complete_pairs(pairs), threshold)
+        self._catalog = self._possible_items(complete_pairs(pairs), as_threshold(min_support))
         self.baskets = CodedBaskets(pairs, self._catalog, by)
 
     def itemsets(self, method: str = "son") -> DataFrame:

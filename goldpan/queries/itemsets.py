@@ -9,13 +9,14 @@ from goldpan.jobs.itemsets import BasketStore, LevelwiseRun, run_itemset_report
 from goldpan.operators.itemsets import analysis
 from goldpan.operators.itemsets.baskets import MinSupport, as_itemset, estimate_item_support, itemset_support
 from goldpan.operators.itemsets.mining import Miner, estimate_frequent_itemsets, frequent_itemsets, son_candidates
+from goldpan.operators.itemsets.suggestions import suggest_items
 from goldpan.operators.tabular import group_to_sets
 from goldpan.operators.text import tokenize
 from goldpan.operators.uploads import parse_basket_lines
 from goldpan.plans.parallelism import spread
 from goldpan.plans.workspace import new_folder
 from goldpan.queries.inputs import reviews, training_ratings
-from goldpan.sources.tables import load_table
+from goldpan.sources.tables import load_table, save_table
 from goldpan.sources.writers import write_csv
 from goldpan.streaming.baskets import FrequentPairs
 from goldpan.streaming.replay import replay
@@ -81,6 +82,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.rules(Miner(_pairs(spark, data_dir), FREQUENT).itemsets(), min_confidence=0.5)
 
 
+def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored suggestions for every basket: the items that it lacks but the rules predict, most confident first."""
+    miner = Miner(_pairs(spark, data_dir), FREQUENT)
+    suggestions = suggest_items(miner.baskets, analysis.rules(miner.itemsets(), min_confidence=0.5))
+    return save_table(suggestions, new_folder(spark, "suggestions"))
+
+
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets condensed to the closed ones, with the maximal ones marked."""
     return analysis.closed(frequent_itemsets(_pairs(spark, data_dir), FREQUENT))

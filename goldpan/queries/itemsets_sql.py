@@ -85,6 +85,19 @@ ASSOCIATION_RULES = f"""{_FREQUENT},
     FROM splits JOIN frequent a ON a.itemset = antecedent JOIN frequent c ON c.itemset = [consequent]
     WHERE 2 * splits.support >= a.support"""
 
+BASKET_SUGGESTIONS = f"""
+    WITH rules AS MATERIALIZED ({ASSOCIATION_RULES}),
+    held AS MATERIALIZED (SELECT DISTINCT * FROM basket_pairs WHERE basket_id IS NOT NULL),
+    holders AS (
+        SELECT antecedent, basket_id
+        FROM (SELECT antecedent, unnest(antecedent) AS item FROM (SELECT DISTINCT antecedent FROM rules))
+        JOIN held USING (item) GROUP BY antecedent, basket_id HAVING count(*) = len(antecedent))
+    SELECT basket_id, consequent AS item,
+        CAST(row_number() OVER (PARTITION BY basket_id ORDER BY max(confidence) DESC, consequent) AS INTEGER) AS rank,
+        max(confidence) AS confidence, count(*) AS n_rules
+    FROM (FROM holders JOIN rules USING (antecedent)) fired
+    ANTI JOIN held ON held.basket_id = fired.basket_id AND held.item = consequent GROUP BY basket_id, consequent"""
+
 CLOSED_ITEMSETS = f"""{_FREQUENT}
     SELECT f.itemset, f.size, f.support, count(larger.support) = 0 AS is_maximal
     FROM frequent f LEFT JOIN frequent larger ON larger.size > f.size AND list_has_all(larger.itemset, f.itemset)

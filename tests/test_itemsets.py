@@ -9,7 +9,7 @@ from goldpan.jobs.itemsets import BasketStore, LevelwiseRun
 from goldpan.operators.itemsets import mining
 from goldpan.operators.itemsets.baskets import MinSupport, estimate_item_support, itemset_support
 from goldpan.operators.itemsets.mining import METHODS, Miner, estimate_frequent_itemsets, frequent_itemsets
-from goldpan.queries.itemsets import approx_frequent_itemsets
+from goldpan.queries.itemsets import approx_frequent_itemsets, approx_item_support
 from goldpan.queries.itemsets_sql import FREQUENT_ITEMSETS
 from goldpan.sources.schemas import BASKET_FILE
 from tests import brute_force
@@ -62,8 +62,9 @@ def test_too_many_local_candidates_hand_over_without_loss(pairs, monkeypatch):
 
 
 @pytest.mark.parametrize("method", METHODS)
-def test_groups_have_their_own_thresholds(spark, method):
+def test_groups_have_their_own_thresholds(spark, any_limits, method):
     rows = [("small" if str(basket).endswith("7") else "large", basket, item) for basket, item in PAIRS]
+    rows += [("same ids", f"b{n}", item) for n in range(20) for item in ("a", "b", str(n % 2))]
     threshold, expected = MinSupport(5, Fraction(1, 5)), []
     for group, members in brute_force.grouped((row[0], row[1:]) for row in rows).items():
         baskets = brute_force.baskets_of(members)
@@ -95,6 +96,8 @@ def test_a_stopped_run_resumes_without_redoing_levels(spark, pairs, tmp_path):
         resumed.run(pairs, 40)
         assert_rows(resumed.itemsets(), brute_force.frequent_itemsets(BASKETS, 40))
     assert finished < set(resumed.itemsets().inputFiles())
+    with pytest.raises(ValueError, match="count=40.*count=41"):
+        resumed.run(pairs, 41)
 
 
 def test_merging_an_upload_twice_changes_nothing(spark, tmp_path):
@@ -125,6 +128,19 @@ def test_sampled_itemsets_are_close(many_pairs):
     assert 0 < errors[-1] <= 0.25 and errors[len(errors) * 9 // 10] <= 0.1
 
 
+def test_the_ready_made_analyses_sample_and_sketch_a_large_table(spark, tmp_path):
+    item = "CAST(CAST(exp(pmod(xxhash64(id), 5000) / 1000) AS int) AS string) AS item"
+    pairs = spark.range(800_000).selectExpr("CAST(id div 2 AS string) AS basket_id", item)
+    pairs.write.parquet(str(tmp_path / "basket_pairs.parquet"))
+    exact = {tuple(row.itemset): row.support for row in frequent_itemsets(pairs, 1500).collect()}
+    found = {tuple(row[0]): row[2] for row in approx_frequent_itemsets(spark, str(tmp_path)).collect()}
+    assert {itemset for itemset, n in exact.items() if n >= 2500} <= found.keys() <= exact.keys()
+    errors = sorted(abs(estimate / exact[itemset] - 1) for itemset, estimate in found.items())
+    assert 0 < errors[-1] <= 0.25 and errors[len(errors) * 9 // 10] <= 0.1
+    sketched = {(row.item,): row.support_estimate for row in approx_item_support(spark, str(tmp_path)).collect()}
+    assert all(sketched[itemset] == pytest.approx(n, rel=0.05) for itemset, n in exact.items() if len(itemset) == 1)
+
+
 def test_a_small_table_is_not_sampled(spark, data_dir):
     assert_rows(approx_frequent_itemsets(spark, data_dir), connect(data_dir).sql(FREQUENT_ITEMSETS).fetchall())
 

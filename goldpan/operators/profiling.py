@@ -47,7 +47,8 @@ def key_skew(keys: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each key column, given with the table that holds it.
 
     Returns ``key_name``, the null and non-null rows, the distinct keys, the largest key with its rows, the median
-    rows per key, and ``row_pairs``: the pairs that a self-join on the key would produce.
+    rows per key, and ``row_pairs``: the pairs that a self-join on the key would produce. That is null if it does not
+    fit 64 bits, as happens from about 4.3 billion rows on one key.
     """
     spark = next(iter(keys.values())).sparkSession
     histograms = [
@@ -69,11 +70,10 @@ def key_skew(keys: Mapping[str, DataFrame]) -> DataFrame:
         F.max_by("lowest_key", n).alias("top_key"),
         F.max(n).alias("top_rows"),
         F.min(F.when(F.col("past_half"), n)).alias("median_rows"),
-        # A key with billions of rows has more pairs than 64 bits can count; the figure then stops at the maximum.
         F.expr("sum(if(present, CAST(n AS decimal(19)) * (n - 1) * keys, 0))").alias("row_pairs"),
     )
-    profile = profile.withColumn("row_pairs", F.expr(f"least(row_pairs, {2 * (2**63 - 1)}BD) div 2"))
-    return _names(spark, list(keys), "key_name").drop("position").join(profile, "key_name", "left").fillna(0)
+    profile = _names(spark, list(keys), "key_name").drop("position").join(profile, "key_name", "left").fillna(0)
+    return profile.withColumn("row_pairs", (F.col("row_pairs") / 2).try_cast("bigint"))
 
 
 def answer_profile(frame: DataFrame, columns: Sequence[str], missing: str) -> DataFrame:

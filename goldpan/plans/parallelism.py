@@ -6,11 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import islice
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from goldpan.plans.limits import TASK_ROWS
+from goldpan.sources.filesystem import Location
 
 Input = TypeVar("Input")
 Result = TypeVar("Result")
@@ -41,10 +43,11 @@ def within_cluster(spark: SparkSession, partitions: int) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition a file scan that is too small to occupy every core. Larger inputs are not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    # Asked of the JVM object, because the Python method would copy the name of every file.
-    files, size = len(frame._jdf.inputFiles()), frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return frame.repartition(cores, *keys) if 0 < files < cores and size < cores * ROW_GROUP_BYTES else frame
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(Location(spark, unquote(uri)).size() for uri in files) < cores * ROW_GROUP_BYTES:
+        return frame.repartition(cores, *keys)
+    return frame
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

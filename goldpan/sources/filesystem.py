@@ -13,6 +13,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of a folder, the own name of a file, or nothing for a missing path."""
         if not self.exists():

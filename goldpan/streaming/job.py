@@ -10,13 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 from goldpan.plans.workspace import materialize
 from goldpan.sources.store import Store, Table
 
+# Unless the session has its own settings, state lives in Spark's embedded RocksDB, and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to a ``Store`` under the batch's own number.
 
     Spark replays a batch that was cut short, and the store skips it if it was already committed, so every row counts
     once. Batch 0 is left for a job's starting state. Jobs that drop redelivered events by id keep every id in Spark's
-    state store, because a copy may come at any time; use the RocksDB state store for long feeds.
+    state store, because a copy may come at any time. So state is kept on disk: see ``STATE_SETTINGS``.
     """
 
     tables: ClassVar[Mapping[str, Table]]
@@ -28,14 +37,23 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or resume after a stop. By default the query takes what has arrived and then ends."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/_progress")
             .foreachBatch(self._on_micro_batch)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        conf = stream.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                conf.unset(name)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch of prepared rows, unless the store already has that batch."""

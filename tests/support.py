@@ -8,6 +8,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,13 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write the rows of each named table as a Parquet file, and return the folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     got, wanted = (

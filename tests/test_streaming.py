@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from goldpan.queries.itemsets import FREQUENT
 from goldpan.sources.filesystem import Location
 from goldpan.sources.schemas import CORPUS, TABLES
 from goldpan.streaming.baskets import FrequentPairs
+from goldpan.streaming.job import STATE_SETTINGS
 from goldpan.streaming.ratings import (
     DailyPredictionError,
     FactorRefresh,
@@ -104,6 +106,8 @@ def test_item_means(spark, path, check):
 def test_rating_predictions(spark, path, tables, check):
     model = NeighborhoodModel(RatingMatrix(training_ratings(spark, tables)), ITEM)
     check(RatingPredictions(spark, path, model), "rating_feed", ratings_sql.STREAM_RATING_PREDICTIONS)
+    assert "RocksDBStateStoreProvider" in Path(path, "_progress", "offsets", "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_daily_error_in_a_zone_with_daylight_saving(spark, path, tables, check):

@@ -10,14 +10,15 @@ WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
 windows AS (
-    SELECT DISTINCT item_id,
+    SELECT DISTINCT item_id, size,
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items),
 runs AS (
-    SELECT row_no, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
-    FROM docs JOIN (SELECT DISTINCT size FROM items) ON size <= len(words)),
-hits AS (SELECT row_no, item_id, unnest(range(start, start + size)) AS word FROM runs JOIN windows USING (run)),
+    SELECT row_no, size, start, string_agg(word, ' ') OVER (
+        PARTITION BY row_no, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING) AS run
+    FROM (SELECT row_no, size, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM docs JOIN (SELECT DISTINCT size FROM items) ON size <= len(words))),
+hits AS (SELECT row_no, item_id, unnest(range(start, start + size)) AS word FROM runs JOIN windows USING (size, run)),
 found AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM hits GROUP BY row_no)

@@ -24,6 +24,7 @@ _INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _CHILDLESS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
+_BOXES = frozenset("center div dl ol section table ul".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
@@ -68,7 +69,7 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The blocks of a page that hold text, without those that its markup declares to be no part of an article."""
+    """The blocks of a page that hold text, without boxes of links and what the markup declares not to be an article."""
     stack, run, linked, in_link = [Node("", "")], [], 0, False
 
     def end_run() -> None:
@@ -183,5 +184,6 @@ def _is_furniture(node: Node, page_size: int, in_article: bool) -> bool:
         # Some sites wrap their whole page in a form, or in an element named after the sidebar beside the article.
         tags = {inner.tag for inner in node.walk()}
         return not ("main" in tags or "h1" in tags and 2 * (node.size - node.linked) > page_size)
-    is_link_list = len(node.children) > 1 and node.linked > 0.8 * node.size and node.size - node.linked < page_size / 2
-    return node.hint == "furniture" or is_link_list
+    if node.tag in _BOXES and node.linked > 0.7 * node.size and node.size - node.linked < page_size / 2:
+        return node.hint == "furniture" or all(inner.tag != "h1" for inner in node.walk())
+    return node.hint == "furniture"

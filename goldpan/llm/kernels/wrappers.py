@@ -81,25 +81,38 @@ class Page:
     def main_block(self, weights: dict[Node, int]) -> Node:
         """The declared article, or else the smallest block with most of the weight or with the headline's text."""
 
-        def has_headline(block: Node) -> bool:
-            return any(node.tag == "h1" and weights[node] for node in block.walk())
+        def headline(block: Node) -> int:
+            return sum(weights[node] for node in block.walk() if node.tag == "h1")
 
         def best(blocks: list[Node], total: int, share: float) -> Node | None:
-            titled = [block for block in blocks if 4 * weights[block] >= total and has_headline(block)]
-            heavy = [block for block in blocks if weights[block] >= share * total]
+            large = [block for block in blocks if 4 * weights[block] >= total]
+            titled = [block for block in large if headline(block) and 4 * (weights[block] - headline(block)) >= total]
+            heavy = [block for block in large if weights[block] >= share * total]
             return max(titled or heavy, key=weights.get, default=None)
 
         articles = [node for node in self.root.walk() if node.tag == "article"]
-        if block := next(filter(has_headline, articles), None) or best(articles, weights[self.root], 0.5):
+        if block := next(filter(headline, articles), None) or best(articles, weights[self.root], 0.25):
             return block
         block = next((node for node in self.root.walk() if node.tag == "main"), self.root)
-        while not any(child.tag in PROSE and weights[child] for child in block.children):
-            inner = best(block.children, weights[block], 0.7)
-            if inner is None or has_headline(block) and not has_headline(inner):
+        while not _has_running_text(block, weights):
+            inner = best(block.children, weights[block], 0.6)
+            if inner is None or headline(block) and not headline(inner):
+                break
+            # Sections, or blocks of one class, are the parts of one text.
+            is_named = inner.tag == "section" or inner.label != inner.tag
+            if is_named and sum(other.label == inner.label and weights[other] > 0 for other in block.children) > 1:
                 break
             block = inner
         return block
 
+    def content(self, block: Node, constant: Container[Node], weights: dict[Node, int]) -> str:
+        """A block's varying text, without the boxes beside its paragraphs that open with a constant caption."""
+        parts = block.children or [block]
+        if any(part.tag in ("p", "#text") and weights[part] for part in parts):
+            parts = [part for part in parts if next(node for node in part.walk() if node.text) not in constant]
+        leaves = (node for part in parts for node in part.walk() if node.text)
+        return " ".join(self.texts[node] for node in leaves if node not in constant)
+
 
 def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each sample node, the pages of a batch that align with it, repeat its text, and have their article in it.
@@ -135,7 +148,7 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = page.weights(constant)
             slots = (node for node, number in page.partners.items() if number == wrapper.get("slot") and weights[node])
             block = next(slots, None) or page.main_block(weights)
-            texts.append(" ".join(page.texts[node] for node in block.walk() if node.text and node not in constant))
+            texts.append(page.content(block, constant, weights))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -146,6 +159,11 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch, (Page(html.as_py(), list(map(sample_of, samples.as_py()))) for html, samples in rows)
 
 
+def _has_running_text(block: Node, weights: dict[Node, int]) -> bool:
+    """Whether paragraphs or the like lie directly in a block. Cells do not count, as old pages are laid out in them."""
+    return any(weights[child] for child in block.children if child.tag in PROSE and child.tag not in ("td", "th"))
+
+
 def _outline(root: Node) -> set[tuple[str, ...]]:
     """The paths of labels in the top three levels, by which layouts are told apart."""
     paths, level = {()}, [((), root)]

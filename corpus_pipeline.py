@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldpan.llm.cli import main
 from goldpan.llm.decontamination import Decontaminator
 from goldpan.llm.language_id import LanguageIdentifier
 from goldpan.llm.line_dedup import remove_repeated_runs
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})

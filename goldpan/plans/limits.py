@@ -1,4 +1,4 @@
-"""Size limits at which the jobs switch strategy. They affect speed and memory, never an exact result."""
+"""Size limits at which the jobs change their plans. They affect speed and memory, not exact results or seeded fits."""
 
 from dataclasses import dataclass
 

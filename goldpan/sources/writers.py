@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import saturated_int
 from goldpan.functions.parsing import csv_quoted
-from goldpan.plans.limits import TASK_ROWS
 from goldpan.sources.filesystem import Location
 
 # Marks a folder as a report, and holds the job's summary if it has one.
@@ -51,16 +50,10 @@ def write_predictions(predictions: DataFrame, path: str, summary: str = "") -> N
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """Write one line per ``size`` that lists its sets by ``position``, as ``(a, b), (a, c)``, and then a blank line."""
     opened = F.concat(F.lit("("), F.array_join("itemset", ", "))
-    longest_line = itemsets.agg(F.max("position")).first()[0] or 0
-    if longest_line <= TASK_ROWS.of(itemsets.sparkSession):
-        in_order = F.sort_array(F.collect_list(F.struct("position", opened.alias("text"))))
-        lines = itemsets.groupBy("size").agg(F.array_join(in_order["text"], "), ").alias("line"))
-        _write_report(lines.orderBy("size").select("line"), path, "text", lineSep=")\n\n")
-    else:
-        # A line too long for one task is written set by set, with the closing bracket as the record terminator.
-        separator = F.when(F.col("position") > 1, ", ").when(F.col("size") > 1, "\n\n").otherwise("")
-        pieces = itemsets.orderBy("size", "position").select(F.concat(separator, opened))
-        _write_report(pieces, path, "text", ending="\n\n", lineSep=")")
+    # A line may be too long for one task, so it is written set by set, with the closing bracket as the terminator.
+    separator = F.when(F.col("position") > 1, ", ").when(F.col("size") > 1, "\n\n").otherwise("")
+    pieces = itemsets.orderBy("size", "position").select(F.concat(separator, opened))
+    _write_report(pieces, path, "text", ending="" if itemsets.isEmpty() else "\n\n", lineSep=")")
 
 
 def write_cluster_report(clusters: DataFrame, algorithm: str, path: str) -> None:

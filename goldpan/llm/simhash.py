@@ -17,6 +17,8 @@ from goldpan.plans.workspace import materialize, measure
 # The work of searching for one fingerprint in all its shards, in ordinary rows.
 SEARCH_COST = 16
 
+_TREES = "shard long, part long, nodes array<long>, edges array<long>"
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -26,9 +28,8 @@ class SimHash:
     lower-cased. A shorter text is one shingle. A null or blank one has fingerprint zero and links like any other.
 
     Equal fingerprints are searched once. Of ``max_distance + 1`` blocks of bits, two close fingerprints agree on one,
-    so each goes to one shard per block, and a shard to BK-trees of about ``tree_size`` nodes at most. A tree is
-    searched where it lies for its own members. The trees of a crowded shard are also sent to that shard's other
-    members: by broadcast while they measure small, and by a shuffle beyond that.
+    so each goes to one shard per block, and a shard to BK-trees of about ``tree_size`` nodes at most. The trees are
+    built by tasks and broadcast to their shards' queries while they measure small; beyond that they are shuffled.
     """
 
     shingle_words: int = 3
@@ -65,18 +66,19 @@ class SimHash:
         """Pairs ``a``, ``b`` that connect the ``count`` distinct values of ``fingerprint`` as all close pairs would."""
         members = self._sharded(fingerprints, count)
         sizes = members.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > self.tree_size)
-        crowded = corpus_lookup(sizes, matches="size")
         parts = F.coalesce(F.ceil(F.col("size") / self.tree_size), F.lit(1))
-        members = crowded.attach_to(members, "shard", "left").select(
-            "shard", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), parts.alias("parts"), "fingerprint"
-        )
-        schema = "shard long, part long, parts long, nodes array<long>, edges array<long>"
-        # Searching costs far more than the rows' bytes suggest, so the partitions are not left to be merged.
-        members = members.repartition(partitions_for(members.sparkSession, count * SEARCH_COST), "shard", "part")
-        trees = materialize(members.groupBy("shard", "part").applyInArrow(build_tree, schema))
-        searches = trees.select("nodes", "edges", F.col("nodes").alias("queries"))
-        if crowded.rows:
-            searches = searches.union(_across_parts(trees.where("parts > 1")))
+        part = F.pmod(F.xxhash64("fingerprint"), parts)
+        members = corpus_lookup(sizes, matches="size").attach_to(members, "shard", "left")
+        members = members.select("shard", part.alias("part"), "fingerprint").groupBy("shard", "part")
+        trees = corpus_lookup(members.applyInArrow(build_tree, _TREES))
+
+        # The members of a tree query it and the earlier trees of their shard, which covers every pair in the shard.
+        searched = F.explode(F.sequence(F.lit(0), "part")).alias("part")
+        queries = trees.frame.select("shard", searched, F.col("nodes").alias("queries"))
+        searches = trees.attach_to(queries, ["shard", "part"]).select("nodes", "edges", "queries")
+        # A search costs far more than its bytes suggest, so the tasks are not left to be sized by those.
+        partitions = partitions_for(searches.sparkSession, count * SEARCH_COST)
+        searches = searches.repartition(partitions, F.col("nodes")[0], F.col("queries")[0])
         return map_batches(searches, partial(link_neighbors, self.max_distance), "a long, b long")
 
     def _sharded(self, fingerprints: DataFrame, count: int) -> DataFrame:
@@ -103,12 +105,3 @@ class SimHash:
         leaders = corpus_lookup(leaders, matches="classes")
         classes = leaders.attach_to(classes.drop("leader"), "root").select("fingerprint", "rows", "leader")
         return corpus_lookup(classes, matches="rows").attach_to(rows, "fingerprint")
-
-
-def _across_parts(trees: DataFrame) -> DataFrame:
-    """Each tree with the members of each later part of its shard as ``queries``, spread over the cluster."""
-    earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
-    askers = trees.where("part > 0").select("shard", earlier, F.col("nodes").alias("queries"))
-    askers = askers.repartition(trees.sparkSession.sparkContext.defaultParallelism, "part", F.col("queries")[0])
-    searches = corpus_lookup(trees, matches="parts").attach_to(askers, ["shard", "part"])
-    return searches.select("nodes", "edges", "queries")

@@ -19,6 +19,9 @@ from goldpan.llm.kernels.wrappers import VOTES, Sampler, extract, vote
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
 
+# The work of moving and parsing one page, in ordinary rows.
+PAGE_COST = 200
+
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -48,20 +51,28 @@ def extract_main_text(
     """
     host = F.regexp_extract(F.lower(F.trim(whole_text("url"))), _HOST, 1)
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-    samples = Lookup.of(_samples(pages, layouts), matches="pages")
+    samples = Lookup.of(_samples(pages, layouts), matches="load")
     votes = map_batches(samples.attach_to(pages, "host"), vote, from_arrow_schema(VOTES))
-    hosts = Lookup.of(samples.frame.join(_wrappers(votes, for_blocks, for_prose), "host", "left"), matches="pages")
+    hosts = Lookup.of(samples.frame.join(_wrappers(votes, for_blocks, for_prose), "host", "left"), matches="load")
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
     return map_batches(hosts.attach_to(pages, "host"), extract, schema)
 
 
 def _samples(pages: DataFrame, layouts: int) -> DataFrame:
-    """Each ``host`` with its number of ``pages``, and the trees of those that a hash puts first."""
+    """Each ``host`` with the ``load`` of its pages, and the trees of those that a hash puts first.
+
+    The hashes are ranked without the markup, or a large host's task would receive pages from every other task.
+    """
+    draw = F.when(F.col("html") != "", F.xxhash64("page_id", "url", "html")).otherwise(2**63 - 1)
+    drawn = pages.withColumn("draw", draw)
+    bars = top_k(drawn.select("host", "draw"), ["host"], ["draw"], layouts)
+    bars = bars.groupBy("host").agg(F.max("draw").alias("bar"))
+    loads = pages.groupBy("host").agg((F.count("*") * PAGE_COST).alias("load"))
+    hosts = Lookup.of(bars.join(loads, "host"), matches="load")
+    chosen = top_k(hosts.attach_to(drawn, "host").where("draw <= bar"), ["host"], ["draw"], layouts)
     to_tree = batch_function(pages.sparkSession, "string", Sampler)
-    drawn = pages.select("host", "html", (F.col("html") == "").alias("is_empty"), F.xxhash64("html").alias("draw"))
-    trees = top_k(drawn, ["host"], ["is_empty", "draw"], layouts).select("host", "rank", to_tree("html").alias("tree"))
-    samples = trees.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "tree")))["tree"].alias("samples"))
-    return samples.join(pages.groupBy("host").agg(F.count("*").alias("pages")), "host")
+    trees = chosen.select("host", "load", "rank", to_tree("html").alias("tree")).groupBy("host", "load")
+    return trees.agg(F.sort_array(F.collect_list(F.struct("rank", "tree")))["tree"].alias("samples"))
 
 
 def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> DataFrame:

@@ -101,15 +101,16 @@ class Words:
 
 
 class Memo:
-    """Remembers what a function of many words gave for each, and starts afresh beyond ``capacity`` words."""
+    """Remembers what a function of many words gave for each, and starts afresh beyond about ``capacity`` bytes."""
 
-    def __init__(self, function: Callable[[list[str]], Iterable], capacity: int = 600_000):
-        self._function, self._capacity, self._known = function, capacity, {}
+    def __init__(self, function: Callable[[list[str]], Iterable], capacity: int = 96 << 20):
+        self._function, self._capacity, self._known, self._bytes = function, capacity, {}, 0
 
     def __call__(self, distinct: pa.Array) -> list:
+        if self._bytes > self._capacity:
+            self._known, self._bytes = {}, 0
         known, words = self._known, to_list(distinct)
-        if len(known) > self._capacity:
-            known.clear()
         missing = [word for word in words if word not in known]
         known.update(zip(missing, self._function(missing), strict=True))
+        self._bytes += 120 * len(missing) + 4 * sum(map(len, missing))
         return [known[word] for word in words]

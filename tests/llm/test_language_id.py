@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from goldpan.llm.kernels.lattice import Lattice, PieceTrie
+from goldpan.llm.kernels.lattice import LONGEST_STRETCH, Lattice, PieceTrie
 from goldpan.llm.language_id import LanguageIdentifier
 from goldpan.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, with_clashes
@@ -61,6 +61,12 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.log([1, 0.01, 0.0001, 1]))[0] == pytest.approx(expected)
 
 
+def test_an_endless_stretch_is_scored_whole_in_bounded_parts():
+    words = ["a" * (3 * LONGEST_STRETCH + 5), "a" * LONGEST_STRETCH, "a" * 5]
+    whole, part, rest = Lattice(PieceTrie([" ", "a", "aa"]), pa.array(words)).log_likelihoods(np.log([1, 0.1, 0.2, 1]))
+    assert whole == pytest.approx(3 * part + rest)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     rng = random.Random(14)
     truth = list(enumerate(list(SYLLABLES) * 25))

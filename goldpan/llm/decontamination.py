@@ -11,7 +11,7 @@ from goldpan.llm.execution import attach, batch_function, row_key, spare_name, w
 from goldpan.llm.kernels.automaton import OverlapFinder
 from goldpan.plans.workspace import materialize, measure
 
-SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int, start_byte: int, end_byte: int>>"
 
 # Stands for a removed passage. It counts as a word, so the two sides cannot close up into a new match.
 CUT_MARK = "…"
@@ -43,7 +43,7 @@ class Decontaminator:
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_words``, ``n_hit`` (words in passages), ``spans`` and sorted ``item_ids`` of every row.
 
-        A span is a passage's range in words and in code points, from 0 and with the end excluded.
+        A span is a passage's range in words, in code points and in UTF-8 bytes, from 0 and with the end excluded.
         """
         found = self._scan(docs.select("doc_id", "text"), "found").select("doc_id", "found.*")
         item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
@@ -54,13 +54,11 @@ class Decontaminator:
 
         A document with more than ``max_hit_share`` of its words in passages is dropped whole.
         """
-        name = spare_name("found")
+        name, data = spare_name("found"), spare_name("data")
         spans = F.col(name)["spans"]
         kept = self._scan(docs, name).where(_hit_words(spans) <= max_hit_share * F.col(name)["n_words"])
-        starts = F.concat(F.array(F.lit(0)), spans["end"])
-        ends = F.concat(spans["start"], F.array(F.length(whole_text())))
-        between = F.zip_with(starts, ends, lambda start, end: whole_text().substr(start + 1, end - start))
-        return with_text(kept, F.size(spans) > 0, F.array_join(between, CUT_MARK)).drop(name)
+        kept = kept.withColumn(data, F.when(F.size(spans) > 0, whole_text().cast("binary")))
+        return with_text(kept, F.size(spans) > 0, _without(F.col(data), spans)).drop(name, data)
 
     def _scan(self, docs: DataFrame, name: str) -> DataFrame:
         """Add the struct ``name``. The first shard is matched in passing; only the hits of the others are joined."""
@@ -105,13 +103,22 @@ def _hit_words(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
 
 
+def _without(data: Column, spans: Column) -> Column:
+    """The text with marks for the spans. It is cut as bytes, since finding a code point takes a scan from the start."""
+    starts = F.concat(F.array(F.lit(0)), spans["end_byte"])
+    ends = F.concat(spans["start_byte"], F.array(F.octet_length(data)))
+    between = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+    return F.array_join(between, CUT_MARK)
+
+
 def _merged(spans: Column) -> Column:
     """The spans in order, with those that overlap or touch made one."""
 
     def add(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
-        grown = last.withField("end_word", F.greatest(last["end_word"], span["end_word"]))
-        grown = grown.withField("end", F.greatest(last["end"], span["end"]))
+        grown = last
+        for end in ("end_word", "end", "end_byte"):
+            grown = grown.withField(end, F.greatest(last[end], span[end]))
         extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), grown)
         return F.when(last["end_word"] >= span["first_word"], extended).otherwise(F.array_append(merged, span))
 

@@ -44,7 +44,10 @@ def spare_name(label: str) -> str:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it for each element of an array."""
+    """``body(value)`` with ``value`` evaluated once.
+
+    ``body`` must not use it inside another lambda: Spark 4.1 cannot pass such an expression to a Python function.
+    """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from goldpan.llm.kernels.words import PUNCTUATION, Words
 
-_SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
+_SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end", "start_byte", "end_byte")])
 
 
 class SuffixAutomaton:
@@ -142,8 +142,9 @@ class OverlapFinder:
 
 
 def _locate(words: Words, text: int, spans: list[tuple[int, int]]) -> list[tuple]:
-    """Word ranges of the batch as ranges of one text's words and of its code points."""
+    """Word ranges of the batch as ranges of one text's words, code points and bytes."""
     origin, (firsts, ends) = words.offsets[text], np.array(spans).T
     characters = np.flatnonzero(words.data[origin : words.offsets[text + 1]] & 0xC0 != 0x80) + origin
-    in_characters = np.searchsorted(characters, [words.starts[firsts], words.ends[ends - 1]])
-    return list(zip(firsts - words.bounds[text], ends - words.bounds[text], *in_characters))
+    in_bytes = np.array([words.starts[firsts], words.ends[ends - 1]])
+    in_words = firsts - words.bounds[text], ends - words.bounds[text]
+    return list(zip(*in_words, *np.searchsorted(characters, in_bytes), *(in_bytes - origin)))

@@ -12,7 +12,7 @@ text are one document and get the same result. Null and empty texts stay as they
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldpan.llm.execution import attach, bind, corpus_lookup, row_key, spare_name, stored, whole_text, with_text
+from goldpan.llm.execution import attach, corpus_lookup, row_key, spare_name, stored, whole_text, with_text
 from goldpan.llm.suffix_array import SuffixArray
 from goldpan.plans.ranking import number_rows
 
@@ -32,15 +32,18 @@ def remove_repeated_runs(
     """
     cuts = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts")
     n_lines = F.sum(F.col("stop") - F.col("start")).alias("n_lines")
-    name = spare_name("removed")
+    name, lines = spare_name("removed"), spare_name("lines")
     docs = attach(docs, _stretches(docs, min_chars).groupBy("key").agg(cuts, n_lines), name)
     removed = F.col(name)
-    docs = with_text(docs, removed.isNotNull(), _without(removed["cuts"]))
+    docs = docs.withColumn(lines, F.when(removed.isNotNull(), F.split(whole_text(), "\n")))
+    docs = with_text(docs, removed.isNotNull(), _without(F.col(lines), removed["cuts"]))
     if drop_emptied:
-        docs = docs.where(removed.isNull() | F.col("text").rlike(r"\S"))
+        # A filter would be pushed below the rewriting and repeat it, splitting the text once for every cut.
+        stays = F.when(removed.isNull() | F.col("text").rlike(r"\S"), F.array(F.lit(True)))
+        docs = docs.withColumn(lines, F.explode(stays))
     if count_as:
         docs = docs.withColumn(count_as, F.coalesce(removed["n_lines"], F.lit(0)))
-    return docs.drop(name)
+    return docs.drop(name, lines)
 
 
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -121,13 +124,9 @@ def _shared_with_earlier(entries: DataFrame) -> DataFrame:
     return members.where("first > earliest").groupBy("first").agg(F.max("shared").alias("shared"))
 
 
-def _without(cuts: Column) -> Column:
-    """The text without the given ordered ranges of lines."""
-
-    def rejoined(lines: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), cuts["stop"])
-        stops = F.concat(cuts["start"], F.array(F.size(lines)))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
-        return F.array_join(F.flatten(kept), "\n")
-
-    return bind(F.split(whole_text(), "\n"), rejoined)
+def _without(lines: Column, cuts: Column) -> Column:
+    """The text of ``lines`` without the given ordered ranges."""
+    starts = F.concat(F.array(F.lit(0)), cuts["stop"])
+    stops = F.concat(cuts["start"], F.array(F.size(lines)))
+    kept = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+    return F.array_join(F.flatten(kept), "\n")

@@ -3,6 +3,8 @@ import re
 from collections import defaultdict
 from os.path import commonprefix
 
+from pyspark.sql import functions as F
+
 from goldpan.llm.line_dedup import remove_repeated_runs, repeated_runs
 from goldpan.llm.suffix_array import SuffixArray
 from tests.llm.support import ODD_ROWS, documents, with_clashes
@@ -66,3 +68,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert_rows(remove_repeated_runs(documents(spark, [])), [])
+
+
+def test_the_result_can_go_straight_into_a_python_function(spark):
+    cleaned = remove_repeated_runs(documents(spark, [(1, "again"), (2, "again\nown")]), min_chars=5)
+    assert_rows(cleaned.select(F.arrow_udf(lambda texts: texts, "string")("text")), [("again",), ("own",)])
+    assert plan_of(remove_repeated_runs(cleaned.checkpoint(), drop_emptied=True)).count("split(") == 1

@@ -11,6 +11,7 @@ n-gram is, a block sends it once.
 
 import math
 from functools import cached_property, partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,19 @@ class InterpolatedModel:
         rows = docs.select("doc_id", (~F.lit(held_out).eqNullSafe(True)).alias("trains"), whole_text().alias("text"))
         schema = f"ids array<{self._id_type}>, trains array<boolean>, lengths array<long>, words binary, codes binary"
         blocks = map_batches(rows, partial(ngrams.to_blocks, block_bytes), schema)
-        self._blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-        sizes = self._blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
-        sums = sizes.selectExpr("count_if(trains)", "sum(if(trains, lengths, 0))", "sum(lengths)").first()
-        documents, tokens, all_tokens = (value or 0 for value in sums)
-
-        # Several small shards to a task even out the tasks.
-        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._shards = 4 * max(partitions, math.ceil(all_tokens / TASK_ROWS.of(self._spark)))
+        blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+        # Such an id holds the number of the writing task and, in its low 33 bits, the block's place in that task.
+        writer, place = F.shiftright("block", 33), F.col("block") % 2**33
+        sizes = blocks.select(place.alias("place"), F.inline(F.arrays_zip("trains", "lengths")))
+        sums = sizes.selectExpr("count_if(trains)", "sum(if(trains, lengths, 0))", "sum(lengths)", "max(place)").first()
+        documents, tokens, all_tokens, last_place = (value or 0 for value in sums)
+
+        # Blocks and shards are dealt out in turn. Hashing so few large groups would give some tasks many of them.
+        configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._shards = max(configured, math.ceil(2 * all_tokens / TASK_ROWS.of(self._spark)))
+        stride = next(step for step in count(last_place + 1) if math.gcd(step, self._shards) == 1)
+        self._task = ((writer * stride + place) % self._shards).cast("int")
+        self._blocks = blocks
         replies = [self._counted(length) for length in range(1, order + 1)]
         self._replies = reduce(DataFrame.union, replies).drop("distinct")
         self.totals = ngrams.Totals(documents, tokens, replies[0].agg(F.sum("distinct")).first()[0] or 0)
@@ -63,8 +69,8 @@ class InterpolatedModel:
 
         From its low end, a bucket has ``CLASS_BITS`` bits for the bit length of each context's count, shortest first.
         """
-        count = partial(ngrams.held_out_counts, self._order, self._shards, self.totals)
-        kinds = self._answered_blocks().applyInArrow(count, "bucket long, kind long, n long, ratios array<double>")
+        tally = partial(ngrams.held_out_counts, self._order, self._shards, self.totals)
+        kinds = self._answered_blocks().applyInArrow(tally, "bucket long, kind long, n long, ratios array<double>")
         ratios = F.array(*(F.sum(F.col("ratios")[place]) for place in range(self._order + 1)))
         kinds = kinds.groupBy("bucket", "kind").agg(F.sum("n").alias("n"), ratios.alias("ratios"))
         fitted = kinds.groupBy("bucket").applyInArrow(ngrams.fit_weights, "bucket long, weights array<double>")
@@ -84,8 +90,13 @@ class InterpolatedModel:
     def _counted(self, order: int) -> DataFrame:
         """The shards' replies for one order. Orders take turns, so only one's requests are on disk at a time."""
         requests = map_batches(self._blocks, partial(ngrams.ask, order, self._shards), f"{_MESSAGE}, keys binary")
-        replies = requests.groupBy("shard").applyInArrow(ngrams.answer, f"{_MESSAGE}, distinct long")
+        shards = requests.withColumn("task", F.col("shard").cast("int")).repartitionById(self._shards, "task")
+        replies = shards.groupBy("task").applyInArrow(ngrams.answer, f"{_MESSAGE}, distinct long")
         return stored(replies, "ngram-counts").withColumn("order", F.lit(order))
 
     def _answered_blocks(self) -> PandasCogroupedOps:
-        return self._blocks.groupBy("block").cogroup(self._replies.groupBy("block"))
+        blocks, replies = (
+            side.withColumn("task", self._task).repartitionById(self._shards, "task").groupBy("task", "block")
+            for side in (self._blocks, self._replies)
+        )
+        return blocks.cogroup(replies)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from goldpan.llm.kernels.ngrams import CLASS_BITS
 from goldpan.llm.lm_scoring import InterpolatedModel
 from tests.llm.support import ODD_ROWS, documents, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def ngrams_of(text, order):
@@ -57,6 +57,7 @@ def test_scores_equal_those_from_plain_counts(spark, order):
         base = sum(math.log10((count + 1) / (total + counts.vocabulary + 1)) for count in seen)
         expected.append((doc_id, doc_id in held_out, len(seen), sum(map(bool, seen)), total, base, score))
     assert_rows(model.scores(), expected)
+    assert plan_of(model.scores()).count("Exchange") == 2 and "hashpartitioning" not in plan_of(model.scores())
 
 
 def test_weights_are_those_of_exact_expectation_maximization_and_beat_unigrams(spark):

@@ -6,6 +6,7 @@ vectors, and an iteration is one scan that shuffles no vector. Beyond it they ar
 Vectors with a ``scope`` column go only to the centres of their scope, so that several fits can share their scans.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -141,9 +142,14 @@ class Centroids(ABC):
         return [self.origins.index(origin) for origin in more.origins], sizes
 
 
+def array_literal(values: Sequence[float | str], kind: str) -> Column:
+    """Sent as one JSON text, because a list literal goes to the JVM value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def per_cluster(values: Sequence[float | str], kind: str = "bigint") -> Column:
     """The one of ``values`` that belongs to a row's ``cluster_id``."""
-    return F.get(F.lit(list(values)).cast(f"array<{kind}>"), F.col("cluster_id") - 1)
+    return F.get(array_literal(values, kind), F.col("cluster_id") - 1)
 
 
 def _scope(vectors: DataFrame) -> Column:

@@ -4,29 +4,47 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import count, repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.kernels.distances import SCOPE_SIZE
-from goldpan.operators.clustering.centroids import ENTRIES, Centroids, Step, per_cluster, update_centroids
+from goldpan.operators.clustering.centroids import (
+    ENTRIES,
+    Centroids,
+    Step,
+    array_literal,
+    per_cluster,
+    update_centroids,
+)
 from goldpan.operators.clustering.vectors import Vectors
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import measure
 
 DEFAULT_SEED = 42
 
-# The documents drawn by distance for each wanted centre. With this many, even a small topic is rarely missed.
-OVERSAMPLING = 4
-
-# The iterations that turn drawn documents into small clusters, before those are merged into the starting centres.
-SEEDING_ITERATIONS = 2
-
 # A fit from spread-out seeds ends once an iteration lowers the error by less than this share.
 FIT_TOLERANCE = 1e-4
 
 
+class Seeding(NamedTuple):
+    """How starting centres are found: drawn documents grow into small clusters, which are then merged.
+
+    Each turn draws ``per_centre`` documents per wanted centre: the first turn evenly, at least ``remote_turns`` more
+    by distance. The clusters then grow for some of the fit's ``iterations``.
+    """
+
+    per_centre: int
+    remote_turns: int
+    iterations: int
+
+
+# A flat fit must find even the small topics at once. A split only needs one good cut, and later ones find the rest.
+FLAT_SEEDING, SPLIT_SEEDING = Seeding(3, 1, 4), Seeding(5, 0, 2)
+
+
 def check_counts(k: int = 1, iterations: int = 0) -> None:
     if k < 1:
         raise ValueError(f"Need at least one cluster, got {k}")
@@ -43,7 +61,7 @@ def seed_documents(documents: DataFrame, k: int, seed: int = DEFAULT_SEED) -> li
 
 def with_seed_numbers(documents: DataFrame, doc_ids: Sequence[int]) -> DataFrame:
     """The rows of the given documents, with their place in that list as ``cluster_id``."""
-    number = F.array_position(F.lit(list(doc_ids)).cast("array<bigint>"), F.col("doc_id")).cast("int")
+    number = F.array_position(array_literal(doc_ids, "bigint"), F.col("doc_id")).cast("int")
     return documents.withColumn("cluster_id", number).where("cluster_id > 0")
 
 
@@ -89,14 +107,15 @@ def kmeans_lloyd(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_
 def kmeans_parallel(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> Centroids:
     """K-means from well-spread seeds. There are fewer than ``k`` centres only with fewer distinct vectors.
 
-    As in k-means|| (Bahmani et al., VLDB 2012), more seeds are drawn than needed, most with a chance in proportion to
+    As in k-means|| (Bahmani et al., VLDB 2012), more seeds are drawn than needed, some with a chance in proportion to
     their squared distance from earlier ones, and their clusters are then merged down to ``k``. Every draw is a hash of
     the seed and the ``doc_id``, so the result depends neither on the partitioning nor on the cluster.
     """
     check_counts(k, iterations)
     if not vectors.rows:
         return init_centroids(vectors, [])
-    return _fit_scopes(replace(vectors, frame=vectors.frame.withColumn("scope", F.lit(0))), k, iterations, seed)
+    scoped = replace(vectors, frame=vectors.frame.withColumn("scope", F.lit(0)))
+    return _fit_scopes(scoped, k, iterations, seed, FLAT_SEEDING)
 
 
 def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -136,7 +155,7 @@ def _split(
     """Move the members of ``leaves`` to new ones after ``last_leaf``. Also returns the errors of each one's parts."""
     frame, is_chosen = vectors.frame, F.col("leaf").isin(leaves)
     scoped = frame.where(is_chosen).withColumnRenamed("leaf", "scope")
-    centroids = _fit_scopes(replace(vectors, frame=scoped), 2, iterations, seed)
+    centroids = _fit_scopes(replace(vectors, frame=scoped), 2, iterations, seed, SPLIT_SEEDING)
     parents = {leaf: origin // SCOPE_SIZE for leaf, origin in enumerate(centroids.origins, last_leaf + 1)}
     assigned = centroids.assign(scoped).withColumn("leaf", last_leaf + F.col("cluster_id"))
     together = frame.where(~is_chosen).unionByName(assigned, allowMissingColumns=True).coalesce(vectors.partitions)
@@ -149,23 +168,24 @@ def _split(
     return members.select(frame.columns), parts
 
 
-def _fit_scopes(vectors: Vectors, k: int, iterations: int, seed: int) -> Centroids:
+def _fit_scopes(vectors: Vectors, k: int, iterations: int, seed: int, seeding: Seeding) -> Centroids:
     """Up to ``k`` centres for the vectors of each ``scope``, all fitted in the same scans."""
-    seeds = _draw(vectors.frame, k, F.lit(1.0), seed, 0)
-    small = init_centroids(vectors, list(seeds.values()), list(seeds))
+    seeds, drawn = {}, _draw(vectors.frame, seeding.per_centre * k, F.lit(1.0), seed, 0)
     # Equal vectors may be drawn together, so this goes on while a scope has too few centres and any vector is left.
     for turn in count(1):
-        remote = small.assign(vectors.frame).where("sq_dist > 0")
-        drawn = _draw(remote, OVERSAMPLING * k, F.col("sq_dist"), seed, turn)
         seeds |= drawn
-        small = init_centroids(vectors, list(seeds.values()), list(seeds))
-        clusters = small.step(vectors).centroids
-        sizes = Counter(origin // SCOPE_SIZE for origin in clusters.origins)
-        if all(sizes[origin // SCOPE_SIZE] >= k for origin in drawn):
-            break
-    clusters = refine(vectors, clusters, SEEDING_ITERATIONS - 1)
+        centres = init_centroids(vectors, list(seeds.values()), list(seeds))
+        if turn > seeding.remote_turns:
+            clusters = centres.step(vectors).centroids
+            sizes = Counter(origin // SCOPE_SIZE for origin in clusters.origins)
+            if all(sizes[origin // SCOPE_SIZE] >= k for origin in drawn):
+                break
+        remote = centres.assign(vectors.frame).where("sq_dist > 0")
+        drawn = _draw(remote, seeding.per_centre * k, F.col("sq_dist"), seed, turn)
+    for _ in range(min(seeding.iterations, iterations) - 1):
+        clusters = clusters.step(vectors).centroids
     centroids = clusters.merged(_cheapest_merges(clusters, k))
-    return refine(vectors, centroids, max(0, iterations - SEEDING_ITERATIONS), FIT_TOLERANCE)
+    return refine(vectors, centroids, max(0, iterations - seeding.iterations), FIT_TOLERANCE)
 
 
 def _draw(candidates: DataFrame, n: int, weight: Column, seed: int, turn: int) -> dict[int, int]:

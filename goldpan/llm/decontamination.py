@@ -24,8 +24,8 @@ class Decontaminator:
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A passage counts if it
     repeats ``min_words`` consecutive words of an item, or at least ``min_coverage`` of the item's words in a row.
 
-    An automaton is broadcast for about ``shard_bytes`` of items. A larger benchmark is split, and each further shard
-    costs one more scan of the documents.
+    About ``shard_bytes`` of items are broadcast at once, and each worker builds their automata, which take some 25
+    times as much memory. A larger benchmark is split, and each further shard costs one more scan of the documents.
 
     Null texts and items have no words and match nothing. Items with one id count as one, and an item with a null id
     matches but is not listed. Documents are judged one by one, whatever their ids; an empty benchmark finds nothing.
@@ -34,7 +34,7 @@ class Decontaminator:
     benchmark: DataFrame
     min_words: int = 10
     min_coverage: float = 1.0
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 < self.min_coverage <= 1:

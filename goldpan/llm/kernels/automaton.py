@@ -2,13 +2,21 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from goldpan.llm.kernels.words import PUNCTUATION, Words
+from goldpan.kernels.arrays import spans
+from goldpan.llm.kernels.words import PUNCTUATION, Words, offsets_of, slices
+
+# The item text of one automaton. This bounds the Python objects that exist until it is packed into arrays.
+AUTOMATON_BYTES = 2 << 20
+
+# A text is streamed in overlapping lanes that start this many words apart, which bounds the steps that a batch takes.
+LANE_WORDS = 128
 
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end", "start_byte", "end_byte")])
 
@@ -24,18 +32,6 @@ class SuffixAutomaton:
             for symbol in sequence:
                 state = self._extend(state, symbol)
 
-    def stream(self, symbols: list[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and the length of the longest accepted run that ends there."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        state = matched = 0
-        for symbol in symbols:
-            while state and symbol not in moves[state]:
-                state = links[state]
-                matched = lengths[state]
-            state = moves[state].get(symbol, 0)
-            matched = matched + 1 if state else 0
-            yield state, matched
-
     def windows(self, sequence: list[int], size: int) -> Iterator[int]:
         """The state of every run of ``size`` symbols of one of the automaton's own sequences."""
         state = 0
@@ -76,47 +72,112 @@ class SuffixAutomaton:
         return len(self.moves) - 1
 
 
-class OverlapFinder:
-    """Finds the passages of texts that match ``min_words`` words of a test item, or ``min_coverage`` of all of them."""
+class Matcher:
+    """The automaton of some items, packed into arrays so that a whole batch of texts advances through it together.
 
-    def __init__(self, item_ids: pa.Array, item_texts: pa.Array, min_words: int, min_coverage: float):
-        words = Words(pc.ascii_lower(item_texts), PUNCTUATION)
-        self._item_ids = item_ids
-        self._vocabulary, symbols = words.coded()
-        items = [symbols[start:stop].tolist() for start, stop in pairwise(words.bounds)]
-        self._automaton = automaton = SuffixAutomaton(items)
-
-        # By state and length, the items for which a match of that length is long enough.
-        self._limits: dict[int, dict[int, list[int]]] = {}
-        self._shortest = min_words
-        for number, item in enumerate(items):
-            if item:
+    A *limit* is a run of symbols that is just long enough to count as a match of the items that have it.
+    """
+
+    def __init__(self, items: dict[int, list[int]], min_words: int, min_coverage: float):
+        automaton = SuffixAutomaton(items.values())
+        self._alphabet = np.fromiter(automaton.moves[0], np.int32)
+        self._links, self._lengths = np.array(automaton.links, np.int32).clip(0), np.array(automaton.lengths, np.int32)
+        moves = (state << 32 | symbol for state, own in enumerate(automaton.moves) for symbol in own)
+        self._moves = pd.Index(np.fromiter(moves, np.int64))
+        # A missing move is found at -1, and so leads to the root.
+        self._targets = np.fromiter(chain(chain.from_iterable(map(dict.values, automaton.moves)), [0]), np.int32)
+
+        def windows() -> Iterator[tuple[int, int]]:
+            for number, item in items.items():
                 size = min(min_words, max(1, math.ceil(round(min_coverage * len(item), 9))))
-                self._shortest = min(self._shortest, size)
-                for state in set(automaton.windows(item, size)):
-                    self._limits.setdefault(state, {}).setdefault(size, []).append(number)
+                yield from ((state << 32 | size, number) for state in set(automaton.windows(item, size)))
+
+        keys, numbers = np.fromiter(windows(), (np.int64, 2)).T
+        limits, counts = np.unique(keys, return_counts=True)
+        self._sizes = (limits & 0xFFFFFFFF).astype(np.int32)
+        self._limit_bounds = np.searchsorted(limits >> 32, np.arange(len(self._links) + 1)).astype(np.int32)
+        self._items, self._item_bounds = numbers[np.argsort(keys)].astype(np.int32), offsets_of(counts)
 
         # The nearest state with a limit on each state's chain of suffix links, or the root.
-        self._nearest = [0] * len(automaton.links)
-        for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
-            self._nearest[state] = state if state in self._limits else self._nearest[automaton.links[state]]
+        self._nearest = np.where(np.diff(self._limit_bounds), np.arange(len(self._links), dtype=np.int32), self._links)
+        while (self._nearest != (further := self._nearest[self._nearest])).any():
+            self._nearest = further
+
+    def reached(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first position, the last position and the number of every limit in the texts between ``bounds``."""
+        starts, lengths = self._lanes(symbols, bounds)
+        _, lasts = spans(starts, lengths)
+        states, matched = self._stream(symbols[lasts], offsets_of(lengths))
+        found = [np.empty((2, 0), np.int64)]
+        while len(at := np.flatnonzero(self._nearest[states])):
+            lasts, states, matched = lasts[at], self._nearest[states[at]], matched[at]
+            at, limits = _listed(self._limit_bounds, states)
+            found.append(np.array([lasts[at], limits])[:, self._sizes[limits] <= matched[at]])
+            states = self._links[states]
+        lasts, limits = np.hstack(found)
+        return lasts - self._sizes[limits] + 1, lasts, limits
+
+    def items_of(self, limits: np.ndarray) -> list[int]:
+        """The sorted numbers of the items that have any of the limits."""
+        return np.unique(self._items[_listed(self._item_bounds, np.unique(limits))[1]]).tolist()
+
+    def _lanes(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of short ranges, such that every occurrence of a limit lies wholly in one of them."""
+        # A word of no item sends the automaton back to its root, so only the long runs between such words can match.
+        unknown = np.flatnonzero(~np.isin(symbols, self._alphabet, kind="table"))
+        starts = np.sort(np.concatenate([bounds[:-1], unknown + 1]))
+        stops = np.sort(np.concatenate([unknown, bounds[1:]]))
+        run, lane = spans(np.zeros_like(starts), ((stops - starts - self._sizes.min()) // LANE_WORDS + 1).clip(0))
+        starts = starts[run] + lane * LANE_WORDS
+        return starts, np.minimum(stops[run] - starts, LANE_WORDS + self._sizes.max() - 1)
+
+    def _stream(self, symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each symbol, the state and the length of the longest accepted run that ends there, within its lane.
+
+        In one step, each lane either reads a symbol or, lacking a move for it, falls back along a suffix link.
+        """
+        states, matched = np.zeros((2, len(symbols)), np.int32)
+        at, stops = lanes[:-1], lanes[1:]
+        state = length = np.zeros(len(at), np.int32)
+        while len(at):
+            target = self._targets[self._moves.get_indexer(state.astype(np.int64) << 32 | symbols[at])]
+            moves, link = target > 0, self._links[state]
+            state, length = np.where(moves, target, link), np.where(moves, length + 1, self._lengths[link])
+            states[at], matched[at] = state, length
+            at = at + moves
+            unfinished = np.flatnonzero(at < stops)
+            at, stops, state, length = at[unfinished], stops[unfinished], state[unfinished], length[unfinished]
+        return states, matched
+
+
+class OverlapFinder:
+    """Finds the passages of texts that match ``min_words`` words of a test item, or ``min_coverage`` of all of them."""
+
+    def __init__(self, item_ids: pa.Array, item_texts: pa.Array, min_words: int, min_coverage: float):
+        self._item_ids, self._matchers = item_ids, []
+        for part in slices(item_texts, AUTOMATON_BYTES):
+            words = Words(pc.ascii_lower(item_texts[part]), PUNCTUATION)
+            vocabulary, symbols = words.coded()
+            ranges = enumerate(pairwise(words.bounds), part.start)
+            if items := {number: symbols[start:stop].tolist() for number, (start, stop) in ranges if start < stop}:
+                self._matchers.append((vocabulary, Matcher(items, min_words, min_coverage)))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words(pc.ascii_lower(texts), PUNCTUATION)
-        symbols = pc.index_in(words.strings(), self._vocabulary).fill_null(-1).to_numpy()
-        # A word of no item sends the automaton back to its root, so only the long runs between such words can match.
-        unknown = np.flatnonzero(symbols < 0)
-        starts = np.sort(np.concatenate([words.bounds[:-1], unknown + 1]))
-        stops = np.sort(np.concatenate([unknown, words.bounds[1:]]))
-        is_long = stops - starts >= self._shortest
-        owners = np.searchsorted(words.bounds, starts[is_long], "right") - 1
-
-        spans, reached = [[] for _ in range(len(texts))], [set() for _ in range(len(texts))]
-        for text, start, stop in zip(owners.tolist(), starts[is_long].tolist(), stops[is_long].tolist()):
-            self._scan(symbols[start:stop].tolist(), start, spans[text], reached[text])
-        items = [sorted({item for state, size in own for item in self._limits[state][size]}) for own in reached]
+        distinct, codes = words.coded()
+        # For each word, the end of the longest match that starts there.
+        ends, items = np.zeros(len(codes), np.int64), [[] for _ in range(len(texts))]
+        for vocabulary, matcher in self._matchers:
+            symbols = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy()[codes]
+            firsts, lasts, limits = matcher.reached(symbols, words.bounds)
+            np.maximum.at(ends, firsts, lasts + 1)
+            order = np.argsort(firsts)
+            by_text = np.searchsorted(firsts[order], words.bounds)
+            for text in np.flatnonzero(np.diff(by_text)):
+                items[text] += matcher.items_of(limits[order[by_text[text] : by_text[text + 1]]])
+        is_hit = np.maximum.accumulate(ends) > np.arange(len(ends))
+        located = [_locate(words, text, is_hit) if own else [] for text, own in enumerate(items)]
         items = pa.array(items, pa.list_(pa.int32()))
-        located = [_locate(words, text, own) if own else [] for text, own in enumerate(spans)]
         fields = {
             "n_words": pa.array(words.counts),
             "spans": pa.array(located, pa.list_(_SPAN)),
@@ -124,27 +185,16 @@ class OverlapFinder:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def _scan(self, symbols: list[int], offset: int, spans: list[tuple[int, int]], reached: set) -> None:
-        """Add the matching word ranges, merged where they touch, and the limits that they reach."""
-        for end, (state, matched) in enumerate(self._automaton.stream(symbols), offset + 1):
-            longest = 0
-            while state := self._nearest[state]:
-                for size in self._limits[state]:
-                    if size <= matched:
-                        reached.add((state, size))
-                        longest = max(longest, size)
-                state = self._automaton.links[state]
-            if longest:
-                first = end - longest
-                while spans and spans[-1][1] >= first:
-                    first = min(first, spans.pop()[0])
-                spans.append((first, end))
-
-
-def _locate(words: Words, text: int, spans: list[tuple[int, int]]) -> list[tuple]:
-    """Word ranges of the batch as ranges of one text's words, code points and bytes."""
-    origin, (firsts, ends) = words.offsets[text], np.array(spans).T
-    characters = np.flatnonzero(words.data[origin : words.offsets[text + 1]] & 0xC0 != 0x80) + origin
-    in_bytes = np.array([words.starts[firsts], words.ends[ends - 1]])
-    in_words = firsts - words.bounds[text], ends - words.bounds[text]
-    return list(zip(*in_words, *np.searchsorted(characters, in_bytes), *(in_bytes - origin)))
+
+def _listed(bounds: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place in ``lists`` with each entry that lies between the ``bounds`` of that list."""
+    return spans(bounds[lists], bounds[lists + 1] - bounds[lists])
+
+
+def _locate(words: Words, text: int, is_hit: np.ndarray) -> list[tuple]:
+    """The longest runs of hit words in one text, as ranges of its words, code points and bytes."""
+    origin, own = words.offsets[text], slice(*words.bounds[text : text + 2])
+    firsts, ends = np.flatnonzero(np.diff(is_hit[own], prepend=False, append=False)).reshape(-1, 2).T
+    characters = np.flatnonzero(words.data[origin : words.offsets[text + 1]] & 0xC0 != 0x80)
+    in_bytes = np.array([words.starts[own][firsts], words.ends[own][ends - 1]]) - origin
+    return list(zip(firsts, ends, *np.searchsorted(characters, in_bytes), *in_bytes))

@@ -2,9 +2,11 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from goldpan.llm.decontamination import Decontaminator
+from goldpan.llm.kernels import automaton
 from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, plan_of, table
 
@@ -48,6 +50,24 @@ def test_hits_equal_a_search_for_every_window(spark, min_words, min_coverage, sh
     assert_rows(found.drop("spans"), brute_force(rows, benchmark, min_words, min_coverage))
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_lanes_and_split_automata_lose_no_match(monkeypatch, seed):
+    rng = random.Random(seed)
+    monkeypatch.setattr(automaton, "LANE_WORDS", rng.choice([1, 3, 128]))
+    monkeypatch.setattr(automaton, "AUTOMATON_BYTES", rng.choice([1, 90, 10**6]))
+    limits = rng.choice([1, 5, 10]), rng.choice([0.4, 1])
+    benchmark = [(i, " ".join(rng.choices("abcd", k=rng.randrange(30)))) for i in range(12)]
+    rows = [(i, " ".join(rng.choices("abcdz"[: 4 + i % 2], k=rng.randrange(400)))) for i in range(10)]
+    rows += [(10, ""), *((11 + i, f"{text[i:]} {text}") for i, text in benchmark)]
+    finder = automaton.OverlapFinder(*map(pa.array, zip(*benchmark)), *limits)
+    found = [
+        (doc_id, own["n_words"], sum(span["end_word"] - span["first_word"] for span in own["spans"]), own["item_ids"])
+        for doc_id, own in enumerate(finder(pa.array([text for _, text in rows])).to_pylist())
+    ]
+    assert found == list(brute_force(rows, benchmark, *limits))
+    assert finder(pa.array(["", "?"])).to_pylist() == [{"n_words": 0, "spans": [], "item_ids": []}] * 2
+
+
 @pytest.mark.parametrize("shard_bytes", [10**6, 20])
 def test_passages_are_cut_and_copies_dropped(spark, shard_bytes):
     filler = "😀 " + "own " * 30

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from goldpan.plans.workspace import measure
 
+# The parts into which the links of one node are split. In the end, all links of a component lead to its root.
+SALTS = 4096
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For integer links ``a``, ``b``: each ``node`` that is not the smallest of its component, and that ``root``.
@@ -23,17 +26,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, earlier = _small_star(_large_star(edges)), state
 
 
+def with_lowest_neighbor(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` of the smaller neighbours of each edge's ``end``, or null if it has none.
+
+    The minimum is copied only to the salts that a node's edges really have, so ordinary nodes are not multiplied.
+    """
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node", "root"), F.lit(SALTS)))
+    copies = salted.select(end, "salt").distinct().join(lowest, end)
+    return salted.join(copies, [end, "salt"], "left").select("node", "root", "lowest")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
-    lowest = _lowest(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return with_lowest_neighbor(edges, "root").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(node.alias("node"), F.col("lowest").alias("root"))
-
-
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return with_lowest_neighbor(edges, "node").select(node.alias("node"), F.col("lowest").alias("root"))

@@ -4,12 +4,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from goldpan.llm.components import connected_components
+from goldpan.llm.components import connected_components, with_lowest_neighbor
 from goldpan.llm.kernels.hamming import BkTree
 from goldpan.llm.simhash import SimHash
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
-from tests.support import assert_rows, table
+from tests.support import assert_rows, settings, table
 
 
 def signed(value):
@@ -78,6 +79,15 @@ def test_a_shuffled_chain_is_one_component(spark):
     assert_rows(connected_components(links), [(node, -50) for node in range(-49, 50)] + [(81, 80)])
 
 
+@pytest.mark.parametrize(("end", "edge"), [("root", ["id", "if(id = 1, 0L, 1L)"]), ("node", ["10000L", "id - 1"])])
+def test_the_links_of_a_hub_are_spread_over_the_tasks(spark, end, edge):
+    edges = spark.range(1, 6001).selectExpr(*edge).toDF("node", "root").checkpoint()
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        tasks = with_lowest_neighbor(edges, end).withColumn("task", F.spark_partition_id()).groupBy("task")
+        loads = [n for _, n in tasks.agg(F.count_if(F.col("lowest") == 0)).collect()]
+    assert sum(loads) == 6000 - (end == "root") and max(loads) < 2000
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     kept = SimHash().deduplicate(docs)

@@ -3,13 +3,15 @@
 A batch writes only its own changes, to a new folder under each table, and counts once a marker in ``_commits`` names
 that folder. So its tables change together or not at all, an interrupted batch is simply written again, and a
 repeated one is skipped. Readers combine the batches; now and then they are folded into a snapshot to keep that cheap.
+
+Tables that are looked up by key are laid out by a hash of it, so that a small batch reads only the parts it touches.
 """
 
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +21,18 @@ from goldpan.sources.filesystem import Location
 
 BATCHES_PER_SNAPSHOT = 32
 
+KEY_BUCKETS = 1 << 16
+
+# More keys than this touch nearly every row group, so listing their buckets would not pay.
+MOST_PRUNING_KEYS = KEY_BUCKETS // 8
+
 
 @dataclass(frozen=True)
 class Appended:
-    """A table whose batches add rows."""
+    """A table whose batches add rows. ``keys`` are the columns by which they are looked up, if any."""
 
     schema: str
+    keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -96,15 +104,16 @@ class Store:
         """A table's content after batch ``as_of``, by default the last one.
 
         ``matching`` holds key values. Other rows are dropped at the scan, before the batches are combined.
+        With few keys, the row groups that hold none of their buckets are not read at all.
         """
         table = self.tables[name]
         paths = [f"{self.path}/{name}/{folder}" for folder in self._current_folders(table, as_of)]
-        rows = self.spark.read.schema(f"{table.schema}, batch bigint").parquet(*paths)
-        columns = rows.drop("batch").columns
+        rows = self.spark.read.schema(f"{table.schema}, batch bigint, bucket int").parquet(*paths)
+        columns = rows.drop("batch", "bucket").columns
         if matching is not None:
-            rows = matching.attach_to(rows, matching.frame.columns, "semi")
+            rows = matching.attach_to(_in_buckets_of(matching, rows, table), matching.frame.columns, "semi")
         if len(paths) > 1 and isinstance(table, Keyed):
-            rows = table.fold(rows)
+            rows = table.fold(rows.drop("bucket"))
         return rows.select(*columns)
 
     def _current_folders(self, table: Table, as_of: int | None) -> list[str]:
@@ -126,8 +135,36 @@ class Store:
         folder = f"{kind}-{batch}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> None:
-            rows = frames[name].to(StructType.fromDDL(self.tables[name].schema))
+            rows = _laid_out(frames[name], self.tables[name])
             rows.selectExpr("*", f"{batch}L AS batch").write.parquet(f"{self.path}/{name}/{folder}")
 
         map_concurrently(self.spark, write, frames)
         Location(self.spark, f"{self.path}/_commits/{kind}/{folder}").create()
+
+
+def _lookup_keys(table: Table) -> Sequence[str]:
+    return table.keys if isinstance(table, Appended | Upserted) else ()
+
+
+def _bucket(keys: Sequence[str], stored: StructType) -> Column:
+    """The bucket of a key. Its columns are hashed in their ``stored`` types, since a hash depends on the type."""
+    return F.pmod(F.hash(*(F.col(key).cast(stored[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    rows = rows.to(StructType.fromDDL(table.schema))
+    if not (keys := _lookup_keys(table)):
+        return rows
+    bucketed = rows.withColumn("bucket", _bucket(keys, rows.schema))
+    if isinstance(table, Appended):
+        # Here one key may hold any share of the rows, and ranges over whole rows split it.
+        return bucketed.orderBy("bucket", *rows.columns)
+    return bucketed.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _in_buckets_of(matching: Lookup, rows: DataFrame, table: Table) -> DataFrame:
+    keys = _lookup_keys(table)
+    if not keys or not set(keys) <= set(matching.frame.columns) or matching.rows > MOST_PRUNING_KEYS:
+        return rows
+    touched = {str(bucket) for (bucket,) in matching.frame.select(_bucket(keys, rows.schema)).collect()}
+    return rows.where(f"bucket IN ({', '.join(sorted(touched))})" if touched else "false")

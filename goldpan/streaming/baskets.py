@@ -23,7 +23,7 @@ class FrequentPairs(StreamJob):
     """
 
     tables = {
-        "memberships": Appended(BASKET_FILE),
+        "memberships": Appended(BASKET_FILE, ["basket_id"]),
         "totals": Summed("n_baskets bigint"),
         "items": Summed("item string, support bigint", ["item"]),
         "tracked": Appended("item string"),

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from goldpan.plans.lookup import Lookup
 from goldpan.sources import store as store_module
 from goldpan.sources.store import Appended, Replaced, Store, Summed, Upserted
-from tests.support import assert_rows, table
+from tests.support import assert_rows, settings, table
 
 ROW = "key string, n bigint"
 TABLES = {"log": Appended(ROW), "last": Replaced(ROW), "latest": Upserted(ROW, ["key"]), "sums": Summed(ROW, ["key"])}
@@ -42,6 +42,19 @@ def test_batches_combine_by_the_kind_of_table(store, monkeypatch, batches_per_sn
     assert any("/snapshot-9-" in file for file in store.read("sums").inputFiles()) == (batches_per_snapshot == 2)
 
 
+@pytest.mark.parametrize("kind", [Appended, Upserted])
+@pytest.mark.parametrize("n_keys", [0, 3, 20])
+def test_a_lookup_reads_only_the_parts_that_hold_its_keys(spark, tmp_path, kind, n_keys):
+    store = Store(spark, str(tmp_path), {"squares": kind("key bigint, n bigint", ["key"])})
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 5000}):
+        store.commit(0, squares=spark.range(400_000).selectExpr("id AS key", "id * id AS n"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = store.read("squares", matching=Lookup.of(table(spark, zip(range(n_keys)), "key int")))
+        assert_rows(found, [(key, key * key) for key in range(n_keys)])
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 5000 * (n_keys + 1)
+
+
 def test_a_repeated_batch_is_skipped_and_an_earlier_one_refused(store):
     commit(store, 1, [("a", 1)])
     commit(store, 1, [("a", 5)])

@@ -37,6 +37,17 @@ class Wanted(NamedTuple):
     longest: float = np.inf
 
 
+class Shortcut(NamedTuple):
+    """Lets a search for neighbours leave out a member's weakest cells, once the others have found ``enough``.
+
+    A cell's influence is its absolute value times the size of its group. Those left out have at most a ``share`` of
+    their member's influence, and since they are the weakest, a larger share of its products.
+    """
+
+    share: float = 0.0
+    enough: int = 16
+
+
 def overlaps(rows: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     """``member, partner, n_common, dot`` for each member of the block and those that share a group with it."""
     block = _Block(rows)
@@ -62,7 +73,9 @@ def overlaps(rows: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"member": member, "partner": partner, "n_common": n_common[kept], "dot": dot[kept]})
 
 
-def neighbors(rows: pa.Table, above: float, cuts: Sequence[int] = ()) -> Iterator[pa.RecordBatch]:
+def neighbors(
+    rows: pa.Table, above: float, cuts: Sequence[int] = (), shortcut: Shortcut = Shortcut()
+) -> Iterator[pa.RecordBatch]:
     """``group, member, partner, deviation, dot, stands_for`` for each cell without a value and those in its group.
 
     The lists also need their ``deviations``. Only dot products ``above`` the bound count. With ascending ``cuts``, the
@@ -72,13 +85,20 @@ def neighbors(rows: pa.Table, above: float, cuts: Sequence[int] = ()) -> Iterato
     block = _Block(rows)
     asks = block.cells["value"].is_null().to_numpy()
     group, deviations = block.cells["group"].to_numpy(), block.listed("deviations")
+    weak = block.weakest(shortcut.share)
     for cells in block.runs(np.minimum(block.length, block.per_member(block.length * asks))):
         cell, entry = block.meetings(cells[asks[cells]])
         pairs, pair = np.unique(block.pair_keys(cell, entry), return_inverse=True)
-        _, dots = block.sums(len(pairs), *block.shared(pairs, cells[~asks[cells]]))
-        kept = np.flatnonzero((dots > above)[pair])
+        valued = cells[~asks[cells]]
+        dots = block.dots(pairs, valued[~weak[valued]])[pair]
+        if shortcut.share:
+            request = cell - cells[0]
+            has_few = np.bincount(request, dots > 0)[request] < shortcut.enough
+            unsettled, which = np.unique(pair[has_few], return_inverse=True)
+            dots[has_few] += block.dots(pairs[unsettled], valued[weak[valued]])[which]
+        kept = np.flatnonzero(dots > above)
         cell, partner, deviation = cell[kept], block.partner[entry[kept]], deviations[entry[kept]]
-        dot, n = dots[pair[kept]], np.ones(len(kept), np.int64)
+        dot, n = dots[kept], np.ones(len(kept), np.int64)
         if cuts:
             order, place = _ranked(cell, dot, partner)
             first = np.flatnonzero(np.isin(place, [0, *cuts]))
@@ -145,6 +165,20 @@ class _Block:
         led = (place == 0) & (self.length > 2 * (self.per_member(self.length) - self.length + wanted.best))
         return led, led & (self.value != 0)
 
+    def weakest(self, share: float) -> np.ndarray:
+        """Marks the cells of least absolute value that together have under ``share`` of their member's influence."""
+        if not share:
+            return np.zeros(len(self.value), bool)
+        strength = np.abs(self.value).round(9)
+        influence = strength * self.length
+        totals = np.bincount(self._owner, influence)[self._owner]
+        # Whole billionths add up exactly, so a member's cells do not depend on the others in its block.
+        parts = np.rint(1e9 * influence / np.where(totals > 0, totals, 1)).astype(np.int64)
+        order = np.lexsort((self.cells["group"].to_numpy(), strength, self._owner))
+        so_far, weak = np.concatenate([[0], np.cumsum(parts[order])]), np.empty(len(order), bool)
+        weak[order] = so_far[1:] - so_far[self._first_cells[self._owner]] < 1e9 * share
+        return weak
+
     def runs(self, costs: np.ndarray) -> Iterator[np.ndarray]:
         """The cells in runs of whole members."""
         run = (np.cumsum(costs) - costs)[self._first_cells] // PRODUCTS_AT_ONCE
@@ -173,6 +207,10 @@ class _Block:
         hits, entry = _find(self._entry_keys, self.list_number[self.start[cell]] * _HIGH + pairs[pair] % _HIGH)
         return tuple(map(np.concatenate, zip(from_lists, (pair[hits], cell[hits], entry))))
 
+    def dots(self, pairs: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """What ``cells`` add to the dot product of each of the sorted ``pairs``."""
+        return self.sums(len(pairs), *self.shared(pairs, cells))[1]
+
     def sums(self, n_pairs: int, pair: np.ndarray, cell: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, ...]:
         """The number of meetings and the dot product of each pair."""
         products = self.value[cell] * self.partner_value[entry]

@@ -101,7 +101,8 @@ def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based predictions with a small error, for data whose most popular items make the exact job too costly."""
     pairs = held_out_ratings(spark, data_dir).select(*PAIR).distinct()
-    return NeighborhoodModel(_matrix(spark, data_dir), USER).estimate(pairs).selectExpr(*PAIR, "prediction AS estimate")
+    estimates = NeighborhoodModel(_matrix(spark, data_dir), USER).estimate(pairs, neglected=0.15)
+    return estimates.selectExpr(*PAIR, "prediction AS estimate")
 
 
 def prediction_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from goldpan.kernels import overlaps as kernel
 from goldpan.kernels.arrays import spans
-from goldpan.kernels.overlaps import Wanted
+from goldpan.kernels.overlaps import Shortcut, Wanted
 from goldpan.operators.cooccurrence import Incidence
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.workspace import materialize
@@ -94,6 +94,26 @@ def test_work_grows_in_proportion_to_a_popular_group(monkeypatch, wanted, popula
     assert (work / sizes).max() < min(200, 1.1 * (work / sizes).min())
 
 
+def test_a_shortcut_saves_products_but_spares_requests_with_few_neighbors(monkeypatch):
+    def counted(block, n_pairs, pair, cell, entry):
+        products[-1] += len(pair)
+        return sums(block, n_pairs, pair, cell, entry)
+
+    def found(asked, shortcut):
+        products.append(0)
+        return rows_of(kernel.neighbors(as_block(cells, asked), above=0.0, shortcut=shortcut))
+
+    sums, products, rng = kernel._Block.sums, [], np.random.default_rng(7)
+    monkeypatch.setattr(kernel._Block, "sums", counted)
+    held = rng.random((40, 200)) < np.c_[[0.5] * 30 + [0.04] * 10]
+    cells = [(int(group), int(member), rng.normal()) for group, member in np.argwhere(held)]
+    requests = [(group, member, None) for member in range(50) for group in (member % 30, 30 + member % 10)]
+    exact, quick = found(requests, Shortcut()), found(requests, Shortcut(0.2))
+    assert products[1] < 0.7 * products[0]
+    assert_rows(*([row for row in rows if row[0] >= 30] for rows in (quick, exact)))
+    assert_rows(found([(7, 7, None)], Shortcut(0.2)), [row for row in quick if row[:2] == (7, 7)])
+
+
 def test_a_member_of_every_group_is_kept_out_of_the_blocks(spark):
     cells, wanted = random_cells(), Wanted(ascending=True, min_common=2)
     with settings(spark, {TASK_ROWS: 200, GROUP_MEMBERS: 4}):

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, plan_of, table
 
 
-def brute_force(rows, min_chars):
+def brute_force(rows, min_chars, min_count=10):
     """Compares every suffix with every earlier one."""
     earlier = defaultdict(list)
+    counts = Counter(line.strip(" \t\r") for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
@@ -21,6 +22,8 @@ def brute_force(rows, min_chars):
             run = max((commonprefix([suffix, other]) for other in earlier[suffix[0]]), key=len, default=[])
             if sum(len(line) + 1 for line in run) >= min_chars:
                 deleted.update(range(start, start + len(run)))
+            if run and counts[suffix[0]] >= min_count and re.search("[ \t]", suffix[0]):
+                deleted.add(start)
             earlier[suffix[0]].append(suffix)
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)
 
@@ -52,6 +55,23 @@ def test_deletions_equal_brute_force(spark, any_limits):
     assert_rows(remove_repeated_runs(documents(spark, rows), 12, count_as="n"), brute_force(rows, 12))
 
 
+def test_short_lines_go_if_they_are_frequent_phrases(spark, any_limits):
+    def text(number, notice):
+        return f"own {number}\n{notice}more {number}\nYes.\nend {number}" + "\nThank you." * (number < 9)
+
+    rows = [(i or None, text(i, " All rights reserved.\r\n" if i % 2 else "All rights reserved.\n")) for i in range(10)]
+    one_document = [(20, "Once more.\nOnce more.")] * 10
+    expected = [(*row, 0) for row in [rows[0], *one_document]] + [(i, text(i, ""), 1) for i in range(1, 10)]
+    assert_rows(remove_repeated_runs(documents(spark, rows + one_document), count_as="n"), expected)
+
+
+def test_frequent_phrases_merge_with_the_runs_around_them(spark):
+    rng = random.Random(8)
+    lines = ["", "a b", "c\td", "word", "a longer line"]
+    rows = [(i, "\n".join(rng.choice([*lines, f"u {rng.randrange(60)}"]) for _ in range(8))) for i in range(60)]
+    assert_rows(remove_repeated_runs(documents(spark, rows), 20, count_as="n"), brute_force(rows, 20))
+
+
 def test_runs_are_reported_whole(spark):
     notice = "This notice is long enough to be a run all by itself."
     rows = [(1, f"{notice}\nfirst"), (2, f"Yes.\n{notice}\nBye."), (3, f"own\n{notice}\nBye.\nown too\nYes.")]

@@ -1,27 +1,36 @@
 """The main text of web pages, by inducing each host's wrapper from the alignment of its pages' trees.
 
-A few pages of each host stand for its layouts. Every page is aligned with one of them by simple tree matching, and
-the alignments of all pages are counted per node. Nodes whose text stays the same are template; the node that most
-pages fill with their own running text is the content slot. A second pass aligns each page again and reads that slot.
+The pages of each host are sorted into layouts by their outlines, and one sample page stands for each layout. Every
+page is aligned with its sample by simple tree matching, and the alignments of all pages are counted per node. Nodes
+whose text stays the same are template; the node that most pages fill with their own running text is the content slot.
+A last pass aligns each page again and reads that slot.
 
 Menus, adverts and comments often vary as much as articles do, so what the markup itself declares to be such is left
 out before matching. Only counts are grouped by host, so a host may hold any share of the pages.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from goldpan.llm.execution import batch_function, map_batches, whole_text
-from goldpan.llm.kernels.wrappers import VOTES, Sampler, extract, vote
+from goldpan.llm.execution import batch_function, map_batches, stored, whole_text
+from goldpan.llm.kernels.wrappers import VOTES, Outliner, Sampler, extract, vote
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
+from goldpan.plans.workspace import materialize, measure
 
 # The work of moving and parsing one page, in ordinary rows.
 PAGE_COST = 200
 
+# The most outlines of one host that are drawn at a time. Those that are left wait for the next draw.
+WIDEST_DRAW = 512
+
+# The layout of a host's commonest outline. Only the pages of its other layouts need to be listed.
+_MAIN = 0
+
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -43,40 +52,97 @@ def extract_main_text(
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order by one space.
     Headings, paragraphs and list items need the stronger evidence ``for_prose`` to count as template, since articles
-    also quote one another. Up to ``layouts`` different layouts are learned per host.
+    also quote one another. Every layout of a host is learned; ``layouts`` is only how many are sought at first.
 
-    Null or empty markup gives an empty text. A page that is alone on its host, or unlike its samples, is read by its
-    own markup and the weight of its blocks. Pages without a host count as one host. Null and repeated ids are kept,
-    other columns are ignored, and an empty table gives no rows.
+    Null or empty markup gives an empty text. A page that is alone in its layout is read by its own markup and the
+    weight of its blocks. Pages without a host count as one host. Null and repeated ids are kept, other columns are
+    ignored, and an empty table gives no rows.
     """
+    if layouts < 1:
+        raise ValueError("layouts must be positive")
     host = F.regexp_extract(F.lower(F.trim(whole_text("url"))), _HOST, 1)
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-    samples = Lookup.of(_samples(pages, layouts), matches="load")
-    votes = map_batches(samples.attach_to(pages, "host"), vote, from_arrow_schema(VOTES))
-    hosts = Lookup.of(samples.frame.join(_wrappers(votes, for_blocks, for_prose), "host", "left"), matches="load")
+    pages = pages.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    to_outline = batch_function(pages.sparkSession, "array<long>", Outliner)
+    outlined = stored(pages.where("html != ''").select("host", "draw", to_outline("html").alias("paths")), "outlines")
+    outlined = outlined.withColumn("signature", F.xxhash64("paths"))
+    outlines = _layouts(outlined, layouts)
+    samples = Lookup.of(_samples(pages, outlines), matches="load")
+
+    pages, keys = _with_layout(pages, outlined, outlines), ["host", "layout"]
+    votes = map_batches(samples.attach_to(pages, keys), vote, from_arrow_schema(VOTES))
+    wrappers = Lookup.of(samples.frame.join(_wrappers(votes, for_blocks, for_prose), keys, "left"), matches="load")
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
-    return map_batches(hosts.attach_to(pages, "host"), extract, schema)
+    return map_batches(wrappers.attach_to(pages, keys, "left"), extract, schema)
 
 
-def _samples(pages: DataFrame, layouts: int) -> DataFrame:
-    """Each ``host`` with the ``load`` of its pages, and the trees of those that a hash puts first.
+def _layouts(outlined: DataFrame, width: int) -> DataFrame:
+    """Each distinct outline of a host with its ``pages``, its ``layout``, and the draw of that one's ``sample_page``.
 
-    The hashes are ranked without the markup, or a large host's task would receive pages from every other task.
+    Outlines are drawn, ever more at a time, among those unlike all that were drawn before, until none is left.
     """
-    draw = F.when(F.col("html") != "", F.xxhash64("page_id", "url", "html")).otherwise(2**63 - 1)
-    drawn = pages.withColumn("draw", draw)
-    bars = top_k(drawn.select("host", "draw"), ["host"], ["draw"], layouts)
-    bars = bars.groupBy("host").agg(F.max("draw").alias("bar"))
-    loads = pages.groupBy("host").agg((F.count("*") * PAGE_COST).alias("load"))
-    hosts = Lookup.of(bars.join(loads, "host"), matches="load")
-    chosen = top_k(hosts.attach_to(drawn, "host").where("draw <= bar"), ["host"], ["draw"], layouts)
+    outlines = outlined.groupBy("host", "signature", "paths")
+    pending = materialize(outlines.agg(F.count("*").alias("pages"), F.min("draw").alias("draw")))
+    settled = []
+
+    def settle(placed: DataFrame) -> DataFrame | None:
+        placed, counts = measure(placed, left=F.count_if(F.col("layout").isNull()))
+        settled.append(placed.where("layout IS NOT NULL").drop("paths"))
+        return placed.where("layout IS NULL").drop("layout", "sample_page") if counts["left"] else None
+
+    while pending is not None:
+        pending = settle(_place_by_draw(pending, width, is_first=not settled))
+        if pending is not None:
+            pending = settle(_place_loners(pending))
+        width = min(2 * width, WIDEST_DRAW)
+    return reduce(DataFrame.unionByName, settled).withColumn("load", F.col("pages") * PAGE_COST)
+
+
+def _place_by_draw(outlines: DataFrame, width: int, is_first: bool) -> DataFrame:
+    """Place each outline with the first of its host's ``width`` commonest that shares half of their paths, if any."""
+
+    def is_alike(other: Column) -> Column:
+        return 2 * F.size(F.array_intersect("paths", other["paths"])) >= F.size(F.array_union("paths", other["paths"]))
+
+    layout = F.when(F.lit(is_first) & (F.col("rank") == 1), _MAIN).otherwise(F.col("signature")).alias("layout")
+    drawn = top_k(outlines, ["host"], [F.desc("pages"), "draw"], width).groupBy("host")
+    drawn = drawn.agg(F.sort_array(F.collect_list(F.struct("rank", layout, "draw", "paths"))).alias("drawn"))
+    hosts = Lookup.of(drawn.join(outlines.groupBy("host").count(), "host"), matches="count")
+    placed = hosts.attach_to(outlines, "host").withColumn("alike", F.get(F.filter("drawn", is_alike), 0))
+    return placed.selectExpr(*outlines.columns, "alike.layout", "alike.draw AS sample_page")
+
+
+def _place_loners(outlines: DataFrame) -> DataFrame:
+    """Make a layout of each outline with over half of its paths in no other: none can be alike, so it needs no draw."""
+    paths = outlines.select("host", "signature", F.explode("paths").alias("path")).groupBy("host", "path")
+    unique = paths.agg(F.count("*").alias("owners"), F.min("signature").alias("signature")).where("owners = 1")
+    counted = outlines.join(unique.groupBy("host", "signature").count(), ["host", "signature"], "left")
+    is_loner = 2 * F.col("count") > F.size("paths")
+    places = {"layout": F.when(is_loner, F.col("signature")), "sample_page": F.when(is_loner, F.col("draw"))}
+    return counted.withColumns(places).drop("count")
+
+
+def _samples(pages: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each ``host`` and ``layout`` with the ``load`` of its pages and its ``sample`` tree. A lone page needs none."""
+    others = F.count_if((F.col("pages") > 1) | (F.col("draw") != F.col("sample_page"))).alias("others")
+    layouts = outlines.groupBy("host", "layout", "sample_page").agg(F.sum("load").alias("load"), others)
+    wanted = Lookup.of(layouts.where("others > 0").selectExpr("host", "sample_page AS draw", "layout", "load"))
+    chosen = top_k(wanted.attach_to(pages, ["host", "draw"]), ["host", "layout"], ["draw"], 1)
     to_tree = batch_function(pages.sparkSession, "string", Sampler)
-    trees = chosen.select("host", "load", "rank", to_tree("html").alias("tree")).groupBy("host", "load")
-    return trees.agg(F.sort_array(F.collect_list(F.struct("rank", "tree")))["tree"].alias("samples"))
+    return chosen.select("host", "layout", "load", to_tree("html").alias("sample"))
+
+
+def _with_layout(pages: DataFrame, outlined: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``pages`` with the ``layout`` of each one's outline."""
+    others = outlines.where(F.col("layout") != _MAIN).select("host", "signature", "layout", "pages")
+    listed = Lookup.of(others, matches="pages").attach_to(outlined, ["host", "signature"])
+    listed = listed.groupBy("host", "draw", "layout").agg((F.count("*") * PAGE_COST).alias("load"))
+    pages = Lookup.of(listed, matches="load").attach_to(pages, ["host", "draw"], "left")
+    return pages.withColumn("layout", F.coalesce("layout", F.lit(_MAIN))).drop("draw", "load")
 
 
 def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> DataFrame:
-    """Each ``host`` with its ``wrappers``: per ``layout``, the ``template`` nodes and any agreed ``slot``."""
+    """Each ``host`` and ``layout`` with its ``template`` nodes and any agreed ``slot``."""
     sums = [F.sum(name).alias(name) for name in ("aligned", "same", "chosen")]
     nodes = votes.groupBy("host", "layout", "node", "is_prose").agg(*sums, F.bit_or("witnesses").alias("witnesses"))
     as_prose, as_block = (
@@ -87,5 +153,4 @@ def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> Da
     # Every voting page aligns with the root, so the most alignments of any node are the number of voters.
     slot = F.when(2 * F.max("chosen") > F.max("aligned"), F.max_by("node", "chosen"))
     template = F.collect_list(F.when(is_constant, F.col("node")))
-    wrappers = nodes.groupBy("host", "layout").agg(template.alias("template"), slot.alias("slot"))
-    return wrappers.groupBy("host").agg(F.collect_list(F.struct("layout", "template", "slot")).alias("wrappers"))
+    return nodes.groupBy("host", "layout").agg(template.alias("template"), slot.alias("slot"))

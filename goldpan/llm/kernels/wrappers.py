@@ -1,4 +1,4 @@
-"""Aligning pages with sample pages of their host: first to vote on its template, then to extract their content."""
+"""Aligning pages with the sample of their layout: first to vote on its template, then to extract their content."""
 
 import json
 from collections import defaultdict
@@ -6,7 +6,7 @@ from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from xxhash import xxh64_hexdigest
+from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from goldpan.llm.kernels.dom import Node, align, parse
 
@@ -19,11 +19,20 @@ SAMPLE_CHILDREN = 12
 PROSE = frozenset("#text blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
 VOTES = pa.schema(
-    [("host", pa.string()), ("layout", pa.int32()), ("node", pa.int32()), ("is_prose", pa.bool_())]
+    [("host", pa.string()), ("layout", pa.int64()), ("node", pa.int32()), ("is_prose", pa.bool_())]
     + [(name, pa.int64()) for name in ("aligned", "same", "chosen", "witnesses")]
 )
 
 
+class Outliner:
+    """Turns pages into the sorted hashes of the paths in their outlines."""
+
+    def __call__(self, pages: pa.Array) -> pa.Array:
+        outlines = (_outline(parse(page.as_py())) for page in pages)
+        hashes = [sorted(xxh64_intdigest(" ".join(path).encode()) - 2**63 for path in paths) for paths in outlines]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+
 class Sampler:
     """Turns pages into JSON lists of their nodes, breadth first, as parent's number, tag, label and text digest."""
 
@@ -48,24 +57,19 @@ class Sample:
             if parent >= 0:
                 self.nodes[parent].children.append(self.nodes[-1])
         self.numbers = {node: number for number, node in enumerate(self.nodes)}
-        self.outline = _outline(self.nodes[0])
 
 
 class Page:
-    """A page aligned with the first sample that has its ``layout``. ``partners`` numbers its nodes as in that one."""
+    """A page aligned with the sample of its layout, if any. ``partners`` numbers its nodes as in that one."""
 
-    def __init__(self, html: str, samples: list[Sample]):
+    def __init__(self, html: str, sample: Sample | None):
         self.root = parse(html)
         self.texts = {node: node.text for node in self.root.walk() if node.text}
         for node in self.texts:
             node.text = _digest(node.text)
-        own = _outline(self.root)
-        is_alike = [2 * len(own & sample.outline) >= len(own | sample.outline) for sample in samples]
-        self.layout = is_alike.index(True) if any(is_alike) else None
         self.partners: dict[Node, int] = {}
         self.same: set[Node] = set()
-        if self.layout is not None:
-            sample = samples[self.layout]
+        if sample:
             pairs = align(self.root, sample.nodes[0])
             self.partners = {node: sample.numbers[other] for node, other in pairs}
             self.same = {node for node, other in pairs if node.text and node.text == other.text}
@@ -122,13 +126,13 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch, pages in _pages(batches):
         votes = defaultdict(lambda: [0, 0, 0, 0])
-        for host, page in zip(batch["host"].to_pylist(), pages):
+        for host, layout, page in zip(batch["host"].to_pylist(), batch["layout"].to_pylist(), pages):
             weights = page.weights(page.same)
             if page.partners and 10 * weights[page.root] > page.root.size - page.root.linked:
                 chosen = page.main_block(weights)
                 witness = 1 << int(_digest(" ".join(["", *(node.text for node in chosen.walk())])), 16) % 63
                 for node, number in page.partners.items():
-                    tally = votes[host, page.layout, number, node.tag in PROSE]
+                    tally = votes[host, layout, number, node.tag in PROSE]
                     tally[0] += 1
                     tally[1] += node in page.same
                     tally[2] += node is chosen
@@ -138,15 +142,14 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``page_id``, ``url`` and the ``text`` in the slot that the host's ``wrappers`` name, less the template."""
+    """``page_id``, ``url`` and the ``text`` in the ``slot`` of each page's layout, less its ``template``."""
     for batch, pages in _pages(batches):
         texts = []
-        for wrappers, page in zip(batch["wrappers"], pages):
-            wrapper = next((own for own in wrappers.as_py() or [] if own["layout"] == page.layout), {})
-            template = set(wrapper.get("template", ()))
+        for numbers, slot, page in zip(batch["template"], batch["slot"].to_pylist(), pages):
+            template = set(numbers.as_py() or ())
             constant = {node for node, number in page.partners.items() if number in template}
             weights = page.weights(constant)
-            slots = (node for node, number in page.partners.items() if number == wrapper.get("slot") and weights[node])
+            slots = (node for node, number in page.partners.items() if number == slot and weights[node])
             block = next(slots, None) or page.main_block(weights)
             texts.append(page.content(block, constant, weights))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
@@ -155,8 +158,8 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[Page]]]:
     sample_of = lru_cache(256)(Sample)
     for batch in batches:
-        rows = zip(batch["html"], batch["samples"])
-        yield batch, (Page(html.as_py(), list(map(sample_of, samples.as_py()))) for html, samples in rows)
+        rows = zip(batch["html"], batch["sample"])
+        yield batch, (Page(html.as_py(), sample_of(tree.as_py()) if tree.is_valid else None) for html, tree in rows)
 
 
 def _has_running_text(block: Node, weights: dict[Node, int]) -> bool:

@@ -1,17 +1,18 @@
 """Aligning pages with the sample of their layout: first to vote on its template, then to extract their content."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from functools import lru_cache
+from itertools import count
 
 import pyarrow as pa
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from goldpan.llm.kernels.dom import Node, align, parse
 
-# A sample keeps this many nodes, and this many children at each end of a node, so matching is linear in a page's size.
-# The rest of a page stays unmatched, and so can only be content.
+# A sample's tree has this many nodes, and this many children at each end of a node, so matching is linear in a page's
+# size. The sample's other texts are loose: a page's texts are paired with them by their path of labels and digest.
 SAMPLE_NODES = 1000
 SAMPLE_CHILDREN = 12
 
@@ -34,7 +35,11 @@ class Outliner:
 
 
 class Sampler:
-    """Turns pages into JSON lists of their nodes, breadth first, as parent's number, tag, label and text digest."""
+    """Turns pages into two JSON lists.
+
+    The first has the tree's nodes, breadth first, as parent's number, tag, label and text digest. The second has all
+    other texts, as path, tag and digests.
+    """
 
     def __call__(self, pages: pa.Array) -> pa.Array:
         return pa.array([self._nodes(parse(page.as_py())) for page in pages], pa.string())
@@ -44,35 +49,54 @@ class Sampler:
         for number, (_, node) in enumerate(queue):
             ends = node.children[:SAMPLE_CHILDREN] + node.children[SAMPLE_CHILDREN:][-SAMPLE_CHILDREN:]
             queue += [(number, child) for child in ends[: SAMPLE_NODES - len(queue)]]
-        return json.dumps([(parent, node.tag, node.label, _digest(node.text)) for parent, node in queue])
+        in_tree, loose = {node for _, node in queue}, defaultdict(set)
+        for node, path in _text_paths(root).items():
+            if node not in in_tree:
+                loose[path, node.tag].add(_digest(node.text))
+        tree = [(parent, node.tag, node.label, _digest(node.text)) for parent, node in queue]
+        return json.dumps([tree, [(*place, sorted(digests)) for place, digests in loose.items()]])
 
 
 class Sample:
-    """A sample page's tree, with digests for texts."""
+    """A sample page's tree, with digests for texts. ``loose`` numbers its other texts by path, tag and digest."""
 
     def __init__(self, nodes: str):
+        tree, loose = json.loads(nodes)
         self.nodes: list[Node] = []
-        for parent, tag, label, digest in json.loads(nodes):
+        for parent, tag, label, digest in tree:
             self.nodes.append(Node(tag, label, text=digest))
             if parent >= 0:
                 self.nodes[parent].children.append(self.nodes[-1])
         self.numbers = {node: number for number, node in enumerate(self.nodes)}
+        numbers = count(len(self.nodes))
+        self.loose = {(path, tag): dict(zip(digests, numbers)) for path, tag, digests in loose}
 
 
 class Page:
-    """A page aligned with the sample of its layout, if any. ``partners`` numbers its nodes as in that one."""
+    """A page aligned with the sample of its layout, if any. ``partners`` numbers its nodes as in that one.
+
+    ``loose`` numbers those that repeat a loose text, and ``places`` has the paths and tags at which they were sought.
+    """
 
     def __init__(self, html: str, sample: Sample | None):
-        self.root = parse(html)
+        self.root, self.sample = parse(html), sample
         self.texts = {node: node.text for node in self.root.walk() if node.text}
         for node in self.texts:
             node.text = _digest(node.text)
         self.partners: dict[Node, int] = {}
         self.same: set[Node] = set()
+        self.loose: dict[Node, int] = {}
+        self.places: set[tuple[int, str]] = set()
         if sample:
             pairs = align(self.root, sample.nodes[0])
             self.partners = {node: sample.numbers[other] for node, other in pairs}
             self.same = {node for node, other in pairs if node.text and node.text == other.text}
+        if sample and sample.loose:
+            for node, path in _text_paths(self.root).items():
+                if numbers := sample.loose.get((path, node.tag)):
+                    self.places.add((path, node.tag))
+                    if node.text in numbers:
+                        self.loose[node] = numbers[node.text]
 
     def weights(self, constant: Container[Node]) -> dict[Node, int]:
         """The characters in and below each node that are neither constant nor in links."""
@@ -123,11 +147,12 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A page with under a tenth of its text different from the sample's is a copy, which says nothing of the template.
     ``witnesses`` has one bit for each article among the pages that repeat the text, so that copies count once there.
+    A page aligns with a loose text if it has any text at the same path.
     """
     for batch, pages in _pages(batches):
-        votes = defaultdict(lambda: [0, 0, 0, 0])
+        votes, places = defaultdict(lambda: [0, 0, 0, 0]), Counter()
         for host, layout, page in zip(batch["host"].to_pylist(), batch["layout"].to_pylist(), pages):
-            weights = page.weights(page.same)
+            weights = page.weights(page.same.union(page.loose))
             if page.partners and 10 * weights[page.root] > page.root.size - page.root.linked:
                 chosen = page.main_block(weights)
                 witness = 1 << int(_digest(" ".join(["", *(node.text for node in chosen.walk())])), 16) % 63
@@ -137,6 +162,14 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     tally[1] += node in page.same
                     tally[2] += node is chosen
                     tally[3] |= witness * (node in page.same)
+                for number, tag in {number: node.tag for node, number in page.loose.items()}.items():
+                    tally = votes[host, layout, number, tag in PROSE]
+                    tally[1] += 1
+                    tally[3] |= witness
+                places.update((host, layout, page.sample, *place) for place in page.places)
+        for (host, layout, sample, path, tag), voters in places.items():
+            for number in sample.loose[path, tag].values():
+                votes[host, layout, number, tag in PROSE][0] += voters
         if votes:
             yield pa.record_batch([*map(list, zip(*votes)), *map(list, zip(*votes.values()))], VOTES)
 
@@ -147,7 +180,7 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for numbers, slot, page in zip(batch["template"], batch["slot"].to_pylist(), pages):
             template = set(numbers.as_py() or ())
-            constant = {node for node, number in page.partners.items() if number in template}
+            constant = {node for node, number in [*page.partners.items(), *page.loose.items()] if number in template}
             weights = page.weights(constant)
             slots = (node for node, number in page.partners.items() if number == slot and weights[node])
             block = next(slots, None) or page.main_block(weights)
@@ -176,5 +209,14 @@ def _outline(root: Node) -> set[tuple[str, ...]]:
     return paths
 
 
+def _text_paths(root: Node) -> dict[Node, int]:
+    """Each node that holds text, with a hash of the labels that lead to it."""
+    paths = {root: 0}
+    for node in root.walk():
+        for child in node.children:
+            paths[child] = xxh64_intdigest(child.label.encode(), paths[node])
+    return {node: path for node, path in paths.items() if node.text}
+
+
 def _digest(text: str) -> str:
     return text and xxh64_hexdigest(text.encode())

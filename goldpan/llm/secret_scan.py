@@ -21,7 +21,10 @@ SPANS = "array<struct<kind: string, role: string, strong: boolean, start: long,
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost non-overlapping matches of ``pattern``, less those whose ``group`` is under ``min_length`` long."""
+    """The leftmost non-overlapping matches of ``pattern``, less those whose ``group`` is under ``min_length`` long.
+
+    A match's span is its ``span_group``, which must end where the match does.
+    """
 
     kind: str
     role: str
@@ -29,6 +32,7 @@ class Rule:
     strong: bool = False
     group: int = 0
     min_length: int = 1
+    span_group: int = 0
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -44,7 +48,7 @@ RULES = (
     Rule("account", IDENTIFIER, rf"(?i)(?<![a-z])(user(_?name)?|login|uid|(client|account|key)_?id){_IS}[\w.@-]+"),
     Rule("url_password", SECRET, r"://[^\s/:@]*+:[^\s/@]++(?=@)"),
     Rule("url", ENDPOINT, r"""(?i)(?<![a-z])[a-z][a-z0-9+]{1,15}://(?![^\s/@]*+@)[^\s"'<>]+"""),
-    Rule("url_host", ENDPOINT, r"@(?<=://[^\s/@]{1,200}@)[\w.-]+(:\d+)?"),
+    Rule("url_host", ENDPOINT, r"://[^\s/@]++(@[\w.-]+(?::\d+)?)", span_group=1),
     Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}[\w.-]++(?!://)(?::\d+)?"),
 )
 
@@ -115,7 +119,11 @@ def _matches(text: Column, rule: Rule) -> Column:
     def described(match: Column, gap: Column) -> Column:
         judged = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         passes = F.length(judged) >= rule.min_length
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), passes.alias("passes"))
+        before, length = F.length(gap), F.length(match)
+        if rule.span_group:
+            spanned = F.length(F.regexp_extract(match, rule.pattern, rule.span_group))
+            before, length = before + length - spanned, spanned
+        return F.struct(before.alias("gap"), length.alias("length"), passes.alias("passes"))
 
     def with_gaps(found: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(found))

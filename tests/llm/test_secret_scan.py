@@ -17,7 +17,7 @@ HEX = "0123abcd" * 3
 def brute_force(text, reach):
     breaks = [match.start() for match in regex.finditer(SCOPE_BREAK, text)]
     parts = [
-        (match.start(), number, match.end(), rule, sum(at <= match.start() for at in breaks))
+        (match.start(rule.span_group), number, match.end(), rule, sum(at <= match.start() for at in breaks))
         for number, rule in enumerate(RULES)
         for match in regex.finditer(rule.pattern, text, regex.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -65,5 +65,15 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     assert_rows(found.select("doc_id", "spans.kind"), enumerate(cases.values()))
 
 
+def test_a_password_of_any_length_is_linked_to_the_host_of_its_url(spark):
+    rows, expected = [], []
+    for size in (5, 197, 198, 5000):
+        url = f"https://ci:{'x' * size}@example.org:8443 "
+        spans = [("url_password", "secret", 5, size + 11), ("url_host", "endpoint", size + 11, len(url) - 1)]
+        rows.append((size, url * 2))
+        expected.append((size, [(*own, False, at + a, at + b) for at in (0, len(url)) for *own, a, b in spans]))
+    assert_rows(find_secrets(documents(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert_rows(find_secrets(documents(spark, [])), [])

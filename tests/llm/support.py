@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from tests.support import table
 
 LONG_TEXT = "\n".join(" ".join(f"w{line * word % 977}" for word in range(300)) for line in range(1, 201))
 
+# Longer than the slice of text that a task works on at once.
+HUGE_TEXT = "\n".join([LONG_TEXT] * 15)
+
 # Null, repeated and negative ids; null, blank, equal, unusual and long texts; and one row twice.
 ODD_ROWS = [
     (1, None),
@@ -30,7 +34,8 @@ ODD_ROWS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "key line content count size length at rank words terms digest host fingerprint spans ids decoded found miss score "
-    "lang_pred language prediction held_out trains n_tokens rows row leader samples pages _salt"
+    "lang_pred language prediction held_out trains n_tokens rows row leader samples pages _salt group draw copies bytes start "
+    "offset weight weighed n_words n_features query term n"
 ).split()
 
 
@@ -45,3 +50,8 @@ def with_clashes(frame: DataFrame) -> DataFrame:
 def prose(rng: random.Random, words: int, vocabulary: int = 2000) -> str:
     """Words whose frequencies fall with their number."""
     return " ".join(f"w{int(vocabulary ** rng.random())}" for _ in range(words))
+
+
+def terms(text: str | None) -> list[bytes]:
+    """The runs of letters, digits and other than ASCII characters, with A to Z lower-cased."""
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())

@@ -110,13 +110,13 @@ def map_batches(frame: DataFrame, routine: Callable, schema: StructType | str) -
     return frame.mapInArrow(routine, schema)
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a compressed table in the shared folder, for results too large to checkpoint.
+def stored(frame: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a compressed table, at ``path`` or in the shared folder, if too large to checkpoint.
 
     Spark frees the shuffle files behind it as soon as it is written, not at some later garbage collection.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, label)
+    path = path or new_folder(spark, label)
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

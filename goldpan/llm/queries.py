@@ -8,6 +8,9 @@ from goldpan.llm.html_extraction import extract_main_text
 from goldpan.llm.language_id import LanguageIdentifier
 from goldpan.llm.line_dedup import remove_repeated_runs
 from goldpan.llm.lm_scoring import InterpolatedModel
+from goldpan.llm.packing import SequencePacker
+from goldpan.llm.resampling import ImportanceResampler
+from goldpan.llm.search import LexicalIndex
 from goldpan.llm.secret_scan import find_secrets
 from goldpan.llm.sentence_pieces import PieceCodec
 from goldpan.llm.simhash import SimHash
@@ -99,6 +102,26 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    packer = SequencePacker(tokenizer_file(WORD_TOKENIZER), CONTEXT_TOKENS)
+    pieces = packer.pieces(load_table(spark, data_dir, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and the rank of the quarter that is drawn by that."""
+    docs = load_table(spark, data_dir, "documents")
+    scores = ImportanceResampler.fit(docs, load_table(spark, data_dir, "benchmark")).scores(docs)
+    return scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25."""
+    index = LexicalIndex.build(load_table(spark, data_dir, "documents"))
+    return index.search(load_table(spark, data_dir, "benchmark"), k=50)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the id falls in the given fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

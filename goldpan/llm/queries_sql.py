@@ -43,3 +43,23 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
     sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n), 0) + count(*) + 1 FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY row_no, doc_id, held_out
 """
+
+BENCHMARK_MATCHES = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_ALPHANUMERIC_WORDS} AS words, len(words) AS n
+    FROM documents WHERE n > 0),
+postings AS (
+    SELECT row_no, doc_id, term, count(*) AS tf, 50 + (50 * n * (SELECT count(*) FROM docs))
+        // (SELECT sum(n) FROM docs) AS m
+    FROM (SELECT row_no, doc_id, n, unnest(words) AS term FROM docs) GROUP BY row_no, doc_id, n, term),
+weights AS (
+    SELECT term, floor(1000 * ln((SELECT 2 * count(*) + 2 FROM docs) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term),
+asked AS (SELECT DISTINCT item_id, text, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+scored AS (
+    SELECT item_id, text, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) GROUP BY item_id, text, row_no, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id NULLS FIRST))::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""

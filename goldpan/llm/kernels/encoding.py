@@ -4,13 +4,12 @@ import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from goldpan.llm.kernels.words import Memo, Words, from_bytes, offsets_of, to_bytes, to_list
+from goldpan.llm.kernels.words import Memo, Words, from_bytes, offsets_of, slices, to_bytes, to_list
 
 # The steps before the merges in a lower-casing, word-level BPE tokenizer.
 _WORD_LEVEL = {
@@ -40,6 +39,12 @@ _WORD_LEVEL = {
 # lower the case and part letters, single digits and other signs.
 _PLAIN, _PLAIN_BYTES = r"^[!-&(-;=-~À-ÖØ-öø-ÿ]+$", 48
 
+# Symbols and ranks have 16 bits. This is their mask, and the rank of a pair that is never merged.
+_NO_RANK = 0xFFFF
+
+# The words that are merged at once, so that their matrices stay in the CPU cache.
+MERGED_BYTES = 1 << 18
+
 
 class TokenEncoder:
     """Encodes without added special tokens, truncation or padding; ``by_words`` encodes each distinct word once."""
@@ -69,9 +74,10 @@ class TokenEncoder:
         if self._plain is None:
             return pa.array(self._remembered(words), pa.binary())
         is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN), pc.less(pc.binary_length(words), _PLAIN_BYTES))
-        others = pa.array(self._remembered(words.filter(pc.invert(is_plain))), pa.binary())
-        places = np.argsort(pc.sort_indices(is_plain).to_numpy(), kind="stable")
-        return pa.concat_arrays([others, self._plain(words.filter(is_plain))]).take(places)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        merged = (self._plain(plain[part]) for part in slices(plain, MERGED_BYTES))
+        ids = pa.concat_arrays([pa.array(self._remembered(others), pa.binary()), *merged])
+        return ids.take(np.argsort(pc.sort_indices(is_plain).to_numpy(), kind="stable"))
 
     def _packed(self, texts: list[str]) -> Iterator[bytes]:
         return (np.array(self._encode(text), "<u4").tobytes() for text in texts)
@@ -83,12 +89,13 @@ class PlainWords:
     def __init__(self, model: dict):
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        self._results = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._ranks = _PairRanks(np.array([ids[left] << 16 | ids[right] for left, right in merges], np.uint32))
+        self._results = np.array([ids[left + right] for left, right in merges], np.uint32)
         # A byte is spelled as its own character, or if that is not printable, as the next free one from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         spelled = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
-        self._symbols = np.array([[ids[sign + end] for sign in spelled] for end in ("", suffix)], np.int32)
+        symbols = np.array([ids[sign + end] for end in ("", suffix) for sign in spelled], np.uint32)
+        self._first_cells = self._cells(np.repeat(symbols, 512), np.tile(symbols, 512))
 
     @classmethod
     def of(cls, definition: dict) -> "PlainWords | None":
@@ -101,7 +108,8 @@ class PlainWords:
             not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             and all("<" in token["content"] for token in definition["added_tokens"])
             and all(sign + end in model["vocab"] for sign in alphabet for end in ends)
-            and len(set(map(str, model["merges"]))) == len(model["merges"])
+            and len(set(map(str, model["merges"]))) == len(model["merges"]) < _NO_RANK
+            and max(model["vocab"].values()) < _NO_RANK
         )
         return cls(model) if is_plain else None
 
@@ -112,39 +120,63 @@ class PlainWords:
         ends = is_digit.copy()
         ends[:-1] |= is_digit[1:] | (is_letter[1:] != is_letter[:-1])
         ends[offsets[1:] - 1] = True
-        ids = self._merged(self._symbols[ends.view(np.uint8), data], np.append(0, np.flatnonzero(ends) + 1))
-        return from_bytes(ids[ids >= 0], offsets_of(ids >= 0)[offsets])
+        signs = data | ends.astype(np.uint32) << 8
+        cells = self._first_cells.take(signs << 9 | np.roll(signs, -1))
+        ids = self._merged(cells, np.append(0, np.flatnonzero(ends) + 1))
+        is_id = ids != _NO_RANK
+        return from_bytes(np.compress(is_id, ids), offsets_of(np.add.reduceat(is_id.view(np.uint8), offsets[:-1])))
 
-    def _merged(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each piece's ids at its start, and then -1.
+    def _merged(self, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each piece's ids at its start, and ``_NO_RANK`` after them.
 
         Pieces with equally many symbols are the rows of a matrix. Each merges its leftmost pair of lowest rank, and
         then joins the pieces that are one shorter.
         """
-        ids, lengths = np.full(len(symbols), -1, "<i4"), np.diff(bounds)
-        longest = lengths.max(initial=1)
-        start, rows, ranks = np.empty(0, int), np.empty((0, longest), np.int32), np.empty((0, longest), np.uint32)
-        for width in range(longest, 0, -1):
-            joining = bounds[:-1][lengths == width]
-            more = symbols[joining[:, None] + np.arange(width)]
-            start, rows = np.append(start, joining), np.vstack([rows, more])
-            ranks = np.vstack([ranks, self._ranks(more, np.roll(more, -1, axis=1))])
-            ranks[:, -1] = len(self._pairs)
-            column = ranks.argmin(axis=1)
-            at = np.arange(len(start)) * width + column
-            goes_on = column < width - 1
-            ids[start[~goes_on, None] + np.arange(width)] = rows[~goes_on]
-
-            start, at, rows, ranks = start[goes_on], at[goes_on], rows.ravel(), ranks.ravel()
-            rows[at] = merged = self._results[ranks[at]]
-            ranks[at - 1] = self._ranks(rows[at - 1], merged)
-            ranks[at] = self._ranks(merged, rows.take(at + 2, mode="clip"))
-            kept = np.repeat(goes_on, width)
-            kept[at + 1] = False
-            rows, ranks = (values[kept].reshape(len(start), width - 1) for values in (rows, ranks))
+        ids, lengths = np.full(len(cells), _NO_RANK, "<u4"), np.diff(bounds)
+        start, rows = np.empty(0, np.int64), np.empty(0, np.uint32)
+        for width in range(lengths.max(), 0, -1):
+            joining, columns = bounds[:-1][lengths == width], np.arange(width)
+            start, rows = np.append(start, joining), np.append(rows, cells.take(joining[:, None] + columns))
+            rows[width - 1 :: width] |= _NO_RANK << 16
+            at = np.arange(0, len(rows), width) + rows.reshape(-1, width).argmin(axis=1)
+            rank = rows.take(at) >> 16
+            goes_on, done = rank != _NO_RANK, np.flatnonzero(rank == _NO_RANK)
+            ids[start[done, None] + columns] = rows.reshape(-1, width).take(done, axis=0) & _NO_RANK
+
+            start, at, merged = start[goes_on], at[goes_on], self._results.take(rank[goes_on])
+            rows[at - 1] = self._cells(rows.take(at - 1) & _NO_RANK, merged)
+            rows[at] = self._cells(merged, rows.take(at + 2, mode="clip") & _NO_RANK)
+            kept = np.ones(len(rows), bool)
+            kept[at + 1] = kept.reshape(-1, width)[done] = False
+            rows = np.compress(kept, rows)
         return ids
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair. One that is never merged has the highest."""
-        pairs = left.astype(np.int64) << 32 | right
-        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+    def _cells(self, symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Each symbol below the rank of its pair with the following one."""
+        return self._ranks(symbols << 16 | following) << 16 | symbols
+
+
+class _PairRanks:
+    """Gives the place of each key among distinct 32-bit ``keys``, from a perfect hash table (hash and displace)."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.pad(keys, (0, _NO_RANK + 1 - len(keys)))
+        self._shifts, self._places = np.zeros(1 << 16, np.uint32), np.full(1 << 18, _NO_RANK, np.uint16)
+        pending, rng = np.arange(len(keys)), np.random.default_rng(0)
+        while len(pending):
+            bucket = self._buckets(keys[pending])
+            self._shifts[bucket] = rng.integers(1 << 32, size=len(pending), dtype=np.uint32)
+            slots, slot, takers = np.unique(self._slots(keys[pending]), return_inverse=True, return_counts=True)
+            fits = ~np.isin(bucket, bucket[((takers > 1) | (self._places[slots] != _NO_RANK))[slot]])
+            self._places[slots[slot[fits]]], pending = pending[fits], pending[~fits]
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        places = self._places.take(self._slots(keys))
+        return places | (self._keys.take(places) != keys) * np.uint32(_NO_RANK)
+
+    # Both hashes multiply by a prime of xxHash32.
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint32(0x9E3779B1) >> 16
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys ^ self._shifts.take(self._buckets(keys))) * np.uint32(0x85EBCA77) >> 14

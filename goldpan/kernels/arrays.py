@@ -1,5 +1,8 @@
 """Between Arrow lists and NumPy arrays."""
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +20,19 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return span, np.arange(len(span)) + (starts + lengths - np.cumsum(lengths))[span]
 
 
+def runs(costs: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive ranges whose costs, but for the last one, add up to less than ``budget``."""
+    starts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // budget, prepend=-1))
+    return starmap(slice, pairwise([*starts.tolist(), len(costs)]))
+
+
+def find(ascending: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of those ``keys`` that occur, and their places."""
+    places = np.minimum(np.searchsorted(ascending, keys), len(ascending) - 1)
+    hits = np.flatnonzero(ascending[places] == keys)
+    return hits, places[hits]
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

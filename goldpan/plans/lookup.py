@@ -69,6 +69,16 @@ class Lookup:
         return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_evenly(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` with a ``table``. If that is too large to broadcast, the facts are counted to split hot keys."""
+    whole = Lookup.of(table)
+    if whole.is_small:
+        return whole.attach_to(facts, on, how)
+    counts = facts.groupBy(*on).agg(F.count("*").alias("_matches"))
+    needed = Lookup.of(whole.frame.join(counts, list(on)), matches="_matches")
+    return needed.attach_to(facts, on, how).drop("_matches")
+
+
 def row_salt(frame: DataFrame, salts: Column | int) -> Column:
     """A number below ``salts`` that a row gets again when its task is retried, or it could be lost or doubled.
 

@@ -1,15 +1,17 @@
 """Keeping every core busy: partition counts that follow the data, and independent jobs run side by side."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import islice
 from typing import TypeVar
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql.types import StructType
 
 from goldpan.plans.limits import TASK_ROWS
 from goldpan.sources.filesystem import Location
@@ -41,6 +43,28 @@ def within_cluster(spark: SparkSession, partitions: int) -> int:
     return min(partitions, max(8 * spark.sparkContext.defaultParallelism, configured))
 
 
+def in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tiles: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``kernel`` on both sides' rows of each of about that many ``tiles``, whose size the caller has bounded.
+
+    A tile is far more work than its bytes suggest, so adaptive execution must not size the tasks. A single key numbers
+    the tiles, which are then dealt out in turn.
+    """
+    partitions = within_cluster(left.sparkSession, tiles)
+
+    def by_tile(side: DataFrame) -> GroupedData:
+        side = side.toDF(*side.columns)
+        return (side.repartitionById if len(keys) == 1 else side.repartition)(partitions, *keys).groupBy(*keys)
+
+    return by_tile(left).cogroup(by_tile(right)).applyInArrow(lambda own, other: kernel(own, other), schema)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition a file scan that is too small to occupy every core. Larger inputs are not shuffled."""
     spark, files = frame.sparkSession, frame.inputFiles()

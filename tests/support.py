@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -68,6 +70,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the ``rows`` and ``bytes`` that all jobs in the block wrote to shuffles."""
+    context, totals = spark.sparkContext, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[Limit | str, Any]) -> Iterator[None]:
     """Change session settings for a while."""

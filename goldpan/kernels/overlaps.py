@@ -8,18 +8,25 @@ the group's list or the member's pairs. So a popular group costs a member no mor
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from goldpan.kernels.arrays import flatten, spans
+from goldpan.kernels.arrays import find, flatten, runs, spans
+from goldpan.kernels.boxes import BoxTree
 
 # Keeps the working memory within the CPU cache.
 PRODUCTS_AT_ONCE = 1 << 15
 
+# Up to this many popular groups of a member are searched together, by a tree over their lists.
+MOST_JOINT_GROUPS = 4
+
+# Such a tree pays off for this many members, if the shortest list has twice this many entries again for each group.
+FEWEST_JOINT_MEMBERS = 64
+
 # A key holds two numbers, the second in the bits below this.
 _HIGH = 1 << 32
 
@@ -51,17 +58,31 @@ class Shortcut(NamedTuple):
 def overlaps(rows: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     """``member, partner, n_common, dot`` for each member of the block and those that share a group with it."""
     block = _Block(rows)
-    skipped, led = block.dispensable(wanted)
-    found = block.per_member(block.length * ~skipped) + (wanted.best or 0)
-    leaders = _Leaders(block) if led.any() else None
-    for cells in block.runs(np.minimum(block.length, found)):
-        cell, entry = block.meetings(cells[~skipped[cells]])
+    skipped = block.dispensable(wanted)
+    if wanted.best is None or wanted.min_dot <= 0 or wanted.ascending or skipped.any():
+        return _searched(block, wanted, np.arange(len(block.members)), skipped)
+    skipped, classes = block.popular(wanted.best)
+    alone = np.flatnonzero(np.bincount(block.owner, skipped) < 2)
+    jointly = (_searched(block, wanted, block.owner[own[:, 0]], skipped, _Boxes(block, own[0])) for own in classes)
+    leaders = _Leaders(block) if skipped.any() else None
+    return chain(_searched(block, wanted, alone, skipped, leaders), chain.from_iterable(jointly))
+
+
+def _searched(
+    block: "_Block", wanted: Wanted, owners: np.ndarray, skipped: np.ndarray, leaders: "_Leaders | _Boxes | None" = None
+) -> Iterator[pa.RecordBatch]:
+    """The overlaps of some members with the partners that their other cells find, or that lead the ``skipped`` ones."""
+    for cells in block.runs(owners, np.where(skipped, wanted.best or 0, block.length)):
+        others = cells[~skipped[cells]]
+        cell, entry = block.meetings(others)
         if wanted.ascending:
             ascends = block.member[cell] < block.partner[entry]
             cell, entry = cell[ascends], entry[ascends]
         keys = block.pair_keys(cell, entry)
         if leaders:
-            keys = np.concatenate([keys, block.pair_keys(*leaders.meetings(cells[led[cells]], found))])
+            led = cells[skipped[cells]]
+            first, end = (np.searchsorted(block.owner[cell], block.owner[led], side) for side in ("left", "right"))
+            keys = np.concatenate([keys, block.pair_keys(*leaders.meetings(led, end - first + wanted.best))])
         pairs, pair = np.unique(keys, return_inverse=True)
         met = zip((pair[: len(cell)], cell, entry), block.shared(pairs, cells[skipped[cells]]))
         n_common, dot = block.sums(len(pairs), *map(np.concatenate, met))
@@ -86,7 +107,7 @@ def neighbors(
     asks = block.cells["value"].is_null().to_numpy()
     group, deviations = block.cells["group"].to_numpy(), block.listed("deviations")
     weak = block.weakest(shortcut.share)
-    for cells in block.runs(np.minimum(block.length, block.per_member(block.length * asks))):
+    for cells in block.runs(np.arange(len(block.members)), block.length * asks):
         cell, entry = block.meetings(cells[asks[cells]])
         pairs, pair = np.unique(block.pair_keys(cell, entry), return_inverse=True)
         valued = cells[~asks[cells]]
@@ -114,20 +135,13 @@ def _ranked(owner: np.ndarray, dot: np.ndarray, tie_break: np.ndarray) -> tuple[
     return np.lexsort((tie_break, -np.rint(dot * 1e9), owner)), np.arange(len(owner)) - np.searchsorted(owner, owner)
 
 
-def _find(ascending: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of those ``keys`` that occur, and their places."""
-    places = np.minimum(np.searchsorted(ascending, keys), len(ascending) - 1)
-    hits = np.flatnonzero(ascending[places] == keys)
-    return hits, places[hits]
-
-
 class _Block:
     """The cells in member order, each with the ``start`` and ``length`` of its group's entries, in partner order."""
 
     def __init__(self, rows: pa.Table):
         self.cells = rows.select(["group", "member", "value"]).filter(rows["member"].is_valid()).sort_by("member")
         self.member, self.value = self.cells["member"].to_numpy(), self.cells["value"].fill_null(0.0).to_numpy()
-        self.members, self._first_cells, self._owner = np.unique(self.member, return_index=True, return_inverse=True)
+        self.members, self._first_cells, self.owner = np.unique(self.member, return_index=True, return_inverse=True)
 
         self._lists = rows.filter(rows["member"].is_null())
         row, partner = flatten(self._lists["members"])
@@ -146,24 +160,37 @@ class _Block:
     def listed(self, column: str) -> np.ndarray:
         return pc.list_flatten(self._lists[column]).to_numpy()[self._order]
 
-    def per_member(self, amounts: np.ndarray) -> np.ndarray:
-        """For each cell, the sum over all cells of its member."""
-        return np.bincount(self._owner, amounts).astype(np.int64)[self._owner]
-
-    def dispensable(self, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
-        """The cells whose lists are not needed to find every wanted pair, and those of them whose leaders are.
+    def dispensable(self, wanted: Wanted) -> np.ndarray:
+        """Marks the cells whose lists are not needed to find every wanted pair.
 
         These are each member's largest groups, for as long as they alone could not make a pair wanted.
         """
-        order, first = np.lexsort((-self.length, self._owner)), self._first_cells[self._owner]
+        order, first = np.lexsort((-self.length, self.owner)), self._first_cells[self.owner]
         squares = np.concatenate([[0.0], np.cumsum(self.value[order] ** 2)])
         place, norm = np.empty(len(order), np.int64), np.empty(len(order))
         place[order], norm[order] = np.arange(len(order)) - first, np.sqrt(squares[1:] - squares[first] + 1e-6)
-        skipped = (place < wanted.min_common - 1) | (norm * wanted.longest < wanted.min_dot)
-        if wanted.best is None or wanted.min_dot <= 0 or wanted.ascending or skipped.any():
-            return skipped, np.zeros_like(skipped)
-        led = (place == 0) & (self.length > 2 * (self.per_member(self.length) - self.length + wanted.best))
-        return led, led & (self.value != 0)
+        return (place < wanted.min_common - 1) | (norm * wanted.longest < wanted.min_dot)
+
+    def popular(self, best: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Marks each member's largest groups where they dwarf its others, so that only their leaders should be met.
+
+        Members with the same several groups form a class, which is given as a row of cells for each.
+        """
+        order = np.lexsort((self.start, -self.length, self.owner))
+        length, place = self.length[order], np.arange(len(order)) - self._first_cells[self.owner]
+        so_far = np.cumsum(length)
+        dwarfs = length > 2 * (so_far[np.searchsorted(self.owner, self.owner, "right") - 1] - so_far + best)
+        marked, classes = np.zeros(len(order), bool), []
+        for width in range(MOST_JOINT_GROUPS, 1, -1):
+            is_long = length > FEWEST_JOINT_MEMBERS * 2 ** (width + 1)
+            lasts = np.flatnonzero((place == width - 1) & dwarfs & is_long & ~marked[order])
+            cells = order[lasts[:, None] - np.arange(width)]
+            _, number, sizes = np.unique(self.start[cells], axis=0, return_inverse=True, return_counts=True)
+            for common in np.flatnonzero(sizes >= FEWEST_JOINT_MEMBERS):
+                classes.append(cells[number.ravel() == common])
+                marked[classes[-1]] = True
+        marked[order[(place == 0) & dwarfs]] = True
+        return marked, classes
 
     def weakest(self, share: float) -> np.ndarray:
         """Marks the cells of least absolute value that together have under ``share`` of their member's influence."""
@@ -171,19 +198,21 @@ class _Block:
             return np.zeros(len(self.value), bool)
         strength = np.abs(self.value).round(9)
         influence = strength * self.length
-        totals = np.bincount(self._owner, influence)[self._owner]
+        totals = np.bincount(self.owner, influence)[self.owner]
         # Whole billionths add up exactly, so a member's cells do not depend on the others in its block.
         parts = np.rint(1e9 * influence / np.where(totals > 0, totals, 1)).astype(np.int64)
-        order = np.lexsort((self.cells["group"].to_numpy(), strength, self._owner))
+        order = np.lexsort((self.cells["group"].to_numpy(), strength, self.owner))
         so_far, weak = np.concatenate([[0], np.cumsum(parts[order])]), np.empty(len(order), bool)
-        weak[order] = so_far[1:] - so_far[self._first_cells[self._owner]] < 1e9 * share
+        weak[order] = so_far[1:] - so_far[self._first_cells[self.owner]] < 1e9 * share
         return weak
 
-    def runs(self, costs: np.ndarray) -> Iterator[np.ndarray]:
-        """The cells in runs of whole members."""
-        run = (np.cumsum(costs) - costs)[self._first_cells] // PRODUCTS_AT_ONCE
-        for first, end in pairwise([*self._first_cells[np.unique(run, return_index=True)[1]], len(self.member)]):
-            yield np.arange(first, end)
+    def runs(self, owners: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells of some members in runs of whole members, given how many ``pairs`` each cell finds."""
+        first = self._first_cells[owners]
+        at, cells = spans(first, np.searchsorted(self.owner, owners, "right") - first)
+        costs = np.bincount(at, np.minimum(self.length[cells], np.bincount(at, pairs[cells])[at]))
+        for run in runs(costs, PRODUCTS_AT_ONCE):
+            yield cells[slice(*np.searchsorted(at, [run.start, run.stop]))]
 
     def meetings(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of ``cells`` with each entry of its group."""
@@ -192,19 +221,19 @@ class _Block:
 
     def pair_keys(self, cell: np.ndarray, entry: np.ndarray) -> np.ndarray:
         """Keys that sort by member and then partner."""
-        return self._owner[cell] * _HIGH + self._partner_number[entry]
+        return self.owner[cell] * _HIGH + self._partner_number[entry]
 
     def shared(self, pairs: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pair's number, the cell and the entry of each meeting of ``cells`` that is among the sorted ``pairs``."""
-        first, end = (np.searchsorted(pairs, (self._owner[cells] + after) * _HIGH) for after in (0, 1))
+        first, end = (np.searchsorted(pairs, (self.owner[cells] + after) * _HIGH) for after in (0, 1))
         is_short = self.length[cells] <= end - first
         cell, entry = self.meetings(cells[is_short])
-        hits, pair = _find(pairs, self.pair_keys(cell, entry))
+        hits, pair = find(pairs, self.pair_keys(cell, entry))
         from_lists = pair, cell[hits], entry[hits]
 
         at, pair = spans(first[~is_short], (end - first)[~is_short])
         cell = cells[~is_short][at]
-        hits, entry = _find(self._entry_keys, self.list_number[self.start[cell]] * _HIGH + pairs[pair] % _HIGH)
+        hits, entry = find(self._entry_keys, self.list_number[self.start[cell]] * _HIGH + pairs[pair] % _HIGH)
         return tuple(map(np.concatenate, zip(from_lists, (pair[hits], cell[hits], entry))))
 
     def dots(self, pairs: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -233,12 +262,33 @@ class _Leaders:
         Where other values could tie with the last of those to nine places, all of them are included.
         """
         block, keys = self._block, self._keys
+        cells, counts = cells[block.value[cells] != 0], counts[block.value[cells] != 0]
         side = (2 * block.list_number[block.start[cells]] + (block.value[cells] < 0)) * _HIGH
         first = np.searchsorted(keys, side)
-        end = np.minimum(first + counts[cells], np.searchsorted(keys, side + _HIGH))
+        end = np.minimum(first + counts, np.searchsorted(keys, side + _HIGH))
         weakest, margin = self._levels[keys[end - 1] % _HIGH], 2e-9 / np.abs(block.value[cells])
         tied_from = np.searchsorted(keys, side + np.searchsorted(self._levels, weakest - margin))
         tied_to = np.searchsorted(keys, side + np.searchsorted(self._levels, weakest + margin, "right"))
         end = np.where(keys.take(tied_from, mode="clip") == keys[tied_to - 1], end, tied_to)
         at, place = spans(first, end - first)
         return cells[at], self._order[place]
+
+
+class _Boxes:
+    """The partners in the lists of some ``cells``, as points with a coordinate for each list."""
+
+    def __init__(self, block: _Block, cells: np.ndarray):
+        self._block, self._width = block, len(cells)
+        cells = cells[np.argsort(block.start[cells])]
+        axis, entry = spans(block.start[cells], block.length[cells])
+        _, first, point = np.unique(block.partner[entry], return_index=True, return_inverse=True)
+        points = np.zeros((len(first), len(cells)))
+        points[point, axis] = block.partner_value[entry]
+        self._entries, self._tree = entry[first], BoxTree(points)
+
+    def meetings(self, cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One cell of each member, with an entry for each of its count of best partners over all the lists."""
+        block = self._block
+        order = np.lexsort((block.start[cells], block.owner[cells])).reshape(-1, self._width)
+        member, point = self._tree.best(block.value[cells[order]], counts[order[:, 0]])
+        return cells[order[member, 0]], self._entries[point]

@@ -2,9 +2,9 @@
 
 Pairing up the members of a group costs its size squared. So each search first proves which pairs can matter, and looks
 only those up in the large groups. Inside blocks, that is decided for each member and group by what costs less (see
-``kernels.overlaps``). A group beyond the limit in ``plans.limits`` is *crowded*: its list is not sent to the blocks,
-and the same lookups are joins. Where a large group is paired up after all, as when the result lists its pairs, the
-work is cut into blocks or tiles that spread over the cluster. Every result is exact.
+``kernels.overlaps``). A group beyond the limit in ``plans.limits`` is *crowded*: its list is not sent to the blocks.
+Pairs are looked up in it by ``intersections``, and best partners are sought in it by ``crowds``. Where a large group is
+paired up after all, because the result lists its pairs, the work is cut into blocks or tiles. Every result is exact.
 
 Pair tables have the columns ``a, b, n_common, dot`` with ``a < b``.
 """
@@ -21,6 +21,8 @@ from goldpan.functions.numeric import EPSILON, nine_places
 from goldpan.kernels import overlaps as kernel
 from goldpan.kernels.overlaps import Wanted
 from goldpan.operators.blocks import MemberBlocks
+from goldpan.operators.crowds import CrowdNeighbors, with_crowd_shares
+from goldpan.operators.intersections import intersections
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import CROWD_MEMBERS, GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
@@ -31,12 +33,6 @@ from goldpan.plans.workspace import materialize
 # A search by dot product passes over at most this many crowded groups per member; the others are paired up.
 MOST_SKIPPED_GROUPS = 256
 
-# A search for k partners first tries this many times k of the strongest members of each crowded group.
-LEADERS_PER_PARTNER = 4
-
-# Ties can extend those leaders up to this many.
-MOST_LEADERS = 1000
-
 
 def size_totals(spark: SparkSession, size: str, in_blocks: bool) -> dict[str, Column]:
     """The aggregates over the group sizes that ``Incidence.measured`` needs."""
@@ -106,17 +102,17 @@ class Incidence:
         return self.cells.where(~self.is_crowded)
 
     @cached_property
-    def crowded(self) -> Lookup:
-        return Lookup.of(self.cells.where(self.is_crowded))
+    def crowded(self) -> DataFrame:
+        cells = self.cells.where(self.is_crowded)
+        return materialize(cells if "deviation" in cells.columns else cells.withColumn("deviation", F.lit(0.0)))
 
     def all_pairs(self, focus: Lookup | None = None) -> DataFrame:
         """Every pair that shares a group."""
         return self._pairs_involving(self.cells, focus)
 
     def listed_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_common`` and ``dot`` to materialized rows ``a, b`` with ``a <= b``. No other pair is ever formed."""
-        found = summed(self.with_crowds_above(0).crowded_products(pairs.select("a", "b")))
-        return pairs.join(found, ["a", "b"], "left").fillna(0, ["n_common", "dot"])
+        """Add ``n_common`` and ``dot`` to materialized rows ``a, b``. No other pair is ever formed."""
+        return pairs.join(intersections(pairs, self.cells), ["a", "b"], "left").fillna(0, ["n_common", "dot"])
 
     def pairs_sharing(self, n_common: int) -> DataFrame:
         """The pairs that share at least ``n_common`` groups.
@@ -145,27 +141,21 @@ class Incidence:
     def top_partners(self, k: int, focus: Lookup | None = None) -> DataFrame:
         """``member, partner, n_common, dot, rank``: the ``k`` largest positive dot products of each member.
 
-        Ties to nine places go to the lowest partner. In crowded groups a member meets only the leaders: those with
-        the largest values of its own sign. The weakest leader bounds what anyone else could add, so the list is
-        final if its last entry beats that bound (Fagin's threshold rule). The other members are searched in full.
+        Ties to nine places go to the lowest partner. However many popular groups a member is in, their lists are read
+        by blocks with known extremes, and only as deep as a block could still hold one of its ``k``.
         """
+        cells, wanted = _within(self.ordinary, focus), Wanted(min_dot=EPSILON, best=k + 1)
         if not self.has_crowds:
-            return self._searched_in_full(k, focus)
-
-        signed = self.crowded.frame.where("value <> 0").withColumn("positive", F.col("value") > 0)
-        met = _leaders(signed, LEADERS_PER_PARTNER * k).attach_to(_within(signed, focus), ["group", "positive"])
-        near = materialize(self._pairs_involving(self.ordinary, focus))
-        tried = met.where("member <> leader").withColumns(as_pair("member", "leader")).select("a", "b")
-        pairs = summed(near, self.crowded_products(near.select("a", "b").union(tried)))
-        found = materialize(_best(_within(_both_ways(pairs), focus), k))
-
-        bounds = met.where("is_weakest").groupBy("member").agg(F.expr("sum(value * leader_value) AS bound"))
-        last = found.where(F.col("rank") == k).select("member", "dot")
-        open_ended = F.col("dot").isNull() | (F.col("dot") < F.col("bound") + 2 * EPSILON)
-        unsettled = Lookup.of(bounds.join(last, "member", "left").where(open_ended).select("member"))
-        if not unsettled.rows:
-            return found
-        return unsettled.attach_to(found, "member", "anti").unionByName(self._searched_in_full(k, unsettled))
+            return best_partners(self.overlaps(cells, self.cells, wanted), k)
+        requests = _within(self.crowded, focus).selectExpr("group", "member AS target", "size")
+        outside = self.overlaps(self._targets(requests).attach_to(cells, "member", "anti"), self.ordinary, wanted)
+        return best_partners(outside.union(self.crowd_neighbors(requests).with_best_partners(k + 1)), k)
+
+    def crowd_neighbors(self, requests: DataFrame) -> CrowdNeighbors:
+        """The search for distinct ``group, target, size`` requests whose groups are crowded."""
+        cells = self._targets(requests).attach_to(self.ordinary, "member", "semi")
+        near = with_crowd_shares(self.overlaps(cells, self.ordinary), self.crowded)
+        return CrowdNeighbors(self.crowded, requests, near)
 
     def overlaps(self, left: DataFrame, right: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
         """``member, partner, n_common, dot`` over the groups in which ``left`` cells meet ``right`` cells.
@@ -227,18 +217,9 @@ class Incidence:
             cells = cells.withColumn("in_focus", F.lit(True))
         return _as_products(self.meetings(cells.where("in_focus"), cells).where("member < partner OR NOT in_focus"))
 
-    def crowded_products(self, pairs: DataFrame) -> DataFrame:
-        """One pair row for every crowded group that one of ``pairs`` (``a, b``) shares.
-
-        The groups of the member that has fewer are looked up for the other.
-        """
-        pairs = self._with_crowded_parts(pairs, "inner")
-        oriented = pairs.selectExpr("if(n_a <= n_b, a, b) AS member", "if(n_a <= n_b, b, a) AS partner").distinct()
-        return _as_products(self._shared(oriented, self.crowded))
-
     def most_crowded(self, n: int) -> DataFrame:
         """Each member's ``n`` most crowded cells. All members rank the groups alike, which the searches rely on."""
-        return top_k(self.crowded.frame, ["member"], [F.desc("size"), "group"], n)
+        return top_k(self.crowded, ["member"], [F.desc("size"), "group"], n)
 
     @property
     def _limit(self) -> int:
@@ -250,36 +231,26 @@ class Incidence:
     def _pairs_involving(self, cells: DataFrame, focus: Lookup | None) -> DataFrame:
         return self._pairs(cells) if focus is None else summed(self.products(cells, focus))
 
-    def _searched_in_full(self, k: int, focus: Lookup | None) -> DataFrame:
-        return _best(self.overlaps(_within(self.cells, focus), self.cells, Wanted(min_dot=EPSILON, best=k + 1)), k)
-
-    @cached_property
-    def _crowded_parts(self) -> Lookup:
-        members = self.crowded.frame.groupBy("member")
-        return Lookup.of(members.agg(F.count("*").alias("n"), F.expr("sqrt(sum(value * value)) AS length")))
-
-    def _with_crowded_parts(self, pairs: DataFrame, how: str) -> DataFrame:
-        """Add ``n_a, n_b, length_a, length_b``: each member's number of crowded cells, and their length as a vector."""
-        for end in ("a", "b"):
-            part = self._crowded_parts.select(**{end: "member", f"n_{end}": "n", f"length_{end}": "length"})
-            pairs = part.attach_to(pairs, end, how)
-        return pairs.fillna(0, ["n_a", "n_b", "length_a", "length_b"])
-
-    def _shared(self, directed: DataFrame, cells: Lookup) -> DataFrame:
-        """For each ``member, partner``: those of the member's crowded ``cells`` whose group has the partner too."""
-        of_member = cells.select("member", "group", "value").attach_to(directed, "member")
-        of_partner = self.crowded.select("group", partner="member", partner_value="value")
-        return of_partner.attach_to(of_member, ["partner", "group"])
+    def _targets(self, requests: DataFrame) -> Lookup:
+        """The targets that have ordinary cells, as ``member``."""
+        degrees = count_by_key(self.ordinary, "member")
+        targets = degrees.join(requests.selectExpr("target AS member").distinct(), "member", "semi")
+        return Lookup.of(targets, matches="n").select("member")
 
     def _pairs_beyond(self, skipped: Lookup, promising: Column) -> DataFrame:
-        """The ``promising`` pairs found without the ``skipped`` cells, with the share of those cells added back."""
+        """The ``promising`` pairs among those found without the ``skipped`` cells, worked out in full.
+
+        The test may use ``n_a, n_b, length_a, length_b``: each member's crowded cells, and their length as a vector.
+        """
         kept = skipped.select("group", "member").attach_to(self.cells, ["group", "member"], "anti")
-        found = self._pairs(kept)
-        found = materialize(self._with_crowded_parts(found, "left").where(promising).select(found.columns))
-        by_a = self._shared(found.selectExpr("a AS member", "b AS partner"), skipped)
-        by_b = self._shared(found.selectExpr("b AS member", "a AS partner"), skipped)
-        by_b_alone = skipped.select("group", partner="member").attach_to(by_b, ["partner", "group"], "anti")
-        return summed(found, _as_products(by_a), _as_products(by_b_alone))
+        length = F.expr("sqrt(sum(value * value)) AS length")
+        parts = self.crowded.groupBy("member").agg(F.count("*").alias("n"), length)
+        reach = kept.groupBy("member").agg(F.sum("size").alias("reach"))
+        parts, found = Lookup.of(reach.join(parts, "member", "left"), matches="reach"), self._pairs(kept)
+        for end in ("a", "b"):
+            part = parts.select(**{end: "member", f"n_{end}": "n", f"length_{end}": "length"})
+            found = part.attach_to(found, end, "left").fillna(0, [f"n_{end}", f"length_{end}"])
+        return intersections(materialize(found.where(promising).select("a", "b")), self.cells)
 
 
 def _as_products(meetings: DataFrame) -> DataFrame:
@@ -287,32 +258,11 @@ def _as_products(meetings: DataFrame) -> DataFrame:
     return pairs.selectExpr("a", "b", "1L AS n_common", "value * partner_value AS dot")
 
 
-def _leaders(signed: DataFrame, n: int) -> Lookup:
-    """The ``n`` strongest cells of each group and sign, any that tie with the last of them, and one more.
-
-    Star ratings make many equal values, and a list could never beat the bound set by one that it ties with.
-    """
-    side, strength, most = ["group", "positive"], F.abs("value"), max(n, MOST_LEADERS)
-    pool = top_k(signed, side, [strength.desc(), "member"], most)
-    same_side = Window.partitionBy(*side)
-    tied_rank = F.rank().over(same_side.orderBy(nine_places(strength).desc()))
-    pool = pool.withColumn("is_strong", tied_rank <= n)
-    pool = pool.withColumn("last_rank", F.least(F.count_if("is_strong").over(same_side) + 1, F.lit(most)))
-    leaders = pool.where("rank <= last_rank")
-    return Lookup.of(
-        leaders.selectExpr(*side, "member AS leader", "value AS leader_value", "rank = last_rank AS is_weakest")
-    )
-
-
 def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
     return rows if focus is None else focus.attach_to(rows, "member", "semi")
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = "inline(array(struct(a AS member, b AS partner), struct(b AS member, a AS partner)))"
-    return pairs.selectExpr(ends, "n_common", "dot")
-
-
-def _best(overlaps: DataFrame, k: int) -> DataFrame:
+def best_partners(overlaps: DataFrame, k: int) -> DataFrame:
+    """Each member's first ``k`` others by positive ``dot`` to nine places, and then by partner, with their ``rank``."""
     others = overlaps.where((F.col("dot") > EPSILON) & (F.col("member") != F.col("partner")))
     return top_k(others, ["member"], [nine_places(F.col("dot")).desc(), "partner"], k)

@@ -6,6 +6,7 @@ import pytest
 
 from goldpan.kernels import overlaps as kernel
 from goldpan.kernels.arrays import spans
+from goldpan.kernels.boxes import BoxTree
 from goldpan.kernels.overlaps import Shortcut, Wanted
 from goldpan.operators.cooccurrence import Incidence
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
@@ -75,7 +76,42 @@ def test_pruning_around_popular_groups_loses_no_pair(wanted, popular):
     assert_rows(rows_of(kernel.overlaps(as_block(cells), wanted)), expected_overlaps(cells, wanted))
 
 
-@pytest.mark.parametrize(("wanted", "popular"), [("asked", 2), (PRUNED[0], 2), (PRUNED[1], 2), (PRUNED[2], 1)])
+@pytest.mark.parametrize("popular", [2, 3, 4, 5])
+@pytest.mark.parametrize("noise", [0, 0.2])
+def test_best_partners_over_partly_overlapping_popular_groups(monkeypatch, popular, noise):
+    monkeypatch.setattr(kernel, "FEWEST_JOINT_MEMBERS", 4)
+    rng, wanted = np.random.default_rng(8), Wanted(min_dot=1e-9, best=11)
+    cells = [
+        (group, member, 3 * value + noise * rng.normal() if group >= 600 else value)
+        for group, member, value in popular_cells(600, popular)
+        if rng.random() < 0.8
+    ]
+    assert kernel._Block(as_block(cells)).popular(11)[1]
+    assert_rows(rows_of(kernel.overlaps(as_block(cells), wanted)), expected_overlaps(cells, wanted))
+
+
+@pytest.mark.parametrize("axes", [2, 3])
+@pytest.mark.parametrize("places", [0, 12])
+def test_the_blocks_that_a_search_opens_grow_far_slower_than_the_lists(monkeypatch, axes, places):
+    def counted(tree, level, pulls, block):
+        opened[-1] += len(block)
+        return ranks(tree, level, pulls, block)
+
+    ranks, opened, rng = BoxTree._ranks, [], np.random.default_rng(9)
+    monkeypatch.setattr(BoxTree, "_ranks", counted)
+    for size in (2000, 32_000):
+        opened.append(0)
+        points = rng.normal(size=(size, axes + 3))
+        points = (2 * points / np.linalg.norm(points, axis=1, keepdims=True))[:, :axes].round(places)
+        query, point = BoxTree(points).best(points[:100], np.full(100, 10))
+        expected = np.argsort(-np.rint(points[:100] @ points.T * 1e9), axis=1, kind="stable")[:, :10]
+        assert sorted(zip(query, point)) == [(query, at) for query, best in enumerate(expected) for at in sorted(best)]
+    assert opened[1] < 4 * opened[0]
+
+
+@pytest.mark.parametrize(
+    ("wanted", "popular"), [("asked", 2), (PRUNED[0], 2), (PRUNED[1], 2), *((PRUNED[2], n) for n in (1, 2, 3))]
+)
 def test_work_grows_in_proportion_to_a_popular_group(monkeypatch, wanted, popular):
     def counted(starts, lengths):
         work[-1] += lengths.sum()

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from goldpan.jobs.parameters import pin_parameters
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.operators.ratings.evaluation import squared_error
-from goldpan.operators.ratings.factorization import (
-    FACTORS_SCHEMA,
-    AlsSettings,
-    AlsTrainer,
-    FactorModel,
-    factor_lookup,
-    signed_start,
-)
+from goldpan.operators.ratings.factorization import FACTORS_SCHEMA, AlsSettings, AlsTrainer, FactorModel, signed_start
 from goldpan.operators.ratings.validation import stack_splits
 from goldpan.plans.parallelism import prefetched
 from goldpan.sources.store import Appended, Replaced, Store
@@ -37,10 +30,10 @@ class AlsRun:
         pin_parameters(self.store, rank=settings.rank, penalty=settings.penalty, seed=settings.seed, rows=trainer.rows)
         if not trainer.rows:
             return
-        users = factor_lookup(self.store.read("users")) if finished else trainer.starting_users(signed_start(settings))
+        users = self.store.read("users") if finished else trainer.starting_users(signed_start(settings))
         both = stack_splits(train.select(*PAIR, "rating"), test.select(*PAIR, "rating"))
-        with trainer.laid_out() as iterate:
-            missing = islice(iterate(users, settings), max(0, settings.iterations - finished))
+        with trainer.blocks.in_place():
+            missing = islice(trainer.iterate(users, settings), max(0, settings.iterations - finished))
             for number, model in enumerate(prefetched(self.store.spark, missing), finished + 1):
                 trace = _errors(model, both).withColumn("round_no", F.lit(number))
                 self.store.commit(number, users=model.factors[USER].frame, items=model.factors[ITEM].frame, trace=trace)

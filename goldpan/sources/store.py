@@ -1,10 +1,8 @@
-"""Parquet tables that incremental jobs update one numbered batch at a time.
+"""Partitioned Parquet tables that incremental jobs add to, one numbered batch at a time.
 
-A batch writes only its own changes, to a new folder under each table, and counts once a marker in ``_commits`` names
-that folder. So its tables change together or not at all, an interrupted batch is simply written again, and a
-repeated one is skipped. Readers combine the batches; now and then they are folded into a snapshot to keep that cheap.
-
-Tables that are looked up by key are laid out by a hash of it, so that a small batch reads only the parts it touches.
+A batch writes only its own changes, as the partition ``batch=<number>/attempt=<id>`` of each table, and counts once
+its marker exists. So an interrupted batch is simply written again, and a repeated one is skipped. Readers combine the
+batches by a grouped query. Tables that are looked up by key are also partitioned by a coarse hash of it.
 """
 
 import uuid
@@ -13,18 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.sources.filesystem import Location
 
-BATCHES_PER_SNAPSHOT = 32
-
-KEY_BUCKETS = 1 << 16
-
-# More keys than this touch nearly every row group, so listing their buckets would not pay.
-MOST_PRUNING_KEYS = KEY_BUCKETS // 8
+KEY_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -81,7 +74,7 @@ class Store:
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
-        return list(self._folders("batch"))
+        return list(self._attempts())
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -95,76 +88,62 @@ class Store:
             return
         if committed and batch < committed[-1]:
             raise ValueError(f"Batch {batch} comes before the committed batch {committed[-1]}")
-        self._write(changes, "batch", batch)
-        if (len(committed) + 1) % BATCHES_PER_SNAPSHOT == 0:
-            folded = {name: self.read(name) for name, table in self.tables.items() if isinstance(table, Keyed)}
-            self._write(folded, "snapshot", batch)
-
-    def read(self, name: str, as_of: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """A table's content after batch ``as_of``, by default the last one.
-
-        ``matching`` holds key values. Other rows are dropped at the scan, before the batches are combined.
-        With few keys, the row groups that hold none of their buckets are not read at all.
-        """
-        table = self.tables[name]
-        paths = [f"{self.path}/{name}/{folder}" for folder in self._current_folders(table, as_of)]
-        rows = self.spark.read.schema(f"{table.schema}, batch bigint, bucket int").parquet(*paths)
-        columns = rows.drop("batch", "bucket").columns
-        if matching is not None:
-            rows = matching.attach_to(_in_buckets_of(matching, rows, table), matching.frame.columns, "semi")
-        if len(paths) > 1 and isinstance(table, Keyed):
-            rows = table.fold(rows.drop("bucket"))
-        return rows.select(*columns)
-
-    def _current_folders(self, table: Table, as_of: int | None) -> list[str]:
-        batches = self._folders("batch", as_of)
-        if isinstance(table, Replaced):
-            return list(batches.values())[-1:]
-        if isinstance(table, Keyed) and (snapshots := self._folders("snapshot", as_of)):
-            latest = max(snapshots)
-            return [snapshots[latest], *(folder for batch, folder in batches.items() if batch > latest)]
-        return list(batches.values())
-
-    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        """The committed folders of one kind, in order, by their batch number."""
-        markers = Location(self.spark, f"{self.path}/_commits/{kind}").names()
-        numbered = sorted((int(folder.split("-")[1]), folder) for folder in markers if folder.startswith(kind))
-        return {batch: folder for batch, folder in numbered if as_of is None or batch <= as_of}
-
-    def _write(self, frames: Mapping[str, DataFrame], kind: str, batch: int) -> None:
-        folder = f"{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+        attempt = uuid.uuid4().hex[:8]
 
         def write(name: str) -> None:
-            rows = _laid_out(frames[name], self.tables[name])
-            rows.selectExpr("*", f"{batch}L AS batch").write.parquet(f"{self.path}/{name}/{folder}")
-
-        map_concurrently(self.spark, write, frames)
-        Location(self.spark, f"{self.path}/_commits/{kind}/{folder}").create()
+            rows, key = changes[name].to(StructType.fromDDL(self.tables[name].schema)), _bucket_key(self.tables[name])
+            writer = rows.write
+            if key:
+                writer = rows.withColumn("bucket", _bucket(key)).hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(f"{self.path}/{name}/batch={batch}/attempt={attempt}")
 
+        map_concurrently(self.spark, write, changes)
+        Location(self.spark, f"{self.path}/_batches/{batch}-{attempt}").create()
 
-def _lookup_keys(table: Table) -> Sequence[str]:
-    return table.keys if isinstance(table, Appended | Upserted) else ()
+    def read(
+        self, name: str, as_of: int | None = None, matching: Lookup | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's content after batch ``as_of``, by default the last one, and after any ``pending`` changes.
 
-
-def _bucket(keys: Sequence[str], stored: StructType) -> Column:
-    """The bucket of a key. Its columns are hashed in their ``stored`` types, since a hash depends on the type."""
-    return F.pmod(F.hash(*(F.col(key).cast(stored[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
-
-
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    rows = rows.to(StructType.fromDDL(table.schema))
-    if not (keys := _lookup_keys(table)):
-        return rows
-    bucketed = rows.withColumn("bucket", _bucket(keys, rows.schema))
-    if isinstance(table, Appended):
-        # Here one key may hold any share of the rows, and ranges over whole rows split it.
-        return bucketed.orderBy("bucket", *rows.columns)
-    return bucketed.repartition("bucket").sortWithinPartitions("bucket")
-
-
-def _in_buckets_of(matching: Lookup, rows: DataFrame, table: Table) -> DataFrame:
-    keys = _lookup_keys(table)
-    if not keys or not set(keys) <= set(matching.frame.columns) or matching.rows > MOST_PRUNING_KEYS:
+        ``matching`` holds key values. Other rows are dropped at the scan, before the batches are combined.
+        """
+        table, folder = self.tables[name], f"{self.path}/{name}"
+        attempts = [(batch, attempt) for batch, attempt in self._attempts().items() if as_of is None or batch <= as_of]
+        paths = [f"{folder}/batch={batch}/attempt={attempt}" for batch, attempt in attempts]
+        reader = self.spark.read.schema(f"{table.schema}, batch bigint, attempt string, bucket int")
+        reader = reader.option("basePath", folder) if paths else reader
+        schema = StructType.fromDDL(table.schema)
+        rows = reader.parquet(*(paths[-1:] if isinstance(table, Replaced) else paths))
+        rows = _matched(rows, matching, _bucket_key(table)).select(*schema.names, "batch")
+        if pending is not None:
+            pending = pending.to(schema).withColumn("batch", F.lit(self.next_batch()))
+            rows = rows.unionByName(_matched(pending, matching))
+        if isinstance(table, Keyed) and (len(paths) > 1 or pending is not None):
+            rows = table.fold(rows)
+        return rows.select(*schema.names)
+
+    def _attempts(self) -> dict[int, str]:
+        """The attempt that counts for each batch, in order."""
+        markers = (name.split("-") for name in Location(self.spark, f"{self.path}/_batches").names())
+        return dict(sorted((int(batch), attempt) for batch, attempt in markers))
+
+
+def _bucket_key(table: Table) -> StructField | None:
+    keys = table.keys if isinstance(table, Appended | Upserted) else ()
+    return StructType.fromDDL(table.schema)[keys[0]] if keys else None
+
+
+def _bucket(key: StructField) -> Column:
+    """The key is hashed in its stored type, since a hash depends on the type."""
+    return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(KEY_BUCKETS))
+
+
+def _matched(rows: DataFrame, matching: Lookup | None, bucketed_by: StructField | None = None) -> DataFrame:
+    if matching is None:
         return rows
-    touched = {str(bucket) for (bucket,) in matching.frame.select(_bucket(keys, rows.schema)).collect()}
-    return rows.where(f"bucket IN ({', '.join(sorted(touched))})" if touched else "false")
+    keys = matching.frame.columns
+    if bucketed_by is None or bucketed_by.name not in keys or not matching.is_small:
+        return matching.attach_to(rows, keys, "semi")
+    # Spark prunes partitions by a broadcast side only if that side has a filter.
+    wanted = matching.frame.withColumn("bucket", _bucket(bucketed_by)).where("bucket >= 0")
+    return rows.join(F.broadcast(wanted), ["bucket", *keys], "semi")

@@ -4,8 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from goldpan.plans.lookup import Lookup
-from goldpan.sources import store as store_module
-from goldpan.sources.store import Appended, Replaced, Store, Summed, Upserted
+from goldpan.sources.store import KEY_BUCKETS, Appended, Replaced, Store, Summed, Upserted
 from tests.support import assert_rows, settings, table
 
 ROW = "key string, n bigint"
@@ -26,9 +25,7 @@ def test_a_new_store_has_empty_tables(store):
     assert all(store.read(name).isEmpty() and store.read(name).columns == ["key", "n"] for name in TABLES)
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [2, 100])
-def test_batches_combine_by_the_kind_of_table(store, monkeypatch, batches_per_snapshot):
-    monkeypatch.setattr(store_module, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
+def test_batches_combine_by_the_kind_of_table(store):
     commit(store, 2, [("a", 1), (None, 2)])
     commit(store, 9, [("a", 10), ("b", 20)])
     commit(store, 10, [(None, 100)])
@@ -39,15 +36,22 @@ def test_batches_combine_by_the_kind_of_table(store, monkeypatch, batches_per_sn
     assert_rows(store.read("sums"), [("a", 11), ("b", 20), (None, 102)])
     assert_rows(store.read("sums", as_of=2), [("a", 1), (None, 2)])
     assert_rows(store.read("latest", matching=Lookup.of(table(store.spark, [("a",)], "key string"))), [("a", 10)])
-    assert any("/snapshot-9-" in file for file in store.read("sums").inputFiles()) == (batches_per_snapshot == 2)
+
+
+def test_pending_changes_count_as_the_newest_batch(store):
+    pending = table(store.spark, [("a", 10), ("c", 30)], ROW)
+    assert_rows(store.read("latest", pending=pending), pending)
+    commit(store, 0, [("a", 1), ("b", 2)])
+    commit(store, 1, [])
+    assert_rows(store.read("latest", pending=pending), [("a", 10), ("b", 2), ("c", 30)])
+    assert_rows(store.read("sums", matching=Lookup.of(pending.select("key").limit(1)), pending=pending), [("a", 11)])
 
 
 @pytest.mark.parametrize("kind", [Appended, Upserted])
-@pytest.mark.parametrize("n_keys", [0, 3, 20])
-def test_a_lookup_reads_only_the_parts_that_hold_its_keys(spark, tmp_path, kind, n_keys):
+@pytest.mark.parametrize("n_keys", [0, 1, 3])
+def test_a_lookup_reads_only_the_partitions_that_hold_its_keys(spark, tmp_path, kind, n_keys):
     store = Store(spark, str(tmp_path), {"squares": kind("key bigint, n bigint", ["key"])})
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 5000}):
-        store.commit(0, squares=spark.range(400_000).selectExpr("id AS key", "id * id AS n"))
+    store.commit(0, squares=spark.range(5000 * KEY_BUCKETS).selectExpr("id AS key", "id * id AS n"))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         found = store.read("squares", matching=Lookup.of(table(spark, zip(range(n_keys)), "key int")))
         assert_rows(found, [(key, key * key) for key in range(n_keys)])

@@ -1,22 +1,25 @@
 """Baskets, support thresholds, and counting the support of given itemsets."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.kernels.bitmaps import count_candidates
+from goldpan.kernels.tries import count_holders, list_holders
+from goldpan.operators.itemsets.tries import match_in_tiles
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import with_ordered_codes
 from goldpan.plans.workspace import materialize, measure
 
-# Bitmaps test every candidate against every basket. Beyond this many candidates, joins do less work.
+# Bitmaps test every candidate against every basket. Beyond this many candidates, prefix tries do less work.
 MOST_BITMAP_CANDIDATES = 200_000
 
 
@@ -77,12 +80,12 @@ class CodedBaskets:
     @property
     def fits_lists(self) -> bool:
         """Whether the catalog is small enough to bound the length of every basket."""
-        return self.catalog.rows <= 16 * GROUP_MEMBERS.of(self._spark)
+        return self.catalog.rows <= self._longest_list
 
     @cached_property
     def lists(self) -> DataFrame:
         """``basket_id, codes``: one row per basket. Only for use where the baskets' length is known to be bounded."""
-        return materialize(self._pairs.groupBy("basket_id").agg(F.sort_array(F.collect_set("code")).alias("codes")))
+        return materialize(_as_lists(self._pairs))
 
     def support(self, candidates: DataFrame) -> DataFrame:
         """Add the ``support`` to rows with non-empty ``codes``."""
@@ -93,25 +96,16 @@ class CodedBaskets:
         return Lookup.of(candidates.withColumn("candidate", F.monotonically_increasing_id()))
 
     def support_of_listed(self, candidates: Lookup) -> DataFrame:
-        """A short list goes to the baskets and is counted in one scan. A long one is joined with them."""
+        """A short list goes to the baskets and is counted in one scan. A long one meets them in tries."""
         is_short = candidates.is_small and 0 < candidates.rows <= MOST_BITMAP_CANDIDATES
-        count = self._count_by_bitmaps if is_short and self.fits_lists else self._count_by_joins
-        counted = candidates.frame.join(count(candidates.frame.select("candidate", "codes")), "candidate", "left")
+        count = self._count_by_bitmaps if is_short and self.fits_lists else self._count_in_tries
+        counted = candidates.frame.join(count(candidates), "candidate", "left")
         return counted.drop("candidate").fillna(0, "support")
 
-    def holders(self, candidates: DataFrame) -> DataFrame:
-        """``candidate, basket_id`` for each numbered candidate and each basket that holds all its ``codes``.
-
-        A candidate meets the baskets of its rarest item, salted if even that is popular, and then looks up its other
-        items. No basket is ever one row.
-        """
-        rarest = candidates.selectExpr("candidate", "codes", "codes[0] AS code")
-        rarest = Lookup.of(self.catalog.select("code", "n").attach_to(rarest, "code"), matches="n")
-        tried = rarest.attach_to(self.memberships, "code")
-        rest = F.expr("if(size(codes) = 1, codes, slice(codes, 2, size(codes)))")
-        probes = tried.select("candidate", "basket_id", F.size(rest).alias("needed"), F.explode(rest).alias("code"))
-        found = count_by_key(probes.join(self.memberships, ["basket_id", "code"]), "candidate", "basket_id", "needed")
-        return found.where("n = needed").select("candidate", "basket_id")
+    def holders(self, candidates: Lookup) -> DataFrame:
+        """``candidate, basket_id`` for each numbered candidate and each basket that holds all its ``codes``."""
+        id_type = self._pairs.schema["basket_id"].dataType.simpleString()
+        return self._in_tries(candidates, list_holders, f"candidate bigint, basket_id {id_type}")
 
     def encode(self, itemsets: DataFrame) -> DataFrame:
         """Add the ``codes`` to distinct rows with a non-empty ``itemset`` of catalog items."""
@@ -126,15 +120,66 @@ class CodedBaskets:
         itemsets = named.agg(F.sort_array(F.collect_list("item")).alias("itemset"))
         return itemsets.select(*self.by, "itemset", F.size("codes").alias("size"), "support", *described)
 
-    def _count_by_bitmaps(self, candidates: DataFrame) -> DataFrame:
-        shipped = self._spark.sparkContext.broadcast(candidates.toArrow())
+    @property
+    def _longest_list(self) -> int:
+        return 16 * GROUP_MEMBERS.of(self._spark)
+
+    @cached_property
+    def _by_length(self) -> tuple[DataFrame, DataFrame | None]:
+        """The baskets that can be lists, and the memberships of the others, if there are any."""
+        if self.fits_lists:
+            return self.lists, None
+        sizes = count_by_key(self.memberships, "basket_id")
+        long = Lookup.of(sizes.where(F.col("n") > self._longest_list), matches="n").select("basket_id")
+        if not long.rows:
+            return self.lists, None
+        short, others = (long.attach_to(self.memberships, "basket_id", how) for how in ("anti", "semi"))
+        return materialize(_as_lists(short)), others
+
+    def _in_tries(self, candidates: Lookup, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return match_in_tiles(candidates, *self._by_length, kernel, schema)
+
+    def _count_by_bitmaps(self, candidates: Lookup) -> DataFrame:
+        shipped = self._spark.sparkContext.broadcast(candidates.frame.select("candidate", "codes").toArrow())
         partial = self.lists.select("codes").mapInArrow(
             lambda batches: count_candidates(batches, shipped.value), "candidate bigint, support bigint"
         )
         return partial.groupBy("candidate").agg(F.sum("support").alias("support"))
 
-    def _count_by_joins(self, candidates: DataFrame) -> DataFrame:
-        return self.holders(candidates).groupBy("candidate").agg(F.count("*").alias("support"))
+    def _count_in_tries(self, candidates: Lookup) -> DataFrame:
+        partial = self._in_tries(candidates, count_holders, "candidate bigint, support bigint")
+        return partial.groupBy("candidate").agg(F.sum("support").alias("support"))
+
+
+class TrimmedBaskets(CodedBaskets):
+    """Only what can still matter to ``candidates`` of ``size`` items: their items, in the baskets that have enough."""
+
+    def __init__(self, baskets: CodedBaskets, candidates: DataFrame, size: int):
+        used = candidates.select(F.explode("codes").alias("code")).distinct()
+        self.catalog = Lookup.of(baskets.catalog.frame.join(used, "code", "semi"), matches="n")
+        self.by, self._spark, self._wider, self._size = baskets.by, baskets._spark, baskets, size
+
+    @cached_property
+    def _pairs(self) -> DataFrame:
+        return self.catalog.select("code").attach_to(self._wider.memberships, "code", "semi")
+
+    @cached_property
+    def memberships(self) -> DataFrame:
+        return materialize(self._pairs.select("basket_id", "code"))
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        """Where the wider baskets are lists already, their few items are filtered without a shuffle."""
+        if self._wider.fits_lists:
+            kept = ", ".join(f"{code}L" for (code,) in self.catalog.frame.select("code").collect())
+            lists = self._wider.lists.withColumn("codes", F.expr(f"filter(codes, code -> code IN ({kept or 'NULL'}))"))
+        else:
+            lists = _as_lists(self.memberships)
+        return materialize(lists.where(F.size("codes") >= self._size))
+
+
+def _as_lists(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("basket_id").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
 def itemset_support(pairs: DataFrame, candidates: DataFrame) -> DataFrame:

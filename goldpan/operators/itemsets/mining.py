@@ -6,7 +6,8 @@
     candidates, which the second scan counts. This needs few frequent items and a threshold that is still selective
     within one block. Where it has not, it hands over to ``apriori``.
 ``apriori``
-    One size at a time, by joins (Agrawal and Srikant, VLDB 1994). Any number of items and candidates is fine.
+    One size at a time (Agrawal and Srikant, VLDB 1994), for any number of items and candidates. Hashed counts rule
+    most pairs out first, and before each larger size the baskets are trimmed to the items that are still in play.
 ``fpgrowth``
     Spark's own miner. It holds all baskets that end in an item in one task, so it suits moderate data only.
 """
@@ -26,6 +27,7 @@ from goldpan.operators.itemsets.baskets import (
     MOST_BITMAP_CANDIDATES,
     CodedBaskets,
     MinSupport,
+    TrimmedBaskets,
     as_threshold,
     complete_pairs,
     count_baskets,
@@ -33,6 +35,7 @@ from goldpan.operators.itemsets.baskets import (
     itemset_support,
     sketched_baskets,
 )
+from goldpan.operators.itemsets.pairs import pair_supports
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.lookup import Lookup
@@ -68,7 +71,13 @@ class Miner:
 
     def itemsets(self, method: str = "son") -> DataFrame:
         """``by, itemset, size, support, n_baskets`` for every frequent set."""
-        return self.baskets.decode(self._mine(method), "n_baskets")
+        return self.baskets.decode(self.coded_itemsets(method), "n_baskets")
+
+    def coded_itemsets(self, method: str = "son") -> DataFrame:
+        """``codes, support`` for every frequent set, in the codes of ``baskets``."""
+        if method not in METHODS:
+            raise ValueError(f"Unknown method {method!r}; expected one of {METHODS}")
+        return {"son": self._son, "apriori": self._apriori, "fpgrowth": self._fpgrowth}[method]()
 
     def items(self) -> DataFrame:
         """``item, support, share, rank`` for every frequent item, ranked by support, then item."""
@@ -94,13 +103,13 @@ class Miner:
 
     def candidates(self) -> DataFrame:
         """``by, itemset, size, support, is_frequent`` for the sets of three or more whose subsets are all frequent."""
-        counted = self.baskets.support(extend_itemsets(materialize(self._mine("son")), "codes"))
+        counted = self.baskets.support(extend_itemsets(materialize(self.coded_itemsets()), "codes"))
         decoded = self.baskets.decode(counted, "min_support")
         return decoded.withColumn("is_frequent", F.expr("support >= min_support")).drop("min_support")
 
     def levels(self, after: Level | None = None) -> Iterator[Level]:
         """Apriori's levels, from size 1 or ``after`` a finished level, for as long as there are candidates."""
-        level = after
+        level, baskets = after, self.baskets
         if level is None:
             yield (level := self._level(1, self._item_supports().withColumn("codes", F.array("code"))))
         # A candidate needs one frequent subset for each of its items.
@@ -113,7 +122,8 @@ class Miner:
                 candidates = self.baskets.listed(extend_itemsets(level.frequent, "codes"))
                 if not candidates.rows:
                     return
-                counted, n_candidates = self.baskets.support_of_listed(candidates), candidates.rows
+                baskets = TrimmedBaskets(baskets, candidates.frame, level.size + 1)
+                counted, n_candidates = baskets.support_of_listed(candidates), candidates.rows
             yield (level := self._level(level.size + 1, counted, n_candidates))
 
     def restore_level(self, size: int, itemsets: DataFrame) -> Level:
@@ -142,11 +152,6 @@ class Miner:
             diluted=F.expr(f"count_if(blocks > greatest(1, {most}))"),
         )
 
-    def _mine(self, method: str) -> DataFrame:
-        if method not in METHODS:
-            raise ValueError(f"Unknown method {method!r}; expected one of {METHODS}")
-        return {"son": self._son, "apriori": self._apriori, "fpgrowth": self._fpgrowth}[method]()
-
     def _son(self) -> DataFrame:
         if self._catalog.totals["diluted"] or not self._has_few_items():
             return self._apriori()
@@ -197,9 +202,8 @@ class Miner:
         """``a, b, n_common`` for the pairs of codes that reach the lowest threshold."""
         lowest = self._catalog.totals["lowest_support"]
         if self._has_short_baskets():
-            firsts = self.baskets.lists.select("codes", F.posexplode("codes").alias("place", "a"))
-            pairs = firsts.selectExpr("a", "explode(slice(codes, place + 2, size(codes))) AS b")
-            return pairs.groupBy("a", "b").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= lowest)
+            n_pairs = self.baskets.lists.selectExpr("sum(size(codes) * (size(codes) - 1D) / 2)").first()[0]
+            return pair_supports(self.baskets.lists, n_pairs or 0, lowest)
         cells = self.baskets.memberships.selectExpr("basket_id AS group", "code AS member", "1D AS value")
         return Incidence.of(cells).pairs_sharing(lowest)
 

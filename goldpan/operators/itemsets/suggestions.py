@@ -20,7 +20,7 @@ def suggest_items(baskets: CodedBaskets, rules: DataFrame) -> DataFrame:
     )
     numbered = baskets.encode(antecedents).withColumn("candidate", F.monotonically_increasing_id())
     antecedents = Lookup.of(numbered.drop("itemset"), matches="n_holders")
-    fired = antecedents.attach_to(baskets.holders(antecedents.frame), "candidate")
+    fired = antecedents.attach_to(baskets.holders(antecedents), "candidate")
     suggested = fired.select("basket_id", F.inline("predicted")).groupBy("basket_id", "code")
     suggested = suggested.agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
     lacking = suggested.join(baskets.memberships, ["basket_id", "code"], "anti")

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from goldpan.jobs.parameters import pin_parameters
 from goldpan.operators.itemsets.analysis import itemsets_by_size
-from goldpan.operators.itemsets.baskets import MinSupport, as_threshold, complete_pairs, itemset_support
+from goldpan.operators.itemsets.baskets import MinSupport, as_threshold, complete_pairs, count_baskets, itemset_support
+from goldpan.operators.itemsets.border import CountedSets
 from goldpan.operators.itemsets.mining import Miner, frequent_itemsets
+from goldpan.operators.tabular import count_by_key
+from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import concurrently, prefetched
-from goldpan.plans.workspace import materialize
+from goldpan.plans.workspace import materialize, measure
 from goldpan.sources.readers import read_basket_pairs
 from goldpan.sources.schemas import BASKET_FILE
-from goldpan.sources.store import Appended, Replaced, Store
+from goldpan.sources.store import Appended, Replaced, Store, Summed
 from goldpan.sources.tables import one_row
 from goldpan.sources.writers import check_report_path, write_itemsets
 
@@ -72,37 +75,74 @@ class LevelwiseRun:
 
 
 class BasketStore:
-    """Distinct basket pairs and their frequent itemsets, kept in step as new pairs are merged in."""
+    """Distinct basket pairs and their frequent itemsets, kept in step as new pairs are merged in.
+
+    The supports of all items and of the negative border are stored too (see ``operators.itemsets.border``). So a batch
+    is counted in the baskets that it touches, and the others only for candidates that no earlier batch has had.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int | MinSupport):
-        self.store = Store(spark, path, {"pairs": Appended(BASKET_FILE), "itemsets": Replaced(ITEMSETS_SCHEMA)})
-        self.min_support = min_support
+        tables = {
+            "pairs": Appended(BASKET_FILE, ["basket_id"]),
+            "totals": Replaced("n_baskets bigint"),
+            "items": Summed("item string, n bigint", ["item"]),
+            "counted": Replaced(f"{ITEMSETS_SCHEMA}, is_frequent boolean"),
+        }
+        self.store, self.min_support = Store(spark, path, tables), as_threshold(min_support)
 
     def merge(self, pairs: DataFrame) -> int:
         """Add the pairs that are new, which may extend stored baskets, and return the batch that is now current."""
-        pin_parameters(self.store, min_support=as_threshold(self.min_support))
-        batch, stored = self.store.next_batch(), self.store.read("pairs")
-        fresh = materialize(complete_pairs(pairs).select(stored.columns).subtract(stored))
-        if batch > 0 and fresh.isEmpty():
-            return batch - 1
-        self.store.commit(batch, pairs=fresh, itemsets=frequent_itemsets(stored.union(fresh), self.min_support))
-        return batch
+        store, pairs = self.store, complete_pairs(pairs).select("basket_id", "item")
+        pin_parameters(store, min_support=self.min_support)
+        if not store.batches():
+            fresh = materialize(pairs.distinct())
+            n_baskets = count_baskets(fresh)
+            return self._commit(fresh, n_baskets, CountedSets.mine(fresh, self.min_support.of(n_baskets)))
+
+        touched = Lookup.of(pairs.select("basket_id").distinct())
+        before = materialize(store.read("pairs", matching=touched))
+        fresh, counts = measure(pairs.subtract(before), rows=F.count("*"))
+        if not counts["rows"]:
+            return store.next_batch() - 1
+        n_baskets = store.read("totals").first().n_baskets + touched.rows - count_baskets(before)
+        counted = CountedSets(store.read("counted").drop("is_frequent")).updated(
+            before,
+            after=before.union(fresh),
+            pairs=store.read("pairs", pending=fresh),
+            items=store.read("items", pending=count_by_key(fresh, "item")),
+            threshold=self.min_support.of(n_baskets),
+        )
+        return self._commit(fresh, n_baskets, counted)
+
+    def itemsets(self, as_of: int | None = None) -> DataFrame:
+        """``itemset, size, support`` for the sets that are frequent after a batch, by default the last."""
+        return self.store.read("counted", as_of).where("is_frequent").drop("is_frequent")
 
     def changes_since(self, batch: int) -> DataFrame:
         """``itemset, support_before, support_after, change`` for the sets that entered, left or stayed frequent.
 
-        Only the sets that are frequent in just one state need counting in the other.
+        Baskets are counted only for a set that is frequent in one state and beyond the border in the other.
         """
-
-        def supports(name: str, state: int | None, other: int | None) -> DataFrame:
-            frequent = self.store.read("itemsets", state).select("itemset", "support")
-            missing = self.store.read("itemsets", other).select("itemset").join(frequent, "itemset", "anti")
-            counted = itemset_support(self.store.read("pairs", state), missing)
-            flagged = frequent.withColumn("frequent", F.lit(True)).union(counted.withColumn("frequent", F.lit(False)))
-            return flagged.toDF("itemset", f"support_{name}", name)
+        either = materialize(self.itemsets(batch).union(self.itemsets()).select("itemset").distinct())
+
+        def supports(name: str, state: int | None) -> DataFrame:
+            items = self.store.read("items", state).selectExpr("array(item) AS itemset", "n")
+            found = either.join(self.store.read("counted", state), "itemset", "left").join(items, "itemset", "left")
+            found = found.selectExpr("itemset", "is_frequent <=> true AS frequent", "coalesce(support, n) AS support")
+            found, counts = measure(found, missing=F.expr("count_if(support IS NULL)"))
+            if counts["missing"]:
+                missing = found.where("support IS NULL").drop("support")
+                found = found.dropna().union(itemset_support(self.store.read("pairs", state), missing))
+            return found.toDF("itemset", name, f"support_{name}")
 
         before, after = concurrently(
-            self.store.spark, [lambda: supports("before", batch, None), lambda: supports("after", None, batch)]
+            self.store.spark, [lambda: supports("before", batch), lambda: supports("after", None)]
         )
         change = F.expr("CASE WHEN before AND after THEN 'stayed' WHEN after THEN 'entered' ELSE 'left' END")
         return before.join(after, "itemset").withColumn("change", change).drop("before", "after")
+
+    def _commit(self, fresh: DataFrame, n_baskets: int, counted: CountedSets) -> int:
+        flagged = counted.frame.withColumn("is_frequent", F.col("support") >= self.min_support.of(n_baskets))
+        batch, totals = self.store.next_batch(), one_row(self.store.spark, n_baskets=n_baskets)
+        self.store.commit(batch, pairs=fresh, totals=totals, items=count_by_key(fresh, "item"), counted=flagged)
+        return batch

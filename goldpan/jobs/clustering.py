@@ -1,4 +1,4 @@
-"""Clustering jobs: from a text file to a JSON report, the topic tree, and the resumable k-means run."""
+"""Clustering jobs: from a text file to a JSON report, the topic tree, a resumable run, and a stored clustering."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.jobs.parameters import pin_parameters
-from goldpan.operators.clustering.centroids import Centroids
-from goldpan.operators.clustering.documents import document_vectors
+from goldpan.operators.clustering.centroids import Centroids, per_cluster
+from goldpan.operators.clustering.documents import ClusterModel, document_vectors
 from goldpan.operators.clustering.kmeans import (
     bisect,
     check_counts,
@@ -17,16 +17,20 @@ from goldpan.operators.clustering.kmeans import (
     kmeans_bisecting,
     kmeans_lloyd,
     kmeans_parallel,
+    refine,
     seed_documents,
     traced_steps,
 )
 from goldpan.operators.clustering.summaries import cluster_report, mean_silhouettes, silhouettes, tree_report
 from goldpan.operators.clustering.vectors import Vectors
-from goldpan.operators.text import TFIDF, Vectorizer, check_feature
+from goldpan.operators.events import superseding_events
+from goldpan.operators.text import TFIDF, Vectorizer, check_feature, document_frequency
 from goldpan.plans.parallelism import prefetched, spread
+from goldpan.plans.ranking import number_rows
 from goldpan.plans.workspace import materialize
 from goldpan.sources.readers import read_corpus
-from goldpan.sources.store import Appended, Replaced, Store
+from goldpan.sources.schemas import CORPUS
+from goldpan.sources.store import Appended, Replaced, Store, Upserted
 from goldpan.sources.tables import one_row, save_table, save_tables
 from goldpan.sources.writers import check_report_path, write_cluster_report
 
@@ -125,6 +129,78 @@ class KMeansRun:
         return Centroids.from_table(self.store.read("centres", number), vectors.dimension, stored.sizes, stored.origins)
 
 
+class StoredClustering:
+    """A corpus with its TF-IDF k-means model and assignments, which follow new and edited texts.
+
+    Centres are stored by term, since the vocabulary changes, and keep their numbers for good: one that loses all its
+    members leaves a gap. Batch 0 is the first fit, and each refresh that changes anything adds one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, k: int, iterations: int):
+        check_counts(k, iterations)
+        tables = {
+            "documents": Upserted(f"{CORPUS}, event_id bigint, posted_at timestamp_ntz", ["doc_id"]),
+            "terms": Replaced("term string, df bigint, idf double"),
+            "centres": Replaced("cluster_id int, term string, weight double"),
+            "numbers": Replaced("cluster_ids array<int>, sizes array<bigint>"),
+            "assignments": Replaced("doc_id bigint, cluster_id int, sq_dist double"),
+            "clusters": Replaced("cluster_id int, size bigint, error double, terms array<string>"),
+        }
+        self.store, self.k, self.iterations = Store(spark, path, tables), k, iterations
+        pin_parameters(self.store, k=k)
+
+    def initialize(self, documents: DataFrame) -> None:
+        """Fit and store the first model by Lloyd's algorithm from seed documents, unless there is one."""
+        if not self.store.batches():
+            vectorizer = Vectorizer.fit(documents)
+            vectors = document_vectors(documents, vectorizer, TFIDF)
+            texts = documents.selectExpr("doc_id", "text", "NULL AS event_id", "NULL AS posted_at")
+            self._commit(texts, vectorizer, vectors, kmeans_lloyd(vectors, self.k, self.iterations))
+
+    def refresh(self, events: DataFrame) -> None:
+        """Let each document's winning event replace or add its text, weigh all anew, and go on from the stored centres.
+
+        Events that an earlier refresh has had, or has outdated, change nothing. A model without centres stays so.
+        """
+        store = self.store
+        edits, numbers = superseding_events(events, store, "documents", "posted_at"), store.read("numbers").first()
+        if not numbers or not numbers.cluster_ids or store.next_batch() > 1 and edits.isEmpty():
+            return
+        documents = materialize(store.read("documents", pending=edits).select("doc_id", "text"))
+        centres = store.read("centres")
+        # A term that has left the corpus still sets its centres apart from every document, until they first move.
+        terms = document_frequency(documents).join(centres.select("term").distinct(), "term", "full").fillna(0)
+        vectorizer = Vectorizer.of(number_rows(terms, ["term"], "term_id"))
+        place = F.array_position(F.lit(numbers.cluster_ids), F.col("cluster_id")).cast("int")
+        centres = centres.withColumn("cluster_id", place)
+        centres = vectorizer.terms.select("term", dim="term_id").attach_to(centres, "term")
+        start = Centroids.from_table(centres, vectorizer.dimension, numbers.sizes, numbers.cluster_ids)
+        vectors = document_vectors(documents, vectorizer, TFIDF)
+        self._commit(edits, vectorizer, vectors, refine(vectors, start, self.iterations))
+
+    def compared_with(self, batch: int) -> DataFrame:
+        """``doc_id, cluster_before, cluster_id, sq_dist``; a document that is newer than ``batch`` had no cluster."""
+        before = self.store.read("assignments", batch).selectExpr("doc_id", "cluster_id AS cluster_before")
+        compared = self.store.read("assignments").join(before, "doc_id", "left")
+        return compared.select("doc_id", "cluster_before", "cluster_id", "sq_dist")
+
+    def write_report(self, output_path: str) -> None:
+        write_cluster_report(self.store.read("clusters"), "K-Means", output_path)
+
+    def _commit(self, texts: DataFrame, vectorizer: Vectorizer, vectors: Vectors, centroids: Centroids) -> None:
+        number = per_cluster(centroids.origins, "int")
+        assigned = materialize(centroids.assign(vectors.frame).drop("weights").withColumn("cluster_id", number))
+        self.store.commit(
+            self.store.next_batch(),
+            documents=texts,
+            terms=vectorizer.terms.frame.where("df > 0"),
+            centres=ClusterModel(vectorizer, TFIDF, centroids).centres().withColumn("cluster_id", number),
+            numbers=one_row(self.store.spark, cluster_ids=centroids.origins, sizes=centroids.sizes),
+            assignments=assigned,
+            clusters=cluster_report(assigned, vectorizer),
+        )
+
+
 def _report(
     documents: DataFrame,
     feature: str,

@@ -125,15 +125,16 @@ class Centroids(ABC):
         """The dot product of every two centres."""
         pairs = self.table().toDF("a", "dim", "left").join(self.table().toDF("b", "dim", "right"), "dim")
         products = np.zeros((self.k, self.k))
-        for a, b, product in pairs.groupBy("a", "b").agg(F.sum(F.col("left") * F.col("right"))).collect():
-            products[a - 1, b - 1] = product
+        sums = pairs.groupBy("a", "b").agg(F.sum(F.col("left") * F.col("right"))).toArrow()
+        a, b, product = (column.to_numpy() for column in sums)
+        products[a - 1, b - 1] = product
         return products
 
     def _merged_shape(self, groups: Sequence[int]) -> tuple[list[float], list[int], list[int]]:
         """Each centre's share of its group's members, and each group's size and first origin."""
         sizes = np.bincount(groups, self.sizes).astype(int).tolist()
         shares = [size / sizes[group] for size, group in zip(self.sizes, groups)]
-        return shares, sizes, [self.origins[groups.index(group)] for group in range(len(sizes))]
+        return shares, sizes, [self.origins[first] for first in np.unique(groups, return_index=True)[1]]
 
     def _pooled_sizes(self, more: "Centroids") -> tuple[list[int], list[int]]:
         """The places, from 0, that the centres of ``more`` have here, and the sizes of both together."""

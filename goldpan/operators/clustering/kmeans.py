@@ -19,6 +19,7 @@ from goldpan.operators.clustering.centroids import (
     per_cluster,
     update_centroids,
 )
+from goldpan.operators.clustering.merging import ward_groups
 from goldpan.operators.clustering.vectors import Vectors
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import measure
@@ -198,19 +199,9 @@ def _draw(candidates: DataFrame, n: int, weight: Column, seed: int, turn: int) -
 
 def _cheapest_merges(clusters: Centroids, k: int) -> list[int]:
     """For each cluster, its group from 0 after merging those that add least error until no scope has over ``k``."""
-    products, sizes = clusters.inner_products(), np.array(clusters.sizes, float)
+    products, sizes = clusters.inner_products(), np.array(clusters.sizes)
     scopes, groups = np.array(clusters.origins) // SCOPE_SIZE, np.arange(clusters.k)
-    while True:
-        is_left = groups == np.arange(clusters.k)
-        rivals = (scopes[:, None] == scopes) & is_left[:, None] & is_left
-        allowed = np.triu(rivals & (rivals.sum(axis=0) > k), 1)
-        if not allowed.any():
-            return np.unique(groups, return_inverse=True)[1].tolist()
-        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
-        added_error = (distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)).round(9)
-        pair = list(divmod(np.where(allowed, added_error, np.inf).argmin(), clusters.k))
-        shares = sizes[pair] / sizes[pair].sum()
-        products[pair[0]] = shares @ products[pair]
-        products[:, pair[0]] = products[:, pair] @ shares
-        sizes[pair[0]] = sizes[pair].sum()
-        groups[groups == pair[1]] = pair[0]
+    for own in (np.flatnonzero(scopes == scope) for scope in np.unique(scopes)):
+        among = products if len(own) == clusters.k else products[np.ix_(own, own)]
+        groups[own] = own[ward_groups(among, sizes[own], k)]
+    return np.unique(groups, return_inverse=True)[1].tolist()

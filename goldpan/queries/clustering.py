@@ -4,7 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldpan.jobs.clustering import KMeansRun, run_fitted_report, run_kmeans_report, store_silhouettes, store_topic_tree
+from goldpan.jobs.clustering import (
+    KMeansRun,
+    StoredClustering,
+    run_fitted_report,
+    run_kmeans_report,
+    store_silhouettes,
+    store_topic_tree,
+)
 from goldpan.operators.clustering.centroids import per_cluster
 from goldpan.operators.clustering.documents import ClusterModel, document_vectors
 from goldpan.operators.clustering.kmeans import init_centroids, kmeans_lloyd, seed_documents
@@ -113,6 +120,15 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("k", dict(zip(SWEPT_CLUSTER_COUNTS, map(cluster_balance, runs))))
 
 
+def cluster_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's cluster before and after the stored TF-IDF clustering has taken in the new and edited reviews."""
+    clustering = StoredClustering(spark, new_folder(spark, "clustering"), SEEDED_CLUSTERS, ITERATIONS)
+    clustering.initialize(reviews(spark, data_dir))
+    clustering.refresh(load_table(spark, data_dir, "review_feed"))
+    clustering.write_report(new_folder(spark, "clusters"))
+    return clustering.compared_with(0)
+
+
 def stream_review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving review's nearest cluster in the stored TF-IDF model."""
     job = ReviewClusters(spark, new_folder(spark, "routed"), _stored_model(spark, data_dir))

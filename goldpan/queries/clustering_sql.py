@@ -1,6 +1,6 @@
 """The seeded clusterings in DuckDB SQL, with their iterations unrolled."""
 
-from goldpan.queries.common_sql import denoised, lloyd, nearest, term_counts, weighted_terms
+from goldpan.queries.common_sql import denoised, lloyd, nearest, term_counts, weighted_terms, winning_events
 
 _REVIEWS = f"WITH {weighted_terms('review_texts')}"
 _COUNTS = "(SELECT doc_id, term, n AS weight FROM counts)"
@@ -87,3 +87,13 @@ CLUSTER_SILHOUETTE = f"""{_BY_TFIDF},
     FROM (SELECT doc_id, cluster_id, min(summed / (size - 1)) FILTER (is_own AND size > 1) AS a,
               min(summed / size) FILTER (NOT is_own) AS b
           FROM apart GROUP BY ALL)"""
+
+CLUSTER_REFRESH = f"""{_BY_TFIDF},
+    winners AS {winning_events("review_feed", "doc_id", "posted_at")},
+    revised AS MATERIALIZED (
+        SELECT doc_id, text FROM review_texts ANTI JOIN winners USING (doc_id)
+        UNION ALL SELECT doc_id, text FROM winners),
+    {weighted_terms("revised", prefix="revised_")},
+    {lloyd("rerun", "revised", "revised_tfidf", 5, start="run_c20")}
+    SELECT doc_id, CAST(old.centre AS INTEGER) AS cluster_before, CAST(new.centre AS INTEGER) AS cluster_id, new.sq_dist
+    FROM ({nearest("rerun_v", "rerun_c20")}) new LEFT JOIN ({nearest("run_v", "run_c20")}) old USING (doc_id)"""

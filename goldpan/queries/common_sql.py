@@ -61,15 +61,16 @@ def mined(pairs: str, threshold: str) -> str:
         SELECT scope, itemset, CAST(len(itemset) AS INTEGER) AS size, count(*) AS support FROM held GROUP BY ALL)"""
 
 
-def weighted_terms(documents: str) -> str:
+def weighted_terms(documents: str, prefix: str = "") -> str:
     """CTEs over ``doc_id, text``: ``counts`` (doc_id, term, n, tf), ``terms`` (term, n, df, idf), ``tfidf``."""
     return f"""
-    counts AS MATERIALIZED ({term_counts(documents, "doc_id")}),
-    terms AS MATERIALIZED (
+    {prefix}counts AS MATERIALIZED ({term_counts(documents, "doc_id")}),
+    {prefix}terms AS MATERIALIZED (
         SELECT term, CAST(sum(n) AS BIGINT) AS n, count(*) AS df,
             ln((SELECT count(*) FROM {documents}) / count(*)) AS idf
-        FROM counts GROUP BY term),
-    tfidf AS MATERIALIZED (SELECT doc_id, term, tf * idf AS weight FROM counts JOIN terms USING (term))"""
+        FROM {prefix}counts GROUP BY term),
+    {prefix}tfidf AS MATERIALIZED (
+        SELECT doc_id, term, tf * idf AS weight FROM {prefix}counts JOIN {prefix}terms USING (term))"""
 
 
 def term_counts(documents: str, key: str) -> str:
@@ -94,11 +95,11 @@ def nearest(vectors: str, centres: str) -> str:
         GROUP BY doc_id"""
 
 
-def lloyd(name: str, documents: str, weights: str, k: int, iterations: int = 20) -> str:
+def lloyd(name: str, documents: str, weights: str, k: int, iterations: int = 20, start: str | None = None) -> str:
     """CTEs, all prefixed with ``name``, that unroll Lloyd's algorithm over ``weights`` (doc_id, term, weight).
 
     ``_a<i>`` is iteration i's assignment and ``_c<i>`` the centres after it. ``_ids`` numbers the last centres,
-    and ``_final`` is the assignment to them.
+    and ``_final`` is the assignment to them. ``start`` names a table of centres to take in place of the seeds.
     """
     steps = [
         f"""{name}_v AS MATERIALIZED (
@@ -107,7 +108,8 @@ def lloyd(name: str, documents: str, weights: str, k: int, iterations: int = 20)
         f"""{name}_seeds AS MATERIALIZED (
             SELECT doc_id, row_number() OVER (ORDER BY md5('42:' || doc_id)) AS centre FROM {documents}
             QUALIFY centre <= {k})""",
-        f"{name}_c0 AS MATERIALIZED (SELECT centre, term, weight FROM {name}_seeds JOIN {name}_v USING (doc_id))",
+        f"""{name}_c0 AS MATERIALIZED (
+            SELECT centre, term, weight FROM {start or f"{name}_seeds JOIN {name}_v USING (doc_id)"})""",
     ]
     for i in range(1, iterations + 1):
         steps.append(f"{name}_a{i} AS MATERIALIZED ({nearest(f'{name}_v', f'{name}_c{i - 1}')})")

@@ -8,7 +8,7 @@ from typing import Any
 from goldpan.jobs.clustering import ALGORITHMS, run_fitted_report, run_kmeans_report
 from goldpan.jobs.ingest import LOADERS, run_ingest
 from goldpan.jobs.itemsets import run_itemset_report
-from goldpan.jobs.predictions import PREDICTORS, run_evaluation, run_predictions
+from goldpan.jobs.predictions import PREDICTORS, run_blend, run_evaluation, run_predictions
 from goldpan.jobs.survey import run_count_report, run_partition_report, run_salary_report
 from goldpan.operators.itemsets.mining import METHODS
 from goldpan.operators.text import TFIDF, WORD_COUNTS
@@ -21,6 +21,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "survey-partitions": run_partition_report,
     "survey-salaries": run_salary_report,
     "predict": run_predictions,
+    "blend": run_blend,
     "evaluate": run_evaluation,
     "itemsets": run_itemset_report,
     "kmeans": run_kmeans_report,
@@ -30,7 +31,7 @@ JOBS: dict[str, Callable[..., Any]] = {
 }
 
 # The jobs whose result is a short summary worth printing.
-PRINTED = {"predict", "evaluate", "ingest"}
+PRINTED = {"predict", "blend", "evaluate", "ingest"}
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "algorithm": {"choices": list(ALGORITHMS), "help": "k-means or bisecting k-means"},

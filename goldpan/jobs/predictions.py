@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.operators.ratings import ITEM, USER
+from goldpan.operators.ratings.blending import COMPONENTS, Blend, with_components
 from goldpan.operators.ratings.evaluation import BAND_LABELS, BANDS, band_counts, join_truth, rmse
 from goldpan.operators.ratings.factorization import AlsTrainer
 from goldpan.operators.ratings.matrix import RatingMatrix, matrix_entries
@@ -16,7 +17,8 @@ from goldpan.operators.ratings.validation import row_class
 from goldpan.plans.parallelism import concurrently
 from goldpan.plans.workspace import measure
 from goldpan.sources.readers import read_predictions, read_ratings
-from goldpan.sources.writers import check_report_path, write_predictions
+from goldpan.sources.tables import one_row
+from goldpan.sources.writers import check_report_path, write_predictions, write_weights
 
 
 def predict_item_based(entries: DataFrame, test: DataFrame) -> DataFrame:
@@ -41,22 +43,29 @@ PREDICTORS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class PredictionRun:
-    """The scored test rows, the rejected rows of each input, and the error. ``str`` gives the printed report."""
+    """The scored test rows, the rejected rows of each input, and the error. ``str`` gives the printed report.
+
+    Where the predictions blend several models, ``component_rmse`` has the error of each.
+    """
 
     scored: DataFrame
     rejected: dict[str, int]
     error_bands: dict[str, int]
     rmse: float | None
+    component_rmse: dict[str, float | None]
 
     @classmethod
     def of(cls, scored: DataFrame, **rejected: int) -> Self:
-        scored, errors = measure(scored, rmse=rmse(), **dict(zip(BANDS, band_counts())))
-        return cls(scored, rejected, {label: errors[band] for label, band in zip(BAND_LABELS, BANDS)}, errors["rmse"])
+        components = {name: rmse(name) for name in COMPONENTS if name in scored.columns}
+        scored, errors = measure(scored, rmse=rmse(), **components, **dict(zip(BANDS, band_counts())))
+        bands = {label: errors[band] for label, band in zip(BAND_LABELS, BANDS)}
+        return cls(scored, rejected, bands, errors["rmse"], {name: errors[name] for name in components})
 
     def __str__(self) -> str:
         rejected = [f"Rejected {name} rows: {n}" for name, n in self.rejected.items()]
         bands = [f"{band}: {n}" for band, n in self.error_bands.items()]
-        return "\n".join([*rejected, *bands, f"RMSE: {self.rmse}"])
+        components = [f"RMSE of {name}: {error}" for name, error in self.component_rmse.items()]
+        return "\n".join([*rejected, *bands, *components, f"RMSE: {self.rmse}"])
 
 
 def run_predictions(
@@ -69,11 +78,25 @@ def run_predictions(
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
     check_report_path(spark, output_path)
-    raw_train, raw_test = (read_ratings(spark, path, multiline) for path in (train_path, test_path))
-    (train, rejected_train), (test, rejected_test) = concurrently(
-        spark, [lambda: _validated_entries(raw_train), lambda: _validated(raw_test)]
-    )
-    run = PredictionRun.of(PREDICTORS[model](train, test), training=rejected_train, test=rejected_test)
+    train, test, rejected = _read_split(spark, train_path, test_path, multiline)
+    run = PredictionRun.of(PREDICTORS[model](train, test), **rejected)
+    write_predictions(run.scored, output_path, summary=f"{run}\n")
+    return run
+
+
+def run_blend(
+    spark: SparkSession, train_path: str, test_path: str, output_path: str, weights_path: str, multiline: bool = False
+) -> PredictionRun:
+    """Blend all three models by weights learned on held-back training ratings, write both, and report the errors.
+
+    Without valid training rows nothing is predicted. Test ratings affect only the reported errors.
+    """
+    for path in (output_path, weights_path):
+        check_report_path(spark, path)
+    train, test, rejected = _read_split(spark, train_path, test_path, multiline)
+    blend, scored = concurrently(spark, [lambda: Blend.fit(train), lambda: with_components(train, test)])
+    run = PredictionRun.of(blend.predict(scored.dropna(subset=COMPONENTS)), **rejected)
+    write_weights(one_row(spark, **dict(zip(["intercept", *COMPONENTS], blend.weights))), weights_path)
     write_predictions(run.scored, output_path, summary=f"{run}\n")
     return run
 
@@ -86,6 +109,17 @@ def run_evaluation(
     return PredictionRun.of(join_truth(test, read_predictions(spark, predictions_path, multiline)), test=rejected)
 
 
+def _read_split(
+    spark: SparkSession, train_path: str, test_path: str, multiline: bool
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The training entries, the test rows, and how many rows of each file were rejected."""
+    raw_train, raw_test = (read_ratings(spark, path, multiline) for path in (train_path, test_path))
+    (train, rejected_train), (test, rejected_test) = concurrently(
+        spark, [lambda: _validated_entries(raw_train), lambda: _validated(raw_test)]
+    )
+    return train, test, {"training": rejected_train, "test": rejected_test}
+
+
 def _validated(raw: DataFrame) -> tuple[DataFrame, int]:
     """The valid ratings, parsed from the file only once, and the number of other rows."""
     parsed, totals = measure(_parsed(raw), rejected=F.count_if(F.col("rating").isNull()))

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.jobs.predictions import PREDICTORS, run_predictions
+from goldpan.jobs.predictions import PREDICTORS, run_blend, run_predictions
 from goldpan.jobs.ratings import SimilarItemLists, store_encoded_ratings
+from goldpan.jobs.serving import SimilarityCache
 from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, matrix
 from goldpan.operators.ratings.encoding import id_dictionary
 from goldpan.operators.ratings.evaluation import band_counts, error_histogram, error_summary, join_truth, rmse
@@ -98,6 +99,19 @@ def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_predictions(spark, "user", train, test, new_folder(spark, "predictions"), multiline=True).scored
 
 
+def blended_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out rating with its item-based, user-based and factor predictions, and their learned blend."""
+    outputs = new_folder(spark, "predictions"), new_folder(spark, "weights")
+    return run_blend(spark, *rating_files(spark, data_dir), *outputs, multiline=True).scored
+
+
+def cached_similarity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed event's user-based prediction, with the similarities that it needed and those an earlier day left."""
+    cache = SimilarityCache(spark, new_folder(spark, "similarity-cache"), _matrix(spark, data_dir))
+    cache.serve_by_days(feed_ratings(spark, data_dir), batches=3)
+    return cache.predictions()
+
+
 def approx_user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based predictions with a small error, for data whose most popular items make the exact job too costly."""
     pairs = held_out_ratings(spark, data_dir).select(*PAIR).distinct()

@@ -180,6 +180,15 @@ STREAM_ITEM_MEANS = f"{_INPUTS} SELECT item_id, count(*) AS n_users, avg(rating)
 STREAM_RATING_PREDICTIONS = f"""{_ITEM_MODEL}
     SELECT event_id, user_id, item_id, rating, prediction FROM {_predicted(*_BY_ITEM, pairs="feed")}"""
 
+CACHED_SIMILARITY_PREDICTIONS = f"""{_USER_MODEL},
+    needs AS (
+        SELECT event_id, CAST(logged_at AS DATE) AS day, min(day) OVER (PARTITION BY user_id, id) AS first_day
+        FROM feed JOIN user_cells ON via = item_id WHERE user_id IN (SELECT user_id FROM train))
+    SELECT event_id, prediction, coalesce(n_needed, 0) AS n_needed, coalesce(n_reused, 0) AS n_reused
+    FROM {_predicted(*_BY_USER, pairs="feed")} LEFT JOIN (
+        SELECT event_id, count(*) AS n_needed, count(*) FILTER (first_day < day) AS n_reused FROM needs GROUP BY 1)
+    USING (event_id)"""
+
 STREAM_DAILY_PREDICTION_ERROR = f"""{_INPUTS}
     SELECT CAST(rated_at AS DATE) AS day, count(*) AS n, sqrt(avg(pow(rating - prediction, 2))) AS rmse,
         {", ".join(f"count(*) FILTER ({_BAND} = {band}) AS band_{band}" for band in range(5))}

@@ -47,6 +47,11 @@ def write_predictions(predictions: DataFrame, path: str, summary: str = "") -> N
     _write_report(lines, path, "csv", summary=summary, **_CSV_OPTIONS)
 
 
+def write_weights(weights: DataFrame, path: str) -> None:
+    """Write a model's one row of named weights as a JSON object."""
+    _write_report(weights, path, "json")
+
+
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """Write one line per ``size`` that lists its sets by ``position``, as ``(a, b), (a, c)``, and then a blank line."""
     opened = F.concat(F.lit("("), F.array_join("itemset", ", "))

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan again after every stage, for a page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     # Iterative jobs run the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

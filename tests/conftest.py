@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Many tiny jobs: quick compilation pays, thorough optimization does not.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Nor do large memory pages, or a shuffle file for each partition.
+            "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "4",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,52 +7,73 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from goldpan.llm.kernels.words import PUNCTUATION, Words, slices, to_list
+from goldpan.llm.kernels.words import PUNCTUATION, Words, slices
+
+# The text that is hashed at once, so that its arrays stay in the CPU cache.
+HASHED_BYTES = 1 << 18
+
+# The checksums of longer words are worked out one by one.
+SHORT_WORD = 64
 
 # The 64-bit words of count planes that are held at once, so that they stay in the CPU cache.
 PLANE_WORDS = 1 << 15
 
+# The checksums of runs of zero bytes, alone and after a space.
+_OF_ZEROS = np.array([[zlib.crc32(lead + bytes(n)) for n in range(SHORT_WORD + 1)] for lead in (b"", b" ")], np.uint32)
+
 
 class Features:
     """The bucket of every run of 1 to ``order`` words: the CRC-32 of the run, joined by spaces, modulo ``buckets``.
 
-    No run is ever built. A checksum is linear, so that of a longer run follows from that of its start, moved on by
-    the length of the next word, and that word's own.
+    No run is ever built. A checksum is linear: each byte of a word adds what its value and its distance from the end
+    say. And the checksum of a longer run is that of its start, moved on by the next word's length, with that word's.
     """
 
     def __init__(self, buckets: int, order: int):
         self.buckets, self.order = buckets, order
+        self._moves = _moves(np.arange(SHORT_WORD + 2))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of words; then the text's number and the bucket for each feature."""
         words = Words(pc.ascii_lower(texts), PUNCTUATION)
-        distinct, codes = words.coded()
-        spelled = to_list(distinct.cast(pa.binary()))
-        alone = np.fromiter(map(zlib.crc32, spelled), np.uint32, len(spelled))
-        spaced = np.fromiter((zlib.crc32(b" " + word) for word in spelled), np.uint32, len(spelled))
-        lengths, length = np.unique(pc.binary_length(distinct).to_numpy() + 1, return_inverse=True)
-        moves = _moves(lengths)
-
-        text, last, checksum = words.owners(), np.arange(len(codes)), alone[codes]
+        alone, spaced = self._checksums(words)
+        size, moves = words.ends - words.starts + 1, self._moves
+        if len(long := np.flatnonzero(size > SHORT_WORD + 1)):
+            sizes, number = np.unique(size[long], return_inverse=True)
+            moves, size[long] = np.hstack([moves, _moves(sizes)]), SHORT_WORD + 2 + number
+
+        text, checksum = words.owners(), alone
         runs = [(text, checksum)]
-        for _ in range(1, self.order):
-            goes_on = last + 1 < words.bounds[text + 1]
-            text, last, start = text[goes_on], last[goes_on] + 1, checksum[goes_on]
-            checksum, table = spaced[codes[last]], length[codes[last]] * 256
+        for more in range(1, self.order):
+            start, checksum, table = checksum[:-1], spaced[more:].copy(), size[more:] << 8
             for byte, move in enumerate(moves):
-                checksum ^= move[table + (start >> 8 * byte & 255)]
-            runs.append((text, checksum))
+                checksum ^= move.take(table + (start >> 8 * byte & 255))
+            within = np.flatnonzero(text[more:] == text[:-more])
+            runs.append((text[within], checksum[within]))
         text, checksum = map(np.concatenate, zip(*runs))
-        return words.counts, text, checksum % self.buckets
+        return words.counts, text, checksum - checksum // self.buckets * self.buckets
 
     def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``bucket, n`` over all of a task's texts."""
         counts = np.zeros(self.buckets, np.int64)
         for texts in (batch["text"] for batch in batches):
-            for part in slices(texts):
+            for part in slices(texts, HASHED_BYTES):
                 counts += np.bincount(self(texts[part])[2], minlength=self.buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
+    def _checksums(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The checksum of each word, and of a space and the word."""
+        lengths = words.ends - words.starts
+        stretches = np.diff(words.ends, prepend=0)
+        distance = np.repeat(words.ends, stretches) - np.arange(stretches.sum())
+        added = self._moves[0].take(distance << 8 | words.data[: len(distance)], mode="clip")
+        so_far = np.append(np.uint32(0), np.bitwise_xor.accumulate(added))
+        checksums = so_far[words.ends] ^ so_far[words.starts] ^ _OF_ZEROS.take(lengths, axis=1, mode="clip")
+        for long in np.flatnonzero(lengths > SHORT_WORD):
+            word = words.data[words.starts[long] : words.ends[long]]
+            checksums[:, long] = zlib.crc32(word), zlib.crc32(word, zlib.crc32(b" "))
+        return checksums[0], checksums[1]
+
 
 class Weigher:
     """Turns texts into their ``n_words``, ``n_features`` and ``weight``: the floored mean gain of their features."""
@@ -61,6 +82,9 @@ class Weigher:
         self._features, self._gains = Features(len(gains), order), SignedPlanes(gains)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._weighed(texts[part]) for part in slices(texts, HASHED_BYTES)])
+
+    def _weighed(self, texts: pa.Array) -> pa.Array:
         n_words, text, bucket = self._features(texts)
         n_features = np.bincount(text, minlength=len(texts))
         weight = self._gains.sums(len(texts), text, bucket) // np.maximum(n_features, 1)
@@ -83,7 +107,8 @@ class SignedPlanes:
         digits then adds the bit count of the AND of its two bitmaps, times a power of two.
         """
         width, totals = self._planes.shape[1], np.zeros(n_rows, np.int64)
-        bit, count = np.unique(row * (64 * width) + place, return_counts=True)
+        narrowest = np.min_scalar_type(-n_rows * 64 * width)
+        bit, count = np.unique((row * (64 * width) + place).astype(narrowest), return_counts=True)
         for digit in range(int(count.max(initial=0)).bit_length()):
             for rows, plane in _bitmaps(bit[count >> digit & 1 == 1], width):
                 for worth, signed in zip(self._worth, self._planes):

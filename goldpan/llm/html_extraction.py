@@ -5,8 +5,10 @@ page is aligned with its sample by simple tree matching, and the alignments of a
 whose text stays the same are template; the node that most pages fill with their own running text is the content slot.
 A last pass aligns each page again and reads that slot.
 
-Menus, adverts and comments often vary as much as articles do, so what the markup itself declares to be such is left
-out before matching. Only counts are grouped by host, so a host may hold any share of the pages.
+Menus, adverts and comments often vary as much as articles do. Elements that declare themselves such, like ``nav``, are
+left out before matching. Names such as 'sidebar' are only hints, weighed once the constant text is known: they never
+remove the article or what holds it. Within the article, a box with a doubtful name or a row of links goes only if the
+alignment finds it on other pages too. Only counts are grouped by host, so a host may hold any share of the pages.
 """
 
 from dataclasses import dataclass
@@ -45,18 +47,20 @@ class Evidence:
 def extract_main_text(
     pages: DataFrame,
     layouts: int = 4,
-    for_blocks: Evidence = Evidence(articles=1, share=0.6),
+    for_blocks: Evidence = Evidence(articles=2, share=0.6),
     for_prose: Evidence = Evidence(articles=7, share=0.95),
 ) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in ``html``, for every row.
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order by one space.
     Headings, paragraphs and list items need the stronger evidence ``for_prose`` to count as template, since articles
-    also quote one another. Every layout of a host is learned; ``layouts`` is only how many are sought at first.
+    also quote one another, and a constant heading between parts of an article stays. Every layout of a host is learned;
+    ``layouts`` is only how many are sought at first.
 
     Null or empty markup gives an empty text. A page that is alone in its layout is read by its own markup and the
     weight of its blocks. Pages without a host count as one host. Null and repeated ids are kept, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Of two equally heavy articles the first wins. A page of any length or
+    depth is parsed whole, which takes about a kilobyte of memory for each of its blocks.
     """
     if layouts < 1:
         raise ValueError("layouts must be positive")
@@ -151,6 +155,7 @@ def _wrappers(votes: DataFrame, for_blocks: Evidence, for_prose: Evidence) -> Da
     )
     is_constant = F.when(F.col("is_prose"), as_prose).otherwise(as_block)
     # Every voting page aligns with the root, so the most alignments of any node are the number of voters.
-    slot = F.when(2 * F.max("chosen") > F.max("aligned"), F.max_by("node", "chosen"))
+    is_agreed = (2 * F.max("chosen") > F.max("aligned")) & (F.max(F.bit_count("witnesses")) >= for_blocks.articles)
+    slot = F.when(is_agreed, F.max_by("node", "chosen"))
     template = F.collect_list(F.when(is_constant, F.col("node")))
     return nodes.groupBy("host", "layout").agg(template.alias("template"), slot.alias("slot"))

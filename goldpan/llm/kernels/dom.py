@@ -1,12 +1,10 @@
 """A forgiving HTML parser that keeps only the tree of blocks, and simple tree matching (Yang, 1991) over such trees."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html import unescape
 
-# Deeper elements are flattened, as in browsers, which keeps their text and bounds every recursion.
-DEEPEST = 120
-
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -24,7 +22,7 @@ _INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _CHILDLESS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-_BOXES = frozenset("center div dl ol section table ul".split())
+_RUNNING_TEXT = frozenset("#text blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
@@ -39,38 +37,51 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role by which pages mark what is not their article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role by which pages mark what is not their article: readers' remarks, words that mean little
+# else, and words that may also name a topic. The last list has words that say only what or where a box is.
+REMARK_WORDS = frozenset("comment comments replies reply".split())
+_PLAIN_WORDS = REMARK_WORDS | frozenset(
+    "ad ads adsense advert adverts advertisement breadcrumb breadcrumbs contentinfo footer masthead nav navbar pager "
+    "pagination popup sidebar toolbar topbar widget".split()
+)
+_FURNITURE_WORDS = _PLAIN_WORDS | frozenset(
+    "advertising banner complementary consent cookie cookies dialog menu modal navigation newsletter notice promo "
+    "related share sharing social sponsor sponsored subscribe".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form icons inline inner "
+    "item items left link links list main outer page panel post posts right section signup site slot stories text "
+    "thread tools top unit wrap wrapper".split()
 )
 
 
 class Node:
     """A block element, or a run of text between blocks. A node has either ``text`` or ``children``.
 
-    ``size`` counts the characters in and below it, and ``linked`` those of them in links.
+    ``size`` counts the characters in and below it, and ``linked`` those of them in links. The ``hint`` is what its
+    markup suggests: that it holds readers' ``remarks``, is ``suspect`` of being furniture, or is merely ``doubtful``.
+    A doubtful box ``is_apart`` if it lies neither in an article nor beside running text.
     """
 
     def __init__(self, tag: str, label: str, hint: str = "", text: str = "", linked: int = 0):
         self.tag, self.label, self.hint, self.text = tag, label, hint, text
         self.size, self.linked = len(text), min(linked, len(text))
         self.children: list[Node] = []
+        self.is_apart = False
 
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, in page order."""
+    def walk(self, without: Container["Node"] = ()) -> Iterator["Node"]:
+        """This node and all below it, in page order, but for the subtrees in ``without``."""
         pending = [self]
         while pending:
-            node = pending.pop()
-            yield node
-            pending.extend(reversed(node.children))
+            if (node := pending.pop()) not in without:
+                yield node
+                pending.extend(reversed(node.children))
 
 
 def parse(html: str) -> Node:
-    """The blocks of a page that hold text, without boxes of links and what the markup declares not to be an article."""
+    """The blocks of a page that hold text, to any depth, without hidden ones and elements such as ``nav``."""
     stack, run, linked, in_link = [Node("", "")], [], 0, False
+    elements, open_tags = [(stack[0], False)], Counter()
 
     def end_run() -> None:
         nonlocal linked
@@ -92,24 +103,26 @@ def parse(html: str) -> Node:
             continue
         if tag == "a":
             in_link = not closes and "href" in attributes.lower()
-        label, hint = (tag, "") if closes else _described(tag, attributes)
-        if tag in _INLINE and (tag in _CHILDLESS or not hint and stack[-1].tag != tag):
+        in_article = bool(open_tags["article"] or open_tags["main"])
+        label, hint = (tag, "") if closes else _described(tag, attributes, in_article)
+        if tag in _INLINE and (tag in _CHILDLESS or hint in ("", "doubtful") and stack[-1].tag != tag):
             continue
         end_run()
         if closes:
-            depth = next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag), len(stack))
-            del stack[depth:]
-            in_link = False
+            still_open, in_link = open_tags[tag] - 1, False
+            while open_tags[tag] > still_open >= 0:
+                open_tags[stack.pop().tag] -= 1
         elif tag not in _CHILDLESS and not (tag == "svg" and attributes.endswith("/")):
             ends_paragraph = tag not in _INLINE and hint != "furniture"
             while ends_paragraph and stack[-1].tag == "p" or stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
-                stack.pop()
-            if len(stack) < DEEPEST:
-                stack.append(Node(tag, label, hint))
-                stack[-2].children.append(stack[-1])
+                open_tags[stack.pop().tag] -= 1
+            stack.append(Node(tag, label, hint))
+            stack[-2].children.append(stack[-1])
+            elements.append((stack[-1], in_article or tag in ("article", "main")))
+            open_tags[tag] += 1
     end_run()
-    _measure(stack[0])
-    _prune(stack[0], stack[0].size - stack[0].linked, in_article=False)
+    for element, in_article in reversed(elements):
+        _finish(element, in_article)
     return stack[0]
 
 
@@ -140,50 +153,46 @@ def _matched(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return score + 1, pairs
 
 
-def _described(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's label for matching, and whether it is sure ``furniture``, ``suspect`` or a ``header``."""
-    label, words, is_hidden = tag, [], False
+def name_words(text: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(text)]
+
+
+def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
+    """An element's label for matching, and its hint, which may also be that it surely is ``furniture``."""
+    label, names, is_hidden = tag, [], False
     if attributes:
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
         label = ".".join([tag, *_NAME_WORD.findall(names[0] if names else "")])
         # A class such as tag-cookies names the article's topic.
         names = [name for name in names if not name.startswith(("tag-", "category-", "has-", "with-", "no-"))]
-        words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
+        names = list(map(name_words, names))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if is_hidden or tag in _FURNITURE_TAGS:
         return label, "furniture"
-    if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
-        return label, "suspect"
-    is_header = (tag == "header" or "header" in words) and {"article", "entry", "post"}.isdisjoint(words)
-    return label, "header" if is_header else ""
-
-
-def _measure(node: Node) -> None:
-    for child in node.children:
-        _measure(child)
-        node.size += child.size
-        node.linked += child.linked
-
-
-def _prune(node: Node, page_size: int, in_article: bool) -> None:
-    """Drop furniture and empty blocks below ``node``, and let a block with one run of text hold it itself."""
-    in_article = in_article or node.tag in ("article", "main")
-    kept = [child for child in node.children if child.text or not _is_furniture(child, page_size, in_article)]
-    for child in kept:
-        if not child.text:
-            _prune(child, page_size, in_article)
-    node.children = [child for child in kept if child.size]
+    hints, words = set(map(_hint, names)), set().union(*names)
+    is_header = tag == "header" or "header" in words and tag not in _RUNNING_TEXT
+    if tag == "form" or is_header and not in_article and words.isdisjoint(["article", "entry", "post"]):
+        hints.add("suspect")
+    return label, next((hint for hint in ("remarks", "suspect", "doubtful") if hint in hints), "")
+
+
+def _hint(name: list[str]) -> str:
+    """What one name suggests. Its last telling word says what it names: 'user-comments', but 'related-work'."""
+    telling = [word for word in name if word not in _LAYOUT_WORDS]
+    if _FURNITURE_WORDS.isdisjoint(telling):
+        return ""
+    if telling[-1] in REMARK_WORDS:
+        return "remarks"
+    return "suspect" if telling[-1] in _PLAIN_WORDS or _FURNITURE_WORDS.issuperset(telling) else "doubtful"
+
+
+def _finish(node: Node, in_article: bool) -> None:
+    """Drop a node's furniture and empty blocks, measure it, and let it hold a single run of text itself."""
+    kept = node.children = [child for child in node.children if child.size and child.hint != "furniture"]
     node.size, node.linked = sum(child.size for child in kept), sum(child.linked for child in kept)
-    if len(node.children) == 1 and node.children[0].tag == "#text":
-        node.text = node.children.pop().text
-
-
-def _is_furniture(node: Node, page_size: int, in_article: bool) -> bool:
-    if node.hint == "suspect" or node.hint == "header" and not in_article:
-        # Some sites wrap their whole page in a form, or in an element named after the sidebar beside the article.
-        tags = {inner.tag for inner in node.walk()}
-        return not ("main" in tags or "h1" in tags and 2 * (node.size - node.linked) > page_size)
-    if node.tag in _BOXES and node.linked > 0.7 * node.size and node.size - node.linked < page_size / 2:
-        return node.hint == "furniture" or all(inner.tag != "h1" for inner in node.walk())
-    return node.hint == "furniture"
+    if len(kept) == 1 and kept[0].tag == "#text":
+        node.text = kept.pop().text
+    elif not in_article and not any(child.tag in _RUNNING_TEXT for child in kept):
+        for child in kept:
+            child.is_apart = child.hint == "doubtful" and child.tag != "section"

@@ -4,21 +4,30 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import count, takewhile
 
 import pyarrow as pa
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
-from goldpan.llm.kernels.dom import Node, align, parse
+from goldpan.llm.kernels.dom import REMARK_WORDS, Node, align, name_words, parse
 
-# A sample's tree has this many nodes, and this many children at each end of a node, so matching is linear in a page's
+# A sample's tree has this many nodes, levels, and children at each end of a node, so matching is linear in a page's
 # size. The sample's other texts are loose: a page's texts are paired with them by their path of labels and digest.
 SAMPLE_NODES = 1000
+SAMPLE_LEVELS = 100
 SAMPLE_CHILDREN = 12
 
 # Elements of running text, which copies of one article share without their being template.
 PROSE = frozenset("#text blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
+# Elements that name the part of an article after them, elements that hold others, and elements that say where it is.
+_LABELS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
+_BOXES = frozenset("center div dl ol section table ul".split())
+_DECLARED = ("article", "main")
+
+# Words by which a caption of a few words shows that its box is no part of the article.
+_CAPTION_WORDS = REMARK_WORDS | {"advertisement", "readers", "sponsored"}
+
 VOTES = pa.schema(
     [("host", pa.string()), ("layout", pa.int64()), ("node", pa.int32()), ("is_prose", pa.bool_())]
     + [(name, pa.int64()) for name in ("aligned", "same", "chosen", "witnesses")]
@@ -45,10 +54,12 @@ class Sampler:
         return pa.array([self._nodes(parse(page.as_py())) for page in pages], pa.string())
 
     def _nodes(self, root: Node) -> str:
-        queue = [(-1, root)]
-        for number, (_, node) in enumerate(queue):
+        queue, levels = [(-1, root)], {-1: 0}
+        for number, (parent, node) in enumerate(queue):
+            levels[number] = levels[parent] + 1
             ends = node.children[:SAMPLE_CHILDREN] + node.children[SAMPLE_CHILDREN:][-SAMPLE_CHILDREN:]
-            queue += [(number, child) for child in ends[: SAMPLE_NODES - len(queue)]]
+            if levels[number] < SAMPLE_LEVELS:
+                queue += [(number, child) for child in ends[: SAMPLE_NODES - len(queue)]]
         in_tree, loose = {node for _, node in queue}, defaultdict(set)
         for node, path in _text_paths(root).items():
             if node not in in_tree:
@@ -98,70 +109,144 @@ class Page:
                     if node.text in numbers:
                         self.loose[node] = numbers[node.text]
 
-    def weights(self, constant: Container[Node]) -> dict[Node, int]:
-        """The characters in and below each node that are neither constant nor in links."""
-        weights = {}
-        for node in reversed(list(self.root.walk())):
-            own = node.size - node.linked if node.text and node not in constant else 0
-            weights[node] = own + sum(map(weights.get, node.children))
-        return weights
 
-    def main_block(self, weights: dict[Node, int]) -> Node:
-        """The declared article, or else the smallest block with most of the weight or with the headline's text."""
+class Reading:
+    """A page's tree once its ``constant`` nodes are known, with the ``weights`` of the text that is left in each node.
+
+    Blocks that the markup suspects are taken out of the tree here, unless the article lies within them.
+    """
 
-        def headline(block: Node) -> int:
-            return sum(weights[node] for node in block.walk() if node.tag == "h1")
+    def __init__(self, page: Page, constant: set[Node]):
+        self.root, self._texts, self._constant = page.root, page.texts, constant
+        nodes = list(self.root.walk())
+        if suspects := {node for node in nodes if node.is_apart or node.hint in ("suspect", "remarks")}:
+            self._weigh(nodes, suspects)
+            suspects.difference_update(self._way_to_article(nodes, suspects))
+            for node in nodes:
+                node.children = [child for child in node.children if child not in suspects]
+            nodes = list(self.root.walk())
+        self._weigh(nodes, ())
+
+    def main_block(self) -> Node:
+        """The declared article, or else the smallest block with most of the weight or with the headline's text.
+
+        Of two equally heavy articles or headlined blocks, the first wins. Other such blocks are read together.
+        """
+        weights, headline = self.weights, self._headlines
 
         def best(blocks: list[Node], total: int, share: float) -> Node | None:
             large = [block for block in blocks if 4 * weights[block] >= total]
-            titled = [block for block in large if headline(block) and 4 * (weights[block] - headline(block)) >= total]
+            titled = [block for block in large if headline[block] and 4 * (weights[block] - headline[block]) >= total]
             heavy = [block for block in large if weights[block] >= share * total]
             return max(titled or heavy, key=weights.get, default=None)
 
         articles = [node for node in self.root.walk() if node.tag == "article"]
-        if block := next(filter(headline, articles), None) or best(articles, weights[self.root], 0.25):
+        if block := next(filter(headline.get, articles), None) or best(articles, weights[self.root], 0.25):
             return block
         block = next((node for node in self.root.walk() if node.tag == "main"), self.root)
-        while not _has_running_text(block, weights):
+        while weights[block] and not self._has_running_text(block):
             inner = best(block.children, weights[block], 0.6)
-            if inner is None or headline(block) and not headline(inner):
+            if inner is None or headline[block] and not headline[inner]:
                 break
             # Sections, or blocks of one class, are the parts of one text.
-            is_named = inner.tag == "section" or inner.label != inner.tag
-            if is_named and sum(other.label == inner.label and weights[other] > 0 for other in block.children) > 1:
+            kind = [part for part in block.children if part.label == inner.label != inner.tag or part.tag == "section"]
+            if inner in kind and sum(weights[part] > 0 for part in kind) > 1:
                 break
             block = inner
         return block
 
-    def content(self, block: Node, constant: Container[Node], weights: dict[Node, int]) -> str:
-        """A block's varying text, without the boxes beside its paragraphs that open with a constant caption."""
-        parts = block.children or [block]
-        if any(part.tag in ("p", "#text") and weights[part] for part in parts):
-            parts = [part for part in parts if next(node for node in part.walk() if node.text) not in constant]
-        leaves = (node for part in parts for node in part.walk() if node.text)
-        return " ".join(self.texts[node] for node in leaves if node not in constant)
+    def has_own_article(self) -> bool:
+        """Whether any text is left: in the declared articles if there are some, or else anywhere."""
+        articles = [node for node in self.root.walk() if node.tag == "article"]
+        return any(map(self.weights.get, articles or [self.root]))
+
+    def fixtures(self, block: Node) -> set[Node]:
+        """The boxes in a block that are furniture if other pages have them too: doubtful or of links, and not prose."""
+        has_prose = {}
+        for node in reversed(list(block.walk())):
+            has_prose[node] = node.tag in PROSE or any(map(has_prose.get, node.children))
+        return {node for node, prose in has_prose.items() if not prose and (node.hint or _is_link_box(node))} - {block}
+
+    def content(self, block: Node) -> str:
+        """A block's varying text, with those constant headings that stand between parts of it."""
+        left_out = {node for node in block.walk() if node.hint and _is_link_box(node)}
+        left_out.update(node for node in self._constant if node.children)
+        left_out.update(filter(self._has_furniture_caption, block.children))
+        if block.tag not in _DECLARED and (block is self.root or not self._has_running_text(block)):
+            # Such a block holds more than the article, which reaches only from the first to the last part of weight.
+            for parts in (block.children, reversed(block.children)):
+                left_out.update(takewhile(lambda part: not self.weights[part] and part.tag not in PROSE, parts))
+        texts, labels = [], []
+        for node in filter(self._texts.__contains__, block.walk(left_out - {block})):
+            if node not in self._constant:
+                texts += [*labels, self._texts[node]]
+            labels = [*labels, self._texts[node]] if texts and node in self._constant and node.tag in _LABELS else []
+        return " ".join(texts)
+
+    def _weigh(self, nodes: list[Node], closed: Container[Node]) -> None:
+        """Count the characters that are neither constant nor in links; ``closed`` nodes keep theirs to themselves."""
+        self.weights, self._headlines = weights, headlines = {}, {}
+        for node in reversed(nodes):
+            if node.text:
+                weights[node], headlines[node] = 0 if node in self._constant else node.size - node.linked, 0
+            else:
+                parts = [child for child in node.children if child not in closed]
+                weights[node], headlines[node] = sum(map(weights.get, parts)), sum(map(headlines.get, parts))
+            if node.tag == "h1":
+                headlines[node] = weights[node]
+
+    def _way_to_article(self, nodes: list[Node], suspects: set[Node]) -> Iterator[Node]:
+        """The block with the best claim to be the article, and all above it.
+
+        Some sites wrap their whole page in a form, or in an element named after the sidebar beside the article.
+        """
+        parents, hints, claims = {}, {self.root: frozenset()}, {}
+        for node in nodes:
+            for child in node.children:
+                parents[child], hints[child] = node, hints[node] | {child.hint} if child in suspects else hints[node]
+            weight, is_titled, is_declared = self.weights[node], self._headlines[node] > 0, node.tag in _DECLARED
+            is_sure = node.tag == "article" and is_titled or node.tag == "main" and bool(hints[node])
+            may_wrap = is_declared or node in suspects and (is_titled or node.is_apart or node.tag == "form")
+            outweighs = may_wrap and weight > self.weights[self.root] and (is_titled or "remarks" not in hints[node])
+            if weight and (is_sure or outweighs or node.tag == "article" and not hints[node]):
+                claims[node] = is_sure, is_declared, not hints[node], weight
+        node = max(claims, key=claims.get, default=None)
+        while node:
+            yield node
+            node = parents.get(node)
+
+    def _has_running_text(self, block: Node) -> bool:
+        """Whether paragraphs or the like lie directly in a block. Not cells: old pages are laid out in them."""
+        return any(self.weights[child] for child in block.children if child.tag in PROSE - {"td", "th"})
+
+    def _has_furniture_caption(self, box: Node) -> bool:
+        caption = next((node for node in box.walk() if node.text), None)
+        words = name_words(self._texts[caption]) if caption in self._constant else []
+        return len(words) <= 3 and not _CAPTION_WORDS.isdisjoint(words)
 
 
 def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each sample node, the pages of a batch that align with it, repeat its text, and have their article in it.
+    """For each sample node, the pages of a batch that align with it, repeat it, and have their article in it.
 
-    A page with under a tenth of its text different from the sample's is a copy, which says nothing of the template.
-    ``witnesses`` has one bit for each article among the pages that repeat the text, so that copies count once there.
-    A page aligns with a loose text if it has any text at the same path.
+    A page repeats a node if it has the same text there, or one of its ``fixtures``. One whose article equals the
+    sample's is a copy, which says nothing of the template. ``witnesses`` has one bit for each article among the pages
+    that repeat a node, or at the root among all, so that copies count once there. A page aligns with a loose text if
+    it has any text at the same path.
     """
     for batch, pages in _pages(batches):
         votes, places = defaultdict(lambda: [0, 0, 0, 0]), Counter()
         for host, layout, page in zip(batch["host"].to_pylist(), batch["layout"].to_pylist(), pages):
-            weights = page.weights(page.same.union(page.loose))
-            if page.partners and 10 * weights[page.root] > page.root.size - page.root.linked:
-                chosen = page.main_block(weights)
+            reading = Reading(page, page.same.union(page.loose))
+            if page.partners and reading.has_own_article():
+                chosen = reading.main_block()
+                repeated = page.same | reading.fixtures(chosen)
                 witness = 1 << int(_digest(" ".join(["", *(node.text for node in chosen.walk())])), 16) % 63
                 for node, number in page.partners.items():
                     tally = votes[host, layout, number, node.tag in PROSE]
                     tally[0] += 1
-                    tally[1] += node in page.same
+                    tally[1] += node in repeated
                     tally[2] += node is chosen
-                    tally[3] |= witness * (node in page.same)
+                    tally[3] |= witness * (node in repeated or node is page.root)
                 for number, tag in {number: node.tag for node, number in page.loose.items()}.items():
                     tally = votes[host, layout, number, tag in PROSE]
                     tally[1] += 1
@@ -181,10 +266,9 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, slot, page in zip(batch["template"], batch["slot"].to_pylist(), pages):
             template = set(numbers.as_py() or ())
             constant = {node for node, number in [*page.partners.items(), *page.loose.items()] if number in template}
-            weights = page.weights(constant)
-            slots = (node for node, number in page.partners.items() if number == slot and weights[node])
-            block = next(slots, None) or page.main_block(weights)
-            texts.append(page.content(block, constant, weights))
+            reading = Reading(page, constant)
+            slots = (node for node, number in page.partners.items() if number == slot and reading.weights.get(node))
+            texts.append(reading.content(next(slots, None) or reading.main_block()))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -195,9 +279,8 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch, (Page(html.as_py(), sample_of(tree.as_py()) if tree.is_valid else None) for html, tree in rows)
 
 
-def _has_running_text(block: Node, weights: dict[Node, int]) -> bool:
-    """Whether paragraphs or the like lie directly in a block. Cells do not count, as old pages are laid out in them."""
-    return any(weights[child] for child in block.children if child.tag in PROSE and child.tag not in ("td", "th"))
+def _is_link_box(node: Node) -> bool:
+    return node.tag in _BOXES and node.linked > 0.7 * node.size
 
 
 def _outline(root: Node) -> set[tuple[str, ...]]:
@@ -205,6 +288,7 @@ def _outline(root: Node) -> set[tuple[str, ...]]:
     paths, level = {()}, [((), root)]
     for _ in range(3):
         level = [((*path, child.label), child) for path, node in level for child in node.children]
+        level = [(path, node) for path, node in level if node.hint != "remarks"]
         paths.update(path for path, _ in level)
     return paths
 

@@ -30,13 +30,12 @@ NO_TERMS = "0" * 16
 class IMatch:
     """A lexicon and its random subsets. Terms are lower-cased runs of all but ASCII spaces and punctuation.
 
-    A text with fewer than ``min_terms`` terms of the lexicon is hashed with all its terms instead, so that short and
-    foreign texts do not all look alike.
+    Every text is also hashed over a secondary lexicon of all terms, so that short and foreign texts, which have none
+    in the band, do not all look alike.
     """
 
     lexicon: Lookup
     shares: tuple[float, ...] = SUBSET_SHARES
-    min_terms: int = 5
     seed: int = 42
 
     @classmethod
@@ -51,16 +50,17 @@ class IMatch:
     def fingerprint(self, docs: DataFrame, **sources: str) -> DataFrame:
         """Add the ``fingerprint`` of ``text``, or for each ``name=column`` that of the column.
 
-        A fingerprint is one hash of 16 hex digits per subset, joined by hyphens. Equal texts get equal ones, and all
-        texts without a term, null ones too, share one. Every row and column is kept, whether ids are null or repeat,
-        except that a new column replaces one of its name.
+        A fingerprint is one hash of 16 hex digits per subset and then the secondary one, joined by hyphens. Equal texts
+        get equal ones, and all texts without a term, null ones too, share one. Every row and column is kept, whether
+        ids are null or repeat, except that a new column replaces one of its name. A text of any length is hashed whole,
+        with some 20 bytes of memory for each of its bytes. An empty table gives no rows, and an empty lexicon.
 
         The lexicon is broadcast while it measures small. Beyond that it is joined, with the same result.
         """
         sources = sources or {"fingerprint": "text"}
         if self.lexicon.is_small:
             terms = self.lexicon.frame.select("term").toArrow()["term"].to_numpy()
-            settings = terms, self.min_terms, self.shares, self.seed
+            settings = terms, self.shares, self.seed
             sign = batch_function(docs.sparkSession, "string", Fingerprinter, *settings, brief=True)
             return docs.withColumns({name: sign(whole_text(column)) for name, column in sources.items()})
         spares = {name: spare_name("signed") for name in sources}
@@ -74,8 +74,7 @@ class IMatch:
         list_terms = batch_function(spark, "array<long>", TermLister)
         terms = docs.select(row_key(column).alias("key"), list_terms(whole_text(column)).alias("terms"))
         terms = terms.select("key", "key.doc_id", F.explode_outer("terms").alias("term"))
-        listed = F.collect_set(F.when(F.col("df").isNotNull(), F.col("term")))
-        kept = F.sort_array(F.when(F.size(listed) < self.min_terms, F.collect_set("term")).otherwise(listed))
+        kept = F.sort_array(F.collect_set(F.struct("term", F.col("df").isNotNull().alias("is_listed"))))
         lists = self.lexicon.attach_to(terms, "term", "left").groupBy("key").agg(kept.alias("terms"))
         sign = batch_function(spark, "string", Signer, self.shares, self.seed)
         return lists.select("key", sign("terms").alias("fingerprint"))

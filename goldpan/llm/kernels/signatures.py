@@ -39,38 +39,47 @@ class TermLister:
 
 
 class Signer:
-    """Hashes each sorted list of terms once per random subset of the lexicon. A subset with none of them gives 0."""
+    """Hashes a text's sorted terms once per random subset of the lexicon, and once more all together.
+
+    A subset with none of them gives 0.
+    """
 
     def __init__(self, shares: list[float], seed: int):
         self._salts = scramble(scramble(np.array([seed], np.uint64)) + np.arange(len(shares), dtype=np.uint64))
         self._limits = [np.uint64(min(int(share * 2**64), 2**64 - 1)) for share in shares]
 
     def __call__(self, lists: pa.Array) -> pa.Array:
-        terms, numbers = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-        return self.sign(terms, pc.list_parent_indices(lists).to_numpy(), numbers, len(lists))
-
-    def sign(self, terms: np.ndarray, owners: np.ndarray, numbers: np.ndarray, n_texts: int) -> pa.Array:
-        signatures = np.empty((n_texts, len(self._salts)), ">u8")
+        """From sorted lists of ``term, is_listed``."""
+        term, is_listed = (field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(lists).flatten())
+        terms, numbers = np.unique(term, return_inverse=True)
+        return self.sign(terms, pc.list_parent_indices(lists).to_numpy(), numbers, is_listed, len(lists))
+
+    def sign(
+        self, terms: np.ndarray, owners: np.ndarray, numbers: np.ndarray, is_listed: np.ndarray, n_texts: int
+    ) -> pa.Array:
+        signatures = np.empty((n_texts, len(self._salts) + 1), ">u8")
+        signatures[:, -1] = _digests(terms[numbers], owners, n_texts)
+        owners, numbers = owners[is_listed], numbers[is_listed]
         for subset, (salt, limit) in enumerate(zip(self._salts, self._limits)):
             chosen = np.flatnonzero((scramble(terms.view(np.uint64) ^ salt) <= limit)[numbers])
-            data = terms[numbers[chosen]].astype("<i8").tobytes()
-            ranges = pairwise((8 * _bounds(owners[chosen], n_texts)).tolist())
-            signatures[:, subset] = [xxh3_64_intdigest(data[start:end]) if start < end else 0 for start, end in ranges]
+            signatures[:, subset] = _digests(terms[numbers[chosen]], owners[chosen], n_texts)
         return pa.array([row.tobytes().hex("-", 8) for row in signatures], pa.string())
 
 
 class Fingerprinter:
-    """Signs each text's terms that are in the lexicon, or all its terms if fewer than ``min_terms`` are."""
+    """Signs texts, given the whole lexicon."""
 
-    def __init__(self, lexicon: np.ndarray, min_terms: int, shares: list[float], seed: int):
-        self._lexicon, self._min_terms, self._signer = pd.Index(lexicon), min_terms, Signer(shares, seed)
+    def __init__(self, lexicon: np.ndarray, shares: list[float], seed: int):
+        self._lexicon, self._signer = pd.Index(lexicon), Signer(shares, seed)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         terms, owners, numbers = distinct_terms(texts)
-        is_listed = (self._lexicon.get_indexer(terms) >= 0)[numbers]
-        has_few = np.bincount(owners[is_listed], minlength=len(texts)) < self._min_terms
-        kept = is_listed | has_few[owners]
-        return self._signer.sign(terms, owners[kept], numbers[kept], len(texts))
+        return self._signer.sign(terms, owners, numbers, (self._lexicon.get_indexer(terms) >= 0)[numbers], len(texts))
+
+
+def _digests(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> list[int]:
+    data, ranges = terms.astype("<i8").tobytes(), pairwise((8 * _bounds(owners, n_texts)).tolist())
+    return [xxh3_64_intdigest(data[start:end]) if start < end else 0 for start, end in ranges]
 
 
 def _bounds(owners: np.ndarray, n_texts: int) -> np.ndarray:

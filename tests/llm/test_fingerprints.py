@@ -1,12 +1,16 @@
 import math
 import random
+import re
+import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest, xxh64_intdigest
 
-from goldpan.llm.fingerprints import NO_TERMS, IMatch, likeness
+from goldpan.llm.fingerprints import NO_TERMS, SUBSET_SHARES, IMatch, likeness
 from goldpan.plans.limits import BROADCAST_BYTES, TASK_ROWS
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.support import HUGE_TEXT, ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows, settings, table
 
 
@@ -19,10 +23,38 @@ def rows():
 def test_only_the_set_of_terms_in_the_band_matters(spark):
     texts = ["red green the", "the Green, RED; red rare", "red blue the", "blue green the", "the solo", "the other"]
     docs = documents(spark, list(enumerate(texts)))
-    model = IMatch.fit(docs, (math.log(6 / 3), math.log(6 / 2)), min_terms=1)
+    model = IMatch.fit(docs, (math.log(6 / 3), math.log(6 / 2)))
     prints = [row.fingerprint for row in model.fingerprint(docs).orderBy("doc_id").collect()]
     assert model.lexicon.rows == 3
-    assert [prints.index(value) for value in prints] == [0, 0, 2, 3, 4, 5]
+    in_band = [value.rpartition("-")[0] for value in prints]
+    assert [in_band.index(value) for value in in_band] == [0, 0, 2, 3, 4, 4] and len(set(prints)) == 6
+
+
+def plain_fingerprints(texts):
+    def mixed(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def digest(terms):
+        signed = sorted(term - 2**64 * (term >= 2**63) for term in terms)
+        return xxh3_64_hexdigest(struct.pack(f"<{len(signed)}q", *signed)) if terms else NO_TERMS
+
+    words = [set(re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text or "")) for text in texts]
+    held = [{xxh64_intdigest("".join(map(str.lower, word)).encode()) for word in own} for own in words]
+    frequencies = Counter(term for own in held for term in own)
+    band = [term for term, df in frequencies.items() if 10 <= len(texts) / df <= 20_000]
+    salts = [mixed(mixed(42) + number) for number in range(len(SUBSET_SHARES))]
+    subsets = [{t for t in band if mixed(t ^ salt) <= share * 2**64} for salt, share in zip(salts, SUBSET_SHARES)]
+    return ["-".join(digest(own & subset) for subset in [*subsets, own]) for own in held]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0], ids=["broadcast", "joined"])
+def test_every_fingerprint_equals_that_of_a_plain_version(spark, rows, broadcast_bytes):
+    ids, texts = zip(*ODD_ROWS, *rows, (12, HUGE_TEXT))
+    docs = documents(spark, list(zip(ids, texts)))
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert_rows(IMatch.fit(docs).fingerprint(docs).drop("text"), zip(ids, plain_fingerprints(texts)))
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, rows):

@@ -3,13 +3,16 @@
 Lines end at a line feed and are compared, without the spaces, tabs and carriage returns around them, by 128-bit
 hashes. A run is a later copy if the same lines start at an earlier line of its document or anywhere in a document
 with a smaller id. It counts if it has ``min_chars`` characters, one for each line end included, so that short lines
-which recur by chance stay. A line of several words that occurs ``min_count`` times is boilerplate, and counts however
-short it is. The first occurrence of every line is always kept.
+which recur by chance stay. It also counts if it holds a line of ``Boilerplate``, in whatever script. Every deletion is
+read off the suffix array's intervals, and the first occurrence of every line is always kept.
 
 Null ids come first, and documents that share an id are ordered by a hash of their texts. Rows with the same id and
-text are one document and get the same result. Null and empty texts stay as they are, as does an empty table.
+text are one document and get the same result. Null and empty texts stay as they are, as does an empty table. A
+text of any length is split whole, and its lines are sorted as rows that can spill.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,21 @@ from goldpan.plans.ranking import number_rows
 _HASHES = ["low", "high"]
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 50, *, min_count: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class Boilerplate:
+    """A short line with ``min_bytes`` in UTF-8 that occurs ``min_count`` times and is ``min_share`` of all lines.
+
+    The share keeps a larger corpus from losing lines that are only common phrases.
+    """
+
+    min_bytes: int = 8
+    min_count: int = 10
+    min_share: float = 1e-5
+
+
+def repeated_runs(docs: DataFrame, min_chars: int = 50, *, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
     """``doc_id``, ``first_line`` (from 0) and ``n_lines`` of each longest stretch of lines in later copies."""
-    stretches = _stretches(docs, min_chars, min_count)
+    stretches = _stretches(docs, min_chars, boilerplate)
     return stretches.selectExpr("key.doc_id", "start AS first_line", "stop - start AS n_lines")
 
 
@@ -30,7 +45,7 @@ def remove_repeated_runs(
     docs: DataFrame,
     min_chars: int = 50,
     *,
-    min_count: int = 10,
+    boilerplate: Boilerplate = Boilerplate(),
     drop_emptied: bool = False,
     count_as: str | None = None,
 ) -> DataFrame:
@@ -42,7 +57,7 @@ def remove_repeated_runs(
     cuts = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts")
     n_lines = F.sum(F.col("stop") - F.col("start")).alias("n_lines")
     name, lines = spare_name("removed"), spare_name("lines")
-    docs = attach(docs, _stretches(docs, min_chars, min_count).groupBy("key").agg(cuts, n_lines), name)
+    docs = attach(docs, _stretches(docs, min_chars, boilerplate).groupBy("key").agg(cuts, n_lines), name)
     removed = F.col(name)
     docs = docs.withColumn(lines, F.when(removed.isNotNull(), F.split(whole_text(), "\n")))
     docs = with_text(docs, removed.isNotNull(), _without(F.col(lines), removed["cuts"]))
@@ -55,12 +70,12 @@ def remove_repeated_runs(
     return docs.drop(name, lines)
 
 
-def _stretches(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
+def _stretches(docs: DataFrame, min_chars: int, boilerplate: Boilerplate) -> DataFrame:
     """``key`` and the lines from ``start`` up to ``stop`` of later copies, merged where they overlap or touch."""
     if min_chars < 2:
         raise ValueError("min_chars must be at least 2")
     hashed = stored(_hashed_lines(docs), "lines")
-    lines = stored(_in_sequences(_repeated_lines(hashed), min_chars), "repeated-lines")
+    lines = stored(_in_sequences(_repeated_lines(hashed, min_chars, boilerplate), min_chars), "repeated-lines")
     starts = lines.where(F.col("shortest").isNotNull())
     entries = SuffixArray(lines).entries().join(starts.selectExpr("at AS first", "shortest", "longest"), "first")
     entries = stored(entries, "suffix-array")
@@ -70,7 +85,6 @@ def _stretches(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
     firsts = firsts.selectExpr("first AS at", "coalesce(shared, 0) AS shared")
     runs = starts.join(firsts, "at", "left")
     runs = runs.selectExpr("key", "line AS start", "line + coalesce(shared, length) AS stop")
-    runs = runs.unionByName(_boilerplate(hashed.where(F.col("chars") < min_chars), min_count))
 
     in_order = Window.partitionBy("key").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -80,30 +94,28 @@ def _stretches(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Each line's document, ``line`` number, ``chars`` and hashes, and whether it ``is_phrase`` of several words."""
+    """Each line's document, ``line`` number, ``chars``, ``bytes`` and hashes."""
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     content = F.btrim("content", F.lit(" \t\r"))
     hashes = {"low": F.xxhash64(content), "high": F.xxhash64(F.lit(1), content)}
-    is_phrase = content.contains(" ") | content.contains("\t")
-    lines = lines.withColumns({**hashes, "chars": F.length(content) + 1, "is_phrase": is_phrase})
-    return lines.select("key.*", "line", "chars", "is_phrase", *_HASHES)
-
+    lines = lines.withColumns({**hashes, "chars": F.length(content) + 1, "bytes": F.octet_length(content)})
+    return lines.select("key.*", "line", "chars", "bytes", *_HASHES)
 
-def _repeated_lines(lines: DataFrame) -> DataFrame:
-    """``key``, ``line`` number, ``chars`` and id (``symbol``) of each line that occurs again. No text is shuffled."""
-    repeated = lines.groupBy(*_HASHES).count().where("count > 1").withColumn("symbol", F.monotonically_increasing_id())
-    lines = corpus_lookup(repeated, matches="count").attach_to(lines, _HASHES)
-    return lines.select(F.struct("doc_id", "content").alias("key"), "line", "chars", "symbol")
 
+def _repeated_lines(lines: DataFrame, min_chars: int, boilerplate: Boilerplate) -> DataFrame:
+    """``key``, ``line`` number, ``chars`` and id (``symbol``) of each line that occurs again. No text is shuffled.
 
-def _boilerplate(lines: DataFrame, min_count: int) -> DataFrame:
-    """``key``, ``start`` and ``stop`` of each later copy of a line of several words that occurs ``min_count`` times."""
-    phrases, place = lines.where("is_phrase"), F.struct("doc_id", "content", "line")
-    counts = phrases.distinct().groupBy(*_HASHES).agg(F.count("*").alias("count"), F.min(place).alias("first"))
-    frequent = corpus_lookup(counts.where(F.col("count") >= min_count), matches="count")
-    later = frequent.attach_to(phrases, _HASHES).where(place > F.col("first"))
-    return later.selectExpr("struct(doc_id, content) AS key", "line AS start", "line + 1 AS stop")
+    A line of boilerplate weighs ``min_chars``, so that it makes a run by itself.
+    """
+    short = lines.where((F.col("chars") < min_chars) & (F.col("bytes") >= boilerplate.min_bytes)).distinct()
+    often = max(boilerplate.min_count, boilerplate.min_share * lines.count())
+    frequent = short.groupBy(*_HASHES).agg((F.count("*") >= often).alias("is_frequent")).where("is_frequent")
+    repeated = lines.groupBy(*_HASHES).count().where("count > 1").join(frequent, _HASHES, "left")
+    repeated = repeated.withColumn("symbol", F.monotonically_increasing_id())
+    lines = corpus_lookup(repeated, matches="count").attach_to(lines, _HASHES)
+    chars = F.when(F.col("is_frequent"), min_chars).otherwise(F.col("chars")).alias("chars")
+    return lines.select(F.struct("doc_id", "content").alias("key"), "line", chars, "symbol")
 
 
 def _in_sequences(lines: DataFrame, min_chars: int) -> DataFrame:

@@ -5,13 +5,13 @@ from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
-from goldpan.llm.line_dedup import remove_repeated_runs, repeated_runs
+from goldpan.llm.line_dedup import Boilerplate, remove_repeated_runs, repeated_runs
 from goldpan.llm.suffix_array import SuffixArray
 from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, plan_of, table
 
 
-def brute_force(rows, min_chars, min_count=10):
+def brute_force(rows, min_chars, min_count=10, min_bytes=8):
     """Compares every suffix with every earlier one."""
     earlier = defaultdict(list)
     counts = Counter(line.strip(" \t\r") for _, text in rows for line in text.split("\n"))
@@ -20,10 +20,9 @@ def brute_force(rows, min_chars, min_count=10):
         for start in range(len(lines)):
             suffix = [line.strip(" \t\r") for line in lines[start:]]
             run = max((commonprefix([suffix, other]) for other in earlier[suffix[0]]), key=len, default=[])
-            if sum(len(line) + 1 for line in run) >= min_chars:
+            has_boilerplate = any(counts[line] >= min_count and len(line.encode()) >= min_bytes for line in run)
+            if has_boilerplate or sum(len(line) + 1 for line in run) >= min_chars:
                 deleted.update(range(start, start + len(run)))
-            if run and counts[suffix[0]] >= min_count and re.search("[ \t]", suffix[0]):
-                deleted.add(start)
             earlier[suffix[0]].append(suffix)
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)
 
@@ -69,7 +68,18 @@ def test_frequent_phrases_merge_with_the_runs_around_them(spark):
     rng = random.Random(8)
     lines = ["", "a b", "c\td", "word", "a longer line"]
     rows = [(i, "\n".join(rng.choice([*lines, f"u {rng.randrange(60)}"]) for _ in range(8))) for i in range(60)]
-    assert_rows(remove_repeated_runs(documents(spark, rows), 20, count_as="n"), brute_force(rows, 20))
+    cleaned = remove_repeated_runs(documents(spark, rows), 20, boilerplate=Boilerplate(min_bytes=3), count_as="n")
+    assert_rows(cleaned, brute_force(rows, 20, min_bytes=3))
+
+
+def test_boilerplate_is_judged_by_its_share_of_the_lines_in_any_script(spark):
+    def text(number, *notices):
+        return "\n".join([f"own {number}", *notices[:1], f"more {number}", *notices[1:], f"end {number}"])
+
+    phrase = {number: "\nreturn None" * (number % 10 == 0) for number in range(200)}
+    rows = [(number, text(number, "Advertisement", "版权所有") + ending) for number, ending in phrase.items()]
+    cleaned = remove_repeated_runs(documents(spark, rows), boilerplate=Boilerplate(min_share=0.05))
+    assert_rows(cleaned, [rows[0], *((number, text(number) + phrase[number]) for number in range(1, 200))])
 
 
 def test_runs_are_reported_whole(spark):

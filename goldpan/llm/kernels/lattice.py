@@ -13,9 +13,6 @@ from goldpan.llm.kernels.words import Words, offsets_of, slices, to_bytes
 # The words of one lattice. It is kept small so that its arrays stay in the processor's cache.
 LATTICE_BYTES = 1 << 17
 
-# A stretch without any cut, such as one letter a million times, is cut this often, which bounds the number of steps.
-LONGEST_STRETCH = 4096
-
 _CODE_POINTS = 0x110000
 
 
@@ -66,9 +63,6 @@ class Lattice:
         cuts = np.flatnonzero(np.maximum.accumulate(reach) == positions) + 1
         sizes = np.diff(cuts, prepend=0)
         depths = positions - np.repeat(cuts - sizes, sizes)
-        if sizes.max() > LONGEST_STRETCH:
-            depths %= LONGEST_STRETCH
-            firsts, lasts, pieces = (part[depths[lasts] >= lasts - firsts] for part in (firsts, lasts, pieces))
         self._finals = np.flatnonzero(np.append(depths[1:], 0) == 0)
         word_starts = offsets_of(pc.utf8_length(spaced).to_numpy())
         self._word_bounds = np.searchsorted(self._finals, word_starts)

@@ -38,6 +38,7 @@ class LanguageIdentifier:
         Expectation-maximization starts from equal probabilities and runs on each language's distinct words. A
         language with more than ``sample_size`` rows contributes about that many, drawn by a hash of id and text.
         Rows with a null language or no letter teach nothing; without any others, the model knows no language.
+        More than ``MOST_LANGUAGES`` labels are refused.
         """
         spark = labeled.sparkSession
         pieces = list(read_vocabulary(model_path).ids)
@@ -66,13 +67,17 @@ class LanguageIdentifier:
         """``doc_id``, ``lang_pred`` and its probability ``score`` for every row, from the whole text alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Ties go to the language that sorts first. Ids may be null or repeat, and other columns are ignored.
+        Ties go to the language that sorts first. Ids may be null or repeat, and other columns are ignored. An
+        empty table gives no rows. A text of any length is scored exactly, in time and memory that follow its length.
         """
         return docs.select("doc_id", self._prediction(docs).alias("prediction")).select("doc_id", "prediction.*")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, only: Sequence[str] | None = None) -> DataFrame:
-        """The rows, unchanged, that are in a learned language (or one of ``only``) with at least ``min_score``.
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.5, only: Sequence[str] | None = None, fill_in: str | None = None
+    ) -> DataFrame:
+        """The rows that are in a learned language (or one of ``only``) with at least ``min_score``.
 
+        They are unchanged, except that nulls in the column ``fill_in`` become the predicted language.
         A model that knows no language rejects only the texts without a letter.
         """
         if not self.languages:
@@ -81,6 +86,8 @@ class LanguageIdentifier:
         wanted = set(self.languages if only is None else only) - {UNDETERMINED}
         is_wanted = F.col(name)["lang_pred"].isin(sorted(wanted))
         predicted = docs.withColumn(name, self._prediction(docs))
+        if fill_in:
+            predicted = predicted.withColumn(fill_in, F.coalesce(fill_in, F.col(name)["lang_pred"]))
         return predicted.where(is_wanted & (F.col(name)["score"] >= min_score)).drop(name)
 
     def _prediction(self, docs: DataFrame) -> Column:

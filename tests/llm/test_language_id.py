@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from goldpan.llm.kernels.lattice import LONGEST_STRETCH, Lattice, PieceTrie
-from goldpan.llm.language_id import LanguageIdentifier
+from goldpan.llm.kernels.lattice import Lattice, PieceTrie
+from goldpan.llm.language_id import MOST_LANGUAGES, LanguageIdentifier
 from goldpan.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, table
@@ -61,10 +61,19 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.log([1, 0.01, 0.0001, 1]))[0] == pytest.approx(expected)
 
 
-def test_an_endless_stretch_is_scored_whole_in_bounded_parts():
-    words = ["a" * (3 * LONGEST_STRETCH + 5), "a" * LONGEST_STRETCH, "a" * 5]
-    whole, part, rest = Lattice(PieceTrie([" ", "a", "aa"]), pa.array(words)).log_likelihoods(np.log([1, 0.1, 0.2, 1]))
-    assert whole == pytest.approx(3 * part + rest)
+def test_a_stretch_of_ten_thousand_characters_has_the_sum_over_all_its_segmentations():
+    expected, ratio = 0.0, math.inf
+    for _ in range(10_000):
+        ratio = 0.1 + 0.2 / ratio
+        expected += math.log(ratio)
+    lattice = Lattice(PieceTrie([" ", "a", "aa"]), pa.array(["a" * 10_000]))
+    assert lattice.log_likelihoods(np.log([1, 0.1, 0.2, 1]))[0] == pytest.approx(expected, rel=1e-10)
+
+
+def test_too_many_labels_are_refused(spark):
+    labeled = table(spark, [(n, "text", f"l{n}") for n in range(MOST_LANGUAGES + 1)], LABELED)
+    with pytest.raises(ValueError, match="more than"):
+        LanguageIdentifier.fit(labeled, tokenizer_file(PIECE_MODEL))
 
 
 def test_unseen_texts_get_their_language(spark, model):

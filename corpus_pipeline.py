@@ -1,4 +1,7 @@
-"""From raw documents to token ids for training. Each stage is written as Parquet and read back by the next."""
+"""From raw documents to token ids for training. Each stage is written as Parquet and read back by the next.
+
+Every stage takes texts of any length whole, gives no rows for an empty table, and tolerates extra columns of any name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +18,44 @@ from goldpan.sources.tables import save_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those for which no learned language is more likely than not."""
-    return LanguageIdentifier.fit(docs, tokenizer_file(PIECE_MODEL)).keep_identified(docs)
+    """Drop the documents without letters, and those for which no learned language is more likely than not.
+
+    So null and empty texts go, and repeated rows share their fate. A null ``lang`` becomes the predicted language, the
+    first by name in a tie.
+    """
+    return LanguageIdentifier.fit(docs, tokenizer_file(PIECE_MODEL)).keep_identified(docs, fill_in="lang")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that held nothing else."""
+    """Delete later copies of runs of lines, and the documents that held nothing else.
+
+    Null ids come first, and equal ids go by a hash of the text. Repeated rows are one document here, and null and
+    empty texts stay as they are.
+    """
     return remove_repeated_runs(docs, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close SimHash fingerprints."""
+    """Keep the first document of each group of close SimHash fingerprints.
+
+    Repeated rows are one group, and so are all null and empty texts.
+    """
     return SimHash(shingle_words=3, max_distance=2).deduplicate(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of benchmark items out, and drop the documents that consist mostly of them."""
+    """Cut passages of benchmark items out, and drop the documents that consist mostly of them.
+
+    Null and empty texts and items match nothing, and repeated rows are each treated alike.
+    """
     return Decontaminator(load_table(spark, sf_dir, "benchmark")).remove(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to exactly its text."""
+    """Each document's SentencePiece ids, and whether they decode to exactly its text.
+
+    A null or empty text has only the begin and end ids. Every row is encoded, repeated or not.
+    """
     encoded = PieceCodec.load(tokenizer_file(PIECE_MODEL)).round_trip(docs)
     return encoded.select(
         "doc_id",
@@ -59,8 +79,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, keeping each stage's table in the cluster's shared folder.
 
-    Null and empty texts go in the first stage and repeated rows in the third. Null ids, languages and sources are
-    carried along, as are extra columns up to the last stage. An empty table gives an empty result.
+    Null and empty texts go in the first stage and repeated rows in the third. Null ids and sources are carried
+    along, as are extra columns up to the last stage. An empty table gives an empty result.
     """
     docs = load_table(spark, sf_dir, "documents")
     folder = new_folder(spark, "corpus-pipeline")

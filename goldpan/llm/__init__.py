@@ -2,7 +2,8 @@
 
 Unless it says otherwise, an operator takes a DataFrame with ``doc_id`` and ``text`` and holds to these rules:
 
-- A null text is an empty one. Texts are processed whole, however long they are.
+- A null text is an empty one. Texts are processed whole, however long they are: a task works on about 4 MB of text at
+  a time, or on one longer text alone, and needs some tens of bytes of memory for each byte of that.
 - Ids may be null or repeat. Every input row gets its own output row, and equal rows get equal results.
 - An empty table gives an empty result with the usual columns.
 - Other columns, whatever their names, are ignored by operators that report and kept by those that filter or rewrite.

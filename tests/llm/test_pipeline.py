@@ -46,7 +46,7 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
     for (name, stage), (gone, new) in zip(corpus_pipeline.STAGES, changes):
         docs = save_table(stage(spark, docs, folder), f"{folder}/{name}")
         expected = [row for row in expected if row not in gone] + new
-        assert docs.dtypes == columns
+        assert docs.dtypes == columns and docs.where("NOT lang <=> 'en'").isEmpty()
         assert_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in expected])
 
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL), add_bos=True, add_eos=True)

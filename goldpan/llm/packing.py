@@ -76,7 +76,8 @@ class SequencePacker:
         packer = per_worker(spark, GroupPacker, tokenizer, self.length, self.end_id, self.max_padding)
         drawn, total_bytes = self._drawn(docs)
         groups = max(1, math.ceil(total_bytes / self.group_bytes))
-        grouped = drawn.select(F.pmod("draw", F.lit(groups)).cast("int").alias("group"), "doc_id", "text")
+        group = F.pmod("draw", F.lit(groups)).cast("int").alias("group")
+        grouped = drawn.select(group, "doc_id", whole_text().alias("text"))
         grouped = grouped.repartitionById(within_cluster(spark, groups), "group").groupBy("group")
         return grouped.applyInArrow(lambda rows: pack(packer.value, rows), schema)
 
@@ -85,7 +86,7 @@ class SequencePacker:
 
         Equal rows would draw alike and could swamp a group. Where they are many, they are counted and dealt out anew.
         """
-        docs = docs.select("doc_id", whole_text().alias("text"))
+        docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         drawn = docs.withColumn("draw", F.xxhash64(F.lit(self.seed), "doc_id", "text"))
         weight = F.sum(F.octet_length("text").cast("long") + ROW_BYTES).alias("bytes")
         swamps = (F.col("copies") > 1) & (F.col("bytes") > self.group_bytes // 4)

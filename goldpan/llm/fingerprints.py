@@ -74,7 +74,7 @@ class IMatch:
         list_terms = batch_function(spark, "array<long>", TermLister)
         terms = docs.select(row_key(column).alias("key"), list_terms(whole_text(column)).alias("terms"))
         terms = terms.select("key", "key.doc_id", F.explode_outer("terms").alias("term"))
-        kept = F.sort_array(F.collect_set(F.struct("term", F.col("df").isNotNull().alias("is_listed"))))
+        kept = F.expr("sort_array(collect_set(if(term IS NULL, NULL, struct(term, df IS NOT NULL AS is_listed))))")
         lists = self.lexicon.attach_to(terms, "term", "left").groupBy("key").agg(kept.alias("terms"))
         sign = batch_function(spark, "string", Signer, self.shares, self.seed)
         return lists.select("key", sign("terms").alias("fingerprint"))

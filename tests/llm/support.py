@@ -34,8 +34,8 @@ ODD_ROWS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "key line content count size length at rank words terms digest host fingerprint spans ids decoded found miss score "
-    "lang_pred language prediction held_out trains n_tokens rows row leader samples pages _salt group draw copies bytes start "
-    "offset weight weighed n_words n_features query term n"
+    "lang_pred language prediction held_out trains n_tokens rows row leader samples pages _salt group draw copies "
+    "bytes start offset weight weighed n_words n_features query term n"
 ).split()
 
 

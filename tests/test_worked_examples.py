@@ -9,6 +9,7 @@ from math import log
 import pytest
 
 from goldpan.queries.catalog import ANALYSES
+from goldpan.sources.schemas import SURVEY_FIELDS
 from tests.brute_force import bag
 from tests.support import assert_rows, connect, write_folder
 
@@ -22,7 +23,30 @@ TRAIN = [("u", "p", "5"), ("v", "p", "1"), ("w", "p", "2"), ("w", "p", "4"), ("u
 TRAIN += [("u", "r", "3"), ("x", "r", "5"), HEADER, (None, "p", "3"), ("u", "s", "6")]
 TEST = [("u", "p", "4"), ("u", "p", "4.0"), ("w", "q", "5"), ("new", "r", "1"), ("x", "new", "2"), ("x", "q", None)]
 
+# Ten responses are from Chile and two from nowhere. Responses 1 to 3 rank the job aspects, and 3 is the first seed.
+RESPONSES = [{"respondent": n, "country": "Chile", "language_worked_with": "Go; C;;Go"} for n in range(10)]
+RESPONSES += [{"respondent": 10, "language_worked_with": "Go"}, {"respondent": 11, "hobby": "NA"}]
+RESPONSES[0] |= {"language_worked_with": "C;Go;Rust", "assess_job1": "1", "hobby": "Yes"}
+RESPONSES[4] |= {"hobby": "No"}
+RANKS = {1: "2", 2: "2", 3: "10"}
+
 WORKED = {
+    "survey_language_itemsets": [("Chile", itemset, len(itemset), 10, 10) for itemset in (["C"], ["Go"], ["C", "Go"])],
+    "survey_priority_clusters": [(1, 2, 0.0), (2, 2, 0.0), (3, 1, 0.0)],
+    "key_skew_profile": [
+        ("country", 2, 10, 1, "Chile", 10, 10, 45),
+        ("user_id", 1, 10, 5, "u", 4, 2, 6 + 1 + 1),
+        ("item_id", 0, 11, 5, "p", 5, 2, 10 + 1 + 1),
+        ("basket_id", 0, 187, 91, "0", 4, 2, 6 + 19 * 3 + 55),
+        ("item", 1, 186, 4, "a", 71, 45, 2485 + 1225 + 990 + 190),
+    ],
+    # Predicted from neighbours: 4.5 for 4 twice, and 3 for 5. From the means: 3.625 for 1, and 4.125 for 2.
+    "cf_error_histogram": [
+        *((True, band, n) for band, n in enumerate([2, 0, 1, 0, 0])),
+        *((False, band, n) for band, n in enumerate([0, 0, 2, 0, 0])),
+    ],
+    "cluster_count_sweep": [(k, 2, 1, 2, 0.0) for k in (2, 5, 8, 12)],
+    "cluster_feature_agreement": [(1, 1, 1), (2, 2, 2)],
     "association_rules": [
         (["a"], "b", 50, 5 / 7, 9 / 7),
         (["a"], "c", 40, 4 / 7, 8 / 7),
@@ -85,6 +109,10 @@ def folder(spark, tmp_path_factory):
     pairs = [(str(n), item) for n, items in enumerate(BASKETS) for item in items] + [("0", "a"), ("x", None)]
     texts = [(1, "the tea tea"), (2, "tea the tea"), (3, "the fish rice")]
     tables = {"basket_pairs": pairs, "ratings_train": TRAIN, "ratings_test": TEST, "review_texts": texts}
+    aspects = [f"assess_job{aspect}" for aspect in range(1, 11)]
+    answers = [dict.fromkeys(aspects, RANKS.get(given["respondent"])) | given for given in RESPONSES]
+    tables["survey_responses"] = [tuple(map(given.get, SURVEY_FIELDS)) for given in answers]
+    tables["survey_questions"] = [("country", 3, "Where?")]
     return write_folder(tmp_path_factory.mktemp("worked"), documents=texts, **tables)
 
 
@@ -93,6 +121,12 @@ def test_worked_example(spark, folder, name):
     assert_rows(ANALYSES[name](spark, folder), WORKED[name])
 
 
+def test_questions_with_a_common_answer_with_tied_ones_and_with_none(spark, folder):
+    profile = ANALYSES["survey_question_profile"](spark, folder).where("column_name IN ('country', 'hobby', 'age')")
+    expected = [("country", "Where?", 2, 10, 1, "Chile", 10), ("hobby", None, 10, 2, 2, "No", 1)]
+    assert_rows(profile, [*expected, ("age", None, 12, 0, 0, None, 0)])
+
+
 def test_the_two_equal_texts_form_one_cluster_and_the_third_another(spark, folder):
     ranks = [(kind, rank, doc_id, 0.0) for kind in ("nearest", "farthest") for rank, doc_id in [(1, 1), (2, 2), (1, 3)]]
     assert_rows(ANALYSES["cluster_exemplars"](spark, folder).drop("cluster_id"), ranks)

@@ -10,15 +10,15 @@ from goldpan.kernels.arrays import flatten, spans
 PRODUCTS_AT_ONCE = 1 << 18
 
 
-def rank_segments(asks: pa.Table, members: pa.Table, above: float) -> pa.Table:
-    """The segments into which each ask cuts its ranges of ranks, among the members more similar than ``above``.
+def rank_segments(asks: pa.Table, members: pa.Table) -> pa.Table:
+    """The segments into which each ask cuts its ranges of ranks, among members more similar than its ``above``.
 
     Both tables have sparse vectors as ``crowds`` and ``values``. An ask leaves out the members whose ``place`` is in
     its ``near`` list. Its ranges go from ``starts`` to ``stops``, counted from 0, and are cut every ``steps``.
     """
     leaf, at_once = _Leaf(members), max(1, PRODUCTS_AT_ONCE // len(members))
     asks = asks.combine_chunks()
-    return pa.concat_tables([leaf.segments(asks.slice(at, at_once), above) for at in range(0, len(asks) or 1, at_once)])
+    return pa.concat_tables([leaf.segments(asks.slice(at, at_once)) for at in range(0, len(asks) or 1, at_once)])
 
 
 class _Leaf:
@@ -33,9 +33,9 @@ class _Leaf:
         self._crowds, self._bounds = crowds.dictionary, np.append(0, np.bincount(crowds.indices.to_numpy()).cumsum())
         self._holder, self._value = (column[order] for column in flatten(members["values"]))
 
-    def segments(self, asks: pa.Table, above: float) -> pa.Table:
+    def segments(self, asks: pa.Table) -> pa.Table:
         sims, size = self._similarities(asks), len(self._members)
-        sims[sims <= above] = 0
+        sims[sims <= asks["above"].to_numpy()[:, None]] = 0
         (ask, start), (_, stop), (_, step) = (flatten(asks[name]) for name in ("starts", "stops", "steps"))
         stop = np.minimum(stop, np.count_nonzero(sims, axis=1)[ask])
         ranged, number = spans(np.zeros_like(start), np.maximum(0, -((start - stop) // step)))

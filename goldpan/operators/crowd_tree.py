@@ -12,12 +12,10 @@ similar members, none comes before ``first_member`` at ``high``, or after ``last
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldpan.functions.numeric import EPSILON
 from goldpan.kernels.leaves import rank_segments
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS
@@ -76,14 +74,18 @@ class CrowdTree:
         Near members have their ``place``, ``deviation`` and the crowds' ``share`` of their similarity. Sums are null
         where a crowd that is no axis could add to them.
         """
+        near = near.withColumn("cell", F.expr(f"place div {self._leaf_size * FAN_OUT**level}"))
+        terms = {"near_n": "1", "near_weight": "share", "near_moment": "share * deviation"}
+        by_child = [
+            F.array(*(F.expr(f"sum(if(cell % {FAN_OUT} = {n}, {term}, 0))") for n in range(FAN_OUT))).alias(name)
+            for name, term in terms.items()
+        ]
+        taken = near.groupBy(*REQUEST, F.expr(f"cell div {FAN_OUT} AS parent")).agg(*by_child)
         opened = opened.selectExpr(*REQUEST, f"{level} AS level", "cell AS parent", "point", "rest")
+        # Requests are brought together before they fan out, so that their children can be compared where they arise.
+        opened = opened.join(taken, [*REQUEST, "parent"], "left").repartition(*REQUEST)
         cells = self._cells.attach_to(opened, ["group", "level", "parent"])
-        taken = near.groupBy(*REQUEST, F.expr(f"place div {self._leaf_size * FAN_OUT**level} AS cell")).agg(
-            F.count("*").alias("near_n"),
-            F.sum("share").alias("near_weight"),
-            F.expr("sum(share * deviation) AS near_moment"),
-        )
-        cells = cells.join(taken, [*REQUEST, "cell"], "left").fillna(0, ["near_n", "near_weight", "near_moment"])
+        cells = cells.withColumns({name: F.expr(f"coalesce({name}[cell % {FAN_OUT}], 0)") for name in terms})
 
         def over_axes(term: str) -> str:
             return " + ".join(term.format(dim) for dim in self._dims)
@@ -102,7 +104,8 @@ class CrowdTree:
     def segments(self, ranges: DataFrame, near: DataFrame) -> DataFrame:
         """Cut ranges of a request's ranks in a leaf, from ``start`` to ``stop``, into segments of ``step`` members.
 
-        Requests go to their leaf in bounded shards, and a leaf that many of them want is copied for each shard.
+        Only members whose similarity is ``above`` the range's bound count. Requests go to their leaf in bounded shards,
+        and a leaf that many of them want is copied for each shard.
         """
         spark, ask = ranges.sparkSession, [*REQUEST, "cell"]
         loads = Lookup.of(count_by_key(ranges, *_CELL), matches="n", ranges=F.sum("n"))
@@ -111,7 +114,8 @@ class CrowdTree:
         shards, tiles = f"ceil(n / {per_shard})", loads.rows + math.ceil(loads.totals["ranges"] / per_shard)
 
         listed = F.collect_list(F.struct("start", "stop", "step"))
-        asks = ranges.groupBy(*ask).agg(*(listed[name].alias(f"{name}s") for name in ("start", "stop", "step")))
+        listed = [listed[name].alias(f"{name}s") for name in ("start", "stop", "step")]
+        asks = ranges.groupBy(*ask).agg(F.max("above").alias("above"), *listed)
         left_out = self._in_leaves(near).groupBy(*ask).agg(F.collect_list("place").alias("near"))
         asks = asks.join(left_out, ask, "left").withColumn("near", F.coalesce("near", F.array()))
         asks = loads.attach_to(asks.join(self._targets.drop("size"), REQUEST), _CELL)
@@ -124,8 +128,7 @@ class CrowdTree:
             f"group {group}, target {member}, cell bigint, start bigint, n bigint, high double, low double, "
             f"first_member {member}, last_member {member}, weight double, moment double"
         )
-        scan = partial(rank_segments, above=EPSILON)
-        return in_tiles(asks, members.drop("n"), [*_CELL, "shard"], tiles, scan, schema)
+        return in_tiles(asks, members.drop("n"), [*_CELL, "shard"], tiles, rank_segments, schema)
 
     def _in_leaves(self, placed: DataFrame) -> DataFrame:
         return placed.withColumn("cell", F.expr(f"place div {self._leaf_size}"))

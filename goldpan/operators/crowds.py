@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON, nine_places
@@ -99,22 +99,21 @@ def with_crowd_shares(overlaps: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _sifted(settled: DataFrame, fresh: DataFrame, sizes: Sequence[int], singly: bool) -> DataFrame:
-    """The parts that may hold a wanted neighbour. Those ``fresh`` ones that must be opened get a segment ``step``.
+    """The parts that may hold a wanted neighbour, which lies ``above`` a bound. ``fresh`` ones to open get a ``step``.
 
     Counting the parts by their worst rank gives a floor for the end of each neighbourhood, and counting them by their
-    best a ceiling. Only a part that overlaps the span between the two can straddle that end.
+    best a ceiling. Only a part that overlaps the span between the two can straddle that end. A large part can raise the
+    floor by itself: its ``k``th best is no lower than the mean that is left once ``k - 1`` have had the highest value.
     """
     fresh = fresh.where(F.col("high") > EPSILON).withColumn("is_fresh", F.lit(True))
     parts = settled.unionByName(fresh, allowMissingColumns=True)
-    columns, request = parts.drop("is_fresh").columns, Window.partitionBy(*REQUEST)
-    best, worst = (
-        F.struct(F.expr(f"-CAST(rint({sim} * 1e9) AS bigint)").alias("sim"), F.col(member).alias("member"))
-        for sim, member in (("high", "first_member"), ("low", "last_member"))
-    )
+    columns, request = parts.drop("is_fresh", "above").columns, Window.partitionBy(*REQUEST)
+    best, worst = _rank("high", "first_member"), _rank("low", "last_member")
     by_best, by_worst = (request.orderBy(key["sim"], key["member"]) for key in (best, worst))
     is_positive = F.col("low") > EPSILON
     counts = {"at_most": F.sum("n").over(by_best), "at_least": F.sum(F.when(is_positive, F.col("n"))).over(by_worst)}
-    floors = {f"floor_{k}": F.min(F.when(F.col("at_least") >= k, worst)).over(request) for k in sizes}
+    floors = {k: F.least(F.when(F.col("at_least") >= k, worst), _surely_reached(k)) for k in sizes}
+    floors = {f"floor_{k}": F.min(floor).over(request) for k, floor in floors.items()}
     ceilings = {f"ceiling_{k}": F.min(F.when(F.col("at_most") > k, best)).over(request) for k in sizes}
     may_reach = {k: F.coalesce(best <= F.col(f"floor_{k}"), F.lit(True)) for k in sizes}
     may_miss = {k: F.coalesce(worst >= F.col(f"ceiling_{k}"), F.lit(False)) for k in sizes}
@@ -124,7 +123,19 @@ def _sifted(settled: DataFrame, fresh: DataFrame, sizes: Sequence[int], singly:
     step = F.when(is_cut & F.expr("start IS NULL OR n > 1"), length)
     step = F.when(F.col("is_fresh"), step.when(~is_positive | F.col("weight").isNull(), F.col("n")))
     judged = parts.withColumns(counts).withColumns(floors | ceilings).where(may_reach[max(sizes)])
-    return judged.withColumn("step", step).select(columns)
+    above = F.greatest(F.lit(EPSILON), -F.col(f"floor_{max(sizes)}.sim") / 1e9 - EPSILON).alias("above")
+    return judged.withColumn("step", step).select(*columns, above)
+
+
+def _rank(sim: str, member: str) -> Column:
+    """A key that ascends with the rank of a member that has this similarity."""
+    return F.expr(f"struct(-CAST(rint(({sim}) * 1e9) AS bigint) AS sim, {member} AS member)")
+
+
+def _surely_reached(k: int) -> Column:
+    """A rank that ``k`` positive members of a part reach, if its sums prove one."""
+    sim = f"try_divide(weight - {k - 1} * high, greatest(0, n - {k - 1})) - {2 * EPSILON}"
+    return F.when(F.expr(sim) > EPSILON, _rank(sim, "last_member"))
 
 
 def _as_neighbors(parts: DataFrame) -> DataFrame:

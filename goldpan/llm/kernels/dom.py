@@ -195,4 +195,4 @@ def _finish(node: Node, in_article: bool) -> None:
         node.text = kept.pop().text
     elif not in_article and not any(child.tag in _RUNNING_TEXT for child in kept):
         for child in kept:
-            child.is_apart = child.hint == "doubtful" and child.tag != "section"
+            child.is_apart = child.hint == "doubtful" and child.tag not in ("article", "main", "section")

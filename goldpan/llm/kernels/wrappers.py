@@ -167,10 +167,10 @@ class Reading:
             has_prose[node] = node.tag in PROSE or any(map(has_prose.get, node.children))
         return {node for node, prose in has_prose.items() if not prose and (node.hint or _is_link_box(node))} - {block}
 
-    def content(self, block: Node) -> str:
-        """A block's varying text, with those constant headings that stand between parts of it."""
+    def content(self, block: Node, recurring: set[Node]) -> str:
+        """A block's varying text and the constant headings within it, without fixtures that are ``recurring``."""
         left_out = {node for node in block.walk() if node.hint and _is_link_box(node)}
-        left_out.update(node for node in self._constant if node.children)
+        left_out.update(recurring and recurring & self.fixtures(block))
         left_out.update(filter(self._has_furniture_caption, block.children))
         if block.tag not in _DECLARED and (block is self.root or not self._has_running_text(block)):
             # Such a block holds more than the article, which reaches only from the first to the last part of weight.
@@ -265,10 +265,11 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for numbers, slot, page in zip(batch["template"], batch["slot"].to_pylist(), pages):
             template = set(numbers.as_py() or ())
-            constant = {node for node, number in [*page.partners.items(), *page.loose.items()] if number in template}
-            reading = Reading(page, constant)
+            recurring = {node for node, number in page.partners.items() if number in template}
+            loose = {node for node, number in page.loose.items() if number in template}
+            reading = Reading(page, recurring & page.same | loose)
             slots = (node for node, number in page.partners.items() if number == slot and reading.weights.get(node))
-            texts.append(reading.content(next(slots, None) or reading.main_block()))
+            texts.append(reading.content(next(slots, None) or reading.main_block(), recurring))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

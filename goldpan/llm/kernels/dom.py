@@ -1,8 +1,9 @@
 """A forgiving HTML parser that keeps only the tree of blocks, and simple tree matching (Yang, 1991) over such trees."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterator
+from functools import lru_cache
 from html import unescape
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -14,6 +15,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of HTML elements.
@@ -81,11 +83,13 @@ class Node:
 def parse(html: str) -> Node:
     """The blocks of a page that hold text, to any depth, without hidden ones and elements such as ``nav``."""
     stack, run, linked, in_link = [Node("", "")], [], 0, False
-    elements, open_tags = [(stack[0], False)], Counter()
+    elements, open_tags = [(stack[0], False)], defaultdict(int)
 
     def end_run() -> None:
         nonlocal linked
-        if text := " ".join("".join(run).split()):
+        text = "".join(run).strip()
+        # Splitting is slow, and most runs have only single spaces.
+        if text := " ".join(text.split()) if "  " in text or not text.isprintable() else text:
             stack[-1].children.append(Node("#text", "#text", text=text, linked=linked))
         run.clear()
         linked = 0
@@ -104,10 +108,12 @@ def parse(html: str) -> Node:
         if tag == "a":
             in_link = not closes and "href" in attributes.lower()
         in_article = bool(open_tags["article"] or open_tags["main"])
-        label, hint = (tag, "") if closes else _described(tag, attributes, in_article)
+        telling = attributes if attributes and tag not in _CHILDLESS and _TELLING.search(attributes) else ""
+        label, hint = (tag, "") if closes else _described(tag, telling, in_article)
         if tag in _INLINE and (tag in _CHILDLESS or hint in ("", "doubtful") and stack[-1].tag != tag):
             continue
-        end_run()
+        if run:
+            end_run()
         if closes:
             still_open, in_link = open_tags[tag] - 1, False
             while open_tags[tag] > still_open >= 0:
@@ -157,6 +163,7 @@ def name_words(text: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(text)]
 
 
+@lru_cache(256)
 def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
     """An element's label for matching, and its hint, which may also be that it surely is ``furniture``."""
     label, names, is_hidden = tag, [], False
@@ -190,7 +197,9 @@ def _hint(name: list[str]) -> str:
 def _finish(node: Node, in_article: bool) -> None:
     """Drop a node's furniture and empty blocks, measure it, and let it hold a single run of text itself."""
     kept = node.children = [child for child in node.children if child.size and child.hint != "furniture"]
-    node.size, node.linked = sum(child.size for child in kept), sum(child.linked for child in kept)
+    for child in kept:
+        node.size += child.size
+        node.linked += child.linked
     if len(kept) == 1 and kept[0].tag == "#text":
         node.text = kept.pop().text
     elif not in_article and not any(child.tag in _RUNNING_TEXT for child in kept):

@@ -122,9 +122,11 @@ class Reading:
         if suspects := {node for node in nodes if node.is_apart or node.hint in ("suspect", "remarks")}:
             self._weigh(nodes, suspects)
             suspects.difference_update(self._way_to_article(nodes, suspects))
+            nodes = list(self.root.walk(suspects))
             for node in nodes:
-                node.children = [child for child in node.children if child not in suspects]
-            nodes = list(self.root.walk())
+                if not suspects.isdisjoint(node.children):
+                    node.children = [child for child in node.children if child not in suspects]
+        self._articles = [node for node in nodes if node.tag == "article"]
         self._weigh(nodes, ())
 
     def main_block(self) -> Node:
@@ -140,8 +142,7 @@ class Reading:
             heavy = [block for block in large if weights[block] >= share * total]
             return max(titled or heavy, key=weights.get, default=None)
 
-        articles = [node for node in self.root.walk() if node.tag == "article"]
-        if block := next(filter(headline.get, articles), None) or best(articles, weights[self.root], 0.25):
+        if block := next(filter(headline.get, self._articles), None) or best(self._articles, weights[self.root], 0.25):
             return block
         block = next((node for node in self.root.walk() if node.tag == "main"), self.root)
         while weights[block] and not self._has_running_text(block):
@@ -157,8 +158,7 @@ class Reading:
 
     def has_own_article(self) -> bool:
         """Whether any text is left: in the declared articles if there are some, or else anywhere."""
-        articles = [node for node in self.root.walk() if node.tag == "article"]
-        return any(map(self.weights.get, articles or [self.root]))
+        return any(map(self.weights.get, self._articles or [self.root]))
 
     def fixtures(self, block: Node) -> set[Node]:
         """The boxes in a block that are furniture if other pages have them too: doubtful or of links, and not prose."""
@@ -204,9 +204,11 @@ class Reading:
         for node in nodes:
             for child in node.children:
                 parents[child], hints[child] = node, hints[node] | {child.hint} if child in suspects else hints[node]
+            if node.tag not in _DECLARED and node not in suspects:
+                continue
             weight, is_titled, is_declared = self.weights[node], self._headlines[node] > 0, node.tag in _DECLARED
             is_sure = node.tag == "article" and is_titled or node.tag == "main" and bool(hints[node])
-            may_wrap = is_declared or node in suspects and (is_titled or node.is_apart or node.tag == "form")
+            may_wrap = is_declared or is_titled or node.is_apart or node.tag == "form"
             outweighs = may_wrap and weight > self.weights[self.root] and (is_titled or "remarks" not in hints[node])
             if weight and (is_sure or outweighs or node.tag == "article" and not hints[node]):
                 claims[node] = is_sure, is_declared, not hints[node], weight

@@ -45,9 +45,10 @@ class CrowdTree:
         vectors = crowded.groupBy("member").agg(vector["group"].alias("crowds"), vector["value"].alias("values"))
         # A vector is copied once for each of its crowds.
         vectors = Lookup.of(vectors.withColumn("load", F.pow(F.size("crowds"), 2)), matches="load")
-        self._targets = vectors.select("crowds", "values", target="member").attach_to(requests, "target", "left")
+        targets = vectors.select("crowds", "values", target="member").attach_to(requests, "target", "left")
+        self.requests = Lookup.of(targets)
 
-        axes = _axes(self._targets)
+        axes = _axes(self.requests.frame)
         self._axes, self._dims = axes.select("group", "axes"), range(axes.totals["width"] or 1)
         self.largest, self.height = axes.totals["largest"] or 0, 1
         while leaf_size * FAN_OUT**self.height < self.largest:
@@ -59,13 +60,11 @@ class CrowdTree:
         rounded = [f"round(point[{dim}], 12)" for dim in self._dims]
         order = ["curve", *map(F.expr, rounded), "member"]
         self.members = number_rows(_with_curve(members, rounded), order, "place", by=["group"])
-        # Every request of a group may open the same cell.
-        cells = axes.select("group", "requests").attach_to(self._summarized(), "group")
-        self._cells = Lookup.of(cells.withColumn("parent", F.expr(f"cell div {FAN_OUT}")), matches="requests")
+        self._cells = Lookup.of(self._summarized().withColumn("parent", F.expr(f"cell div {FAN_OUT}")))
 
     def roots(self) -> DataFrame:
         """The requests whose targets are in any crowd, each with the cell above the top level."""
-        targets = self._axes.attach_to(self._targets.where("crowds IS NOT NULL"), "group")
+        targets = self._axes.attach_to(self.requests.frame.where("crowds IS NOT NULL"), "group")
         return self._with_points(targets).selectExpr(*REQUEST, "0L AS cell", "point", "rest")
 
     def children(self, opened: DataFrame, level: int, near: DataFrame) -> DataFrame:
@@ -82,9 +81,9 @@ class CrowdTree:
         ]
         taken = near.groupBy(*REQUEST, F.expr(f"cell div {FAN_OUT} AS parent")).agg(*by_child)
         opened = opened.selectExpr(*REQUEST, f"{level} AS level", "cell AS parent", "point", "rest")
-        # Requests are brought together before they fan out, so that their children can be compared where they arise.
-        opened = opened.join(taken, [*REQUEST, "parent"], "left").repartition(*REQUEST)
-        cells = self._cells.attach_to(opened, ["group", "level", "parent"])
+        parent = ["group", "level", "parent"]
+        wanted = self._cells.split_for(opened, parent)
+        cells = wanted.attach_to(opened.join(taken, [*REQUEST, "parent"], "left"), parent)
         cells = cells.withColumns({name: F.expr(f"coalesce({name}[cell % {FAN_OUT}], 0)") for name in terms})
 
         def over_axes(term: str) -> str:
@@ -113,12 +112,12 @@ class CrowdTree:
         per_shard = min(max(piece, loads.totals["ranges"] // (2 * spark.sparkContext.defaultParallelism)), 64 * piece)
         shards, tiles = f"ceil(n / {per_shard})", loads.rows + math.ceil(loads.totals["ranges"] / per_shard)
 
-        listed = F.collect_list(F.struct("start", "stop", "step"))
+        listed = F.expr("collect_list(if(place IS NULL, struct(start, stop, step), NULL))")
         listed = [listed[name].alias(f"{name}s") for name in ("start", "stop", "step")]
-        asks = ranges.groupBy(*ask).agg(F.max("above").alias("above"), *listed)
-        left_out = self._in_leaves(near).groupBy(*ask).agg(F.collect_list("place").alias("near"))
-        asks = asks.join(left_out, ask, "left").withColumn("near", F.coalesce("near", F.array()))
-        asks = loads.attach_to(asks.join(self._targets.drop("size"), REQUEST), _CELL)
+        asks = ranges.unionByName(self._in_leaves(near).select(*ask, "place"), allowMissingColumns=True).groupBy(*ask)
+        asks = asks.agg(F.max("above").alias("above"), F.collect_list("place").alias("near"), *listed)
+        asks = self.requests.select(*REQUEST, "crowds", "values").attach_to(asks.where("above IS NOT NULL"), REQUEST)
+        asks = loads.attach_to(asks, _CELL)
         asks = asks.withColumn("shard", F.expr(f"pmod(xxhash64(target), {shards})")).drop("n")
         members = self._in_leaves(self.members).select(*_CELL, "member", "place", "deviation", "crowds", "values")
         members = loads.attach_to(members, _CELL).withColumn("shard", F.expr(f"explode(sequence(0L, {shards} - 1))"))
@@ -160,13 +159,11 @@ class CrowdTree:
 
 
 def _axes(targets: DataFrame) -> Lookup:
-    """Each group's ``axes``, and about how many ``requests`` it has."""
     entries = "inline_outer(arrays_zip(crowds, `values`)) AS (crowd, value)"
     pulls = targets.selectExpr("group", "size", entries).groupBy("group", "size", "crowd")
-    pulls = pulls.agg(F.expr("round(sum(value * value), 6) AS pull"), F.count("*").alias("n"))
+    pulls = pulls.agg(F.expr("round(sum(value * value), 6) AS pull"))
     strongest = top_k(pulls, ["group"], [F.desc("pull"), "crowd"], MOST_AXES).groupBy("group", "size")
-    in_order = F.expr("sort_array(collect_list(struct(rank, crowd))).crowd AS axes")
-    axes = strongest.agg(in_order, F.sum("n").alias("requests"))
+    axes = strongest.agg(F.expr("sort_array(collect_list(struct(rank, crowd))).crowd AS axes"))
     return Lookup.of(axes, matches="size", width=F.max(F.size("axes")), largest=F.max("size"))
 
 

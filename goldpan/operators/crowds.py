@@ -20,7 +20,7 @@ from goldpan.functions.numeric import EPSILON, nine_places
 from goldpan.operators.crowd_tree import REQUEST, CrowdTree
 from goldpan.operators.intersections import intersections
 from goldpan.plans.limits import GROUP_MEMBERS
-from goldpan.plans.lookup import join_evenly
+from goldpan.plans.lookup import Lookup
 from goldpan.plans.ranking import top_k
 from goldpan.plans.workspace import materialize, measure
 
@@ -65,9 +65,9 @@ class CrowdNeighbors:
         most, piece = max(sizes), GROUP_MEMBERS.of(self.crowded.sparkSession)
         tree = CrowdTree(self.crowded, self.requests, leaf_size=min(max(piece, 2 * most), 16 * piece))
         near = self.near.selectExpr("member AS target", "partner AS member", "dot AS sim", "share")
-        near = join_evenly(near, self.requests.select(*REQUEST), ["target"])
-        placed = tree.members.select("group", "member", "deviation", "place")
-        near = materialize(join_evenly(near, placed, ["group", "member"]))
+        near = tree.requests.select(*REQUEST).attach_evenly(near, ["target"])
+        placed = Lookup.of(tree.members.select("group", "member", "deviation", "place"))
+        near = materialize(placed.attach_evenly(near, ["group", "member"]))
 
         order = [nine_places(F.col("sim")).desc(), "member"]
         parts = top_k(near.where(F.col("sim") > EPSILON), REQUEST, order, most, tree.largest).selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.plans.limits import TASK_ROWS
-from goldpan.plans.lookup import Lookup, join_evenly
+from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import in_tiles
 
 
@@ -61,5 +61,5 @@ def match_in_tiles(
 def _cut_to_shards(memberships: DataFrame, sets: DataFrame) -> DataFrame:
     """Each basket with only those items that a shard's candidates use, which bounds its length."""
     used = sets.select("shard", F.explode("codes").alias("code")).distinct()
-    cut = join_evenly(memberships, used, ["code"]).groupBy("shard", "basket_id")
+    cut = Lookup.of(used).attach_evenly(memberships, ["code"]).groupBy("shard", "basket_id")
     return cut.agg(F.sort_array(F.collect_list("code")).alias("codes"))

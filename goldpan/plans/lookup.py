@@ -50,6 +50,17 @@ class Lookup:
         hot_rows = None if self._hot_rows is None else self._hot_rows.select(*kept, "_salts")
         return replace(self, frame=self.frame.select(*kept), _hot_rows=hot_rows)
 
+    def split_for(self, facts: DataFrame, on: Sequence[str]) -> Self:
+        """This table with the keys salted that many of ``facts`` share. Unless it is broadcast, that takes a count."""
+        if self.is_small:
+            return self
+        counts = facts.groupBy(*on).agg(F.count("*").alias("_matches"))
+        return self.of(self.frame.join(counts, list(on)), matches="_matches").select(*self.frame.columns)
+
+    def attach_evenly(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join for skew that is not known beforehand. The ``facts`` may be read twice."""
+        return self.split_for(facts, on).attach_to(facts, on)
+
     def attach_to(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` (the left side) with this table. ``how`` is inner, left, semi or anti."""
         keys = [on] if isinstance(on, str) else list(on)
@@ -69,16 +80,6 @@ class Lookup:
         return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_evenly(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` with a ``table``. If that is too large to broadcast, the facts are counted to split hot keys."""
-    whole = Lookup.of(table)
-    if whole.is_small:
-        return whole.attach_to(facts, on, how)
-    counts = facts.groupBy(*on).agg(F.count("*").alias("_matches"))
-    needed = Lookup.of(whole.frame.join(counts, list(on)), matches="_matches")
-    return needed.attach_to(facts, on, how).drop("_matches")
-
-
 def row_salt(frame: DataFrame, salts: Column | int) -> Column:
     """A number below ``salts`` that a row gets again when its task is retried, or it could be lost or doubled.
 

@@ -39,7 +39,6 @@ def test_the_sample_blend_has_the_three_predictors_as_components_and_keeps_up_wi
     assert run.rmse <= 1.02 * min(run.component_rmse.values())
     assert f"RMSE of als: {run.component_rmse['als']}" in (tmp_path / "predictions" / "_summary.txt").read_text()
     assert len(written_text(output).splitlines()) == len(expected)
-    print("FIG blend", run.rmse, run.component_rmse, weights)
 
 
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):

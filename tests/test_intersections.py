@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldpan.operators.intersections import intersections, tile_sums
+from goldpan.operators.ratings import USER
+from goldpan.operators.ratings.matrix import RatingMatrix
+from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.workspace import materialize
 from tests.brute_force import grouped
@@ -44,10 +47,19 @@ def test_a_hot_members_pairs_spread_over_the_tasks_without_broadcasts_or_adaptiv
     assert max(Counter(task for _, _, task in sums).values()) < len(sums) / 4
 
 
+def test_the_needed_similarities_of_one_user_to_all_raters_of_a_hot_item_spread_too(spark):
+    item = "if(id % 2 = 0, 'hot', string(id % 50)) AS item_id"
+    ratings = spark.range(12_000).selectExpr("string(id div 2) AS user_id", item, "1D + id % 5 AS rating")
+    with settings(spark, {**WITHOUT_HELP, TASK_ROWS: 300}):
+        asked = table(spark, [("7", "hot")], "user_id string, item_id string")
+        needed = Similarity(RatingMatrix(ratings), USER).needed_for(asked)
+        tasks, common = zip(*needed.select(F.spark_partition_id(), "n_common").collect())
+    assert Counter(common) == {1: 5760, 2: 240} and max(Counter(tasks).values()) < len(tasks) / 2
+
+
 def test_no_row_is_shuffled_per_pair_and_group(spark):
     cells = spark.range(100 * 200).selectExpr("id % 200 AS group", "id div 200 AS member", "1D AS value")
     pairs = spark.range(100 * 100).selectExpr("id div 100 AS a", "id % 100 AS b")
     with settings(spark, WITHOUT_HELP), shuffled(spark) as moved:
         assert_rows(intersections(pairs, cells).groupBy("n_common", "dot").count(), [(200, 200.0, 10_000)])
     assert moved["rows"] < 10_000 * 200 / 10
-    print("FIG intersections rows", moved)

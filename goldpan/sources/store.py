@@ -71,6 +71,8 @@ class Store:
         self.spark = spark
         self.path = path
         self.tables = tables
+        if Location(spark, f"{path}/_commits").exists():
+            raise ValueError(f"{path} was written before batches were partitions, and must be rebuilt at a new path")
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""

@@ -76,3 +76,9 @@ def test_an_interrupted_batch_is_invisible_and_can_be_redone(store):
 
     commit(store, 0, [("a", 3)])
     assert_rows(store.read("log"), [("a", 3)])
+
+
+def test_a_folder_in_the_earlier_layout_is_not_taken_for_an_empty_store(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    with pytest.raises(ValueError, match="rebuilt"):
+        Store(spark, str(tmp_path), TABLES)

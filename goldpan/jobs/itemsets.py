@@ -84,7 +84,7 @@ class BasketStore:
     def __init__(self, spark: SparkSession, path: str, min_support: int | MinSupport):
         tables = {
             "pairs": Appended(BASKET_FILE, ["basket_id"]),
-            "totals": Replaced("n_baskets bigint"),
+            "totals": Replaced("n_baskets bigint, ceiling bigint"),
             "items": Summed("item string, n bigint", ["item"]),
             "counted": Replaced(f"{ITEMSETS_SCHEMA}, is_frequent boolean"),
         }
@@ -104,8 +104,9 @@ class BasketStore:
         fresh, counts = measure(pairs.subtract(before), rows=F.count("*"))
         if not counts["rows"]:
             return store.next_batch() - 1
-        n_baskets = store.read("totals").first().n_baskets + touched.rows - count_baskets(before)
-        counted = CountedSets(store.read("counted").drop("is_frequent")).updated(
+        totals = store.read("totals").first()
+        n_baskets = totals.n_baskets + touched.rows - count_baskets(before)
+        counted = CountedSets(store.read("counted").drop("is_frequent"), totals.ceiling).updated(
             before,
             after=before.union(fresh),
             pairs=store.read("pairs", pending=fresh),
@@ -144,5 +145,6 @@ class BasketStore:
     def _commit(self, fresh: DataFrame, n_baskets: int, counted: CountedSets) -> int:
         flagged = counted.frame.withColumn("is_frequent", F.col("support") >= self.min_support.of(n_baskets))
         batch, totals = self.store.next_batch(), one_row(self.store.spark, n_baskets=n_baskets)
+        totals = totals.withColumn("ceiling", F.lit(counted.ceiling).cast("bigint"))
         self.store.commit(batch, pairs=fresh, totals=totals, items=count_by_key(fresh, "item"), counted=flagged)
         return batch

@@ -3,9 +3,15 @@
 The *border* is the sets that are not frequent although all their subsets are. No set can become frequent before one
 of the border does. So with the supports of both kinds at hand, new rows are counted only in the baskets that they
 change, and the other baskets are needed again only when a border set crosses the threshold and makes new candidates.
+
+Thousands of frequent items have too many pairs to list. Then only the pairs that reach half the threshold are kept
+(Hong, Wang and Tao, 2001), with one *ceiling* for the supports of all others. Each batch raises it by the most that
+such a pair has gained, and the pairs are counted afresh only once it reaches the threshold.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -19,33 +25,47 @@ from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.workspace import materialize, measure
 
+# Pairs that only one basket holds are not looked for, since a long basket has a number that grows with its square.
+FEWEST_HOLDERS = 2
+
 
 @dataclass(frozen=True)
 class CountedSets:
     """``itemset, size, support`` for the frequent sets and for those of two or more items in their border.
 
-    The border has every two frequent items that are not a frequent pair. It is left out if there are thousands of
-    frequent items, since it would then be more work than mining again.
+    Without a ``ceiling``, every two frequent items are listed. With one, a pair of any items that is not listed is in
+    at most that many baskets.
     """
 
     frame: DataFrame
+    ceiling: int | None = None
 
     @classmethod
     def mine(cls, pairs: DataFrame, threshold: int) -> Self:
         """From all of some distinct pairs without nulls."""
         miner = Miner(pairs, threshold)
-        if not _has_small_border(miner.baskets.catalog):
-            return cls(materialize(miner.itemsets().drop("n_baskets")))
-        return cls._completed(miner.baskets, materialize(miner.coded_itemsets()), threshold)
+        if _has_small_border(miner.baskets.catalog):
+            frequent = materialize(miner.coded_itemsets())
+            return cls._completed(miner.baskets, frequent, miner.baskets.support, threshold)
+        floor = min(threshold, max(FEWEST_HOLDERS, threshold // 2))
+        miner = Miner(pairs, floor)
+        count = partial(_support_in, pairs, miner.baskets.catalog)
+        return cls._completed(miner.baskets, materialize(miner.coded_pairs()), count, threshold, floor - 1)
 
     def updated(self, before: DataFrame, after: DataFrame, pairs: DataFrame, items: DataFrame, threshold: int) -> Self:
-        """The sets once some baskets, whose pairs are given as they were ``before`` and are ``after``, have changed.
+        """The sets once some baskets, whose pairs are given as they were ``before`` and are ``after``, have grown.
 
         ``items`` has each ``item`` with its support ``n`` now. ``pairs`` has all baskets now, and may never be read.
         """
-        catalog = item_catalog(items.where(F.col("n") >= threshold))
+        catalog, ceiling = item_catalog(items.where(F.col("n") >= threshold)), None
         if not _has_small_border(catalog):
-            return self.mine(pairs, threshold)
+            if self.ceiling is None:
+                return self.mine(pairs, threshold)
+            # An item that is itself within the ceiling keeps all its pairs there.
+            catalog = item_catalog(items.where(F.col("n") > self.ceiling))
+            ceiling = self.ceiling + self._unlisted_gain(before, after, catalog)
+            if ceiling >= threshold:
+                return self.mine(pairs, threshold)
         baskets = CodedBaskets(pairs, catalog)
         known = baskets.encode(self.frame.where("size > 1")).where("size(codes) = size").select("codes", "support")
         known = baskets.listed(known.withColumnRenamed("support", "stored"))
@@ -54,28 +74,55 @@ class CountedSets:
         )
         terms = gained.selectExpr("codes", "stored + support AS support").union(lost.selectExpr("codes", "-support"))
         counted = materialize(terms.groupBy("codes").agg(F.sum("support").alias("support")))
-        return self._completed(baskets, counted, threshold)
+        return self._completed(baskets, counted, partial(_support_in, pairs, catalog), threshold, ceiling)
+
+    def _unlisted_gain(self, before: DataFrame, after: DataFrame, catalog: Lookup) -> int:
+        """A bound on the baskets that any unlisted pair of catalog items has gained. It is at most one too high."""
+
+        def held(changed: DataFrame) -> DataFrame:
+            miner = Miner(materialize(catalog.select("item").attach_to(changed, "item", "semi")), FEWEST_HOLDERS)
+            return miner.pairs().select(F.array("item_a", "item_b").alias("itemset"), "support")
+
+        old, new = map_concurrently(after.sparkSession, held, [before, after])
+        unlisted = new.join(self.frame, "itemset", "anti").join(old.toDF("itemset", "old"), "itemset", "left")
+        return max(FEWEST_HOLDERS - 1, unlisted.selectExpr("max(support - coalesce(old, 0))").first()[0] or 0)
 
     @classmethod
-    def _completed(cls, baskets: CodedBaskets, counted: DataFrame, threshold: int) -> Self:
-        """Count in all ``baskets`` whichever candidates ``counted`` lacks. Their catalog is the frequent items."""
-        items = baskets.catalog.frame
-        pairs = every_pair(items.agg(F.sort_array(F.collect_list("code")).alias("codes")))
-        pairs = pairs.select(F.array("a", "b").alias("codes"))
+    def _completed(
+        cls,
+        baskets: CodedBaskets,
+        counted: DataFrame,
+        count: Callable[[DataFrame], DataFrame],
+        threshold: int,
+        ceiling: int | None = None,
+    ) -> Self:
+        """``count`` in all baskets whichever candidates ``counted`` lacks."""
+        items = baskets.catalog.frame.where(F.col("n") >= threshold)
+        if ceiling is None:
+            pairs = every_pair(items.agg(F.sort_array(F.collect_list("code")).alias("codes")))
+            pairs = pairs.select(F.array("a", "b").alias("codes"))
+        else:
+            pairs = counted.where("size(codes) = 2").select("codes")
         is_frequent, is_missing = F.col("support") >= threshold, F.col("support").isNull()
         while True:
             candidates = pairs.union(extend_itemsets(counted.where(is_frequent), "codes"))
             counted, totals = measure(candidates.join(counted, "codes", "left"), new=F.count_if(is_missing))
             if not totals["new"]:
                 break
-            new = baskets.support(counted.where(is_missing).select("codes"))
+            new = count(counted.where(is_missing).select("codes"))
             counted = counted.dropna().unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             counted, totals = measure(counted, frequent=F.count_if(F.col("is_new") & is_frequent))
             counted = counted.drop("is_new")
             if not totals["frequent"]:
                 break
-        return cls(materialize(baskets.decode(counted.union(items.select(F.array("code"), "n")))))
+        return cls(materialize(baskets.decode(counted.union(items.select(F.array("code"), "n")))), ceiling)
 
 
 def _has_small_border(frequent_items: Lookup) -> bool:
     return frequent_items.rows <= 2 * GROUP_MEMBERS.of(frequent_items.frame.sparkSession)
+
+
+def _support_in(pairs: DataFrame, catalog: Lookup, candidates: DataFrame) -> DataFrame:
+    """Count coded candidates in a scan of ``pairs`` that passes on only the rows of their own items."""
+    used = candidates.select(F.explode("codes").alias("code")).distinct()
+    return CodedBaskets(pairs, Lookup.of(catalog.frame.join(used, "code", "semi"), matches="n")).support(candidates)

@@ -101,6 +101,10 @@ class Miner:
             "n_common / n_x * n_baskets / n_y AS lift",
         )
 
+    def coded_pairs(self) -> DataFrame:
+        """``codes, support`` for the pairs that reach the lowest threshold of any group."""
+        return self._pair_supports().selectExpr("array(a, b) AS codes", "n_common AS support")
+
     def candidates(self) -> DataFrame:
         """``by, itemset, size, support, is_frequent`` for the sets of three or more whose subsets are all frequent."""
         counted = self.baskets.support(extend_itemsets(materialize(self.coded_itemsets()), "codes"))
@@ -116,8 +120,7 @@ class Miner:
         while level.n_frequent > level.size:
             if level.size == 1:
                 # Any two frequent items are a candidate, so these are counted as they occur, not listed first.
-                counted = self._pair_supports().selectExpr("array(a, b) AS codes", "n_common AS support")
-                n_candidates = math.comb(level.n_frequent, 2)
+                counted, n_candidates = self.coded_pairs(), math.comb(level.n_frequent, 2)
             else:
                 candidates = self.baskets.listed(extend_itemsets(level.frequent, "codes"))
                 if not candidates.rows:

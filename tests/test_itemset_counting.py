@@ -115,7 +115,31 @@ def test_old_baskets_are_read_only_when_a_border_set_crosses_the_threshold(spark
     assert_rows(updated(before, fresh, old.union(fresh)).where("size = 3"), [(list("abc"), 3, 3)])
 
 
-@pytest.mark.parametrize("group_members", [2, 1024], ids=["too_many_items", "with_border"])
+def test_with_many_items_old_baskets_are_read_only_when_the_ceiling_reaches_the_threshold(spark):
+    held = ["abc"] * 8 + ["de"] * 7 + ["fg"] * 3 + [*"defg"] * 5 + ["ah"] * 5
+    unreadable = spark.range(1).selectExpr("'x' AS basket_id", "CAST(raise_error('read again') AS string) AS item")
+
+    def rows(baskets, first=0):
+        return pairs_of(spark, **{f"b{n}": items for n, items in enumerate(baskets, first)})
+
+    def grown(counted, added, pairs):
+        fresh = rows(added, len(held))
+        held.extend(added)
+        counted = counted.updated(rows([]), fresh, pairs, count_by_key(rows(held), "item"), 8)
+        assert_rows(counted.frame.where("support >= 8"), brute_force.frequent_itemsets(list(map(set, held)), 8))
+        return counted
+
+    with settings(spark, {GROUP_MEMBERS: 3}):
+        counted = CountedSets.mine(rows(held), 8)
+        assert_rows(counted.frame.where("support < 8"), [(list("de"), 2, 7), (list("ah"), 2, 5)])
+        assert counted.ceiling == 3
+        # An item and two pairs become frequent, and the unlisted pair gains two baskets.
+        counted = grown(counted, ["de", "fg", "fg", "ah", "ah", "ah"], unreadable)
+        assert counted.ceiling == 5
+        assert grown(counted, ["fg"] * 3, rows(held + ["fg"] * 3)).ceiling == 3
+
+
+@pytest.mark.parametrize("group_members", [2, 1024], ids=["with_ceiling", "with_border"])
 def test_batches_that_shift_the_popular_items_give_the_sets_of_a_full_run(spark, tmp_path, group_members):
     fashion = [(f"b{n}", item) for n in range(440, 600) for item in ("new", "newer", "w14", "a")]
     threshold, merged, states = MinSupport(share=Fraction(1, 6)), [], []

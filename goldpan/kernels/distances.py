@@ -1,15 +1,21 @@
-"""Sparse vectors (``dims`` and ``weights`` lists) against a dense matrix with one centre per row."""
+"""Sparse vectors (``dims`` and ``weights`` lists) against centres: a dense matrix, or an index by dimension."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from goldpan.kernels.arrays import flatten, from_matrix
+from goldpan.kernels.arrays import find, flatten, from_matrix, runs, spans
 
 # A vector of scope s may only go to a centre whose origin, divided by this, is s.
 SCOPE_SIZE = 1 << 32
 
+# The dot products that are held, or the terms of them that are formed, at one time.
+PRODUCTS_AT_ONCE = 1 << 19
+
+# A dimension that this share of the centres use is cheaper in a matrix product than entry by entry.
+DENSE_SHARE = 1 / 8
+
 
 class NearestCentre:
     """Finds the nearest centre; among those within ``tolerance`` of the nearest, the first."""
@@ -20,15 +26,14 @@ class NearestCentre:
 
     def find(self, dims: pa.Array, weights: pa.Array, scopes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's centre, from 0, and its squared distance to it."""
-        norm, excess = self._norm_and_excess(dims, weights)
-        excess[scopes.to_numpy()[:, None] != self.origins // SCOPE_SIZE] = np.inf
-        place = (excess <= excess.min(axis=1, keepdims=True) + self.tolerance).argmax(axis=1)
-        distance = norm + excess[np.arange(len(dims)), place]
-        return place, np.where(distance < self.tolerance, 0.0, distance)
+        found = [
+            _nearest(*self._norm_and_excess(dims[part], weights[part]), scopes[part], self.origins, self.tolerance)
+            for part in _row_slices(len(dims), len(self.centres))
+        ]
+        return tuple(map(np.concatenate, zip(*found)))
 
     def assign(self, dims: pa.Array, weights: pa.Array, scopes: pa.Array) -> pa.Array:
-        place, distance = self.find(dims, weights, scopes)
-        return pa.StructArray.from_arrays([(place + 1).astype(np.int32), distance], ["cluster_id", "sq_dist"])
+        return _assignment(*self.find(dims, weights, scopes))
 
     def distances(self, dims: pa.Array, weights: pa.Array) -> pa.Array:
         norm, excess = self._norm_and_excess(dims, weights)
@@ -41,6 +46,89 @@ class NearestCentre:
         return np.bincount(row, weight * weight, len(dims)), self.norms - 2 * dots
 
 
+class CentreIndex:
+    """Many sparse centres, listed by dimension, so that a vector meets only those with which it shares one.
+
+    The index may hold just some of the dimensions. What the others add to a vector's products is then given as its
+    ``rest``, a list of distinct ``place, dot``. ``norms`` are the squared lengths of the whole centres.
+    """
+
+    # The most that one weight takes, which it does in a matrix row that is just full enough.
+    ENTRY_BYTES = round(8 / DENSE_SHARE)
+
+    def __init__(self, entries: pa.Table, norms: np.ndarray, origins: Sequence[int], tolerance: float):
+        self.norms, self.origins, self.tolerance = norms, np.array(origins, np.int64), tolerance
+        cluster, dim, weight = (column.to_numpy() for column in entries.sort_by("dim"))
+        dims, number, lengths = np.unique(dim, return_inverse=True, return_counts=True)
+        is_dense = lengths >= DENSE_SHARE * len(norms)
+        dense = is_dense[number]
+        self._dense_dims, self._matrix = dims[is_dense], np.zeros((is_dense.sum(), len(norms)))
+        self._matrix[np.searchsorted(self._dense_dims, dim[dense]), cluster[dense] - 1] = weight[dense]
+        self._dims, self._lengths = dims[~is_dense], lengths[~is_dense]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._places, self._weights = cluster[~dense] - 1, weight[~dense]
+
+    def assign(self, dims: pa.Array, weights: pa.Array, rest: pa.Array, scopes: pa.Array) -> pa.Array:
+        """As ``NearestCentre.assign``."""
+        return pa.concat_arrays(
+            _assignment(*_nearest(norm, self.norms - 2 * dots, scopes[part], self.origins, self.tolerance))
+            for part, norm, dots in self._sliced(dims, weights, rest)
+        )
+
+    def distances(self, dims: pa.Array, weights: pa.Array, rest: pa.Array) -> Iterator[pa.Array]:
+        """Each vector's squared distances to all centres, slice by slice."""
+        for _, norm, dots in self._sliced(dims, weights, rest):
+            yield from_matrix(norm[:, None] + (self.norms - 2 * dots))
+
+    def products(self, dims: pa.Array, weights: pa.Array, rest: pa.Array) -> Iterator[pa.Array]:
+        """Each vector's dot products with all centres, slice by slice."""
+        return (from_matrix(dots) for _, _, dots in self._sliced(dims, weights, rest))
+
+    def _sliced(
+        self, dims: pa.Array, weights: pa.Array, rest: pa.Array
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some rows, their own squared lengths, and their products with all centres."""
+        for part in _row_slices(len(dims), max(self._matrix.shape)):
+            (row, dim), weight, n = flatten(dims[part]), weights[part].flatten().to_numpy(), len(dims[part])
+            dots, added = self._dots(row, dim, weight, n), rest[part].flatten()
+            owner = np.repeat(np.arange(n), rest[part].value_lengths().fill_null(0))
+            dots[owner, added.field("place").to_numpy()] += added.field("dot").to_numpy()
+            yield part, np.bincount(row, weight * weight, n), dots
+
+    def _dots(self, row: np.ndarray, dim: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        common = np.zeros((n, len(self._dense_dims)))
+        if len(self._dense_dims):
+            hits, places = find(self._dense_dims, dim)
+            common[row[hits], places] = weight[hits]
+        dots = common @ self._matrix
+        if len(self._dims):
+            hits, lists = find(self._dims, dim)
+            for some in runs(self._lengths[lists], PRODUCTS_AT_ONCE):
+                span, at = spans(self._starts[lists[some]], self._lengths[lists[some]])
+                entry = hits[some][span]
+                cell = row[entry] * len(self.norms) + self._places[at]
+                np.add.at(dots.reshape(-1), cell, weight[entry] * self._weights[at])
+        return dots
+
+
+def _row_slices(rows: int, width: int) -> list[slice]:
+    step = max(1, PRODUCTS_AT_ONCE // max(1, width))
+    return [slice(first, first + step) for first in range(0, max(1, rows), step)]
+
+
+def _nearest(
+    norm: np.ndarray, excess: np.ndarray, scopes: pa.Array, origins: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    excess[scopes.to_numpy()[:, None] != origins // SCOPE_SIZE] = np.inf
+    place = (excess <= excess.min(axis=1, keepdims=True) + tolerance).argmax(axis=1)
+    distance = norm + excess[np.arange(len(norm)), place]
+    return place, np.where(distance < tolerance, 0.0, distance)
+
+
+def _assignment(place: np.ndarray, distance: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([(place + 1).astype(np.int32), distance], ["cluster_id", "sq_dist"])
+
+
 def member_totals(
     batches: Iterable[pa.RecordBatch], nearest: NearestCentre, before: NearestCentre | None
 ) -> Iterator[pa.RecordBatch]:

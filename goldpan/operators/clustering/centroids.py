@@ -1,14 +1,15 @@
 """Cluster centres: assigning vectors to them, and moving them to their members' means.
 
 Centres grow with the vocabulary. While they fit the broadcast limit they are a dense matrix that goes to the
-vectors, and an iteration is one scan that shuffles no vector. Beyond it they are a table joined on the dimension.
+vectors, and an iteration is one scan that shuffles no vector. Beyond it they are a table joined on the dimension:
+with a column for each of a few centres, and as an index of the non-zero weights for hundreds or thousands.
 
 Vectors with a ``scope`` column go only to the centres of their scope, so that several fits can share their scans.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -19,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
-from goldpan.kernels.distances import SCOPE_SIZE, NearestCentre, member_totals
+from goldpan.kernels.distances import SCOPE_SIZE, CentreIndex, NearestCentre, member_totals
 from goldpan.operators.clustering.vectors import Vectors
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import BROADCAST_BYTES
 from goldpan.plans.lookup import Lookup
+from goldpan.plans.parallelism import partitions_for
 from goldpan.plans.workspace import measure
 
 _ZIPPED = "CAST(arrays_zip(dims, weights) AS array<struct<dim: bigint, weight: double>>)"
@@ -31,6 +33,9 @@ _ZIPPED = "CAST(arrays_zip(dims, weights) AS array<struct<dim: bigint, weight: d
 # SQL that turns a vector into its ``dim, weight`` rows.
 ENTRIES = f"inline({_ZIPPED})"
 
+# Spark generates no fused code for rows with more fields than this.
+MOST_COLUMNS = 100
+
 
 @dataclass(frozen=True)
 class Step:
@@ -66,7 +71,8 @@ class Centroids(ABC):
         """The centres given as ``cluster_id, dim, weight``, in the form that suits their size."""
         spark = entries.sparkSession
         if not fits_dense(spark, len(sizes), dimension):
-            return JoinedCentroids(entries, dimension, sizes, origins)
+            form = JoinedCentroids if len(sizes) <= MOST_COLUMNS else IndexedCentroids
+            return form(entries, dimension, sizes, origins)
         cluster, dim, weight = (part.to_numpy() for part in entries.select("cluster_id", "dim", "weight").toArrow())
         matrix = np.zeros((len(sizes), dimension))
         matrix[cluster - 1, dim] = weight
@@ -157,6 +163,11 @@ def _scope(vectors: DataFrame) -> Column:
     return F.col("scope") if "scope" in vectors.columns else F.lit(0).alias("scope")
 
 
+def _uses(entries: DataFrame, sizes: Sequence[int]) -> Column:
+    """The aggregate for how many vectors use a dimension, or for a stand-in where that has not been counted."""
+    return F.sum("uses" if "uses" in entries.columns else F.abs("weight") * per_cluster(sizes)).alias("uses")
+
+
 def fits_dense(spark: SparkSession, k: int, dimension: int) -> bool:
     return 8 * k * dimension <= BROADCAST_BYTES.of(spark)
 
@@ -167,7 +178,7 @@ def update_centroids(assigned: DataFrame, dimension: int, origins: Sequence[int]
     kept, sizes = [row.cluster_id for row in counts], [row.n for row in counts]
     sums = assigned.selectExpr("cluster_id", ENTRIES).groupBy("cluster_id", "dim")
     sums = sums.agg(F.sum("weight").alias("total"), F.count("*").alias("uses"))
-    place = F.array_position(F.lit(kept).cast("array<int>"), F.col("cluster_id")).cast("int")
+    place = per_cluster(np.cumsum(np.bincount([0, *kept])[1:]).tolist(), "int")
     means = sums.withColumn("cluster_id", place).withColumn("weight", F.col("total") / per_cluster(sizes))
     return Centroids.from_table(means, dimension, sizes, origins and [origins[number - 1] for number in kept])
 
@@ -205,7 +216,7 @@ class DenseCentroids(Centroids):
         return vectors.select(*keys, to_centres("dims", "weights").alias("sq_dists"))
 
     def step(self, vectors: Vectors, before: Centroids | None = None) -> Step:
-        if isinstance(before, JoinedCentroids):
+        if before is not None and before.joins_vectors:
             return super().step(vectors, before)
         nearest, earlier = self._nearest, before and before._nearest
         tagged = vectors.frame.select(F.xxhash64("doc_id").alias("tag"), "dims", "weights", _scope(vectors.frame))
@@ -254,9 +265,9 @@ class JoinedCentroids(Centroids):
         super().__init__(dimension, sizes, origins)
         self._columns = [f"centre_{number}" for number in range(1, self.k + 1)]
         weights = [F.expr(f"sum(if(cluster_id = {n}, weight, 0D)) AS centre_{n}") for n in range(1, self.k + 1)]
-        uses = F.sum("uses") if "uses" in entries.columns else F.sum(F.abs("weight") * per_cluster(sizes))
         norms = {column: F.sum(F.pow(column, 2)) for column in self._columns}
-        self._weights = Lookup.of(entries.groupBy("dim").agg(uses.alias("uses"), *weights), uses=F.sum("uses"), **norms)
+        by_dim = entries.groupBy("dim").agg(_uses(entries, sizes), *weights)
+        self._weights = Lookup.of(by_dim, uses=F.sum("uses"), **norms)
 
     def table(self) -> DataFrame:
         weights = self._weights.frame.select("dim", F.posexplode(F.array(*self._columns)).alias("place", "weight"))
@@ -299,3 +310,81 @@ class JoinedCentroids(Centroids):
             return self._weights.attach_to(entries, "dim", "left")
         tail = self._most_used.attach_to(entries, "dim", "anti")
         return self._most_used.attach_to(entries, "dim").union(self._weights.attach_to(tail, "dim", "left"))
+
+
+class IndexedCentroids(Centroids):
+    """Many centres of any size, as their non-zero weights only. Most of them use only a few of the dimensions.
+
+    The dimensions with the most uses for each weight go to the vectors in a ``CentreIndex``, as many as fit the limit.
+    Any others are joined, and add a row only where a vector and a centre share one.
+    """
+
+    joins_vectors = True
+
+    def __init__(self, entries: DataFrame, dimension: int, sizes: Sequence[int], origins: Sequence[int] | None):
+        super().__init__(dimension, sizes, origins)
+        spark, uses = entries.sparkSession, _uses(entries, sizes)
+        entries, totals = measure(entries.where("weight <> 0"), rows=F.count("*"), uses=uses)
+        self._entries = self._head = entries.select("cluster_id", "dim", "weight")
+        self._tail, room = None, BROADCAST_BYTES.of(spark) // CentreIndex.ENTRY_BYTES
+        if totals["rows"] > room:
+            # No more than ``room`` weights can each stand for over a ``room``-th of all uses.
+            dims = entries.groupBy("dim").agg(uses, F.count("*").alias("n"))
+            head = Lookup.of(dims.where(F.col("uses") / F.col("n") * room > totals["uses"]).select("dim"))
+            self._head, tail = (head.attach_to(self._entries, "dim", how) for how in ("semi", "anti"))
+            self._tail = head, tail.selectExpr("dim", "cluster_id - 1 AS place", "weight AS centre")
+        norms = np.zeros(self.k)
+        for number, norm in self._entries.groupBy("cluster_id").agg(F.sum(F.pow("weight", 2))).collect():
+            norms[number - 1] = norm
+        index = CentreIndex(self._head.select(self._entries.columns).toArrow(), norms, self.origins, EPSILON)
+        self._index = spark.sparkContext.broadcast(index)
+
+    def table(self) -> DataFrame:
+        return self._entries
+
+    def assign(self, vectors: DataFrame, key: str = "doc_id") -> DataFrame:
+        index = self._index
+
+        @F.arrow_udf("cluster_id int, sq_dist double")
+        def nearest_centre(dims: pa.Array, weights: pa.Array, rest: pa.Array, scopes: pa.Array) -> pa.Array:
+            return index.value.assign(dims, weights, rest, scopes)
+
+        completed = self._with_rest(vectors, vectors.selectExpr(key, ENTRIES), [key])
+        assigned = completed.withColumn("nearest", nearest_centre("dims", "weights", "_rest", _scope(vectors)))
+        return assigned.select(*vectors.columns, "nearest.*")
+
+    def distances(self, vectors: DataFrame, *keys: str) -> DataFrame:
+        completed = self._with_rest(vectors, vectors.selectExpr(*keys, ENTRIES), keys)
+        return completed.select(*keys, self._to_every_centre(CentreIndex.distances).alias("sq_dists"))
+
+    def inner_products(self) -> np.ndarray:
+        """Each centre goes through the index like a vector. Its part in there is bounded, so it fits a row."""
+        partitions = partitions_for(self._entries.sparkSession, self.k**2)
+        lists = self._head.groupBy("cluster_id").agg(F.collect_list(F.struct("dim", "weight")).alias("entries"))
+        numbers = self._entries.sparkSession.range(1, self.k + 1).selectExpr("CAST(id AS int) AS cluster_id")
+        centres = self._with_rest(numbers.join(lists, "cluster_id", "left"), self._entries, ["cluster_id"])
+        centres = centres.repartition(partitions, "cluster_id")
+        centres = centres.selectExpr("cluster_id", "_rest", "entries.dim AS dims", "entries.weight AS weights")
+        rows = centres.select("cluster_id", self._to_every_centre(CentreIndex.products))
+        products = np.zeros((self.k, self.k))
+        for number, dots in (batch.columns for batch in rows.toArrow().to_batches()):
+            products[number.to_numpy() - 1] = dots.flatten().to_numpy().reshape(-1, self.k)
+        return products
+
+    def _with_rest(self, vectors: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_rest``: by centre, the products of a vector's ``entries`` in the dimensions outside the index."""
+        if self._tail is None:
+            return vectors.withColumn("_rest", F.expr("CAST(array() AS array<struct<place: int, dot: double>>)"))
+        head, tail = self._tail
+        shared = head.attach_to(entries, "dim", "anti").join(tail, "dim")
+        dots = shared.groupBy(*keys, "place").agg(F.expr("sum(weight * centre) AS dot"))
+        rest = dots.groupBy(*keys).agg(F.collect_list(F.struct("place", "dot")).alias("_rest"))
+        return vectors.join(rest, list(keys), "left")
+
+    def _to_every_centre(self, measured: Callable[..., Iterator[pa.Array]]) -> Column:
+        index = self._index
+
+        def by_slice(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return (part for batch in batches for part in measured(index.value, *batch))
+
+        return F.arrow_udf(by_slice, "array<double>")("dims", "weights", "_rest")

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import count, repeat
 from typing import NamedTuple
 
@@ -124,23 +125,27 @@ def bisect(vectors: Vectors, k: int, iterations: int, seed: int = DEFAULT_SEED)
 
     Returns all vectors with the ``path`` of their leaf, which is 'r' and then '0' or '1' for each split, and its place
     as ``cluster_id``. The leaf with the largest error is split next, in the same scans as any with over half of that.
+    A split stores only the vectors that it moves, and reads only the tables that hold them.
     """
     check_counts(k, iterations)
-    members, paths = vectors.frame.withColumn("leaf", F.lit(0)), {0: "r"}
+    tables, paths = {0: vectors.frame.withColumn("leaf", F.lit(0))}, {0: "r"}
     # The errors of the leaves that may still split. The root has no rival, so its own does not matter.
     errors = {0: 1.0} if vectors.rows else {}
     while errors and len(paths) < k:
         worst = sorted(errors, key=lambda leaf: (-round(errors[leaf], 9), paths[leaf]))[: k - len(paths)]
         chosen = [leaf for leaf in worst if errors[leaf] > errors[worst[0]] / 2]
-        members, parts = _split(replace(vectors, frame=members), chosen, max(paths), iterations, seed)
+        members = _members_of(chosen, tables).coalesce(vectors.partitions)
+        moved, parts = _split(replace(vectors, frame=members), chosen, max(paths), iterations, seed)
         for leaf in chosen:
-            path, _ = paths.pop(leaf), errors.pop(leaf)
+            path = paths.pop(leaf)
+            del errors[leaf], tables[leaf]
             has_split = len(parts[leaf]) > 1
             for side, (part, error) in enumerate(parts[leaf].items()):
-                paths[part] = f"{path}{side}" if has_split else path
+                tables[part], paths[part] = moved, f"{path}{side}" if has_split else path
                 if has_split and error > 0:
                     errors[part] = error
     leaves = sorted(paths, key=paths.get)
+    members = _members_of(leaves, tables).coalesce(vectors.partitions)
     members = members.withColumn("cluster_id", F.array_position(F.lit(leaves), F.col("leaf")).cast("int"))
     return members.withColumn("path", per_cluster(sorted(paths.values()), "string")).drop("leaf")
 
@@ -150,23 +155,27 @@ def kmeans_bisecting(vectors: Vectors, k: int, iterations: int, seed: int = DEFA
     return update_centroids(bisect(vectors, k, iterations, seed), vectors.dimension)
 
 
+def _members_of(leaves: Sequence[int], tables: dict[int, DataFrame]) -> DataFrame:
+    """The vectors of some leaves, given the table that holds each. A table with several of them is read once."""
+    holders = {id(tables[leaf]): tables[leaf] for leaf in leaves}
+    return reduce(DataFrame.union, holders.values()).where(F.col("leaf").isin(leaves))
+
+
 def _split(
     vectors: Vectors, leaves: Sequence[int], last_leaf: int, iterations: int, seed: int
 ) -> tuple[DataFrame, dict[int, dict[int, float]]]:
-    """Move the members of ``leaves`` to new ones after ``last_leaf``. Also returns the errors of each one's parts."""
-    frame, is_chosen = vectors.frame, F.col("leaf").isin(leaves)
-    scoped = frame.where(is_chosen).withColumnRenamed("leaf", "scope")
+    """Move the ``vectors`` of ``leaves`` to new ones after ``last_leaf``. Also returns the errors of their parts."""
+    scoped = vectors.frame.withColumnRenamed("leaf", "scope")
     centroids = _fit_scopes(replace(vectors, frame=scoped), 2, iterations, seed, SPLIT_SEEDING)
     parents = {leaf: origin // SCOPE_SIZE for leaf, origin in enumerate(centroids.origins, last_leaf + 1)}
     assigned = centroids.assign(scoped).withColumn("leaf", last_leaf + F.col("cluster_id"))
-    together = frame.where(~is_chosen).unionByName(assigned, allowMissingColumns=True).coalesce(vectors.partitions)
     sums = {f"error_{leaf}": F.expr(f"sum(if(leaf = {leaf}, sq_dist, NULL))") for leaf in parents}
-    members, errors = measure(together, **sums)
+    members, errors = measure(assigned, **sums)
     parts = {leaf: {} for leaf in leaves}
     for leaf, parent in parents.items():
         if (error := errors[f"error_{leaf}"]) is not None:
             parts[parent][leaf] = error
-    return members.select(frame.columns), parts
+    return members.select(vectors.frame.columns), parts
 
 
 def _fit_scopes(vectors: Vectors, k: int, iterations: int, seed: int, seeding: Seeding) -> Centroids:

@@ -22,6 +22,7 @@ class Lookup:
 
     frame: DataFrame
     rows: int
+    n_bytes: int
     is_small: bool
     totals: dict[str, Any]
     _hot_rows: DataFrame | None
@@ -37,12 +38,13 @@ class Lookup:
         spark = frame.sparkSession
         row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
         frame, measured = measure(frame, _rows=F.count("*"), _bytes=F.expr(f"sum(16L + {row_bytes})"), **totals)
-        is_small = (measured["_bytes"] or 0) <= min(most_bytes, BROADCAST_BYTES.of(spark))
+        rows, n_bytes = measured["_rows"], measured["_bytes"] or 0
+        is_small = n_bytes <= min(most_bytes, BROADCAST_BYTES.of(spark))
         hot_rows = None
         if matches and not is_small:
             salted = frame.withColumn("_salts", F.ceil(F.col(matches) / TASK_ROWS.of(spark)))
             hot_rows = salted.where("_salts > 1").orderBy(F.desc(matches), *frame.columns).limit(SALTED_KEYS)
-        return cls(frame, measured["_rows"], is_small, {name: measured[name] for name in totals}, hot_rows)
+        return cls(frame, rows, n_bytes, is_small, {name: measured[name] for name in totals}, hot_rows)
 
     def select(self, *columns: str, **renamed: str) -> Self:
         """Keep ``columns``, and those in ``renamed`` (``new="old"``) under their new names."""

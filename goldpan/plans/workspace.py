@@ -4,11 +4,14 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SETUP = threading.Lock()
+_RUN_FOLDER = "spark.goldpan.runFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +34,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path under the shared folder, and inside the current ``run_folder`` if there is one."""
+    parent = spark.sparkContext.getLocalProperty(_RUN_FOLDER) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Gather the intermediate tables of this thread, and of the jobs that it starts, in the folder that is yielded.
+
+    Results read from it lazily, so it is left in place. Once they are written, nothing needs it any more.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, label)
+    outer = context.getLocalProperty(_RUN_FOLDER)
+    context.setLocalProperty(_RUN_FOLDER, folder)
+    try:
+        yield folder
+    finally:
+        context.setLocalProperty(_RUN_FOLDER, outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from goldpan.llm import queries
+from goldpan.llm.execution import SESSION_SETTINGS
+from goldpan.plans.workspace import run_folder
 from goldpan.session import get_session
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -24,4 +26,9 @@ def main(choices: Mapping[str, Query] = QUERIES, arguments: Sequence[str] | None
     parser.add_argument("data_dir", help="the folder with documents.parquet, pages.parquet and benchmark.parquet")
     parser.add_argument("output_path", help="a path that does not exist yet")
     chosen = parser.parse_args(arguments)
-    choices[chosen.query](get_session(), chosen.data_dir).write.parquet(chosen.output_path)
+    spark = get_session()
+    for name, value in SESSION_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    with run_folder(spark, chosen.query) as folder:
+        choices[chosen.query](spark, chosen.data_dir).write.parquet(chosen.output_path)
+    print(f"Wrote {chosen.output_path}. Any intermediate tables are in {folder}, which is no longer needed.")

@@ -1,9 +1,13 @@
 """What the corpus operators share: Arrow routines as column functions, row identity, and intermediate tables."""
 
+import math
 import pickle
 import re
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +23,16 @@ from goldpan.plans.workspace import new_folder
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a session for corpus jobs should start with. The operators never change a setting that the session has made.
+SESSION_SETTINGS = {_BATCH_BYTES: str(SLICE_BYTES * 7 // 8), _SHUFFLE_CLEANUP: "true"}
+
+# A hash table for a join cannot spill, so no task gets more than about this much to build one from.
+HASHED_BYTES = 64 << 20
+
+# By session, the writes in progress for which the cleanup of shuffle files has been switched on.
+_cleaning: Counter[SparkSession] = Counter()
+_CLEANING_LOCK = threading.Lock()
+
 # Parquet options for rows of up to some megabytes: the writer checks its size after each row and flushes early.
 _WIDE_ROWS = {
     "compression": "zstd",
@@ -72,8 +86,10 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left", text
     While the facts measure small the texts stay where they are. Beyond that they are shuffled once, but not sorted.
     """
     lookup = corpus_lookup(facts.select(F.struct(*facts.columns).alias(name)))
-    side = F.broadcast(lookup.frame) if lookup.is_small else lookup.frame.hint("shuffle_hash")
-    return docs.join(side, row_key(text) == F.col(name)["key"], how)
+    key, partitions, side = F.col(name)["key"], math.ceil(lookup.n_bytes / HASHED_BYTES), lookup.frame
+    if not lookup.is_small and partitions > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        side = side.repartition(partitions, key)
+    return docs.join(side.hint("broadcast" if lookup.is_small else "shuffle_hash"), row_key(text) == key, how)
 
 
 def per_worker(spark: SparkSession, factory: Callable, *arguments: Any) -> Broadcast:
@@ -117,19 +133,33 @@ def stored(frame: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or new_folder(spark, label)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         frame.write.options(**_WIDE_ROWS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has decided, switch the cleanup on until the last of all overlapping writes has ended."""
+    with _CLEANING_LOCK:
+        if is_borrowed := spark in _cleaning or spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            _cleaning[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, SESSION_SETTINGS[_SHUFFLE_CLEANUP])
+    try:
+        yield
+    finally:
+        with _CLEANING_LOCK:
+            if is_borrowed:
+                _cleaning[spark] -= 1
+                if not _cleaning[spark]:
+                    del _cleaning[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _bound_arrow_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, keep batches of texts to one slice: each is buffered often, off the heap."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 7 // 8))
+        spark.conf.set(_BATCH_BYTES, SESSION_SETTINGS[_BATCH_BYTES])
 
 
 class _Call:

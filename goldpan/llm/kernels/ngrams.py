@@ -1,7 +1,8 @@
 """The tasks of n-gram scoring: blocks of documents ask shards for counts, and mix the estimates that come back."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,44 @@ class Totals(NamedTuple):
     vocabulary: int
 
 
+class Network(NamedTuple):
+    """Shards whose numbers have ``hops`` digits to the base ``fan``. An n-gram's home is its hash modulo their count.
+
+    Each hop sets one digit to that of the home, highest first, so a sender writes to no more than ``fan`` shards.
+    """
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def of(cls, shards: int, fan_out: int) -> Self:
+        """The fewest hops, and then the smallest fan within ``fan_out``, that give at least that many shards."""
+        hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+        return cls(next(fan for fan in count(1) if fan**hops >= shards), hops)
+
+    @property
+    def shards(self) -> int:
+        return self.fan**self.hops
+
+    def requests(self, hop: int, sender: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """The messages that take distinct n-grams and their counts one hop on from ``shard``."""
+        unit, digits = self._digits(hop, keys)
+        route = np.argsort(digits, kind="stable")
+        asked, bounds = _runs(digits[route].astype(np.int64))
+        address = {"sender": np.full(len(asked), sender), "shard": shard + (asked - shard // unit % self.fan) * unit}
+        return pa.record_batch(address | _packed(counts[route], bounds) | {"keys": from_bytes(keys[route], bounds)})
+
+    def totals(self, hop: int, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """The count of each n-gram, from the replies to its ``requests``."""
+        totals = np.empty(len(keys), np.int64)
+        totals[np.argsort(self._digits(hop, keys)[1], kind="stable")] = _unpacked(replies.sort_by("shard"))
+        return totals
+
+    def _digits(self, hop: int, keys: np.ndarray) -> tuple[int, np.ndarray]:
+        unit = self.fan ** (self.hops - 1 - hop)
+        return unit, (keys // unit % self.fan).astype(np.min_scalar_type(self.fan))
+
+
 def to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``doc_id``, ``trains`` and ``text`` to one row per block, with its words hashed and its tokens coded."""
     for batch in batches:
@@ -59,13 +98,12 @@ class Block:
         codes = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<u4")
         self._tokens = np.frombuffer(row["words"][0].as_py(), np.uint64)[codes]
 
-    def ngrams(self, order: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's n-gram as a number, the hashes of the distinct n-grams, and their numbers in shard order."""
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's n-gram as a number, and the hashes of the distinct n-grams."""
         grams = self._tokens
         for _ in range(order - 1):
             grams = scramble(self.preceding(grams, 1)) + self._tokens
-        numbers, keys = pd.factorize(grams)
-        return numbers, keys, np.argsort((keys % shards).astype(np.min_scalar_type(shards)), kind="stable")
+        return pd.factorize(grams)
 
     def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """The value of the token before each, or ``at_start`` for the first of a document."""
@@ -73,20 +111,22 @@ class Block:
         shifted[self.firsts] = at_start
         return shifted
 
-    def counts(self, replies: pa.Table, order: int, shards: int, deleted: bool = False) -> np.ndarray:
-        """The training count of each token's n-gram; if ``deleted``, without those in the token's own document."""
-        numbers, keys, route = self.ngrams(order, shards)
-        by_ngram = np.empty(len(keys), np.int64)
-        by_ngram[route] = _unpacked(replies.filter(pc.equal(replies["order"], order)).sort_by("shard"))
-        if not deleted:
-            return by_ngram[numbers]
+    def counts(self, replies: pa.Table, order: int, network: Network) -> tuple[np.ndarray, np.ndarray]:
+        """The training count of each token's n-gram, and what is left of it without the token's own document."""
+        numbers, keys = self.ngrams(order)
+        counts = network.totals(0, keys, replies.filter(pc.equal(replies["order"], order)))[numbers]
         own, recurring = np.ones(len(numbers), np.int64), np.flatnonzero(np.bincount(numbers)[numbers] > 1)
         within_document, _ = pd.factorize(self.owners[recurring] * len(keys) + numbers[recurring])
         own[recurring] = np.bincount(within_document)[within_document]
-        return by_ngram[numbers] - own
+        return counts, counts - own * self.trains[self.owners]
+
+    def deleted_estimates(self, counts: Sequence[np.ndarray], totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+        """The ``estimates`` from counts without each token's own document. The vocabulary stays as it is."""
+        tokens = totals.tokens - (self.lengths * self.trains)[self.owners]
+        return self.estimates(counts, totals.documents - self.trains.astype(np.int64), tokens, totals.vocabulary)
 
     def estimates(
-        self, counts: list[np.ndarray], documents: int, tokens: np.ndarray | int, vocabulary: int
+        self, counts: Sequence[np.ndarray], documents: np.ndarray | int, tokens: np.ndarray | int, vocabulary: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's bucket, and a row of uniform probabilities followed by one of relative frequencies per order."""
         # Something follows every word, so a context is as frequent as the shorter n-gram that ends one token back.
@@ -95,44 +135,63 @@ class Block:
         for place, context in enumerate(contexts):
             buckets |= np.frexp(context)[1].astype(np.int64) << (CLASS_BITS * place)
         estimates = np.full((len(counts) + 1, len(self.owners)), 1 / (vocabulary + 1))
-        for row, count, context in zip(estimates[1:], counts, [tokens, *contexts]):
-            np.divide(count, np.maximum(context, 1), out=row)
+        for row, seen, context in zip(estimates[1:], counts, [tokens, *contexts]):
+            np.divide(seen, np.maximum(context, 1), out=row)
         return buckets, estimates
 
 
-def ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the block's distinct n-grams with their counts in its own training documents."""
+def ask(order: int, network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each block's ``start`` shard, its distinct n-grams with their counts in its own training documents."""
     for batch in batches:
         for row in range(len(batch)):
             block = Block(batch.slice(row, 1))
-            numbers, keys, route = block.ngrams(order, shards)
+            numbers, keys = block.ngrams(order)
             counts = np.bincount(numbers[block.trains[block.owners]], minlength=len(keys))
-            asked, bounds = _runs((keys[route] % shards).astype(np.int64))
-            address = {"block": pa.repeat(batch["block"][row], len(asked)), "shard": asked}
-            yield pa.record_batch(address | _packed(counts[route], bounds) | {"keys": from_bytes(keys[route], bounds)})
+            yield network.requests(0, batch["block"][row].as_py(), batch["start"][row].as_py(), keys, counts)
+
+
+class Shard:
+    """The requests that have come to one shard, added up: its distinct ``keys`` and their ``counts``."""
+
+    def __init__(self, requests: pa.Table):
+        data, self._offsets = to_bytes(requests["keys"].combine_chunks())
+        self._numbers, self.keys = pd.factorize(data.view(np.uint64))
+        self.counts = np.bincount(self._numbers, _unpacked(requests)).astype(np.int64)
+        self._address = {"sender": requests["sender"], "shard": requests["shard"]}
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        """Each request answered in its own order, given the total for each key."""
+        return pa.table(self._address | _packed(totals[self._numbers], self._offsets // 8))
+
+
+def relay(network: Network, hop: int, requests: pa.Table) -> pa.Table:
+    """Add up the requests to a shard on the way, and send each of their n-grams on once."""
+    shard, number = Shard(requests), requests["shard"][0].as_py()
+    return pa.Table.from_batches([network.requests(hop, number, number, shard.keys, shard.counts)])
+
+
+def hand_back(network: Network, hop: int, requests: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer the requests to a shard on the way from the replies to what it has relayed."""
+    shard = Shard(requests)
+    return shard.replies(network.totals(hop, shard.keys, replies))
 
 
 def answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts and answer each request in its own order. The first reply also counts the n-grams."""
-    data, offsets = to_bytes(requests["keys"].combine_chunks())
-    numbers, _ = pd.factorize(data.view(np.uint64))
-    totals = np.bincount(numbers, _unpacked(requests)).astype(np.int64)
-    distinct = np.zeros(len(requests), np.int64)
-    distinct[0] = np.count_nonzero(totals)
-    address = {"block": requests["block"], "shard": requests["shard"]}
-    return pa.table(address | _packed(totals[numbers], offsets // 8) | {"distinct": distinct})
+    """Answer the requests to the n-grams' home with their sums. The first reply also counts the n-grams."""
+    shard, distinct = Shard(requests), np.zeros(len(requests), np.int64)
+    distinct[0] = np.count_nonzero(shard.counts)
+    return shard.replies(shard.counts).append_column("distinct", [distinct])
 
 
-def held_out_counts(order: int, shards: int, totals: Totals, row: pa.Table, replies: pa.Table) -> pa.Table:
+def held_out_counts(order: int, network: Network, totals: Totals, row: pa.Table, replies: pa.Table) -> pa.Table:
     """A block's training tokens, each estimated without its own document, counted by bucket and by kind.
 
     Only the ratios of a token's estimates matter for the weights. Tokens are of one kind if those ratios agree within
     a factor of two, which bounds the kinds whatever the size of the corpus.
     """
     block = Block(row)
-    counts = [block.counts(replies, length, shards, deleted=True) for length in range(1, order + 1)]
-    others = totals.tokens - block.lengths[block.owners]
-    buckets, estimates = block.estimates(counts, totals.documents - 1, others, totals.vocabulary)
+    deleted = [block.counts(replies, length, network)[1] for length in range(1, order + 1)]
+    buckets, estimates = block.deleted_estimates(deleted, totals)
     trains = block.trains[block.owners]
     kinds, ratios = buckets[trains], estimates.compress(trains, axis=1)
     ratios /= ratios.max(axis=0)
@@ -155,19 +214,23 @@ def fit_weights(kinds: pa.Table) -> pa.Table:
     return pa.table({"bucket": bucket, "weights": [weights]})
 
 
-def score(order: int, shards: int, totals: Totals, weights: dict, row: pa.Table, replies: pa.Table) -> pa.Table:
+def score(order: int, network: Network, totals: Totals, weights: dict, row: pa.Table, replies: pa.Table) -> pa.Table:
     """One row per document of a block. A bucket without held-out tokens weighs its usable estimates alike."""
     block = Block(row)
-    counts = [block.counts(replies, length, shards) for length in range(1, order + 1)]
-    buckets, estimates = block.estimates(counts, *totals)
-    numbers, buckets = pd.factorize(buckets)
-    even = _usable(buckets, order)
-    even[:, 1] = totals.tokens > 0
-    mixtures = np.array([weights.get(bucket, own / own.sum()) for bucket, own in zip(buckets.tolist(), even)])
+    counts, deleted = zip(*(block.counts(replies, length, network) for length in range(1, order + 1)))
+
+    def mixed(buckets: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        numbers, buckets = pd.factorize(buckets)
+        even = _usable(buckets, order)
+        even[:, 1] = totals.tokens > 0
+        mixtures = np.array([weights.get(bucket, own / own.sum()) for bucket, own in zip(buckets.tolist(), even)])
+        return np.log10(sum(weight[numbers] * estimate for weight, estimate in zip(mixtures.T, estimates)))
+
     by_token = {
         "n_known": (counts[0] > 0).astype(np.int64),
         "base_score": np.log10((counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)),
-        "score": np.log10(sum(weight[numbers] * estimate for weight, estimate in zip(mixtures.T, estimates))),
+        "score": mixed(*block.estimates(counts, *totals)),
+        "deleted_score": mixed(*block.deleted_estimates(deleted, totals)),
     }
     sums = {name: np.add.reduceat(values, block.firsts) for name, values in by_token.items()}
     return pa.table({"doc_id": block.ids, "held_out": ~block.trains, "n_tokens": block.lengths} | sums)

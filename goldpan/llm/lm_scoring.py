@@ -6,14 +6,15 @@ expectation-maximization on held-out counts: each training document is deleted i
 
 The counts grow with the corpus, so they are never collected or broadcast. Each block of documents sends its distinct
 n-grams, as 64-bit hashes with local counts, to shards of bounded size, and gets the totals back. However common an
-n-gram is, a block sends it once.
+n-gram is, a block sends it once. Nobody writes to more than a fixed number of shards: where there are more, shards on
+the way add up what they get and relay it, so messages stay large and their number grows in step with the corpus.
 """
 
 import math
 from functools import cached_property, partial, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -24,7 +25,11 @@ from goldpan.plans.limits import TASK_ROWS
 
 LONGEST_ORDER = 5
 
-_MESSAGE = "block long, shard long, small binary, large binary"
+# Beyond this many tasks for each core, a task works through several shards, one at a time.
+TASKS_PER_CORE = 32
+
+_REPLY = "sender long, shard long, small binary, large binary"
+_REQUEST = f"{_REPLY}, keys binary"
 
 
 class InterpolatedModel:
@@ -32,14 +37,21 @@ class InterpolatedModel:
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token, which is all that
     a null or empty text has. Every row counts and is scored, whether its id is null or repeats. With nothing to learn
-    from, all scores are 0; an empty table gives no rows. Other columns are ignored.
+    from, all scores are 0; an empty table gives no rows. Other columns are ignored. A text of any length is scored
+    whole, in a block of its own if it is over ``block_bytes``, with some 200 bytes of memory for each of its tokens.
+    ``fan_out`` bounds the messages of one sender, and has no effect on the scores.
     """
 
     def __init__(
-        self, docs: DataFrame, held_out: Column | bool = False, order: int = 3, block_bytes: int = SLICE_BYTES
+        self,
+        docs: DataFrame,
+        held_out: Column | bool = False,
+        order: int = 3,
+        block_bytes: int = SLICE_BYTES,
+        fan_out: int = 512,
     ):
-        if not 1 <= order <= LONGEST_ORDER:
-            raise ValueError(f"order must be from 1 to {LONGEST_ORDER}")
+        if not 1 <= order <= LONGEST_ORDER or fan_out < 2:
+            raise ValueError(f"order must be from 1 to {LONGEST_ORDER}, and fan_out at least 2")
         self._spark, self._order = docs.sparkSession, order
         self._id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -55,13 +67,15 @@ class InterpolatedModel:
 
         # Blocks and shards are dealt out in turn. Hashing so few large groups would give some tasks many of them.
         configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._shards = max(configured, math.ceil(2 * all_tokens / TASK_ROWS.of(self._spark)))
-        stride = next(step for step in count(last_place + 1) if math.gcd(step, self._shards) == 1)
-        self._task = ((writer * stride + place) % self._shards).cast("int")
-        self._blocks = blocks
-        replies = [self._counted(length) for length in range(1, order + 1)]
-        self._replies = reduce(DataFrame.union, replies).drop("distinct")
-        self.totals = ngrams.Totals(documents, tokens, replies[0].agg(F.sum("distinct")).first()[0] or 0)
+        shards = max(configured, math.ceil(2 * all_tokens / TASK_ROWS.of(self._spark)))
+        self.network = network = ngrams.Network.of(shards, fan_out)
+        self._tasks = min(network.shards, max(configured, TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism))
+        stride = next(step for step in count(last_place + 1) if math.gcd(step, network.shards) == 1)
+        self._start = (writer * stride + place) % network.shards
+        self._blocks = blocks.withColumn("start", self._start)
+        replies, from_homes = zip(*(self._counted(length) for length in range(1, order + 1)))
+        self._replies = reduce(DataFrame.union, replies).withColumnRenamed("sender", "block")
+        self.totals = ngrams.Totals(documents, tokens, from_homes[0].agg(F.sum("distinct")).first()[0] or 0)
 
     @cached_property
     def weights(self) -> dict[int, list[float]]:
@@ -69,7 +83,7 @@ class InterpolatedModel:
 
         From its low end, a bucket has ``CLASS_BITS`` bits for the bit length of each context's count, shortest first.
         """
-        tally = partial(ngrams.held_out_counts, self._order, self._shards, self.totals)
+        tally = partial(ngrams.held_out_counts, self._order, self.network, self.totals)
         kinds = self._answered_blocks().applyInArrow(tally, "bucket long, kind long, n long, ratios array<double>")
         ratios = F.array(*(F.sum(F.col("ratios")[place]) for place in range(self._order + 1)))
         kinds = kinds.groupBy("bucket", "kind").agg(F.sum("n").alias("n"), ratios.alias("ratios"))
@@ -77,26 +91,42 @@ class InterpolatedModel:
         return dict(stored(fitted, "mixture-weights").collect())
 
     def scores(self) -> DataFrame:
-        """``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and two scores.
+        """``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and three scores.
 
-        Both are log10 probabilities of the text: ``base_score`` under add-one unigrams, ``score`` under this model.
+        All are log10 probabilities of the text: ``base_score`` under add-one unigrams, ``score`` under this model, and
+        ``deleted_score`` under this model without the row's own counts. The model has learned its training texts by
+        heart, so only the last can rank them, among themselves or with held-out ones, for which it equals ``score``.
         """
-        score = partial(ngrams.score, self._order, self._shards, self.totals, self.weights)
+        score = partial(ngrams.score, self._order, self.network, self.totals, self.weights)
         counts = f"doc_id {self._id_type}, held_out boolean, n_tokens long, n_known long"
-        scored = self._answered_blocks().applyInArrow(score, f"{counts}, base_score double, score double")
+        schema = f"{counts}, base_score double, score double, deleted_score double"
+        scored = self._answered_blocks().applyInArrow(score, schema)
         train_tokens = F.lit(self.totals.tokens).cast("long").alias("train_tokens")
-        return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
-
-    def _counted(self, order: int) -> DataFrame:
-        """The shards' replies for one order. Orders take turns, so only one's requests are on disk at a time."""
-        requests = map_batches(self._blocks, partial(ngrams.ask, order, self._shards), f"{_MESSAGE}, keys binary")
-        shards = requests.withColumn("task", F.col("shard").cast("int")).repartitionById(self._shards, "task")
-        replies = shards.groupBy("task").applyInArrow(ngrams.answer, f"{_MESSAGE}, distinct long")
-        return stored(replies, "ngram-counts").withColumn("order", F.lit(order))
+        return scored.select(*scored.columns[:4], train_tokens, *scored.columns[4:])
+
+    def _counted(self, order: int) -> tuple[DataFrame, DataFrame]:
+        """The ``_answers`` for one order. Orders take turns, so only one's requests are on disk at a time."""
+        requests = map_batches(self._blocks, partial(ngrams.ask, order, self.network), _REQUEST)
+        replies, from_homes = self._answers(requests, next_hop=1)
+        return replies.withColumn("order", F.lit(order)), from_homes
+
+    def _answers(self, requests: DataFrame, next_hop: int) -> tuple[DataFrame, DataFrame]:
+        """The replies to ``requests``, and those that the n-grams' homes gave at the end of the way."""
+        network, shards = self.network, self._by(requests, "shard")
+        if next_hop == network.hops:
+            from_homes = stored(shards.applyInArrow(ngrams.answer, f"{_REPLY}, distinct long"), "ngram-counts")
+            return from_homes.drop("distinct"), from_homes
+        relayed = shards.applyInArrow(lambda asked: ngrams.relay(network, next_hop, asked), _REQUEST)
+        onward, from_homes = self._answers(relayed, next_hop + 1)
+        both = shards.cogroup(self._by(onward, "sender"))
+        replies = both.applyInArrow(lambda asked, told: ngrams.hand_back(network, next_hop, asked, told), _REPLY)
+        return stored(replies, "ngram-counts"), from_homes
 
     def _answered_blocks(self) -> PandasCogroupedOps:
-        blocks, replies = (
-            side.withColumn("task", self._task).repartitionById(self._shards, "task").groupBy("task", "block")
-            for side in (self._blocks, self._replies)
-        )
+        blocks, replies = (self._by(side, "block", self._start) for side in (self._blocks, self._replies))
         return blocks.cogroup(replies)
+
+    def _by(self, rows: DataFrame, key: str, shard: Column | None = None) -> GroupedData:
+        """Group by ``key``, which is a shard's number unless ``shard`` gives that. Tasks take shards in turn."""
+        task = ((F.col(key) if shard is None else shard) % self._tasks).cast("int")
+        return rows.withColumn("task", task).repartitionById(self._tasks, "task").groupBy("task", key)

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from goldpan.llm.kernels.ngrams import CLASS_BITS
+from goldpan.llm.kernels.ngrams import CLASS_BITS, Network
 from goldpan.llm.lm_scoring import InterpolatedModel
+from goldpan.plans.limits import TASK_ROWS
 from tests.llm.support import ODD_ROWS, documents, with_clashes
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings, shuffled
 
 
 def ngrams_of(text, order):
@@ -41,21 +42,30 @@ def chain_rows(count):
         yield doc_id, " ".join(f"T{word}" for word in words)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_those_from_plain_counts(spark, order):
+def plain_score(model, counts, deleted, grams):
+    score = 0.0
+    for bucket, estimates, usable in (counts.estimates(gram, deleted) for gram in grams):
+        weights = model.weights.get(bucket) or [share / sum(usable) for share in usable]
+        assert math.isclose(sum(weight * share for weight, share in zip(weights, usable)), 1)
+        score += math.log10(sum(weight * estimate for weight, estimate in zip(weights, estimates)))
+    return score
+
+
+@pytest.mark.parametrize("order, fan_out, hops", [(1, 512, 1), (3, 512, 1), (2, 2, 3)])
+def test_scores_equal_those_from_plain_counts(spark, order, fan_out, hops):
     rows = [*ODD_ROWS, *chain_rows(60)]
     held_out = {doc_id for doc_id, _ in rows if doc_id is not None and doc_id % 3 == 0}
-    model = InterpolatedModel(with_clashes(documents(spark, rows)), F.expr("doc_id % 3 = 0"), order, block_bytes=2000)
+    with settings(spark, {"spark.sql.shuffle.partitions": 5}):
+        model = InterpolatedModel(with_clashes(documents(spark, rows)), F.expr("doc_id % 3 = 0"), order, 2000, fan_out)
+    assert model.network.hops == hops
     counts, nothing = Counts([text for doc_id, text in rows if doc_id not in held_out], order), Counts([], order)
     total, expected = counts.contexts[()], []
     for doc_id, text in rows:
-        seen, score = [counts.grams[gram] for gram in ngrams_of(text, 1)], 0.0
-        for bucket, estimates, usable in (counts.estimates(gram, nothing) for gram in ngrams_of(text, order)):
-            weights = model.weights.get(bucket) or [share / sum(usable) for share in usable]
-            assert math.isclose(sum(weight * share for weight, share in zip(weights, usable)), 1)
-            score += math.log10(sum(weight * estimate for weight, estimate in zip(weights, estimates)))
+        seen = [counts.grams[gram] for gram in ngrams_of(text, 1)]
+        own = nothing if doc_id in held_out else Counts([text], order)
+        scores = [plain_score(model, counts, deleted, ngrams_of(text, order)) for deleted in (nothing, own)]
         base = sum(math.log10((count + 1) / (total + counts.vocabulary + 1)) for count in seen)
-        expected.append((doc_id, doc_id in held_out, len(seen), sum(map(bool, seen)), total, base, score))
+        expected.append((doc_id, doc_id in held_out, len(seen), sum(map(bool, seen)), total, base, *scores))
     assert_rows(model.scores(), expected)
     assert plan_of(model.scores()).count("Exchange") == 2 and "hashpartitioning" not in plan_of(model.scores())
 
@@ -77,9 +87,29 @@ def test_weights_are_those_of_exact_expectation_maximization_and_beat_unigrams(s
         np.testing.assert_allclose(model.weights[bucket], weights / weights.sum(), atol=0.02)
     base, score = model.scores().where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.7 * base
+    trained, unseen = sorted(model.scores().groupBy("held_out").avg("score", "deleted_score").collect())
+    assert abs(trained[2] - unseen[2]) < abs(trained[1] - unseen[1]) / 3
+
+
+def test_messages_grow_in_step_with_the_corpus(spark):
+    moved = []
+    for size in (25, 50, 100):
+        docs = documents(spark, list(chain_rows(size)))
+        # Every document is a block, and there is a shard for each.
+        with settings(spark, {TASK_ROWS: 86}), shuffled(spark) as totals:
+            network = InterpolatedModel(docs, order=1, block_bytes=1, fan_out=10).network
+        assert network.shards >= size and network.hops == 2
+        moved.append(totals["rows"] / size)
+    # Each hop has a request and a reply, where writing to every shard would take as many messages as documents.
+    assert max(moved) <= 2 * 2 * 10 and moved[-1] < 100 / 3
+
+
+@pytest.mark.parametrize("shards, network", [(1, (1, 1)), (512, (512, 1)), (513, (23, 2)), (26_000_000, (297, 3))])
+def test_a_network_has_the_fewest_hops_within_the_fan_out(shards, network):
+    assert Network.of(shards, 512) == network
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     untrained = InterpolatedModel(documents(spark, [(1, "a b")]), held_out=True, order=2)
-    assert_rows(untrained.scores(), [(1, True, 3, 0, 0, 0.0, 0.0)])
+    assert_rows(untrained.scores(), [(1, True, 3, 0, 0, 0.0, 0.0, 0.0)])
     assert_rows(InterpolatedModel(documents(spark, []), order=2).scores(), [])

@@ -17,7 +17,7 @@ from goldpan.llm.execution import attach, batch_function, map_batches, row_key,
 from goldpan.llm.kernels.bitplanes import Features, Weigher
 from goldpan.plans.parallelism import map_concurrently
 from goldpan.plans.ranking import number_rows
-from goldpan.plans.workspace import measure
+from goldpan.plans.workspace import materialize, measure
 
 # Gains, weights and scores are whole numbers of this many parts of a nat.
 SCALE = 1000
@@ -76,9 +76,17 @@ class ImportanceResampler:
         return self._ranked(docs, draw).drop("key")
 
     def resample(self, docs: DataFrame, draw: Draw = Draw()) -> DataFrame:
-        """The drawn rows with all their columns. Rows of equal id and text all stay if one of them is drawn."""
-        drawn = self._ranked(docs, draw).where("rank IS NOT NULL").select("key").distinct()
-        return attach(docs, drawn, spare_name("drawn"), "semi")
+        """The drawn rows with all their columns, exactly as many as ``scores`` ranks.
+
+        Rows of equal id and text have adjacent ranks. If the draw ends among them, it is undefined which of them stay.
+        """
+        keys = self._ranked(docs, draw).groupBy("key").agg(F.count("rank").alias("drawn"), F.count("*").alias("copies"))
+        keys, cut = measure(keys.where("drawn > 0"), drawn=F.expr("max(if(drawn < copies, drawn, 0))"))
+        whole = attach(docs, keys.where("drawn = copies").select("key"), spare_name("drawn"), "semi")
+        if not cut["drawn"]:
+            return whole
+        tied = attach(docs, keys.where("drawn < copies").select("key"), spare_name("tied"), "semi")
+        return whole.union(_some_of(tied, cut["drawn"]))
 
     def _ranked(self, docs: DataFrame, draw: Draw) -> DataFrame:
         result = "struct<n_words: long, n_features: long, weight: long>"
@@ -93,6 +101,12 @@ class ImportanceResampler:
         return ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
 
 
+def _some_of(rows: DataFrame, count: int) -> DataFrame:
+    """That many of the rows. A plain limit would take them all through one task."""
+    placed = materialize(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+    return number_rows(placed, ["place"], "number").where(F.col("number") < count).select("row.*")
+
+
 def _smoothed(texts: DataFrame, features: Features) -> np.ndarray:
     """One more than the number of features in each bucket. A task sends each bucket once, however many it holds."""
     partial = map_batches(texts.select(whole_text().alias("text")), features.totals, "bucket long, n long")

@@ -79,6 +79,17 @@ def test_resampling_keeps_whole_rows_that_resemble_the_target(spark):
     assert drawn.where("doc_id % 4 = 0 AND rank = 'mine'").count() > 80
 
 
+def test_a_draw_that_ends_among_equal_rows_keeps_only_its_share_of_them(spark):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 30)) for n in range(40)]
+    third = next(row[0] for row in brute_force(rows, [text for _, text in rows]) if row[5] == 3)
+    docs = with_clashes(documents(spark, rows + [rows[third]] * 20))
+    # With the corpus as its own target all gains are zero, so the copies do not change the order.
+    drawn = ImportanceResampler.fit(docs, docs).resample(docs)
+    copies = Counter(row.doc_id for row in drawn.collect())
+    assert drawn.columns == docs.columns and copies.total() == 15 and copies[third] == 13
+
+
 def test_a_text_longer_than_a_slice_and_an_empty_target(spark):
     rows = [(1, HUGE_TEXT), (2, "w1 w2")]
     docs = documents(spark, rows)

@@ -50,16 +50,20 @@ def key_skew(keys: Mapping[str, DataFrame]) -> DataFrame:
     rows per key, and ``row_pairs``: the pairs that a self-join on the key would produce. That is null if it does not
     fit 64 bits, as happens from about 4.3 billion rows on one key.
     """
-    spark = next(iter(keys.values())).sparkSession
     histograms = [
         count_by_key(table, F.col(name).alias("key"))
         .groupBy(F.lit(name).alias("key_name"), F.col("key").isNotNull().alias("present"), "n")
         .agg(F.count("*").alias("keys"), F.min("key").alias("lowest_key"))
         for name, table in keys.items()
     ]
+    return _skew_from(reduce(DataFrame.unionByName, histograms), list(keys))
+
+
+def _skew_from(histogram: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The profile from ``key_name, present, n, keys, lowest_key``: how many keys have each number of rows."""
     # N rows have at most sqrt(2N) different row counts, so these windows stay small.
     same_key = Window.partitionBy("key_name", "present")
-    histogram = reduce(DataFrame.unionByName, histograms).withColumn(
+    histogram = histogram.withColumn(
         "past_half", 2 * F.sum("keys").over(same_key.orderBy("n")) >= F.sum("keys").over(same_key)
     )
     n = F.when(F.col("present"), F.col("n"))
@@ -72,7 +76,8 @@ def key_skew(keys: Mapping[str, DataFrame]) -> DataFrame:
         F.min(F.when(F.col("past_half"), n)).alias("median_rows"),
         F.expr("sum(if(present, CAST(n AS decimal(19)) * (n - 1) * keys, 0))").alias("row_pairs"),
     )
-    profile = _names(spark, list(keys), "key_name").drop("position").join(profile, "key_name", "left").fillna(0)
+    listed = _names(histogram.sparkSession, names, "key_name").drop("position")
+    profile = listed.join(profile, "key_name", "left").fillna(0)
     return profile.withColumn("row_pairs", (F.col("row_pairs") / 2).try_cast("bigint"))
 
 

@@ -8,10 +8,11 @@ from math import log
 
 import pytest
 
+from goldpan.operators import profiling
 from goldpan.queries.catalog import ANALYSES
 from goldpan.sources.schemas import SURVEY_FIELDS
 from tests.brute_force import bag
-from tests.support import assert_rows, connect, write_folder
+from tests.support import assert_rows, connect, table, write_folder
 
 # Supports: a 70, b 50, c 45, d 20, ab 50, ac 40, bc 20, abc 20, cd 5, in 90 baskets. Frequent means 20.
 BASKETS = ["abc"] * 20 + ["ab"] * 30 + ["ac"] * 20 + ["cd"] * 5 + ["d"] * 15
@@ -164,3 +165,22 @@ def test_heavy_terms_of_the_sample_table_are_within_their_bounds(spark, data_dir
     assert {row.term for row in found} >= {term for term, n in counts.items() if n >= total / 1000}
     for term, estimate, total_tokens in found:
         assert total_tokens == total and counts[term] >= total / 2000 and abs(estimate - counts[term]) <= total / 5000
+
+
+def test_the_pairs_of_a_key_are_exact_up_to_64_bits_and_null_beyond(spark):
+    counts = [("fits", True, 2**32, 1, "k"), ("overflows", True, 2**32 + 1, 1, "k")]
+    histogram = table(spark, counts, "key_name string, present boolean, n bigint, keys bigint, lowest_key string")
+    profile = profiling._skew_from(histogram, ["fits", "overflows"]).select("key_name", "top_rows", "row_pairs")
+    assert_rows(profile, [("fits", 2**32, 2**31 * (2**32 - 1)), ("overflows", 2**32 + 1, None)])
+
+
+def test_the_factor_trace_of_one_rating_follows_from_the_lengths_of_two_vectors(spark, tmp_path):
+    train, test = [HEADER, ("u", "p", "4"), ("u", "q", "9")], [("u", "p", "5"), ("new", "p", "2")]
+    user, expected = 1.0, []
+    for number in range(1, 11):
+        item = 4 * user / (user**2 + 0.5)
+        user = 4 * item / (item**2 + 0.5)
+        error = 4 - user * item
+        expected.append((number, error**2 + (user**2 + item**2) / 2, error, (((1 + error) ** 2 + 4) / 2) ** 0.5))
+    folder = write_folder(tmp_path, ratings_train=train, ratings_test=test)
+    assert_rows(ANALYSES["als_round_trace"](spark, folder), expected)

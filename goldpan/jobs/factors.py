@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldpan.jobs.parameters import pin_parameters
-from goldpan.operators.ratings import ITEM, PAIR, USER
-from goldpan.operators.ratings.evaluation import squared_error
+from goldpan.operators.ratings import ITEM, USER
 from goldpan.operators.ratings.factorization import FACTORS_SCHEMA, AlsSettings, AlsTrainer, FactorModel, signed_start
-from goldpan.operators.ratings.validation import stack_splits
-from goldpan.plans.parallelism import prefetched
+from goldpan.operators.ratings.scoring import ErrorMeter
+from goldpan.plans.parallelism import concurrently, prefetched
 from goldpan.sources.store import Appended, Replaced, Store
+from goldpan.sources.tables import one_row
 
 
 class AlsRun:
     """Plain ALS from a start of mixed signs. It stores both sides' vectors and its errors after each iteration.
 
-    A path belongs to one run. Resuming it with other settings, or another number of ratings, is refused.
+    The training and the held-out ratings stay in their blocks throughout, for the errors as for the fit. A path belongs
+    to one run. Resuming it with other settings, or another number of ratings, is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,14 +29,14 @@ class AlsRun:
         """Do the iterations that are still missing, or none without training rows. ``test`` is only ever scored."""
         trainer, finished = AlsTrainer(train), max(self.store.batches(), default=0)
         pin_parameters(self.store, rank=settings.rank, penalty=settings.penalty, seed=settings.seed, rows=trainer.rows)
-        if not trainer.rows:
+        if not trainer.rows or finished >= settings.iterations:
             return
         users = self.store.read("users") if finished else trainer.starting_users(signed_start(settings))
-        both = stack_splits(train.select(*PAIR, "rating"), test.select(*PAIR, "rating"))
-        with trainer.blocks.in_place():
-            missing = islice(trainer.iterate(users, settings), max(0, settings.iterations - finished))
+        on_train, on_test = trainer.training_meter(train), trainer.held_out_meter(test)
+        with trainer.blocks.in_place(), on_test.blocks.in_place():
+            missing = islice(trainer.iterate(users, settings), settings.iterations - finished)
             for number, model in enumerate(prefetched(self.store.spark, missing), finished + 1):
-                trace = _errors(model, both).withColumn("round_no", F.lit(number))
+                trace = _errors(self.store.spark, model, on_train, on_test).withColumn("round_no", F.lit(number))
                 self.store.commit(number, users=model.factors[USER].frame, items=model.factors[ITEM].frame, trace=trace)
 
     def trace(self) -> DataFrame:
@@ -43,7 +44,7 @@ class AlsRun:
         return self.store.read("trace")
 
 
-def _errors(model: FactorModel, splits: DataFrame) -> DataFrame:
-    train, test = (F.avg(F.when(F.col("split") == split, squared_error())) for split in ("train", "test"))
-    errors = {"loss": train + model.mean_penalty(), "train_rmse": F.sqrt(train), "test_rmse": F.sqrt(test)}
-    return model.predict(splits).agg(*(error.alias(name) for name, error in errors.items()))
+def _errors(spark: SparkSession, model: FactorModel, on_train: ErrorMeter, on_test: ErrorMeter) -> DataFrame:
+    measures = [lambda: on_train.rmse(model.factors), lambda: on_test.rmse(model.factors), model.mean_penalty]
+    train, test, penalty = concurrently(spark, measures)
+    return one_row(spark, loss=train**2 + penalty, train_rmse=train, test_rmse=F.lit(test).cast("double"))

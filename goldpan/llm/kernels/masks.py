@@ -78,31 +78,38 @@ class Searcher:
         self.queries, self.weights, self.n_docs, self.n_terms = queries, weights, n_docs, n_terms
         self.bm25, self.k = bm25, k
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``query, doc_id, score``. The best so far are carried from block to block, and raise the bar for the next."""
+    def __call__(self, batches: Iterator[pa.RecordBatch], floors: np.ndarray | int = 1) -> Iterator[pa.RecordBatch]:
+        """``query, doc_id, score``, with no score under its query's floor.
+
+        The best so far are carried from block to block, and raise the bar for the next.
+        """
         best = [np.empty((3, 0), np.int64)] * len(self.queries.terms)
+        asked = list(zip(self.queries.terms, np.broadcast_to(floors, len(best)).tolist()))
         for row in _rows(batches):
             block = Block(row, self)
-            best = [self._improved(found, block, terms) for found, terms in zip(best, self.queries.terms)]
+            best = [self._improved(found, block, *query) for found, query in zip(best, asked)]
         query = np.repeat(np.arange(len(best)), [found.shape[1] for found in best])
         doc_id, has_id, negated_score = np.hstack(best)
         yield pa.record_batch({"query": query, "doc_id": pa.array(doc_id, mask=has_id == 0), "score": -negated_score})
 
-    def _improved(self, best: np.ndarray, block: "Block", query: np.ndarray) -> np.ndarray:
+    def _improved(self, best: np.ndarray, block: "Block", query: np.ndarray, floor: int) -> np.ndarray:
         """Score the masks with the highest bounds, ever more at a time, until no other could reach the last entry."""
         terms = block.terms_of(query)
-        bound, starts, docs = block.masks(terms, self._bar(best))
+        if block.bound(terms) < self._bar(best, floor):
+            return best
+        bound, starts, docs = block.masks(terms, self._bar(best, floor))
         done = 0
-        while done < (reaching := np.searchsorted(-bound, -self._bar(best), "right")):
+        while done < (reaching := np.searchsorted(-bound, -self._bar(best, floor), "right")):
             end = min(reaching, 4 * done + self.k)
             tried, done = docs[starts[done] : starts[end]], end
-            best = np.hstack([best, [block.doc_ids[tried], block.has_id[tried], -block.scores(terms, tried)]])
+            scored = np.array([block.doc_ids[tried], block.has_id[tried], -block.scores(terms, tried)])
+            best = np.hstack([best, scored[:, scored[2] <= -floor]])
             best = best[:, np.lexsort(best)[: self.k]]
         return best
 
-    def _bar(self, best: np.ndarray) -> int:
+    def _bar(self, best: np.ndarray, floor: int) -> int:
         """The least score that could still enter a list. A tie can, by a lower id."""
-        return -best[2, -1] if best.shape[1] == self.k else 1
+        return -best[2, -1] if best.shape[1] == self.k else floor
 
 
 class Block:
@@ -136,6 +143,10 @@ class Block:
         terms = terms[terms >= 0]
         return terms[np.argsort(-self._most[terms])]
 
+    def bound(self, terms: np.ndarray) -> int:
+        """What a document with all of the ``terms`` could score at most."""
+        return self._most[terms].sum()
+
     def masks(self, terms: np.ndarray, bar: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Group the documents by which ``terms`` they hold: descending bounds, offsets, and the documents they part.
 
@@ -144,7 +155,7 @@ class Block:
         """
         bits = np.bitwise_or.reduce(self._bitmaps[terms], axis=0)
         word, group = np.arange(len(bits)), np.zeros(len(bits), np.int64)
-        bound = np.full(len(bits), self._most[terms].sum())
+        bound = np.full(len(bits), self.bound(terms))
         for depth, term in enumerate(terms.tolist()):
             present = self._bitmaps[term][word]
             lacking = (bits & ~present) * (bound >= bar + self._most[term])

@@ -3,11 +3,15 @@
 The index is a table of blocks of documents with their postings, made where the texts lie and without a shuffle, so no
 term is a hot key. Queries go to the blocks. There, bitmap operations group the documents by the query terms that they
 hold, and the groups are scored by descending bound until none can reach the list. A task sends on only its own best.
+
+The index's files are searched in waves of growing size, each file once. The last score of a list so far is a floor for
+all tasks of the next wave. So few masks are scored and few rows shuffled, however many tasks a large corpus takes.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -24,6 +28,9 @@ from goldpan.plans.workspace import materialize, measure
 # What one entry of a query's list takes in a task.
 ENTRY_BYTES = 24
 
+# Each wave multiplies the files searched so far by this, and finds about as many entries for each place in a list.
+WAVE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class LexicalIndex:
@@ -75,14 +82,36 @@ class LexicalIndex:
         return reduce(DataFrame.union, found)
 
     def _searched(self, items: pa.Table, k: int, bm25: Bm25) -> DataFrame:
-        queries = Queries(items["text"].combine_chunks())
+        spark, queries = self.blocks.sparkSession, Queries(items["text"].combine_chunks())
         searcher = Searcher(queries, self._weights(queries), self.n_docs, self.n_terms, bm25, k)
-        shipped = self.blocks.sparkSession.sparkContext.broadcast(searcher)
-        local = map_batches(self.blocks, lambda blocks: shipped.value(blocks), "query long, doc_id long, score long")
-        ids = self.blocks.sparkSession.createDataFrame(items.drop("text").append_column("query", [range(len(items))]))
-        best = top_k(local, ["query"], [F.desc("score"), "doc_id"], k)
+        shipped = spark.sparkContext.broadcast(searcher)
+
+        def found_in(wave: DataFrame, floors: np.ndarray | int) -> DataFrame:
+            return map_batches(wave, lambda rows: shipped.value(rows, floors), "query long, doc_id long, score long")
+
+        def ranked(found: DataFrame) -> DataFrame:
+            return top_k(found, ["query"], [F.desc("score"), "doc_id"], k)
+
+        first, *later = self._waves()
+        best = ranked(found_in(first, 1))
+        for wave in later:
+            best, floors = materialize(best), np.ones(len(items), np.int64)
+            last = best.where(F.col("rank") == k).toArrow()
+            floors[last["query"].to_numpy()] = last["score"].to_numpy()
+            best = ranked(best.drop("rank").union(found_in(wave, floors)))
+        ids = spark.createDataFrame(items.drop("text").append_column("query", [range(len(items))]))
         return best.join(F.broadcast(ids), "query").select("item_id", "rank", "doc_id", "score")
 
+    def _waves(self) -> list[DataFrame]:
+        """All blocks, parted by a hash of their file's name, which Spark applies before it opens a file."""
+        files, cores = max(1, len(self.blocks.inputFiles())), self.blocks.sparkSession.sparkContext.defaultParallelism
+        ends = [files]
+        while (fewer := ends[0] // WAVE_GROWTH) >= cores / 2:
+            ends.insert(0, fewer)
+        place = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(files))
+        waves = (self.blocks.where(place.between(start, end - 1)) for start, end in pairwise([0, *ends]))
+        return [wave.select(*BLOCKS.names) for wave in waves]
+
     def _weights(self, queries: Queries) -> np.ndarray:
         """The weight of each term of the queries. Only the blocks' term lists are read for it."""
         shipped = self.blocks.sparkSession.sparkContext.broadcast(queries)

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from goldpan.llm import search
 from goldpan.llm.kernels.masks import Block, Bm25, Queries, Searcher, index_blocks
 from goldpan.llm.search import LexicalIndex
 from tests.llm.support import HUGE_TEXT, LONG_TEXT, ODD_ROWS, documents, prose, terms, with_clashes
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, settings, shuffled, table
 
 RNG = random.Random(5)
 ROWS = [*ODD_ROWS, *((2000 - n, prose(RNG, RNG.randrange(80))) for n in range(1500))]
@@ -81,6 +82,21 @@ def test_masks_group_documents_by_their_terms_and_most_are_never_scored(monkeypa
     assert len(next(searcher(blocks))) == 5 and len(scored) < len(docs) / 3
 
 
+def test_waves_open_each_file_once_and_their_floors_save_rows_but_lose_no_tie(spark, monkeypatch):
+    rows = [*ROWS, *((5000 + n, "the same copy") for n in range(400))]
+    items, moved_rows = [*ITEMS, (30, "a copy")], []
+    index = LexicalIndex.build(documents(spark, rows).repartition(32))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1 << 20, "spark.sql.adaptive.enabled": False}):
+        for growth in (100, 4):
+            monkeypatch.setattr(search, "WAVE_GROWTH", growth)
+            with shuffled(spark) as moved:
+                assert_rows(index.search(items_table(spark, items), k=10), brute_force(rows, items, k=10))
+            moved_rows.append(moved["rows"])
+        files_opened = [wave._jdf.queryExecution().toRdd().getNumPartitions() for wave in index._waves()]
+    assert len(files_opened) == 3 and sum(files_opened) == 32
+    assert moved_rows[1] < moved_rows[0], moved_rows
+
+
 def test_a_text_longer_than_a_block(spark):
     rows, items = [(1, HUGE_TEXT + " last"), (2, "w5 last"), (3, "none")], [(1, "w5 w976"), (2, "last")]
     assert_rows(LexicalIndex.build(documents(spark, rows)).search(items_table(spark, items)), brute_force(rows, items))

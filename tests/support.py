@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import random
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -38,6 +39,15 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def town_ratings(spark: SparkSession, towns: int, users: int, items: int) -> DataFrame:
+    """In each town, every user rates every item. The first user also rates the first item of the next town."""
+    cells = [(town, user, town, item) for town in range(towns) for user in range(users) for item in range(items)]
+    cells += [(town, 0, (town + 1) % towns, 0) for town in range(towns)]
+    rng = random.Random(towns)
+    rows = [(f"u{home}:{user}", f"i{town}:{item}", rng.randint(2, 10) / 2) for home, user, town, item in cells]
+    return table(spark, rows, "user_id string, item_id string, rating double")
+
+
 def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write the rows of each named table as a Parquet file, and return the folder."""
     for name, rows in tables.items():

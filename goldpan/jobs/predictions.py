@@ -15,7 +15,7 @@ from goldpan.operators.ratings.matrix import RatingMatrix, matrix_entries
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.validation import row_class
 from goldpan.plans.parallelism import concurrently
-from goldpan.plans.workspace import measure
+from goldpan.plans.workspace import measure, shuffle_cleanup
 from goldpan.sources.readers import read_predictions, read_ratings
 from goldpan.sources.tables import one_row
 from goldpan.sources.writers import check_report_path, write_predictions, write_weights
@@ -93,8 +93,9 @@ def run_blend(
     """
     for path in (output_path, weights_path):
         check_report_path(spark, path)
-    train, test, rejected = _read_split(spark, train_path, test_path, multiline)
-    blend, scored = concurrently(spark, [lambda: Blend.fit(train), lambda: with_components(train, test)])
+    with shuffle_cleanup(spark):
+        train, test, rejected = _read_split(spark, train_path, test_path, multiline)
+        blend, scored = concurrently(spark, [lambda: Blend.fit(train), lambda: with_components(train, test)])
     run = PredictionRun.of(blend.predict(scored.dropna(subset=COMPONENTS)), **rejected)
     write_weights(one_row(spark, **dict(zip(["intercept", *COMPONENTS], blend.weights))), weights_path)
     write_predictions(run.scored, output_path, summary=f"{run}\n")

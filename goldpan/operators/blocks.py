@@ -2,52 +2,73 @@
 
 Most pairs of members share only one or two groups, so a row per pair shrinks little before it is shuffled. Packed
 lists are far cheaper to move, and the task that receives them sees each of its members' pairs whole, so it can drop
-the unwanted ones before they ever become rows.
+the unwanted ones before they ever become rows. A list is copied to each block that has one of its members, so many
+members are dealt by community (see ``locality``).
 
 Cells are ``group, size, member, value`` with integer groups and members, as in ``cooccurrence.Incidence``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldpan.operators.locality import dealt
 from goldpan.plans.limits import GROUP_MEMBERS, TASK_ROWS
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import partitions_for, within_cluster
-from goldpan.plans.workspace import measure
+from goldpan.plans.workspace import materialize, measure
+
+# Finding the communities moves about as many bytes as this many copies of every list.
+LABELLING_COPIES = 8
 
 
 @dataclass(frozen=True)
 class MemberBlocks:
-    """The ``cells`` of members hashed into ``count`` blocks, each of which fits a task.
+    """The ``cells`` of members, each with its ``block``. There are ``count`` blocks, each of which fits a task.
 
     A member whose groups together are more than a task should hold is in no block, and is listed in ``too_wide``.
+    The others are hashed, unless their blocks are listed in ``places``.
     """
 
     cells: DataFrame
     count: int
     too_wide: Lookup | None = None
+    places: Lookup | None = None
 
     @classmethod
-    def of(cls, cells: DataFrame, matrix_rows: int, pairings: float) -> Self:
-        """Lay out some cells of a matrix that has ``matrix_rows`` cells, which make ``pairings`` pairs in all."""
+    def of(cls, cells: DataFrame, matrix_rows: int, pairings: float, labels: Callable[[], Lookup]) -> Self:
+        """Lay out some cells of a matrix that has ``matrix_rows`` cells, which make ``pairings`` pairs in all.
+
+        ``labels`` gives the members' communities, and is called only if they can pay off.
+        """
         spark = cells.sparkSession
         limit = TASK_ROWS.of(spark)
         if matrix_rows <= limit:
             # No block can receive more than the whole matrix, so there is nothing to measure.
-            return cls(cells, min(partitions_for(spark, pairings), spark.sparkContext.defaultParallelism))
+            return cls(cells, min(partitions_for(spark, pairings), spark.sparkContext.defaultParallelism))._filled()
+        loads = cells.selectExpr("member", "size AS reach", f"least(size, {_usual_size(cells, limit // 2)}) AS weight")
         fits = F.col("reach") <= limit
-        members = cells.groupBy("member").agg(F.sum("size").alias("reach"))
-        members, totals = measure(members, entries=F.sum(F.when(fits, F.col("reach"))), too_wide=F.count_if(~fits))
-        count = partitions_for(spark, totals["entries"] or 0)
-        if not totals["too_wide"]:
-            return cls(cells, count)
-        too_wide = Lookup.of(members.where(~fits).select("member"))
-        return cls(too_wide.attach_to(cells, "member", "anti"), count, too_wide)
+        members = loads.groupBy("member").agg(F.sum("reach").alias("reach"), F.sum("weight").alias("weight"))
+        members, totals = measure(members, entries=F.sum(F.when(fits, F.col("weight"))), too_wide=F.count_if(~fits))
+        entries = totals["entries"] or 0
+        count, too_wide, places = partitions_for(spark, entries), None, None
+        if totals["too_wide"]:
+            too_wide = Lookup.of(members.where(~fits).select("member"))
+        if entries > LABELLING_COPIES * max(limit, matrix_rows):
+            places = Lookup.of(dealt(members.where(fits), "member", labels(), count).select("member", "block"))
+        return cls(cells, count, too_wide, places)._filled()
+
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``block`` of each row's ``member``, which must be one of these. The ``too_wide`` ones drop out."""
+        if self.places is not None:
+            return self.places.attach_to(rows, "member")
+        if self.too_wide is not None:
+            rows = self.too_wide.attach_to(rows, "member", "anti")
+        return rows.withColumn("block", F.expr(f"CAST(pmod(xxhash64(member), {self.count}) AS int)"))
 
     def apply(
         self,
@@ -62,9 +83,8 @@ class MemberBlocks:
         """
         spark = partners.sparkSession
         partitions = within_cluster(spark, self.count)
-        block = f"CAST(pmod(xxhash64(member), {self.count}) AS int) AS block"
         slices = f"ceil(size / {GROUP_MEMBERS.of(spark)})"
-        needs = self.cells.selectExpr("group", f"explode(sequence(0, {slices} - 1)) AS slice", block)
+        needs = self.cells.selectExpr("group", f"explode(sequence(0, {slices} - 1)) AS slice", "block")
         entry = F.struct(*listed).alias("entry")
         entries = partners.select("group", F.expr(f"pmod(xxhash64(member), {slices}) AS slice"), entry)
         lists = (
@@ -77,10 +97,29 @@ class MemberBlocks:
             .drop("blocks")
         )
         # Cells get empty lists, because Spark takes quadratic time to write a run of null lists to Arrow.
-        cells = self.cells.selectExpr("group", "member", "value", block, *(f"array() AS `{name}s`" for name in listed))
+        no_lists = {f"{name}s": F.array() for name in listed}
+        cells = self.cells.select("group", "member", "value", "block").withColumns(no_lists)
         rows = cells.unionByName(lists, allowMissingColumns=True)
 
         def on_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from kernel(pa.Table.from_batches(batches))
 
         return rows.repartitionById(partitions, "block").groupBy("block").applyInArrow(on_block, schema)
+
+    def _filled(self) -> Self:
+        cells = self.addressed(self.cells)
+        return replace(self, cells=cells if self.places is None else materialize(cells))
+
+
+def _usual_size(cells: DataFrame, room: int) -> int:
+    """A size such that all larger groups together fit in ``room``.
+
+    A block gets a list once, however many of its members share it. So these few do not call for more blocks.
+    """
+    groups = cells.select("group", "size").distinct()
+    classes = groups.groupBy(F.expr("shiftleft(1L, int(ceil(log2(size))))")).agg(F.sum("size")).collect()
+    size = 1
+    for size, entries in sorted(classes, reverse=True):
+        if (room := room - entries) < 0 or size <= GROUP_MEMBERS.of(cells.sparkSession) // 4:
+            break
+    return size

@@ -23,6 +23,7 @@ from goldpan.kernels.overlaps import Wanted
 from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.crowds import CrowdNeighbors, with_crowd_shares
 from goldpan.operators.intersections import intersections
+from goldpan.operators.locality import communities
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import CROWD_MEMBERS, GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
@@ -106,6 +107,11 @@ class Incidence:
         cells = self.cells.where(self.is_crowded)
         return materialize(cells if "deviation" in cells.columns else cells.withColumn("deviation", F.lit(0.0)))
 
+    @cached_property
+    def labels(self) -> Lookup:
+        """The members' communities, found once for any number of searches."""
+        return communities(self.cells, "member", "group")["member"]
+
     def all_pairs(self, focus: Lookup | None = None) -> DataFrame:
         """Every pair that shares a group."""
         return self._pairs_involving(self.cells, focus)
@@ -180,7 +186,7 @@ class Incidence:
         return sums.where((F.col("n_common") >= wanted.min_common) & (F.col("dot") >= wanted.min_dot))
 
     def blocks_of(self, cells: DataFrame) -> MemberBlocks:
-        return MemberBlocks.of(cells, self.rows, self.pairings)
+        return MemberBlocks.of(cells, self.rows, self.pairings, lambda: self.labels)
 
     def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """``member, value, partner, partner_value`` for each ``left`` cell and each cell of its group in ``right``.

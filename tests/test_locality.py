@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from goldpan.operators.locality import communities, dealt
 from goldpan.operators.ratings import ITEM, USER
 from goldpan.operators.ratings.factorization import AlsSettings, AlsTrainer, positive_start
+from goldpan.operators.ratings.matrix import RatingMatrix
+from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.plans.limits import TASK_ROWS
-from tests.support import settings, town_ratings
+from tests.brute_force import ItemModel
+from tests.support import assert_rows, settings, town_ratings
 
 
 @pytest.mark.parametrize(("towns", "users"), [(1, 2000), (100, 20)])
@@ -27,3 +30,21 @@ def test_a_vector_goes_to_few_blocks_however_many_there_are(spark):
         messages = trainer.blocks.send(USER, trainer.starting_users(positive_start(AlsSettings(rank=1))))
         vectors = messages.agg(F.sum(F.length("numbers")) / 8).first()[0]
     assert 60 * 20 <= vectors < 1.5 * 60 * 20
+
+
+def test_a_list_goes_to_few_blocks_and_a_popular_one_does_not_multiply_them(spark):
+    ratings = town_ratings(spark, towns=60, users=20, items=10)
+    famous = ratings.selectExpr(USER, "'famous'", "3D").distinct()
+    with settings(spark, {TASK_ROWS: 13_000}):
+        incidence = RatingMatrix(ratings.union(famous)).centered(USER)
+        blocks = incidence.blocks_of(incidence.cells)
+    assert blocks.count < 25
+    assert blocks.cells.select("group", "block").distinct().count() < 1.6 * 60 * 10
+
+
+def test_predictions_from_blocks_by_community_are_exact(spark):
+    ratings = town_ratings(spark, towns=12, users=8, items=14)
+    asked, expected = ratings.where("rating = 3"), ItemModel(ratings.collect())
+    with settings(spark, {TASK_ROWS: 1300}):
+        predicted = NeighborhoodModel(RatingMatrix(ratings), ITEM).predict(asked).drop("has_neighbors")
+    assert_rows(predicted, [(*row, expected.predict(*row[:2])) for row in asked.collect()])

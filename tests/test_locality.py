@@ -5,14 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from goldpan.operators.cooccurrence import Incidence
 from goldpan.operators.locality import communities, dealt
 from goldpan.operators.ratings import ITEM, USER
 from goldpan.operators.ratings.factorization import AlsSettings, AlsTrainer, positive_start
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
-from goldpan.plans.limits import TASK_ROWS
+from goldpan.plans.limits import CROWD_MEMBERS, TASK_ROWS
 from tests.brute_force import ItemModel
-from tests.support import assert_rows, settings, town_ratings
+from tests.support import assert_rows, settings, shuffled, town_ratings
 
 
 @pytest.mark.parametrize(("towns", "users"), [(1, 2000), (100, 20)])
@@ -48,3 +49,16 @@ def test_predictions_from_blocks_by_community_are_exact(spark):
     with settings(spark, {TASK_ROWS: 1300}):
         predicted = NeighborhoodModel(RatingMatrix(ratings), ITEM).predict(asked).drop("has_neighbors")
     assert_rows(predicted, [(*row, expected.predict(*row[:2])) for row in asked.collect()])
+
+
+def test_a_crowd_that_fits_the_blocks_gives_the_same_estimates_without_a_row_per_candidate(spark, monkeypatch):
+    ratings = town_ratings(spark, towns=2, users=150, items=6)
+    famous = ratings.selectExpr(USER, "'famous'", f"1D + pmod(hash({USER}), 5)").distinct()
+    asked = ratings.where("item_id LIKE '%:1'").drop("rating")
+    with settings(spark, {CROWD_MEMBERS: 200}):
+        model = NeighborhoodModel(RatingMatrix(ratings.union(famous)), USER)
+        with shuffled(spark) as moved:
+            estimates = model.estimate(asked, neglected=0.15).collect()
+        assert moved["rows"] < 300 * 150 / 4
+        monkeypatch.setattr(Incidence, "crowds_fit_blocks", property(lambda _: False))
+        assert_rows(estimates, model.estimate(asked, neglected=0.15))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.operators.cooccurrence import Incidence, summed
+from goldpan.operators.cooccurrence import Incidence, as_pair, summed
 from goldpan.operators.itemsets.baskets import MinSupport, complete_pairs
+from goldpan.plans.limits import GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
 from goldpan.plans.parallelism import concurrently
 from goldpan.plans.workspace import materialize
@@ -39,12 +40,12 @@ class FrequentPairs(StreamJob):
 
     def changes(self, rows: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of(rows.select("basket_id").distinct())
-        earlier = self.store.read("memberships", matching=touched)
-        continued = earlier.select("basket_id").distinct()
-        fresh, n_continued, n_before = concurrently(
-            self.spark, [lambda: materialize(rows.subtract(earlier)), continued.count, self._n_baskets]
+        # Picking out too many baskets to broadcast would shuffle all stored rows once more for each step below.
+        earlier = self.store.read("memberships", matching=touched if touched.is_small else None)
+        opened = touched.frame.join(earlier.select("basket_id").distinct(), "basket_id", "anti")
+        fresh, n_new, n_before = concurrently(
+            self.spark, [lambda: materialize(rows.subtract(earlier)), opened.count, self._n_baskets]
         )
-        n_new = touched.rows - n_continued
         items = fresh.groupBy("item").agg(F.count("*").alias("support"))
         tracked = self._tracked(items, self.min_support.of(n_before + n_new))
         return {
@@ -79,6 +80,21 @@ class FrequentPairs(StreamJob):
         cells = tracked.attach_to(rows, "item").selectExpr(
             "basket_id AS group", "item AS member", "1D AS value", "is_fresh OR is_new AS in_focus"
         )
-        incidence = Incidence.of(materialize(cells))
-        pairs = summed(incidence.products(incidence.cells))
+        if tracked.rows <= GROUP_MEMBERS.of(self.spark):
+            pairs = _pairs_in_lists(cells)
+        else:
+            incidence = Incidence.of(materialize(cells))
+            pairs = summed(incidence.products(incidence.cells))
         return pairs.selectExpr("a AS item_a", "b AS item_b", "n_common AS support")
+
+
+def _pairs_in_lists(cells: DataFrame) -> DataFrame:
+    """``a, b, n_common`` over the pairs with a cell ``in_focus``, in one shuffle of baskets known to be short."""
+    lists = cells.repartition("group").groupBy("group")
+    lists = lists.agg(
+        F.expr("collect_list(if(in_focus, member, NULL)) AS focus"),
+        F.expr("collect_list(if(in_focus, NULL, member)) AS rest"),
+    )
+    firsts = lists.selectExpr("concat(focus, rest) AS members", "posexplode(focus) AS (place, member)")
+    pairs = firsts.selectExpr("member", "explode(slice(members, place + 2, size(members))) AS partner")
+    return pairs.withColumns(as_pair("member", "partner")).groupBy("a", "b").agg(F.count("*").alias("n_common"))

@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from goldpan.llm.kernels.words import SLICE_BYTES, slices
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.workspace import SHUFFLE_CLEANUP, new_folder, shuffle_cleanup
+from goldpan.plans.workspace import SHUFFLE_CLEANUP as _SHUFFLE_CLEANUP
+from goldpan.plans.workspace import new_folder
+from goldpan.plans.workspace import shuffle_cleanup as _shuffle_cleanup
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a session for corpus jobs should start with. The operators never change a setting that the session has made.
-SESSION_SETTINGS = {_BATCH_BYTES: str(SLICE_BYTES * 7 // 8), SHUFFLE_CLEANUP: "true"}
+SESSION_SETTINGS = {_BATCH_BYTES: str(SLICE_BYTES * 7 // 8), _SHUFFLE_CLEANUP: "true"}
 
 # A hash table for a join cannot spill, so no task gets more than about this much to build one from.
 HASHED_BYTES = 64 << 20
@@ -125,7 +127,7 @@ def stored(frame: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or new_folder(spark, label)
-    with shuffle_cleanup(spark):
+    with _shuffle_cleanup(spark):
         frame.write.options(**_WIDE_ROWS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

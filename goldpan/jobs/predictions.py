@@ -14,27 +14,35 @@ from goldpan.operators.ratings.factorization import AlsTrainer
 from goldpan.operators.ratings.matrix import RatingMatrix, matrix_entries
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.validation import row_class
-from goldpan.plans.parallelism import concurrently
+from goldpan.plans.parallelism import concurrently, once
 from goldpan.plans.workspace import measure, shuffle_cleanup
 from goldpan.sources.readers import read_predictions, read_ratings
 from goldpan.sources.tables import one_row
 from goldpan.sources.writers import check_report_path, write_predictions, write_weights
 
 
-def predict_item_based(entries: DataFrame, test: DataFrame) -> DataFrame:
-    return NeighborhoodModel(RatingMatrix(entries, are_entries=True), ITEM).predict(test).drop("has_neighbors")
+class TrainingSet:
+    """Materialized ``matrix_entries``, and their ``matrix``, which is built once for all the models that ask for it."""
 
+    def __init__(self, entries: DataFrame):
+        self.entries = entries
+        self.matrix = once(lambda: RatingMatrix(entries, are_entries=True))
 
-def predict_user_based(entries: DataFrame, test: DataFrame) -> DataFrame:
-    return NeighborhoodModel(RatingMatrix(entries, are_entries=True), USER).predict(test).drop("has_neighbors")
 
+def predict_item_based(train: TrainingSet, test: DataFrame) -> DataFrame:
+    return NeighborhoodModel(train.matrix(), ITEM).predict(test).drop("has_neighbors")
 
-def predict_als(entries: DataFrame, test: DataFrame) -> DataFrame:
-    return AlsTrainer(entries, are_entries=True).fit().predict_rescaled(test)
 
+def predict_user_based(train: TrainingSet, test: DataFrame) -> DataFrame:
+    return NeighborhoodModel(train.matrix(), USER).predict(test).drop("has_neighbors")
 
-# Each takes the materialized ``matrix_entries`` of the training set, and the test rows.
-PREDICTORS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+
+def predict_als(train: TrainingSet, test: DataFrame) -> DataFrame:
+    return AlsTrainer(train.entries, are_entries=True).fit().predict_rescaled(test)
+
+
+# Each takes the training set and the test rows.
+PREDICTORS: dict[str, Callable[[TrainingSet, DataFrame], DataFrame]] = {
     "item": predict_item_based,
     "user": predict_user_based,
     "als": predict_als,
@@ -79,7 +87,7 @@ def run_predictions(
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
     check_report_path(spark, output_path)
     train, test, rejected = _read_split(spark, train_path, test_path, multiline)
-    run = PredictionRun.of(PREDICTORS[model](train, test), **rejected)
+    run = PredictionRun.of(PREDICTORS[model](TrainingSet(train), test), **rejected)
     write_predictions(run.scored, output_path, summary=f"{run}\n")
     return run
 

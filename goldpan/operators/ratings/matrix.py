@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
 from goldpan.operators.cooccurrence import Incidence, size_totals
-from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
+from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, other_side
 from goldpan.operators.ratings.means import MeanModel, pooled_mean
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import map_concurrently
+from goldpan.plans.parallelism import map_concurrently, once
 from goldpan.plans.ranking import with_ordered_codes
 from goldpan.plans.workspace import materialize
 
@@ -42,6 +42,7 @@ class RatingMatrix:
         self._entries = ratings if are_entries else materialize(matrix_entries(ratings))
         self.sides = dict(zip(PAIR, map_concurrently(ratings.sparkSession, self._side, PAIR)))
         self.means = MeanModel(self.sides[USER], self.sides[ITEM], self.sides[USER].totals["overall"])
+        self._coded = once(self._coded_entries)
 
     def centered(self, by: str) -> Incidence:
         """The matrix with the ids of ``by`` as members and those of the other side as groups.
@@ -49,14 +50,27 @@ class RatingMatrix:
         A cell's ``deviation`` is its entry minus the member's mean. Its ``value`` is that over the member's norm, so
         the dot product of two members is their mean-centred cosine. A member without variance has only zeros.
         """
-        via = other_side(by)
-        members, groups = self.sides[by], self.sides[via]
-        cells = members.select("norm", **{by: "id"}, member="code", mean="mean_rating").attach_to(self._entries, by)
-        cells = groups.select(**{via: "id"}, group="code", size="degree").attach_to(cells, via)
-        deviation = F.col("mean_rating") - F.col("mean")
-        value = F.when(F.col("norm") >= EPSILON, deviation / F.col("norm")).otherwise(0.0)
-        cells = materialize(cells.select("group", "size", "member", deviation.alias("deviation"), value.alias("value")))
-        return Incidence.measured(cells, in_blocks=True, totals=groups.totals)
+        member, group = SIDES[by], SIDES[other_side(by)]
+        deviation, norm = F.col("rating") - F.col(f"{member}_mean"), F.col(f"{member}_norm")
+        columns = {
+            "group": F.col(f"{group}_code"),
+            "size": F.col(f"{group}_degree"),
+            "member": F.col(f"{member}_code"),
+            "deviation": deviation,
+            "value": F.when(norm >= EPSILON, deviation / norm).otherwise(0.0),
+        }
+        cells = self._coded().select(*(column.alias(name) for name, column in columns.items()))
+        return Incidence.measured(cells, in_blocks=True, totals=self.sides[other_side(by)].totals)
+
+    def _coded_entries(self) -> DataFrame:
+        """Each ``rating`` with the code, degree, mean and norm of both its ids, which serves either direction."""
+        entries = self._entries.select(*PAIR, F.col("mean_rating").alias("rating"))
+        traits = {"code": "code", "degree": "degree", "mean": "mean_rating", "norm": "norm"}
+        # A side that is broadcast comes last, so that its columns are not carried through the other's shuffle.
+        for by in sorted(PAIR, key=lambda by: self.sides[by].is_small):
+            named = {f"{SIDES[by]}_{name}": column for name, column in traits.items()}
+            entries = self.sides[by].select(**{by: "id"}, **named).attach_to(entries, by).drop(by)
+        return materialize(entries)
 
     def _side(self, by: str) -> Lookup:
         # The squared distances from the mean follow from the variance, which Spark computes stably in one pass.

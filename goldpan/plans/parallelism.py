@@ -1,9 +1,10 @@
 """Keeping every core busy: partition counts that follow the data, and independent jobs run side by side."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 from typing import TypeVar
 from urllib.parse import unquote
@@ -86,6 +87,17 @@ def map_concurrently(spark: SparkSession, job: Callable[[Input], Result], inputs
     return concurrently(spark, [partial(job, value) for value in inputs])
 
 
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """Run ``job`` when its result is first wanted. Concurrent callers wait for that run and share its result."""
+    lock, cached = threading.Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def prefetched(spark: SparkSession, steps: Iterator[Result]) -> Iterator[Result]:
     """Yield from ``steps``, computing each next one while the caller is still busy storing the last."""
     advance = inheritable_thread_target(spark)(lambda: list(islice(steps, 1)))

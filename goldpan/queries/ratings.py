@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldpan.jobs.predictions import PREDICTORS, run_blend, run_predictions
+from goldpan.jobs.predictions import PREDICTORS, TrainingSet, run_blend, run_predictions
 from goldpan.jobs.ratings import SimilarItemLists, store_encoded_ratings
 from goldpan.jobs.serving import SimilarityCache
 from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, matrix
@@ -158,7 +158,7 @@ def cf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and error bands of the item-based, user-based and factor predictions, as read back from their files."""
-    train = materialize(matrix.matrix_entries(training_ratings(spark, data_dir)))
+    train = TrainingSet(materialize(matrix.matrix_entries(training_ratings(spark, data_dir))))
     test = held_out_ratings(spark, data_dir)
 
     def errors(model: str) -> DataFrame:

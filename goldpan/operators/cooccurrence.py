@@ -11,7 +11,7 @@ Pair tables have the columns ``a, b, n_common, dot`` with ``a < b``. Where ``tra
 ``a`` follow as ``member_<name>`` and those of ``b`` as ``partner_<name>``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import Any, Self
@@ -75,6 +75,7 @@ class Incidence:
     largest: int
     pairings: float
     crowded_above: int | None
+    shared_labels: Callable[[], Lookup] | None = None
 
     @classmethod
     def of(cls, cells: DataFrame, in_blocks: bool = False) -> Self:
@@ -116,8 +117,8 @@ class Incidence:
 
     @cached_property
     def labels(self) -> Lookup:
-        """The members' communities, found once for any number of searches."""
-        return communities(self.cells, "member", "group")["member"]
+        """The members' communities, found once for any number of searches, or shared with another view of the cells."""
+        return self.shared_labels() if self.shared_labels else communities(self.cells, "member", "group")["member"]
 
     def all_pairs(self, focus: Lookup | None = None) -> DataFrame:
         """Every pair that shares a group."""

@@ -1,10 +1,13 @@
 """The sparse rating matrix."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
 from goldpan.operators.cooccurrence import Incidence, size_totals
+from goldpan.operators.locality import communities
 from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, other_side
 from goldpan.operators.ratings.means import MeanModel, pooled_mean
 from goldpan.plans.lookup import Lookup
@@ -43,6 +46,11 @@ class RatingMatrix:
         self.sides = dict(zip(PAIR, map_concurrently(ratings.sparkSession, self._side, PAIR)))
         self.means = MeanModel(self.sides[USER], self.sides[ITEM], self.sides[USER].totals["overall"])
         self._coded = once(self._coded_entries)
+        self._communities = once(lambda: communities(self._coded(), "user_code", "item_code"))
+
+    def labels(self, by: str) -> Lookup:
+        """The communities of one side's codes. Both sides' are found together, when either is first wanted."""
+        return self._communities()[f"{SIDES[by]}_code"]
 
     def centered(self, by: str) -> Incidence:
         """The matrix with the ids of ``by`` as members and those of the other side as groups.
@@ -60,7 +68,8 @@ class RatingMatrix:
             "value": F.when(norm >= EPSILON, deviation / norm).otherwise(0.0),
         }
         cells = self._coded().select(*(column.alias(name) for name, column in columns.items()))
-        return Incidence.measured(cells, in_blocks=True, totals=self.sides[other_side(by)].totals)
+        incidence = Incidence.measured(cells, in_blocks=True, totals=self.sides[other_side(by)].totals)
+        return replace(incidence, shared_labels=lambda: self.labels(by))
 
     def _coded_entries(self) -> DataFrame:
         """Each ``rating`` with the code, degree, mean and norm of both its ids, which serves either direction."""

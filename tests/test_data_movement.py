@@ -2,7 +2,7 @@
 
 import pytest
 
-from goldpan.operators.ratings import ITEM, PAIR, other_side
+from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.plans.limits import BROADCAST_BYTES
@@ -26,3 +26,13 @@ def test_the_second_direction_of_a_matrix_shuffles_nothing(spark, first):
     expected = ItemModel(rows := ratings.collect())
     predicted = models[ITEM].predict(ratings).drop("has_neighbors")
     assert_rows(predicted, [(*row, expected.predict(*row[:2])) for row in rows])
+
+
+def test_both_directions_of_a_matrix_share_their_communities(spark):
+    matrix = RatingMatrix(town_ratings(spark, towns=6, users=8, items=5))
+    by_user, by_item = matrix.centered(USER), matrix.centered(ITEM)
+    assert by_user.labels.rows == 6 * 8
+    with shuffled(spark) as moved:
+        assert by_item.labels.rows == 6 * 5
+    assert not moved["rows"]
+    assert_rows(by_item.labels.frame.groupBy("label").count().select("count"), [(5,)] * 6)

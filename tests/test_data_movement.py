@@ -1,11 +1,15 @@
 """How much the rating and basket jobs move and hold, with their results checked against brute force."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
+from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
-from goldpan.plans.limits import BROADCAST_BYTES
+from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS
 from tests.brute_force import ItemModel
 from tests.support import assert_rows, settings, shuffled, town_ratings
 
@@ -36,3 +40,18 @@ def test_both_directions_of_a_matrix_share_their_communities(spark):
         assert by_item.labels.rows == 6 * 5
     assert not moved["rows"]
     assert_rows(by_item.labels.frame.groupBy("label").count().select("count"), [(5,)] * 6)
+
+
+def test_a_long_list_is_asked_for_once_per_block_and_only_askers_get_its_details(spark):
+    cells = spark.range(2000).selectExpr("0L AS group", "2000L AS size", "id AS member", "1D AS value", "2D AS centre")
+    asking = cells.withColumns({"value": F.expr("if(member = 0, NULL, value)"), "block": F.expr("int(member % 2)")})
+
+    def lengths(rows):
+        counts = {name: [len(pc.list_flatten(rows[name]))] for name in ("members", "centres")}
+        yield pa.record_batch({"block": rows["block"][:1].combine_chunks(), **counts})
+
+    with settings(spark, {GROUP_MEMBERS: 20}), shuffled(spark) as moved:
+        schema = "block int, members bigint, centres bigint"
+        received = MemberBlocks(asking, 2).apply(lengths, schema, cells, on_request=["centre"])
+        assert_rows(received, [(0, 2000, 2000), (1, 2000, 0)])
+    assert moved["rows"] < 3 * 2000

@@ -8,6 +8,7 @@ members are dealt by community (see ``locality``).
 Cells are ``group, size, member, value`` with integer groups and members, as in ``cooccurrence.Incidence``.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,6 +28,9 @@ from goldpan.plans.workspace import materialize, measure
 # Finding the communities moves about as many bytes as this many copies of every list.
 LABELLING_COPIES = 8
 
+# Merging leaves about this many blocks for each core, so that uneven ones even out.
+MERGED_BLOCKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class MemberBlocks:
@@ -60,7 +64,8 @@ class MemberBlocks:
         if matrix_rows <= limit and burdens is None:
             # No block can receive more than the whole matrix, so there is nothing to measure.
             return cls(cells, min(partitions_for(spark, pairings), spark.sparkContext.defaultParallelism))._filled()
-        loads = cells.selectExpr("member", "size AS reach", f"least(size, {_usual_size(cells, limit // 2)}) AS weight")
+        weight = f"least(size, {_usual_size(cells, limit // 2)}) AS weight"
+        loads = cells.selectExpr("member", "size AS reach", weight)
         if burdens is not None:
             loads = loads.union(burdens.select("member", "entries", "entries"))
         fits = F.col("reach") <= limit
@@ -72,7 +77,9 @@ class MemberBlocks:
             too_wide = Lookup.of(members.where(~fits).select("member"))
         if entries > LABELLING_COPIES * max(limit, matrix_rows):
             places = Lookup.of(dealt(members.where(fits), "member", labels(), count).select("member", "block"))
-        return cls(cells, count, too_wide, places)._filled()
+        blocks = cls(cells, count, too_wide, places)._filled()
+        can_merge = places is not None and burdens is None and count > _fewest_merged(cells)
+        return blocks._merged(weight, limit // 2) if can_merge else blocks
 
     def addressed(self, rows: DataFrame) -> DataFrame:
         """Add the ``block`` of each row's ``member``, which must be one of these. The ``too_wide`` ones drop out."""
@@ -147,6 +154,24 @@ class MemberBlocks:
         cells = self.addressed(self.cells)
         return replace(self, cells=cells if self.places is None else materialize(cells))
 
+    def _merged(self, weight: str, room: int) -> Self:
+        """Join consecutive blocks for as long as their cells and the ``weight`` of their lists fit in ``room``.
+
+        Blocks are dealt as if no two members shared a list. Those of a community share most, which leaves room.
+        """
+        lists = self.cells.selectExpr("block", "group", weight).groupBy("block", "group", "weight").count()
+        loads = dict(lists.groupBy("block").agg(F.expr("sum(weight + count)")).collect())
+        room = min(room, sum(loads.values()) / _fewest_merged(self.cells))
+        numbers, number, filled = [], 0, 0
+        for load in (loads.get(block, 0) for block in range(self.count)):
+            if filled and filled + load > room:
+                number, filled = number + 1, 0
+            numbers.append(number)
+            filled += load
+        block = F.from_json(F.lit(json.dumps(numbers)), "array<int>")[F.col("block")]
+        places = replace(self.places, frame=self.places.frame.withColumn("block", block))
+        return replace(self, cells=self.cells.withColumn("block", block), count=number + 1, places=places)
+
 
 def with_traits(pairs: DataFrame, traits: Lookup, keys: DataFrame | None = None) -> DataFrame:
     """Add each other column of a table of ``member``s to pairs, as ``member_<name>`` and ``partner_<name>``.
@@ -159,6 +184,10 @@ def with_traits(pairs: DataFrame, traits: Lookup, keys: DataFrame | None = None)
     return pairs
 
 
+def _fewest_merged(cells: DataFrame) -> int:
+    return MERGED_BLOCKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
+
+
 def _usual_size(cells: DataFrame, room: int) -> int:
     """A size such that all larger groups together fit in ``room``.
 

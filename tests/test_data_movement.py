@@ -9,7 +9,7 @@ from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
-from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS
+from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
 from tests.brute_force import ItemModel
 from tests.support import assert_rows, settings, shuffled, town_ratings
 
@@ -55,3 +55,14 @@ def test_a_long_list_is_asked_for_once_per_block_and_only_askers_get_its_details
         received = MemberBlocks(asking, 2).apply(lengths, schema, cells, on_request=["centre"])
         assert_rows(received, [(0, 2000, 2000), (1, 2000, 0)])
     assert moved["rows"] < 3 * 2000
+
+
+def test_blocks_are_sized_by_the_lists_that_they_get_and_not_by_their_pairs(spark):
+    with settings(spark, {TASK_ROWS: 12_000}):
+        incidence = RatingMatrix(town_ratings(spark, towns=40, users=60, items=5)).centered(USER)
+        blocks = incidence.blocks_of(incidence.cells)
+    lists = blocks.cells.select("block", "group", "size").distinct()
+    received = dict(lists.groupBy("block").sum("size").collect())
+    assert blocks.count < incidence.pairings / 12_000 / 3 and set(received) <= set(range(blocks.count))
+    assert max(received.values()) <= 12_000 // 2 and sum(received.values()) < 1.7 * incidence.rows
+    assert_rows(blocks.addressed(incidence.cells).select("member", "block"), blocks.cells.select("member", "block"))

@@ -34,10 +34,13 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     items = number_rows(items, [F.desc("length"), ITEM], "place")
     items = items.selectExpr("*", f"place div {block_items} AS block", f"place % {block_items} AS slot")
     items = Lookup.of(items, matches="n_ratings", longest_later=F.expr("max(if(block > 0, length, NULL))"))
-    rated = items.select(ITEM, "block", "slot").attach_to(ratings.select(*PAIR), ITEM)
     shards = max(1, math.ceil(model.factors[USER].rows / USERS_PER_TILE))
     partitions = partitions_for(users.sparkSession, n * model.settings.rank * model.factors[USER].rows)
 
+    def rated(wanted: DataFrame) -> DataFrame:
+        slots = Lookup.of(wanted.select(ITEM, "block", "slot", "n_ratings"), matches="n_ratings")
+        return slots.select(ITEM, "block", "slot").attach_to(ratings.select(*PAIR), ITEM)
+
     def score(requests: DataFrame, seen: DataFrame) -> DataFrame:
         requests = requests.withColumn("shard", F.pmod(F.xxhash64(USER), F.lit(shards)))
         seen = seen.groupBy(USER, "block").agg(F.collect_set("slot").alias("rated"))
@@ -49,7 +52,7 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
             lambda left, right: best_unrated(left, right, n), "user_id string, rank int, item_id string, score double"
         )
 
-    first = score(users.withColumn("block", F.expr("0L")), rated.where("block = 0"))
+    first = score(users.withColumn("block", F.expr("0L")), rated(items.frame.where("block = 0")))
     longest = items.totals["longest_later"]
     if longest is None:
         return first
@@ -63,10 +66,11 @@ def recommend_items(model: FactorModel, ratings: DataFrame, n: int = 10, block_i
     blocks = items.frame.where("block > 0 AND slot = 0")
     blocks = blocks.select("block", F.col("length").alias("reach"), _band(F.col("length"), longest).alias("band"))
     further = Lookup.of(blocks).attach_to(unsettled, "band").where("reach >= needed")
-    further = Lookup.of(further.select(USER, "factors", "block"))
+    further = Lookup.of(further.select(USER, "factors", "block"), last=F.max("block"))
     if not further.rows:
         return first
-    later = score(further.frame, further.select(USER, "block").attach_to(rated, [USER, "block"], "semi"))
+    reached = rated(items.frame.where(F.col("block") <= further.totals["last"]))
+    later = score(further.frame, further.select(USER, "block").attach_to(reached, [USER, "block"], "semi"))
     return top_k(first.unionByName(later), [USER], [F.desc("score"), ITEM], n)
 
 

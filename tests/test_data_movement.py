@@ -1,5 +1,7 @@
 """How much the rating and basket jobs move and hold, with their results checked against brute force."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -10,8 +12,8 @@ from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
-from tests.brute_force import ItemModel
-from tests.support import assert_rows, settings, shuffled, town_ratings
+from tests.brute_force import RATINGS, ItemModel, grouped, means
+from tests.support import assert_rows, settings, shuffled, table, town_ratings
 
 
 def no_broadcasts(spark, limits=None):
@@ -66,3 +68,41 @@ def test_blocks_are_sized_by_the_lists_that_they_get_and_not_by_their_pairs(spar
     assert blocks.count < incidence.pairings / 12_000 / 3 and set(received) <= set(range(blocks.count))
     assert max(received.values()) <= 12_000 // 2 and sum(received.values()) < 1.7 * incidence.rows
     assert_rows(blocks.addressed(incidence.cells).select("member", "block"), blocks.cells.select("member", "block"))
+
+
+def plain_recommendations(ratings, n, links):
+    model = ItemModel(ratings)
+    item_means = means((item, rating) for _, item, rating in ratings)
+    linked = {item: model.most_similar(item, links) for item in item_means}
+    for user, rated in grouped((user, (item, rating)) for user, item, rating in ratings).items():
+        deviations = {item: rating - item_means[item] for item, rating in rated}
+        votes = grouped((other, (sim, deviations[item])) for item in deviations for other, sim in linked[item])
+        scores = {
+            item: item_means[item] + sum(sim * deviation for sim, deviation in cast) / sum(sim for sim, _ in cast)
+            for item, cast in votes.items()
+            if item not in deviations
+        }
+        for rank, item in enumerate(sorted(scores, key=lambda item: (-round(scores[item], 9), item))[:n], 1):
+            yield user, rank, item, scores[item], len(votes[item])
+
+
+def scattered_ratings(users, items, each):
+    rng = random.Random(users)
+    rated = [(user, item) for user in range(users) for item in rng.sample(range(items), each)]
+    return [(f"u{user}", f"i{item}", rng.randint(2, 10) / 2) for user, item in rated]
+
+
+def test_recommending_shuffles_no_row_per_candidate(spark):
+    ratings = scattered_ratings(users=300, items=150, each=8)
+    with no_broadcasts(spark):
+        model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
+        with shuffled(spark) as moved:
+            assert_rows(model.recommend(n=2, links=15), plain_recommendations(ratings, n=2, links=15))
+    assert moved["rows"] < 12 * len(ratings)
+
+
+def test_a_user_with_too_many_links_for_a_block_gets_recommendations_too(spark):
+    ratings = scattered_ratings(users=60, items=80, each=4) + [("eager", f"i{n}", 1.0 + n % 5) for n in range(60)]
+    with settings(spark, {TASK_ROWS: 250}):
+        model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
+        assert_rows(model.recommend(n=3, links=5), plain_recommendations(ratings, n=3, links=5))

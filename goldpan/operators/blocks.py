@@ -37,13 +37,15 @@ class MemberBlocks:
     """The ``cells`` of members, each with its ``block``. There are ``count`` blocks, each of which fits a task.
 
     A member whose groups together are more than a task should hold is in no block, and is listed in ``too_wide``.
-    The others are hashed, unless their blocks are listed in ``places``.
+    The others are hashed, unless their blocks are listed in ``places``. If only ``ascending`` pairs are wanted, a
+    block gets each list from its own lowest member in that group on.
     """
 
     cells: DataFrame
     count: int
     too_wide: Lookup | None = None
     places: Lookup | None = None
+    ascending: bool = False
 
     @classmethod
     def of(
@@ -109,8 +111,9 @@ class MemberBlocks:
         partitions = within_cluster(spark, self.count)
         slices = f"ceil(size / {GROUP_MEMBERS.of(spark)})"
         # A block needs a list once. A row for each of its cells and each slice would cost a group's size squared.
-        needs = self.cells.groupBy("group", "size", "block").agg(F.expr("bool_or(value IS NULL) AS asks"))
-        need = "struct(block, asks) AS need"
+        needs = self.cells.groupBy("group", "size", "block")
+        needs = needs.agg(F.expr("bool_or(value IS NULL) AS asks"), F.min("member").alias("lowest"))
+        need = f"struct(block, asks{', lowest' if self.ascending else ''}) AS need"
         needs = needs.selectExpr("group", f"explode(sequence(0, {slices} - 1)) AS slice", need)
         entry = F.struct(*listed, *on_request).alias("entry")
         entries = partners.select("group", F.expr(f"pmod(xxhash64(member), {slices}) AS slice"), entry)
@@ -121,6 +124,8 @@ class MemberBlocks:
             .agg(F.collect_list("entry").alias("entries"), F.collect_list("need").alias("needs"))
             .select("group", "entries", F.inline("needs"))
         )
+        if self.ascending:
+            lists = lists.withColumn("entries", F.expr("filter(entries, entry -> entry.member >= lowest)"))
         arrays = [f"entries.{name} AS `{name}s`" for name in listed]
         arrays += [f"if(asks, entries.{name}, array()) AS `{name}s`" for name in on_request]
         lists = lists.selectExpr("group", "block", *arrays)

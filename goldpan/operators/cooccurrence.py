@@ -146,7 +146,10 @@ class Incidence:
         """
         reached = nine_places(F.col("dot")) >= dot
         if not self._must_skip_crowds:
-            return self._pairs(self.cells, traits, min_dot=dot - EPSILON, longest=1.0).where(reached)
+            # Few pairs reach a bound, so they get their traits afterwards, and the lists travel without.
+            wanted = Wanted(ascending=True, min_dot=dot - EPSILON, longest=1.0)
+            pairs = _described(self.overlaps(self.cells, self.cells, wanted).where(reached), traits)
+            return pairs.withColumnsRenamed({"member": "a", "partner": "b"})
         length = F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("member").orderBy("rank")))
         skipped = self.most_crowded(MOST_SKIPPED_GROUPS).withColumn("length", length)
         skipped = Lookup.of(skipped.where(F.col("length") < dot - EPSILON))
@@ -181,7 +184,8 @@ class Incidence:
         """
         if not self.in_blocks:
             return _described(self.joined_overlaps(left, right, wanted), traits)
-        blocks, search = self.blocks_of(left), partial(kernel.overlaps, wanted=wanted)
+        blocks = replace(self.blocks_of(left), ascending=wanted.ascending)
+        search = partial(kernel.overlaps, wanted=wanted)
         schema = "member bigint, partner bigint, n_common bigint, dot double"
         apply = blocks.apply if traits is None else partial(blocks.apply_described, traits=traits)
         found = apply(search, schema, right)

@@ -11,9 +11,10 @@ from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
+from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
-from tests.brute_force import RATINGS, ItemModel, grouped, means
-from tests.support import assert_rows, settings, shuffled, table, town_ratings
+from tests.brute_force import RATINGS, ItemModel, grouped, means, swapped
+from tests.support import assert_rows, plan_of, settings, shuffled, table, town_ratings
 
 
 def no_broadcasts(spark, limits=None):
@@ -106,3 +107,14 @@ def test_a_user_with_too_many_links_for_a_block_gets_recommendations_too(spark):
     with settings(spark, {TASK_ROWS: 250}):
         model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
         assert_rows(model.recommend(n=3, links=5), plain_recommendations(ratings, n=3, links=5))
+
+
+def test_the_ids_of_strongly_similar_users_do_not_travel_with_their_ratings(spark):
+    ratings = scattered_ratings(users=150, items=60, each=20)
+    ratings += [("twin", item, rating) for user, item, rating in ratings if user == "u0"]
+    with no_broadcasts(spark):
+        similarity = Similarity(RatingMatrix(table(spark, ratings, RATINGS)), USER)
+        pairs = similarity.pairs_above(0.5)
+        expected = [pair for pair in ItemModel(swapped(ratings)).pairs() if round(pair[-1], 9) >= 0.5]
+        assert_rows(pairs, expected)
+    assert expected and "ids#" not in plan_of(pairs)

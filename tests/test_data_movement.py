@@ -118,3 +118,14 @@ def test_the_ids_of_strongly_similar_users_do_not_travel_with_their_ratings(spar
         expected = [pair for pair in ItemModel(swapped(ratings)).pairs() if round(pair[-1], 9) >= 0.5]
         assert_rows(pairs, expected)
     assert expected and "ids#" not in plan_of(pairs)
+
+
+def test_for_ascending_pairs_a_block_gets_no_partner_below_its_own_members(spark):
+    cells = spark.range(40).selectExpr("0L AS group", "40L AS size", "id AS member", "1D AS value")
+    blocks = MemberBlocks(cells.withColumn("block", F.expr("int(member div 10)")), 4, ascending=True)
+
+    def partners(rows):
+        listed = pc.list_flatten(rows["members"])
+        yield pa.record_batch({"lowest": [pc.min(listed).as_py()], "n": [len(listed)]})
+
+    assert_rows(blocks.apply(partners, "lowest bigint, n bigint", cells), [(0, 40), (10, 30), (20, 20), (30, 10)])

@@ -45,6 +45,6 @@ class AlsRun:
 
 
 def _errors(spark: SparkSession, model: FactorModel, on_train: ErrorMeter, on_test: ErrorMeter) -> DataFrame:
-    measures = [lambda: on_train.rmse(model.factors), lambda: on_test.rmse(model.factors), model.mean_penalty]
+    measures = [lambda: on_train.rmse(model.placed), lambda: on_test.rmse(model.factors), model.mean_penalty]
     train, test, penalty = concurrently(spark, measures)
     return one_row(spark, loss=train**2 + penalty, train_rmse=train, test_rmse=F.lit(test).cast("double"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
+from goldpan.operators.ratings.evaluation import rmse
+from goldpan.operators.ratings.factorization import AlsSettings, AlsTrainer, signed_start
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
@@ -129,3 +131,18 @@ def test_for_ascending_pairs_a_block_gets_no_partner_below_its_own_members(spark
         yield pa.record_batch({"lowest": [pc.min(listed).as_py()], "n": [len(listed)]})
 
     assert_rows(blocks.apply(partners, "lowest bigint, n bigint", cells), [(0, 40), (10, 30), (20, 20), (30, 10)])
+
+
+@pytest.mark.parametrize("limits", [{}, {TASK_ROWS: 250}], ids=["even", "hot_item"])
+def test_an_iteration_and_its_training_error_shuffle_no_row_per_vector(spark, limits):
+    ratings = scattered_ratings(users=300, items=40, each=1) + [(f"u{n}", "famous", 1.0 + n % 5) for n in range(300)]
+    ratings.append(("u0", "famous", 4.0))
+    with no_broadcasts(spark, limits):
+        trainer = AlsTrainer(train := table(spark, ratings, RATINGS))
+        meter, als = trainer.training_meter(train), AlsSettings(rank=3)
+        with trainer.blocks.in_place():
+            next(models := trainer.iterate(trainer.starting_users(signed_start(als)), als))
+            with shuffled(spark) as moved:
+                error = meter.rmse((model := next(models)).placed)
+    assert error == pytest.approx(model.predict(train).agg(rmse()).first()[0], rel=1e-11)
+    assert moved["rows"] < 300

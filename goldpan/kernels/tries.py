@@ -8,8 +8,9 @@ import pyarrow as pa
 
 from goldpan.kernels.arrays import find, flatten, runs, spans
 
-# Keeps the working memory within the CPU cache.
+# These two keep the working memory within the CPU cache.
 STEPS_AT_ONCE = 1 << 16
+BASKETS_AT_ONCE = 1 << 13
 
 
 def count_holders(candidates: pa.Table, baskets: pa.Table) -> pa.Table:
@@ -22,9 +23,16 @@ def count_holders(candidates: pa.Table, baskets: pa.Table) -> pa.Table:
 
 def list_holders(candidates: pa.Table, baskets: pa.Table) -> pa.Table:
     """``candidate, basket_id`` for each candidate and each basket that holds it."""
-    candidate, basket = np.hstack([np.empty((2, 0), np.int64), *Trie(candidates["codes"]).matches(baskets["codes"])])
-    columns = [candidates["candidate"].take(candidate), baskets["basket_id"].take(basket)]
-    return pa.table(columns, ["candidate", "basket_id"])
+    schema = pa.schema({"candidate": candidates["candidate"].type, "basket_id": baskets["basket_id"].type})
+    return pa.Table.from_batches(stream_holders(candidates, baskets), schema)
+
+
+def stream_holders(candidates: pa.Table, baskets: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of ``list_holders`` a few at a time, so that memory does not depend on how many there are."""
+    trie, numbers = Trie(candidates["codes"]), candidates["candidate"].combine_chunks()
+    for some in baskets.to_batches(BASKETS_AT_ONCE):
+        for candidate, basket in trie.matches(some["codes"]):
+            yield pa.record_batch({"candidate": numbers.take(candidate), "basket_id": some["basket_id"].take(basket)})
 
 
 class _Level(NamedTuple):

@@ -1,21 +1,21 @@
 """Baskets, support thresholds, and counting the support of given itemsets."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldpan.kernels.bitmaps import count_candidates
-from goldpan.kernels.tries import count_holders, list_holders
+from goldpan.kernels.tries import count_holders, stream_holders
 from goldpan.operators.itemsets.tries import match_in_tiles
 from goldpan.operators.tabular import count_by_key
 from goldpan.plans.limits import GROUP_MEMBERS
 from goldpan.plans.lookup import Lookup
+from goldpan.plans.parallelism import in_streamed_tiles
 from goldpan.plans.ranking import with_ordered_codes
 from goldpan.plans.workspace import materialize, measure
 
@@ -105,7 +105,8 @@ class CodedBaskets:
     def holders(self, candidates: Lookup) -> DataFrame:
         """``candidate, basket_id`` for each numbered candidate and each basket that holds all its ``codes``."""
         id_type = self._pairs.schema["basket_id"].dataType.simpleString()
-        return self._in_tries(candidates, list_holders, f"candidate bigint, basket_id {id_type}")
+        schema = f"candidate bigint, basket_id {id_type}"
+        return match_in_tiles(candidates, *self._by_length, stream_holders, schema, run=in_streamed_tiles)
 
     def encode(self, itemsets: DataFrame) -> DataFrame:
         """Add the ``codes`` to distinct rows with a non-empty ``itemset`` of catalog items."""
@@ -136,9 +137,6 @@ class CodedBaskets:
         short, others = (long.attach_to(self.memberships, "basket_id", how) for how in ("anti", "semi"))
         return materialize(_as_lists(short)), others
 
-    def _in_tries(self, candidates: Lookup, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return match_in_tiles(candidates, *self._by_length, kernel, schema)
-
     def _count_by_bitmaps(self, candidates: Lookup) -> DataFrame:
         shipped = self._spark.sparkContext.broadcast(candidates.frame.select("candidate", "codes").toArrow())
         partial = self.lists.select("codes").mapInArrow(
@@ -147,7 +145,7 @@ class CodedBaskets:
         return partial.groupBy("candidate").agg(F.sum("support").alias("support"))
 
     def _count_in_tries(self, candidates: Lookup) -> DataFrame:
-        partial = self._in_tries(candidates, count_holders, "candidate bigint, support bigint")
+        partial = match_in_tiles(candidates, *self._by_length, count_holders, "candidate bigint, support bigint")
         return partial.groupBy("candidate").agg(F.sum("support").alias("support"))
 
 

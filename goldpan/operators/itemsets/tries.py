@@ -7,7 +7,7 @@ baskets into *portions*; each part meets each portion in a tile of its own.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,12 +22,14 @@ def match_in_tiles(
     candidates: Lookup,
     lists: DataFrame,
     long_baskets: DataFrame | None,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table | Iterator[pa.RecordBatch]],
     schema: str,
+    run: Callable[..., DataFrame] = in_tiles,
 ) -> DataFrame:
     """Run ``kernel`` on ``candidate, codes`` and ``basket_id, codes`` rows, so that each match is in exactly one tile.
 
-    ``long_baskets`` are those that cannot be ``lists``, as ``basket_id, code`` rows.
+    ``long_baskets`` are those that cannot be ``lists``, as ``basket_id, code`` rows. A kernel that yields batches
+    is ``run`` by ``in_streamed_tiles``.
     """
     spark = lists.sparkSession
     most = max(64, TASK_ROWS.of(spark) // 8)
@@ -55,7 +57,7 @@ def match_in_tiles(
     sets = in_grid(sets, "candidate", own=("part", parts), every=("portion", portions))
     baskets = in_grid(baskets, "basket_id", own=("portion", portions), every=("part", parts))
     tiles = 2 * (1 + shards.rows + entries // per_portion)
-    return in_tiles(sets, baskets, ["shard", "part", "portion"], tiles, kernel, schema)
+    return run(sets, baskets, ["shard", "part", "portion"], tiles, kernel, schema)
 
 
 def _cut_to_shards(memberships: DataFrame, sets: DataFrame) -> DataFrame:

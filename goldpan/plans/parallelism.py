@@ -12,6 +12,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goldpan.plans.limits import TASK_ROWS
@@ -66,6 +67,25 @@ def in_tiles(
     return by_tile(left).cogroup(by_tile(right)).applyInArrow(lambda own, other: kernel(own, other), schema)
 
 
+def in_streamed_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tiles: int,
+    kernel: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``in_tiles`` for a ``kernel`` that yields its result in batches, because that may be far larger than its tile."""
+
+    def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        yield from kernel(rows.filter(rows["_is_left"].is_valid()), rows.filter(rows["_is_left"].is_null()))
+
+    both = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    both = both.repartition(within_cluster(left.sparkSession, tiles), *keys)
+    return both.groupBy(*keys).applyInArrow(on_tile, schema)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition a file scan that is too small to occupy every core. Larger inputs are not shuffled."""
     spark, files = frame.sparkSession, frame.inputFiles()

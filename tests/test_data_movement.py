@@ -1,12 +1,15 @@
 """How much the rating and basket jobs move and hold, with their results checked against brute force."""
 
 import random
+import tracemalloc
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from goldpan.kernels.tries import stream_holders
 from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.evaluation import rmse
@@ -146,3 +149,16 @@ def test_an_iteration_and_its_training_error_shuffle_no_row_per_vector(spark, li
                 error = meter.rmse((model := next(models)).placed)
     assert error == pytest.approx(model.predict(train).agg(rmse()).first()[0], rel=1e-11)
     assert moved["rows"] < 300
+
+
+def test_matching_rules_holds_far_less_than_all_the_matches():
+    sets = [list(codes) for size in (1, 2, 3) for codes in combinations(range(8), size)]
+    candidates = pa.table({"candidate": range(len(sets)), "codes": sets})
+    baskets = pa.table({"basket_id": range(100_000), "codes": [list(range(8))] * 100_000})
+    tracemalloc.start()
+    try:
+        matches = sum(map(len, stream_holders(candidates, baskets)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert matches == len(sets) * 100_000 and peak < 2 * matches

@@ -4,11 +4,13 @@ import random
 import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from goldpan.kernels.routing import Block, pack
 from goldpan.kernels.tries import stream_holders
 from goldpan.operators.blocks import MemberBlocks
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
@@ -162,3 +164,28 @@ def test_matching_rules_holds_far_less_than_all_the_matches():
     finally:
         tracemalloc.stop()
     assert matches == len(sets) * 100_000 and peak < 2 * matches
+
+
+def scattered_block(ids=500, blocks=200):
+    """Every id has a partner of its own in every block of the other side, so each entry means a vector either way."""
+    number = np.arange(ids * blocks)
+    ends = {"id": (number % ids).astype(str), "other": number.astype(str), "other_block": number // ids}
+    ones = np.ones(len(number), np.int32)
+    return Block(pack(pa.table({"block": ones, **ends, "n": ones, "rating": 3.0 * ones, "is_lent": ones == 0})))
+
+
+def with_peak_bytes(work):
+    """The result of ``work``, and the peak of Python and NumPy plus what Arrow has allocated for that result."""
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_holds_the_vectors_that_it_sends_only_once():
+    block, vectors = scattered_block(), np.random.default_rng(1).random((500, 10))
+    messages, peak = with_peak_bytes(lambda: block.messages(vectors))
+    assert messages["numbers"].to_pylist() == [vectors.tobytes()] * 200
+    assert peak < 1.5 * 200 * vectors.nbytes

@@ -189,3 +189,17 @@ def test_a_block_holds_the_vectors_that_it_sends_only_once():
     messages, peak = with_peak_bytes(lambda: block.messages(vectors))
     assert messages["numbers"].to_pylist() == [vectors.tobytes()] * 200
     assert peak < 1.5 * 200 * vectors.nbytes
+
+
+def test_explaining_shuffles_no_row_per_neighbor(spark):
+    ratings = scattered_ratings(users=12, items=100, each=80)
+    expected, rows = ItemModel(ratings), []
+    for user, item, _ in ratings:
+        nearest = expected.neighbors(user, item)[:30]
+        total = sum(sim for _, sim in nearest)
+        rows += [(user, item, other, rank, sim, sim / total) for rank, (other, sim) in enumerate(nearest, 1)]
+    with no_broadcasts(spark):
+        model = NeighborhoodModel(RatingMatrix(train := table(spark, ratings, RATINGS)), ITEM)
+        with shuffled(spark) as moved:
+            assert_rows(model.explain(train, k=30), rows)
+    assert moved["rows"] < len(rows) / 2

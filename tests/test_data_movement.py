@@ -20,8 +20,10 @@ from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
+from goldpan.queries.ratings import neighborhood_size_sweep
+from goldpan.queries.ratings_sql import NEIGHBORHOOD_SIZE_SWEEP
 from tests.brute_force import RATINGS, ItemModel, grouped, means, swapped
-from tests.support import assert_rows, plan_of, settings, shuffled, table, town_ratings
+from tests.support import assert_rows, connect, plan_of, settings, shuffled, table, town_ratings, write_folder
 
 
 def no_broadcasts(spark, limits=None):
@@ -203,3 +205,18 @@ def test_explaining_shuffles_no_row_per_neighbor(spark):
         with shuffled(spark) as moved:
             assert_rows(model.explain(train, k=30), rows)
     assert moved["rows"] < len(rows) / 2
+
+
+def check_with_an_eager_user(spark, folder, query, sql):
+    """One user rates all 400 items, and is asked about all of them. Their list takes 100 slices."""
+    ratings = scattered_ratings(users=200, items=400, each=3)
+    ratings += [("eager", f"i{n}", 1.0 + n % 5) for n in range(400)]
+    rows = [(user, item, str(rating)) for user, item, rating in ratings]
+    data_dir = write_folder(folder, ratings_train=rows, ratings_test=rows[-400:])
+    with settings(spark, {GROUP_MEMBERS: 4}), shuffled(spark) as moved:
+        assert_rows(query(spark, data_dir), connect(data_dir).sql(sql).fetchall())
+    assert moved["rows"] < 20 * len(rows)
+
+
+def test_a_sweep_of_sizes_shuffles_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
+    check_with_an_eager_user(spark, tmp_path, neighborhood_size_sweep, NEIGHBORHOOD_SIZE_SWEEP)

@@ -20,8 +20,8 @@ from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
-from goldpan.queries.ratings import neighborhood_size_sweep
-from goldpan.queries.ratings_sql import NEIGHBORHOOD_SIZE_SWEEP
+from goldpan.queries.ratings import cf_error_histogram, neighborhood_size_sweep
+from goldpan.queries.ratings_sql import CF_ERROR_HISTOGRAM, NEIGHBORHOOD_SIZE_SWEEP
 from tests.brute_force import RATINGS, ItemModel, grouped, means, swapped
 from tests.support import assert_rows, connect, plan_of, settings, shuffled, table, town_ratings, write_folder
 
@@ -220,3 +220,7 @@ def check_with_an_eager_user(spark, folder, query, sql):
 
 def test_a_sweep_of_sizes_shuffles_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
     check_with_an_eager_user(spark, tmp_path, neighborhood_size_sweep, NEIGHBORHOOD_SIZE_SWEEP)
+
+
+def test_an_error_histogram_shuffles_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
+    check_with_an_eager_user(spark, tmp_path, cf_error_histogram, CF_ERROR_HISTOGRAM)

@@ -22,7 +22,7 @@ from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
 from goldpan.queries.ratings import cf_error_histogram, neighborhood_size_sweep
 from goldpan.queries.ratings_sql import CF_ERROR_HISTOGRAM, NEIGHBORHOOD_SIZE_SWEEP
-from tests.brute_force import RATINGS, ItemModel, grouped, means, swapped
+from tests.brute_force import RATINGS, ItemModel, grouped, means, ridge_vector, swapped
 from tests.support import assert_rows, connect, plan_of, settings, shuffled, table, town_ratings, write_folder
 
 
@@ -224,3 +224,13 @@ def test_a_sweep_of_sizes_shuffles_rows_in_proportion_to_an_eager_users_ratings(
 
 def test_an_error_histogram_shuffles_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
     check_with_an_eager_user(spark, tmp_path, cf_error_histogram, CF_ERROR_HISTOGRAM)
+
+
+def test_a_block_copies_the_vectors_that_it_receives_only_once():
+    block, vectors = scattered_block(blocks=600), np.random.default_rng(2).random((600, 500, 10))
+    senders = list(reversed(range(600)))
+    numbers = [vectors[sender].tobytes() for sender in senders]
+    messages = pa.table({"sender": senders, "id": pa.nulls(600, pa.string()), "numbers": numbers})
+    (solved, *_), peak = with_peak_bytes(lambda: block.solved(messages, rank=10, penalty=0.5))
+    assert solved[0] == pytest.approx(ridge_vector([(vector, 3.0) for vector in vectors[:, 0]], 0.5), rel=1e-9)
+    assert peak < 1.5 * vectors.nbytes

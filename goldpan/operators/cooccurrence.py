@@ -87,6 +87,10 @@ class Incidence:
     def measured(cls, cells: DataFrame, in_blocks: bool, totals: Mapping[str, Any]) -> Self:
         return cls(cells, in_blocks, totals["rows"], totals["largest"], totals["pairings"], totals["crowded_above"])
 
+    def stored(self) -> Self:
+        """The same matrix with the sizes stored in its cells, so that they are not broadcast or joined for each use."""
+        return replace(self, cells=materialize(self.cells))
+
     def with_crowds_above(self, size: int) -> Self:
         """The same matrix, in which the groups of more than ``size`` members are crowded too."""
         if self.largest <= size or self.has_crowds and self.crowded_above <= size:

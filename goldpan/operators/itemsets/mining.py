@@ -208,9 +208,11 @@ class Miner:
             n_pairs = self.baskets.lists.selectExpr("sum(size(codes) * (size(codes) - 1D) / 2)").first()[0]
             return pair_supports(self.baskets.lists, n_pairs or 0, lowest)
         cells = self.baskets.memberships.selectExpr("basket_id AS group", "code AS member", "1D AS value")
-        return Incidence.of(cells).pairs_sharing(lowest)
+        return Incidence.of(cells).stored().pairs_sharing(lowest)
 
     def _frequent(self, counted: DataFrame) -> DataFrame:
+        if not self._by:
+            return counted.where(F.col("support") >= self._catalog.totals["lowest_support"]).select("codes", "support")
         thresholds = self._catalog.select("code", "min_support")
         judged = thresholds.attach_to(counted.withColumn("code", F.col("codes")[0]), "code")
         return judged.where("support >= min_support").select("codes", "support")

@@ -1,7 +1,9 @@
 """How much the rating and basket jobs move and hold, with their results checked against brute force."""
 
 import random
+import re
 import tracemalloc
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from goldpan.kernels.routing import Block, pack
 from goldpan.kernels.tries import stream_holders
 from goldpan.operators.blocks import MemberBlocks
+from goldpan.operators.itemsets.mining import Miner
 from goldpan.operators.ratings import ITEM, PAIR, USER, other_side
 from goldpan.operators.ratings.evaluation import rmse
 from goldpan.operators.ratings.factorization import AlsSettings, AlsTrainer, signed_start
@@ -234,3 +237,15 @@ def test_a_block_copies_the_vectors_that_it_receives_only_once():
     (solved, *_), peak = with_peak_bytes(lambda: block.solved(messages, rank=10, penalty=0.5))
     assert solved[0] == pytest.approx(ridge_vector([(vector, 3.0) for vector in vectors[:, 0]], 0.5), rel=1e-9)
     assert peak < 1.5 * vectors.nbytes
+
+
+def test_mining_with_a_crowded_basket_attaches_the_basket_sizes_once(spark, monkeypatch):
+    pairs = [row[:2] for row in scattered_ratings(users=60, items=12, each=3)] + [("all", f"i{n}") for n in range(12)]
+    likes, plans = table(spark, pairs, "basket_id string, item string"), []
+    checkpoint = type(likes).checkpoint
+    monkeypatch.setattr(type(likes), "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    with settings(spark, {GROUP_MEMBERS: 8}):
+        found = Miner(likes, 5).pairs().select("item_a", "item_b", "support").collect()
+    supports = Counter(pair for items in grouped(pairs).values() for pair in combinations(sorted(items), 2))
+    assert_rows(found, [(*pair, n) for pair, n in supports.items() if n >= 5])
+    assert found and sum(bool(re.search(r"n#\d+L AS size#", plan)) for plan in plans) == 1

@@ -23,8 +23,8 @@ from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, GROUP_MEMBERS, TASK_ROWS
-from goldpan.queries.ratings import cf_error_histogram, neighborhood_size_sweep
-from goldpan.queries.ratings_sql import CF_ERROR_HISTOGRAM, NEIGHBORHOOD_SIZE_SWEEP
+from goldpan.queries.ratings import cf_error_histogram, item_cf_predictions, neighborhood_size_sweep
+from goldpan.queries.ratings_sql import CF_ERROR_HISTOGRAM, ITEM_CF_PREDICTIONS, NEIGHBORHOOD_SIZE_SWEEP
 from tests.brute_force import RATINGS, ItemModel, grouped, means, ridge_vector, swapped
 from tests.support import assert_rows, connect, plan_of, settings, shuffled, table, town_ratings, write_folder
 
@@ -249,3 +249,7 @@ def test_mining_with_a_crowded_basket_attaches_the_basket_sizes_once(spark, monk
     supports = Counter(pair for items in grouped(pairs).values() for pair in combinations(sorted(items), 2))
     assert_rows(found, [(*pair, n) for pair, n in supports.items() if n >= 5])
     assert found and sum(bool(re.search(r"n#\d+L AS size#", plan)) for plan in plans) == 1
+
+
+def test_item_predictions_shuffle_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
+    check_with_an_eager_user(spark, tmp_path, item_cf_predictions, ITEM_CF_PREDICTIONS)

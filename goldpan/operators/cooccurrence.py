@@ -195,7 +195,8 @@ class Incidence:
         found = apply(search, schema, right)
         if blocks.too_wide is None:
             return found
-        others = self.joined_overlaps(_within(left, blocks.too_wide), right, wanted)
+        wide = _within(left, blocks.too_wide)
+        others = self.joined_overlaps(wide, met_by(wide, right), wanted)
         return found.unionByName(_described(others, traits))
 
     def joined_overlaps(self, left: DataFrame, right: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
@@ -301,6 +302,12 @@ def _within(rows: DataFrame, focus: Lookup | None) -> DataFrame:
     return rows if focus is None else focus.attach_to(rows, "member", "semi")
 
 
+def met_by(few: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``cells`` that share a group with a ``few`` others, or all of them if picking those out takes a shuffle."""
+    groups = Lookup.of(few.select("group").distinct())
+    return groups.attach_to(cells, "group", "semi") if groups.is_small else cells
+
+
 def best_partners(overlaps: DataFrame, k: int) -> DataFrame:
     """Each member's first ``k`` others by positive ``dot`` to nine places, and then by partner, with their ``rank``."""
     others = overlaps.where((F.col("dot") > EPSILON) & (F.col("member") != F.col("partner")))

@@ -1,20 +1,27 @@
 """The sparse rating matrix."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldpan.functions.numeric import EPSILON
+from goldpan.kernels.runs import packed_runs
 from goldpan.operators.cooccurrence import Incidence, size_totals
 from goldpan.operators.locality import communities
 from goldpan.operators.ratings import ITEM, PAIR, SIDES, USER, other_side
 from goldpan.operators.ratings.means import MeanModel, pooled_mean
 from goldpan.plans.lookup import Lookup
-from goldpan.plans.parallelism import map_concurrently, once
-from goldpan.plans.ranking import with_ordered_codes
+from goldpan.plans.parallelism import once
 from goldpan.plans.workspace import materialize
 
+# What an entry gets to know about each of its ids, and the column of the side that holds it.
+_TRAITS = {"code": "code", "degree": "degree", "mean": "mean_rating", "norm": "norm"}
+
+# The summed squared distances of a run's entries from the mean of all its id's ratings.
+_SQUARES = "squares + degree * pow(centre - mean_rating, 2)"
+
 
 def matrix_entries(ratings: DataFrame) -> DataFrame:
     """``user_id, item_id, n, mean_rating``: one entry per pair, however often it was rated."""
@@ -38,14 +45,23 @@ class RatingMatrix:
     ``sides`` holds, for users and for items: ``id``, its ``n`` rows and ``mean_rating``, its ``degree`` (distinct
     partners), the ``norm`` of its centred entries, and a ``code``. Codes sort like the ids, and stand in for them
     in the pair tables, which are far larger than the matrix.
+
+    The ratings are sorted by item and then by user. Each sort brings an id's entries together, where they are summed
+    up and coded without a join. So they are shuffled twice, however many ids there are.
     """
 
     def __init__(self, ratings: DataFrame, *, are_entries: bool = False):
-        """With ``are_entries``, the ratings are stored ``matrix_entries`` already, and are not copied again."""
-        self._entries = ratings if are_entries else materialize(matrix_entries(ratings))
-        self.sides = dict(zip(PAIR, map_concurrently(ratings.sparkSession, self._side, PAIR)))
-        self.means = MeanModel(self.sides[USER], self.sides[ITEM], self.sides[USER].totals["overall"])
-        self._coded = once(self._coded_entries)
+        """With ``are_entries``, the ratings are ``matrix_entries`` already."""
+        by_item = ratings.repartitionByRange(ITEM, USER)
+        entries = by_item if are_entries else matrix_entries(by_item)
+        item_runs = _runs(entries.selectExpr(*PAIR, "bigint(n) AS n", "double(mean_rating) AS rating"), ITEM, USER)
+        items = _side(item_runs)
+        by_user = _unpacked(_with_traits(item_runs, items, ITEM)).repartitionByRange(USER, "item_code")
+        user_runs = _runs(by_user, USER, "item_code")
+        users = _side(user_runs)
+        self.sides = {USER: users, ITEM: items}
+        self.means = MeanModel(users, items, users.totals["overall"])
+        self._packed = once(lambda: materialize(_with_traits(user_runs, users, USER)))
         self._communities = once(lambda: communities(self._coded(), "user_code", "item_code"))
 
     def labels(self, by: str) -> Lookup:
@@ -75,25 +91,48 @@ class RatingMatrix:
         incidence = Incidence.measured(cells, in_blocks=True, totals=self.sides[other_side(by)].totals)
         return replace(incidence, shared_labels=lambda: self.labels(by))
 
-    def _coded_entries(self) -> DataFrame:
+    def _coded(self) -> DataFrame:
         """Each ``rating`` with the code, degree, mean and norm of both its ids, which serves either direction."""
-        entries = self._entries.select(*PAIR, F.col("mean_rating").alias("rating"))
-        traits = {"code": "code", "degree": "degree", "mean": "mean_rating", "norm": "norm"}
-        # A side that is broadcast comes last, so that its columns are not carried through the other's shuffle.
-        for by in sorted(PAIR, key=lambda by: self.sides[by].is_small):
-            named = {f"{SIDES[by]}_{name}": column for name, column in traits.items()}
-            entries = self.sides[by].select(**{by: "id"}, **named).attach_to(entries, by).drop(by)
-        return materialize(entries)
-
-    def _side(self, by: str) -> Lookup:
-        # The squared distances from the mean follow from the variance, which Spark computes stably in one pass.
-        spread = F.var_pop("mean_rating") + F.pow(F.avg("mean_rating") - pooled_mean(), 2)
-        summary = self._entries.groupBy(F.col(by).alias("id")).agg(
-            F.sqrt(F.count("*") * spread).alias("norm"),
-            F.count("*").alias("degree"),
-            pooled_mean().alias("mean_rating"),
-            F.sum("n").alias("n"),
-        )
-        coded = with_ordered_codes(summary, ["id"], "code")
-        sizes = size_totals(coded.sparkSession, "degree", in_blocks=True)
-        return Lookup.of(coded, matches="degree", overall=pooled_mean(), **sizes)
+        return _unpacked(self._packed()).where("user_code IS NOT NULL AND item_code IS NOT NULL")
+
+
+def _runs(entries: DataFrame, by: str, other: str) -> DataFrame:
+    """The ``packed_runs`` of entries that are partitioned by ranges of both ids, each with an ascending ``code``.
+
+    An id with very many entries spans several partitions, and has a run in each of their batches.
+    """
+    kind, entry = entries.schema[by].dataType.simpleString(), entries.drop(by).schema.simpleString()
+    schema = f"id {kind}, degree bigint, n bigint, total double, centre double, squares double, entries array<{entry}>"
+    runs = entries.sortWithinPartitions(by, other).mapInArrow(partial(packed_runs, by=by), schema)
+    return materialize(runs.withColumn("code", F.monotonically_increasing_id()))
+
+
+def _side(runs: DataFrame) -> Lookup:
+    """Each id's figures over all its runs. It ``is_split`` if it has several."""
+    of_id = Window.partitionBy("id")
+    runs = runs.drop("entries").withColumn("mean_rating", F.sum("total").over(of_id) / F.sum("n").over(of_id))
+    summary = runs.groupBy("id").agg(
+        F.expr(f"sqrt(sum({_SQUARES})) AS norm"),
+        F.sum("degree").alias("degree"),
+        F.max("mean_rating").alias("mean_rating"),
+        F.sum("n").alias("n"),
+        F.min("code").alias("code"),
+        F.expr("count(*) > 1 AS is_split"),
+    )
+    sizes = size_totals(runs.sparkSession, "degree", in_blocks=True)
+    return Lookup.of(summary, matches="degree", overall=pooled_mean(), split=F.count_if("is_split"), **sizes)
+
+
+def _with_traits(runs: DataFrame, side: Lookup, by: str) -> DataFrame:
+    """The ``entries`` of each run with the traits of its id, or nulls without one. Only split ids are looked up."""
+    runs = runs.withColumn("mean_rating", F.expr("total / n")).withColumn("norm", F.expr(f"sqrt({_SQUARES})"))
+    if side.totals["split"]:
+        split = Lookup.of(side.frame.where("is_split").select("id", *_TRAITS.values()), matches="degree")
+        runs = split.select("id", **{f"whole_{name}": name for name in _TRAITS.values()}).attach_to(runs, "id", "left")
+        runs = runs.withColumns({name: F.coalesce(f"whole_{name}", name) for name in _TRAITS.values()})
+    traits = [f"if(id IS NULL, NULL, {column}) AS {SIDES[by]}_{name}" for name, column in _TRAITS.items()]
+    return runs.selectExpr("entries", *traits)
+
+
+def _unpacked(runs: DataFrame) -> DataFrame:
+    return runs.select(*runs.drop("entries").columns, F.inline("entries"))

@@ -5,6 +5,7 @@ import pytest
 from goldpan.operators.cooccurrence import Incidence
 from goldpan.operators.ratings import ITEM, PAIR, USER
 from goldpan.operators.ratings.matrix import RatingMatrix
+from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from tests.brute_force import RATINGS, ItemModel, skewed_ratings, swapped
@@ -56,3 +57,30 @@ def test_an_item_too_wide_for_a_block_is_joined_only_with_its_raters_cells(spark
     with settings(spark, {TASK_ROWS: 1000}):
         assert_rows(Similarity(RatingMatrix(table(spark, ratings, RATINGS)), ITEM).pairs(), co_rated(ratings))
     assert joined == [1100]
+
+
+def swept(ratings, asked, sizes):
+    model = ItemModel(ratings)
+    return [(u, i, k, len(model.neighbors(u, i)) > k, model.predict(u, i, k)) for u, i, _ in asked for k in sizes]
+
+
+def test_a_sweep_of_sizes_sends_ratings_to_the_blocks_only_in_lists(spark):
+    ratings = scattered_ratings(users=100, items=60, each=50)
+    asked = [(f"u{n}", f"i{n}", 3.0) for n in range(60)]
+    model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
+    with shuffled(spark) as moved:
+        predicted = model.predict_for_sizes(table(spark, asked, RATINGS), [1, 5, 100])
+        assert_rows(predicted.drop("rating", "has_neighbors"), swept(ratings, asked, [1, 5, 100]))
+    assert moved["rows"] < 1.5 * len(ratings)
+
+
+def test_predicting_an_item_too_wide_for_a_block_joins_only_its_raters_and_askers(spark, monkeypatch):
+    ratings, joined = ratings_with_a_wide_item(), []
+    asked = [("u1", "famous", 3.0), ("loner1", "famous", 3.0), ("u2", "i3", 3.0)]
+    meetings = Incidence.meetings
+    monkeypatch.setattr(Incidence, "meetings", lambda *sides: joined.append(sides[-1].count()) or meetings(*sides))
+    with settings(spark, {TASK_ROWS: 1000}):
+        model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
+        predicted = model.predict_for_sizes(table(spark, asked, RATINGS), [1, 5])
+    assert_rows(predicted.drop("rating", "has_neighbors"), swept(ratings, asked, [1, 5]))
+    assert joined == [1100, 12]

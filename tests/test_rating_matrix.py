@@ -1,15 +1,19 @@
 """What building the rating matrix and predicting from it move, with results checked against brute force."""
 
+from collections import Counter
+
 import pytest
 
 from goldpan.operators.cooccurrence import Incidence
+from goldpan.operators.locality import communities
 from goldpan.operators.ratings import ITEM, PAIR, USER
+from goldpan.operators.ratings.evaluation import error_histogram
 from goldpan.operators.ratings.matrix import RatingMatrix
 from goldpan.operators.ratings.neighborhood import NeighborhoodModel
 from goldpan.operators.ratings.similarity import Similarity
 from goldpan.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from tests.brute_force import RATINGS, ItemModel, skewed_ratings, swapped
-from tests.support import assert_rows, settings, shuffled, table
+from tests.support import assert_rows, settings, shuffled, table, town_ratings
 from tests.test_data_movement import no_broadcasts, scattered_ratings
 
 
@@ -84,3 +88,28 @@ def test_predicting_an_item_too_wide_for_a_block_joins_only_its_raters_and_asker
         predicted = model.predict_for_sizes(table(spark, asked, RATINGS), [1, 5])
     assert_rows(predicted.drop("rating", "has_neighbors"), swept(ratings, asked, [1, 5]))
     assert joined == [1100, 12]
+
+
+def test_an_error_histogram_looks_up_the_ids_of_held_out_ratings_once(spark):
+    ratings = scattered_ratings(users=120, items=60, each=1) + [("eager", f"i{n}", 1.0 + n % 5) for n in range(10)]
+    asked, expected = [(f"u{user}", f"i{item}", 2.0) for user in range(122) for item in range(62)], ItemModel(ratings)
+    errors = [(bool(expected.neighbors(u, i)), abs(rating - expected.predict(u, i))) for u, i, rating in asked]
+    counts = Counter((flag, int(round(error, 9))) for flag, error in errors)
+    with no_broadcasts(spark):
+        model = NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM)
+        with shuffled(spark) as moved:
+            histogram = error_histogram(model.predict(table(spark, asked, RATINGS)), "has_neighbors")
+            assert_rows(histogram, [(flag, band, counts[flag, band]) for flag in (True, False) for band in range(5)])
+    assert moved["rows"] < 4.5 * len(asked)
+
+
+def test_the_items_communities_cost_less_than_both_sides_and_are_the_same(spark):
+    matrix = RatingMatrix(town_ratings(spark, towns=6, users=20, items=5))
+    cells = matrix.centered(USER).cells
+    with shuffled(spark) as for_both:
+        expected = communities(cells, "member", "group")
+    with shuffled(spark) as for_items:
+        labels = matrix.labels(ITEM)
+    assert_rows(labels.frame, expected["group"].frame)
+    assert_rows(matrix.labels(USER).frame, expected["member"].frame)
+    assert for_items["rows"] <= for_both["rows"] - 2 * 6 * 20

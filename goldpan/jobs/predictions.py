@@ -22,11 +22,11 @@ from goldpan.sources.writers import check_report_path, write_predictions, write_
 
 
 class TrainingSet:
-    """Materialized ``matrix_entries``, and their ``matrix``, which is built once for all the models that ask for it."""
+    """Materialized ``matrix_entries`` or ratings, and their ``matrix``, which is built once for all models that ask."""
 
-    def __init__(self, entries: DataFrame):
-        self.entries = entries
-        self.matrix = once(lambda: RatingMatrix(entries, are_entries=True))
+    def __init__(self, rows: DataFrame, *, are_entries: bool = True):
+        self.rows, self.are_entries = rows, are_entries
+        self.matrix = once(lambda: RatingMatrix(rows, are_entries=are_entries))
 
 
 def predict_item_based(train: TrainingSet, test: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def predict_user_based(train: TrainingSet, test: DataFrame) -> DataFrame:
 
 
 def predict_als(train: TrainingSet, test: DataFrame) -> DataFrame:
-    return AlsTrainer(train.entries, are_entries=True).fit().predict_rescaled(test)
+    return AlsTrainer(train.rows, are_entries=train.are_entries).fit().predict_rescaled(test)
 
 
 # Each takes the training set and the test rows.
@@ -86,8 +86,10 @@ def run_predictions(
     if model not in PREDICTORS:
         raise ValueError(f"Unknown model {model!r}; expected one of {sorted(PREDICTORS)}")
     check_report_path(spark, output_path)
-    train, test, rejected = _read_split(spark, train_path, test_path, multiline)
-    run = PredictionRun.of(PREDICTORS[model](TrainingSet(train), test), **rejected)
+    # The neighbourhood models merge repeated pairs in a sort that they need anyway.
+    as_entries = model == "als"
+    train, test, rejected = _read_split(spark, train_path, test_path, multiline, as_entries)
+    run = PredictionRun.of(PREDICTORS[model](TrainingSet(train, are_entries=as_entries), test), **rejected)
     write_predictions(run.scored, output_path, summary=f"{run}\n")
     return run
 
@@ -119,12 +121,13 @@ def run_evaluation(
 
 
 def _read_split(
-    spark: SparkSession, train_path: str, test_path: str, multiline: bool
+    spark: SparkSession, train_path: str, test_path: str, multiline: bool, as_entries: bool = True
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """The training entries, the test rows, and how many rows of each file were rejected."""
+    """The training entries or rows, the test rows, and how many rows of each file were rejected."""
+    validated_training = _validated_entries if as_entries else _validated
     raw_train, raw_test = (read_ratings(spark, path, multiline) for path in (train_path, test_path))
     (train, rejected_train), (test, rejected_test) = concurrently(
-        spark, [lambda: _validated_entries(raw_train), lambda: _validated(raw_test)]
+        spark, [lambda: validated_training(raw_train), lambda: _validated(raw_test)]
     )
     return train, test, {"training": rejected_train, "test": rejected_test}
 

@@ -61,7 +61,7 @@ class RatingMatrix:
         users = _side(user_runs)
         self.sides = {USER: users, ITEM: items}
         self.means = MeanModel(users, items, users.totals["overall"])
-        self._packed = once(lambda: materialize(_with_traits(user_runs, users, USER)))
+        self._packed = materialize(_with_traits(user_runs, users, USER))
         self._communities = once(lambda: deferred_communities(self._coded(), "user_code", "item_code", "item_degree"))
 
     def labels(self, by: str) -> Lookup:
@@ -93,7 +93,7 @@ class RatingMatrix:
 
     def _coded(self) -> DataFrame:
         """Each ``rating`` with the code, degree, mean and norm of both its ids, which serves either direction."""
-        return _unpacked(self._packed()).where("user_code IS NOT NULL AND item_code IS NOT NULL")
+        return _unpacked(self._packed).where("user_code IS NOT NULL AND item_code IS NOT NULL")
 
 
 def _runs(entries: DataFrame, by: str, other: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from goldpan.jobs.predictions import run_predictions
 from goldpan.kernels.routing import Block, pack
 from goldpan.kernels.tries import stream_holders
 from goldpan.operators.blocks import MemberBlocks
@@ -253,3 +254,17 @@ def test_mining_with_a_crowded_basket_attaches_the_basket_sizes_once(spark, monk
 
 def test_item_predictions_shuffle_rows_in_proportion_to_an_eager_users_ratings(spark, tmp_path):
     check_with_an_eager_user(spark, tmp_path, item_cf_predictions, ITEM_CF_PREDICTIONS)
+
+
+def test_predicting_from_files_shuffles_the_training_ratings_no_more_than_from_tables(spark, tmp_path):
+    ratings = scattered_ratings(users=100, items=60, each=30) + [("u0", "i1", 1.0), ("u0", "i1", 4.5)]
+    asked, expected = [(f"u{n}", f"i{n}", 3.0) for n in range(20)], ItemModel(ratings)
+    for name, rows in {"train": [*ratings, ("u0", "i2", "many")], "test": asked}.items():
+        (tmp_path / name).write_text("".join(f"{u},{i},{rating}\n" for u, i, rating in [(*PAIR, "rating"), *rows]))
+    with shuffled(spark) as from_tables:
+        NeighborhoodModel(RatingMatrix(table(spark, ratings, RATINGS)), ITEM).predict(table(spark, asked, RATINGS))
+    with shuffled(spark) as from_files:
+        run = run_predictions(spark, "item", *(str(tmp_path / name) for name in ("train", "test", "out")))
+    assert_rows(run.scored, [(*row, expected.predict(*row[:2])) for row in asked])
+    assert run.rejected == {"training": 1, "test": 0}
+    assert from_files["rows"] < from_tables["rows"] + len(ratings) / 4
